@@ -1,0 +1,83 @@
+"""Centroids and encounters that are written once, when they can no longer change.
+
+These streams keep their open ticks and windows in Spark's state store and only ever append, so
+they suit alerts and other consumers that cannot take corrections. The price is the wait: a row
+appears only once the feed has moved past it. The feed must be read in order of arrival.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from playtrace import schemas
+from playtrace.functions.times import from_instant, to_instant
+from playtrace.operators.encounters import (
+    CLOSE_DISTANCE,
+    COOLDOWN_SECONDS,
+    TEAM_PAIR,
+    close_team_pairs,
+)
+from playtrace.operators.heartbeats import team_centroids
+from playtrace.sources.warehouse import Warehouse
+from playtrace.streaming.positions import ALLOWED_DELAY_SECONDS, is_on_time
+from playtrace.streaming.sinks import stream_writer
+
+_SCHEMAS = {"settled_centroids": schemas.CENTROIDS, "settled_encounters": schemas.ENCOUNTERS}
+
+
+def _path(warehouse: Warehouse, name: str) -> str:
+    return (warehouse.root / f"live/{name}").path
+
+
+def read_settled(warehouse: Warehouse, name: str) -> DataFrame:
+    """What has been written to ``settled_centroids`` or ``settled_encounters`` so far."""
+    return warehouse.spark.read.schema(_SCHEMAS[name]).parquet(_path(warehouse, name))
+
+
+def _watermarked(rows: DataFrame, delay_seconds: int) -> DataFrame:
+    # Spark drops a row that lies exactly on the watermark, hence the extra second.
+    instants = rows.withColumn("event_datetime", to_instant(F.col("event_datetime")))
+    return instants.withWatermark("event_datetime", f"{delay_seconds + 1} seconds")
+
+
+def _append(warehouse: Warehouse, name: str, rows: DataFrame, every: str | None) -> StreamingQuery:
+    return stream_writer(warehouse, name, rows, every).start(_path(warehouse, name), "parquet", "append")
+
+
+def stream_settled_centroids(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    delay_seconds: int = ALLOWED_DELAY_SECONDS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Appends a tick's centroids to ``settled_centroids`` once its delay has run out.
+
+    A heartbeat dated after its own arrival is left out like a late one: it would push the
+    watermark ahead, and punctual rows would be lost.
+    """
+    plausible = is_on_time(delay_seconds) & (F.col("event_datetime") <= F.col("received_at"))
+    centroids = team_centroids(_watermarked(feed.where(plausible), delay_seconds))
+    settled = centroids.withColumn("event_datetime", from_instant(F.col("event_datetime")))
+    return _append(warehouse, "settled_centroids", settled, every)
+
+
+def stream_settled_encounters(
+    warehouse: Warehouse,
+    threshold: float = CLOSE_DISTANCE,
+    cooldown_seconds: int = COOLDOWN_SECONDS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Follows ``settled_centroids`` and appends each strict window once a tick is past its end."""
+    reader = warehouse.spark.readStream.schema(schemas.CENTROIDS)
+    centroids = _watermarked(reader.parquet(_path(warehouse, "settled_centroids")).dropna(), 0)
+    windows = (
+        close_team_pairs(centroids, threshold)
+        .groupBy(*TEAM_PAIR, F.session_window("event_datetime", f"{cooldown_seconds} seconds"))
+        .count()
+        .select(
+            *TEAM_PAIR,
+            from_instant(F.col("session_window.start")).alias("encounter_start"),
+            from_instant(F.col("session_window.end")).alias("encounter_end"),
+        )
+    )
+    return _append(warehouse, "settled_encounters", windows, every)
