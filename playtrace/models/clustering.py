@@ -35,6 +35,8 @@ def rfm_kmeans(metrics: DataFrame, segments: int = 4, seed: int = 7) -> DataFram
     points = in_fixed_order(metrics.withColumn("features", vector), stats.buyers, "player_id")
     model = KMeans(k=segments, seed=seed, initSteps=5, maxIter=300, tol=1e-3).fit(points)
 
-    centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
-    return model.transform(points).select(*metrics.columns, numbers[F.col("prediction")].alias("segment"))
+    clustered = model.transform(points)
+    spend = clustered.groupBy("prediction").agg(F.avg(features["spend"]).alias("mean"))
+    by_spend = [row.prediction for row in spend.orderBy("mean", "prediction").take(segments)]
+    segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
+    return clustered.select(*metrics.columns, segment.alias("segment"))

@@ -1,7 +1,7 @@
 """The standing business questions, answered from the marts.
 
-Mart rows without a player, country or date never count. Null values rank last, and ties go to the
-smallest subject and then the earliest period, so every answer is repeatable.
+A null is never the player, country or date that a question asks for. Null values rank last, and
+ties go to the smallest subject and then the earliest period, so every answer is repeatable.
 """
 
 from collections.abc import Sequence
@@ -143,7 +143,7 @@ def analysis_report(
     """One row of ``subject``, ``period`` and ``value`` per ``question`` that has an answer.
 
     The questions about a player concern ``player_id``, or else the smallest id that played on the
-    day; they are left out if nobody did.
+    day; they are left out if nobody did. Mart rows without a player, country or date are ignored.
     """
     answers = {
         "peak_week": peak_player_weeks(activity).select(F.lit(None).cast("string"), "*"),
@@ -157,7 +157,7 @@ def analysis_report(
         answers |= {
             "day_playtime": player_day_playtime(activity, day, player_id),
             "latest_ratio": latest_kill_death_ratio(activity, player_id),
-            "best_streak": best_streak_month(streaks, player_id).drop("country"),
+            "best_streak": best_streak_month(streaks.dropna(), player_id).drop("country"),
         }
     return union_all(
         answer.toDF("subject", "period", "value").select(

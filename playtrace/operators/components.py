@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.session import scratch_folder
+from playtrace.session import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -20,15 +20,11 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     is a graph of its own. A hub's neighbours are never collected; each step is an aggregate and a
     join, which Spark can split.
     """
-    spark = edges.sparkSession
     edges = edges.select(*scope, "low", "high")
     previous = None
     while not _is_star_forest(edges, scope):
-        edges = _small_star(_large_star(edges, scope), scope)
-        # A written table cuts the lineage and, unlike a checkpoint, resets Spark's size estimates.
-        folder = scratch_folder(spark, "components")
-        edges.write.parquet(folder.path, "append")
-        edges = spark.read.schema(edges.schema).parquet(folder.path)
+        folder = scratch_folder(edges.sparkSession, "components")
+        edges = materialize(_small_star(_large_star(edges, scope), scope), folder)
         if previous is not None:
             previous.remove()
         previous = folder

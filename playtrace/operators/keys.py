@@ -1,6 +1,5 @@
-"""Selecting, replacing and auditing rows by key."""
+"""Selecting and auditing rows by key."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,16 +22,6 @@ def without_keys(rows: DataFrame, keys: DataFrame, *, nulls_match: bool = True)
     return _filter_by_keys(rows, keys, "left_anti", nulls_match)
 
 
-def replace_by_key(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], *, nulls_match: bool = True
-) -> DataFrame:
-    """Drops the target's rows whose key is in the batch, then adds the whole batch.
-
-    The key need not be unique: it may name a group of rows on either side.
-    """
-    return without_keys(target, batch.select(*key), nulls_match=nulls_match).unionByName(batch)
-
-
 @dataclass(frozen=True)
 class KeyAudit:
     """What stands between a batch and a table with a primary key."""

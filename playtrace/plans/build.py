@@ -8,7 +8,8 @@
     fact_session + dim_players      -> country_monthly_playtime
     event_transaction + dim_players -> country_weekly_revenue
 
-Every table is replaced from its stored inputs, so a stopped build is simply run again.
+Every table is replaced from its stored inputs, so a stopped build is simply run again. The build
+notes how far its sources had arrived, and the incremental run carries on from there.
 """
 
 from datetime import datetime
@@ -22,7 +23,7 @@ from playtrace.operators import marts
 from playtrace.operators.encounters import encounter_windows
 from playtrace.operators.heartbeats import flatten_heartbeats, malformed_documents, team_centroids
 from playtrace.session import run_together
-from playtrace.sources.logs import Logs
+from playtrace.sources.logs import Logs, newest_arrival
 from playtrace.sources.warehouse import Warehouse
 
 STAGE_TABLES = ("event_heartbeat", "stage_centroids", "stage_encounters")
@@ -64,7 +65,9 @@ def build_staging(warehouse: Warehouse, documents: DataFrame, now: datetime | No
     """Writes heartbeats, centroids and encounters, each from the stored table before it."""
     build_heartbeats(warehouse, documents, now)
     warehouse["stage_centroids"].replace(centroid_rows(warehouse.read("event_heartbeat"), now))
-    warehouse["stage_encounters"].replace(encounter_windows(warehouse.read("stage_centroids")))
+    encounters = warehouse["stage_encounters"]
+    encounters.replace(encounter_windows(warehouse.read("stage_centroids")))
+    encounters.record_arrival(newest_arrival("event_session", documents))
 
 
 def build_encounter_marts(warehouse: Warehouse) -> None:
@@ -77,8 +80,11 @@ def build_encounter_marts(warehouse: Warehouse) -> None:
 
 def build_player_mart(warehouse: Warehouse, name: str, sources: Logs | Warehouse) -> None:
     """Writes one of ``PLAYER_MARTS``."""
-    operator, *inputs = PLAYER_MARTS[name]
-    warehouse[name].replace(operator(*map(sources.read, inputs)))
+    operator, *input_names = PLAYER_MARTS[name]
+    inputs = [sources.read(source) for source in input_names]
+    warehouse[name].replace(operator(*inputs))
+    if name == "player_activity_daily":
+        warehouse[name].record_arrival(newest_arrival("fact_session", *inputs))
 
 
 def build_warehouse(

@@ -29,10 +29,12 @@ def refresh_heartbeats(warehouse: Warehouse, documents: DataFrame, now: datetime
     if newest is None:
         table.replace(flatten_heartbeats(documents).withColumn("created_at", load_time(now)))
         return
-    end_time = parse_time(F.col("end_text"))
-    # Passing the end through a generator has the filter read it, not parse the text for each use.
-    ends = documents.withColumn("end_text", F.explode(F.array(raw_envelope(F.col("raw_response"))["endTime"])))
-    rows = flatten_heartbeats(ends.where(end_time > time_literal(newest)))
+    # Testing the envelope inside an array has each document parsed once.
+    ends_later = F.exists(
+        F.array(raw_envelope(F.col("raw_response"))),
+        lambda envelope: parse_time(envelope["endTime"]) > time_literal(newest),
+    )
+    rows = flatten_heartbeats(documents.where(ends_later))
     key = ["session_id", "event_datetime"]
     table.upsert(rows.withColumn("created_at", load_time(now)), key, nulls_match=False)
 

@@ -5,20 +5,20 @@ from dataclasses import astuple
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtrace import schemas
 from playtrace.functions.documents import envelope_id, raw_envelope
 from playtrace.functions.times import load_time, parse_time
-from playtrace.operators.keys import without_keys
+from playtrace.operators.keys import with_keys
 from playtrace.schemas import DATE, FLAG, LONG, TEXT
-from playtrace.session import checkpoint, literal_frame, run_together
+from playtrace.session import literal_frame, materialized, run_together
 from playtrace.sources.catalog import read_product_catalog
 from playtrace.sources.documents import read_document_files
-from playtrace.sources.logs import Logs, with_parsed_times
-from playtrace.sources.tables import KeyViolationError, TableSpec
+from playtrace.sources.logs import LOG_SCHEMAS, Logs, with_parsed_times
+from playtrace.sources.tables import BatchLog, KeyViolationError, TableSpec
 from playtrace.sources.warehouse import Warehouse
 
 LOAD_STEPS = {
@@ -30,6 +30,7 @@ LOAD_STEPS = {
 }
 SOURCE_TABLES = tuple(name for names in LOAD_STEPS.values() for name in names)
 
+_SEEN_BEFORE = "seen_before"
 _COLUMN_REPORT = schemas.columns(table_name=TEXT, column_name=TEXT, status=TEXT)
 _BATCH_REPORT = schemas.columns(
     batch_date=DATE,
@@ -53,7 +54,8 @@ def load_sources(warehouse: Warehouse, logs: Logs, step: str = "all") -> None:
         raise ValueError(f"unknown step {step!r}; choose from all, {', '.join(LOAD_STEPS)}")
 
     def load(name: str) -> None:
-        warehouse[name].replace(with_parsed_times(logs.as_found(name)))
+        schemas.require_schema(name, logs.as_found(name).schema, LOG_SCHEMAS[name], any_zone=True)
+        warehouse[name].replace(with_parsed_times(logs.as_delivered(name)))
 
     names = LOAD_STEPS.get(step, SOURCE_TABLES)
     run_together(warehouse.spark, *(partial(load, name) for name in names))
@@ -78,7 +80,8 @@ def admit_tables(
 
 def load_product_catalog(warehouse: Warehouse, csv_path: str) -> None:
     """Replaces the product dimension with a catalogue file; a bad file leaves it as it was."""
-    warehouse["dim_products"].replace(checkpoint(read_product_catalog(warehouse.spark, csv_path)))
+    with materialized(read_product_catalog(warehouse.spark, csv_path)) as products:
+        warehouse["dim_products"].replace(products)
 
 
 def land_session_documents(
@@ -91,41 +94,54 @@ def land_session_documents(
     A document that has landed stays, even if a conflicting one follows later.
     """
     landed, rejected = warehouse["event_session"], warehouse["rejected_documents"]
-    digest = F.sha2("raw_response", 256).alias("digest")
     files = read_document_files(warehouse.spark, folder, json_lines=json_lines)
-    arrivals = checkpoint(
-        files.select("*", digest)
+    envelope = F.col("envelope")
+    distinct_texts = (
+        files.withColumn("digest", _digest())
         .dropDuplicates(["digest"])
         .withColumn("envelope", raw_envelope(F.col("raw_response")))
-        .withColumn("session_id", envelope_id(F.col("envelope")))
+        .withColumns({"session_id": envelope_id(envelope), "is_malformed": envelope.isNull()})
+        .withColumn("created_at", load_time(now))
+        .drop("envelope")
     )
+    with (
+        materialized(distinct_texts) as arrivals,
+        materialized(_objections(arrivals, landed, rejected.read())) as objections,
+    ):
+        refused = arrivals.join(objections.where(F.col("reason") != _SEEN_BEFORE), "digest")
+        rejected.append(refused.select(*rejected.spec.schema.names))
+        landed.append(arrivals.join(objections, "digest", "left_anti").select(*landed.spec.schema.names))
 
+
+def _digest() -> Column:
+    return F.sha2("raw_response", 256)
+
+
+def _objections(arrivals: DataFrame, landed: BatchLog, rejected: DataFrame) -> DataFrame:
+    """The ``digest`` and ``reason`` of each arrival that must not land. No text is shuffled."""
+    ids = arrivals.select("session_id")
+    # Stored texts are read only in the partitions where one of these ids has landed.
+    periods = landed.periods_of(with_keys(landed.read(), ids, nulls_match=False))
+    stored = with_keys(landed.read(periods).withColumn("digest", _digest()), ids, nulls_match=False)
     version = ["session_id", "digest"]
-    settled = checkpoint(
-        landed.read()
-        .join(arrivals.select("session_id").distinct(), "session_id", "left_semi")
-        .select("session_id", digest)
-        .unionByName(rejected.read().select(*version))
-    )
+    known = stored.select(*version).unionByName(rejected.select(*version))
     contested = (
-        arrivals.select(*version)
-        .unionByName(settled)
+        known.unionByName(arrivals.select(*version))
         .groupBy("session_id")
         .agg((F.min("digest") != F.max("digest")).alias("is_contested"))
-        .where("is_contested")
     )
     reason = (
-        F.when(F.col("envelope").isNull(), "malformed")
+        F.when(F.col("is_known"), _SEEN_BEFORE)
+        .when(F.col("is_malformed"), "malformed")
         .when(F.col("session_id").isNull(), "missing_id")
         .when(F.col("is_contested"), "conflicting_id")
     )
-    judged = (
-        without_keys(arrivals, settled.select("digest"), nulls_match=False)
+    return (
+        arrivals.join(known.select("digest", F.lit(True).alias("is_known")), "digest", "left")
         .join(contested, "session_id", "left")
-        .withColumns({"reason": reason, "created_at": load_time(now)})
+        .select("digest", reason.alias("reason"))
+        .dropna()
     )
-    rejected.append(judged.where(F.col("reason").isNotNull()).select(*rejected.spec.schema.names))
-    landed.append(judged.where(F.col("reason").isNull()).select(*landed.spec.schema.names))
 
 
 def _daily_batches(inbox: DataFrame) -> Iterator[tuple[date, DataFrame]]:

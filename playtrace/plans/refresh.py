@@ -11,15 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.functions.times import day_of, time_literal
+from playtrace.functions.times import day_of
 from playtrace.operators.encounters import TEAM_PAIR, TICK, encounter_windows
 from playtrace.operators.heartbeats import TEAM_TICK, malformed_documents
 from playtrace.operators.keys import with_keys, without_keys
 from playtrace.operators.marts import player_activity_daily
 from playtrace.plans.build import centroid_rows, heartbeat_rows
-from playtrace.session import checkpoint, run_together
-from playtrace.sources.logs import ARRIVAL_COLUMNS, Logs
-from playtrace.sources.tables import BatchLog
+from playtrace.session import materialized, run_together
+from playtrace.sources.logs import Logs, newest_arrival
+from playtrace.sources.tables import BatchLog, Table
 from playtrace.sources.warehouse import Warehouse
 
 _TEAM = ("session_id", "team_id")
@@ -55,10 +55,10 @@ def refresh_centroids(
     warehouse: Warehouse, heartbeats: DataFrame, arrivals: DataFrame, now: datetime | None = None
 ) -> None:
     """Recomputes the centroids that the arrivals belong to. ``heartbeats`` includes the arrivals."""
-    table = warehouse["stage_centroids"]
+    table, key = warehouse["stage_centroids"], [*TICK, "team_id"]
     if table.exists():
-        heartbeats = with_keys(heartbeats, arrivals.select(*TEAM_TICK))
-    table.upsert(centroid_rows(heartbeats, now), TEAM_TICK)
+        heartbeats = with_keys(heartbeats, arrivals.select(*key))
+    table.upsert(centroid_rows(heartbeats, now), key)
 
 
 def refresh_encounters(warehouse: Warehouse, arrivals: DataFrame) -> None:
@@ -79,14 +79,13 @@ def refresh_encounters(warehouse: Warehouse, arrivals: DataFrame) -> None:
     if not new_periods:
         return
     present = with_keys(centroids.read(new_periods), ticks, nulls_match=False)
-    teams = checkpoint(present.select(*_TEAM).distinct())
-
-    # Stored windows cover every tick that their pair shared so far, so they say where to look.
-    first_teams = teams.withColumnRenamed("team_id", "team_1_id")
-    stored = with_keys(encounters.read(), first_teams, nulls_match=False)
-    old_periods = centroids.periods_between(stored, "encounter_start", "encounter_end")
-    history = with_keys(centroids.read({*new_periods, *old_periods}), teams, nulls_match=False)
-    encounters.upsert(encounter_windows(history), TEAM_PAIR, nulls_match=False)
+    with materialized(present.select(*_TEAM).distinct()) as teams:
+        # Stored windows cover every tick that their pair shared so far, so they say where to look.
+        first_teams = teams.withColumnRenamed("team_id", "team_1_id")
+        stored = with_keys(encounters.read(), first_teams, nulls_match=False)
+        old_periods = centroids.periods_between(stored, "encounter_start", "encounter_end")
+        history = with_keys(centroids.read({*new_periods, *old_periods}), teams, nulls_match=False)
+        encounters.upsert(encounter_windows(history), TEAM_PAIR, nulls_match=False)
 
 
 def refresh_player_activity(warehouse: Warehouse, facts: DataFrame, arrivals: DataFrame) -> None:
@@ -101,12 +100,11 @@ def refresh_player_activity(warehouse: Warehouse, facts: DataFrame, arrivals: Da
 def fold_documents(warehouse: Warehouse, documents: DataFrame, now: datetime | None = None) -> None:
     """Brings heartbeats, centroids and encounters up to date with some documents."""
     refresh_heartbeats(warehouse, documents, now)
-    stored = warehouse["event_heartbeat"]
+    recent = _stored_since_oldest(warehouse["event_heartbeat"], documents)
     offered_ids = documents.select(F.col("session_id").alias("document_id"))
-    offered = with_keys(_stored_since_oldest(stored, documents), offered_ids, nulls_match=False)
-    arrivals = checkpoint(offered.select(*TEAM_TICK))
-    refresh_centroids(warehouse, stored.read(stored.periods_of(arrivals)), arrivals, now)
-    refresh_encounters(warehouse, arrivals)
+    with materialized(with_keys(recent, offered_ids, nulls_match=False).select(*TEAM_TICK)) as arrivals:
+        refresh_centroids(warehouse, warehouse.read_around("event_heartbeat", arrivals), arrivals, now)
+        refresh_encounters(warehouse, arrivals)
 
 
 def run_incremental(
@@ -114,27 +112,25 @@ def run_incremental(
 ) -> None:
     """The scheduled run: folds what arrived since the last run into the four incremental tables.
 
-    Progress is an arrival time per source, recorded only after all tables are written. A run that
-    stops earlier is repeated over the same arrivals. Arrival stamps must keep rising; event times
-    may be as late as they like.
+    Progress is an arrival time, recorded on the last table that a source feeds once that table is
+    written. A run that stops earlier is repeated over the same arrivals. Arrival stamps must keep
+    rising from run to run; event times may be as late as they like.
     """
     sources = sources or warehouse
-    progress = warehouse["processed_arrivals"]
-    done_until = dict(progress.read().groupBy("source").agg(F.max("arrived_until")).collect())
-    reached = []
 
-    def fold(source: str, step: Callable[[DataFrame], None]) -> None:
-        arrivals = sources.arrived_since(source, done_until.get(source, datetime.min))
-        newest = arrivals.agg(F.max(ARRIVAL_COLUMNS[source])).first()[0]
+    def fold(source: str, last_table: Table, step: Callable[[DataFrame], None]) -> None:
+        done = last_table.last_arrival()
+        arrivals = sources.arrived_since(source, done + timedelta.resolution if done else datetime.min)
+        newest = newest_arrival(source, arrivals)
         if newest is not None:
             step(arrivals)
-            reached.append((source, (newest + timedelta(microseconds=1)).isoformat()))
+            last_table.record_arrival(newest)
+
+    def fold_facts(arrivals: DataFrame) -> None:
+        refresh_player_activity(warehouse, sources.read_around("fact_session", arrivals), arrivals)
 
-    fold_facts = partial(refresh_player_activity, warehouse, sources.read("fact_session"))
     run_together(
         warehouse.spark,
-        partial(fold, "event_session", partial(fold_documents, warehouse, now=now)),
-        partial(fold, "fact_session", fold_facts),
+        partial(fold, "event_session", warehouse["stage_encounters"], partial(fold_documents, warehouse, now=now)),
+        partial(fold, "fact_session", warehouse["player_activity_daily"], fold_facts),
     )
-    if reached:
-        progress.append(literal_frame(warehouse.spark, reached, progress.spec.schema))

@@ -12,7 +12,7 @@ from playtrace.functions.geometry import POSITION, as_axes, off_grid
 from playtrace.functions.times import time_literal, time_slice
 from playtrace.operators.pairing import pairs_near
 from playtrace.quality.suites import LAUNCH_TIME
-from playtrace.session import checkpoint
+from playtrace.session import checkpoint, materialize
 
 MIN_SPAWN_DISTANCE = 1.0
 
@@ -32,10 +32,17 @@ def check_heartbeat_rows(heartbeats: DataFrame, earliest: datetime = LAUNCH_TIME
 
 
 def check_repeated_heartbeats(heartbeats: DataFrame) -> DataFrame:
-    """Each session, player and time reported more than once; one version means plain copies."""
+    """Each session, player and time reported more than once; one version means plain copies.
+
+    Repeats are rare, so at first only a hash of each key is shuffled. The rows whose hash repeats
+    are then compared exactly.
+    """
     key = [*_STAY, "event_datetime"]
+    hashed = heartbeats.withColumn("key_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
     return (
-        heartbeats.groupBy(*key, "team_id", *POSITION)
+        hashed.join(repeated, "key_hash", "left_semi")
+        .groupBy(*key, "team_id", *POSITION)
         .count()
         .groupBy(*key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
@@ -48,7 +55,7 @@ def check_spawn_separation(heartbeats: DataFrame, minimum: float = MIN_SPAWN_DIS
     first_ticks = heartbeats.groupBy("session_id").agg(F.min("event_datetime").alias("event_datetime"))
     spawns = (
         heartbeats.where(F.col("player_id").isNotNull())
-        .join(first_ticks, ["event_datetime", "session_id"], "left_semi")
+        .join(materialize(first_ticks), ["event_datetime", "session_id"], "left_semi")
         .select(*_STAY, *as_axes(POSITION, "double"))
         .distinct()
     )
@@ -67,37 +74,38 @@ def check_spawn_separation(heartbeats: DataFrame, minimum: float = MIN_SPAWN_DIS
 def check_movement(heartbeats: DataFrame) -> DataFrame:
     """The players who never move in a session, or whose path equals another player's there.
 
-    A path is a player's positions in time order, without the times. Paths are never collected.
-    An order-free summary rules out nearly all players first; only those who share theirs with
-    someone are put in order and fingerprinted.
+    A path is a player's distinct timed positions in order, without the times. Paths are never
+    collected. Equal paths have equal bounding boxes, which rules out nearly all players in one
+    aggregate; only the rest are put in order and fingerprinted.
     """
-    points = heartbeats.select(*_STAY, "event_datetime", *POSITION).dropna().distinct()
-    moves = reduce(or_, (F.min(axis) != F.max(axis) for axis in POSITION))
-    paths = checkpoint(
+    points = heartbeats.select(*_STAY, "event_datetime", *POSITION).dropna()
+    boxes = checkpoint(
         points.groupBy(*_STAY).agg(
-            F.count("*").alias("point_count"),
-            (~moves).alias("never_moves"),
-            F.bit_xor(F.xxhash64(*POSITION)).alias("positions"),
+            F.array(*map(F.min, POSITION)).alias("low"), F.array(*map(F.max, POSITION)).alias("high")
         )
     )
-    suspects = _with_twin_count(paths, ["session_id", "point_count", "positions"]).select(*_STAY)
-    fingerprints = checkpoint(_path_fingerprints(points.join(suspects, _STAY, "left_semi")))
-    twins = _with_twin_count(fingerprints, ["session_id", "fingerprint"])
+    never_moves = (F.col("low") == F.col("high")).alias("never_moves")
+    is_reported = F.col("never_moves") | (F.col("twin_count") > 0)
+    suspects = _with_twin_count(boxes, ["session_id", "low", "high"]).select(*_STAY, never_moves, "twin_count")
+    suspects = materialize(suspects.where(is_reported).drop("twin_count"))
+
+    suspect_points = checkpoint(points.join(suspects, _STAY, "left_semi").distinct())
     return (
-        paths.join(twins, _STAY, "left")
-        .select(*_STAY, "point_count", "never_moves", F.zeroifnull("twin_count").alias("twin_count"))
-        .where(F.col("never_moves") | (F.col("twin_count") > 0))
+        _with_twin_count(_path_fingerprints(suspect_points), ["session_id", "point_count", "fingerprint"])
+        .join(suspects, _STAY)
+        .where(is_reported)
+        .select(*_STAY, "point_count", "never_moves", "twin_count")
     )
 
 
 def _with_twin_count(rows: DataFrame, likeness: list[str]) -> DataFrame:
-    """The rows that share their likeness with others, and with how many."""
+    """Adds how many other rows are alike. A window would gather all of those in one task."""
     shared = rows.groupBy(*likeness).agg((F.count("*") - 1).alias("twin_count"))
-    return rows.join(shared.where(F.col("twin_count") > 0), likeness)
+    return rows.join(shared.where(F.col("twin_count") > 0), likeness, "left").fillna({"twin_count": 0})
 
 
 def _path_fingerprints(points: DataFrame) -> DataFrame:
-    """A 192-bit digest of each path that depends on every position and its place in the path.
+    """Each path's length, and a 192-bit digest of every position and its place in the path.
 
     Points are numbered within slices of the clock and shifted by the size of the earlier slices,
     so even an endless session's path is not sorted by one task.
@@ -110,4 +118,4 @@ def _path_fingerprints(points: DataFrame) -> DataFrame:
     numbered = sliced.withColumn("number", F.row_number().over(in_slice)).join(offsets, scope)
     place = F.col("offset") + F.col("number")
     words = [F.bit_xor(F.xxhash64(F.lit(seed), place, *POSITION)) for seed in range(3)]
-    return numbered.groupBy(*_STAY).agg(F.array(*words).alias("fingerprint"))
+    return numbered.groupBy(*_STAY).agg(F.count("*").alias("point_count"), F.array(*words).alias("fingerprint"))

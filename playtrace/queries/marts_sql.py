@@ -99,6 +99,8 @@ UNION ALL SELECT 'top_country_playtime', * FROM ({TOP_COUNTRY_PLAYTIME})
 UNION ALL SELECT 'top_revenue_week', * FROM ({TOP_REVENUE_WEEKS})
 UNION ALL SELECT 'latest_ratio', * FROM ({LATEST_KILL_DEATH_RATIO})
           SEMI JOIN featured USING (player_id)
-UNION ALL SELECT 'best_streak', * EXCLUDE (country) FROM ({BEST_STREAK_MONTH})
-          SEMI JOIN featured USING (player_id)
+UNION ALL (SELECT 'best_streak', * EXCLUDE (country) FROM {STREAKS}
+           SEMI JOIN featured USING (player_id)
+           WHERE country IS NOT NULL AND year_month IS NOT NULL
+           ORDER BY max_consecutive_days_played DESC, year_month LIMIT 1)
 """

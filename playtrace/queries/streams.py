@@ -60,7 +60,7 @@ def stream_player_activity(spark: SparkSession, folder: str) -> DataFrame:
 def stream_weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly revenue per country from the stored purchases and the inbox, each counted once."""
     warehouse, logs = Warehouse.scratch(spark), Logs(spark, folder)
-    marts.stream_weekly_revenue(warehouse, logs.purchase_stream(), logs.players()).awaitTermination()
+    marts.stream_weekly_revenue(warehouse, logs.purchase_stream(), logs.players).awaitTermination()
     return warehouse.read("live_weekly_revenue").select(
         "country", "year_week", "purchase_count", "total_revenue"
     )

@@ -178,9 +178,9 @@ def column_statuses(
     return {name: status(name) for name in wanted | present}
 
 
-def require_schema(table: str, actual: StructType, declared: StructType) -> None:
+def require_schema(table: str, actual: StructType, declared: StructType, *, any_zone: bool = False) -> None:
     """Raises ``SchemaDriftError`` unless the columns are exactly the declared ones."""
-    statuses = column_statuses(actual, declared)
+    statuses = column_statuses(actual, declared, any_zone=any_zone)
     drift = [f"{name} is {status}" for name, status in statuses.items() if status != "ok"]
     if drift:
         raise SchemaDriftError(f"{table} differs from its declared schema: {', '.join(drift)}")

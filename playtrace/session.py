@@ -1,7 +1,8 @@
 """The Spark session, its shared scratch space, and small helpers for running jobs on it."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache, reduce
 from tempfile import TemporaryDirectory
 
@@ -12,10 +13,19 @@ from pyspark.sql.types import StructType
 
 from playtrace.sources.files import Location, ScratchFolder
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build compiles several hundred classes; the default cache of 100 would never be hit.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def start_session(app_name: str = "playtrace") -> SparkSession:
     """A session for the command line. Master, memory and folders come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 @cache
@@ -48,6 +58,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose true size Spark then knows.
+
+    Use it for keys that select from a large table: Spark broadcasts them if they are few enough,
+    and the large table is shuffled only if they are not.
+    """
+    folder = folder or scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder.path, "append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that recurring jobs leave nothing behind."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield materialize(rows, folder)
+    finally:
+        folder.remove()
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     """Runs independent jobs side by side, so that one's last tasks do not idle the cluster.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace import schemas
-from playtrace.functions.times import parse_date, parse_time, time_literal
+from playtrace.functions.times import day_of, parse_date, parse_time, time_literal
 from playtrace.sources.files import Location
 
 LOG_SCHEMAS = {
@@ -41,6 +41,11 @@ def with_parsed_times(rows: DataFrame) -> DataFrame:
     )
 
 
+def newest_arrival(name: str, rows: DataFrame) -> datetime | None:
+    """When the last of these rows of the named log arrived."""
+    return rows.agg(F.max(ARRIVAL_COLUMNS[name])).first()[0]
+
+
 class Logs:
     """The logs in one folder, each a Parquet file or a folder of them.
 
@@ -76,6 +81,12 @@ class Logs:
         """The rows of a log that arrived at or after a time."""
         return self.read(name).where(F.col(ARRIVAL_COLUMNS[name]) >= time_literal(moment))
 
+    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """The days of a log that the given rows belong to, and its rows without a time."""
+        day = day_of("event_datetime")
+        days = rows.agg(F.collect_set(day)).first()[0]
+        return self.read(name).where(F.coalesce(day.isin(days), F.lit(True)) if days else day.isNull())
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A log as a stream of its files, oldest first, with its times parsed."""
         reader = self.spark.readStream.schema(LOG_SCHEMAS[name])

@@ -6,6 +6,7 @@ one writer at a time.
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -16,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from playtrace import schemas
 from playtrace.functions.times import time_literal
-from playtrace.operators.keys import KeyAudit, audit_key, replace_by_key, with_keys
-from playtrace.session import checkpoint, empty_frame
+from playtrace.operators.keys import KeyAudit, audit_key, with_keys, without_keys
+from playtrace.session import empty_frame
 from playtrace.sources.files import Location, ScratchFolder
 
 # A partition is named by its digits of YYYYMMDDHH. Rows without a time lie in partition 0.
@@ -25,6 +26,7 @@ PERIOD_DIGITS = {"month": 6, "day": 8, "hour": 10}
 UNDATED = 0
 
 FULL_LOAD = "full"
+_ARRIVAL_MARKER = "arrived-%Y%m%dT%H%M%S.%f"
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,11 @@ class KeyViolationError(ValueError):
         self.audit = audit
 
 
-class StoredTable:
+def _periods_in(folder: Location) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in folder.names() if name.startswith("period="))
+
+
+class StoredTable(ABC):
     """What both kinds of table share: a declared schema, time partitions and markers."""
 
     def __init__(self, spec: TableSpec, location: Location, period: str):
@@ -104,8 +110,9 @@ class StoredTable:
             recorded.write_text(self.spec.schema.json())
         (self._markers / name).write_text("")
 
+    @abstractmethod
     def _scan(self) -> DataFrame:
-        raise NotImplementedError
+        """The rows of all finished writes, with their partition columns."""
 
     def _files(self, **partition_types) -> DataFrame:
         partition_types |= dict.fromkeys(self._time_partitions, schemas.LONG)
@@ -195,8 +202,7 @@ class Table(StoredTable):
 
     def periods(self) -> list[int]:
         """The stored partitions."""
-        names = self.location.names()
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith("period="))
+        return _periods_in(self.location)
 
     def periods_between(self, rows: DataFrame, start: str, end: str) -> list[int]:
         """The stored partitions that overlap some row's span from ``start`` to ``end``."""
@@ -217,6 +223,16 @@ class Table(StoredTable):
         self.recover()
         return (self._markers / change).exists()
 
+    def last_arrival(self) -> datetime | None:
+        """The arrival time up to which the table reflects its source; ``replace`` forgets it."""
+        stamps = [name for name in self._markers.names() if name.startswith("arrived-")]
+        return datetime.strptime(stamps[-1], _ARRIVAL_MARKER) if stamps else None
+
+    def record_arrival(self, newest: datetime | None) -> None:
+        """Notes that all source rows up to this arrival time are in the table."""
+        if newest is not None:
+            self._mark(newest.strftime(_ARRIVAL_MARKER))
+
     def replace(self, rows: DataFrame, change: str | None = None) -> None:
         """Creates the table or replaces all its rows."""
         self._require_schema(rows)
@@ -245,23 +261,35 @@ class Table(StoredTable):
         if not self.exists():
             self.replace(rows, change)
             return
-        rows = checkpoint(rows)
-        touched = rows
+        self._require_stored_schema()
+        staged = self._stage(rows)
+        keys = self._read_staged(staged).select(*key)
+        periods = set(_periods_in(staged))
         if self.spec.partition_time not in key:
-            replaced = with_keys(self.read(), rows.select(*key), nulls_match=nulls_match)
-            touched = rows.unionByName(replaced)
-        periods = self.periods_of(touched)
-        merged = replace_by_key(self.read(periods), rows, key, nulls_match=nulls_match)
-        self.rewrite(periods, merged, change)
+            periods.update(self.periods_of(with_keys(self.read(), keys, nulls_match=nulls_match)))
+        if not periods.isdisjoint(self.periods()):
+            self._stage(without_keys(self.read(periods), keys, nulls_match=nulls_match), staged)
+        self._publish(staged, periods, change)
 
     def rewrite(self, periods: Collection[int], rows: DataFrame, change: str | None = None) -> None:
-        """Makes the rows the whole content of the given partitions, to which they must belong."""
+        """Makes the rows the whole content of the given partitions.
+
+        Each row must belong to one of those, or to a partition that is not stored yet.
+        """
         self._require_schema(rows)
         self._require_stored_schema()
-        if not periods:
-            return
-        staged = ScratchFolder(self.location / "_staged", "update")
+        self._publish(self._stage(rows), periods, change)
+
+    def _stage(self, rows: DataFrame, staged: ScratchFolder | None = None) -> ScratchFolder:
+        staged = staged or ScratchFolder(self.location / "_staged", "update")
         self._sized(rows).write.parquet(staged.path, "append", "period")
+        return staged
+
+    def _read_staged(self, staged: Location) -> DataFrame:
+        schema = schemas.columns(self.spec.schema, period=schemas.LONG)
+        return self.spark.read.schema(schema).parquet(staged.path)
+
+    def _publish(self, staged: ScratchFolder, periods: Collection[int], change: str | None) -> None:
         pending = {"change": change or staged.name, "staged": staged.name, "periods": list(periods)}
         (self.location / "_pending.json").write_text(json.dumps(pending))
         self.recover()
@@ -274,15 +302,12 @@ class Table(StoredTable):
             return
         pending = json.loads(note.read_text())
         staged = self.location / "_staged" / pending["staged"]
-        schema = schemas.columns(self.spec.schema, period=schemas.LONG)
-        self.spark.read.schema(schema).parquet(staged.path).write.option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(self.location.path, "overwrite", "period")
+        writer = self._read_staged(staged).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location.path, "overwrite", "period")
         # A dynamic overwrite passes over the partitions that have no rows left.
-        for name in {f"period={period}" for period in pending["periods"]} - set(staged.names()):
-            empty_frame(self.spark, self.spec.schema).write.parquet(
-                (self.location / name).path, "overwrite"
-            )
+        for period in set(pending["periods"]) - set(_periods_in(staged)):
+            partition = self.location / f"period={period}"
+            empty_frame(self.spark, self.spec.schema).write.parquet(partition.path, "overwrite")
         note.move_to(self._markers / pending["change"])
 
     def _sized(self, rows: DataFrame) -> DataFrame:

@@ -110,7 +110,6 @@ _AUDIT_TABLES = (
     ),
     _log("audit", "malformed_documents", schemas.DOCUMENTS),
     _log("audit", "late_heartbeats", schemas.HEARTBEAT_FEED),
-    _log("audit", "processed_arrivals", columns(source=TEXT, arrived_until=TIME)),
     TableSpec(
         "audit",
         "rule_results",
@@ -167,6 +166,11 @@ class Warehouse:
             return table.read(since=moment)
         return table.read().where(F.col(arrival) >= time_literal(moment))
 
+    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """The partitions of a table that the given rows belong to."""
+        table = self[name]
+        return table.read(table.periods_of(rows))
+
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """The ``row_count`` of each named table."""
         return union_all(

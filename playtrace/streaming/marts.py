@@ -1,5 +1,7 @@
 """Marts kept current from the streams of session ends and purchases."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,10 @@ def stream_player_activity(
 
 
 def stream_weekly_revenue(
-    warehouse: Warehouse, purchases: DataFrame, players: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    purchases: DataFrame,
+    read_players: Callable[[], DataFrame],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keeps ``live_weekly_revenue`` current, counting each purchase by its first delivery.
 
@@ -36,7 +41,7 @@ def stream_weekly_revenue(
     ``purchase_ledger`` and not in a state store. The first delivery is that of the earliest
     ``batch_date``, null being the stored history; within a batch it is the lowest price, then the
     earliest time, then the smallest player. Purchases without a time or a registered buyer are
-    remembered but not counted.
+    remembered but not counted; the players are read anew for each micro-batch.
     """
     ledger, mart = warehouse["purchase_ledger"], warehouse["live_weekly_revenue"]
 
@@ -45,7 +50,7 @@ def stream_weekly_revenue(
         return counted.withColumn("total_revenue", from_cents(F.col("revenue_cents")))
 
     def write(batch: DataFrame, change: str) -> None:
-        ledger.append(_ledger_entries(batch, players, ledger.read()), change)
+        ledger.append(_ledger_entries(batch, read_players(), ledger.read()), change)
         weight = F.col("weight")
         increments = (
             ledger.read_batch(change)

@@ -22,7 +22,6 @@ from playtrace.operators.encounters import (
     close_team_pairs,
 )
 from playtrace.operators.heartbeats import TEAM_TICK
-from playtrace.session import checkpoint
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.sinks import add_to_totals, for_each_batch
 
@@ -124,9 +123,9 @@ def _update_encounters(
             time_literal(reread_from).alias("last_tick"),
         )
     )
-    windows = checkpoint(bridge_spans(spans_since(reread_from).unionByName(beginnings), cooldown_seconds))
+    windows = bridge_spans(spans_since(reread_from).unionByName(beginnings), cooldown_seconds)
 
     first_period = table.period_of(horizon)
-    periods = {period for period in table.periods() if period >= first_period}
+    periods = [period for period in table.periods() if period >= first_period]
     closed = table.read([first_period]).where(F.col("encounter_end") < time_literal(horizon))
-    table.rewrite(periods.union(table.periods_of(windows)), closed.unionByName(windows), change)
+    table.rewrite(periods, closed.unionByName(windows), change)

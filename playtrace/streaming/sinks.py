@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playtrace.session import checkpoint
 from playtrace.sources.tables import Table
 from playtrace.sources.warehouse import Warehouse
 
@@ -57,7 +56,6 @@ def add_to_totals(
     if not table.exists():
         table.replace(derive(increments), change)
         return
-    increments = checkpoint(increments)
     periods = table.periods_of(increments)
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
     stored = table.read(periods).select(*increments.columns)
