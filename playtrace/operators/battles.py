@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playtrace.operators.components import connected_components
 from playtrace.operators.encounters import CLOSE_DISTANCE, TICK, close_team_pairs
+from playtrace.operators.keys import per_key
 from playtrace.session import checkpoint
 
 MIN_BATTLE_TEAMS = 3
@@ -24,7 +25,7 @@ def multi_team_battles(
             *TICK, F.col("team_1_id").alias("low"), F.col("team_2_id").alias("high")
         )
     )
-    busy_ticks = links.groupBy(*TICK).count().where(F.col("count") > pairs_per_row)
+    busy_ticks = per_key(links, TICK, pairs=F.count("*")).where(F.col("pairs") > pairs_per_row)
     if busy_ticks.isEmpty():
         battles = _battles_in_rows(links)
     else:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrace.operators.keys import per_key
 from playtrace.session import materialize, scratch_folder
 
 
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
 
 def _lowest_neighbours(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return edges.groupBy(*scope, "high").agg(F.min("low").alias("lowest"))
+    return per_key(edges, [*scope, "high"], lowest=F.min("low"))
 
 
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

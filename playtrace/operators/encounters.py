@@ -13,12 +13,13 @@ here gathers a session, or even all ticks of one pair, in a single task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtrace.functions.geometry import CENTROID, as_axes, distance
 from playtrace.functions.times import day_of, seconds, seconds_between, time_slice
 from playtrace.operators.heartbeats import TEAM_TICK, team_centroids
+from playtrace.operators.keys import per_key
 from playtrace.operators.pairing import pairs_near, pairs_within
 from playtrace.operators.players import session_scores
 
@@ -164,7 +165,7 @@ def _fuse_stretches(stretches: DataFrame, scope: Sequence[str], cooldown_seconds
     )
 
 
-def _number_runs(rows: DataFrame, in_order, starts: Column) -> DataFrame:
+def _number_runs(rows: DataFrame, in_order: WindowSpec, starts: Column) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumn("starts", starts).withColumn("number", F.count_if("starts").over(so_far))
 
@@ -261,16 +262,12 @@ def player_encounter_exposure(
     )
     team = ["session_id", "team_id"]
     spills_over = F.col("spills_over")
-    cover = (
-        close_spans(sides, cooldown_seconds, team)
-        .withColumn("spills_over", F.explode(F.lit([False, True])))
-        .groupBy(*team, (F.col("slice") + spills_over.cast("long")).alias("slice"))
-        .agg(
-            F.min(F.when(~spills_over, F.col("first_tick"))).alias("covered_from"),
-            F.max(F.when(spills_over, F.col("last_tick") + seconds(cooldown_seconds))).alias(
-                "covered_until"
-            ),
-        )
+    spans = close_spans(sides, cooldown_seconds, team)
+    cover = per_key(
+        spans.withColumn("spills_over", F.explode(F.lit([False, True]))),
+        [*team, (F.col("slice") + spills_over.cast("long")).alias("slice")],
+        covered_from=F.min(F.when(~spills_over, F.col("first_tick"))),
+        covered_until=F.max(F.when(spills_over, F.col("last_tick") + seconds(cooldown_seconds))),
     )
 
     stay, tick = ["session_id", "player_id"], F.col("event_datetime")
@@ -278,7 +275,7 @@ def player_encounter_exposure(
     exposure = (
         heartbeats.dropna(subset=[*stay, "event_datetime"])
         .withColumn("slice", time_slice(tick, cooldown_seconds))
-        .join(cover, [*team, "slice"], "left")
+        .join(cover, ["slice", *team], "left")
         .groupBy(*stay, tick)
         .agg(F.bool_or(is_exposed).alias("is_exposed"))
         .groupBy(*stay)

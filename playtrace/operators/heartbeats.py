@@ -20,6 +20,7 @@ from playtrace.functions.geometry import (
 )
 from playtrace.functions.numbers import parse_float
 from playtrace.functions.times import day_of, format_time, parse_time
+from playtrace.operators.keys import per_key
 from playtrace.operators.players import enrich_country, session_scores
 from playtrace.session import checkpoint
 
@@ -109,7 +110,7 @@ def session_facts(
             F.max("end_time").alias("end_time"),
         )
     )
-    ends = stays.groupBy("session_id").agg(F.max("end_time").alias("event_datetime"))
+    ends = per_key(stays, ["session_id"], event_datetime=F.max("end_time"))
     facts = stays.join(ends, "session_id").join(session_scores(scores), key, "left")
     return enrich_country(facts, players).select(
         *key, "event_datetime", "country", "event_length_seconds", "kills", "deaths"
@@ -129,11 +130,8 @@ def nest_heartbeats(
     dated = heartbeats.dropna(subset=["session_id", "event_datetime"]).withColumn(
         "session_date", day_of("event_datetime")
     )
-    oversized = (
-        dated.groupBy(*key)
-        .agg(F.ceil(F.count("*") / heartbeats_per_document).alias("parts"))
-        .where(F.col("parts") > 1)
-    )
+    parts = F.ceil(F.count("*") / heartbeats_per_document)
+    oversized = per_key(dated, key, parts=parts).where(F.col("parts") > 1)
     beats = dated.select(
         *key, F.struct("event_datetime", "player_id", "team_id", *POSITION).alias("beat")
     )
@@ -166,6 +164,10 @@ def nest_heartbeats(
 def _deal_out(beats: DataFrame, oversized: DataFrame, key: list[str]) -> DataFrame:
     """Gives each beat a ``part``. Exact copies are numbered, so that they are spread as well."""
     copies = beats.groupBy(*key, "beat").count().join(oversized, key, "left")
-    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count"))))
+    # Counting in two steps keeps each generated array short, however many copies there are.
+    step, first = 10_000, F.col("first_copy")
+    numbered = copies.withColumn(
+        "first_copy", F.explode(F.sequence(F.lit(1), "count", F.lit(step)))
+    ).withColumn("copy", F.explode(F.sequence(first, F.least(first + step - 1, "count"))))
     part = F.pmod(F.xxhash64("beat", "copy"), F.coalesce("parts", F.lit(1)))
     return numbered.select(*key, "beat", part.alias("part"))

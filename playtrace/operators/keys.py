@@ -1,15 +1,29 @@
-"""Selecting and auditing rows by key."""
+"""Summarising, selecting and auditing rows by key."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def per_key(rows: DataFrame, key: Sequence[Column | str], **aggregates: Column) -> DataFrame:
+    """One row per key with the named aggregates, in a form that can be joined back to a hot key.
+
+    After a plain ``groupBy``, a join reuses the grouping's partitions, and adaptive execution then
+    cannot split the hot key's. Grouping on a struct hides that partitioning from the join.
+    """
+    keyed = rows.withColumn("key", F.struct(*key))
+    if not aggregates:
+        return keyed.select("key").distinct().select("key.*")
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return keyed.groupBy("key").agg(*named).select("key.*", *aggregates)
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, nulls_match: bool) -> DataFrame:
     sides = [(F.col(name), F.col(f"wanted_{name}")) for name in keys.columns]
     same = [own.eqNullSafe(wanted) if nulls_match else own == wanted for own, wanted in sides]
-    return rows.join(keys.distinct().toDF(*(f"wanted_{name}" for name in keys.columns)), same, how)
+    return rows.join(per_key(keys, [F.col(name).alias(f"wanted_{name}") for name in keys.columns]), same, how)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, *, nulls_match: bool = True) -> DataFrame:

@@ -20,9 +20,9 @@ def pairs_within(
     """Each two members of a group as structs ``a`` and ``b``, the smaller id in ``a``.
 
     This is for results that are defined on every pair; ``pairs_near`` avoids most of them. A group
-    is hashed into blocks of about ``block_size`` members, and each two blocks form a tile that is
-    paired on its own. An ordinary group is a single tile. A crowd is spread over the cluster,
-    no row holds more than two blocks, and no pair is left out.
+    of up to ``block_size`` members is paired inside one row. A crowd is hashed into blocks, and each
+    two blocks form a tile that is paired on its own, anywhere on the cluster. The number and the
+    size of the blocks both grow only with the square root of the crowd, and no pair is left out.
     """
     payload = [name for name in members.columns if name not in group]
     a, b = F.col("a"), F.col("b")
@@ -37,7 +37,7 @@ def pairs_within(
         F.count("*").over(Window.partitionBy(*group)).alias("size"),
     ).where(F.col("size") > 1)
 
-    blocks = F.ceil(F.col("size") / block_size)
+    blocks = F.ceil(F.sqrt(F.col("size") / block_size))
     copies = sized.select(
         *group,
         F.col("member").withField("block", F.pmod(F.xxhash64("member"), blocks)).alias("member"),
@@ -59,7 +59,7 @@ def pairs_within(
         tiles.withColumn("a", F.explode("members"))
         .withColumn("b", F.explode("members"))
         .where(belongs_to_tile & (a[member_id] < b[member_id]))
-        .select(*group, "a", "b")
+        .select(*group, *(F.col(side).dropFields("block").alias(side) for side in "ab"))
     )
 
 

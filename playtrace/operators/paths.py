@@ -30,10 +30,11 @@ def longest_session_paths(heartbeats: DataFrame, sessions: int = PLOTTED_SESSION
     """Every player position of the longest sessions, in plotting order; ties go to smaller ids."""
     ranked = session_durations(heartbeats).dropna().orderBy(F.desc("duration_seconds"), "session_id")
     order = ["session_id", "player_id", "event_datetime"]
+    # The last sort key lets a flood of copies of one heartbeat span several partitions.
     return (
         _in_first_sessions(heartbeats, ranked, sessions)
         .select(*order, *POSITION)
-        .orderBy(*map(F.asc_nulls_last, order))
+        .orderBy(*map(F.asc_nulls_last, order), F.spark_partition_id())
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.operators.components import connected_components
+from playtrace.operators.keys import per_key
 from playtrace.operators.pairing import pairs_within
 from playtrace.session import checkpoint
 
@@ -14,35 +15,43 @@ _MEMBERSHIP = [*_TEAM, "player_id"]
 def regular_teammates(heartbeats: DataFrame) -> DataFrame:
     """The players ``low`` and ``high`` who shared a team in at least two sessions.
 
-    Of two teams that a pair shares, the smaller is the largest team of neither player. So every
-    such pair is still found when each player's largest team is left out of the pairing, and is only
-    looked up afterwards. A team that holds a large part of all players is thus never paired.
+    Sessions are ranked by their largest team. Of two sessions that a pair shares, the lower is the
+    top session of neither player. So every such pair is still found when each player's top session
+    is left out of the pairing, and is only looked up afterwards. A session whose teams hold a large
+    part of all players is thus never paired.
     """
     members = checkpoint(heartbeats.select(*_MEMBERSHIP).dropna().distinct())
-    largest = (
-        members.join(members.groupBy(*_TEAM).count(), _TEAM)
-        .groupBy("player_id")
-        .agg(F.max(F.struct("count", *_TEAM)).alias("team"))
-        .select("team.session_id", "team.team_id", "player_id")
+    sessions = per_key(members.groupBy(*_TEAM).count(), ["session_id"], largest_team=F.max("count"))
+    profiles = per_key(
+        members.join(sessions, "session_id"),
+        ["player_id"],
+        top_session=F.max(F.struct("largest_team", "session_id"))["session_id"],
+        teams=F.count("*"),
     )
-    paired = pairs_within(members.join(largest, _MEMBERSHIP, "left_anti"), _TEAM, "player_id").select(
-        F.col("a.player_id").alias("low"), F.col("b.player_id").alias("high"), "session_id"
+    below_top = members.join(profiles, "player_id").where(F.col("session_id") != F.col("top_session"))
+    candidates = checkpoint(
+        pairs_within(below_top, _TEAM, "player_id")
+        .groupBy("a", "b")
+        .agg((F.min("session_id") != F.max("session_id")).alias("met_twice"))
     )
 
-    other_player = F.when(F.col("player_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    looked_up = (
-        paired.select("low", "high", F.explode(F.array("low", "high")).alias("player_id"))
-        .join(largest, "player_id")
-        .withColumn("player_id", other_player)
+    # Going through the teams of the less busy player keeps the guest account's out of the join.
+    low, high = F.col("a.player_id"), F.col("b.player_id")
+    pair = [low.alias("low"), high.alias("high")]
+    low_is_busier = F.col("a.teams") > F.col("b.teams")
+    met_again = (
+        candidates.where(~F.col("met_twice"))
+        .select(
+            *pair,
+            F.when(low_is_busier, high).otherwise(low).alias("player_id"),
+            F.when(low_is_busier, low).otherwise(high).alias("busier_player"),
+            F.explode(F.array_distinct(F.array("a.top_session", "b.top_session"))).alias("session_id"),
+        )
+        .join(members, ["session_id", "player_id"])
+        .withColumn("player_id", F.col("busier_player"))
         .join(members, _MEMBERSHIP, "left_semi")
-        .select(*paired.columns)
-    )
-    return (
-        paired.unionByName(looked_up)
-        .groupBy("low", "high")
-        .agg(F.count_distinct("session_id").alias("shared_sessions"))
-        .where(F.col("shared_sessions") >= 2)
     )
+    return candidates.where("met_twice").select(*pair).unionByName(met_again.select("low", "high").distinct())
 
 
 def teammate_groups(heartbeats: DataFrame) -> DataFrame:
@@ -57,7 +66,7 @@ def teammate_groups(heartbeats: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("regular_count"))
     )
     groups = connected_components(regulars).toDF("player_id", "group_id")
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sizes = per_key(groups, ["group_id"], group_size=F.count("*"))
     return (
         counts.join(groups, "player_id")
         .join(sizes, "group_id")

@@ -1,12 +1,25 @@
-"""Moving old heartbeats out of the table that analysts query."""
+"""Storing the live feed, and moving its old months out of the table that analysts query."""
 
 from datetime import date
 
+from playtrace.plans.refresh import new_arrivals
 from playtrace.session import empty_frame
+from playtrace.sources.logs import Logs
 from playtrace.sources.tables import UNDATED
 from playtrace.sources.warehouse import Warehouse
 
 
+def store_feed(warehouse: Warehouse, logs: Logs) -> None:
+    """Adds what the live feed has received since the last call to ``player_heartbeats``.
+
+    Rows that were stored before are not taken again, so archived ones do not come back.
+    """
+    current = warehouse["player_heartbeats"]
+    with new_arrivals(logs, "player_heartbeats", current) as received:
+        if received is not None:
+            current.upsert(received, ["event_datetime", "received_at"])
+
+
 def archive_heartbeats(warehouse: Warehouse, first_kept_month: date) -> None:
     """Moves all earlier months of ``player_heartbeats`` to ``archived_heartbeats``.
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from playtrace import schemas
 from playtrace.functions.documents import envelope_id, raw_envelope
 from playtrace.functions.times import load_time, parse_time
-from playtrace.operators.keys import with_keys
+from playtrace.operators.keys import per_key, with_keys
 from playtrace.schemas import DATE, FLAG, LONG, TEXT
 from playtrace.session import literal_frame, materialized, run_together
 from playtrace.sources.catalog import read_product_catalog
@@ -125,11 +125,8 @@ def _objections(arrivals: DataFrame, landed: BatchLog, rejected: DataFrame) -> D
     stored = with_keys(landed.read(periods).withColumn("digest", _digest()), ids, nulls_match=False)
     version = ["session_id", "digest"]
     known = stored.select(*version).unionByName(rejected.select(*version))
-    contested = (
-        known.unionByName(arrivals.select(*version))
-        .groupBy("session_id")
-        .agg((F.min("digest") != F.max("digest")).alias("is_contested"))
-    )
+    versions = known.unionByName(arrivals.select(*version))
+    contested = per_key(versions, ["session_id"], is_contested=F.min("digest") != F.max("digest"))
     reason = (
         F.when(F.col("is_known"), _SEEN_BEFORE)
         .when(F.col("is_malformed"), "malformed")

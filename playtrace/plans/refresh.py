@@ -4,9 +4,9 @@ Each step works out which keys the new rows touch and recomputes exactly those f
 old and new. Late, overlapping and repeated data are therefore harmless, and so is repeating a step.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,30 +107,38 @@ def fold_documents(warehouse: Warehouse, documents: DataFrame, now: datetime | N
         refresh_encounters(warehouse, arrivals)
 
 
+@contextmanager
+def new_arrivals(sources: Logs | Warehouse, source: str, table: Table) -> Iterator[DataFrame | None]:
+    """The rows of a source that a table does not reflect yet, or ``None`` if there are none.
+
+    They count as done only if the block ends well, so a job that stops sees them again. Arrival
+    stamps must keep rising from run to run; event times may be as late as they like.
+    """
+    done = table.last_arrival()
+    arrivals = sources.arrived_since(source, done + timedelta.resolution if done else datetime.min)
+    newest = newest_arrival(source, arrivals)
+    yield None if newest is None else arrivals
+    table.record_arrival(newest)
+
+
 def run_incremental(
     warehouse: Warehouse, sources: Logs | Warehouse | None = None, now: datetime | None = None
 ) -> None:
     """The scheduled run: folds what arrived since the last run into the four incremental tables.
 
-    Progress is an arrival time, recorded on the last table that a source feeds once that table is
-    written. A run that stops earlier is repeated over the same arrivals. Arrival stamps must keep
-    rising from run to run; event times may be as late as they like.
+    Those are the three staging tables and ``player_activity_daily``. Progress is kept on the last
+    table that a source feeds, so a run that stops between tables is repeated in full.
     """
     sources = sources or warehouse
 
-    def fold(source: str, last_table: Table, step: Callable[[DataFrame], None]) -> None:
-        done = last_table.last_arrival()
-        arrivals = sources.arrived_since(source, done + timedelta.resolution if done else datetime.min)
-        newest = newest_arrival(source, arrivals)
-        if newest is not None:
-            step(arrivals)
-            last_table.record_arrival(newest)
-
-    def fold_facts(arrivals: DataFrame) -> None:
-        refresh_player_activity(warehouse, sources.read_around("fact_session", arrivals), arrivals)
-
-    run_together(
-        warehouse.spark,
-        partial(fold, "event_session", warehouse["stage_encounters"], partial(fold_documents, warehouse, now=now)),
-        partial(fold, "fact_session", warehouse["player_activity_daily"], fold_facts),
-    )
+    def fold_new_documents() -> None:
+        with new_arrivals(sources, "event_session", warehouse["stage_encounters"]) as documents:
+            if documents is not None:
+                fold_documents(warehouse, documents, now)
+
+    def fold_new_facts() -> None:
+        with new_arrivals(sources, "fact_session", warehouse["player_activity_daily"]) as facts:
+            if facts is not None:
+                refresh_player_activity(warehouse, sources.read_around("fact_session", facts), facts)
+
+    run_together(warehouse.spark, fold_new_documents, fold_new_facts)

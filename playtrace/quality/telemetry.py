@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtrace import schemas
 from playtrace.functions.geometry import POSITION, as_axes, off_grid
 from playtrace.functions.times import time_literal, time_slice
+from playtrace.operators.keys import per_key
 from playtrace.operators.pairing import pairs_near
 from playtrace.quality.suites import LAUNCH_TIME
 from playtrace.session import checkpoint, materialize
@@ -84,12 +85,13 @@ def check_movement(heartbeats: DataFrame) -> DataFrame:
             F.array(*map(F.min, POSITION)).alias("low"), F.array(*map(F.max, POSITION)).alias("high")
         )
     )
-    never_moves = (F.col("low") == F.col("high")).alias("never_moves")
+    never_moves = F.col("low") == F.col("high")
     is_reported = F.col("never_moves") | (F.col("twin_count") > 0)
-    suspects = _with_twin_count(boxes, ["session_id", "low", "high"]).select(*_STAY, never_moves, "twin_count")
-    suspects = materialize(suspects.where(is_reported).drop("twin_count"))
+    boxes = _with_twin_count(boxes, ["session_id", "low", "high"]).withColumn("never_moves", never_moves)
+    suspects = materialize(boxes.where(is_reported).select(*_STAY, "never_moves"))
 
-    suspect_points = checkpoint(points.join(suspects, _STAY, "left_semi").distinct())
+    # Without the rebalance, all later steps would inherit the join's one task per path.
+    suspect_points = checkpoint(points.join(suspects, _STAY, "left_semi").hint("rebalance").distinct())
     return (
         _with_twin_count(_path_fingerprints(suspect_points), ["session_id", "point_count", "fingerprint"])
         .join(suspects, _STAY)
@@ -100,7 +102,7 @@ def check_movement(heartbeats: DataFrame) -> DataFrame:
 
 def _with_twin_count(rows: DataFrame, likeness: list[str]) -> DataFrame:
     """Adds how many other rows are alike. A window would gather all of those in one task."""
-    shared = rows.groupBy(*likeness).agg((F.count("*") - 1).alias("twin_count"))
+    shared = per_key(rows, likeness, twin_count=F.count("*") - 1)
     return rows.join(shared.where(F.col("twin_count") > 0), likeness, "left").fillna({"twin_count": 0})
 
 
@@ -118,4 +120,6 @@ def _path_fingerprints(points: DataFrame) -> DataFrame:
     numbered = sliced.withColumn("number", F.row_number().over(in_slice)).join(offsets, scope)
     place = F.col("offset") + F.col("number")
     words = [F.bit_xor(F.xxhash64(F.lit(seed), place, *POSITION)) for seed in range(3)]
-    return numbered.groupBy(*_STAY).agg(F.count("*").alias("point_count"), F.array(*words).alias("fingerprint"))
+    return numbered.groupBy(*_STAY).agg(
+        F.count("*").alias("point_count"), F.array(*words).alias("fingerprint")
+    )

@@ -90,7 +90,7 @@ def archive_heartbeats(
 ) -> DataFrame:
     """Stores the live feed, archives its old months, and counts what each store then holds."""
     warehouse = Warehouse.scratch(spark)
-    warehouse["player_heartbeats"].replace(Logs(spark, folder).heartbeats())
+    archive.store_feed(warehouse, Logs(spark, folder))
     archive.archive_heartbeats(warehouse, first_kept_month)
     stores = {"current": "player_heartbeats", "archive": "archived_heartbeats"}
     stored = union_all(

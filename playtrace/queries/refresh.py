@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrace import schemas
 from playtrace.operators.encounters import TEAM_PAIR
 from playtrace.operators.heartbeats import TEAM_TICK
 from playtrace.plans import high_water, refresh
@@ -83,7 +82,8 @@ def refresh_centroids(spark: SparkSession, folder: str, cut: datetime = SECOND_D
     first = checkpoint(
         warehouse.read("stage_centroids").select(*TEAM_TICK, F.lit(True).alias("in_first_run"))
     )
-    refresh.refresh_centroids(warehouse, logs.heartbeats(), logs.arrived_since("player_heartbeats", cut))
+    late = logs.arrived_since("player_heartbeats", cut)
+    refresh.refresh_centroids(warehouse, logs.read_around("player_heartbeats", late), late)
     final = warehouse.read("stage_centroids").drop("created_at")
     return _side_by_side(final, first, TEAM_TICK).fillna(False)
 
@@ -99,7 +99,8 @@ def refresh_encounters(spark: SparkSession, folder: str, cut: datetime = SECOND_
 
     early = Logs(spark, folder, cut).heartbeats()
     first = checkpoint(deliver(early, early).withColumnRenamed("encounter_end", "previous_end"))
-    final = deliver(logs.heartbeats(), logs.arrived_since("player_heartbeats", cut))
+    late = logs.arrived_since("player_heartbeats", cut)
+    final = deliver(logs.read_around("player_heartbeats", late), late)
     return _side_by_side(first, final, [*TEAM_PAIR, "encounter_start"])
 
 

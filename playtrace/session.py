@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or _local_scratch().name)
     return Location(spark, context.getCheckpointDir())

@@ -26,6 +26,7 @@ PERIOD_DIGITS = {"month": 6, "day": 8, "hour": 10}
 UNDATED = 0
 
 FULL_LOAD = "full"
+_PENDING = "_pending.json"
 _ARRIVAL_MARKER = "arrived-%Y%m%dT%H%M%S.%f"
 
 
@@ -197,7 +198,7 @@ class Table(StoredTable):
     """A table whose rows can change. An update rewrites only the partitions it touches.
 
     The new partitions are written aside in full before any old one is overwritten, so a job that
-    stops in between loses nothing: ``recover`` finishes its update.
+    stops in between loses nothing: reads see the update, and the next write finishes it.
     """
 
     def periods(self) -> list[int]:
@@ -290,14 +291,15 @@ class Table(StoredTable):
         return self.spark.read.schema(schema).parquet(staged.path)
 
     def _publish(self, staged: ScratchFolder, periods: Collection[int], change: str | None) -> None:
-        pending = {"change": change or staged.name, "staged": staged.name, "periods": list(periods)}
-        (self.location / "_pending.json").write_text(json.dumps(pending))
+        periods = sorted({*periods, *_periods_in(staged)})
+        pending = {"change": change or staged.name, "staged": staged.name, "periods": periods}
+        (self.location / _PENDING).write_text(json.dumps(pending))
         self.recover()
         staged.remove()
 
     def recover(self) -> None:
         """Publishes the update that is staged, if there is one. Safe to repeat."""
-        note = self.location / "_pending.json"
+        note = self.location / _PENDING
         if not note.exists():
             return
         pending = json.loads(note.read_text())
@@ -315,4 +317,9 @@ class Table(StoredTable):
         return self._laid_out(rows).hint("rebalance", *self._time_partitions)
 
     def _scan(self) -> DataFrame:
-        return self._files()
+        note = self.location / _PENDING
+        if not note.exists():
+            return self._files()
+        pending = json.loads(note.read_text())
+        untouched = self._files().where(~F.col("period").isin(pending["periods"]))
+        return untouched.unionByName(self._read_staged(self.location / "_staged" / pending["staged"]))

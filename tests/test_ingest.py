@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from playtrace import schemas
 from playtrace.operators.heartbeats import describe_documents, flatten_heartbeats, nest_heartbeats
 from playtrace.plans import ingest
-from playtrace.plans.archive import archive_heartbeats
+from playtrace.plans.archive import archive_heartbeats, store_feed
 from playtrace.schemas import SchemaDriftError
 from playtrace.sources import documents
 from playtrace.sources.catalog import CSV_HEADER, write_product_catalog
@@ -158,16 +158,18 @@ def test_corrections_resume_after_a_stop_without_repeating_a_batch(warehouse, pu
     assert bag(stored) == bag([("kept", 0.0), ("a", 2.0), ("b", 3.0), ("c", 3.0), ("old", 4.0), (None, 4.0)])
 
 
-def test_archiving_survives_a_stop_and_rows_that_arrive_meanwhile(spark, warehouse):
-    def feed(*seconds):
-        return frame(spark, schemas.HEARTBEAT_FEED, [beat("t", second) for second in seconds])
+def test_archiving_survives_a_stop_and_rows_that_arrive_meanwhile(spark, warehouse, tmp_path):
+    def receive(*rows):
+        deliver(tmp_path, "player_heartbeats", rows)
+        store_feed(warehouse, Logs(spark, str(tmp_path)))
 
-    current, june = warehouse["player_heartbeats"], date(2025, 6, 1)
-    current.replace(feed(-DAY, -DAY, -40 * DAY, 0, None))
+    old, recent = [beat("t", -DAY), beat("t", -DAY), beat("t", -40 * DAY)], [beat("t", 0), beat("t", None)]
+    late, june = beat("t", -DAY, delay=9 * DAY), date(2025, 6, 1)
+    receive(*old, *recent)
     with stopping_at(Table, "rewrite"):
         archive_heartbeats(warehouse, june)
-    current.upsert(feed(1 - DAY), ["event_datetime"])
-    for _ in range(2):
+    for newly_received in ([late], []):
+        receive(*newly_received)
         archive_heartbeats(warehouse, june)
-    assert bag(current.read()) == bag(feed(0, None))
-    assert bag(warehouse.read("archived_heartbeats")) == bag(feed(-DAY, -DAY, 1 - DAY, -40 * DAY))
+    for table, rows in {"player_heartbeats": recent, "archived_heartbeats": [*old, late]}.items():
+        assert bag(warehouse.read(table)) == bag(tuple(row.values()) for row in rows)

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playtrace.operators.keys import per_key, without_keys
 from playtrace.operators.players import enrich_country
 from playtrace.queries import engagement, marts, positions, purchases, quality
 
@@ -48,13 +49,23 @@ def test_no_python_cross_join_or_forced_broadcast(large, sample_logs, query):
 def test_encounters_scan_once_and_never_shuffle_by_session_alone(large, sample_logs, query):
     plan = plan_of(query(large, str(sample_logs / "sf0.001")))
     assert plan.count("FileScan") == 1
-    assert not re.search(r"received_at|player_id|SinglePartition|hashpartitioning\(session_id#\d+, \d+\)", plan)
+    assert not re.search("received_at|player_id", plan)
+    assert not re.search(r"SinglePartition|hashpartitioning\(session_id#\d+, \d+\)", plan)
 
 
-def test_the_guest_account_is_split_in_the_country_join(large):
-    player = F.when(F.col("id") % 3 == 0, "guest").otherwise(F.col("id").cast("string")).alias("player_id")
-    rows = large.range(60_000, numPartitions=8).select(player, F.sha1(F.col("id").cast("string")).alias("payload"))
-    players = large.range(1000).select(F.col("id").cast("string").alias("player_id"), F.lit("US").alias("country"))
-    enriched = enrich_country(rows, players)
-    assert enriched.toArrow().num_rows == 60_000
-    assert "skew=true" in plan_of(enriched)
+@pytest.mark.parametrize(
+    "join",
+    [
+        enrich_country,
+        lambda rows, players: without_keys(rows, players.select("player_id"), nulls_match=False),
+        lambda rows, _: rows.join(per_key(rows, ["player_id"], visits=F.count("*")), "player_id"),
+    ],
+    ids=["dimension", "keys", "own summary"],
+)
+def test_a_hot_key_is_split_in_joins(large, join):
+    name = F.col("id").cast("string")
+    player = F.when(F.col("id") % 3 == 0, "guest").otherwise(name).alias("player_id")
+    rows = large.range(60_000, numPartitions=8).select(player, F.sha1(name).alias("payload"))
+    joined = join(rows, large.range(1000).select(name.alias("player_id"), F.lit("US").alias("country")))
+    assert joined.toArrow().num_rows == 60_000
+    assert "skew=true" in plan_of(joined)

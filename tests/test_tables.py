@@ -71,6 +71,7 @@ def test_an_update_that_stops_while_publishing_loses_nothing(warehouse, rows):
         table.upsert(rows(("a", MONDAY, 3)), ["key"], change="first")
     # The worst moment to stop: the old files are gone and the new ones are not in place.
     rows().write.parquet(f"{table.location.path}/period=20250602", "overwrite")
+    assert bag(table.read()) == bag([("a", MONDAY, 3), ("b", MONDAY, 2)])
     table.upsert(rows(("c", FRIDAY, 4)), ["key"])
     assert bag(table.read()) == bag([("a", MONDAY, 3), ("b", MONDAY, 2), ("c", FRIDAY, 4)])
     assert table.has_applied("first")
