@@ -54,18 +54,18 @@ def test_encounters_scan_once_and_never_shuffle_by_session_alone(large, sample_l
 
 
 @pytest.mark.parametrize(
-    "join",
+    ("join", "rows_left"),
     [
-        enrich_country,
-        lambda rows, players: without_keys(rows, players.select("player_id"), nulls_match=False),
-        lambda rows, _: rows.join(per_key(rows, ["player_id"], visits=F.count("*")), "player_id"),
+        (enrich_country, 60_000),
+        (lambda rows, known: without_keys(rows, known.select("player_id"), nulls_match=False), 60_000 - 666),
+        (lambda rows, _: rows.join(per_key(rows, ["player_id"], visits=F.count("*")), "player_id"), 60_000),
     ],
     ids=["dimension", "keys", "own summary"],
 )
-def test_a_hot_key_is_split_in_joins(large, join):
+def test_a_hot_key_is_split_in_joins(large, join, rows_left):
     name = F.col("id").cast("string")
     player = F.when(F.col("id") % 3 == 0, "guest").otherwise(name).alias("player_id")
     rows = large.range(60_000, numPartitions=8).select(player, F.sha1(name).alias("payload"))
     joined = join(rows, large.range(1000).select(name.alias("player_id"), F.lit("US").alias("country")))
-    assert joined.toArrow().num_rows == 60_000
+    assert joined.toArrow().num_rows == rows_left
     assert "skew=true" in plan_of(joined)
