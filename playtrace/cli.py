@@ -1,16 +1,17 @@
 """The command line: ``python -m playtrace <command>``, or ``spark-submit playtrace/__main__.py``."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playtrace.operators.analysis import analysis_report
 from playtrace.operators.heartbeats import nest_heartbeats
 from playtrace.plans import ingest
-from playtrace.plans.archive import archive_heartbeats
+from playtrace.plans.archive import archive_heartbeats, store_feed
 from playtrace.plans.audit import audit_warehouse
 from playtrace.plans.build import LAYERS, build_warehouse
 from playtrace.plans.refresh import run_incremental
@@ -23,6 +24,7 @@ from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.documents import stream_heartbeats
 from playtrace.streaming.marts import stream_player_activity, stream_weekly_revenue
 from playtrace.streaming.positions import stream_centroids, stream_encounters
+from playtrace.streaming.settled import settle_available
 
 # Each stream that follows a single log, and that log.
 _STREAMS = {
@@ -39,6 +41,19 @@ _REPORT_MARTS = (
 )
 
 
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"playtrace.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"playtrace.queries has no {name}") from None
+
+
+def _add_output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print")
+    parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("playtrace", description="Game telemetry analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -49,7 +64,6 @@ def _parser() -> argparse.ArgumentParser:
         if reads_logs:
             sub.add_argument("logs", help="folder with one <name>.parquet per log")
         sub.add_argument("--period", choices=PERIOD_DIGITS, help="partition size of a new warehouse")
-        sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print")
         return sub
 
     load = command("load", "replace raw and dimension tables with the logs", reads_logs=True)
@@ -60,12 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--json-lines", action="store_true", help="one document per line, not per file")
 
     command("catalog", "load the product catalogue from CSV").add_argument("csv")
-    command("append", "append the inbox's purchase batches, rejecting bad ones", reads_logs=True)
+    append = command("append", "append the inbox's purchase batches, rejecting bad ones", reads_logs=True)
 
     build = command("build", "rebuild a layer and all that depends on it")
     build.add_argument("--layer", choices=LAYERS, default="all")
     command("refresh", "fold new documents and facts into the incremental tables")
-    command("audit", "run every quality rule; the exit status is 1 if any fails")
+    audit = command("audit", "run every quality rule; the exit status is 1 if any fails")
 
     report = command("report", "answer the standing business questions from the marts")
     report.add_argument("day", type=date.fromisoformat)
@@ -74,18 +88,27 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", "run SQL on the warehouse's tables by name")
     sql.add_argument("query")
-    sql.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
 
     export = command("export", "write the live feed as JSON session documents", reads_logs=True)
     export.add_argument("folder")
 
-    archive = command("archive", "move old months of the stored feed to the archive")
+    archive = command("archive", "store the live feed and archive its old months", reads_logs=True)
     archive.add_argument("first_kept_month", type=date.fromisoformat)
 
     stream = command("stream", "keep a table current from a log", reads_logs=True)
     stream.add_argument("name", choices=[*_STREAMS, "revenue"])
     stream.add_argument("--every", help="run for good at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+
+    settle = command("settle", "append the centroids and encounters that are now final", reads_logs=True)
+    settle.add_argument("--files-per-batch", type=int)
+
+    query = commands.add_parser("query", help="run a ready-made query on a folder of logs")
+    query.add_argument("name", type=_ready_made_query, help="such as engagement.retention_cohorts")
+    query.add_argument("logs")
+
+    for reporting in (append, audit, report, sql, query):
+        _add_output_options(reporting)
     return parser
 
 
@@ -101,12 +124,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Runs one command and returns the process's exit status."""
     args = _parser().parse_args(argv)
     spark = start_session(f"playtrace {args.command}")
-    warehouse = Warehouse(spark, args.warehouse, args.period)
-    logs = Logs(spark, args.logs) if "logs" in args else None
 
     def show(result: DataFrame) -> None:
-        result.show(args.show, truncate=False)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.show, truncate=False)
 
+    if args.command == "query":
+        show(args.name(spark, args.logs))
+        return 0
+
+    warehouse = Warehouse(spark, args.warehouse, args.period)
+    logs = Logs(spark, args.logs) if "logs" in args else None
     match args.command:
         case "load":
             ingest.load_sources(warehouse, logs, args.step)
@@ -126,14 +156,15 @@ def main(argv: Sequence[str] | None = None) -> int:
             return 0 if passed else 1
         case "report":
             show(analysis_report(*map(warehouse.read, _REPORT_MARTS), args.day, args.month, args.player))
-        case "sql" if args.save:
-            warehouse.sql(args.query).write.parquet(args.save)
         case "sql":
             show(warehouse.sql(args.query))
         case "export":
             write_session_documents(nest_heartbeats(logs.heartbeats()), args.folder)
         case "archive":
+            store_feed(warehouse, logs)
             archive_heartbeats(warehouse, args.first_kept_month)
         case "stream":
             _start_stream(warehouse, logs, args).awaitTermination()
+        case "settle":
+            settle_available(warehouse, logs.stream("player_heartbeats", args.files_per_batch))
     return 0

@@ -51,11 +51,10 @@ class KeyAudit:
 
 
 def audit_key(batch: DataFrame, key: str, stored: DataFrame | None = None) -> KeyAudit:
-    """Counts a batch's rows without a key, its repeated keys and its keys already stored."""
+    """Counts a batch's rows without a key, its repeated keys and its keys that are in ``stored``."""
     sightings = batch.select(key, F.lit(True).alias("in_batch"))
     if stored is not None:
-        clashes = with_keys(stored, batch.select(key), nulls_match=False)
-        sightings = sightings.unionByName(clashes.select(key, F.lit(False).alias("in_batch")))
+        sightings = sightings.unionByName(stored.select(key, F.lit(False).alias("in_batch")))
     per_key = sightings.groupBy(key).agg(
         F.count_if("in_batch").alias("copies"), F.bool_or(~F.col("in_batch")).alias("is_stored")
     )
@@ -64,6 +63,6 @@ def audit_key(batch: DataFrame, key: str, stored: DataFrame | None = None) -> Ke
         F.zeroifnull(F.sum("copies")).alias("batch_rows"),
         F.zeroifnull(F.sum(F.when(~has_key, F.col("copies")))).alias("null_keys"),
         F.count_if(has_key & (F.col("copies") > 1)).alias("repeated_keys"),
-        F.count_if("is_stored").alias("stored_keys"),
+        F.count_if(F.col("is_stored") & (F.col("copies") > 0)).alias("stored_keys"),
     )
     return KeyAudit(**totals.first().asDict())

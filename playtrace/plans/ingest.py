@@ -155,14 +155,19 @@ def append_transaction_batches(warehouse: Warehouse, inbox: DataFrame) -> DataFr
     """
     table = warehouse["event_transaction"]
     table_rows = table.read().count()
-    report = []
-    for day, batch in _daily_batches(inbox):
-        try:
-            audit = table.append(batch.drop("batch_date"))
-            table_rows += audit.batch_rows
-        except KeyViolationError as refusal:
-            audit = refusal.audit
-        report.append((day, *astuple(audit), audit.passed, table_rows))
+    report, accepted_days = [], []
+    # The stored ids are scanned once for the whole inbox, not once per batch.
+    with materialized(table.taken_keys(inbox)) as taken_at_start:
+        for day, batch in _daily_batches(inbox):
+            taken_since = inbox.where(F.col("batch_date").isin(accepted_days)).select("transaction_id")
+            try:
+                audit = table.append(batch.drop("batch_date"), taken=taken_at_start.union(taken_since))
+            except KeyViolationError as refusal:
+                audit = refusal.audit
+            else:
+                accepted_days.append(day)
+                table_rows += audit.batch_rows
+            report.append((day, *astuple(audit), audit.passed, table_rows))
     return literal_frame(warehouse.spark, report, _BATCH_REPORT)
 
 

@@ -43,9 +43,7 @@ def stream_settled_centroids(spark: SparkSession, folder: str) -> DataFrame:
 def stream_settled_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """The strict windows that the watermark has passed by the end of the feed."""
     warehouse = Warehouse.scratch(spark)
-    feed = Logs(spark, folder).stream("player_heartbeats")
-    settled.stream_settled_centroids(warehouse, feed).awaitTermination()
-    settled.stream_settled_encounters(warehouse).awaitTermination()
+    settled.settle_available(warehouse, Logs(spark, folder).stream("player_heartbeats"))
     return settled.read_settled(warehouse, "settled_encounters")
 
 

@@ -11,6 +11,7 @@ from playtrace.queries.common_sql import (
     centroids,
     monday,
     money,
+    pair_ticks,
     strict_windows,
 )
 
@@ -38,8 +39,7 @@ STREAM_SETTLED_CENTROIDS = f"SELECT * FROM {centroids(_SETTLED)}"
 STREAM_SETTLED_ENCOUNTERS = f"""
 WITH settled AS {_SETTLED}
 SELECT * EXCLUDE (any_close) FROM {strict_windows("settled")}
-WHERE encounter_end < (SELECT {_NEWEST} - INTERVAL 1 SECOND
-                       FROM {centroids("settled")} WHERE COLUMNS(*) IS NOT NULL)
+WHERE encounter_end <= (SELECT {_NEWEST} - INTERVAL 1 SECOND FROM {pair_ticks("settled")} WHERE is_close)
 """
 
 STREAM_PLAYER_ACTIVITY = f"SELECT * FROM {activity(FACTS)}"

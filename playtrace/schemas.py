@@ -114,6 +114,7 @@ CENTROIDS = columns(
     centroid_z=FLOAT,
 )
 _TEAM_PAIR = columns(session_id=TEXT, team_1_id=TEXT, team_2_id=TEXT)
+PAIR_DISTANCES = columns(_TEAM_PAIR, event_datetime=TIME, distance=DOUBLE)
 ENCOUNTERS = columns(_TEAM_PAIR, encounter_start=TIME, encounter_end=TIME)
 
 # Marts.

@@ -170,18 +170,27 @@ class BatchLog(StoredTable):
         ).parquet(self.location.path, "overwrite", ["batch", *self._time_partitions])
         self._mark(FULL_LOAD)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> KeyAudit | None:
+    def taken_keys(self, rows: DataFrame) -> DataFrame:
+        """Those primary keys of the rows that are already stored."""
+        key = self.spec.primary_key
+        return with_keys(self.read().select(key), rows.select(key), nulls_match=False)
+
+    def append(
+        self, rows: DataFrame, batch: str | None = None, *, taken: DataFrame | None = None
+    ) -> KeyAudit | None:
         """Adds a batch whole or not at all, and does nothing if its name is already stored.
 
         In a table with a primary key the batch is audited first. The audit is returned, or raised
-        inside a ``KeyViolationError``.
+        inside a ``KeyViolationError``. A caller that knows the ``taken`` keys saves a scan of the table.
         """
         self._require_schema(rows)
         self._require_stored_schema()
         batch = batch or self.next_batch()
         if self.has_batch(batch):
             return None
-        audit = self._require_key(rows, self.read()) if self.spec.primary_key else None
+        audit = None
+        if self.spec.primary_key is not None:
+            audit = self._require_key(rows, self.taken_keys(rows) if taken is None else taken)
         self._laid_out(rows).write.option("partitionOverwriteMode", "static").parquet(
             (self.location / f"batch={batch}").path, "overwrite", self._time_partitions
         )

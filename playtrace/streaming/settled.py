@@ -1,8 +1,12 @@
 """Centroids and encounters that are written once, when they can no longer change.
 
-These streams keep their open ticks and windows in Spark's state store and only ever append, so
-they suit alerts and other consumers that cannot take corrections. The price is the wait: a row
-appears only once the feed has moved past it. The feed must be read in order of arrival.
+Three streams follow one another::
+
+    feed -> settled_centroids -> settled_close_ticks -> settled_encounters
+
+They keep open ticks and windows in Spark's state store and only ever append, so they suit alerts
+and other consumers that cannot take corrections. The price is the wait: a row appears only once the
+feed has moved past it. The feed must be read in order of arrival.
 """
 
 from pyspark.sql import DataFrame
@@ -11,27 +15,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtrace import schemas
 from playtrace.functions.times import from_instant, to_instant
-from playtrace.operators.encounters import (
-    CLOSE_DISTANCE,
-    COOLDOWN_SECONDS,
-    TEAM_PAIR,
-    close_team_pairs,
-)
+from playtrace.operators.encounters import CLOSE_DISTANCE, COOLDOWN_SECONDS, TEAM_PAIR, close_team_pairs
 from playtrace.operators.heartbeats import team_centroids
+from playtrace.sources.files import Location, ScratchFolder
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.positions import ALLOWED_DELAY_SECONDS, is_on_time
-from playtrace.streaming.sinks import stream_writer
+from playtrace.streaming.sinks import for_each_batch, stream_writer
 
 _SCHEMAS = {"settled_centroids": schemas.CENTROIDS, "settled_encounters": schemas.ENCOUNTERS}
 
 
-def _path(warehouse: Warehouse, name: str) -> str:
-    return (warehouse.root / f"live/{name}").path
+def _folder(warehouse: Warehouse, name: str) -> Location:
+    return warehouse.root / f"live/{name}"
 
 
 def read_settled(warehouse: Warehouse, name: str) -> DataFrame:
     """What has been written to ``settled_centroids`` or ``settled_encounters`` so far."""
-    return warehouse.spark.read.schema(_SCHEMAS[name]).parquet(_path(warehouse, name))
+    return warehouse.spark.read.schema(_SCHEMAS[name]).parquet(_folder(warehouse, name).path)
 
 
 def _watermarked(rows: DataFrame, delay_seconds: int) -> DataFrame:
@@ -41,7 +41,8 @@ def _watermarked(rows: DataFrame, delay_seconds: int) -> DataFrame:
 
 
 def _append(warehouse: Warehouse, name: str, rows: DataFrame, every: str | None) -> StreamingQuery:
-    return stream_writer(warehouse, name, rows, every).start(_path(warehouse, name), "parquet", "append")
+    writer = stream_writer(warehouse, name, rows, every)
+    return writer.start(_folder(warehouse, name).path, "parquet", "append")
 
 
 def stream_settled_centroids(
@@ -50,7 +51,7 @@ def stream_settled_centroids(
     delay_seconds: int = ALLOWED_DELAY_SECONDS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Appends a tick's centroids to ``settled_centroids`` once its delay has run out.
+    """Appends all centroids of a tick together, once its delay has run out.
 
     A heartbeat dated after its own arrival is left out like a late one: it would push the
     watermark ahead, and punctual rows would be lost.
@@ -61,17 +62,36 @@ def stream_settled_centroids(
     return _append(warehouse, "settled_centroids", settled, every)
 
 
-def stream_settled_encounters(
-    warehouse: Warehouse,
-    threshold: float = CLOSE_DISTANCE,
-    cooldown_seconds: int = COOLDOWN_SECONDS,
-    every: str | None = None,
+def stream_settled_close_ticks(
+    warehouse: Warehouse, threshold: float = CLOSE_DISTANCE, every: str | None = None
 ) -> StreamingQuery:
-    """Follows ``settled_centroids`` and appends each strict window once a tick is past its end."""
+    """Follows the settled centroids and appends their close pairs.
+
+    A micro-batch holds whole ticks, so it can be paired on its own. A stream-stream join would
+    put every centroid through the state store twice, at many times the cost.
+    """
+    folder = _folder(warehouse, "settled_close_ticks")
+
+    def write(centroids: DataFrame, batch: str) -> None:
+        if not (folder / batch).exists():
+            # The next stream must see a batch's files all at once, or its watermark would pass some.
+            staged = ScratchFolder(folder, "_staged")
+            close_team_pairs(centroids, threshold).write.parquet(staged.path, "append")
+            staged.move_to(folder / batch)
+
     reader = warehouse.spark.readStream.schema(schemas.CENTROIDS)
-    centroids = _watermarked(reader.parquet(_path(warehouse, "settled_centroids")).dropna(), 0)
+    settled = reader.parquet(_folder(warehouse, "settled_centroids").path)
+    return for_each_batch(warehouse, "settled_close_ticks", settled, write, every)
+
+
+def stream_settled_encounters(
+    warehouse: Warehouse, cooldown_seconds: int = COOLDOWN_SECONDS, every: str | None = None
+) -> StreamingQuery:
+    """Follows the close ticks and appends each strict window once any close tick is past its end."""
+    batches = _folder(warehouse, "settled_close_ticks") / "settled_close_ticks-*"
+    close_ticks = warehouse.spark.readStream.schema(schemas.PAIR_DISTANCES).parquet(batches.path)
     windows = (
-        close_team_pairs(centroids, threshold)
+        _watermarked(close_ticks, delay_seconds=0)
         .groupBy(*TEAM_PAIR, F.session_window("event_datetime", f"{cooldown_seconds} seconds"))
         .count()
         .select(
@@ -81,3 +101,10 @@ def stream_settled_encounters(
         )
     )
     return _append(warehouse, "settled_encounters", windows, every)
+
+
+def settle_available(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Runs the three streams in turn over what the feed holds now."""
+    stream_settled_centroids(warehouse, feed).awaitTermination()
+    stream_settled_close_ticks(warehouse).awaitTermination()
+    stream_settled_encounters(warehouse).awaitTermination()

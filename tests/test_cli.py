@@ -1,5 +1,8 @@
+import pytest
+
 from playtrace.cli import main
 from playtrace.queries import marts_sql
+from playtrace.sources.warehouse import Warehouse
 from tests.rows import bag, sql_over
 
 
@@ -18,3 +21,20 @@ def test_from_logs_to_answers(spark, sample_logs, tmp_path, capsys):
     # The sample logs are dirty on purpose.
     assert main(["audit", root]) == 1
     assert "stage_encounters" in capsys.readouterr().out
+
+
+def test_documents_are_exported_and_landed_again(spark, sample_logs, tmp_path):
+    root, logs = str(tmp_path / "warehouse"), sample_logs / "sf0.001"
+    assert main(["export", root, str(logs), str(tmp_path)]) == 0
+    assert main(["land", root, str(tmp_path / "session_documents"), "--json-lines"]) == 0
+    one_day_sessions = sql_over(logs).sql("""
+        SELECT session_id FROM player_heartbeats WHERE session_id IS NOT NULL
+        GROUP BY 1 HAVING count(DISTINCT CAST(event_datetime AS DATE)) = 1""")
+    assert bag(Warehouse(spark, root).read("event_session").select("session_id")) == bag(one_day_sessions)
+
+
+def test_ready_made_queries_run_by_name(spark, sample_logs, capsys):
+    assert main(["query", "positions.session_durations", str(sample_logs / "sf0.001")]) == 0
+    assert "duration_seconds" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["query", "positions.nothing", str(sample_logs)])

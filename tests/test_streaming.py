@@ -87,8 +87,7 @@ def test_live_positions(spark, logs, tmp_path, feed, direction, failing_table):
 def test_settled_positions_carry_their_state_across_restarts(warehouse, logs, tmp_path, feed):
     for part in batched(feed, ceil(len(feed) / 3)):
         deliver(tmp_path, "player_heartbeats", part)
-        settled.stream_settled_centroids(warehouse, logs.stream("player_heartbeats")).awaitTermination()
-        settled.stream_settled_encounters(warehouse).awaitTermination()
+        settled.settle_available(warehouse, logs.stream("player_heartbeats"))
     for name in ("settled_centroids", "settled_encounters"):
         statement = getattr(streams_sql, f"STREAM_{name.upper()}")
         assert_matches(settled.read_settled(warehouse, name), tmp_path, statement)
