@@ -13,7 +13,16 @@ from tests.rows import START, at, beat, deliver, document_text, fact, purchase,
 DAY = 86_400
 CUT = (datetime(2025, 7, 7, 18) - START).total_seconds()
 
-REGISTERED = {"00": None, "0042": "US", "42": "us", "": "BR ", "é𝔘": "", "p1": "Unknown", "p2": "US", "p3": "FR"}
+REGISTERED = {
+    "00": None,
+    "0042": "US",
+    "42": "us",
+    "": "BR ",
+    "é𝔘": "",
+    "p1": "Unknown",
+    "p2": "US",
+    "p3": "FR",
+}
 PLAYERS = [*REGISTERED, "stranger", None]
 UNREADABLE = [None, "", "n/a", "2025-02-30T10:00:00", "2025-06-01 10:00:00", "2025-06-01T24:00:00"]
 SKUS = ["SKU-1000", "SKU-1001", "SKU-1002", "sku-1000", "SKU-1000\n", "SKU-12", "SKU-١٢٣٤", None]
@@ -54,26 +63,29 @@ def _feed(random: Random) -> list[dict]:
     rows = [row for session, start in starts.items() for row in _session(random, session, start)]
     paths = {"p1": [1, 2, 3], "p2": [1, 2, 3], "p3": [3, 2, 1], "00": [7, 7], "42": [7, 7], "": [7]}
     for shift, (player, path) in enumerate(paths.items()):
-        rows += [beat("t9", n * 2000 * shift + n, x, session="paths", player=player) for n, x in enumerate(path)]
+        step = 2000 * shift + 1
+        rows += [beat("t9", n * step, x, session="paths", player=player) for n, x in enumerate(path)]
     return rows
 
 
 def _documents(random: Random) -> list[dict]:
     early, spanning = _session(random, "early", -5 * DAY), _session(random, "spanning", CUT - 9 * DAY)
+    zoned = "2025-06-01T01:00:00.5+02:00"
     odd_values = [
-        {"sessionId": "odd", "playerId": "0042", "timestamp": "2025-06-01T01:00:00.5+02:00", "positionX": "1.5"},
+        {"sessionId": "odd", "playerId": "0042", "timestamp": zoned, "positionX": "1.5"},
         {"sessionId": "odd", "playerId": 42, "timestamp": "n/a", "positionX": "n/a", "positionY": 1e1},
         {"positionX": True, "positionY": [1], "pingMs": 3},
         None,
         5,
     ]
+    old_style = {"session_id": "old", "end_time": "2025-09-01T00:00:00Z", "heartbeats": odd_values}
     texts = [
         (document_text("early", early), -2 * DAY),
         (document_text("early", early), CUT),
         (document_text("spanning", spanning[::2], CUT + 30 * DAY), CUT - 1),
         (document_text("spanning", spanning[1::4], CUT + 31 * DAY), CUT + 1),
         (document_text(None, _session(random, "late", 0), server={"sessionId": "inner"}), CUT + DAY),
-        (json.dumps({"session_id": "old", "end_time": "2025-09-01T00:00:00Z", "heartbeats": odd_values}), CUT),
+        (json.dumps(old_style), CUT),
         (json.dumps({"sessionId": "empty", "startTime": "n/a", "heartbeats": []}), 0),
         (json.dumps({"sessionId": "no-array", "heartbeats": {"playerId": "p1"}}), 0),
         ("{}", 0),
@@ -123,7 +135,8 @@ def add_awkward_rows(folder: Path) -> None:
     ]
     days = [None, "", "2025-02-30", "2025-6-1", "2025-06-01 ", "2024-11-30"]
     signons = [
-        (random.choice(PLAYERS), random.choice([(_time_text(random) or "")[:10]] * 9 + days)) for _ in range(150)
+        (random.choice(PLAYERS), random.choice([(_time_text(random) or "")[:10]] * 9 + days))
+        for _ in range(150)
     ]
     inbox_ids = {1: ["n1", "n2"], 2: ["n3", "n3", "n3", "n1"], 3: ["n3", "n4"], 4: [None, None, "t1", "n4"]}
     inbox = [

@@ -78,9 +78,10 @@ def test_long_timeline_equals_a_walk_over_its_ticks(spark, long_timeline):
         was_close = is_close
 
     centroids = centroids_of(spark, {"s": long_timeline})
-    for operator, spans in [(encounters.encounter_windows, mart), (encounters.strict_encounter_windows, strict)]:
-        windows = operator(centroids, threshold=49, cooldown_seconds=cooldown)
-        assert bag(windows) == bag(("s", "t10", "t9", at(first), at(last + cooldown)) for first, last in spans)
+    walks = {encounters.encounter_windows: mart, encounters.strict_encounter_windows: strict}
+    for operator, spans in walks.items():
+        expected = [("s", "t10", "t9", at(first), at(last + cooldown)) for first, last in spans]
+        assert bag(operator(centroids, threshold=49, cooldown_seconds=cooldown)) == bag(expected)
 
 
 def test_previous_tick_is_found_across_slices(spark, long_timeline):
@@ -88,7 +89,8 @@ def test_previous_tick_is_found_across_slices(spark, long_timeline):
     flags = encounters.proximity_flags(distances)
     states = [(spot != "F", at(second)) for spot, second in long_timeline]
     expected = [(*now, *before) for now, before in zip(states, [(None, None), *states])]
-    assert bag(flags.select("is_close", "event_datetime", "prev_is_close", "prev_event_datetime")) == bag(expected)
+    found = flags.select("is_close", "event_datetime", "prev_is_close", "prev_event_datetime")
+    assert bag(found) == bag(expected)
 
 
 def test_lone_teams_and_null_keys_never_pair(spark):
@@ -99,7 +101,8 @@ def test_lone_teams_and_null_keys_never_pair(spark):
         beat("a", 0, session="off by a microsecond"),
         beat("b", 1e-6, session="off by a microsecond"),
     ]
-    assert encounters.team_pair_distances(team_centroids(frame(spark, schemas.HEARTBEAT_FEED, rows))).isEmpty()
+    centroids = team_centroids(frame(spark, schemas.HEARTBEAT_FEED, rows))
+    assert encounters.team_pair_distances(centroids).isEmpty()
 
 
 def test_without_a_cooldown_single_ticks_make_no_window(spark):

@@ -49,7 +49,8 @@ def test_playtime_quantiles_are_within_half_a_percent_of_their_rank(spark):
         for country, values in lengths.items()
         for length in [*values, -1, None]
     ]
-    found = engagement.approx_playtime_quantiles(frame(spark, schemas.FACTS, [*rows, fact("a", None)])).collect()
+    facts = frame(spark, schemas.FACTS, [*rows, fact("a", None)])
+    found = engagement.approx_playtime_quantiles(facts).collect()
     assert {row.country: row.sessions_count for row in found} == {"US": 30_000, None: 3, "FR": 1}
     for row in found:
         values = np.array(lengths[row.country])
@@ -63,8 +64,8 @@ def test_estimated_segments_cut_within_one_percent_of_their_rank(spark, sample_l
     folder = sample_logs / "sf0.01"
     segments = approx_rfm_segments(spark, str(folder))
     complete = "player_id IS NOT NULL AND purchase_price IS NOT NULL AND event_datetime IS NOT NULL"
-    frequencies = sql_over(folder).sql(f"SELECT player_id, count(*) FROM {PURCHASES} WHERE {complete} GROUP BY 1")
-    assert bag(segments.select("player_id", "frequency")) == bag(frequencies)
+    frequencies = f"SELECT player_id, count(*) FROM {PURCHASES} WHERE {complete} GROUP BY 1"
+    assert bag(segments.select("player_id", "frequency")) == bag(sql_over(folder).sql(frequencies))
 
     buyers, rising = segments.toPandas(), ["Low", "Medium", "High"]
     for metric, labels in [("recency_days", rising[::-1]), ("frequency", rising), ("monetary", rising)]:

@@ -56,7 +56,8 @@ def test_date_text_must_be_whole_and_possible(spark):
 
 
 def test_times_survive_text_and_instants_where_the_clocks_change(spark):
-    moments = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 11, 2, 1, 30), datetime(1969, 1, 1, 0, 0, 0, 5)]
+    skipped_hour, repeated_hour = datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 11, 2, 1, 30)
+    moments = [skipped_hour, repeated_hour, datetime(1969, 1, 1, 0, 0, 0, 5)]
     as_text_and_back = times.parse_time(times.format_time(F.col("value")))
     round_trip = times.from_instant(times.to_instant(as_text_and_back))
     assert evaluate(spark, TIME, moments, round_trip) == dict(zip(moments, moments))

@@ -38,14 +38,15 @@ def test_a_load_replaces_its_table_unless_the_log_is_unsound(spark, warehouse, t
 
 def test_only_a_table_that_fits_its_declaration_is_admitted(spark, warehouse):
     players = frame(spark, schemas.PLAYERS, [("a", "US")])
-    offered = {"fits": players.select("country", "player_id"), "wider": players.withColumn("Country2", F.lit(1))}
+    offered = {"fits": players.select("country", "player_id"), "wider": players.withColumn("age", F.lit(1))}
     report = ingest.admit_tables(warehouse, offered, dict.fromkeys(offered, schemas.PLAYERS))
     assert bag(report.where("status != 'ok'")) == bag([("wider", "Country2", "extra")])
     assert (warehouse.root / "admitted").names() == ["fits"]
 
 
 def test_catalogue_survives_csv(spark, warehouse, tmp_path):
-    names = ["a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "two\r\nlines", "cr\r", " pad ", "é𝔘", "#", None]
+    names = ["a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "two\r\nlines", "cr\r"]
+    names += [" pad ", "é𝔘", "#", None]
     products = [
         (number, "SKU-1", name, "null", 0.07, "Skin", [True, False, None][number % 3], None, at(1e-6), None)
         for number, name in enumerate(names)
@@ -113,7 +114,8 @@ def test_exported_documents_flatten_to_the_same_rows(spark, tmp_path, heartbeats
     rows = [beat("t", -second * 30.000001, second / 7, player=f"p{second % 3}") for second in range(40)]
     rows += [beat(None, DAY, None, 1e-30, player=None)] * 200 + [beat("t", None), beat("t", 0, session=None)]
     feed = frame(spark, schemas.HEARTBEAT_FEED, rows)
-    documents.write_session_documents(nest_heartbeats(feed.withColumn("session_id", F.lit("x"))), str(tmp_path))
+    earlier_export = nest_heartbeats(feed.withColumn("session_id", F.lit("x")))
+    documents.write_session_documents(earlier_export, str(tmp_path))
     path = documents.write_session_documents(nest_heartbeats(feed, heartbeats_per_document), str(tmp_path))
 
     flattened = flatten_heartbeats(documents.read_document_files(spark, path, json_lines=True))

@@ -43,10 +43,11 @@ def test_daily_lifetime_and_latest_ratios_differ(spark):
 
 
 def test_country_marts_use_the_home_country_and_drop_strangers(spark):
-    facts = facts_of(spark, fact("a", datetime(2025, 6, 9), country="US"), fact("stranger", datetime(2025, 6, 9)))
+    facts = facts_of(spark, *(fact(who, datetime(2025, 6, 9), country="US") for who in ("a", "stranger")))
     players = frame(spark, schemas.PLAYERS, [("a", "FR")])
     assert bag(marts.country_monthly_playtime(facts, players)) == bag([("FR", JUNE, 600)])
-    assert bag(enrich_country(facts.select("player_id"), players)) == bag([("a", "FR"), ("stranger", "Unknown")])
+    enriched = enrich_country(facts.select("player_id"), players)
+    assert bag(enriched) == bag([("a", "FR"), ("stranger", "Unknown")])
 
 
 def test_revenue_weeks_start_on_monday(spark):

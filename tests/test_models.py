@@ -71,8 +71,9 @@ def test_scores_ignore_the_predicted_month_and_the_layout_of_the_input(spark, fo
 
 
 def test_without_history_everyone_gets_even_odds(spark):
+    signons = [("a", date(2025, 6, 30))] * 2 + [("late", JULY), (None, JULY), ("b", None)]
     events = player_events(
-        frame(spark, schemas.SIGNONS, [("a", date(2025, 6, 30))] * 2 + [("late", JULY), (None, JULY), ("b", None)]),
+        frame(spark, schemas.SIGNONS, signons),
         frame(spark, schemas.FACTS, [fact("a", None)]),
         frame(spark, schemas.TRANSACTIONS, [purchase("t", "a", datetime(2025, 6, 1), -5.0)]),
     )
@@ -91,7 +92,8 @@ def test_clusters_are_settled_ordered_tight_and_repeatable(spark, folder):
 
     assert (np.diff(centres[:, 2]) > 0).all()
     assert (to_own - distances.min(axis=1)).max() <= 0.05
-    assert (to_own**2).sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in np.array_split(points, 4))
+    spend_bands = np.array_split(points, 4)
+    assert (to_own**2).sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in spend_bands)
     assert bag(predictions.rfm_kmeans(spark, str(folder))) == bag(clustered)
 
 

@@ -18,7 +18,8 @@ def points_schema(axis_type):
 def test_every_pair_is_found_once_whatever_the_block_size(spark, block_size):
     sizes = {"alone": 1, "two": 2, "many": 40}
     members = [(crowd, number) for crowd, size in sizes.items() for number in range(size)]
-    pairs = pairs_within(frame(spark, schemas.columns(crowd=TEXT, id=INT), members), ["crowd"], "id", block_size)
+    crowds = frame(spark, schemas.columns(crowd=TEXT, id=INT), members)
+    pairs = pairs_within(crowds, ["crowd"], "id", block_size)
     expected = [(crowd, *pair) for crowd, size in sizes.items() for pair in combinations(range(size), 2)]
     assert bag(pairs.select("crowd", "a.id", "b.id")) == bag(expected)
 

@@ -60,7 +60,8 @@ def test_suites_catch_faults_that_a_sound_build_never_has(spark):
             ("country_monthly_playtime", "in_range", 1),
         ]
     )
-    assert bag(rules.table_verdicts(results).where("passed")) == bag([("country_weekly_revenue", 4, 0, 0, True)])
+    passing = rules.table_verdicts(results).where("passed")
+    assert bag(passing) == bag([("country_weekly_revenue", 4, 0, 0, True)])
 
 
 def test_fifteen_tables_have_125_rules(spark):
@@ -69,7 +70,8 @@ def test_fifteen_tables_have_125_rules(spark):
 
 
 @pytest.mark.parametrize(
-    ("age", "status"), [(-5, "pass"), (90_000, "pass"), (90_001, "warn"), (172_800, "warn"), (172_801, "error")]
+    ("age", "status"),
+    [(-5, "pass"), (90_000, "pass"), (90_001, "warn"), (172_800, "warn"), (172_801, "error")],
 )
 def test_freshness_thresholds(spark, age, status):
     table = frame(spark, schemas.columns(seen=TIME), [(at(0.9),), (at(-60),), (None,)])
@@ -81,15 +83,16 @@ def test_revenue_check_allows_a_cent_and_reports_either_missing_side(spark):
     week, paid_at = date(2025, 6, 2), datetime(2025, 6, 3)
     mart = frame(spark, schemas.COUNTRY_REVENUE, [("US", week, 5.01), ("FR", week, 5.02), ("DE", week, None)])
     players = frame(spark, schemas.PLAYERS, [("us", "US"), ("fr", "FR")])
-    raw = frame(spark, schemas.TRANSACTIONS, [purchase(buyer, buyer, paid_at) for buyer in ("us", "fr", "who")])
+    raw = frame(spark, schemas.TRANSACTIONS, [purchase(who, who, paid_at) for who in ("us", "fr", "new")])
     assert bag(reconciliation.check_revenue(mart, raw, players).drop("year_week")) == bag(
         [("FR", 5.02, 5.0, "differs"), ("DE", 0.0, None, "one_sided"), (None, None, 5.0, "one_sided")]
     )
 
 
 def test_cadence_expects_one_heartbeat_per_whole_interval(spark):
-    facts = [fact("fits", START, length=89), fact("short", START, length=90), fact("silent", START, length=30)]
-    beats = [beat("t", second, player=player) for player in ("fits", "short", "no fact") for second in (0, 30)]
+    lengths = {"fits": 89, "short": 90, "silent": 30}
+    facts = [fact(who, START, length=length) for who, length in lengths.items()]
+    beats = [beat("t", second, player=who) for who in ("fits", "short", "no fact") for second in (0, 30)]
     result = reconciliation.check_heartbeat_cadence(
         frame(spark, schemas.FACTS, facts), frame(spark, schemas.HEARTBEAT_FEED, beats)
     )
@@ -98,13 +101,15 @@ def test_cadence_expects_one_heartbeat_per_whole_interval(spark):
 
 def test_category_bands_exclude_their_bounds(spark):
     table = frame(spark, schemas.columns(tier=TEXT), [("a",), ("a",), ("b",), ("unlisted",)])
-    shares = reconciliation.check_category_shares(table, "tier", {"a": (0.4, 0.5), "b": (0.2, 0.3), "c": (0, 1)})
+    bands = {"a": (0.4, 0.5), "b": (0.2, 0.3), "c": (0, 1)}
+    shares = reconciliation.check_category_shares(table, "tier", bands)
     assert bag(shares) == bag([("a", 2, 0.5, False), ("b", 1, 0.25, True), ("c", 0, 0.0, False)])
 
 
 def test_spawn_check_uses_the_first_tick_and_the_smallest_distance(spark):
     spots = [("a", 0, 2.25), ("a", 0, 2.5), ("b", 0, 2.75), ("c", 0, 3.75), ("late", 30, 2.5), (None, 0, 2.5)]
-    feed = frame(spark, schemas.HEARTBEAT_FEED, [beat("t", second, x, player=who) for who, second, x in spots])
+    rows = [beat("t", second, x, player=who) for who, second, x in spots]
+    feed = frame(spark, schemas.HEARTBEAT_FEED, rows)
     assert bag(telemetry.check_spawn_separation(feed)) == bag([("s", "a", "b", 0.25)])
 
 
@@ -116,6 +121,11 @@ def test_twin_paths_must_agree_in_order_and_length_but_not_in_time(spark):
         "longer": (30, [1, 2, 3, 2, 2]),
         "idle": (30, [0.0, -0.0]),
     }
-    rows = [beat("t", n * step, x, player=who) for who, (step, path) in paths.items() for n, x in enumerate(path)]
+    rows = [
+        beat("t", number * step, x, player=who)
+        for who, (step, path) in paths.items()
+        for number, x in enumerate(path)
+    ]
     result = telemetry.check_movement(frame(spark, schemas.HEARTBEAT_FEED, rows + rows[:2]))
-    assert bag(result.drop("session_id")) == bag([("quick", 4, False, 1), ("slow", 4, False, 1), ("idle", 2, True, 0)])
+    expected = [("quick", 4, False, 1), ("slow", 4, False, 1), ("idle", 2, True, 0)]
+    assert bag(result.drop("session_id")) == bag(expected)

@@ -36,8 +36,8 @@ def assert_equals_full_build(warehouse, logs):
 
 def test_a_run_that_follows_a_build_and_stops_halfway_ends_like_a_full_build(spark, warehouse, tmp_path):
     logs = Logs(spark, str(tmp_path))
-    long_duel = duel("long", {0: 10, 2 * DAY: 60, 4 * DAY: 10})
-    deliver(tmp_path, "event_session", [upload("1", document_text("long", long_duel + duel("other", {0: 10})))])
+    duels = duel("long", {0: 10, 2 * DAY: 60, 4 * DAY: 10}) + duel("other", {0: 10})
+    deliver(tmp_path, "event_session", [upload("1", document_text("long", duels))])
     deliver(tmp_path, "fact_session", [fact("p", at(0).isoformat(), 1, 1)])
     load_sources(warehouse, logs, "sessions")
     build.build_warehouse(warehouse, now=at(1))
@@ -56,7 +56,8 @@ def test_a_run_that_follows_a_build_and_stops_halfway_ends_like_a_full_build(spa
     assert_equals_full_build(warehouse, logs)
     assert warehouse.read("stage_encounters").count() == 2
     assert bag(warehouse.read("malformed_documents").select("session_id")) == bag([("3",)])
-    assert bag(warehouse.read("stage_centroids").groupBy("created_at").count()) == bag([(at(1), 7), (at(3), 1)])
+    load_times = warehouse.read("stage_centroids").groupBy("created_at").count()
+    assert bag(load_times) == bag([(at(1), 7), (at(3), 1)])
 
 
 def test_an_unknown_layer_changes_nothing(warehouse):
@@ -70,12 +71,13 @@ def test_an_unknown_layer_changes_nothing(warehouse):
 def test_high_water_refresh_loses_late_and_overlapping_sessions(spark, warehouse, tmp_path, first_delivery):
     logs = Logs(spark, str(tmp_path))
     for starts in (first_delivery, {"overlapping": 900, "late": -3 * 3600}):
-        texts = {
-            name: document_text(name, [beat("t", start + 30 * n, session=name) for n in range(60)], start + 1800)
-            for name, start in starts.items()
-        }
-        deliver(tmp_path, "event_session", [upload(name, text) for name, text in texts.items()])
-        deliver(tmp_path, "fact_session", [fact(name, at(start).isoformat()) for name, start in starts.items()])
+        uploads, facts = [], []
+        for name, start in starts.items():
+            beats = [beat("t", start + 30 * tick, session=name) for tick in range(60)]
+            uploads.append(upload(name, document_text(name, beats, start + 1800)))
+            facts.append(fact(name, at(start).isoformat()))
+        deliver(tmp_path, "event_session", uploads)
+        deliver(tmp_path, "fact_session", facts)
         high_water.refresh_heartbeats(warehouse, logs.documents())
         high_water.refresh_centroids(warehouse, warehouse.read("event_heartbeat_high_water"))
         high_water.refresh_player_activity(warehouse, logs.facts())

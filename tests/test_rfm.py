@@ -37,7 +37,8 @@ def test_hand_worked_segments(spark):
 def test_recency_goes_half_to_even_from_the_latest_purchase_of_anyone(spark):
     days_ago = {None: 0, "a": 0.5, "b": 1.5, "c": 2.5, "d": 2.5 + 1e-6 / 86_400}
     purchases = [purchase(f"t{player}", player, at(-days * 86_400)) for player, days in days_ago.items()]
-    metrics = rfm.rfm_metrics(frame(spark, schemas.TRANSACTIONS, [*purchases, purchase("t", "e", None, None)]))
+    purchases.append(purchase("t", "e", None, None))
+    metrics = rfm.rfm_metrics(frame(spark, schemas.TRANSACTIONS, purchases))
     recency = {row.player_id: row.recency_days for row in metrics.collect()}
     assert recency == {"a": 0, "b": 2, "c": 2, "d": 3, "e": None}
 

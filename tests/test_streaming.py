@@ -70,7 +70,9 @@ def test_documents(warehouse, logs, tmp_path, awkward_rows):
 
 
 @pytest.mark.parametrize(
-    ("direction", "failing_table"), [(1, "live_centroids"), (-1, "live_encounters")], ids=["in order", "reversed"]
+    ("direction", "failing_table"),
+    [(1, "live_centroids"), (-1, "live_encounters")],
+    ids=["in order", "reversed"],
 )
 def test_live_positions(spark, logs, tmp_path, feed, direction, failing_table):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "hour")
@@ -110,6 +112,8 @@ def test_revenue_when_resent_purchases_are_read_before_the_originals(warehouse,
     deliver_in_parts(tmp_path, "event_transaction", stored)
     deliver_in_parts(tmp_path, "transaction_inbox", resent + inbox)
     purchases = logs.purchase_stream(files_per_batch=1)
-    drain_with_a_stop(lambda: marts.stream_weekly_revenue(warehouse, purchases, logs.players), "live_weekly_revenue")
+    drain_with_a_stop(
+        lambda: marts.stream_weekly_revenue(warehouse, purchases, logs.players), "live_weekly_revenue"
+    )
     assert_matches(warehouse.read("live_weekly_revenue"), tmp_path, streams_sql.STREAM_WEEKLY_REVENUE)
     assert not warehouse.read("purchase_ledger").where("weight < 0").isEmpty()
