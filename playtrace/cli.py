@@ -21,7 +21,7 @@ from playtrace.sources.documents import write_session_documents
 from playtrace.sources.logs import Logs
 from playtrace.sources.tables import PERIOD_DIGITS
 from playtrace.sources.warehouse import Warehouse
-from playtrace.streaming.documents import stream_heartbeats
+from playtrace.streaming.documents import stream_heartbeats, stream_staging
 from playtrace.streaming.marts import stream_player_activity, stream_weekly_revenue
 from playtrace.streaming.positions import stream_centroids, stream_encounters
 from playtrace.streaming.settled import settle_available
@@ -29,6 +29,7 @@ from playtrace.streaming.settled import settle_available
 # Each stream that follows a single log, and that log.
 _STREAMS = {
     "heartbeats": (stream_heartbeats, "event_session"),
+    "staging": (stream_staging, "event_session"),
     "centroids": (stream_centroids, "player_heartbeats"),
     "encounters": (stream_encounters, "player_heartbeats"),
     "activity": (stream_player_activity, "fact_session"),

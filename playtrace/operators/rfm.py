@@ -81,3 +81,25 @@ def with_segment_color(segments: DataFrame) -> DataFrame:
         .otherwise("blue")
     )
     return segments.withColumn("color", color)
+
+
+def buyer_personas(segments: DataFrame) -> DataFrame:
+    """The number of buyers and the revenue behind each persona that marketing addresses.
+
+    ``loyal`` buyers are high on all three grades. ``at_risk`` ones spent much but not lately,
+    ``new`` ones bought lately but seldom, and ``low_value`` ones buy seldom or spend little. A buyer
+    gets the first of these that fits, or else ``regular``.
+    """
+    recency, frequency, spend = (F.col(f"{metric}_segment") for metric in "rfm")
+    persona = (
+        F.when((recency == "High") & (frequency == "High") & (spend == "High"), "loyal")
+        .when((recency == "Low") & (spend == "High"), "at_risk")
+        .when((recency == "High") & (frequency == "Low"), "new")
+        .when((frequency == "Low") | (spend == "Low"), "low_value")
+        .otherwise("regular")
+    )
+    return segments.groupBy(persona.alias("persona")).agg(
+        F.count("*").alias("buyers"),
+        F.sum("frequency").alias("purchases"),
+        sum_money("monetary").alias("total_revenue"),
+    )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrace.operators import analysis, battles, encounters, heartbeats, marts, paths, teammates
+from playtrace.operators import analysis, battles, capacity, encounters, heartbeats, marts, paths, teammates
 from playtrace.operators.encounters import CLOSE_DISTANCE, COOLDOWN_SECONDS
 from playtrace.sources.logs import Logs
 
@@ -101,3 +101,13 @@ def team_paths(spark: SparkSession, folder: str) -> DataFrame:
 def path_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Where every player's and team's path starts and ends."""
     return paths.path_endpoints(Logs(spark, folder).heartbeats())
+
+
+def feed_volume_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of the feed in each month, and what it would be with a million players."""
+    return capacity.feed_volume_monthly(Logs(spark, folder).heartbeats())
+
+
+def feed_lateness_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's heartbeats arrived within a minute, ten minutes, an hour and a day."""
+    return capacity.feed_lateness_daily(Logs(spark, folder).heartbeats())

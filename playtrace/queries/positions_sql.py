@@ -6,6 +6,7 @@ from playtrace.queries.common_sql import (
     centroids,
     encounters_per_day,
     mart_windows,
+    month,
     pair_ticks,
     strict_windows,
 )
@@ -158,3 +159,20 @@ SELECT session_id, path_kind, path_id,
        path[-1].tick AS end_time, path[-1].x AS end_x, path[-1].y AS end_y, path[-1].z AS end_z
 FROM paths
 """
+
+FEED_VOLUME_MONTHLY = f"""
+SELECT {month("event_datetime")} AS year_month, count(*) AS heartbeats,
+       count(DISTINCT session_id) AS sessions, count(DISTINCT player_id) AS players,
+       CAST(ceil(heartbeats / nullif(players, 0) * 1000000) AS BIGINT) AS projected_heartbeats
+FROM player_heartbeats GROUP BY year_month
+"""
+
+FEED_LATENESS_DAILY = """
+SELECT CAST(received_at AS DATE) AS received_date, count(*) AS heartbeats,
+       count(*) FILTER (WHERE delay <= 60e6) AS within_minute,
+       count(*) FILTER (WHERE delay <= 600e6) AS within_ten_minutes,
+       count(*) FILTER (WHERE delay <= 3600e6) AS within_hour,
+       count(*) FILTER (WHERE delay <= 86400e6) AS within_day
+FROM (SELECT received_at, epoch_us(received_at) - epoch_us(event_datetime) AS delay FROM player_heartbeats)
+GROUP BY ALL
+"""

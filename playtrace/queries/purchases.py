@@ -50,3 +50,8 @@ def approx_rfm_segments(spark: SparkSession, folder: str, relative_error: float
     """Buyers with complete purchases, graded at estimated quantiles."""
     metrics = rfm.rfm_metrics(rfm.complete_purchases(Logs(spark, folder).transactions()))
     return rfm.rfm_segments(metrics, relative_error=relative_error)
+
+
+def buyer_personas(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers are loyal, at risk, new or of low value, and what they have spent."""
+    return rfm.buyer_personas(rfm.rfm_segments(rfm_metrics(spark, folder)))

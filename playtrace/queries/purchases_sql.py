@@ -74,3 +74,13 @@ FROM (SELECT *, {_grade("recency_days", "'High', 'Medium', 'Low'")} AS r_segment
                 {_grade("monetary", "'Low', 'Medium', 'High'")} AS m_segment
       FROM ({RFM_METRICS}))
 """
+
+BUYER_PERSONAS = f"""
+SELECT CASE WHEN color = 'red' THEN 'loyal'
+            WHEN r_segment || m_segment = 'LowHigh' THEN 'at_risk'
+            WHEN r_segment || f_segment = 'HighLow' THEN 'new'
+            WHEN 'Low' IN (f_segment, m_segment) THEN 'low_value' ELSE 'regular' END AS persona,
+       count(*) AS buyers, CAST(sum(frequency) AS BIGINT) AS purchases,
+       {money("sum(CAST(monetary AS DECIMAL(18, 2)))")} AS total_revenue
+FROM ({RFM_SEGMENTS}) GROUP BY ALL
+"""

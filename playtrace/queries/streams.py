@@ -13,7 +13,7 @@ def stream_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     uploads = Logs(spark, folder).stream("event_session")
     documents.stream_heartbeats(warehouse, uploads).awaitTermination()
-    return warehouse.read("event_heartbeat").select("document_id", *schemas.HEARTBEATS.names)
+    return warehouse.read("live_heartbeats").select("document_id", *schemas.HEARTBEATS.names)
 
 
 def stream_centroids(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playtrace import schemas
 from playtrace.functions.times import format_time, parse_time
+from playtrace.sources.files import export_folder
 
 # The header of the catalogue file, by the column that each field fills.
 CSV_HEADER = {
@@ -31,15 +32,16 @@ _DIALECT = {
 
 
 def write_product_catalog(products: DataFrame, folder: str) -> str:
-    """Exports the catalogue to ``<folder>/product_catalog`` over any earlier export; returns that.
+    """Exports the catalogue to ``<folder>/product_catalog`` over any earlier export.
 
     Booleans are ``True`` or ``False``, times ISO-8601, and nulls and empty text empty fields.
+    Returns the path of the export.
     """
     schemas.require_schema("product catalogue", products.schema, schemas.PRODUCTS)
     as_text = {name: format_time(F.col(name)) for name in _TIMES}
     as_text["is_recurring"] = F.initcap(F.col("is_recurring").cast("string"))
     records = products.withColumns(as_text).select(*CSV_HEADER).toDF(*CSV_HEADER.values())
-    path = f"{folder}/product_catalog"
+    path = export_folder(products.sparkSession, folder, "product_catalog", "part-")
     records.write.options(**_DIALECT, emptyValue="").csv(path, "overwrite")
     return path
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace import schemas
+from playtrace.sources.files import export_folder
 
 
 def read_document_files(spark: SparkSession, folder: str, *, json_lines: bool = False) -> DataFrame:
@@ -22,7 +23,7 @@ def write_session_documents(documents: DataFrame, folder: str) -> str:
     They are written as JSON Lines by date, because a file per session would be millions of files
     a year. Returns the path of the export.
     """
-    path = f"{folder}/session_documents"
+    path = export_folder(documents.sparkSession, folder, "session_documents", "session_date=")
     writer = documents.hint("rebalance", "session_date").write.partitionBy("session_date")
     writer.option("partitionOverwriteMode", "static").json(path, "overwrite", ignoreNullFields=False)
     return path

@@ -14,7 +14,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -23,11 +23,15 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop)
 
-    def names(self) -> list[str]:
-        """The names in this folder in order, without hidden ones; none if it is missing."""
-        if not self.exists():
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted last parts of the paths under this folder that match, without hidden ones."""
+        found = self._files.globStatus((self / pattern)._hadoop)
+        if not found:
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop))
+        # Joined in the JVM, since fetching the entries one by one would take several calls each.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in joined.split("\n"))
         return sorted(name for name in names if not name.startswith("."))
 
     def size(self) -> int:
@@ -53,11 +57,20 @@ class Location:
         draft.move_to(self)
 
     def move_to(self, target: "Location") -> None:
-        """Renames this file; never replaces another one."""
+        """Renames this file or folder; never replaces another one."""
         if target.exists() or not self._files.rename(self._hadoop, target._hadoop):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
 
+def export_folder(spark: SparkSession, parent: str, name: str, part_prefix: str) -> str:
+    """The path ``<parent>/<name>``, provided that an export may be written over what it holds."""
+    folder = Location(spark, parent) / name
+    for entry in folder.names():
+        if not entry.startswith((part_prefix, "_SUCCESS", "_temporary")):
+            raise FileExistsError(f"{folder.path} holds {entry}, which is no part of an earlier export")
+    return folder.path
+
+
 class ScratchFolder(Location):
     """A new folder with a unique name. It is the only kind of path that can be removed."""
 

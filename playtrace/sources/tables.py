@@ -50,13 +50,16 @@ class KeyViolationError(ValueError):
         self.audit = audit
 
 
-def _periods_in(folder: Location) -> list[int]:
-    return sorted(int(name.partition("=")[2]) for name in folder.names() if name.startswith("period="))
+def _overwrite(rows: DataFrame, folder: Location, partitions: Sequence[str], mode: str = "static") -> None:
+    """Replaces the whole folder, or in ``dynamic`` mode only the partitions that the rows have."""
+    rows.write.option("partitionOverwriteMode", mode).parquet(folder.path, "overwrite", list(partitions))
 
 
 class StoredTable(ABC):
     """What both kinds of table share: a declared schema, time partitions and markers."""
 
+    _PERIOD_FOLDER = "period="
+
     def __init__(self, spec: TableSpec, location: Location, period: str):
         self.spec = spec
         self.location = location
@@ -69,6 +72,25 @@ class StoredTable(ABC):
         """Whether any write has finished."""
         return bool(self._markers.names())
 
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all; a missing table has none."""
+        if not self.exists():
+            return empty_frame(self.spark, self.spec.schema)
+        return self._scan(periods).select(*self.spec.schema.names)
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows whose partition time is at or after a moment."""
+        rows = self.read(self.periods_since(moment))
+        return rows.where(F.col(self.spec.partition_time) >= time_literal(moment))
+
+    def periods(self) -> list[int]:
+        """The stored partitions."""
+        return self._periods_in(self.location)
+
+    def periods_since(self, moment: datetime) -> list[int]:
+        """The stored partitions from that of a moment on."""
+        return [period for period in self.periods() if period >= self.period_of(moment)]
+
     def period_of(self, moment: date | datetime) -> int:
         """The partition that holds a date or time."""
         return int(f"{moment.year:04}{moment:%m%d%H}"[: self._digits])
@@ -77,6 +99,9 @@ class StoredTable(ABC):
         """The partitions that the rows belong to; the calendar bounds how many there are."""
         return sorted(row.period for row in rows.select(self._period()).distinct().collect())
 
+    def _periods_in(self, folder: Location) -> list[int]:
+        return sorted({int(name.partition("=")[2]) for name in folder.names(f"{self._PERIOD_FOLDER}*")})
+
     def _period(self, column: str | None = None) -> Column:
         time = F.col(column or self.spec.partition_time).cast("timestamp_ntz")
         day = F.year(time).cast("long") * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
@@ -112,30 +137,19 @@ class StoredTable(ABC):
         (self._markers / name).write_text("")
 
     @abstractmethod
-    def _scan(self) -> DataFrame:
-        """The rows of all finished writes, with their partition columns."""
-
-    def _files(self, **partition_types) -> DataFrame:
-        partition_types |= dict.fromkeys(self._time_partitions, schemas.LONG)
-        schema = schemas.columns(self.spec.schema, **partition_types)
-        return self.spark.read.schema(schema).parquet(self.location.path)
-
-    def read(
-        self, periods: Collection[int] | None = None, since: datetime | None = None
-    ) -> DataFrame:
-        """The stored rows; a missing table has none.
+    def _scan(self, periods: Collection[int] | None) -> DataFrame:
+        """The rows of all finished writes in the given partitions, or in all."""
 
-        Naming ``periods``, or a time to read ``since``, leaves the other partitions unread.
-        """
-        if not self.exists():
-            return empty_frame(self.spark, self.spec.schema)
-        rows = self._scan()
-        if periods is not None:
-            rows = rows.where(F.col("period").isin(*periods))
-        if since is not None:
-            rows = rows.where(F.col("period") >= self.period_of(since))
-            rows = rows.where(F.col(self.spec.partition_time) >= time_literal(since))
-        return rows.select(*self.spec.schema.names)
+    def _read_folder(self, folder: Location, periods: Collection[int] | None = None) -> DataFrame:
+        """Rows with their partition columns. Other partitions than the given are not even listed."""
+        schema = schemas.columns(self.spec.schema, batch=schemas.TEXT, period=schemas.LONG)
+        reader = self.spark.read.schema(schema).option("basePath", folder.path)
+        if periods is None:
+            return reader.parquet(folder.path)
+        pattern = f"{self._PERIOD_FOLDER}{{{','.join(map(str, periods))}}}"
+        if not folder.names(pattern):
+            return empty_frame(self.spark, schema)
+        return reader.parquet(f"{folder.path}/{pattern}")
 
 
 class BatchLog(StoredTable):
@@ -145,6 +159,8 @@ class BatchLog(StoredTable):
     folder. Appending never rewrites stored rows and never shuffles the new ones.
     """
 
+    _PERIOD_FOLDER = "batch=*/period="
+
     def batches(self) -> list[str]:
         """The names of the complete batches."""
         return self._markers.names()
@@ -157,17 +173,14 @@ class BatchLog(StoredTable):
         return f"{len(self.batches()):08}"
 
     def read_batch(self, batch: str) -> DataFrame:
-        folder = self.location / f"batch={batch}"
-        rows = self.spark.read.schema(self.spec.schema).parquet(folder.path)
-        return rows.select(*self.spec.schema.names)
+        return self._read_folder(self.location / f"batch={batch}").select(*self.spec.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Makes the rows the table's only batch."""
         self._require_schema(rows)
         self._require_key(rows)
-        self._laid_out(rows).withColumn("batch", F.lit(FULL_LOAD)).write.option(
-            "partitionOverwriteMode", "static"
-        ).parquet(self.location.path, "overwrite", ["batch", *self._time_partitions])
+        only_batch = self._laid_out(rows).withColumn("batch", F.lit(FULL_LOAD))
+        _overwrite(only_batch, self.location, ["batch", *self._time_partitions])
         self._mark(FULL_LOAD)
 
     def taken_keys(self, rows: DataFrame) -> DataFrame:
@@ -191,16 +204,15 @@ class BatchLog(StoredTable):
         audit = None
         if self.spec.primary_key is not None:
             audit = self._require_key(rows, self.taken_keys(rows) if taken is None else taken)
-        self._laid_out(rows).write.option("partitionOverwriteMode", "static").parquet(
-            (self.location / f"batch={batch}").path, "overwrite", self._time_partitions
-        )
+        _overwrite(self._laid_out(rows), self.location / f"batch={batch}", self._time_partitions)
         self._mark(batch)
         return audit
 
-    def _scan(self) -> DataFrame:
-        folders = (name.partition("batch=")[2] for name in self.location.names())
-        unfinished = set(folders) - {"", *self.batches()}
-        return self._files(batch=schemas.TEXT).where(~F.col("batch").isin(*unfinished))
+    def _scan(self, periods: Collection[int] | None) -> DataFrame:
+        complete = self.batches()
+        rows = self._read_folder(self.location, periods)
+        started = {name.partition("=")[2] for name in self.location.names("batch=*")}
+        return rows.where(~F.col("batch").isin(*started.difference(complete)))
 
 
 class Table(StoredTable):
@@ -210,10 +222,6 @@ class Table(StoredTable):
     stops in between loses nothing: reads see the update, and the next write finishes it.
     """
 
-    def periods(self) -> list[int]:
-        """The stored partitions."""
-        return _periods_in(self.location)
-
     def periods_between(self, rows: DataFrame, start: str, end: str) -> list[int]:
         """The stored partitions that overlap some row's span from ``start`` to ``end``."""
         spans = rows.groupBy(self._period(start)).agg(F.max(self._period(end))).collect()
@@ -235,7 +243,7 @@ class Table(StoredTable):
 
     def last_arrival(self) -> datetime | None:
         """The arrival time up to which the table reflects its source; ``replace`` forgets it."""
-        stamps = [name for name in self._markers.names() if name.startswith("arrived-")]
+        stamps = self._markers.names("arrived-*")
         return datetime.strptime(stamps[-1], _ARRIVAL_MARKER) if stamps else None
 
     def record_arrival(self, newest: datetime | None) -> None:
@@ -247,9 +255,7 @@ class Table(StoredTable):
         """Creates the table or replaces all its rows."""
         self._require_schema(rows)
         self._require_key(rows)
-        self._sized(rows).write.option("partitionOverwriteMode", "static").parquet(
-            self.location.path, "overwrite", self._time_partitions
-        )
+        _overwrite(self._sized(rows), self.location, self._time_partitions)
         self._mark(change or FULL_LOAD)
 
     def upsert(
@@ -273,8 +279,8 @@ class Table(StoredTable):
             return
         self._require_stored_schema()
         staged = self._stage(rows)
-        keys = self._read_staged(staged).select(*key)
-        periods = set(_periods_in(staged))
+        keys = self._read_folder(staged).select(*key)
+        periods = set(self._periods_in(staged))
         if self.spec.partition_time not in key:
             periods.update(self.periods_of(with_keys(self.read(), keys, nulls_match=nulls_match)))
         if not periods.isdisjoint(self.periods()):
@@ -290,45 +296,43 @@ class Table(StoredTable):
         self._require_stored_schema()
         self._publish(self._stage(rows), periods, change)
 
+    def recover(self) -> None:
+        """Publishes the update that is staged, if there is one. Safe to repeat."""
+        if (pending := self._pending()) is None:
+            return
+        staged = self.location / pending["staged"]
+        _overwrite(self._read_folder(staged).drop("batch"), self.location, ["period"], "dynamic")
+        # A dynamic overwrite passes over the partitions that have no rows left.
+        for period in set(pending["periods"]) - set(self._periods_in(staged)):
+            _overwrite(empty_frame(self.spark, self.spec.schema), self.location / f"period={period}", [])
+        (self.location / _PENDING).move_to(self._markers / pending["change"])
+
     def _stage(self, rows: DataFrame, staged: ScratchFolder | None = None) -> ScratchFolder:
         staged = staged or ScratchFolder(self.location / "_staged", "update")
         self._sized(rows).write.parquet(staged.path, "append", "period")
         return staged
 
-    def _read_staged(self, staged: Location) -> DataFrame:
-        schema = schemas.columns(self.spec.schema, period=schemas.LONG)
-        return self.spark.read.schema(schema).parquet(staged.path)
-
     def _publish(self, staged: ScratchFolder, periods: Collection[int], change: str | None) -> None:
-        periods = sorted({*periods, *_periods_in(staged)})
-        pending = {"change": change or staged.name, "staged": staged.name, "periods": periods}
+        pending = {
+            "change": change or staged.name,
+            "staged": f"_staged/{staged.name}",
+            "periods": sorted({*periods, *self._periods_in(staged)}),
+        }
         (self.location / _PENDING).write_text(json.dumps(pending))
         self.recover()
         staged.remove()
 
-    def recover(self) -> None:
-        """Publishes the update that is staged, if there is one. Safe to repeat."""
+    def _pending(self) -> dict | None:
         note = self.location / _PENDING
-        if not note.exists():
-            return
-        pending = json.loads(note.read_text())
-        staged = self.location / "_staged" / pending["staged"]
-        writer = self._read_staged(staged).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.path, "overwrite", "period")
-        # A dynamic overwrite passes over the partitions that have no rows left.
-        for period in set(pending["periods"]) - set(_periods_in(staged)):
-            partition = self.location / f"period={period}"
-            empty_frame(self.spark, self.spec.schema).write.parquet(partition.path, "overwrite")
-        note.move_to(self._markers / pending["change"])
+        return json.loads(note.read_text()) if note.exists() else None
 
     def _sized(self, rows: DataFrame) -> DataFrame:
         """Gathers each partition's rows into full-sized files; a large one is split over tasks."""
         return self._laid_out(rows).hint("rebalance", *self._time_partitions)
 
-    def _scan(self) -> DataFrame:
-        note = self.location / _PENDING
-        if not note.exists():
-            return self._files()
-        pending = json.loads(note.read_text())
-        untouched = self._files().where(~F.col("period").isin(pending["periods"]))
-        return untouched.unionByName(self._read_staged(self.location / "_staged" / pending["staged"]))
+    def _scan(self, periods: Collection[int] | None) -> DataFrame:
+        rows = self._read_folder(self.location, periods)
+        if (pending := self._pending()) is None:
+            return rows
+        untouched = rows.where(~F.col("period").isin(pending["periods"]))
+        return untouched.unionByName(self._read_folder(self.location / pending["staged"], periods))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,10 @@ from playtrace.sources.files import Location
 from playtrace.sources.logs import ARRIVAL_COLUMNS
 from playtrace.sources.tables import PERIOD_DIGITS, BatchLog, Table, TableSpec
 
-
-def _log(layer, name, schema, partition_time=None, primary_key=None) -> TableSpec:
-    return TableSpec(layer, name, schema, partition_time, primary_key, append_only=True)
-
+_log = partial(TableSpec, append_only=True)
 
 _STAMPED_HEARTBEATS = columns(schemas.HEARTBEATS, created_at=TIME)
+_TRACED_HEARTBEATS = columns(_STAMPED_HEARTBEATS, document_id=TEXT, document_date=DATE)
 
 _SOURCE_TABLES = (
     TableSpec("dim", "dim_players", schemas.PLAYERS, primary_key="player_id"),
@@ -39,12 +38,7 @@ _SOURCE_TABLES = (
 )
 
 _STAGE_TABLES = (
-    _log(
-        "stage",
-        "event_heartbeat",
-        columns(_STAMPED_HEARTBEATS, document_id=TEXT, document_date=DATE),
-        "event_datetime",
-    ),
+    _log("stage", "event_heartbeat", _TRACED_HEARTBEATS, "event_datetime"),
     TableSpec("stage", "event_heartbeat_high_water", _STAMPED_HEARTBEATS, "event_datetime"),
     TableSpec(
         "stage", "stage_centroids", columns(schemas.CENTROIDS, created_at=TIME), "event_datetime"
@@ -63,6 +57,7 @@ _MARTS = (
 )
 
 _LIVE_TABLES = (
+    _log("live", "live_heartbeats", _TRACED_HEARTBEATS, "event_datetime"),
     TableSpec(
         "live",
         "live_centroids",
@@ -128,6 +123,7 @@ class Warehouse:
 
     ``period`` is the span of time that one partition holds, and so the least that an update
     rewrites: ``month``, ``day`` (the default) or ``hour``. It is fixed when the root is first used.
+    A new root must be empty, so that no table is ever written over someone else's files.
     """
 
     def __init__(self, spark: SparkSession, root: str, period: str | None = None):
@@ -137,6 +133,8 @@ class Warehouse:
         self.root = Location(spark, root)
         setting = self.root / "_period"
         if not setting.exists():
+            if self.root.names():
+                raise FileExistsError(f"{root} is neither a warehouse nor empty")
             setting.write_text(period or "day")
         self.period = setting.read_text()
         if period not in (None, self.period):
@@ -163,7 +161,7 @@ class Warehouse:
         """The rows of a raw table that arrived at or after a time."""
         table, arrival = self[name], ARRIVAL_COLUMNS[name]
         if table.spec.partition_time == arrival:
-            return table.read(since=moment)
+            return table.read_since(moment)
         return table.read().where(F.col(arrival) >= time_literal(moment))
 
     def read_around(self, name: str, rows: DataFrame) -> DataFrame:

@@ -1,21 +1,35 @@
-"""Flattening session documents as they are uploaded."""
+"""Processing session documents as they are uploaded. No document is too late."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playtrace.plans.refresh import refresh_heartbeats
+from playtrace.operators.heartbeats import malformed_documents
+from playtrace.plans.build import heartbeat_rows
+from playtrace.plans.refresh import fold_documents
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.sinks import for_each_batch
 
 
-def stream_heartbeats(
-    warehouse: Warehouse, documents: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Appends each document's heartbeats to ``event_heartbeat`` once, however late it comes.
+def stream_heartbeats(warehouse: Warehouse, documents: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Appends each document's heartbeats to ``live_heartbeats``, and sets malformed ones aside.
 
-    Malformed documents go to ``malformed_documents``. A document is known by its row key, so
-    neither a replayed micro-batch nor an earlier batch build can double its rows.
+    A document is complete in itself, so this keeps no state and reads no stored rows.
     """
-    return for_each_batch(
-        warehouse, "heartbeats", documents, lambda batch, _: refresh_heartbeats(warehouse, batch), every
-    )
+
+    def write(batch: DataFrame, name: str) -> None:
+        warehouse["malformed_documents"].append(malformed_documents(batch), name)
+        warehouse["live_heartbeats"].append(heartbeat_rows(batch), name)
+
+    return for_each_batch(warehouse, "heartbeats", documents, write, every)
+
+
+def stream_staging(warehouse: Warehouse, documents: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keeps all three staging tables equal to a full build, in place of the scheduled run.
+
+    Documents are known by their row keys, so this can also take over from a batch build.
+    """
+
+    def write(batch: DataFrame, _: str) -> None:
+        fold_documents(warehouse, batch)
+
+    return for_each_batch(warehouse, "staging", documents, write, every)

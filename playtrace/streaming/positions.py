@@ -103,19 +103,18 @@ def _update_encounters(
     """
     centroids, table = warehouse["live_centroids"], warehouse["live_encounters"]
 
-    def spans_since(moment: datetime | None) -> DataFrame:
-        close_ticks = close_team_pairs(centroids.read(since=moment), threshold)
-        return close_spans(close_ticks, cooldown_seconds).drop("slice")
+    def spans_of(rows: DataFrame) -> DataFrame:
+        return close_spans(close_team_pairs(rows, threshold), cooldown_seconds).drop("slice")
 
     if table.has_applied(change):
         return
     if not table.exists():
-        table.replace(bridge_spans(spans_since(None), cooldown_seconds), change)
+        table.replace(bridge_spans(spans_of(centroids.read()), cooldown_seconds), change)
         return
 
     reread_from = horizon - timedelta(seconds=cooldown_seconds)
     beginnings = (
-        table.read(since=horizon)
+        table.read_since(horizon)
         .where(F.col("encounter_start") < time_literal(reread_from))
         .select(
             *TEAM_PAIR,
@@ -123,9 +122,8 @@ def _update_encounters(
             time_literal(reread_from).alias("last_tick"),
         )
     )
-    windows = bridge_spans(spans_since(reread_from).unionByName(beginnings), cooldown_seconds)
+    spans = spans_of(centroids.read_since(reread_from)).unionByName(beginnings)
 
-    first_period = table.period_of(horizon)
-    periods = [period for period in table.periods() if period >= first_period]
-    closed = table.read([first_period]).where(F.col("encounter_end") < time_literal(horizon))
-    table.rewrite(periods, closed.unionByName(windows), change)
+    periods = table.periods_since(horizon)
+    closed = table.read(periods).where(F.col("encounter_end") < time_literal(horizon))
+    table.rewrite(periods, closed.unionByName(bridge_spans(spans, cooldown_seconds)), change)

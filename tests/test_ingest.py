@@ -40,7 +40,7 @@ def test_only_a_table_that_fits_its_declaration_is_admitted(spark, warehouse):
     players = frame(spark, schemas.PLAYERS, [("a", "US")])
     offered = {"fits": players.select("country", "player_id"), "wider": players.withColumn("age", F.lit(1))}
     report = ingest.admit_tables(warehouse, offered, dict.fromkeys(offered, schemas.PLAYERS))
-    assert bag(report.where("status != 'ok'")) == bag([("wider", "Country2", "extra")])
+    assert bag(report.where("status != 'ok'")) == bag([("wider", "age", "extra")])
     assert (warehouse.root / "admitted").names() == ["fits"]
 
 

@@ -7,7 +7,9 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from playtrace.plans.build import build_staging
 from playtrace.queries import streams_sql
+from playtrace.queries.common_sql import UPLOADED_HEARTBEATS, mart_windows
 from playtrace.sources.files import Location
 from playtrace.sources.logs import Logs
 from playtrace.sources.warehouse import Warehouse
@@ -64,11 +66,22 @@ def assert_matches(rows, folder, statement):
 def test_documents(warehouse, logs, tmp_path, awkward_rows):
     deliver_in_parts(tmp_path, "event_session", awkward_rows("event_session"), parts=4)
     uploads = logs.stream("event_session", files_per_batch=1)
-    drain_with_a_stop(lambda: documents.stream_heartbeats(warehouse, uploads), "event_heartbeat")
-    assert_matches(warehouse.read("event_heartbeat"), tmp_path, streams_sql.STREAM_HEARTBEATS)
+    drain_with_a_stop(lambda: documents.stream_heartbeats(warehouse, uploads), "live_heartbeats")
+    assert_matches(warehouse.read("live_heartbeats"), tmp_path, streams_sql.STREAM_HEARTBEATS)
     assert warehouse.read("malformed_documents").count() == len(BROKEN_DOCUMENTS)
 
 
+def test_staging_stream_takes_over_from_a_build(spark, logs, tmp_path, awkward_rows):
+    warehouse, uploads = Warehouse.scratch(spark), awkward_rows("event_session")
+    deliver(tmp_path, "event_session", uploads[:3])
+    build_staging(warehouse, logs.documents())
+    deliver(tmp_path, "event_session", uploads[3:])
+    documents.stream_staging(warehouse, logs.stream("event_session")).awaitTermination()
+    assert_matches(warehouse.read("event_heartbeat"), tmp_path, streams_sql.STREAM_HEARTBEATS)
+    windows = f"SELECT * EXCLUDE (any_close) FROM {mart_windows(UPLOADED_HEARTBEATS)}"
+    assert_matches(warehouse.read("stage_encounters"), tmp_path, windows)
+
+
 @pytest.mark.parametrize(
     ("direction", "failing_table"),
     [(1, "live_centroids"), (-1, "live_encounters")],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtrace import schemas
 from playtrace.schemas import INT, TEXT, TIME, SchemaDriftError
 from playtrace.session import materialized, run_together, shared_folder
-from playtrace.sources.files import Location
+from playtrace.sources.files import Location, export_folder
 from playtrace.sources.tables import KeyViolationError, TableSpec
 from playtrace.sources.warehouse import Warehouse
 from tests.rows import bag, frame, stopping_at
@@ -85,7 +85,7 @@ def test_an_unfinished_batch_is_invisible_and_is_written_over(warehouse, rows):
     assert log.read().count() == 1
     log.append(rows(("b", FRIDAY, 3)))
     assert bag(log.read()) == bag([("a", MONDAY, 1), ("b", FRIDAY, 3)])
-    assert bag(log.read(since=FRIDAY)) == bag([("b", FRIDAY, 3)])
+    assert bag(log.read_since(FRIDAY)) == bag([("b", FRIDAY, 3)])
 
 
 @pytest.mark.parametrize("keys", [["new", None], ["new", "new"], ["new", "a"]])
@@ -106,6 +106,15 @@ def test_a_warehouse_keeps_its_period(spark, tmp_path, rows, period, name):
         Warehouse(spark, str(tmp_path), "day" if period == "month" else "month")
 
 
+def test_foreign_files_are_never_written_over(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_folder(spark, str(tmp_path), "export", "part-")
+
+
 def test_scratch_rows_lie_in_the_shared_folder_and_are_cleared(spark, rows):
     with materialized(rows(("a", MONDAY, 1))) as kept:
         file = kept.inputFiles()[0]
