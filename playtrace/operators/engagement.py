@@ -1,7 +1,7 @@
 """Activity, retention and lifecycle measures.
 
-Windows here run over one player's distinct days or over the days of the calendar, after the logs
-have been reduced to that grain. However many rows a player has, the calendar bounds their size.
+Windows here run over one player's distinct days or one cohort's weeks, after the logs have been
+reduced to that grain. However many rows a player has, the calendar bounds their size.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtrace.functions.numbers import from_cents, ratio
 from playtrace.functions.times import enclosing_periods, month_of, week_of
 from playtrace.operators.players import enrich_country, player_days, valid_signons
+from playtrace.session import checkpoint
 
 ROLLING_DAYS = (1, 7, 30)
 PLAYTIME_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -76,69 +77,58 @@ def retention_cohorts(signons: DataFrame) -> DataFrame:
 
 
 def player_growth_weekly(signons: DataFrame) -> DataFrame:
-    """Each week's active players as new, retained and returned, and those lost since the last."""
+    """Each week's active players as new, retained and returned, and those lost since the last.
+
+    Weeks without any sign-on are listed too, as long as they lie between two that have one.
+    """
     last_seen = F.lag("week").over(Window.partitionBy("player_id").orderBy("week"))
     days_away = F.col("days_away")
-    counts = {
-        "active_players": F.count("*"),
-        "new_players": F.count_if(days_away.isNull()),
-        "retained_players": F.count_if(days_away == 7),
-        "returned_players": F.count_if(days_away > 7),
-    }
-    weeks = (
+    weeks = checkpoint(
         _active_weeks(signons)
         .withColumn("days_away", F.datediff("week", last_seen))
-        .groupBy("week")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-
-    # Each week also stands in for the empty weeks up to the next one.
-    next_week = F.lead("week").over(Window.orderBy("week"))
-    filled = (
-        weeks.withColumn("until", F.coalesce(F.date_sub(next_week, 7), "week"))
-        .withColumn("year_week", F.explode(F.sequence("week", "until", F.expr("interval 7 days"))))
-        .select(
-            "year_week",
-            *(
-                F.when(F.col("year_week") == F.col("week"), F.col(name)).otherwise(0).alias(name)
-                for name in counts
-            ),
+        .groupBy(F.col("week").alias("year_week"))
+        .agg(
+            F.count("*").alias("active_players"),
+            F.count_if(days_away.isNull()).alias("new_players"),
+            F.count_if(days_away == 7).alias("retained_players"),
+            F.count_if(days_away > 7).alias("returned_players"),
         )
     )
-    active_before = F.lag("active_players", 1, 0).over(Window.orderBy("year_week"))
-    return filled.withColumn("churned_players", active_before - F.col("retained_players"))
+    mondays = F.sequence(F.min("year_week"), F.max("year_week"), F.expr("interval 7 days"))
+    calendar = weeks.agg(mondays.alias("mondays")).select(F.explode("mondays").alias("year_week"))
+    week_before = weeks.select(
+        F.date_add("year_week", 7).alias("year_week"), F.col("active_players").alias("active_before")
+    )
+    return (
+        calendar.join(weeks, "year_week", "left")
+        .join(week_before, "year_week", "left")
+        .fillna(0)
+        .select(*weeks.columns, (F.col("active_before") - F.col("retained_players")).alias("churned_players"))
+    )
 
 
 def rolling_active_players(signons: DataFrame, spans: tuple[int, ...] = ROLLING_DAYS) -> DataFrame:
     """Exact distinct players over trailing spans of days, and the shortest over the longest.
 
-    A sign-on counts its player from that day until the span is over or their next sign-on takes
-    over. Running sums of those starts and stops replace a distinct count per day and span.
+    On any day a player is counted once, under their latest sign-on. Sign-ons are tallied by their
+    date and how long they stay the latest; only that small tally is spread over the days.
     """
-    day = F.col("signon_date")
+    day, age = F.col("signon_date"), F.col("age")
     next_signon = F.lead(day).over(Window.partitionBy("player_id").orderBy(day))
-    stops = (F.least(F.date_add(day, span), "next_signon") for span in spans)
-    step = F.col("step")
-    changes = (
+    tally = (
         valid_signons(signons)
         .distinct()
-        .withColumn("next_signon", next_signon)
-        .select(F.posexplode(F.array(day, *stops)).alias("step", "calendar_date"))
-        .groupBy("calendar_date")
-        .agg(
-            F.count_if(step == 0).alias("starts"),
-            *(F.count_if(step == n).alias(f"stops_{span}") for n, span in enumerate(spans, 1)),
-        )
+        .withColumn("days_latest", F.least(F.datediff(next_signon, day), F.lit(max(spans))))
+        .groupBy(day, "days_latest")
+        .count()
     )
-    calendar = Window.orderBy("calendar_date")
-    levels = [
-        F.sum(F.col("starts") - F.col(f"stops_{span}")).over(calendar).alias(f"players_{span}d")
-        for span in spans
-    ]
+    players = [F.sum(F.when(age < span, F.col("count"))).alias(f"players_{span}d") for span in spans]
     return (
-        changes.select("calendar_date", "starts", *levels)
-        .where(F.col("starts") > 0)
-        .drop("starts")
+        tally.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days_latest") - 1)))
+        .groupBy(F.date_add(day, age).alias("calendar_date"))
+        .agg(*players, F.bool_or(age == 0).alias("has_signon"))
+        .where("has_signon")
+        .drop("has_signon")
         .withColumn("stickiness", ratio(f"players_{min(spans)}d", f"players_{max(spans)}d"))
     )
 

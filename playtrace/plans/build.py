@@ -65,9 +65,7 @@ def build_staging(warehouse: Warehouse, documents: DataFrame, now: datetime | No
     """Writes heartbeats, centroids and encounters, each from the stored table before it."""
     build_heartbeats(warehouse, documents, now)
     warehouse["stage_centroids"].replace(centroid_rows(warehouse.read("event_heartbeat"), now))
-    encounters = warehouse["stage_encounters"]
-    encounters.replace(encounter_windows(warehouse.read("stage_centroids")))
-    encounters.record_arrival(newest_arrival("event_session", documents))
+    warehouse["stage_encounters"].replace(encounter_windows(warehouse.read("stage_centroids")))
 
 
 def build_encounter_marts(warehouse: Warehouse) -> None:
@@ -104,7 +102,9 @@ def build_warehouse(
 
     def build_encounter_chain() -> None:
         if layer != "mart":
-            build_staging(warehouse, sources.read("event_session"), now)
+            documents = sources.read("event_session")
+            build_staging(warehouse, documents, now)
+            warehouse["stage_encounters"].record_arrival(newest_arrival("event_session", documents))
         build_encounter_marts(warehouse)
 
     jobs = [build_encounter_chain]

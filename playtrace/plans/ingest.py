@@ -118,7 +118,7 @@ def _digest() -> Column:
 
 
 def _objections(arrivals: DataFrame, landed: BatchLog, rejected: DataFrame) -> DataFrame:
-    """The ``digest`` and ``reason`` of each arrival that must not land. No text is shuffled."""
+    """The ``digest`` and ``reason`` of each arrival that must not land."""
     ids = arrivals.select("session_id")
     # Stored texts are read only in the partitions where one of these ids has landed.
     periods = landed.periods_of(with_keys(landed.read(), ids, nulls_match=False))

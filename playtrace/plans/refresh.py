@@ -16,7 +16,7 @@ from playtrace.operators.encounters import TEAM_PAIR, TICK, encounter_windows
 from playtrace.operators.heartbeats import TEAM_TICK, malformed_documents
 from playtrace.operators.keys import with_keys, without_keys
 from playtrace.operators.marts import player_activity_daily
-from playtrace.plans.build import centroid_rows, heartbeat_rows
+from playtrace.plans.build import build_staging, centroid_rows, heartbeat_rows
 from playtrace.session import materialized, run_together
 from playtrace.sources.logs import Logs, newest_arrival
 from playtrace.sources.tables import BatchLog, Table
@@ -69,7 +69,6 @@ def refresh_encounters(warehouse: Warehouse, arrivals: DataFrame) -> None:
     long-running session are left alone.
     """
     centroids, encounters = warehouse["stage_centroids"], warehouse["stage_encounters"]
-    encounters.recover()
     if not encounters.exists():
         encounters.replace(encounter_windows(centroids.read()))
         return
@@ -99,7 +98,12 @@ def refresh_player_activity(warehouse: Warehouse, facts: DataFrame, arrivals: Da
 
 def fold_documents(warehouse: Warehouse, documents: DataFrame, now: datetime | None = None) -> None:
     """Brings heartbeats, centroids and encounters up to date with some documents."""
+    if not warehouse["event_heartbeat"].exists():
+        build_staging(warehouse, documents, now)
+        return
     refresh_heartbeats(warehouse, documents, now)
+    if not warehouse["stage_centroids"].exists():
+        warehouse["stage_centroids"].replace(centroid_rows(warehouse.read("event_heartbeat"), now))
     recent = _stored_since_oldest(warehouse["event_heartbeat"], documents)
     offered_ids = documents.select(F.col("session_id").alias("document_id"))
     with materialized(with_keys(recent, offered_ids, nulls_match=False).select(*TEAM_TICK)) as arrivals:

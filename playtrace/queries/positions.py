@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtrace.functions.times import day_of
 from playtrace.operators import analysis, battles, capacity, encounters, heartbeats, marts, paths, teammates
 from playtrace.operators.encounters import CLOSE_DISTANCE, COOLDOWN_SECONDS
 from playtrace.sources.logs import Logs
@@ -59,7 +60,10 @@ def session_encounters_between(
     spark: SparkSession, folder: str, start: date = date(2025, 6, 1), end: date = date(2025, 7, 1)
 ) -> DataFrame:
     """Encounters per session and day in a date range, cut from each session's whole history."""
-    return analysis.session_encounters_between(encounter_summary_daily(spark, folder), start, end)
+    # Whether a tick starts a window depends only on the ticks before it.
+    centroids = team_centroids(spark, folder).where(day_of("event_datetime") < end)
+    summary = marts.encounter_summary_daily(encounters.encounter_windows(centroids))
+    return analysis.session_encounters_between(summary, start, end)
 
 
 def encounter_definition_gap(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,16 @@ def test_a_run_that_follows_a_build_and_stops_halfway_ends_like_a_full_build(spa
     assert bag(load_times) == bag([(at(1), 7), (at(3), 1)])
 
 
+def test_a_first_run_that_stops_after_the_heartbeats_can_be_repeated(spark, warehouse, tmp_path):
+    logs = Logs(spark, str(tmp_path))
+    deliver(tmp_path, "event_session", [upload("1", document_text("s", duel("s", {0: 90, 30: 10})))])
+    deliver(tmp_path, "fact_session", [fact("p", "n/a")])
+    with stopping_at(Table, "replace"):
+        run_incremental(warehouse, logs)
+    run_incremental(warehouse, logs)
+    assert_equals_full_build(warehouse, logs)
+
+
 def test_an_unknown_layer_changes_nothing(warehouse):
     before = warehouse.root.names()
     with pytest.raises(ValueError, match="unknown layer"):
