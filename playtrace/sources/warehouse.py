@@ -1,5 +1,6 @@
 """The warehouse: every declared table, stored under ``<root>/<layer>/<table>``."""
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
@@ -15,7 +16,9 @@ from playtrace.sources.files import Location
 from playtrace.sources.logs import ARRIVAL_COLUMNS
 from playtrace.sources.tables import PERIOD_DIGITS, BatchLog, Table, TableSpec
 
-_log = partial(TableSpec, append_only=True)
+_LOG = logging.getLogger(__name__)
+
+_append_only = partial(TableSpec, append_only=True)
 
 _STAMPED_HEARTBEATS = columns(schemas.HEARTBEATS, created_at=TIME)
 _TRACED_HEARTBEATS = columns(_STAMPED_HEARTBEATS, document_id=TEXT, document_date=DATE)
@@ -23,12 +26,12 @@ _TRACED_HEARTBEATS = columns(_STAMPED_HEARTBEATS, document_id=TEXT, document_dat
 _SOURCE_TABLES = (
     TableSpec("dim", "dim_players", schemas.PLAYERS, primary_key="player_id"),
     TableSpec("dim", "dim_products", schemas.PRODUCTS),
-    _log("raw", "event_session", schemas.DOCUMENTS, "created_at", "session_id"),
-    _log("raw", "event_signons", schemas.SIGNONS, "signon_date"),
-    _log("raw", "event_transaction", schemas.TRANSACTIONS, "event_datetime", "transaction_id"),
-    _log("raw", "fact_session", schemas.FACTS, "event_datetime"),
+    _append_only("raw", "event_session", schemas.DOCUMENTS, "created_at", "session_id"),
+    _append_only("raw", "event_signons", schemas.SIGNONS, "signon_date"),
+    _append_only("raw", "event_transaction", schemas.TRANSACTIONS, "event_datetime", "transaction_id"),
+    _append_only("raw", "fact_session", schemas.FACTS, "event_datetime"),
     TableSpec("raw", "player_heartbeats", schemas.HEARTBEAT_FEED, "event_datetime"),
-    _log("archive", "archived_heartbeats", schemas.HEARTBEAT_FEED, "event_datetime"),
+    _append_only("archive", "archived_heartbeats", schemas.HEARTBEAT_FEED, "event_datetime"),
     TableSpec(
         "raw",
         "corrected_transactions",
@@ -38,7 +41,7 @@ _SOURCE_TABLES = (
 )
 
 _STAGE_TABLES = (
-    _log("stage", "event_heartbeat", _TRACED_HEARTBEATS, "event_datetime"),
+    _append_only("stage", "event_heartbeat", _TRACED_HEARTBEATS, "event_datetime"),
     TableSpec("stage", "event_heartbeat_high_water", _STAMPED_HEARTBEATS, "event_datetime"),
     TableSpec(
         "stage", "stage_centroids", columns(schemas.CENTROIDS, created_at=TIME), "event_datetime"
@@ -57,7 +60,7 @@ _MARTS = (
 )
 
 _LIVE_TABLES = (
-    _log("live", "live_heartbeats", _TRACED_HEARTBEATS, "event_datetime"),
+    _append_only("live", "live_heartbeats", _TRACED_HEARTBEATS, "event_datetime"),
     TableSpec(
         "live",
         "live_centroids",
@@ -81,7 +84,7 @@ _LIVE_TABLES = (
         columns(schemas.COUNTRY_REVENUE, purchase_count=LONG, revenue_cents=LONG),
         "year_week",
     ),
-    _log(
+    _append_only(
         "live",
         "purchase_ledger",
         columns(
@@ -98,13 +101,13 @@ _LIVE_TABLES = (
 )
 
 _AUDIT_TABLES = (
-    _log(
+    _append_only(
         "audit",
         "rejected_documents",
         columns(schemas.DOCUMENTS, digest=TEXT, file_path=TEXT, reason=TEXT),
     ),
-    _log("audit", "malformed_documents", schemas.DOCUMENTS),
-    _log("audit", "late_heartbeats", schemas.HEARTBEAT_FEED),
+    _append_only("audit", "malformed_documents", schemas.DOCUMENTS),
+    _append_only("audit", "late_heartbeats", schemas.HEARTBEAT_FEED),
     TableSpec(
         "audit",
         "rule_results",
@@ -155,7 +158,10 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows; one that was never written has none."""
-        return self[name].read()
+        table = self[name]
+        if not table.exists():
+            _LOG.warning("%s has no finished write and is read as empty", table.location.path)
+        return table.read()
 
     def arrived_since(self, name: str, moment: datetime) -> DataFrame:
         """The rows of a raw table that arrived at or after a time."""
