@@ -40,7 +40,7 @@ def time_literal(moment: datetime) -> Column:
     """A Python datetime as a time column; a naive one is taken as UTC."""
     if moment.utcoffset() is not None:
         moment = moment.replace(tzinfo=None) - moment.utcoffset()
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz '{moment.isoformat()}'")
 
 
 def load_time(now: datetime | None = None) -> Column:
@@ -50,7 +50,7 @@ def load_time(now: datetime | None = None) -> Column:
 
 def seconds(count: int) -> Column:
     """An interval to add to a time."""
-    return F.make_dt_interval(secs=F.lit(count))
+    return F.expr(f"interval {count:d} seconds")
 
 
 def whole_seconds(time: Column) -> Column:

@@ -34,10 +34,7 @@ _SLICE_SECONDS = 3600
 
 
 def _team_points(centroids: DataFrame) -> DataFrame:
-    identified = centroids
-    for name in TEAM_TICK:
-        identified = identified.where(F.col(name).isNotNull())
-    return identified.select(*TICK, "team_id", *as_axes(CENTROID))
+    return centroids.dropna(subset=TEAM_TICK).select(*TICK, "team_id", *as_axes(CENTROID))
 
 
 def _as_team_pairs(pairs: DataFrame) -> DataFrame:
@@ -46,7 +43,7 @@ def _as_team_pairs(pairs: DataFrame) -> DataFrame:
         F.col("a.team_id").alias("team_1_id"),
         F.col("b.team_id").alias("team_2_id"),
         "event_datetime",
-        distance(F.col("a"), F.col("b")).alias("distance"),
+        "distance",
     )
 
 
@@ -56,7 +53,8 @@ def _is_close(threshold: float) -> Column:
 
 def team_pair_distances(centroids: DataFrame) -> DataFrame:
     """The distance between each two teams at each tick they share; null if an axis is."""
-    return _as_team_pairs(pairs_within(_team_points(centroids), TICK, "team_id"))
+    pairs = pairs_within(_team_points(centroids), TICK, "team_id")
+    return _as_team_pairs(pairs.withColumn("distance", distance(F.col("a"), F.col("b"))))
 
 
 def close_team_pairs(centroids: DataFrame, threshold: float = CLOSE_DISTANCE) -> DataFrame:

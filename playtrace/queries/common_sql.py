@@ -1,7 +1,7 @@
 """Building blocks of the DuckDB statements that the tests hold the queries against.
 
 The statements take the most direct way, such as self-joins and whole-session windows, and share
-no logic with the operators. Each function here returns a parenthesised subquery.
+no logic with the operators. A block is an expression or a parenthesised subquery.
 """
 
 
@@ -45,7 +45,7 @@ SIGNONS = r"""(
     FROM event_signons)"""
 SIGNON_DAYS = f"(SELECT DISTINCT * FROM {SIGNONS} WHERE COLUMNS(*) IS NOT NULL)"
 
-DOCUMENTS = r"""(
+DOCUMENTS = """(
     SELECT * FROM (
         SELECT session_id AS document_id, created_at, try_cast(raw_response AS JSON) AS body
         FROM event_session)
@@ -60,10 +60,11 @@ UPLOADED_HEARTBEATS = f"""(
            try_cast(beat ->> 'positionX' AS FLOAT) AS position_x,
            try_cast(beat ->> 'positionY' AS FLOAT) AS position_y,
            try_cast(beat ->> 'positionZ' AS FLOAT) AS position_z
-    FROM (SELECT document_id, created_at,
-                 body ->> 'endTime' AS end_text, body ->> 'end_time' AS old_end_text,
-                 unnest(json_extract(body, '$.heartbeats[*]')) AS beat
-          FROM {DOCUMENTS}))"""
+    FROM (SELECT * EXCLUDE (beats), unnest(beats) AS beat
+          FROM (SELECT document_id, created_at,
+                       body ->> 'endTime' AS end_text, body ->> 'end_time' AS old_end_text,
+                       json_extract(body, '$.heartbeats[*]') AS beats
+                FROM {DOCUMENTS})))"""
 
 HEARTBEAT_COLUMNS = (
     "session_id, player_id, team_id, event_datetime, position_x, position_y, position_z"

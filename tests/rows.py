@@ -105,9 +105,10 @@ def deliver(folder: Path, log: str, rows: Iterable[dict | tuple]) -> None:
     directory = folder / f"{log}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     number = len(list(directory.iterdir()))
-    file = directory / f"{number:04}.parquet"
-    pq.write_table(arrow_table(LOG_SCHEMAS[log], rows), file)
-    os.utime(file, (file.stat().st_mtime + number,) * 2)
+    draft = directory / ".draft"
+    pq.write_table(arrow_table(LOG_SCHEMAS[log], rows), draft)
+    os.utime(draft, (draft.stat().st_mtime + number,) * 2)
+    draft.rename(directory / f"{number:04}.parquet")
 
 
 def sql_over(folder: Path) -> duckdb.DuckDBPyConnection:

@@ -3,7 +3,7 @@ import pytest
 from playtrace.cli import main
 from playtrace.queries import marts_sql
 from playtrace.sources.warehouse import Warehouse
-from tests.rows import bag, sql_over
+from tests.rows import START, bag, beat, deliver, purchase, sql_over
 
 
 def test_from_logs_to_answers(spark, sample_logs, tmp_path, capsys):
@@ -38,3 +38,19 @@ def test_ready_made_queries_run_by_name(spark, sample_logs, capsys):
     assert "duration_seconds" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "positions.nothing", str(sample_logs)])
+
+
+def test_feed_and_purchase_commands_fill_their_tables(spark, tmp_path):
+    root, logs, time = str(tmp_path / "warehouse"), tmp_path / "logs", START.isoformat()
+    deliver(logs, "player_heartbeats", [beat("t", -86_400), beat("t", 0)])
+    deliver(logs, "dim_players", [("p", "FR")])
+    deliver(logs, "event_transaction", [purchase("old", "p", time)])
+    deliver(logs, "transaction_inbox", [purchase("new", "p", time, batch_date=START.date())])
+    for command, table, rows in [
+        (["append"], "event_transaction", 1),
+        (["archive", "2025-06-01"], "archived_heartbeats", 1),
+        (["stream", "centroids"], "live_centroids", 2),
+        (["stream", "revenue"], "purchase_ledger", 2),
+    ]:
+        assert main([command[0], root, str(logs), *command[1:]]) == 0
+        assert Warehouse(spark, root).read(table).count() == rows

@@ -130,3 +130,16 @@ def test_revenue_when_resent_purchases_are_read_before_the_originals(warehouse,
     )
     assert_matches(warehouse.read("live_weekly_revenue"), tmp_path, streams_sql.STREAM_WEEKLY_REVENUE)
     assert not warehouse.read("purchase_ledger").where("weight < 0").isEmpty()
+
+
+def test_a_running_stream_picks_up_new_files(warehouse, logs, tmp_path, awkward_rows):
+    first, second = batched(awkward_rows("fact_session")[:20], 10)
+    deliver(tmp_path, "fact_session", first)
+    stream = marts.stream_player_activity(warehouse, logs.stream("fact_session"), every="1 second")
+    try:
+        stream.processAllAvailable()
+        deliver(tmp_path, "fact_session", second)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_matches(warehouse.read("live_player_activity"), tmp_path, streams_sql.STREAM_PLAYER_ACTIVITY)
