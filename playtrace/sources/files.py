@@ -46,12 +46,15 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Creates a small file under a hidden name first, so that it is never seen half written."""
         folder = self.path.rpartition("/")[0]
         draft = Location(self.spark, f"{folder}/.draft-{uuid4().hex}")
         stream = self._files.create(draft._hadoop, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
