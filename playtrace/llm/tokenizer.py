@@ -1,12 +1,12 @@
 """A published tokenizer as a value that can be sent to executors and applied to Arrow arrays.
 
 Encoding dominates every job that needs tokens, and most words have been seen before. Where a
-vocabulary cannot join a word to the white space after it, texts are cut there and the tokenizer's
-library encodes each distinct word once. The ids are those of encoding the whole text.
+vocabulary cannot join a word to the white space or punctuation after it, texts are cut there and
+the tokenizer's library encodes each distinct word once. The ids are those of the whole text.
 """
 
-import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from hashlib import sha256
@@ -23,8 +23,11 @@ import tokenizers
 ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED_WORD = 48
+_MEMORY_BYTES = 64 << 20
+_WORDS_PER_CALL = 256
+_NO_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
+# Fits every token that could reach across one of the cuts of ``_cut_into_words``.
+_SPANS_A_CUT = re.compile("[^ ▁][ ▁]|\n|[a-z][.,]")
 
 
 class _Library(NamedTuple):
@@ -48,7 +51,7 @@ class Tokenizer:
             raise ValueError(f"{path.name} is neither a .json nor a .model tokenizer")
         self._library_name = "tokenizers" if path.suffix == ".json" else "sentencepiece"
         self._content = path.read_bytes()
-        self._known_words: dict[str, bytes] = {}
+        self._known = _NO_WORDS
 
     @classmethod
     def named(cls, name: str, folder: str | None = None) -> "Tokenizer":
@@ -63,22 +66,21 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """Each text's ids as packed ``ID_TYPE`` values, a few megabytes of texts at a time."""
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = texts.cast(pa.large_string())
         chunk_of_text = _value_offsets(texts)[:-1] // _CHUNK_BYTES
         for start, count in zip(*np.unique(chunk_of_text, return_index=True, return_counts=True)[1:]):
-            chunk = texts.slice(start, count)
-            if self._library.by_word:
-                yield self._encode_by_word(chunk)
-            else:
-                yield pa.array(self._packed(chunk.to_pylist()), pa.large_binary())
+            chunk = texts.slice(start, count).fill_null("")
+            yield self._encode_by_word(chunk) if self._library.by_word else self._encode_each(chunk)
 
     @cached_property
     def _library(self) -> _Library:
         load = _load_tokenizers if self._library_name == "tokenizers" else _load_sentencepiece
         return load(self._content)
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, ID_TYPE).tobytes() for ids in self._library.encode(texts)]
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        calls = (texts.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(texts), _WORDS_PER_CALL))
+        ids = pa.chunked_array(map(self._library.encode, calls), pa.large_list(pa.uint32())).combine_chunks()
+        return _packed(ids.offsets.to_numpy() * ID_TYPE.itemsize, pa.py_buffer(ids.values.to_numpy().astype(ID_TYPE)))
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         if self._library.prefix:
@@ -86,21 +88,18 @@ class Tokenizer:
             texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         words, first_words = _cut_into_words(texts)
         words = words.dictionary_encode()
-        ids = self._ids_of_words(words.dictionary.to_pylist()).take(words.indices)
-        bounds = pa.py_buffer(_value_offsets(ids)[first_words])
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, bounds, ids.buffers()[2]])
-
-    def _ids_of_words(self, words: list[str]) -> pa.Array:
-        known = self._known_words
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        ids = list(map(known.get, words))
-        unknown = [at for at, found in enumerate(ids) if found is None]
-        for at, encoded in zip(unknown, self._packed([words[at] for at in unknown])):
-            ids[at] = encoded
-            if len(words[at]) <= _LONGEST_REMEMBERED_WORD:
-                known[words[at]] = encoded
-        return pa.array(ids, pa.large_binary())
+        ids = self._ids_of_distinct(words.dictionary).take(words.indices)
+        return _packed(_value_offsets(ids)[first_words], ids.buffers()[2])
+
+    def _ids_of_distinct(self, words: pa.Array) -> pa.Array:
+        """Looks the words up, and encodes and remembers the others. A full memory keeps only these words."""
+        found = pc.index_in(self._known["word"], words)
+        places = found.drop_null().to_numpy()
+        is_new = np.bincount(places, minlength=len(words)) == 0
+        new = pa.table({"word": words.filter(is_new), "ids": self._encode_each(words.filter(is_new))})
+        wanted = pa.concat_tables([self._known.filter(found.is_valid()), new])
+        self._known = pa.concat_tables([self._known, new]) if self._known.nbytes < _MEMORY_BYTES else wanted
+        return wanted["ids"].combine_chunks().take(np.argsort(np.concatenate([places, np.flatnonzero(is_new)])))
 
 
 def _load_tokenizers(content: bytes) -> _Library:
@@ -109,15 +108,13 @@ def _load_tokenizers(content: bytes) -> _Library:
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    splitter = tokenizer.pre_tokenizer
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     by_word = (
         tokenizer.normalizer is None
         and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(
-            token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in json.loads(content)["added_tokens"]
-        )
+        and not any(token.rstrip or token.single_word or _SPANS_A_CUT.search(token.content) for token in added)
     )
 
     def encode(texts: list[str]) -> list[list[int]]:
@@ -133,7 +130,7 @@ def _load_sentencepiece(content: bytes) -> _Library:
     by_word = (
         model.normalize(sample) == f" {sample}".replace(" ", "▁")
         and model.is_byte(model.piece_to_id("<0x0A>"))
-        and not any("▁" in piece.lstrip("▁") or "\n" in piece for piece in pieces)
+        and not any(map(_SPANS_A_CUT.search, pieces))
     )
     if not by_word:
         return _Library(lambda texts: model.encode(texts, num_threads=1), by_word)
@@ -149,20 +146,27 @@ def _value_offsets(values: pa.Array) -> np.ndarray:
     return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, values.offset * 8)
 
 
+def _packed(bounds: np.ndarray, data: pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), data])
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space or line break that follows a character other than white space.
+    """The texts' words; also the index of each text's first word, and then the number of words.
 
-    Also gives the index of each text's first word, and then the number of words.
+    A cut lies before a space or line break that follows no white space, and between a small ASCII
+    letter and a full stop or comma.
     """
     bounds = _value_offsets(texts)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
+    before, after = data[:-1], data[1:]
     # Beyond ASCII, all white space and sentencepiece's space mark begin with the byte C2, E1, E2 or E3.
-    ends_word = (data > 0x20) & (data < 0x7F)
-    ends_word[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
-    ends_word[2:] |= (data[:-2] == 0xE0) | (data[:-2] > 0xE3) & (data[:-2] < 0xF0)
+    is_solid = (data > 0x20) & (data < 0x7F)
+    is_solid[1:] |= (before > 0xC2) & (before < 0xE0)
+    is_solid[2:] |= (data[:-2] == 0xE0) | (data[:-2] > 0xE3) & (data[:-2] < 0xF0)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_word[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_cut[1:-1] = is_solid[:-1] & ((after == ord(" ")) | (after == ord("\n")))
+    is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
