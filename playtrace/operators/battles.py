@@ -26,12 +26,8 @@ def multi_team_battles(
         )
     )
     busy_ticks = per_key(links, TICK, pairs=F.count("*")).where(F.col("pairs") > pairs_per_row)
-    if busy_ticks.isEmpty():
-        battles = _battles_in_rows(links)
-    else:
-        calm = links.join(busy_ticks, list(TICK), "left_anti")
-        busy = checkpoint(links.join(busy_ticks, list(TICK), "left_semi"))
-        battles = _battles_in_rows(calm).unionByName(_battles_across_tasks(busy))
+    calm, busy = (links.join(busy_ticks, list(TICK), how) for how in ("left_anti", "left_semi"))
+    battles = _battles_in_rows(calm).unionByName(_battles_across_tasks(checkpoint(busy)))
     return battles.where(F.col("team_count") >= MIN_BATTLE_TEAMS).select(
         "session_id", "event_datetime", "lead_team_id", "team_count", "close_pair_count"
     )

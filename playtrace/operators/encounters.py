@@ -58,7 +58,7 @@ def team_pair_distances(centroids: DataFrame) -> DataFrame:
 
 
 def close_team_pairs(centroids: DataFrame, threshold: float = CLOSE_DISTANCE) -> DataFrame:
-    """The close rows of ``team_pair_distances``, found without pairing distant teams."""
+    """The close rows of ``team_pair_distances``. In a crowd, distant teams are never paired."""
     return _as_team_pairs(pairs_near(_team_points(centroids), TICK, "team_id", threshold))
 
 

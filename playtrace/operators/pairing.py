@@ -1,94 +1,126 @@
-"""Pairing the members of a group without letting a large group become one task's work."""
+"""Pairing the members of a group without letting a large group become one task's work.
+
+Both operators first count the groups, when they are called, to find the crowds. They therefore
+read their input twice; store it first if it is costly to compute. Group keys must not be null.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.functions.geometry import AXES, distance
+from playtrace.operators.keys import per_key
+from playtrace.session import inline_if_few, shuffle_partitions
 
 BLOCK_SIZE = 128
 
-# Wider cells copy fewer points across borders; narrower ones compare fewer distant points.
-_CELL_WIDTH_IN_RADII = 5
-_OUTERMOST_CELL = 2.0**40
+_OUTERMOST_CELL = 2.0**30
+# A point's own cell, and one of each two opposite neighbours: of two adjacent cells, one visits the other.
+_STEPS = [step for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
 
 
-def pairs_within(
-    members: DataFrame, group: Sequence[str], member_id: str, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def pairs_within(members: DataFrame, group: Sequence[str], member_id: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each two members of a group as structs ``a`` and ``b``, the smaller id in ``a``.
 
     This is for results that are defined on every pair; ``pairs_near`` avoids most of them. A group
-    of up to ``block_size`` members is paired inside one row. A crowd is hashed into blocks, and each
-    two blocks form a tile that is paired on its own, anywhere on the cluster. The number and the
-    size of the blocks both grow only with the square root of the crowd, and no pair is left out.
+    of up to ``block_size`` members is paired inside one row. A crowd is hashed into blocks of that
+    size, and each two blocks form a tile that is paired on its own, anywhere on the cluster.
     """
-    payload = [name for name in members.columns if name not in group]
-    sized = members.select(
-        *group,
-        F.struct(*payload).alias("member"),
-        F.count("*").over(Window.partitionBy(*group)).alias("size"),
-    ).where(F.col("size") > 1)
-
-    blocks = F.ceil(F.sqrt(F.col("size") / block_size))
-    copies = sized.select(
-        *group,
-        F.col("member").withField("block", F.pmod(F.xxhash64("member"), blocks)).alias("member"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
-    )
-    tile = [*group, "low_block", "high_block"]
-    tiles = (
-        copies.groupBy(
-            *group,
-            F.least("member.block", "other_block").alias("low_block"),
-            F.greatest("member.block", "other_block").alias("high_block"),
-        )
-        .agg(F.collect_list("member").alias("members"))
-        .repartition(*tile)
-    )
-
-    a, b = F.col("a"), F.col("b")
-    belongs_to_tile = (F.col("low_block") == F.col("high_block")) | (a["block"] != b["block"])
-    return (
-        tiles.withColumn("a", F.explode("members"))
-        .withColumn("b", F.explode("members"))
-        .where(belongs_to_tile & (a[member_id] < b[member_id]))
-        .select(*group, *(F.col(side).dropFields("block").alias(side) for side in "ab"))
-    )
+    packed = _packed(members, group).withColumn("is_visitor", F.lit(False))
+    return _tiled_pairs(packed, group, _crowds(members, group, block_size), member_id)
 
 
 def pairs_near(
-    points: DataFrame,
-    group: Sequence[str],
-    member_id: str,
-    radius: float,
-    block_size: int = BLOCK_SIZE,
+    points: DataFrame, group: Sequence[str], member_id: str, radius: float, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The pairs ``a`` and ``b`` of a group whose ``distance`` is at most the radius.
 
-    Points have columns ``x``, ``y`` and ``z``; one with a null axis is near nothing. Space is cut
-    into cells, and a point enters each cell that lies within half a radius of it. Two near points
-    therefore share a cell, and only points that share a cell are compared.
+    Points have columns ``x``, ``y`` and ``z``; one with a null axis is near nothing.
+    """
+    pairs = neighbouring_pairs(points, group, member_id, radius, block_size)
+    return pairs.withColumn("distance", distance(F.col("a"), F.col("b"))).where(F.col("distance") <= radius)
+
+
+def neighbouring_pairs(
+    points: DataFrame, group: Sequence[str], member_id: str, radius: float, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The pairs that ``pairs_near`` has to measure, each once.
+
+    A crowd's space is cut into cells one radius wide. A point is paired within its own cell, and as
+    a visitor with the residents of each adjacent cell that it can reach. A small group is one cell,
+    because copying its points would cost more than comparing them.
     """
     if radius <= 0:
         raise ValueError("the radius must be positive")
     # The margin covers differences that 32-bit subtraction shrinks to exactly the radius.
-    reach = radius / 2 * (1 + 1e-6)
-
-    def cell_of(coordinate: Column) -> Column:
-        cell = F.rint(coordinate / (radius * _CELL_WIDTH_IN_RADII))
-        return F.greatest(F.least(cell, F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL)).cast("long")
-
-    placed = points.dropna(subset=list(AXES))
-    for axis in AXES:
-        reached = F.sequence(cell_of(F.col(axis) - reach), cell_of(F.col(axis) + reach))
-        placed = placed.withColumn(f"cell_{axis}", F.explode(reached))
-
-    pairs = pairs_within(placed, [*group, *(f"cell_{axis}" for axis in AXES)], member_id, block_size)
-    # A pair that shares several cells is kept in the lowest of them.
-    for axis in AXES:
-        lowest_shared = cell_of(F.greatest(f"a.{axis}", f"b.{axis}") - reach)
-        pairs = pairs.where(F.col(f"cell_{axis}") == lowest_shared)
-    measured = pairs.select(*group, "a", "b", distance(F.col("a"), F.col("b")).alias("distance"))
-    return measured.where(F.col("distance") <= radius)
+    width = radius * (1 + 1e-6)
+    points = points.dropna(subset=list(AXES))
+    in_crowd, step = F.isnotnull("blocks"), F.col("step")
+    stepping = (
+        _packed(points, group)
+        .join(_crowds(points, group, block_size), list(group), "left")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.when(in_crowd, len(_STEPS) - 1).otherwise(0))))
+    )
+    cells, squared_gaps = {}, []
+    for axis, shifts in zip(AXES, zip(*_STEPS)):
+        place = F.greatest(F.least(F.col("member")[axis] / width, F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL))
+        home, shift = F.floor(place), F.expr(f"array{shifts}")[step]
+        gap = F.when(shift > 0, home + 1 - place).when(shift < 0, place - home).otherwise(0.0)
+        cells[f"cell_{axis}"] = F.when(in_crowd, home + shift).otherwise(0)
+        squared_gaps.append(gap * gap)
+    placed = stepping.where((step == 0) | (reduce(add, squared_gaps) <= 1)).withColumns(cells)
+
+    scope = [*group, *cells]
+    crowded_cells = _crowds(placed.where(in_crowd), scope, block_size)
+    packed = placed.select(*scope, "member", (step > 0).alias("is_visitor"))
+    return _tiled_pairs(packed, scope, crowded_cells, member_id).drop(*cells)
+
+
+def _packed(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    return members.select(*group, F.struct(*(name for name in members.columns if name not in group)).alias("member"))
+
+
+def _crowds(members: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
+    """The number of ``blocks`` of each group that needs several. Tasks count first, so none gathers a group."""
+    return inline_if_few(per_key(members, group, blocks=F.ceil(F.count("*") / block_size)).where("blocks > 1"))
+
+
+def _tiled_pairs(packed: DataFrame, group: Sequence[str], crowds: DataFrame, member_id: str) -> DataFrame:
+    """All pairs of each group's ``member`` structs with different ids, except those of two visitors."""
+    blocks, block, other = F.coalesce("blocks", F.lit(1)), F.col("block"), F.col("other")
+    copies = packed.join(crowds, list(group), "left").select(
+        *group,
+        F.col("member").withField("is_visitor", F.col("is_visitor")).alias("member"),
+        F.when(blocks > 1, F.pmod(F.xxhash64("member"), blocks)).otherwise(0).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    )
+    tile = [*group, "low_block", "high_block"]
+    tiles = (
+        copies.withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})
+        # Tiles are small and their pairs many. With a stated count, adaptive execution does not merge them.
+        .repartition(shuffle_partitions(packed.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(
+            F.collect_list(F.when(block <= other, F.col("member"))).alias("low"),
+            F.collect_list(F.when(block > other, F.col("member"))).alias("high"),
+        )
+    )
+
+    host, guest = F.col("host"), F.col("guest")
+    faces_high = (F.col("low_block") < F.col("high_block")) & (F.col("at") < F.size("low"))
+    host_first, guest_first = host[member_id] < guest[member_id], guest[member_id] < host[member_id]
+    return (
+        tiles.select("*", F.posexplode(F.concat("low", "high")).alias("at", "host"))
+        .where(~host["is_visitor"])
+        .withColumn("guest", F.explode(F.when(faces_high, F.col("high")).otherwise(F.col("low"))))
+        .where(host_first | (guest["is_visitor"] & guest_first))
+        .select(
+            *group,
+            F.when(host_first, host).otherwise(guest).dropFields("is_visitor").alias("a"),
+            F.when(host_first, guest).otherwise(host).dropFields("is_visitor").alias("b"),
+        )
+    )

@@ -28,7 +28,7 @@ def regular_teammates(heartbeats: DataFrame) -> DataFrame:
         top_session=F.max(F.struct("largest_team", "session_id"))["session_id"],
         teams=F.count("*"),
     )
-    below_top = members.join(profiles, "player_id").where(F.col("session_id") != F.col("top_session"))
+    below_top = checkpoint(members.join(profiles, "player_id").where(F.col("session_id") != F.col("top_session")))
     candidates = checkpoint(
         pairs_within(below_top, _TEAM, "player_id")
         .groupBy("a", "b")

@@ -20,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build compiles several hundred classes; the default cache of 100 would never be hit.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The revenue stream remembers every purchase id, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -41,7 +45,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or _local_scratch().name)
     return Location(spark, context.getCheckpointDir())
@@ -79,6 +83,24 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def inline_if_few(rows: DataFrame, limit: int = 100_000) -> DataFrame:
+    """The same rows, as part of the plan if there are at most ``limit``.
+
+    Spark then knows their size before it plans a join: it broadcasts them without shuffling the
+    other side, or drops the join if there are none. More rows are left to an ordinary join.
+    """
+    head = rows.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
+        return rows
+    if head.num_rows == 0:
+        return empty_frame(rows.sparkSession, rows.schema)
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     """Runs independent jobs side by side, so that one's last tasks do not idle the cluster.
 

@@ -14,10 +14,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtrace.sources.logs import LOG_SCHEMAS
+from playtrace.sources.tables import StoredTable
 
 START = datetime(2025, 6, 1, 12)
 
@@ -144,3 +146,24 @@ def stopping_at(owner: type, method: str, when=lambda *args: True) -> Iterator[N
 
     with patch.object(owner, method, stop_or_call), pytest.raises(Exception, match="stopped on purpose"):
         yield
+
+
+@contextmanager
+def failing_inside_write(name: str) -> Iterator[None]:
+    """Has a task fail while the job in the block is writing the files of the named table."""
+    real = StoredTable._laid_out
+
+    def spoilt(table: StoredTable, rows: DataFrame) -> DataFrame:
+        rows = real(table, rows)
+        if table.spec.name != name:
+            return rows
+        victim = rows.schema[0]
+        fault = F.when(F.rand() >= 0, F.raise_error("failed on purpose")).cast(victim.dataType)
+        return rows.withColumn(victim.name, fault)
+
+    with patch.object(StoredTable, "_laid_out", spoilt), pytest.raises(Exception, match="failed on purpose"):
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

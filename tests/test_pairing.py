@@ -2,12 +2,15 @@ from itertools import combinations
 from math import dist
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playtrace import schemas
-from playtrace.operators.pairing import pairs_near, pairs_within
+from playtrace.operators.pairing import neighbouring_pairs, pairs_near, pairs_within
+from playtrace.queries import positions, positions_sql, quality, quality_sql
 from playtrace.schemas import DOUBLE, FLOAT, INT, TEXT
-from tests.rows import bag, frame
+from tests.rows import bag, deliver, frame, plan_of, sql_over
 
 
 def points_schema(axis_type):
@@ -34,11 +37,49 @@ def test_near_pairs_equal_brute_force_across_cell_borders(spark, radius):
     assert bag(pairs.select("a.id", "b.id")) == bag([*expected, (501, 502)])
 
 
-def test_float_differences_decide_at_the_radius(spark):
+@pytest.mark.parametrize("block_size", [1, 128])
+def test_float_differences_decide_at_the_radius(spark, block_size):
     points = frame(spark, points_schema(FLOAT), [("c", 1, -1e-7, 0.0, 0.0), ("c", 2, 50.0, 0.0, 0.0)])
-    assert bag(pairs_near(points, ["crowd"], "id", 50).select("distance")) == bag([(50.0,)])
+    assert bag(pairs_near(points, ["crowd"], "id", 50, block_size).select("distance")) == bag([(50.0,)])
 
 
 def test_radius_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
         pairs_near(frame(spark, points_schema(FLOAT), []), ["crowd"], "id", 0)
+
+
+@pytest.fixture(scope="module")
+def crowd():
+    random = Random(5)
+    return [("c", number, *(random.uniform(-100, 100) for _ in "xyz")) for number in range(6000)]
+
+
+@pytest.mark.parametrize("partitions", [8, 200])
+def test_a_crowds_pairs_are_spread_over_tasks(spark, crowd, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    pairs = pairs_within(frame(session, points_schema(FLOAT), crowd).select("crowd", "id"), ["crowd"], "id")
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000 * 5999 // 2
+    assert max(per_task) < sum(per_task) / 4
+    assert "Window" not in plan_of(pairs) and plan_of(pairs).count("Exchange hashpartitioning") == 1
+
+
+def test_most_pairs_of_a_scattered_crowd_are_never_compared(spark, crowd):
+    compared = neighbouring_pairs(frame(spark, points_schema(FLOAT), crowd), ["crowd"], "id", 50).count()
+    assert compared < 6000 * 5999 / 2 / 4
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (positions.encounter_definition_gap, positions_sql.ENCOUNTER_DEFINITION_GAP),
+        (positions.strict_encounter_windows, positions_sql.STRICT_ENCOUNTER_WINDOWS),
+        (quality.check_spawn_separation, quality_sql.CHECK_SPAWN_SEPARATION),
+    ],
+    ids=["all pairs", "close teams", "spawns"],
+)
+def test_festival_crowds_match_plain_self_joins(spark, sample_logs, tmp_path, query, statement):
+    festival = pq.read_table(sample_logs / "sf0.01" / "festival_heartbeats.parquet")
+    deliver(tmp_path, "player_heartbeats", festival.to_pylist())
+    assert bag(query(spark, str(tmp_path))) == bag(sql_over(tmp_path).sql(statement))
