@@ -2,21 +2,22 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playtrace.operators.analysis import analysis_report
-from playtrace.operators.heartbeats import nest_heartbeats
 from playtrace.plans import ingest
 from playtrace.plans.archive import archive_heartbeats, store_feed
 from playtrace.plans.audit import audit_warehouse
-from playtrace.plans.build import LAYERS, build_warehouse
+from playtrace.plans.build import LAYERS, MARTS, build_warehouse, rebuild_mart
 from playtrace.plans.refresh import run_incremental
+from playtrace.plans.scheduled import run_scheduled
 from playtrace.quality.rules import table_verdicts
-from playtrace.session import start_session
+from playtrace.queries.quality import check_freshness
+from playtrace.session import inline_if_few, start_session
 from playtrace.sources.documents import write_session_documents
 from playtrace.sources.logs import Logs
 from playtrace.sources.tables import PERIOD_DIGITS
@@ -24,7 +25,6 @@ from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.documents import stream_heartbeats, stream_staging
 from playtrace.streaming.marts import stream_player_activity, stream_weekly_revenue
 from playtrace.streaming.positions import stream_centroids, stream_encounters
-from playtrace.streaming.settled import settle_available
 
 # Each stream that follows a single log, and that log.
 _STREAMS = {
@@ -70,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", "replace raw and dimension tables with the logs", reads_logs=True)
     load.add_argument("--step", choices=["all", *ingest.LOAD_STEPS], default="all")
 
+    wire = command("import", "replace one source table with files that have the game servers' column names")
+    wire.add_argument("table", choices=ingest.WIRE_TABLES)
+    wire.add_argument("folder")
+
     land = command("land", "add a folder of session documents to the raw session table")
     land.add_argument("folder")
     land.add_argument("--json-lines", action="store_true", help="one document per line, not per file")
@@ -79,8 +83,10 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command("build", "rebuild a layer and all that depends on it")
     build.add_argument("--layer", choices=LAYERS, default="all")
-    command("refresh", "fold new documents and facts into the incremental tables")
-    audit = command("audit", "run every quality rule; the exit status is 1 if any fails")
+    command("rebuild", "replace one mart, all at once or not at all").add_argument("mart", choices=MARTS)
+    command("refresh", "fold new stored documents and facts into the staging tables and daily activity")
+    run = command("run", "take in new files and update all tables; status 1 if purchases are stale", reads_logs=True)
+    audit = command("audit", "run every quality rule; the exit status is 1 if any fails", reads_logs=True)
 
     report = command("report", "answer the standing business questions from the marts")
     report.add_argument("day", type=date.fromisoformat)
@@ -101,14 +107,18 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="run for good at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
 
-    settle = command("settle", "append the centroids and encounters that are now final", reads_logs=True)
-    settle.add_argument("--files-per-batch", type=int)
+    command("compact", "merge the folders that the streams have appended")
+
+    freshness = commands.add_parser("freshness", help="say how old each log is; status 1 if any is over two days")
+    freshness.add_argument("logs")
+    for timed in (run, freshness):
+        timed.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="by default the clock")
 
     query = commands.add_parser("query", help="run a ready-made query on a folder of logs")
     query.add_argument("name", type=_ready_made_query, help="such as engagement.retention_cohorts")
     query.add_argument("logs")
 
-    for reporting in (append, audit, report, sql, query):
+    for reporting in (append, audit, report, sql, query, freshness):
         _add_output_options(reporting)
     return parser
 
@@ -135,12 +145,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "query":
         show(args.name(spark, args.logs))
         return 0
+    if args.command == "freshness":
+        ages = inline_if_few(check_freshness(spark, args.logs, args.now))
+        show(ages)
+        return 0 if ages.where("status = 'error'").isEmpty() else 1
 
     warehouse = Warehouse(spark, args.warehouse, args.period)
     logs = Logs(spark, args.logs) if "logs" in args else None
     match args.command:
         case "load":
             ingest.load_sources(warehouse, logs, args.step)
+        case "import":
+            ingest.import_wire_files(warehouse, args.table, args.folder)
         case "land":
             ingest.land_session_documents(warehouse, args.folder, json_lines=args.json_lines)
         case "catalog":
@@ -149,10 +165,16 @@ def main(argv: Sequence[str] | None = None) -> int:
             show(ingest.append_transaction_batches(warehouse, logs.inbox()))
         case "build":
             build_warehouse(warehouse, args.layer)
+        case "rebuild":
+            rebuild_mart(warehouse, args.mart)
+        case "run":
+            purchases = run_scheduled(warehouse, logs, args.now)
+            print(f"purchase freshness: {purchases.status} (newest at {purchases.newest_time})")
+            return 1 if purchases.status == "error" else 0
         case "refresh":
             run_incremental(warehouse)
         case "audit":
-            passed = audit_warehouse(warehouse)
+            passed = audit_warehouse(warehouse, logs)
             show(table_verdicts(warehouse.read("rule_results")).orderBy("table_name"))
             return 0 if passed else 1
         case "report":
@@ -160,12 +182,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         case "sql":
             show(warehouse.sql(args.query))
         case "export":
-            write_session_documents(nest_heartbeats(logs.heartbeats()), args.folder)
+            write_session_documents(logs.heartbeats(), args.folder)
         case "archive":
             store_feed(warehouse, logs)
             archive_heartbeats(warehouse, args.first_kept_month)
         case "stream":
             _start_stream(warehouse, logs, args).awaitTermination()
-        case "settle":
-            settle_available(warehouse, logs.stream("player_heartbeats", args.files_per_batch))
+        case "compact":
+            warehouse.compact_live_tables()
     return 0

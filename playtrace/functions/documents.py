@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from playtrace.functions.times import parse_time
 from playtrace.schemas import DOCUMENT_ENVELOPE, DOCUMENT_HEARTBEAT, columns
@@ -17,17 +17,21 @@ _STRICT_JSON = {
 def parse_object(text: Column, schema: StructType) -> Column:
     """The text as a struct; null unless it is exactly one JSON object that fits the schema.
 
-    ``from_json`` alone returns the fields before a cut and ignores whatever follows the object.
-    So the text is parsed inside a wrapper whose last field is reached only if the text is whole.
+    ``from_json`` alone returns the fields before a cut and ignores whatever follows the object. So
+    the text is parsed as the middle of an array of three, between two seals that hold its own hash.
+    A text that ends early or goes on would have to contain that hash to pass.
     """
-    wrapper = columns(body=schema, end_of_wrapper=BooleanType(), unparsed=StringType())
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"end_of_wrapper":true}'))
+    wrapper = columns(parts=ArrayType(columns(schema, _seal=StringType())), unparsed=StringType())
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"parts":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+
+    def is_whole(parsed: Column) -> Column:
+        first, last = (F.get(parsed["parts"], at)["_seal"] for at in (0, 2))
+        return parsed["unparsed"].isNull() & (F.size(parsed["parts"]) == 3) & (first == seal) & (last == first)
+
     # Testing the result inside an array keeps the optimizer from parsing once per use.
-    whole = F.filter(
-        F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)),
-        lambda parsed: parsed["end_of_wrapper"] & parsed["unparsed"].isNull(),
-    )
-    return F.get(whole, 0)["body"]
+    whole = F.filter(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)), is_whole)
+    return F.get(whole, 0)["parts"][1]
 
 
 def raw_envelope(text: Column) -> Column:
@@ -35,11 +39,6 @@ def raw_envelope(text: Column) -> Column:
     return parse_object(text, DOCUMENT_ENVELOPE)
 
 
-def is_well_formed(text: Column) -> Column:
-    """Whether the text is one complete JSON object."""
-    return raw_envelope(text).isNotNull()
-
-
 def envelope_id(envelope: Column) -> Column:
     """The session id of an envelope in the current or the old spelling."""
     return F.coalesce(envelope["sessionId"], envelope["session_id"])
@@ -56,12 +55,13 @@ def envelope_end(envelope: Column) -> Column:
 
 
 def heartbeat_array(text: Column) -> Column:
-    """A document's heartbeats with every value as text; null if it has none or is malformed.
+    """A document's heartbeats with every value as text; empty if it has none, and null if it is malformed.
 
-    One element that is not an object fails the whole array. Only such documents take the slower
-    way, element by element.
+    A sound document is parsed once. One element that is not an object fails the whole array, and
+    only such documents take the slower way, element by element.
     """
     at_once = parse_object(text, columns(heartbeats=ArrayType(DOCUMENT_HEARTBEAT)))["heartbeats"]
     elements = parse_object(text, columns(heartbeats=ArrayType(StringType())))["heartbeats"]
     one_by_one = F.transform(elements, lambda element: F.from_json(element, DOCUMENT_HEARTBEAT))
-    return F.coalesce(at_once, one_by_one)
+    none = F.when(raw_envelope(text).isNotNull(), F.array().cast(ArrayType(DOCUMENT_HEARTBEAT)))
+    return F.coalesce(at_once, one_by_one, none)

@@ -14,8 +14,6 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DATE_TEXT = rf"\A{_DATE}\z"
 _TIME_TEXT = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d{{1,6}})?(?:Z|[+-]\d\d:\d\d)?\z"
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def parse_time(text: Column) -> Column:
     """ISO-8601 text as a UTC time; no zone means UTC and anything unreadable is null."""
@@ -68,15 +66,9 @@ def time_slice(time: Column, width_seconds: int) -> Column:
     return F.floor(whole_seconds(time) / width_seconds)
 
 
-def to_instant(time: Column) -> Column:
-    """A time as Spark's zoned timestamp, the only type that can carry a watermark."""
-    since_epoch = (time - time_literal(_EPOCH)).cast("decimal(20,6)")
-    return F.timestamp_seconds(since_epoch)
-
-
-def from_instant(instant: Column) -> Column:
-    """The inverse of ``to_instant``."""
-    return time_literal(_EPOCH) + F.unix_micros(instant) * F.expr("interval 1 microsecond")
+def slice_start(time: Column, width_seconds: int) -> Column:
+    """The time at which that slice begins."""
+    return time_literal(datetime.min) + time_slice(time, width_seconds) * seconds(width_seconds)
 
 
 def day_of(column: str) -> Column:

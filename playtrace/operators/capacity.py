@@ -1,10 +1,12 @@
-"""Figures for sizing the pipeline: how much telemetry arrives, and how late."""
+"""Figures for sizing the servers and the pipeline: how many play at once, how much arrives, and how late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.functions.numbers import ratio
-from playtrace.functions.times import day_of, month_of, seconds
+from playtrace.functions.times import day_of, month_of, seconds, slice_start
+from playtrace.operators.heartbeats import HEARTBEAT_INTERVAL_SECONDS
+from playtrace.session import checkpoint
 
 TARGET_PLAYERS = 1_000_000
 DELAY_LIMITS = {"within_minute": 60, "within_ten_minutes": 600, "within_hour": 3_600, "within_day": 86_400}
@@ -36,3 +38,48 @@ def feed_lateness_daily(feed: DataFrame) -> DataFrame:
     ]
     days = feed.groupBy(day_of("received_at").alias("received_date"))
     return days.agg(F.count("*").alias("heartbeats"), *punctual)
+
+
+def peak_concurrency_daily(heartbeats: DataFrame, interval_seconds: int = HEARTBEAT_INTERVAL_SECONDS) -> DataFrame:
+    """Per day: the players who were online, the most at one instant, and the first such instant.
+
+    A heartbeat shows its player online for one interval, the end excluded. The clock is cut into
+    slices of that width, so all that happens in a slice follows from its own heartbeats and those
+    of the slice before. Each slice is swept on its own, and no player's or day's rows are ever
+    sorted together.
+    """
+    if 86_400 % interval_seconds:
+        raise ValueError("the interval must divide a day")
+    time, interval, spills_over = F.col("event_datetime"), seconds(interval_seconds), F.col("spills_over")
+    own_slice = slice_start(time, interval_seconds)
+    presence = checkpoint(
+        heartbeats.select("player_id", time, F.explode(F.lit([False, True])).alias("spills_over"))
+        .dropna()
+        .where(~spills_over | (time > own_slice))
+        .groupBy("player_id", F.when(spills_over, own_slice + interval).otherwise(own_slice).alias("slice"))
+        .agg(
+            F.max(F.when(spills_over, time + interval)).alias("leaves"),
+            F.min(F.when(~spills_over, time)).alias("joins"),
+        )
+        .withColumn("calendar_date", day_of("slice"))
+    )
+
+    def step(instant: str, players: int, happens: Column) -> Column:
+        return F.struct(F.when(happens, F.col(instant)).alias("instant"), F.lit(players).alias("players"))
+
+    has_break = F.coalesce(F.col("leaves") < F.col("joins"), F.lit(True))
+    steps = step("slice", 1, F.isnotnull("leaves")), step("leaves", -1, has_break), step("joins", 1, has_break)
+    peaks = (
+        presence.select("calendar_date", "slice", F.inline(F.array(*steps)))
+        .dropna()
+        .groupBy("calendar_date", "slice", "instant")
+        .agg(F.sum("players").alias("players"))
+        .withColumn("online", F.sum("players").over(Window.partitionBy("slice").orderBy("instant")))
+        .groupBy("calendar_date")
+        .agg(
+            F.max("online").alias("peak_players"),
+            F.min(F.struct(-F.col("online"), "instant"))["instant"].alias("peak_time"),
+        )
+    )
+    online = presence.groupBy("calendar_date").agg(F.count_distinct("player_id").alias("online_players"))
+    return online.join(peaks, "calendar_date")

@@ -1,25 +1,12 @@
-"""From session documents to heartbeats, team centroids and session facts, and back."""
+"""From session documents to heartbeats, team centroids and session facts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.functions.documents import (
-    envelope_end,
-    envelope_start,
-    heartbeat_array,
-    is_well_formed,
-    raw_envelope,
-)
-from playtrace.functions.geometry import (
-    CENTROID,
-    GRID_MAX,
-    GRID_MIN,
-    POSITION,
-    off_grid,
-    snap_to_grid,
-)
-from playtrace.functions.numbers import parse_float
-from playtrace.functions.times import day_of, format_time, parse_time
+from playtrace.functions.documents import envelope_end, envelope_start, heartbeat_array, raw_envelope
+from playtrace.functions.geometry import AXES, CENTROID, GRID_MAX, GRID_MIN, POSITION, off_grid, snap_to_grid
+from playtrace.functions.numbers import parse_float, ratio
+from playtrace.functions.times import parse_time
 from playtrace.operators.keys import per_key
 from playtrace.operators.players import enrich_country, session_scores
 from playtrace.session import checkpoint
@@ -27,9 +14,6 @@ from playtrace.session import checkpoint
 HEARTBEAT_INTERVAL_SECONDS = 30
 TEAM_TICK = ("session_id", "team_id", "event_datetime")
 
-# About 50 MB of JSON: far above any real session-day, and still safe to hold in one row.
-HEARTBEATS_PER_DOCUMENT = 250_000
-
 
 def flatten_heartbeats(documents: DataFrame, *carried: Column | str) -> DataFrame:
     """One typed row per heartbeat in the documents' ``raw_response``, repeats included.
@@ -41,7 +25,24 @@ def flatten_heartbeats(documents: DataFrame, *carried: Column | str) -> DataFram
     per_document = documents.select("raw_response", *carried)
     carried_names = per_document.columns[1:]
     elements = per_document.select(F.inline(heartbeat_array(F.col("raw_response"))), *carried_names)
-    return elements.select(
+    return elements.select(*_typed_heartbeat(), *carried_names)
+
+
+def unpack_documents(documents: DataFrame, *carried: Column | str) -> DataFrame:
+    """``flatten_heartbeats``, and in the same pass a row for each document that is not whole JSON.
+
+    Such a row ``is_malformed`` and has the document's ``malformed_text``.
+    """
+    text, is_malformed = F.col("raw_response"), F.isnull("elements")
+    parsed = documents.select(heartbeat_array(text).alias("elements"), text, *carried)
+    carried_names = ["is_malformed", "malformed_text", *parsed.columns[2:]]
+    flagged = parsed.withColumns({"is_malformed": is_malformed, "malformed_text": F.when(is_malformed, text)})
+    elements = flagged.select(F.inline(F.coalesce("elements", F.array(F.lit(None)))), *carried_names)
+    return elements.select(*_typed_heartbeat(), *carried_names)
+
+
+def _typed_heartbeat() -> list[Column]:
+    return [
         F.col("sessionId").alias("session_id"),
         F.col("playerId").alias("player_id"),
         F.col("teamId").alias("team_id"),
@@ -49,13 +50,7 @@ def flatten_heartbeats(documents: DataFrame, *carried: Column | str) -> DataFram
         parse_float(F.col("positionX")).alias("position_x"),
         parse_float(F.col("positionY")).alias("position_y"),
         parse_float(F.col("positionZ")).alias("position_z"),
-        *carried_names,
-    )
-
-
-def malformed_documents(documents: DataFrame) -> DataFrame:
-    """The documents that ``flatten_heartbeats`` passes over because they are not whole JSON."""
-    return documents.where(~is_well_formed(F.col("raw_response")))
+    ]
 
 
 def describe_documents(documents: DataFrame) -> DataFrame:
@@ -79,6 +74,22 @@ def team_centroids(heartbeats: DataFrame) -> DataFrame:
     return heartbeats.groupBy(*TEAM_TICK).agg(*means)
 
 
+def centroid_sums(heartbeats: DataFrame) -> DataFrame:
+    """The counts and sums behind ``team_centroids``, which can be added up across batches."""
+    return heartbeats.groupBy(*TEAM_TICK).agg(
+        F.count("*").alias("heartbeat_count"),
+        *(F.sum(position).alias(f"sum_{axis}") for axis, position in zip(AXES, POSITION)),
+        *(F.count(position).alias(f"count_{axis}") for axis, position in zip(AXES, POSITION)),
+    )
+
+
+def with_centroid_means(sums: DataFrame) -> DataFrame:
+    """Adds the centroid to rows of ``centroid_sums``."""
+    return sums.withColumns(
+        {mean: ratio(f"sum_{axis}", f"count_{axis}").cast("float") for axis, mean in zip(AXES, CENTROID)}
+    )
+
+
 def clamp_positions(heartbeats: DataFrame, low: float = GRID_MIN, high: float = GRID_MAX) -> DataFrame:
     """Clips positions to the grid at three decimals, and flags the rows that lay outside it."""
     snapped = {axis: snap_to_grid(axis, low, high) for axis in POSITION}
@@ -115,59 +126,3 @@ def session_facts(
     return enrich_country(facts, players).select(
         *key, "event_datetime", "country", "event_length_seconds", "kills", "deaths"
     )
-
-
-def nest_heartbeats(
-    heartbeats: DataFrame, heartbeats_per_document: int = HEARTBEATS_PER_DOCUMENT
-) -> DataFrame:
-    """One session document per session and ``session_date``: the inverse of flattening.
-
-    Rows without a session or a time belong to no document. A session-day too large for one row
-    is dealt out over several documents of about ``heartbeats_per_document``, as if its server had
-    uploaded it in parts.
-    """
-    key = ["session_id", "session_date"]
-    dated = heartbeats.dropna(subset=["session_id", "event_datetime"]).withColumn(
-        "session_date", day_of("event_datetime")
-    )
-    parts = F.ceil(F.count("*") / heartbeats_per_document)
-    oversized = per_key(dated, key, parts=parts).where(F.col("parts") > 1)
-    beats = dated.select(
-        *key, F.struct("event_datetime", "player_id", "team_id", *POSITION).alias("beat")
-    )
-    if oversized.isEmpty():
-        dealt = beats.withColumn("part", F.lit(0))
-    else:
-        dealt = _deal_out(beats, oversized, key)
-
-    def as_json_object(beat: Column) -> Column:
-        return F.struct(
-            format_time(beat["event_datetime"]).alias("timestamp"),
-            beat["player_id"].alias("playerId"),
-            F.col("session_id").alias("sessionId"),
-            beat["team_id"].alias("teamId"),
-            beat["position_x"].alias("positionX"),
-            beat["position_y"].alias("positionY"),
-            beat["position_z"].alias("positionZ"),
-        )
-
-    nested = dealt.groupBy(*key, "part").agg(
-        format_time(F.min("beat.event_datetime")).alias("startTime"),
-        format_time(F.max("beat.event_datetime")).alias("endTime"),
-        F.transform(F.sort_array(F.collect_list("beat")), as_json_object).alias("heartbeats"),
-    )
-    return nested.select(
-        F.col("session_id").alias("sessionId"), "startTime", "endTime", "heartbeats", "session_date"
-    )
-
-
-def _deal_out(beats: DataFrame, oversized: DataFrame, key: list[str]) -> DataFrame:
-    """Gives each beat a ``part``. Exact copies are numbered, so that they are spread as well."""
-    copies = beats.groupBy(*key, "beat").count().join(oversized, key, "left")
-    # Counting in two steps keeps each generated array short, however many copies there are.
-    step, first = 10_000, F.col("first_copy")
-    numbered = copies.withColumn(
-        "first_copy", F.explode(F.sequence(F.lit(1), "count", F.lit(step)))
-    ).withColumn("copy", F.explode(F.sequence(first, F.least(first + step - 1, "count"))))
-    part = F.pmod(F.xxhash64("beat", "copy"), F.coalesce("parts", F.lit(1)))
-    return numbered.select(*key, "beat", part.alias("part"))

@@ -2,24 +2,59 @@
 
 A null in a grouping column is a value of its own, and repeated or negative rows are summed as they
 are: the marts account for every source row, and the quality rules report what is wrong with them.
+
+The four marts of session facts also take the facts' ``play_days``, so a job that needs several of
+them reads and parses the facts once.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.functions.numbers import from_cents, ratio, rounded_ratio, to_cents
 from playtrace.functions.times import day_of, month_of, week_of
 from playtrace.operators.encounters import TEAM_PAIR, window_seconds
 
+# How each column of ``play_days`` combines over several rows.
+_COMBINED = {
+    "total_play_time_seconds": F.sum,
+    "sessions_count": F.sum,
+    "total_kills": F.sum,
+    "total_deaths": F.sum,
+    "first_played": F.min,
+    "last_played": F.max,
+}
+
+
+def _combined(*names: str) -> list[Column]:
+    return [_COMBINED[name](name).alias(name) for name in names]
+
+
+def _as_play_days(facts: DataFrame) -> DataFrame:
+    """Each session fact as a play day of one session; rows of ``play_days`` as they are."""
+    if "sessions_count" in facts.columns:
+        return facts
+    return facts.select(
+        "player_id",
+        day_of("event_datetime").alias("calendar_date"),
+        "country",
+        F.col("event_length_seconds").alias("total_play_time_seconds"),
+        F.lit(1).alias("sessions_count"),
+        F.col("kills").alias("total_kills"),
+        F.col("deaths").alias("total_deaths"),
+        F.col("event_datetime").alias("first_played"),
+        F.col("event_datetime").alias("last_played"),
+    )
+
+
+def play_days(facts: DataFrame) -> DataFrame:
+    """Session facts summed per player, day and country: the finest grain that any mart needs."""
+    return _as_play_days(facts).groupBy("player_id", "calendar_date", "country").agg(*_combined(*_COMBINED))
+
 
 def player_activity_daily(facts: DataFrame) -> DataFrame:
     """Play time, sessions and score per player and day. A session counts on the day it ended."""
-    totals = facts.groupBy("player_id", day_of("event_datetime").alias("calendar_date")).agg(
-        F.sum("event_length_seconds").alias("total_play_time_seconds"),
-        F.count("*").alias("sessions_count"),
-        F.sum("kills").alias("total_kills"),
-        F.sum("deaths").alias("total_deaths"),
-    )
+    sums = _combined("total_play_time_seconds", "sessions_count", "total_kills", "total_deaths")
+    totals = _as_play_days(facts).groupBy("player_id", "calendar_date").agg(*sums)
     return with_daily_ratio(totals)
 
 
@@ -30,12 +65,8 @@ def with_daily_ratio(totals: DataFrame) -> DataFrame:
 
 def player_stats_lifetime(facts: DataFrame) -> DataFrame:
     """Lifetime score and first and last play, per player and the country they played from."""
-    totals = facts.groupBy("country", "player_id").agg(
-        F.sum("kills").alias("total_kills"),
-        F.sum("deaths").alias("total_deaths"),
-        F.min("event_datetime").alias("first_played"),
-        F.max("event_datetime").alias("last_played"),
-    )
+    sums = _combined("total_kills", "total_deaths", "first_played", "last_played")
+    totals = _as_play_days(facts).groupBy("country", "player_id").agg(*sums)
     return totals.select(
         "country",
         "player_id",
@@ -53,14 +84,15 @@ def player_consecutive_days_monthly(facts: DataFrame) -> DataFrame:
     Runs end with the month but not with a change of country; each country is credited with its own
     days of the run. US, FR, US on successive days gives US 2 and FR 1.
     """
-    play_days = (
-        facts.select("player_id", day_of("event_datetime").alias("day"), "country")
+    days = (
+        _as_play_days(facts)
+        .select("player_id", F.col("calendar_date").alias("day"), "country")
         .distinct()
         .withColumn("year_month", month_of("day"))
     )
     in_month = Window.partitionBy("player_id", "year_month").orderBy("day")
     # Along a run the date and its rank rise together, so their difference names the run.
-    runs = play_days.withColumn("run", F.unix_date("day") - F.dense_rank().over(in_month))
+    runs = days.withColumn("run", F.unix_date("day") - F.dense_rank().over(in_month))
     key = ["player_id", "year_month", "country"]
     return (
         runs.groupBy(*key, "run")
@@ -82,10 +114,8 @@ def _total_by_home_country(amounts: DataFrame, period: str, players: DataFrame)
 
 def country_monthly_playtime(facts: DataFrame, players: DataFrame) -> DataFrame:
     """Play time per month and home country. Unregistered players drop out."""
-    played = facts.select(
-        "player_id",
-        month_of("event_datetime").alias("year_month"),
-        F.col("event_length_seconds").alias("amount"),
+    played = _as_play_days(facts).select(
+        "player_id", month_of("calendar_date").alias("year_month"), F.col("total_play_time_seconds").alias("amount")
     )
     totals = _total_by_home_country(played, "year_month", players)
     return totals.withColumnRenamed("amount", "total_play_time_seconds")

@@ -2,22 +2,25 @@
 
 from datetime import date
 
-from playtrace.plans.refresh import new_arrivals
 from playtrace.session import empty_frame
-from playtrace.sources.logs import Logs
+from playtrace.sources.deliveries import new_log_files
+from playtrace.sources.logs import Logs, read_log_files
 from playtrace.sources.tables import UNDATED
 from playtrace.sources.warehouse import Warehouse
 
 
 def store_feed(warehouse: Warehouse, logs: Logs) -> None:
-    """Adds what the live feed has received since the last call to ``player_heartbeats``.
+    """Adds the live feed's new files to ``player_heartbeats``, whatever their rows' stamps.
 
-    Rows that were stored before are not taken again, so archived ones do not come back.
+    Files that were stored before are not taken again, so archived rows do not come back.
     """
     current = warehouse["player_heartbeats"]
-    with new_arrivals(logs, "player_heartbeats", current) as received:
-        if received is not None:
-            current.upsert(received, ["event_datetime", "received_at"])
+    current.recover()
+    delivery = new_log_files(current, logs.path("player_heartbeats"))
+    if delivery.paths():
+        received = read_log_files(warehouse.spark, "player_heartbeats", delivery.paths())
+        periods = current.periods_of(received) if current.exists() else []
+        current.rewrite(periods, current.read(periods).unionByName(received), delivery.receipt(current))
 
 
 def archive_heartbeats(warehouse: Warehouse, first_kept_month: date) -> None:
@@ -28,7 +31,7 @@ def archive_heartbeats(warehouse: Warehouse, first_kept_month: date) -> None:
     """
     current, archive = warehouse["player_heartbeats"], warehouse["archived_heartbeats"]
     current.recover()
-    for batch in archive.batches()[-1:]:
+    for batch in archive.changes()[-1:]:
         if not current.has_applied(batch):
             copied = archive.read_batch(batch)
             periods = current.periods_of(copied)

@@ -8,14 +8,13 @@ from playtrace.sources.warehouse import Warehouse
 TESTED_LOGS = ("event_session", "fact_session", "event_transaction", "dim_players")
 
 
-def audit_warehouse(warehouse: Warehouse, logs: Logs | None = None) -> bool:
+def audit_warehouse(warehouse: Warehouse, logs: Logs) -> bool:
     """Runs every declared rule, writes ``rule_results``, and returns whether all of them passed.
 
-    Sources are tested as delivered in ``logs``, or else as loaded into the warehouse, where an
-    unreadable time has become a null. No tested table is changed.
+    Sources are tested as delivered in the logs, because in the warehouse's copies an unreadable
+    time has become a null. No tested table is changed.
     """
-    read_source = warehouse.read if logs is None else logs.as_delivered
-    tables = {name: read_source(name) for name in (*TESTED_LOGS, "dim_products")}
+    tables = {name: logs.as_delivered(name) for name in (*TESTED_LOGS, "dim_products")}
     tables |= {name: warehouse.read(name) for name in (*STAGE_TABLES, *MARTS)}
     results = warehouse["rule_results"]
     results.replace(suite_results(tables))

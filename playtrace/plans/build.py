@@ -8,43 +8,54 @@
     fact_session + dim_players      -> country_monthly_playtime
     event_transaction + dim_players -> country_weekly_revenue
 
-Every table is replaced from its stored inputs, so a stopped build is simply run again. The build
-notes how far its sources had arrived, and the incremental run carries on from there.
+A table keeps its old rows until its new ones are complete, so a stopped build is simply run again.
+Each write is named after the state of its stored inputs, and the incremental run carries on from
+there. Every source is read once.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrace import schemas
 from playtrace.functions.times import day_of, load_time
 from playtrace.operators import marts
 from playtrace.operators.encounters import encounter_windows
-from playtrace.operators.heartbeats import flatten_heartbeats, malformed_documents, team_centroids
-from playtrace.session import run_together
-from playtrace.sources.logs import Logs, newest_arrival
+from playtrace.operators.heartbeats import team_centroids, unpack_documents
+from playtrace.session import materialized, run_together
+from playtrace.sources.logs import Logs
 from playtrace.sources.warehouse import Warehouse
 
 STAGE_TABLES = ("event_heartbeat", "stage_centroids", "stage_encounters")
 ENCOUNTER_MARTS = ("encounter_summary_daily", "session_close_encounters_daily")
 
-# The marts that rest on source tables alone: each one's operator and the sources it takes.
-PLAYER_MARTS = {
+# Each mart's operator and the tables that it takes.
+MARTS = {
+    "encounter_summary_daily": (marts.encounter_summary_daily, "stage_encounters"),
+    "session_close_encounters_daily": (marts.session_close_encounters_daily, "encounter_summary_daily"),
     "player_activity_daily": (marts.player_activity_daily, "fact_session"),
     "player_stats_lifetime": (marts.player_stats_lifetime, "fact_session"),
     "player_consecutive_days_monthly": (marts.player_consecutive_days_monthly, "fact_session"),
     "country_monthly_playtime": (marts.country_monthly_playtime, "fact_session", "dim_players"),
     "country_weekly_revenue": (marts.country_weekly_revenue, "event_transaction", "dim_players"),
 }
-MARTS = (*ENCOUNTER_MARTS, *PLAYER_MARTS)
+FACT_MARTS = tuple(name for name, definition in MARTS.items() if "fact_session" in definition)
 LAYERS = ("all", "stage", "mart")
 
 
-def heartbeat_rows(documents: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The rows of ``event_heartbeat`` for some documents. Each remembers its document."""
-    origin = [F.col("session_id").alias("document_id"), day_of("created_at").alias("document_date")]
-    return flatten_heartbeats(documents, *origin).withColumn("created_at", load_time(now))
+@contextmanager
+def unpacked(documents: DataFrame, now: datetime | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows of ``event_heartbeat`` and of ``malformed_documents``, from one pass over the texts."""
+    origin = F.col("session_id").alias("document_id"), F.col("created_at").alias("uploaded_at")
+    with materialized(unpack_documents(documents, *origin)) as rows:
+        stamps = day_of("uploaded_at").alias("document_date"), load_time(now).alias("created_at")
+        heartbeats = rows.where("NOT is_malformed").select(*schemas.HEARTBEATS.names, "document_id", *stamps)
+        malformed = rows.where("is_malformed").select("document_id", "malformed_text", "uploaded_at")
+        yield heartbeats, malformed.toDF(*schemas.DOCUMENTS.names)
 
 
 def centroid_rows(heartbeats: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -52,62 +63,76 @@ def centroid_rows(heartbeats: DataFrame, now: datetime | None = None) -> DataFra
     return team_centroids(heartbeats).withColumn("created_at", load_time(now))
 
 
-def build_heartbeats(warehouse: Warehouse, documents: DataFrame, now: datetime | None = None) -> None:
-    """Writes ``event_heartbeat``, and sets the documents it cannot use aside."""
-    run_together(
-        warehouse.spark,
-        lambda: warehouse["event_heartbeat"].replace(heartbeat_rows(documents, now)),
-        lambda: warehouse["malformed_documents"].replace(malformed_documents(documents)),
-    )
+def build_heartbeats(warehouse: Warehouse, documents: DataFrame | None = None, now: datetime | None = None) -> None:
+    """Writes ``event_heartbeat`` from the stored or the given documents, and sets the unusable ones aside."""
+    change = None
+    if documents is None:
+        documents, change = warehouse.read("event_session"), warehouse.position("event_session")
+    with unpacked(documents, now) as (heartbeats, malformed):
+        warehouse["malformed_documents"].replace(malformed)
+        warehouse["event_heartbeat"].replace(heartbeats, change)
 
 
-def build_staging(warehouse: Warehouse, documents: DataFrame, now: datetime | None = None) -> None:
+def build_centroids(warehouse: Warehouse, now: datetime | None = None) -> None:
+    centroids = centroid_rows(warehouse.read("event_heartbeat"), now)
+    warehouse["stage_centroids"].replace(centroids, warehouse.position("event_heartbeat"))
+
+
+def build_encounters(warehouse: Warehouse) -> None:
+    """Needs current centroids. Its progress is counted in heartbeats, since those say what a refresh must redo."""
+    windows = encounter_windows(warehouse.read("stage_centroids"))
+    warehouse["stage_encounters"].replace(windows, warehouse.position("event_heartbeat"))
+
+
+def build_staging(warehouse: Warehouse, documents: DataFrame | None = None, now: datetime | None = None) -> None:
     """Writes heartbeats, centroids and encounters, each from the stored table before it."""
     build_heartbeats(warehouse, documents, now)
-    warehouse["stage_centroids"].replace(centroid_rows(warehouse.read("event_heartbeat"), now))
-    warehouse["stage_encounters"].replace(encounter_windows(warehouse.read("stage_centroids")))
+    build_centroids(warehouse, now)
+    build_encounters(warehouse)
 
 
-def build_encounter_marts(warehouse: Warehouse) -> None:
-    """Writes the two marts that rest on the stored encounters."""
-    summary = warehouse["encounter_summary_daily"]
-    summary.replace(marts.encounter_summary_daily(warehouse.read("stage_encounters")))
-    per_session = marts.session_close_encounters_daily(summary.read())
-    warehouse["session_close_encounters_daily"].replace(per_session)
+def rebuild_mart(warehouse: Warehouse, name: str, **given: DataFrame) -> None:
+    """Replaces one mart. Readers get all the old rows or all the new ones, also if the write fails.
 
+    Rows that are ``given`` under a table's name are used in place of that table.
+    """
+    if name not in MARTS:
+        raise ValueError(f"unknown mart {name!r}; choose from {', '.join(MARTS)}")
+    _replace_mart(warehouse, name, given, follows_warehouse=not given)
 
-def build_player_mart(warehouse: Warehouse, name: str, sources: Logs | Warehouse) -> None:
-    """Writes one of ``PLAYER_MARTS``."""
-    operator, *input_names = PLAYER_MARTS[name]
-    inputs = [sources.read(source) for source in input_names]
-    warehouse[name].replace(operator(*inputs))
-    if name == "player_activity_daily":
-        warehouse[name].record_arrival(newest_arrival("fact_session", *inputs))
+
+def _replace_mart(warehouse: Warehouse, name: str, given: dict[str, DataFrame], *, follows_warehouse: bool) -> None:
+    operator, *sources = MARTS[name]
+    rows = operator(*(given[source] if source in given else warehouse.read(source) for source in sources))
+    warehouse[name].replace(rows, warehouse.position(*sources) if follows_warehouse else None)
 
 
 def build_warehouse(
-    warehouse: Warehouse,
-    layer: str = "all",
-    sources: Logs | Warehouse | None = None,
-    now: datetime | None = None,
+    warehouse: Warehouse, layer: str = "all", sources: Logs | None = None, now: datetime | None = None
 ) -> None:
     """Rebuilds the ``stage`` layer, the ``mart`` layer or ``all``, and whatever depends on it.
 
-    Sources are the warehouse's own raw and dimension tables unless others are given; they are
-    never changed. Tables that do not depend on each other are built side by side.
+    Sources are the warehouse's own raw and dimension tables unless logs are given; they are never
+    changed. Tables that do not depend on each other are built side by side.
     """
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
-    sources = sources or warehouse
+    read = (sources or warehouse).read
+    replace_mart = partial(_replace_mart, warehouse, follows_warehouse=sources is None)
 
     def build_encounter_chain() -> None:
         if layer != "mart":
-            documents = sources.read("event_session")
-            build_staging(warehouse, documents, now)
-            warehouse["stage_encounters"].record_arrival(newest_arrival("event_session", documents))
-        build_encounter_marts(warehouse)
-
-    jobs = [build_encounter_chain]
-    if layer != "stage":
-        jobs += [partial(build_player_mart, warehouse, name, sources) for name in PLAYER_MARTS]
-    run_together(warehouse.spark, *jobs)
+            build_staging(warehouse, sources and sources.documents(), now)
+        for name in ENCOUNTER_MARTS:
+            rebuild_mart(warehouse, name)
+
+    def build_fact_marts() -> None:
+        with materialized(marts.play_days(read("fact_session"))) as days:
+            given = {"fact_session": days, "dim_players": read("dim_players")}
+            run_together(warehouse.spark, *(partial(replace_mart, name, given) for name in FACT_MARTS))
+
+    def build_revenue() -> None:
+        replace_mart("country_weekly_revenue", {name: read(name) for name in ("event_transaction", "dim_players")})
+
+    other_marts = [] if layer == "stage" else [build_fact_marts, build_revenue]
+    run_together(warehouse.spark, build_encounter_chain, *other_marts)

@@ -16,8 +16,9 @@ from playtrace.operators.keys import per_key, with_keys
 from playtrace.schemas import DATE, FLAG, LONG, TEXT
 from playtrace.session import literal_frame, materialized, run_together
 from playtrace.sources.catalog import read_product_catalog
+from playtrace.sources.deliveries import Delivery, all_files, new_files, new_log_files
 from playtrace.sources.documents import read_document_files
-from playtrace.sources.logs import LOG_SCHEMAS, Logs, with_parsed_times
+from playtrace.sources.logs import Logs, read_log_files
 from playtrace.sources.tables import BatchLog, KeyViolationError, TableSpec
 from playtrace.sources.warehouse import Warehouse
 
@@ -29,6 +30,8 @@ LOAD_STEPS = {
     "transactions": ("event_transaction",),
 }
 SOURCE_TABLES = tuple(name for names in LOAD_STEPS.values() for name in names)
+WIRE_TABLES = ("dim_players", "event_signons", "fact_session", "event_transaction")
+GROWING_LOGS = ("event_session", "fact_session", "event_transaction")
 
 _SEEN_BEFORE = "seen_before"
 _COLUMN_REPORT = schemas.columns(table_name=TEXT, column_name=TEXT, status=TEXT)
@@ -54,13 +57,55 @@ def load_sources(warehouse: Warehouse, logs: Logs, step: str = "all") -> None:
         raise ValueError(f"unknown step {step!r}; choose from all, {', '.join(LOAD_STEPS)}")
 
     def load(name: str) -> None:
-        schemas.require_schema(name, logs.as_found(name).schema, LOG_SCHEMAS[name], any_zone=True)
-        warehouse[name].replace(with_parsed_times(logs.as_delivered(name)))
+        _replace_with_files(warehouse, name, all_files(warehouse.spark, logs.path(name)))
 
     names = LOAD_STEPS.get(step, SOURCE_TABLES)
     run_together(warehouse.spark, *(partial(load, name) for name in names))
 
 
+def import_wire_files(warehouse: Warehouse, name: str, folder: str) -> None:
+    """Replaces one source table with a folder of Parquet files that have the game servers' column names.
+
+    Columns are matched by name, times are parsed, and every row stays. A delivery is refused, and
+    changes nothing, if it has no file, a missing or unknown column, or a null or repeated key.
+    """
+    if name not in WIRE_TABLES:
+        raise ValueError(f"unknown table {name!r}; choose from {', '.join(WIRE_TABLES)}")
+    _replace_with_files(warehouse, name, all_files(warehouse.spark, folder))
+
+
+def _replace_with_files(warehouse: Warehouse, name: str, files: Delivery) -> None:
+    if not files.paths():
+        raise FileNotFoundError(f"no file was delivered for {name}")
+    table = warehouse[name]
+    table.replace(read_log_files(warehouse.spark, name, files.paths()), files.receipt(table))
+
+
+def receive_new_files(warehouse: Warehouse, logs: Logs) -> None:
+    """Appends the files of documents, facts and purchases that no load or earlier call has taken in.
+
+    The players are delivered whole, and replace their table if any of their files has changed.
+    """
+
+    def append(name: str) -> None:
+        table = warehouse[name]
+        files = new_log_files(table, logs.path(name))
+        if files.paths():
+            table.append(read_log_files(warehouse.spark, name, files.paths()), files.receipt(table))
+
+    def reload_players() -> None:
+        table, files = warehouse["dim_players"], all_files(warehouse.spark, logs.path("dim_players"))
+        if not table.has_applied(files.receipt(table)):
+            _replace_with_files(warehouse, "dim_players", files)
+
+    run_together(warehouse.spark, reload_players, *(partial(append, name) for name in GROWING_LOGS))
+
+
+def receive_rows(warehouse: Warehouse, delivery: str, rows: Mapping[str, DataFrame]) -> None:
+    """Appends parsed rows to the raw tables of those names, once for each name of a ``delivery``."""
+    run_together(warehouse.spark, *(partial(warehouse[name].append, batch, delivery) for name, batch in rows.items()))
+
+
 def admit_tables(
     warehouse: Warehouse, offered: Mapping[str, DataFrame], declared: Mapping[str, StructType]
 ) -> DataFrame:
@@ -91,26 +136,29 @@ def land_session_documents(
 
     Identical texts count once, also across runs. The rest goes to ``rejected_documents`` with a
     reason: ``malformed``, ``missing_id``, or ``conflicting_id`` when another text has the same id.
-    A document that has landed stays, even if a conflicting one follows later.
+    A document that has landed stays, even if a conflicting one follows later. Only files that are
+    new or have changed are read, and they are compared by digest.
     """
     landed, rejected = warehouse["event_session"], warehouse["rejected_documents"]
-    files = read_document_files(warehouse.spark, folder, json_lines=json_lines)
+    files = new_files(landed, folder)
+    if not files.stamps:
+        return
     envelope = F.col("envelope")
-    distinct_texts = (
-        files.withColumn("digest", _digest())
-        .dropDuplicates(["digest"])
+    described = (
+        read_document_files(warehouse.spark, files, json_lines=json_lines)
         .withColumn("envelope", raw_envelope(F.col("raw_response")))
         .withColumns({"session_id": envelope_id(envelope), "is_malformed": envelope.isNull()})
-        .withColumn("created_at", load_time(now))
+        .withColumns({"digest": _digest(), "created_at": load_time(now), "arrival": F.monotonically_increasing_id()})
         .drop("envelope")
     )
     with (
-        materialized(distinct_texts) as arrivals,
+        materialized(described) as arrivals,
         materialized(_objections(arrivals, landed, rejected.read())) as objections,
     ):
-        refused = arrivals.join(objections.where(F.col("reason") != _SEEN_BEFORE), "digest")
+        refused = arrivals.join(objections.where(F.col("reason") != _SEEN_BEFORE), "arrival")
         rejected.append(refused.select(*rejected.spec.schema.names))
-        landed.append(arrivals.join(objections, "digest", "left_anti").select(*landed.spec.schema.names))
+        accepted = arrivals.join(objections, "arrival", "left_anti").select(*landed.spec.schema.names)
+        landed.append(accepted, files.receipt(landed), taken=landed.read([]))
 
 
 def _digest() -> Column:
@@ -118,7 +166,7 @@ def _digest() -> Column:
 
 
 def _objections(arrivals: DataFrame, landed: BatchLog, rejected: DataFrame) -> DataFrame:
-    """The ``digest`` and ``reason`` of each arrival that must not land."""
+    """The number and ``reason`` of each arrival that must not land, which includes all whose id has landed."""
     ids = arrivals.select("session_id")
     # Stored texts are read only in the partitions where one of these ids has landed.
     periods = landed.periods_of(with_keys(landed.read(), ids, nulls_match=False))
@@ -127,16 +175,18 @@ def _objections(arrivals: DataFrame, landed: BatchLog, rejected: DataFrame) -> D
     known = stored.select(*version).unionByName(rejected.select(*version))
     versions = known.unionByName(arrivals.select(*version))
     contested = per_key(versions, ["session_id"], is_contested=F.min("digest") != F.max("digest"))
+    # Known texts come before every arrival.
+    sightings = arrivals.select("digest", "arrival").union(known.select("digest", F.lit(-1)))
     reason = (
-        F.when(F.col("is_known"), _SEEN_BEFORE)
+        F.when(F.col("arrival") > F.col("first_sighting"), _SEEN_BEFORE)
         .when(F.col("is_malformed"), "malformed")
         .when(F.col("session_id").isNull(), "missing_id")
         .when(F.col("is_contested"), "conflicting_id")
     )
     return (
-        arrivals.join(known.select("digest", F.lit(True).alias("is_known")), "digest", "left")
+        arrivals.join(per_key(sightings, ["digest"], first_sighting=F.min("arrival")), "digest")
         .join(contested, "session_id", "left")
-        .select("digest", reason.alias("reason"))
+        .select("arrival", reason.alias("reason"))
         .dropna()
     )
 
@@ -181,12 +231,19 @@ def correct_transactions(
 
     Both inputs are as delivered, with times as text. The table starts as ``transactions``. Each
     ``batch_date`` of the inbox, oldest first, then replaces the rows that share its keys; a null
-    key replaces nothing. Batches applied by an earlier run are skipped.
+    key replaces nothing. Batches applied by an earlier run are skipped. The stored keys are scanned
+    once for the whole inbox, and a batch rewrites only the partitions that can hold its keys.
     """
     table = warehouse["corrected_transactions"]
     purchase_date = parse_time(F.col("event_datetime")).cast("date")
     if not table.exists():
         no_batch = F.lit(None).cast("date")
         table.replace(transactions.withColumns({"batch_date": no_batch, "purchase_date": purchase_date}))
-    for day, batch in _daily_batches(inbox.withColumn("purchase_date", purchase_date)):
-        table.upsert(batch, key, nulls_match=False, change=f"inbox-{day}")
+    inbox = inbox.withColumn("purchase_date", purchase_date)
+    place = [*dict.fromkeys([*key, "purchase_date", "batch_date"])]
+    stored = with_keys(table.read(), inbox.select(*key), nulls_match=False)
+    with materialized(stored.select(*place)) as stored_places:
+        for day, batch in _daily_batches(inbox):
+            places = stored_places.unionByName(inbox.where(F.col("batch_date") < day).select(*place))
+            periods = table.periods_of(with_keys(places, batch.select(*key), nulls_match=False))
+            table.upsert(batch, key, nulls_match=False, change=f"inbox-{day}", found_in=periods)

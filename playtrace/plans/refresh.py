@@ -2,147 +2,151 @@
 
 Each step works out which keys the new rows touch and recomputes exactly those from all their rows,
 old and new. Late, overlapping and repeated data are therefore harmless, and so is repeating a step.
+
+New rows are told by the batch that brought them and never by a time stamp. Every write is named
+after the position that its source had reached, so each table knows by itself where to carry on. A
+table that cannot tell, because it is missing or its source was replaced, is built from all rows.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.functions.times import day_of
 from playtrace.operators.encounters import TEAM_PAIR, TICK, encounter_windows
-from playtrace.operators.heartbeats import TEAM_TICK, malformed_documents
 from playtrace.operators.keys import with_keys, without_keys
 from playtrace.operators.marts import player_activity_daily
-from playtrace.plans.build import build_staging, centroid_rows, heartbeat_rows
+from playtrace.plans import build
 from playtrace.session import materialized, run_together
-from playtrace.sources.logs import Logs, newest_arrival
-from playtrace.sources.tables import BatchLog, Table
 from playtrace.sources.warehouse import Warehouse
 
 _TEAM = ("session_id", "team_id")
 _PLAYER_DAY = ("player_id", "calendar_date")
 
 
-def _stored_since_oldest(heartbeats: BatchLog, documents: DataFrame) -> DataFrame:
-    """The stored rows that can stem from the documents. Parquet skips the files of older ones."""
-    oldest = documents.agg(F.min(day_of("created_at"))).first()[0]
-    return heartbeats.read().where(F.col("document_date") >= oldest)
-
-
 def refresh_heartbeats(warehouse: Warehouse, documents: DataFrame, now: datetime | None = None) -> None:
     """Appends the heartbeats of those documents that ``event_heartbeat`` does not hold yet."""
-    heartbeats, malformed = warehouse["event_heartbeat"], warehouse["malformed_documents"]
+    heartbeats = warehouse["event_heartbeat"]
+    if heartbeats.exists():
+        # Parquet skips the files that hold only older documents.
+        oldest = documents.agg(F.min(day_of("created_at"))).first()[0]
+        recent = heartbeats.read().where(F.col("document_date") >= oldest)
+        documents = without_keys(documents, recent.select(F.col("document_id").alias("session_id")), nulls_match=False)
+    _append_heartbeats(warehouse, documents, None, now)
 
-    def add_heartbeats() -> None:
-        unseen = documents
-        if heartbeats.exists():
-            recent = _stored_since_oldest(heartbeats, documents)
-            stored_ids = recent.select(F.col("document_id").alias("session_id"))
-            unseen = without_keys(documents, stored_ids, nulls_match=False)
-        heartbeats.append(heartbeat_rows(unseen, now))
 
-    def set_aside() -> None:
-        stored_ids = malformed.read().select("session_id")
-        malformed.append(without_keys(malformed_documents(documents), stored_ids, nulls_match=False))
-
-    run_together(warehouse.spark, add_heartbeats, set_aside)
+def _append_heartbeats(warehouse: Warehouse, documents: DataFrame, change: str | None, now: datetime | None) -> None:
+    set_aside = warehouse["malformed_documents"]
+    with build.unpacked(documents, now) as (heartbeats, malformed):
+        set_aside.append(without_keys(malformed, set_aside.read().select("session_id"), nulls_match=False))
+        warehouse["event_heartbeat"].append(heartbeats, change)
 
 
 def refresh_centroids(
-    warehouse: Warehouse, heartbeats: DataFrame, arrivals: DataFrame, now: datetime | None = None
+    warehouse: Warehouse,
+    heartbeats: DataFrame,
+    arrivals: DataFrame,
+    now: datetime | None = None,
+    change: str | None = None,
 ) -> None:
     """Recomputes the centroids that the arrivals belong to. ``heartbeats`` includes the arrivals."""
     table, key = warehouse["stage_centroids"], [*TICK, "team_id"]
     if table.exists():
         heartbeats = with_keys(heartbeats, arrivals.select(*key))
-    table.upsert(centroid_rows(heartbeats, now), key)
+    table.upsert(build.centroid_rows(heartbeats, now), key, change=change)
 
 
-def refresh_encounters(warehouse: Warehouse, arrivals: DataFrame) -> None:
+def refresh_encounters(warehouse: Warehouse, arrivals: DataFrame, change: str | None = None) -> None:
     """Replaces the windows that newly arrived heartbeats can change; refresh centroids first.
 
     Only teams present at a tick with an arrival can have a changed timeline. All windows between
     such teams are replaced, which also drops windows that no longer exist. The other teams of a
-    long-running session are left alone.
+    long-running session are left alone. A session can be continued at any time, so one pass over
+    the stored windows finds its earlier ones; all else reads only the partitions that those name.
     """
     centroids, encounters = warehouse["stage_centroids"], warehouse["stage_encounters"]
     if not encounters.exists():
-        encounters.replace(encounter_windows(centroids.read()))
+        encounters.replace(encounter_windows(centroids.read()), change)
         return
 
+    encounters.recover()
     ticks = arrivals.select(*TICK).dropna()
     new_periods = centroids.periods_of(ticks)
-    if not new_periods:
-        return
     present = with_keys(centroids.read(new_periods), ticks, nulls_match=False)
     with materialized(present.select(*_TEAM).distinct()) as teams:
         # Stored windows cover every tick that their pair shared so far, so they say where to look.
-        first_teams = teams.withColumnRenamed("team_id", "team_1_id")
-        stored = with_keys(encounters.read(), first_teams, nulls_match=False)
-        old_periods = centroids.periods_between(stored, "encounter_start", "encounter_end")
+        stored = with_keys(encounters.read(), teams.withColumnRenamed("team_id", "team_1_id"), nulls_match=False)
+        old_periods = centroids.periods_between(stored, "encounter_start", "encounter_end") if new_periods else []
         history = with_keys(centroids.read({*new_periods, *old_periods}), teams, nulls_match=False)
-        encounters.upsert(encounter_windows(history), TEAM_PAIR, nulls_match=False)
+        encounters.upsert(encounter_windows(history), TEAM_PAIR, nulls_match=False, change=change, found_in=old_periods)
 
 
-def refresh_player_activity(warehouse: Warehouse, facts: DataFrame, arrivals: DataFrame) -> None:
+def refresh_player_activity(
+    warehouse: Warehouse, facts: DataFrame, arrivals: DataFrame, change: str | None = None
+) -> None:
     """Recomputes the player-days that the arrivals belong to. ``facts`` includes the arrivals."""
     table = warehouse["player_activity_daily"]
     if table.exists():
         day = day_of("event_datetime").alias("calendar_date")
         facts = with_keys(facts.select("*", day), arrivals.select("player_id", day))
-    table.upsert(player_activity_daily(facts), _PLAYER_DAY)
+    table.upsert(player_activity_daily(facts), _PLAYER_DAY, change=change)
 
 
-def fold_documents(warehouse: Warehouse, documents: DataFrame, now: datetime | None = None) -> None:
-    """Brings heartbeats, centroids and encounters up to date with some documents."""
-    if not warehouse["event_heartbeat"].exists():
-        build_staging(warehouse, documents, now)
-        return
-    refresh_heartbeats(warehouse, documents, now)
-    if not warehouse["stage_centroids"].exists():
-        warehouse["stage_centroids"].replace(centroid_rows(warehouse.read("event_heartbeat"), now))
-    recent = _stored_since_oldest(warehouse["event_heartbeat"], documents)
-    offered_ids = documents.select(F.col("session_id").alias("document_id"))
-    with materialized(with_keys(recent, offered_ids, nulls_match=False).select(*TEAM_TICK)) as arrivals:
-        refresh_centroids(warehouse, warehouse.read_around("event_heartbeat", arrivals), arrivals, now)
-        refresh_encounters(warehouse, arrivals)
-
-
-@contextmanager
-def new_arrivals(sources: Logs | Warehouse, source: str, table: Table) -> Iterator[DataFrame | None]:
-    """The rows of a source that a table does not reflect yet, or ``None`` if there are none.
-
-    They count as done only if the block ends well, so a job that stops sees them again. Arrival
-    stamps must keep rising from run to run; event times may be as late as they like.
+def catch_up(
+    warehouse: Warehouse, name: str, *sources: str, rebuild: Callable[[], None], fold: Callable[[int, str], None]
+) -> None:
+    """Brings a table up to its first source, by ``fold`` if that is enough and else by ``rebuild``.
+
+    ``fold`` gets the number of the source's changes that the table has, and the name for its write.
+    Any change to the other sources calls for a rebuild. A source that was never written to leaves
+    the table alone.
     """
-    done = table.last_arrival()
-    arrivals = sources.arrived_since(source, done + timedelta.resolution if done else datetime.min)
-    newest = newest_arrival(source, arrivals)
-    yield None if newest is None else arrivals
-    table.record_arrival(newest)
+    position = warehouse.position(*sources)
+    if warehouse[name].changes()[-1:] == [position] or not warehouse[sources[0]].was_begun():
+        return
+    done = warehouse[name].changes_followed(position)
+    if done:
+        fold(done, position)
+    else:
+        rebuild()
 
 
-def run_incremental(
-    warehouse: Warehouse, sources: Logs | Warehouse | None = None, now: datetime | None = None
-) -> None:
-    """The scheduled run: folds what arrived since the last run into the four incremental tables.
+def refresh_staging(warehouse: Warehouse, now: datetime | None = None) -> None:
+    """Brings heartbeats, centroids and encounters up to date with the stored documents."""
+    documents, heartbeats = warehouse["event_session"], warehouse["event_heartbeat"]
 
-    Those are the three staging tables and ``player_activity_daily``. Progress is kept on the last
-    table that a source feeds, so a run that stops between tables is repeated in full.
-    """
-    sources = sources or warehouse
+    def fold_documents(done: int, change: str) -> None:
+        _append_heartbeats(warehouse, documents.read_after(done), change, now)
+
+    def fold_into_centroids(done: int, change: str) -> None:
+        arrivals = heartbeats.read_after(done)
+        refresh_centroids(warehouse, warehouse.read_around("event_heartbeat", arrivals), arrivals, now, change)
+
+    def fold_into_encounters(done: int, change: str) -> None:
+        refresh_encounters(warehouse, heartbeats.read_after(done), change)
+
+    for name, source, rebuild, fold in [
+        ("event_heartbeat", "event_session", partial(build.build_heartbeats, now=now), fold_documents),
+        ("stage_centroids", "event_heartbeat", partial(build.build_centroids, now=now), fold_into_centroids),
+        ("stage_encounters", "event_heartbeat", build.build_encounters, fold_into_encounters),
+    ]:
+        catch_up(warehouse, name, source, rebuild=partial(rebuild, warehouse), fold=fold)
+
+
+def refresh_daily_activity(warehouse: Warehouse) -> None:
+    """Brings ``player_activity_daily`` up to date with the stored facts."""
+
+    def fold(done: int, change: str) -> None:
+        arrivals = warehouse["fact_session"].read_after(done)
+        refresh_player_activity(warehouse, warehouse.read_around("fact_session", arrivals), arrivals, change)
 
-    def fold_new_documents() -> None:
-        with new_arrivals(sources, "event_session", warehouse["stage_encounters"]) as documents:
-            if documents is not None:
-                fold_documents(warehouse, documents, now)
+    name = "player_activity_daily"
+    catch_up(warehouse, name, "fact_session", rebuild=partial(build.rebuild_mart, warehouse, name), fold=fold)
 
-    def fold_new_facts() -> None:
-        with new_arrivals(sources, "fact_session", warehouse["player_activity_daily"]) as facts:
-            if facts is not None:
-                refresh_player_activity(warehouse, sources.read_around("fact_session", facts), facts)
 
-    run_together(warehouse.spark, fold_new_documents, fold_new_facts)
+def run_incremental(warehouse: Warehouse, now: datetime | None = None) -> None:
+    """Folds the raw tables' new batches into the three staging tables and ``player_activity_daily``."""
+    run_together(warehouse.spark, partial(refresh_staging, warehouse, now), partial(refresh_daily_activity, warehouse))

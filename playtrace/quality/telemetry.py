@@ -1,5 +1,6 @@
 """Checks that heartbeats describe plausible players. An empty result passes."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -9,13 +10,22 @@ from pyspark.sql import functions as F
 
 from playtrace import schemas
 from playtrace.functions.geometry import POSITION, as_axes, off_grid
-from playtrace.functions.times import time_literal, time_slice
+from playtrace.functions.times import seconds_between, time_literal, time_slice
 from playtrace.operators.keys import per_key
 from playtrace.operators.pairing import pairs_near
 from playtrace.quality.suites import LAUNCH_TIME
-from playtrace.session import checkpoint, materialize
+from playtrace.session import checkpoint, materialize, union_all
 
 MIN_SPAWN_DISTANCE = 1.0
+# The game's rules: how far from zero each measure of a session may be.
+MATCH_LIMITS = {
+    "score_balance": 0,
+    "team_count": 5,
+    "team_size": 2,
+    "team_imbalance": 0,
+    "team_switchers": 0,
+    "duration": 1800,
+}
 
 _STAY = ["session_id", "player_id"]
 _SLICE_SECONDS = 3600
@@ -54,7 +64,7 @@ def check_repeated_heartbeats(heartbeats: DataFrame) -> DataFrame:
 def check_spawn_separation(heartbeats: DataFrame, minimum: float = MIN_SPAWN_DISTANCE) -> DataFrame:
     """The pairs of players less than ``minimum`` apart on their session's first tick."""
     first_ticks = heartbeats.groupBy("session_id").agg(F.min("event_datetime").alias("event_datetime"))
-    spawns = (
+    spawns = checkpoint(
         heartbeats.where(F.col("player_id").isNotNull())
         .join(materialize(first_ticks), ["event_datetime", "session_id"], "left_semi")
         .select(*_STAY, *as_axes(POSITION, "double"))
@@ -72,6 +82,35 @@ def check_spawn_separation(heartbeats: DataFrame, minimum: float = MIN_SPAWN_DIS
     )
 
 
+def check_match_rules(heartbeats: DataFrame, facts: DataFrame, limits: Mapping[str, int] = MATCH_LIMITS) -> DataFrame:
+    """Each session and ``rule`` of the game that it breaks, with the ``observed`` number.
+
+    Kills must equal deaths. From the heartbeats come the number of teams, the most players in one,
+    that less the fewest in a team that has any, the players seen in several teams, and the seconds
+    played. A null id is no session, team or player, and a rule with nothing to measure passes.
+    """
+    stays = checkpoint(
+        heartbeats.groupBy(*_STAY, "team_id").agg(
+            F.min("event_datetime").alias("first"), F.max("event_datetime").alias("last")
+        )
+    )
+    in_team = stays.where(F.isnotnull("team_id"))
+    teams = in_team.groupBy("session_id", "team_id").agg(F.nullifzero(F.count("player_id")).alias("size"))
+    players = in_team.where(F.isnotnull("player_id")).groupBy(*_STAY).count()
+    balance = F.zeroifnull(F.sum("kills")) - F.zeroifnull(F.sum("deaths"))
+    measures = [
+        (facts, {"score_balance": balance}),
+        (teams, {"team_count": F.count("*"), "team_size": F.max("size"), "team_imbalance": F.max("size") - F.min("size")}),
+        (players, {"team_switchers": F.count_if(F.col("count") > 1)}),
+        (stays, {"duration": seconds_between(F.min("first"), F.max("last"))}),
+    ]
+    observed = union_all(
+        per_key(rows, ["session_id"], **rules).unpivot("session_id", None, "rule", "observed") for rows, rules in measures
+    )
+    broken = reduce(or_, ((F.col("rule") == rule) & (F.abs("observed") > limit) for rule, limit in limits.items()))
+    return observed.where(F.isnotnull("session_id") & broken)
+
+
 def check_movement(heartbeats: DataFrame) -> DataFrame:
     """The players who never move in a session, or whose path equals another player's there.
 

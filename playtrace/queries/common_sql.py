@@ -69,6 +69,9 @@ UPLOADED_HEARTBEATS = f"""(
 HEARTBEAT_COLUMNS = (
     "session_id, player_id, team_id, event_datetime, position_x, position_y, position_z"
 )
+ALL_HEARTBEATS = f"""(
+    SELECT {HEARTBEAT_COLUMNS} FROM player_heartbeats
+    UNION ALL SELECT {HEARTBEAT_COLUMNS} FROM {UPLOADED_HEARTBEATS})"""
 PAIR = "session_id, team_1_id, team_2_id"
 WINDOW_SECONDS = "date_diff('second', encounter_start, encounter_end)"
 

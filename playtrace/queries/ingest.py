@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrace.functions.numbers import to_cents
 from playtrace.functions.times import day_of, month_of, parse_time
-from playtrace.operators.heartbeats import nest_heartbeats
 from playtrace.plans import archive, ingest
+from playtrace.schemas import wire_name
 from playtrace.session import scratch_folder, union_all
 from playtrace.sources import documents
 from playtrace.sources.catalog import write_product_catalog
@@ -38,24 +39,41 @@ def load_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(map(summary, ingest.SOURCE_TABLES))
 
 
+def profile_imported_columns(warehouse: Warehouse) -> DataFrame:
+    """For each column that game servers deliver: its rows, values and total, to reconcile an import by."""
+    amounts = {name: F.col(name) for name in ("event_length_seconds", "kills", "deaths")}
+    amounts["purchase_price"] = to_cents("purchase_price")
+
+    def profile(table: str, column: str) -> Column:
+        total = F.zeroifnull(F.sum(amounts[column])) if column in amounts else F.lit(None).cast("long")
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(wire_name(column)).alias("wire_name"),
+            F.count("*").alias("row_count"),
+            F.count(column).alias("filled_rows"),
+            F.count_distinct(column).alias("distinct_values"),
+            total.alias("value_total"),
+        )
+
+    def profiles(table: str) -> DataFrame:
+        rows = warehouse.read(table)
+        found = rows.agg(F.array(*(profile(table, column) for column in rows.columns)).alias("profiles"))
+        return found.select(F.inline("profiles"))
+
+    return union_all(map(profiles, ingest.WIRE_TABLES))
+
+
 def write_session_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Exports the live feed as session documents, and describes each session-day read back."""
-    nested = nest_heartbeats(Logs(spark, folder).heartbeats())
-    export = documents.write_session_documents(nested, scratch_folder(spark, "export").path)
-    players = F.array_distinct("heartbeats.playerId")
-    per_player = documents.read_session_documents(spark, export).select(
+    """Exports the live feed as session documents, and describes each document read back."""
+    export = documents.write_session_documents(Logs(spark, folder).heartbeats(), scratch_folder(spark, "export").path)
+    return documents.read_session_documents(spark, export).select(
         F.col("sessionId").alias("session_id"),
         "session_date",
         parse_time(F.col("startTime")).alias("start_time"),
         parse_time(F.col("endTime")).alias("end_time"),
-        F.size("heartbeats").alias("size"),
-        F.posexplode(players).alias("place", "player_id"),
-    )
-    return per_player.groupBy("session_id", "session_date").agg(
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        F.sum(F.when(F.col("place") == 0, F.col("size"))).alias("heartbeat_count"),
-        F.count_distinct("player_id").alias("player_count"),
+        F.size("heartbeats").cast("long").alias("heartbeat_count"),
+        F.size(F.array_compact(F.array_distinct("heartbeats.playerId"))).cast("long").alias("player_count"),
     )
 
 
@@ -76,7 +94,7 @@ def append_transaction_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The stored purchases after each inbox batch has replaced the rows that share its ids."""
-    warehouse, logs = Warehouse.scratch(spark), Logs(spark, folder)
+    warehouse, logs = Warehouse.scratch(spark, "day"), Logs(spark, folder)
     ingest.correct_transactions(
         warehouse, logs.as_delivered("event_transaction"), logs.as_delivered("transaction_inbox")
     )

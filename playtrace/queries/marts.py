@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrace.operators import analysis, heartbeats, marts
+from playtrace.session import materialize
 from playtrace.sources.logs import Logs
 
 REPORT_DAY = date(2025, 7, 7)
@@ -100,11 +101,13 @@ def analysis_report(
     month: date = REPORT_MONTH,
     player_id: str | None = None,
 ) -> DataFrame:
-    """The answers to the six standing business questions."""
+    """The answers to the six standing business questions, from one pass over the facts."""
+    logs = Logs(spark, folder)
+    days = materialize(marts.play_days(logs.facts()))
     return analysis.analysis_report(
-        player_activity_daily(spark, folder),
-        player_consecutive_days_monthly(spark, folder),
-        country_monthly_playtime(spark, folder),
+        marts.player_activity_daily(days),
+        marts.player_consecutive_days_monthly(days),
+        marts.country_monthly_playtime(days, logs.players()),
         country_weekly_revenue(spark, folder),
         day,
         month,

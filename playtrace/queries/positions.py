@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtrace.functions.times import day_of
 from playtrace.operators import analysis, battles, capacity, encounters, heartbeats, marts, paths, teammates
 from playtrace.operators.encounters import CLOSE_DISTANCE, COOLDOWN_SECONDS
+from playtrace.session import materialize
 from playtrace.sources.logs import Logs
 
 
@@ -20,9 +21,14 @@ def team_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return heartbeats.team_centroids(Logs(spark, folder).heartbeats())
 
 
+def _stored_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairing reads the centroids twice, and the feed should be read once."""
+    return materialize(team_centroids(spark, folder))
+
+
 def team_pair_distances(spark: SparkSession, folder: str) -> DataFrame:
     """The distance between each two teams at every tick they share."""
-    return encounters.team_pair_distances(team_centroids(spark, folder))
+    return encounters.team_pair_distances(_stored_centroids(spark, folder))
 
 
 def team_pair_proximity(spark: SparkSession, folder: str, threshold: float = CLOSE_DISTANCE) -> DataFrame:
@@ -37,7 +43,7 @@ def encounter_windows(
     cooldown_seconds: int = COOLDOWN_SECONDS,
 ) -> DataFrame:
     """Encounter windows by the rule that feeds the marts."""
-    return encounters.encounter_windows(team_centroids(spark, folder), threshold, cooldown_seconds)
+    return encounters.encounter_windows(_stored_centroids(spark, folder), threshold, cooldown_seconds)
 
 
 def strict_encounter_windows(
@@ -47,7 +53,7 @@ def strict_encounter_windows(
     cooldown_seconds: int = COOLDOWN_SECONDS,
 ) -> DataFrame:
     """The periods in which two teams really were close."""
-    centroids = team_centroids(spark, folder)
+    centroids = _stored_centroids(spark, folder)
     return encounters.strict_encounter_windows(centroids, threshold, cooldown_seconds)
 
 
@@ -61,14 +67,14 @@ def session_encounters_between(
 ) -> DataFrame:
     """Encounters per session and day in a date range, cut from each session's whole history."""
     # Whether a tick starts a window depends only on the ticks before it.
-    centroids = team_centroids(spark, folder).where(day_of("event_datetime") < end)
+    centroids = materialize(team_centroids(spark, folder).where(day_of("event_datetime") < end))
     summary = marts.encounter_summary_daily(encounters.encounter_windows(centroids))
     return analysis.session_encounters_between(summary, start, end)
 
 
 def encounter_definition_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the marts' encounters beside the strict ones."""
-    return encounters.encounter_definition_gap(team_centroids(spark, folder))
+    return encounters.encounter_definition_gap(_stored_centroids(spark, folder))
 
 
 def player_encounter_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +85,7 @@ def player_encounter_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_team_battles(spark: SparkSession, folder: str) -> DataFrame:
     """The moments at which three or more teams are linked by close pairs."""
-    return battles.multi_team_battles(team_centroids(spark, folder))
+    return battles.multi_team_battles(_stored_centroids(spark, folder))
 
 
 def teammate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +121,8 @@ def feed_volume_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def feed_lateness_daily(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each day's heartbeats arrived within a minute, ten minutes, an hour and a day."""
     return capacity.feed_lateness_daily(Logs(spark, folder).heartbeats())
+
+
+def peak_concurrency_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's highest number of players in play at once, and when it was reached."""
+    return capacity.peak_concurrency_daily(Logs(spark, folder).all_heartbeats())

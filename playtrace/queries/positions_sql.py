@@ -1,6 +1,7 @@
 """The results of ``playtrace.queries.positions`` in DuckDB SQL."""
 
 from playtrace.queries.common_sql import (
+    ALL_HEARTBEATS,
     PAIR,
     WINDOW_SECONDS,
     centroids,
@@ -176,3 +177,18 @@ SELECT CAST(received_at AS DATE) AS received_date, count(*) AS heartbeats,
 FROM (SELECT received_at, epoch_us(received_at) - epoch_us(event_datetime) AS delay FROM player_heartbeats)
 GROUP BY ALL
 """
+
+# The number online can only rise at a heartbeat or be new at midnight, so it is counted at those instants.
+PEAK_CONCURRENCY_DAILY = f"""
+WITH stays AS MATERIALIZED (
+    SELECT DISTINCT player_id, event_datetime AS since, since + INTERVAL 30 SECOND AS until
+    FROM {ALL_HEARTBEATS} WHERE player_id NOT NULL AND since NOT NULL),
+instants AS (SELECT since AS instant FROM stays UNION SELECT CAST(date_trunc('day', until) AS TIMESTAMP) FROM stays),
+online AS (
+    SELECT DISTINCT CAST(instant AS DATE) AS calendar_date, instant, player_id
+    FROM instants JOIN stays ON since <= instant AND instant < until)
+SELECT calendar_date, count(DISTINCT player_id) AS online_players, max(players) AS peak_players,
+       first(instant ORDER BY players DESC, instant) AS peak_time
+FROM (SELECT *, count(*) OVER (PARTITION BY instant) AS players FROM online)
+GROUP BY ALL
+"""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace import schemas
-from playtrace.operators.heartbeats import flatten_heartbeats
 from playtrace.plans import build
 from playtrace.plans.audit import TESTED_LOGS, audit_warehouse
 from playtrace.plans.ingest import admit_tables
@@ -45,11 +44,6 @@ PROMISED_SCHEMAS = {
 }
 
 
-def _all_heartbeats(logs: Logs) -> DataFrame:
-    """A server either streams its heartbeats or uploads them, so both logs are needed."""
-    return logs.heartbeats().drop("received_at").unionByName(flatten_heartbeats(logs.documents()))
-
-
 def _faulty_purchases(spark: SparkSession, folder: str, checked: Sequence[rules.RowRule]) -> DataFrame:
     delivered = Logs(spark, folder).as_delivered("event_transaction")
     return rules.broken_rules(delivered, checked, "transaction_id")
@@ -178,6 +172,12 @@ def check_movement(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.check_movement(Logs(spark, folder).heartbeats())
 
 
+def check_match_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions that break the game's rules on score, teams or length."""
+    logs = Logs(spark, folder)
+    return telemetry.check_match_rules(logs.all_heartbeats(), logs.facts())
+
+
 def check_freshness(spark: SparkSession, folder: str, now: datetime = CHECK_TIME) -> DataFrame:
     """The age of each log's newest row, and whether that is acceptable."""
     logs = Logs(spark, folder)
@@ -205,14 +205,15 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
 def check_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Where the stored revenue mart has fallen behind the purchases, counting the inbox."""
     warehouse, logs = Warehouse.scratch(spark), Logs(spark, folder)
-    build.build_player_mart(warehouse, "country_weekly_revenue", logs)
-    raw = logs.transactions().unionByName(logs.inbox().drop("batch_date"))
-    return reconciliation.check_revenue(warehouse.read("country_weekly_revenue"), raw, logs.players())
+    stored, players = logs.transactions(), logs.players()
+    build.rebuild_mart(warehouse, "country_weekly_revenue", event_transaction=stored, dim_players=players)
+    raw = stored.unionByName(logs.inbox().drop("batch_date"))
+    return reconciliation.check_revenue(warehouse.read("country_weekly_revenue"), raw, players)
 
 
 def check_activity_has_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
     """The player-days that have session facts but no heartbeat."""
-    heartbeats = _all_heartbeats(Logs(spark, folder))
+    heartbeats = Logs(spark, folder).all_heartbeats()
     activity = marts.player_activity_daily(spark, folder)
     return reconciliation.check_activity_has_heartbeats(activity, heartbeats)
 
@@ -220,7 +221,7 @@ def check_activity_has_heartbeats(spark: SparkSession, folder: str) -> DataFrame
 def check_heartbeat_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """The player-sessions whose heartbeats do not fit their length."""
     logs = Logs(spark, folder)
-    return reconciliation.check_heartbeat_cadence(logs.facts(), _all_heartbeats(logs))
+    return reconciliation.check_heartbeat_cadence(logs.facts(), logs.all_heartbeats())
 
 
 def check_category_shares(spark: SparkSession, folder: str) -> DataFrame:

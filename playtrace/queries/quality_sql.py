@@ -1,6 +1,7 @@
 """The results of ``playtrace.queries.quality`` in DuckDB SQL."""
 
 from playtrace.queries.common_sql import (
+    ALL_HEARTBEATS,
     BUILT_TABLES,
     FACTS,
     HEARTBEAT_COLUMNS,
@@ -10,7 +11,6 @@ from playtrace.queries.common_sql import (
     PURCHASES,
     SIGNONS,
     STREAKS,
-    UPLOADED_HEARTBEATS,
     WEEKLY_REVENUE,
     WINDOW_SECONDS,
     activity,
@@ -176,10 +176,6 @@ def _faulty_rows(table: str, kept: str, faults: list[Fault]) -> str:
 _SOURCES = ("event_session", "event_transaction", "fact_session", "dim_players")
 _STAGING = ("event_heartbeat", "stage_centroids", "stage_encounters")
 _MARTS = tuple(name for name in _ROW_FAULTS if name not in (*_SOURCES, "dim_products", *_STAGING))
-_ALL_HEARTBEATS = f"""(
-    SELECT {HEARTBEAT_COLUMNS} FROM player_heartbeats
-    UNION ALL SELECT {HEARTBEAT_COLUMNS} FROM {UPLOADED_HEARTBEATS})"""
-
 QUALITY_REPORT = f"""
 WITH {BUILT_TABLES}
 SELECT table_name, count(*) AS rule_count, count(*) FILTER (WHERE NOT passed) AS failed_rules,
@@ -340,7 +336,7 @@ FROM sums WHERE in_mart IS NULL OR abs(in_mart - in_logs) > 0.01
 CHECK_ACTIVITY_HAS_HEARTBEATS = f"""
 SELECT player_id, calendar_date, sessions_count FROM {activity(FACTS)} played
 WHERE NOT EXISTS (
-    FROM {_ALL_HEARTBEATS} beat
+    FROM {ALL_HEARTBEATS} beat
     WHERE beat.player_id = played.player_id AND CAST(event_datetime AS DATE) = calendar_date)
 """
 
@@ -350,7 +346,7 @@ WITH expected AS (
            CAST(sum(if(event_length_seconds > 0, event_length_seconds // 30, 0)) AS BIGINT)
                AS expected_beats
     FROM fact_session WHERE session_id IS NOT NULL AND player_id IS NOT NULL GROUP BY ALL),
-actual AS (SELECT session_id, player_id, count(*) AS beats FROM {_ALL_HEARTBEATS} GROUP BY ALL)
+actual AS (SELECT session_id, player_id, count(*) AS beats FROM {ALL_HEARTBEATS} GROUP BY ALL)
 SELECT session_id, player_id, expected_beats, coalesce(beats, 0) AS actual_beats
 FROM expected LEFT JOIN actual USING (session_id, player_id) WHERE expected_beats <> actual_beats
 """
@@ -364,3 +360,21 @@ SELECT tier, count(player_id) AS player_days,
        coalesce(share > low AND share < high, false) AS in_band
 FROM bands LEFT JOIN tiers USING (tier) GROUP BY tier, low, high
 """
+
+CHECK_MATCH_RULES = f"""
+WITH beats AS MATERIALIZED {ALL_HEARTBEATS},
+teams AS (SELECT session_id, team_id, count(DISTINCT player_id) AS size FROM beats WHERE team_id NOT NULL GROUP BY ALL),
+players AS (
+    SELECT session_id, player_id, count(DISTINCT team_id) AS teams FROM beats WHERE player_id NOT NULL GROUP BY ALL),
+broken AS (
+    SELECT session_id, 'score_balance' AS rule, sum(coalesce(kills, 0)) - sum(coalesce(deaths, 0)) AS observed
+    FROM fact_session GROUP BY ALL HAVING observed <> 0
+    UNION ALL SELECT session_id, 'team_count', count(*) AS observed FROM teams GROUP BY ALL HAVING observed > 5
+    UNION ALL SELECT session_id, 'team_size', max(size) AS observed FROM teams GROUP BY ALL HAVING observed > 2
+    UNION ALL SELECT session_id, 'team_imbalance', max(size) - min(size) AS observed
+              FROM teams WHERE size > 0 GROUP BY ALL HAVING observed > 0
+    UNION ALL SELECT session_id, 'team_switchers', count(*) FROM players WHERE teams > 1 GROUP BY ALL
+    UNION ALL SELECT session_id, 'duration', date_diff('second', min(event_datetime), max(event_datetime)) AS observed
+              FROM beats GROUP BY ALL HAVING observed > 1800)
+SELECT session_id, rule, CAST(observed AS BIGINT) AS observed FROM broken WHERE session_id NOT NULL
+"""

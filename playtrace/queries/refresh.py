@@ -1,22 +1,29 @@
 """Replays of the incremental jobs: the logs are cut at an arrival time and delivered in turn."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrace.functions.times import day_of, time_literal
 from playtrace.operators.encounters import TEAM_PAIR
 from playtrace.operators.heartbeats import TEAM_TICK
 from playtrace.plans import high_water, refresh
-from playtrace.queries.warehouse import SECOND_DELIVERY
+from playtrace.plans.ingest import load_sources, receive_rows
+from playtrace.plans.scheduled import run_scheduled
+from playtrace.queries.warehouse import SECOND_DELIVERY, control_totals
 from playtrace.session import checkpoint, union_all
 from playtrace.sources.logs import Logs
 from playtrace.sources.warehouse import Warehouse
 
-# What each scheduled run can see; the last two see everything, so the fourth finds nothing new.
-RUN_TIMES = (datetime(2025, 6, 1), SECOND_DELIVERY, None, None)
+# Each incremental run sees what arrived before its time. The last two see everything, so the fourth finds nothing new.
+RUN_TIMES = (datetime(2025, 6, 1), SECOND_DELIVERY, datetime.max, datetime.max)
+# The scheduled replay holds up the rows stamped on this day, and delivers them last.
+HELD_UP_DAY = date(2025, 6, 14)
 
+_STAMPS = {"event_session": "created_at", "fact_session": "loaded_at", "event_transaction": "event_datetime"}
 _COUNTED_IDS = {
     "event_heartbeat": "session_id",
     "stage_centroids": "session_id",
@@ -32,14 +39,15 @@ def _side_by_side(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     return stacked.groupBy(*key).agg(*values)
 
 
-def incremental_warehouse_run(
-    spark: SparkSession, folder: str, run_times: Sequence[datetime | None] = RUN_TIMES
-) -> DataFrame:
-    """The size of the four incremental tables after each of a series of scheduled runs."""
-    warehouse = Warehouse.scratch(spark)
-    sizes = []
-    for number, run_time in enumerate(run_times, start=1):
-        refresh.run_incremental(warehouse, Logs(spark, folder, arrived_before=run_time))
+def incremental_warehouse_run(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """The size of the four incremental tables after each of a series of runs."""
+    warehouse, sizes = Warehouse.scratch(spark), []
+    for number, (start, end) in enumerate(pairwise([datetime.min, *run_times]), start=1):
+        if start < end:
+            logs = Logs(spark, folder, arrived_before=end)
+            arrivals = {name: logs.arrived_since(name, start) for name in ("event_session", "fact_session")}
+            receive_rows(warehouse, f"run-{number}", arrivals)
+        refresh.run_incremental(warehouse)
         after_run = union_all(
             warehouse.read(name).agg(
                 F.lit(number).alias("run_number"),
@@ -53,6 +61,26 @@ def incremental_warehouse_run(
     return union_all(sizes)
 
 
+def scheduled_warehouse_run(
+    spark: SparkSession, folder: str, cut: datetime = SECOND_DELIVERY, held_up: date = HELD_UP_DAY
+) -> DataFrame:
+    """The ten tables' totals after three scheduled runs, the last of which gets one day's rows weeks late."""
+    warehouse, logs = Warehouse.scratch(spark), Logs(spark, folder)
+    load_sources(warehouse, logs, "players")
+    sources = {name: logs.read(name) for name in _STAMPS}
+
+    def run_of(stamp: str) -> Column:
+        return F.when(day_of(stamp) == held_up, 3).when(F.col(stamp) < time_literal(cut), 1).otherwise(2)
+
+    def run(number: int) -> DataFrame:
+        delivered = {name: sources[name].where(run_of(stamp) == number) for name, stamp in _STAMPS.items()}
+        receive_rows(warehouse, f"run-{number}", delivered)
+        run_scheduled(warehouse)
+        return checkpoint(control_totals(warehouse).drop("layer")).select(F.lit(number).alias("run_number"), "*")
+
+    return union_all(map(run, (1, 2, 3)))
+
+
 def refresh_heartbeats(spark: SparkSession, folder: str, cut: datetime = SECOND_DELIVERY) -> DataFrame:
     """Heartbeats per session and player after one delivery, and after a second one offered twice."""
     warehouse, key = Warehouse.scratch(spark), ["session_id", "player_id"]

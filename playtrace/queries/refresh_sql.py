@@ -12,6 +12,7 @@ from playtrace.queries.common_sql import (
     union_all,
     utc,
 )
+from playtrace.queries.warehouse_sql import BUILD_WAREHOUSE
 
 _EARLY_FEED = f"(FROM player_heartbeats WHERE received_at < {SECOND_DELIVERY})"
 _EARLY_FACTS = f"(FROM {FACTS} WHERE loaded_at < {SECOND_DELIVERY})"
@@ -33,6 +34,23 @@ def _sizes_after_run(number: int, run_time: str) -> str:
     )
 
 
+def _totals_after_run(number: int, received: str) -> str:
+    """``received`` is a condition on the ``stamp`` of a row."""
+    stamps = {"event_session": "created_at", "fact_session": "loaded_at", "event_transaction": utc("event_datetime")}
+    cut = (f"{log}_so_far AS (FROM {log} WHERE {received.format(stamp=stamp)})" for log, stamp in stamps.items())
+    renamed = (f"{log} AS (FROM {log}_so_far)" for log in stamps)
+    return f"""(
+        WITH {", ".join(cut)}
+        SELECT {number} AS run_number, * EXCLUDE (layer) FROM (WITH {", ".join(renamed)} FROM ({BUILD_WAREHOUSE})))"""
+
+
+_NOT_HELD_UP = "CAST({stamp} AS DATE) IS DISTINCT FROM DATE '2025-06-14'"
+
+SCHEDULED_WAREHOUSE_RUN = union_all(
+    _totals_after_run(number, received)
+    for number, received in enumerate([f"{_NOT_HELD_UP} AND {{stamp}} < {SECOND_DELIVERY}", _NOT_HELD_UP, "true"], 1)
+)
+
 INCREMENTAL_WAREHOUSE_RUN = f"""
 WITH uploaded AS MATERIALIZED {UPLOADED_HEARTBEATS}, facts AS {FACTS}
 {union_all(_sizes_after_run(number, time) for number, time in enumerate(_RUN_TIMES, start=1))}

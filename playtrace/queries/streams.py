@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtrace import schemas
 from playtrace.sources.logs import Logs
 from playtrace.sources.warehouse import Warehouse
-from playtrace.streaming import documents, marts, positions, settled
+from playtrace.streaming import documents, marts, positions
 
 
 def stream_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +21,7 @@ def stream_centroids(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     feed = Logs(spark, folder).stream("player_heartbeats")
     positions.stream_centroids(warehouse, feed).awaitTermination()
-    return warehouse.read("live_centroids").select(*schemas.CENTROIDS.names, "heartbeat_count")
+    return warehouse.read("live_centroids")
 
 
 def stream_encounters(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,21 +32,6 @@ def stream_encounters(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read("live_encounters")
 
 
-def stream_settled_centroids(spark: SparkSession, folder: str) -> DataFrame:
-    """The centroids that the watermark has passed by the end of the feed."""
-    warehouse = Warehouse.scratch(spark)
-    feed = Logs(spark, folder).stream("player_heartbeats")
-    settled.stream_settled_centroids(warehouse, feed).awaitTermination()
-    return settled.read_settled(warehouse, "settled_centroids")
-
-
-def stream_settled_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    """The strict windows that the watermark has passed by the end of the feed."""
-    warehouse = Warehouse.scratch(spark)
-    settled.settle_available(warehouse, Logs(spark, folder).stream("player_heartbeats"))
-    return settled.read_settled(warehouse, "settled_encounters")
-
-
 def stream_player_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The daily activity mart of all streamed session ends."""
     warehouse = Warehouse.scratch(spark)
@@ -59,6 +44,4 @@ def stream_weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly revenue per country from the stored purchases and the inbox, each counted once."""
     warehouse, logs = Warehouse.scratch(spark), Logs(spark, folder)
     marts.stream_weekly_revenue(warehouse, logs.purchase_stream(), logs.players).awaitTermination()
-    return warehouse.read("live_weekly_revenue").select(
-        "country", "year_week", "purchase_count", "total_revenue"
-    )
+    return warehouse.read("live_weekly_revenue")

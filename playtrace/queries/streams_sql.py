@@ -8,22 +8,13 @@ from playtrace.queries.common_sql import (
     PURCHASES,
     UPLOADED_HEARTBEATS,
     activity,
-    centroids,
     monday,
     money,
-    pair_ticks,
     strict_windows,
 )
 
 _ON_TIME = "(FROM player_heartbeats WHERE received_at <= event_datetime + INTERVAL 600 SECOND)"
 
-# A watermark is the newest event time, in whole milliseconds, less the delay.
-_NEWEST = "date_trunc('millisecond', max(event_datetime))"
-_SETTLED = f"""(
-    WITH plausible AS (FROM {_ON_TIME} WHERE event_datetime <= received_at)
-    FROM plausible
-    WHERE event_datetime <= (SELECT {_NEWEST} - INTERVAL 601 SECOND FROM plausible))"""
-
 STREAM_HEARTBEATS = f"SELECT document_id, {HEARTBEAT_COLUMNS} FROM {UPLOADED_HEARTBEATS}"
 
 STREAM_CENTROIDS = f"""
@@ -34,14 +25,6 @@ FROM {_ON_TIME} GROUP BY ALL
 
 STREAM_ENCOUNTERS = f"SELECT * EXCLUDE (any_close) FROM {strict_windows(_ON_TIME)}"
 
-STREAM_SETTLED_CENTROIDS = f"SELECT * FROM {centroids(_SETTLED)}"
-
-STREAM_SETTLED_ENCOUNTERS = f"""
-WITH settled AS {_SETTLED}
-SELECT * EXCLUDE (any_close) FROM {strict_windows("settled")}
-WHERE encounter_end <= (SELECT {_NEWEST} - INTERVAL 1 SECOND FROM {pair_ticks("settled")} WHERE is_close)
-"""
-
 STREAM_PLAYER_ACTIVITY = f"SELECT * FROM {activity(FACTS)}"
 
 STREAM_WEEKLY_REVENUE = f"""

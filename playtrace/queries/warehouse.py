@@ -11,7 +11,7 @@ from playtrace.operators import heartbeats, marts
 from playtrace.operators.encounters import encounter_windows
 from playtrace.plans import build
 from playtrace.plans.ingest import load_sources
-from playtrace.session import checkpoint, run_together, union_all
+from playtrace.session import checkpoint, materialize, union_all
 from playtrace.sources.logs import Logs
 from playtrace.sources.warehouse import Warehouse
 
@@ -69,22 +69,24 @@ def flatten_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_close_encounters_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the mart of encounters per session and day straight from the session documents."""
-    warehouse, documents = Warehouse.scratch(spark), Logs(spark, folder).documents()
-    centroids = heartbeats.team_centroids(heartbeats.flatten_heartbeats(documents))
+    warehouse = Warehouse.scratch(spark)
+    with build.unpacked(Logs(spark, folder).documents()) as (uploaded, malformed):
+        warehouse["malformed_documents"].replace(malformed)
+        centroids = materialize(heartbeats.team_centroids(uploaded))
     summary = marts.encounter_summary_daily(encounter_windows(centroids))
-    mart = warehouse["session_close_encounters_daily"]
-    run_together(
-        spark,
-        lambda: mart.replace(marts.session_close_encounters_daily(summary)),
-        lambda: warehouse["malformed_documents"].replace(heartbeats.malformed_documents(documents)),
-    )
-    return mart.read()
+    build.rebuild_mart(warehouse, "session_close_encounters_daily", encounter_summary_daily=summary)
+    return warehouse.read("session_close_encounters_daily")
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the ten derived tables, and gives each one's size and a total to reconcile it by."""
     warehouse = Warehouse.scratch(spark)
     build.build_warehouse(warehouse, sources=Logs(spark, folder))
+    return control_totals(warehouse)
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """For each of the ten derived tables: its layer, its rows, and its sessions or its main sum."""
     return union_all(
         warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
@@ -114,8 +116,11 @@ def rebuild_warehouse_layer(
 
 
 def adhoc_warehouse_sql(spark: SparkSession, folder: str, sql: str = COUNTRY_SCORECARD) -> DataFrame:
-    """Loads and builds the warehouse and runs SQL on it; by default one across all its layers."""
-    warehouse = Warehouse.scratch(spark)
+    """Loads and builds the warehouse and runs SQL on it; by default one across all its layers.
+
+    The warehouse has daily partitions, so a filter on a mart's date reads only those days.
+    """
+    warehouse = Warehouse.scratch(spark, "day")
     load_sources(warehouse, Logs(spark, folder))
     build.build_warehouse(warehouse)
     return warehouse.sql(sql)

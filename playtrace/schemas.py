@@ -114,7 +114,6 @@ CENTROIDS = columns(
     centroid_z=FLOAT,
 )
 _TEAM_PAIR = columns(session_id=TEXT, team_1_id=TEXT, team_2_id=TEXT)
-PAIR_DISTANCES = columns(_TEAM_PAIR, event_datetime=TIME, distance=DOUBLE)
 ENCOUNTERS = columns(_TEAM_PAIR, encounter_start=TIME, encounter_end=TIME)
 
 # Marts.
@@ -149,6 +148,21 @@ SESSION_ENCOUNTERS = columns(
 )
 
 
+# The game servers' column names that are not simply ours in camel case.
+_IRREGULAR_WIRE_NAMES = {"event_datetime": "eventDateTime", "billing_cycle": "cycle", "signon_date": "date"}
+
+
+def wire_name(column: str) -> str:
+    """The name under which game servers send a column."""
+    first, *others = column.split("_")
+    return _IRREGULAR_WIRE_NAMES.get(column, first + "".join(word.capitalize() for word in others))
+
+
+def on_the_wire(schema: StructType) -> StructType:
+    """A schema under the game servers' column names."""
+    return columns(**{wire_name(field.name): field.dataType for field in schema})
+
+
 class SchemaDriftError(ValueError):
     """A table's columns differ from its declaration."""
 

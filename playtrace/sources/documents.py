@@ -1,31 +1,58 @@
 """Session documents as files: the landing folder that servers fill, and JSON exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrace import schemas
+from playtrace.functions.geometry import POSITION
+from playtrace.functions.times import day_of, format_time
+from playtrace.sources.deliveries import Delivery
 from playtrace.sources.files import export_folder
 
 
-def read_document_files(spark: SparkSession, folder: str, *, json_lines: bool = False) -> DataFrame:
-    """The ``file_path`` and verbatim ``raw_response`` of each document under a folder.
+def read_document_files(spark: SparkSession, files: Delivery, *, json_lines: bool = False) -> DataFrame:
+    """The ``file_path`` and verbatim ``raw_response`` of each document in the files.
 
-    Each file is one document, or each line with ``json_lines``. Hadoop cannot open a file whose
-    name has a colon, so servers must not put a clock time in it.
+    Each file is one document, or with ``json_lines`` each line that is not blank. An empty file
+    stands for a failed upload and gives an empty text.
     """
-    files = spark.read.text(folder, wholetext=not json_lines, recursiveFileLookup=True)
-    return files.select("_metadata.file_path", F.col("value").alias("raw_response"))
+    empty = spark.createDataFrame(pa.table({"file_path": pa.array(files.empty_files(), pa.string())}))
+    documents = empty.withColumn("raw_response", F.lit(""))
+    if not files.paths():
+        return documents
+    texts = spark.read.text(files.paths(), wholetext=not json_lines).select("_metadata.file_path", "value")
+    return documents.union(texts.where(F.trim("value") != "") if json_lines else texts)
 
 
-def write_session_documents(documents: DataFrame, folder: str) -> str:
-    """Exports nested documents to ``<folder>/session_documents`` over any earlier export.
+def write_session_documents(heartbeats: DataFrame, folder: str) -> str:
+    """Exports one document per session and day to ``<folder>/session_documents``, over any earlier export.
 
-    They are written as JSON Lines by date, because a file per session would be millions of files
-    a year. Returns the path of the export.
+    Rows without a session or a time belong to no document. The documents are JSON Lines by date,
+    because a file per session would be millions of files a year. Each is written one heartbeat at a
+    time and never held in memory, so a session-day can have any size. Returns the export's path.
     """
-    path = export_folder(documents.sparkSession, folder, "session_documents", "session_date=")
-    writer = documents.hint("rebalance", "session_date").write.partitionBy("session_date")
-    writer.option("partitionOverwriteMode", "static").json(path, "overwrite", ignoreNullFields=False)
+    path = export_folder(heartbeats.sparkSession, folder, "session_documents", "session_date=")
+    key, time = ["session_date", "session_id"], F.col("event_datetime")
+    in_order = Window.partitionBy(*key).orderBy(time, "player_id", "team_id", *POSITION)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = (
+        heartbeats.dropna(subset=["session_id", "event_datetime"])
+        .withColumn("session_date", day_of("event_datetime"))
+        .withColumns(
+            {"place": F.row_number().over(in_order), "size": F.count("*").over(whole), "end": F.max(time).over(whole)}
+        )
+    )
+
+    envelope = _json(sessionId=F.col("session_id"), startTime=format_time(time), endTime=format_time(F.col("end")))
+    opening = F.when(F.col("place") == 1, F.regexp_replace(envelope, r"\}\z", ',"heartbeats":[')).otherwise("")
+    values = format_time(time), *map(F.col, ["player_id", "session_id", "team_id", *POSITION])
+    element = _json(**dict(zip(schemas.DOCUMENT_HEARTBEAT.names, values)))
+    closing = F.when(F.col("place") == F.col("size"), "]}\n").otherwise(",")
+    parts = numbered.sortWithinPartitions(*key, "place").select(F.concat(opening, element, closing), "session_date")
+
+    writer = parts.write.mode("overwrite").partitionBy("session_date")
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path, lineSep=" ")
     return path
 
 
@@ -33,3 +60,7 @@ def read_session_documents(spark: SparkSession, path: str) -> DataFrame:
     """An export under the declared document schema, with each document's ``session_date``."""
     schema = schemas.columns(schemas.DOCUMENT, session_date=schemas.DATE)
     return spark.read.schema(schema).json(path, mode="FAILFAST")
+
+
+def _json(**fields: Column) -> Column:
+    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})

@@ -3,6 +3,7 @@
 They go through Hadoop's file system, so a path may be anything that Spark can read.
 """
 
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,8 +15,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _hadoop(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -34,9 +41,11 @@ class Location:
         names = (path.rpartition("/")[2] for path in joined.split("\n"))
         return sorted(name for name in names if not name.startswith("."))
 
-    def size(self) -> int:
-        """The bytes stored in this file or under this folder."""
-        return self._files.getContentSummary(self._hadoop).getLength()
+    def created(self) -> "Location":
+        """This folder, made if it is missing."""
+        if not self.exists():
+            self._files.mkdirs(self._hadoop)
+        return self
 
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop)
@@ -80,7 +89,7 @@ class ScratchFolder(Location):
     def __init__(self, parent: Location, purpose: str):
         self.name = f"{purpose}-{uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
-        self._files.mkdirs(self._hadoop)
+        self.created()
 
     def remove(self) -> None:
         self._files.delete(self._hadoop, True)

@@ -1,13 +1,15 @@
 """Reading the game's logs from a folder that holds one ``<name>.parquet`` per log."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtrace import schemas
 from playtrace.functions.times import day_of, parse_date, parse_time, time_literal
-from playtrace.sources.files import Location
+from playtrace.operators.heartbeats import flatten_heartbeats
 
 LOG_SCHEMAS = {
     "dim_countries": schemas.COUNTRIES,
@@ -28,8 +30,8 @@ ARRIVAL_COLUMNS = {
     "player_heartbeats": "received_at",
 }
 
-# By default Spark does not cut a scan into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# A file stream ignores files that are this much older than its newest; by default a week.
+_OLDEST_FILE = "36500d"
 
 
 def with_parsed_times(rows: DataFrame) -> DataFrame:
@@ -41,9 +43,22 @@ def with_parsed_times(rows: DataFrame) -> DataFrame:
     )
 
 
-def newest_arrival(name: str, rows: DataFrame) -> datetime | None:
-    """When the last of these rows of the named log arrived."""
-    return rows.agg(F.max(ARRIVAL_COLUMNS[name])).first()[0]
+def spelling_of(name: str, found: StructType) -> StructType:
+    """A log's declared schema under our column names or the game servers', whichever fits better."""
+    spellings = LOG_SCHEMAS[name], schemas.on_the_wire(LOG_SCHEMAS[name])
+    return max(spellings, key=lambda schema: len(set(schema.names).intersection(found.names)))
+
+
+def read_log_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Parquet files of a log, with times parsed. Columns are matched by name, in either spelling.
+
+    Raises ``SchemaDriftError`` if any file has an unknown or retyped column, or all lack one.
+    """
+    declared = LOG_SCHEMAS[name]
+    found = spark.read.parquet(*paths, mergeSchema=True).schema
+    spelling = spelling_of(name, found)
+    schemas.require_schema(name, found, spelling, any_zone=True)
+    return with_parsed_times(spark.read.schema(spelling).parquet(*paths).toDF(*declared.names))
 
 
 class Logs:
@@ -66,16 +81,15 @@ class Logs:
         return self.spark.read.parquet(self.path(name))
 
     def as_delivered(self, name: str) -> DataFrame:
-        """A log under its declared schema, with times still as text."""
-        rows = self.spark.read.schema(LOG_SCHEMAS[name]).parquet(self.path(name))
+        """A log under its declared schema, with times still as text. A missing column is an error."""
+        rows = self.spark.read.schema(self._spelling(name)).parquet(self.path(name)).toDF(*LOG_SCHEMAS[name].names)
         if self.arrived_before is None or name not in ARRIVAL_COLUMNS:
             return rows
         return rows.where(F.col(ARRIVAL_COLUMNS[name]) < time_literal(self.arrived_before))
 
     def read(self, name: str) -> DataFrame:
         """A log with its times parsed: the form that operators take."""
-        rows = with_parsed_times(self.as_delivered(name))
-        return self._dealt_out(rows) if name == "event_session" else rows
+        return with_parsed_times(self.as_delivered(name))
 
     def arrived_since(self, name: str, moment: datetime) -> DataFrame:
         """The rows of a log that arrived at or after a time."""
@@ -89,11 +103,14 @@ class Logs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A log as a stream of its files, oldest first, with its times parsed."""
-        reader = self.spark.readStream.schema(LOG_SCHEMAS[name])
+        declared = LOG_SCHEMAS[name]
+        has_files = self.spark.read.schema(declared).parquet(self.path(name)).inputFiles()
+        schema = self._spelling(name) if has_files else declared
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", _OLDEST_FILE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file only when it is named by a pattern.
-        return with_parsed_times(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+        return with_parsed_times(reader.parquet(f"{self.folder}/{{{name}.parquet}}").toDF(*declared.names))
 
     def purchase_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The stored purchases, with a null ``batch_date``, and the inbox as one stream."""
@@ -101,17 +118,12 @@ class Logs:
         inbox = self.stream("transaction_inbox", files_per_batch)
         return stored.unionByName(inbox, allowMissingColumns=True)
 
-    def _dealt_out(self, documents: DataFrame) -> DataFrame:
-        """Spreads a small document log over the cores; a large one is parsed where it is read.
-
-        JSON compresses so well that a log too small to be split can still hold a lot of parsing.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(documents.inputFiles()) >= cores:
-            return documents
-        if Location(self.spark, self.path("event_session")).size() >= cores * _SMALLEST_SPLIT_BYTES:
-            return documents
-        return documents.repartition(cores, "session_id")
+    def _spelling(self, name: str) -> StructType:
+        found = self.as_found(name).schema
+        spelling = spelling_of(name, found)
+        if missing := [column for column in spelling.names if column not in found.names]:
+            raise schemas.SchemaDriftError(f"{self.path(name)} lacks {', '.join(missing)}")
+        return spelling
 
     def documents(self) -> DataFrame:
         return self.read("event_session")
@@ -119,6 +131,10 @@ class Logs:
     def heartbeats(self) -> DataFrame:
         return self.read("player_heartbeats")
 
+    def all_heartbeats(self) -> DataFrame:
+        """A server either streams its heartbeats or uploads them, so both logs are needed."""
+        return self.heartbeats().drop("received_at").unionByName(flatten_heartbeats(self.documents()))
+
     def facts(self) -> DataFrame:
         return self.read("fact_session")
 

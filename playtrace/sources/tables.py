@@ -1,13 +1,18 @@
 """Stored tables: plain partitioned Parquet folders, changed through Spark's own writers.
 
-Parquet has no transactions, so each finished write leaves a marker file in ``_applied``. That
-lets a restarted job see what is done, and keeps half-written rows from being read. A table takes
-one writer at a time.
+Parquet has no transactions, so two small conventions keep half-written rows from being read and
+let a restarted job see what is done:
+
+* A table has two folders, ``copy-0`` and ``copy-1``, and the name of a ``_version`` file says which
+  is current. A replacement is written over the other one and published by renaming that file.
+* Each finished write, a *change*, leaves a numbered marker with its name in ``_applied``.
+
+A table takes one writer at a time.
 """
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -27,12 +32,14 @@ UNDATED = 0
 
 FULL_LOAD = "full"
 _PENDING = "_pending.json"
-_ARRIVAL_MARKER = "arrived-%Y%m%dT%H%M%S.%f"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The declaration of a stored table."""
+    """The declaration of a stored table.
+
+    With ``arrives_in_order``, rows come grouped by partition already and are written without a shuffle.
+    """
 
     layer: str
     name: str
@@ -40,6 +47,7 @@ class TableSpec:
     partition_time: str | None = None
     primary_key: str | None = None
     append_only: bool = False
+    arrives_in_order: bool = False
 
 
 class KeyViolationError(ValueError):
@@ -55,59 +63,165 @@ def _overwrite(rows: DataFrame, folder: Location, partitions: Sequence[str], mod
     rows.write.option("partitionOverwriteMode", mode).parquet(folder.path, "overwrite", list(partitions))
 
 
+def _folders(partition: str, values: Iterable[int] | None) -> str:
+    """The pattern for the folders of these values, or of all."""
+    return f"{partition}=*" if values is None else f"{partition}={{{','.join(map(str, values))}}}"
+
+
 class StoredTable(ABC):
-    """What both kinds of table share: a declared schema, time partitions and markers."""
+    """What both kinds of table share: a declared schema, time partitions and a list of changes."""
 
-    _PERIOD_FOLDER = "period="
+    _PERIOD_FOLDERS = "period=*"
 
-    def __init__(self, spec: TableSpec, location: Location, period: str):
+    def __init__(self, spec: TableSpec, folder: Location, period: str):
         self.spec = spec
-        self.location = location
-        self.spark = location.spark
+        self.folder = folder
+        self.spark = folder.spark
         self._digits = PERIOD_DIGITS[period]
-        self._markers = location / "_applied"
-        self._time_partitions = ["period"] if spec.partition_time else []
+
+    @property
+    def location(self) -> Location:
+        """The folder of the current copy."""
+        return self._copy(self._version())
+
+    def changes(self) -> list[str]:
+        """The names of the last replacement and of the finished writes since, oldest first."""
+        return [marker.partition("-")[2] for marker in (self.location / "_applied").names()]
+
+    def position(self) -> str:
+        """A name for the table's present state, which ends in its number of changes."""
+        return f"{self.spec.name}.{self._version()}.{len(self.changes())}"
+
+    def changes_followed(self, position: str) -> int | None:
+        """How many changes of the source at that ``position`` this table was last written from.
+
+        ``None`` if its last write was not named after that source, or the source was replaced since.
+        """
+        source, _, count = "".join(self.changes()[-1:]).rpartition(".")
+        return int(count) if source == position.rpartition(".")[0] else None
+
+    def has_applied(self, change: str) -> bool:
+        return change in self.changes()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._markers.names())
+        return bool(self.changes())
+
+    def was_begun(self) -> bool:
+        """Whether any write has started, finished or not."""
+        return bool(self.folder.names("copy-*"))
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all; a missing table has none."""
-        if not self.exists():
-            return empty_frame(self.spark, self.spec.schema)
-        return self._scan(periods).select(*self.spec.schema.names)
+        return self._scan(periods).select(*self._declared_columns())
+
+    def view(self) -> DataFrame:
+        """All rows, for callers that select by a filter and not by partition numbers.
+
+        A filter on a date that has a partition to itself skips the other partitions. Every other
+        dated table has ``partition_date``, the first day of the row's partition, for that purpose.
+        """
+        if self.spec.partition_time is None or self._has_partition_per_date():
+            return self.read()
+        return self._scan(None).select(*self._declared_columns(), self._first_day().alias("partition_date"))
 
     def read_since(self, moment: datetime) -> DataFrame:
         """The rows whose partition time is at or after a moment."""
-        rows = self.read(self.periods_since(moment))
+        rows = self.read([period for period in self.periods() if period >= self.period_of(moment)])
         return rows.where(F.col(self.spec.partition_time) >= time_literal(moment))
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the last partition that has any."""
+        partitions = (self.read([period]) for period in reversed(self.periods()))
+        return next((rows for rows in partitions if not rows.isEmpty()), self.read([]))
+
+    def newest(self) -> date | datetime | None:
+        """The latest stored time."""
+        return self.read_newest().agg(F.max(self.spec.partition_time)).first()[0]
+
     def periods(self) -> list[int]:
         """The stored partitions."""
         return self._periods_in(self.location)
 
-    def periods_since(self, moment: datetime) -> list[int]:
-        """The stored partitions from that of a moment on."""
-        return [period for period in self.periods() if period >= self.period_of(moment)]
-
     def period_of(self, moment: date | datetime) -> int:
         """The partition that holds a date or time."""
         return int(f"{moment.year:04}{moment:%m%d%H}"[: self._digits])
 
-    def periods_of(self, rows: DataFrame) -> list[int]:
+    def periods_of(self, rows: DataFrame, column: str | None = None) -> list[int]:
         """The partitions that the rows belong to; the calendar bounds how many there are."""
-        return sorted(row.period for row in rows.select(self._period()).distinct().collect())
+        return sorted(row.period for row in rows.select(self._period(column)).distinct().collect())
+
+    def periods_around(self, periods: Iterable[int], span: str) -> list[int]:
+        """The stored partitions in the same ``day`` or ``month`` as any of the given ones."""
+        finer = 10 ** max(self._digits - PERIOD_DIGITS[span], 0)
+        spans = {period // finer for period in periods}
+        return [period for period in self.periods() if period // finer in spans]
+
+    def replace(self, rows: DataFrame, change: str | None = None) -> None:
+        """Creates the table or replaces all its rows, which may be computed from the old ones.
+
+        Readers get the old rows until the new ones are complete, and a read that has begun can
+        finish as long as no second replacement starts. A failed attempt leaves nothing to repair.
+        """
+        self._require_schema(rows)
+        self._require_key(rows)
+        self._replace(rows, [change or FULL_LOAD])
+
+    def _replace(self, rows: DataFrame, changes: Sequence[str]) -> None:
+        old = self._version()
+        spare = self._copy(old + 1)
+        self._write_all(self._laid_out(rows), spare)
+        for change in changes:
+            self._next_marker(spare, change).write_text("")
+        if old:
+            (self.folder / f"_version-{old}").move_to(self.folder / f"_version-{old + 1}")
+        else:
+            (self.folder / "_version-1").write_text("")
+
+    @abstractmethod
+    def _write_all(self, rows: DataFrame, copy: Location) -> None:
+        """Makes the rows the only content of a copy."""
+
+    @abstractmethod
+    def _scan(self, periods: Collection[int] | None) -> DataFrame:
+        """The rows of all finished writes in the given partitions, or in all."""
+
+    def _version(self) -> int:
+        return max((int(name.partition("-")[2]) for name in self.folder.names("_version-*")), default=0)
+
+    def _copy(self, version: int) -> Location:
+        return self.folder / f"copy-{version % 2}"
+
+    def _next_marker(self, copy: Location, change: str) -> Location:
+        recorded, markers = copy / "_schema.json", copy / "_applied"
+        if not recorded.exists():
+            recorded.write_text(self.spec.schema.json())
+        return markers.created() / f"{len(markers.names()):08}-{change}"
 
     def _periods_in(self, folder: Location) -> list[int]:
-        return sorted({int(name.partition("=")[2]) for name in folder.names(f"{self._PERIOD_FOLDER}*")})
+        return sorted({int(name.partition("=")[2]) for name in folder.names(self._PERIOD_FOLDERS)})
 
     def _period(self, column: str | None = None) -> Column:
+        if self.spec.partition_time is None:
+            return F.lit(UNDATED).alias("period")
         time = F.col(column or self.spec.partition_time).cast("timestamp_ntz")
         day = F.year(time).cast("long") * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
         period = F.floor((day * 100 + F.hour(time)) / 10 ** (PERIOD_DIGITS["hour"] - self._digits))
         return F.coalesce(period, F.lit(UNDATED)).alias("period")
 
+    def _first_day(self) -> Column:
+        hour = F.nullif(F.col("period"), F.lit(UNDATED)) * 10 ** (PERIOD_DIGITS["hour"] - self._digits)
+        year, month, day = (F.floor(hour / unit) for unit in (1_000_000, 10_000, 100))
+        return F.make_date(year, F.pmod(month, F.lit(100)), F.greatest(F.pmod(day, F.lit(100)), F.lit(1)))
+
+    def _has_partition_per_date(self) -> bool:
+        time = self.spec.partition_time
+        return bool(time) and self.spec.schema[time].dataType == schemas.DATE and self._digits >= PERIOD_DIGITS["day"]
+
+    def _declared_columns(self) -> list[Column | str]:
+        derived = self.spec.partition_time if self._has_partition_per_date() else None
+        return [self._first_day().alias(name) if name == derived else name for name in self.spec.schema.names]
+
     def _require_schema(self, rows: DataFrame) -> None:
         schemas.require_schema(self.spec.name, rows.schema, self.spec.schema)
 
@@ -127,70 +241,47 @@ class StoredTable(ABC):
         return audit
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        partition = [self._period()] if self.spec.partition_time else []
-        return rows.select(*self.spec.schema.names, *partition)
-
-    def _mark(self, name: str) -> None:
-        recorded = self.location / "_schema.json"
-        if not recorded.exists():
-            recorded.write_text(self.spec.schema.json())
-        (self._markers / name).write_text("")
-
-    @abstractmethod
-    def _scan(self, periods: Collection[int] | None) -> DataFrame:
-        """The rows of all finished writes in the given partitions, or in all."""
+        """Gathers each partition's rows into full-sized files; a large one is split over tasks."""
+        rows = rows.select(*self.spec.schema.names, self._period())
+        if self.spec.arrives_in_order:
+            return rows
+        return rows.hint("rebalance", "period") if self.spec.partition_time else rows.hint("rebalance")
 
-    def _read_folder(self, folder: Location, periods: Collection[int] | None = None) -> DataFrame:
-        """Rows with their partition columns. Other partitions than the given are not even listed."""
-        schema = schemas.columns(self.spec.schema, batch=schemas.TEXT, period=schemas.LONG)
-        reader = self.spark.read.schema(schema).option("basePath", folder.path)
-        if periods is None:
-            return reader.parquet(folder.path)
-        pattern = f"{self._PERIOD_FOLDER}{{{','.join(map(str, periods))}}}"
-        if not folder.names(pattern):
+    def _read_folder(self, folder: Location, pattern: str | None = None) -> DataFrame:
+        """Rows with their partition columns. Folders that do not fit the pattern are not even listed."""
+        schema = schemas.columns(self.spec.schema, batch=schemas.LONG, period=schemas.LONG)
+        if not folder.names(pattern or "*=*"):
             return empty_frame(self.spark, schema)
-        return reader.parquet(f"{folder.path}/{pattern}")
+        reader = self.spark.read.schema(schema).option("basePath", folder.path)
+        return reader.parquet(f"{folder.path}/{pattern}" if pattern else folder.path)
 
 
 class BatchLog(StoredTable):
-    """An append-only table with one folder per batch.
+    """An append-only table with one numbered folder per change.
 
-    A batch is visible only once it is complete, and a retry writes over its own unfinished
-    folder. Appending never rewrites stored rows and never shuffles the new ones.
+    A batch is visible only once it is complete, and the next one writes over an unfinished folder.
+    Appending never rewrites stored rows.
     """
 
-    _PERIOD_FOLDER = "batch=*/period="
-
-    def batches(self) -> list[str]:
-        """The names of the complete batches."""
-        return self._markers.names()
-
-    def has_batch(self, batch: str) -> bool:
-        return (self._markers / batch).exists()
+    _PERIOD_FOLDERS = "batch=*/period=*"
 
     def next_batch(self) -> str:
-        """The name of the next numbered batch, which stays the same until it is complete."""
-        return f"{len(self.batches()):08}"
+        """A name for the next batch, which stays the same until that is complete."""
+        return f"{len(self.changes()):08}"
 
-    def read_batch(self, batch: str) -> DataFrame:
-        return self._read_folder(self.location / f"batch={batch}").select(*self.spec.schema.names)
+    def read_batch(self, change: str) -> DataFrame:
+        return self._scan_batches([self.changes().index(change)], None).select(*self._declared_columns())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Makes the rows the table's only batch."""
-        self._require_schema(rows)
-        self._require_key(rows)
-        only_batch = self._laid_out(rows).withColumn("batch", F.lit(FULL_LOAD))
-        _overwrite(only_batch, self.location, ["batch", *self._time_partitions])
-        self._mark(FULL_LOAD)
+    def read_after(self, changes: int, periods: Collection[int] | None = None) -> DataFrame:
+        """The rows that were added after that many changes."""
+        return self._scan_batches(range(changes, len(self.changes())), periods).select(*self._declared_columns())
 
     def taken_keys(self, rows: DataFrame) -> DataFrame:
         """Those primary keys of the rows that are already stored."""
         key = self.spec.primary_key
         return with_keys(self.read().select(key), rows.select(key), nulls_match=False)
 
-    def append(
-        self, rows: DataFrame, batch: str | None = None, *, taken: DataFrame | None = None
-    ) -> KeyAudit | None:
+    def append(self, rows: DataFrame, change: str | None = None, *, taken: DataFrame | None = None) -> KeyAudit | None:
         """Adds a batch whole or not at all, and does nothing if its name is already stored.
 
         In a table with a primary key the batch is audited first. The audit is returned, or raised
@@ -198,21 +289,30 @@ class BatchLog(StoredTable):
         """
         self._require_schema(rows)
         self._require_stored_schema()
-        batch = batch or self.next_batch()
-        if self.has_batch(batch):
+        changes, audit = self.changes(), None
+        if change in changes:
             return None
-        audit = None
         if self.spec.primary_key is not None:
             audit = self._require_key(rows, self.taken_keys(rows) if taken is None else taken)
-        _overwrite(self._laid_out(rows), self.location / f"batch={batch}", self._time_partitions)
-        self._mark(batch)
+        _overwrite(self._laid_out(rows), self.location / f"batch={len(changes)}", ["period"])
+        self._next_marker(self.location, change or self.next_batch()).write_text("")
         return audit
 
+    def compact(self) -> None:
+        """Rewrites all batches as one. Each stream's last batch stays known, since it may be replayed."""
+        last_of_writer = {change.rpartition("-")[0]: change for change in self.changes()}
+        if len(last_of_writer) < len(self.changes()):
+            self._replace(self.read(), list(last_of_writer.values()))
+
+    def _write_all(self, rows: DataFrame, copy: Location) -> None:
+        _overwrite(rows.withColumn("batch", F.lit(0)), copy, ["batch", "period"])
+
     def _scan(self, periods: Collection[int] | None) -> DataFrame:
-        complete = self.batches()
-        rows = self._read_folder(self.location, periods)
-        started = {name.partition("=")[2] for name in self.location.names("batch=*")}
-        return rows.where(~F.col("batch").isin(*started.difference(complete)))
+        rows = self._read_folder(self.location) if periods is None else self._scan_batches(None, periods)
+        return rows.where(F.col("batch") < len(self.changes()))
+
+    def _scan_batches(self, batches: Iterable[int] | None, periods: Collection[int] | None) -> DataFrame:
+        return self._read_folder(self.location, f"{_folders('batch', batches)}/{_folders('period', periods)}")
 
 
 class Table(StoredTable):
@@ -222,41 +322,25 @@ class Table(StoredTable):
     stops in between loses nothing: reads see the update, and the next write finishes it.
     """
 
+    def changes(self) -> list[str]:
+        pending = self._pending()
+        return super().changes() + ([pending["change"]] if pending else [])
+
+    def periods(self) -> list[int]:
+        pending = self._pending()
+        return sorted({*super().periods(), *(pending["periods"] if pending else [])})
+
     def periods_between(self, rows: DataFrame, start: str, end: str) -> list[int]:
         """The stored partitions that overlap some row's span from ``start`` to ``end``."""
         spans = rows.groupBy(self._period(start)).agg(F.max(self._period(end))).collect()
         return [p for p in self.periods() if any(first <= p <= last for first, last in spans)]
 
-    def newest(self) -> date | datetime | None:
-        """The latest stored time, read from the last partition that has rows."""
-        self.recover()
-        for period in reversed(self.periods()):
-            newest = self.read([period]).agg(F.max(self.spec.partition_time)).first()[0]
-            if newest is not None:
-                return newest
-        return None
-
-    def has_applied(self, change: str) -> bool:
-        """Whether an update of this name is in the table."""
+    def periods_changed_after(self, changes: int) -> set[int]:
+        """The partitions that were rewritten after that many changes."""
         self.recover()
-        return (self._markers / change).exists()
-
-    def last_arrival(self) -> datetime | None:
-        """The arrival time up to which the table reflects its source; ``replace`` forgets it."""
-        stamps = self._markers.names("arrived-*")
-        return datetime.strptime(stamps[-1], _ARRIVAL_MARKER) if stamps else None
-
-    def record_arrival(self, newest: datetime | None) -> None:
-        """Notes that all source rows up to this arrival time are in the table."""
-        if newest is not None:
-            self._mark(newest.strftime(_ARRIVAL_MARKER))
-
-    def replace(self, rows: DataFrame, change: str | None = None) -> None:
-        """Creates the table or replaces all its rows."""
-        self._require_schema(rows)
-        self._require_key(rows)
-        _overwrite(self._sized(rows), self.location, self._time_partitions)
-        self._mark(change or FULL_LOAD)
+        markers = self.location / "_applied"
+        updates = (json.loads((markers / name).read_text()) for name in markers.names()[changes:])
+        return {period for update in updates for period in update["periods"]}
 
     def upsert(
         self,
@@ -265,10 +349,12 @@ class Table(StoredTable):
         *,
         nulls_match: bool = True,
         change: str | None = None,
+        found_in: Collection[int] | None = None,
     ) -> None:
         """Drops the stored rows whose key is among the rows, then adds all the rows.
 
-        An update that is given a ``change`` name is applied at most once.
+        An update that is given a ``change`` name is applied at most once. Unless the key includes
+        the partition time, all stored keys are scanned, or only the partitions ``found_in``.
         """
         self._require_schema(rows)
         self.recover()
@@ -278,21 +364,26 @@ class Table(StoredTable):
             self.replace(rows, change)
             return
         self._require_stored_schema()
+        if self.spec.primary_key is not None:
+            self._require_key(rows, without_keys(self.read(), rows.select(*key), nulls_match=nulls_match))
         staged = self._stage(rows)
         keys = self._read_folder(staged).select(*key)
-        periods = set(self._periods_in(staged))
-        if self.spec.partition_time not in key:
+        periods = {*self._periods_in(staged), *(found_in or ())}
+        if found_in is None and self.spec.partition_time not in key:
             periods.update(self.periods_of(with_keys(self.read(), keys, nulls_match=nulls_match)))
         if not periods.isdisjoint(self.periods()):
             self._stage(without_keys(self.read(periods), keys, nulls_match=nulls_match), staged)
         self._publish(staged, periods, change)
 
     def rewrite(self, periods: Collection[int], rows: DataFrame, change: str | None = None) -> None:
-        """Makes the rows the whole content of the given partitions.
+        """Makes the rows the whole content of the given partitions; ``recover`` before reading them.
 
         Each row must belong to one of those, or to a partition that is not stored yet.
         """
         self._require_schema(rows)
+        if not self.exists():
+            self.replace(rows, change)
+            return
         self._require_stored_schema()
         self._publish(self._stage(rows), periods, change)
 
@@ -300,23 +391,27 @@ class Table(StoredTable):
         """Publishes the update that is staged, if there is one. Safe to repeat."""
         if (pending := self._pending()) is None:
             return
-        staged = self.location / pending["staged"]
-        _overwrite(self._read_folder(staged).drop("batch"), self.location, ["period"], "dynamic")
+        current = self.location
+        staged = current / pending["staged"]
+        _overwrite(self._read_folder(staged).drop("batch"), current, ["period"], "dynamic")
         # A dynamic overwrite passes over the partitions that have no rows left.
         for period in set(pending["periods"]) - set(self._periods_in(staged)):
-            _overwrite(empty_frame(self.spark, self.spec.schema), self.location / f"period={period}", [])
-        (self.location / _PENDING).move_to(self._markers / pending["change"])
+            _overwrite(empty_frame(self.spark, self.spec.schema), current / f"period={period}", [])
+        (current / _PENDING).move_to(self._next_marker(current, pending["change"]))
+
+    def _write_all(self, rows: DataFrame, copy: Location) -> None:
+        _overwrite(rows, copy, ["period"])
 
     def _stage(self, rows: DataFrame, staged: ScratchFolder | None = None) -> ScratchFolder:
         staged = staged or ScratchFolder(self.location / "_staged", "update")
-        self._sized(rows).write.parquet(staged.path, "append", "period")
+        self._laid_out(rows).write.parquet(staged.path, "append", "period")
         return staged
 
     def _publish(self, staged: ScratchFolder, periods: Collection[int], change: str | None) -> None:
         pending = {
             "change": change or staged.name,
             "staged": f"_staged/{staged.name}",
-            "periods": sorted({*periods, *self._periods_in(staged)}),
+            "periods": sorted({*set(periods).intersection(self.periods()), *self._periods_in(staged)}),
         }
         (self.location / _PENDING).write_text(json.dumps(pending))
         self.recover()
@@ -326,13 +421,10 @@ class Table(StoredTable):
         note = self.location / _PENDING
         return json.loads(note.read_text()) if note.exists() else None
 
-    def _sized(self, rows: DataFrame) -> DataFrame:
-        """Gathers each partition's rows into full-sized files; a large one is split over tasks."""
-        return self._laid_out(rows).hint("rebalance", *self._time_partitions)
-
     def _scan(self, periods: Collection[int] | None) -> DataFrame:
-        rows = self._read_folder(self.location, periods)
+        current, pattern = self.location, None if periods is None else _folders("period", periods)
+        rows = self._read_folder(current, pattern)
         if (pending := self._pending()) is None:
             return rows
         untouched = rows.where(~F.col("period").isin(pending["periods"]))
-        return untouched.unionByName(self._read_folder(self.location / pending["staged"], periods))
+        return untouched.unionByName(self._read_folder(current / pending["staged"], pattern))

@@ -2,19 +2,20 @@
 
 import logging
 from collections.abc import Iterable
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace import schemas
-from playtrace.functions.times import time_literal
+from playtrace.functions.numbers import from_cents
+from playtrace.operators.heartbeats import TEAM_TICK, with_centroid_means
+from playtrace.operators.marts import with_daily_ratio
 from playtrace.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, TIME, columns
 from playtrace.session import scratch_folder, union_all
 from playtrace.sources.files import Location
-from playtrace.sources.logs import ARRIVAL_COLUMNS
 from playtrace.sources.tables import PERIOD_DIGITS, BatchLog, Table, TableSpec
+from playtrace.sources.totals import RunningTotals, TotalsSpec
 
 _LOG = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ _TRACED_HEARTBEATS = columns(_STAMPED_HEARTBEATS, document_id=TEXT, document_dat
 _SOURCE_TABLES = (
     TableSpec("dim", "dim_players", schemas.PLAYERS, primary_key="player_id"),
     TableSpec("dim", "dim_products", schemas.PRODUCTS),
-    _append_only("raw", "event_session", schemas.DOCUMENTS, "created_at", "session_id"),
+    _append_only("raw", "event_session", schemas.DOCUMENTS, "created_at", "session_id", arrives_in_order=True),
     _append_only("raw", "event_signons", schemas.SIGNONS, "signon_date"),
     _append_only("raw", "event_transaction", schemas.TRANSACTIONS, "event_datetime", "transaction_id"),
     _append_only("raw", "fact_session", schemas.FACTS, "event_datetime"),
@@ -61,28 +62,42 @@ _MARTS = (
 
 _LIVE_TABLES = (
     _append_only("live", "live_heartbeats", _TRACED_HEARTBEATS, "event_datetime"),
-    TableSpec(
+    TotalsSpec(
         "live",
         "live_centroids",
-        columns(
-            schemas.CENTROIDS,
-            heartbeat_count=LONG,
-            sum_x=DOUBLE,
-            sum_y=DOUBLE,
-            sum_z=DOUBLE,
-            count_x=LONG,
-            count_y=LONG,
-            count_z=LONG,
-        ),
+        columns(schemas.CENTROIDS, heartbeat_count=LONG),
         "event_datetime",
+        key=TEAM_TICK,
+        sums=columns(
+            heartbeat_count=LONG, sum_x=DOUBLE, sum_y=DOUBLE, sum_z=DOUBLE, count_x=LONG, count_y=LONG, count_z=LONG
+        ),
+        derive=with_centroid_means,
     ),
-    TableSpec("live", "live_encounters", schemas.ENCOUNTERS, "encounter_end"),
-    TableSpec("live", "live_player_activity", schemas.PLAYER_ACTIVITY, "calendar_date"),
-    TableSpec(
+    TotalsSpec(
+        "live",
+        "live_encounters",
+        schemas.ENCOUNTERS,
+        "encounter_end",
+        key=tuple(schemas.ENCOUNTERS.names),
+        sums=columns(weight=LONG),
+    ),
+    TotalsSpec(
+        "live",
+        "live_player_activity",
+        schemas.PLAYER_ACTIVITY,
+        "calendar_date",
+        key=("player_id", "calendar_date"),
+        sums=columns(sessions_count=LONG, total_play_time_seconds=LONG, total_kills=LONG, total_deaths=LONG),
+        derive=with_daily_ratio,
+    ),
+    TotalsSpec(
         "live",
         "live_weekly_revenue",
-        columns(schemas.COUNTRY_REVENUE, purchase_count=LONG, revenue_cents=LONG),
+        columns(country=TEXT, year_week=DATE, purchase_count=LONG, total_revenue=DOUBLE),
         "year_week",
+        key=("country", "year_week"),
+        sums=columns(purchase_count=LONG, revenue_cents=LONG),
+        derive=lambda totals: totals.withColumn("total_revenue", from_cents(F.col("revenue_cents"))),
     ),
     _append_only(
         "live",
@@ -121,6 +136,10 @@ TABLES = {
 }
 
 
+class InterruptedWriteError(RuntimeError):
+    """A table's first write never finished, so nothing may be built on it."""
+
+
 class Warehouse:
     """The tables under one root folder.
 
@@ -144,31 +163,36 @@ class Warehouse:
             raise ValueError(f"{root} is partitioned by {self.period}, not by {period}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared folder, for runs that take months of logs at a time."""
-        return cls(spark, scratch_folder(spark, "warehouse").path, "month")
+    def scratch(cls, spark: SparkSession, period: str = "month") -> "Warehouse":
+        """An empty warehouse in the shared folder, by default for runs that take months of logs at a time."""
+        return cls(spark, scratch_folder(spark, "warehouse").path, period)
 
-    def __getitem__(self, name: str) -> Table | BatchLog:
+    def __getitem__(self, name: str) -> Table | BatchLog | RunningTotals:
         return self.table(TABLES[name])
 
-    def table(self, spec: TableSpec) -> Table | BatchLog:
+    def table(self, spec: TableSpec) -> Table | BatchLog | RunningTotals:
         """The table of any declaration, also one of the caller's own."""
-        kind = BatchLog if spec.append_only else Table
+        kind = RunningTotals if isinstance(spec, TotalsSpec) else BatchLog if spec.append_only else Table
         return kind(spec, self.root / f"{spec.layer}/{spec.name}", self.period)
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows; one that was never written has none."""
+        """A table's rows. One that was never written has none, and one that was left half written is an error."""
         table = self[name]
         if not table.exists():
-            _LOG.warning("%s has no finished write and is read as empty", table.location.path)
+            if table.was_begun():
+                raise InterruptedWriteError(f"the first write of {table.folder.path} did not finish; run it again")
+            _LOG.warning("%s was never written and is read as empty", table.folder.path)
         return table.read()
 
-    def arrived_since(self, name: str, moment: datetime) -> DataFrame:
-        """The rows of a raw table that arrived at or after a time."""
-        table, arrival = self[name], ARRIVAL_COLUMNS[name]
-        if table.spec.partition_time == arrival:
-            return table.read_since(moment)
-        return table.read().where(F.col(arrival) >= time_literal(moment))
+    def position(self, *names: str) -> str:
+        """A name for the present state of some tables, which ends in the first one's number of changes."""
+        return "+".join(self[name].position() for name in reversed(names))
+
+    def compact_live_tables(self) -> None:
+        """Merges the folders that the streams have appended. Run it while they are stopped."""
+        for name in [*(spec.name for spec in _LIVE_TABLES), "late_heartbeats", "malformed_documents"]:
+            if self[name].exists():
+                self[name].compact()
 
     def read_around(self, name: str, rows: DataFrame) -> DataFrame:
         """The partitions of a table that the given rows belong to."""
@@ -186,7 +210,7 @@ class Warehouse:
         """Makes every written table available to SQL under its own name, and returns the names."""
         written = [table for table in map(self.__getitem__, TABLES) if table.exists()]
         for table in written:
-            table.read().createOrReplaceTempView(table.spec.name)
+            table.view().createOrReplaceTempView(table.spec.name)
         return [table.spec.name for table in written]
 
     def sql(self, query: str, **parameters: object) -> DataFrame:

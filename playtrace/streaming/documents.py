@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playtrace.operators.heartbeats import malformed_documents
-from playtrace.plans.build import heartbeat_rows
-from playtrace.plans.refresh import fold_documents
+from playtrace.operators.keys import without_keys
+from playtrace.plans.build import unpacked
+from playtrace.plans.refresh import refresh_staging
+from playtrace.session import materialized
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.sinks import for_each_batch
 
@@ -16,20 +17,24 @@ def stream_heartbeats(warehouse: Warehouse, documents: DataFrame, every: str | N
     A document is complete in itself, so this keeps no state and reads no stored rows.
     """
 
-    def write(batch: DataFrame, name: str) -> None:
-        warehouse["malformed_documents"].append(malformed_documents(batch), name)
-        warehouse["live_heartbeats"].append(heartbeat_rows(batch), name)
+    def write(batch: DataFrame, change: str) -> None:
+        with unpacked(batch) as (heartbeats, malformed):
+            warehouse["malformed_documents"].append(malformed, change)
+            warehouse["live_heartbeats"].append(heartbeats, change)
 
     return for_each_batch(warehouse, "heartbeats", documents, write, every)
 
 
 def stream_staging(warehouse: Warehouse, documents: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keeps all three staging tables equal to a full build, in place of the scheduled run.
+    """Stores the documents and keeps all three staging tables equal to a full build.
 
-    Documents are known by their row keys, so this can also take over from a batch build.
+    Documents are known by their row keys, so this can also take over from a batch load.
     """
+    stored = warehouse["event_session"]
 
-    def write(batch: DataFrame, _: str) -> None:
-        fold_documents(warehouse, batch)
+    def write(batch: DataFrame, change: str) -> None:
+        with materialized(stored.taken_keys(batch)) as known:
+            stored.append(without_keys(batch, known, nulls_match=False), change, taken=known)
+        refresh_staging(warehouse)
 
     return for_each_batch(warehouse, "staging", documents, write, every)

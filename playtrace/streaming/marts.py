@@ -6,52 +6,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtrace.functions.numbers import from_cents, to_cents
+from playtrace.functions.numbers import to_cents
 from playtrace.functions.times import week_of
 from playtrace.operators.keys import with_keys
-from playtrace.operators.marts import player_activity_daily, with_daily_ratio
+from playtrace.operators.marts import player_activity_daily
+from playtrace.session import materialized
+from playtrace.sources.tables import BatchLog
 from playtrace.sources.warehouse import Warehouse
-from playtrace.streaming.sinks import add_to_totals, for_each_batch
+from playtrace.streaming.sinks import for_each_batch
 
-_DELIVERY = ("transaction_id", "batch_date", "purchase_price", "event_datetime", "player_id")
 
-
-def stream_player_activity(
-    warehouse: Warehouse, facts: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def stream_player_activity(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keeps ``live_player_activity`` equal to the daily activity mart of all facts so far."""
 
     def write(batch: DataFrame, change: str) -> None:
-        increments = player_activity_daily(batch).drop("kill_death_ratio")
-        table = warehouse["live_player_activity"]
-        add_to_totals(table, increments, ["player_id", "calendar_date"], with_daily_ratio, change)
+        warehouse["live_player_activity"].add(player_activity_daily(batch).drop("kill_death_ratio"), change)
 
     return for_each_batch(warehouse, "player_activity", facts, write, every)
 
 
 def stream_weekly_revenue(
-    warehouse: Warehouse,
-    purchases: DataFrame,
-    read_players: Callable[[], DataFrame],
-    every: str | None = None,
+    warehouse: Warehouse, purchases: DataFrame, read_players: Callable[[], DataFrame], every: str | None = None
 ) -> StreamingQuery:
     """Keeps ``live_weekly_revenue`` current, counting each purchase by its first delivery.
 
-    A purchase can be sent again after any length of time, so the counted deliveries are kept in
-    ``purchase_ledger`` and not in a state store. The first delivery is that of the earliest
-    ``batch_date``, null being the stored history; within a batch it is the lowest price, then the
-    earliest time, then the smallest player. Purchases without a time or a registered buyer are
+    The first delivery is that of the earliest ``batch_date``, null being the stored history; within
+    a batch it is the lowest price, then the earliest time, then the smallest player. Spark's state
+    store keeps it for every id, for good, since a purchase can be sent again at any time. What was
+    counted is recorded in ``purchase_ledger``. Purchases without a time or a registered buyer are
     remembered but not counted; the players are read anew for each micro-batch.
     """
-    ledger, mart = warehouse["purchase_ledger"], warehouse["live_weekly_revenue"]
-
-    def with_revenue(totals: DataFrame) -> DataFrame:
-        counted = totals.where(F.col("purchase_count") > 0)
-        return counted.withColumn("total_revenue", from_cents(F.col("revenue_cents")))
+    ledger, weight = warehouse["purchase_ledger"], F.col("weight")
 
     def write(batch: DataFrame, change: str) -> None:
-        ledger.append(_ledger_entries(batch, read_players(), ledger.read()), change)
-        weight = F.col("weight")
+        # Reading the batch is what updates the state, so it is read exactly once, also in a replay.
+        with materialized(batch) as firsts:
+            ledger.append(_ledger_entries(firsts, read_players(), ledger), change)
         increments = (
             ledger.read_batch(change)
             .where(F.col("is_registered") & F.col("event_datetime").isNotNull())
@@ -61,44 +51,43 @@ def stream_weekly_revenue(
                 F.sum(weight * F.zeroifnull(to_cents("purchase_price"))).alias("revenue_cents"),
             )
         )
-        add_to_totals(mart, increments, ["country", "year_week"], with_revenue, change)
-
-    return for_each_batch(warehouse, "weekly_revenue", purchases, write, every)
+        warehouse["live_weekly_revenue"].add(increments, change)
 
+    return for_each_batch(warehouse, "weekly_revenue", _first_deliveries(purchases), write, every)
 
-def _ledger_entries(batch: DataFrame, players: DataFrame, ledger: DataFrame) -> DataFrame:
-    """A row of ``weight`` 1 for each delivery that now comes first for its purchase.
-
-    Files can be picked up out of order. If that displaces a delivery counted earlier, a row of
-    weight -1 takes it back.
-    """
-    offered = (
-        batch.where(F.col("transaction_id").isNotNull())
-        .select(*_DELIVERY)
-        .join(players.withColumn("is_registered", F.lit(True)), "player_id", "left")
-    )
-    held = with_keys(ledger.drop("weight"), batch.select("transaction_id"), nulls_match=False)
 
+def _first_deliveries(purchases: DataFrame) -> DataFrame:
+    """The deliveries of each micro-batch that come first for their id, and whether one ``displaces`` another."""
     # Structs order nulls first; a flag before a field puts them last.
     ordered: list[Column | str] = ["batch_date"]
     for name in ("purchase_price", "event_datetime", "player_id"):
         ordered += [F.isnull(name).alias(f"no_{name}"), name]
-    delivery, is_new = F.struct(*ordered, "country", "is_registered"), F.col("is_new")
-    contests = (
-        offered.withColumn("is_new", F.lit(True))
-        .unionByName(held.withColumn("is_new", F.lit(False)))
+    # In a stream this is the time of the micro-batch, and a replay gets the same one.
+    this_batch = F.current_timestamp()
+    return (
+        purchases.where(F.col("transaction_id").isNotNull())
+        .withColumn("seen_in", this_batch)
         .groupBy("transaction_id")
-        .agg(F.min(F.when(is_new, delivery)).alias("offer"), F.min(F.when(~is_new, delivery)).alias("holder"))
+        .agg(
+            F.min(F.struct(*ordered, "seen_in")).alias("first"),
+            (F.min("seen_in") != F.max("seen_in")).alias("displaces"),
+        )
+        .where(F.col("first.seen_in") == this_batch)
+        .select("transaction_id", "first.*", "displaces")
     )
 
-    def rank(side: str) -> Column:
-        return F.col(side).dropFields("country", "is_registered")
 
-    entries = F.explode(F.create_map(F.lit(1), "offer", F.lit(-1), "holder")).alias("weight", "entry")
-    return (
-        contests.where(F.col("holder").isNull() | (rank("offer") < rank("holder")))
-        .select("transaction_id", entries)
-        .where(F.col("entry").isNotNull())
-        .select("transaction_id", "entry.*", F.col("weight").cast("long"))
-        .select(*ledger.columns)
-    )
+def _ledger_entries(firsts: DataFrame, players: DataFrame, ledger: BatchLog) -> DataFrame:
+    """A row of ``weight`` 1 for each new first delivery, and of -1 for each that it displaces.
+
+    Only files that are picked up out of order displace anything, and only then is the ledger read.
+    """
+    delivery = [name for name in ledger.spec.schema.names if name != "weight"]
+    buyers = players.withColumn("is_registered", F.lit(True))
+    counted = firsts.join(buyers, "player_id", "left").select(*delivery, F.lit(1).cast("long").alias("weight"))
+    displacing = firsts.where("displaces").select("transaction_id")
+    if displacing.isEmpty():
+        return counted
+    earlier = with_keys(ledger.read(), displacing, nulls_match=False)
+    taken_back = earlier.groupBy(*delivery).agg((-F.sum("weight")).alias("weight"))
+    return counted.unionByName(taken_back.where("weight != 0"))

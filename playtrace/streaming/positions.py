@@ -1,7 +1,7 @@
 """Centroids and encounters that are always current with the live heartbeat feed.
 
-The newest ticks appear at once and are corrected while their delay lasts. For rows that are
-written once and never change, see ``playtrace.streaming.settled``.
+The newest ticks appear at once and are corrected while their delay lasts. A micro-batch appends
+only its own sums and corrections. Every row is either counted or kept in ``late_heartbeats``.
 """
 
 from datetime import datetime, timedelta
@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtrace.functions.geometry import AXES
-from playtrace.functions.numbers import ratio
 from playtrace.functions.times import seconds, time_literal
 from playtrace.operators.encounters import (
     CLOSE_DISTANCE,
@@ -21,9 +19,10 @@ from playtrace.operators.encounters import (
     close_spans,
     close_team_pairs,
 )
-from playtrace.operators.heartbeats import TEAM_TICK
+from playtrace.operators.heartbeats import centroid_sums
+from playtrace.session import materialized
 from playtrace.sources.warehouse import Warehouse
-from playtrace.streaming.sinks import add_to_totals, for_each_batch
+from playtrace.streaming.sinks import for_each_batch
 
 ALLOWED_DELAY_SECONDS = 600
 
@@ -74,23 +73,9 @@ def stream_encounters(
 
 
 def _update_centroids(warehouse: Warehouse, batch: DataFrame, delay_seconds: int, change: str) -> None:
-    def with_means(totals: DataFrame) -> DataFrame:
-        return totals.withColumns(
-            {f"centroid_{axis}": ratio(f"sum_{axis}", f"count_{axis}").cast("float") for axis in AXES}
-        )
-
     on_time = is_on_time(delay_seconds)
     warehouse["late_heartbeats"].append(batch.where(~on_time), change)
-    increments = (
-        batch.where(on_time)
-        .groupBy(*TEAM_TICK)
-        .agg(
-            F.count("*").alias("heartbeat_count"),
-            *(F.sum(f"position_{axis}").alias(f"sum_{axis}") for axis in AXES),
-            *(F.count(f"position_{axis}").alias(f"count_{axis}") for axis in AXES),
-        )
-    )
-    add_to_totals(warehouse["live_centroids"], increments, TEAM_TICK, with_means, change)
+    warehouse["live_centroids"].add(centroid_sums(batch.where(on_time)), change)
 
 
 def _update_encounters(
@@ -99,31 +84,20 @@ def _update_encounters(
     """Recomputes the windows that reach the horizon, before which no centroid has changed.
 
     Such a window has a close tick in the last cooldown before the horizon or later, so only those
-    centroids are read. What lies further back is summed up by the stored window's start.
+    centroids are read. What lies further back is summed up by the stored window's start. A window
+    that comes out differently is taken back with weight -1, and its successor added with weight 1.
     """
-    centroids, table = warehouse["live_centroids"], warehouse["live_encounters"]
-
-    def spans_of(rows: DataFrame) -> DataFrame:
-        return close_spans(close_team_pairs(rows, threshold), cooldown_seconds).drop("slice")
-
+    table = warehouse["live_encounters"]
     if table.has_applied(change):
         return
-    if not table.exists():
-        table.replace(bridge_spans(spans_of(centroids.read()), cooldown_seconds), change)
-        return
-
     reread_from = horizon - timedelta(seconds=cooldown_seconds)
-    beginnings = (
-        table.read_since(horizon)
-        .where(F.col("encounter_start") < time_literal(reread_from))
-        .select(
-            *TEAM_PAIR,
-            F.col("encounter_start").alias("first_tick"),
-            time_literal(reread_from).alias("last_tick"),
-        )
+    stored = table.read_since(horizon)
+    beginnings = stored.where(F.col("encounter_start") < time_literal(reread_from)).select(
+        *TEAM_PAIR, F.col("encounter_start").alias("first_tick"), time_literal(reread_from).alias("last_tick")
     )
-    spans = spans_of(centroids.read_since(reread_from)).unionByName(beginnings)
-
-    periods = table.periods_since(horizon)
-    closed = table.read(periods).where(F.col("encounter_end") < time_literal(horizon))
-    table.rewrite(periods, closed.unionByName(bridge_spans(spans, cooldown_seconds)), change)
+    with materialized(warehouse["live_centroids"].read_since(reread_from)) as centroids:
+        spans = close_spans(close_team_pairs(centroids, threshold), cooldown_seconds).drop("slice")
+        windows = bridge_spans(spans.unionByName(beginnings), cooldown_seconds)
+        both = windows.withColumn("weight", F.lit(1)).unionByName(stored.withColumn("weight", F.lit(-1)))
+        corrections = both.groupBy(*windows.columns).agg(F.sum("weight").alias("weight"))
+        table.add(corrections.where("weight != 0"), change)

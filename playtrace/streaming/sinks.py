@@ -1,62 +1,26 @@
 """Starting streams, and writing their micro-batches exactly once.
 
-After a failure Spark replays the last micro-batch with the same rows and number. Every write here
-is named after that number, so a replay either finishes the write or finds it done.
+After a failure Spark replays the last micro-batch with the same rows and number. Every write is
+named after that number, so a replay either finishes the write or finds it done.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from playtrace.sources.tables import Table
 from playtrace.sources.warehouse import Warehouse
 
 
-def stream_writer(
-    warehouse: Warehouse, name: str, rows: DataFrame, every: str | None
-) -> DataStreamWriter:
-    """A writer whose progress is kept in the warehouse, next to the tables that it fills.
-
-    It runs a micro-batch ``every`` interval, such as ``"1 minute"``. Without one it takes what is
-    there and stops.
-    """
-    progress = warehouse.root / f"streams/{name}"
-    writer = rows.writeStream.option("checkpointLocation", progress.path)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-
 def for_each_batch(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    write: Callable[[DataFrame, str], None],
-    every: str | None,
+    warehouse: Warehouse, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:
-    """Starts a stream that hands each micro-batch, and a name for it, to ``write``."""
-    writer = stream_writer(warehouse, name, rows, every)
-    return writer.foreachBatch(lambda batch, number: write(batch, f"{name}-{number:08}")).start()
-
-
-def add_to_totals(
-    table: Table,
-    increments: DataFrame,
-    key: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
-    change: str,
-) -> None:
-    """Adds a micro-batch's sums to the stored ones, once; ``derive`` fills the other columns.
+    """Starts a stream that hands each micro-batch's new or updated rows, and a name for it, to ``write``.
 
-    The table is the stream's state. Unlike a state store it needs no watermark to stay small, so a
-    row counts however late or out of order it comes.
+    It runs a micro-batch ``every`` interval, such as ``"1 minute"``; without one it takes what is
+    there and stops. Its progress is kept in the warehouse, next to the tables that it fills.
     """
-    if table.has_applied(change):
-        return
-    if not table.exists():
-        table.replace(derive(increments), change)
-        return
-    periods = table.periods_of(increments)
-    sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
-    stored = table.read(periods).select(*increments.columns)
-    table.rewrite(periods, derive(stored.unionByName(increments).groupBy(*key).agg(*sums)), change)
+    progress = warehouse.root / f"streams/{name}"
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress.path)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(lambda batch, number: write(batch, f"{name}-{number:08}")).start()

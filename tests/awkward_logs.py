@@ -36,6 +36,9 @@ BROKEN_DOCUMENTS = [
     '{"sessionId": "cut", "heartbeats": [{"playerId": "p1"}, {"playerId": "p',
     '{"sessionId": "unclosed", "heartbeats": [{"playerId": "p1"}]',
     '{"sessionId": "trailing", "heartbeats": [{"playerId": "p1"}]} and more',
+    '{"sessionId": "closed-early", "heartbeats": [{"playerId": "p1"}]},"endTime":"2025-06-01T12:00:00"',
+    '{"sessionId": "first", "heartbeats": [{"playerId": "p1"}]},{"sessionId": "second"}',
+    '{"sessionId": "forged", "heartbeats": [{"playerId": "p1"}]},{"_seal":"0"}],"rest":[0',
     "{'sessionId': 'single-quoted', 'heartbeats': [{'playerId': 'p1'}]}",
     '{"sessionId": "open-string", "heartbeats": [{"playerId": "p1\n}]}',
 ]

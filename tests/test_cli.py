@@ -1,7 +1,7 @@
 import pytest
 
 from playtrace.cli import main
-from playtrace.queries import marts_sql
+from playtrace.queries import marts_sql, quality_sql
 from playtrace.sources.warehouse import Warehouse
 from tests.rows import START, bag, beat, deliver, purchase, sql_over
 
@@ -11,6 +11,10 @@ def test_from_logs_to_answers(spark, sample_logs, tmp_path, capsys):
     assert main(["load", root, str(logs), "--period", "month"]) == 0
     assert main(["build", root]) == 0
     assert main(["refresh", root]) == 0
+    assert main(["rebuild", root, "country_weekly_revenue"]) == 0
+    # The files were loaded already, so these runs take nothing in twice.
+    assert main(["run", root, str(logs), "--now", "2025-08-01T00:00:00"]) == 0
+    assert main(["run", root, str(logs)]) == 1
 
     assert main(["sql", root, "SELECT * FROM country_weekly_revenue", "--save", saved]) == 0
     assert bag(spark.read.parquet(saved)) == bag(sql_over(logs).sql(marts_sql.COUNTRY_WEEKLY_REVENUE))
@@ -19,8 +23,14 @@ def test_from_logs_to_answers(spark, sample_logs, tmp_path, capsys):
     assert "top_country_playtime" in capsys.readouterr().out
 
     # The sample logs are dirty on purpose.
-    assert main(["audit", root]) == 1
-    assert "stage_encounters" in capsys.readouterr().out
+    assert main(["audit", root, str(logs), "--save", f"{saved}-audit"]) == 1
+    assert bag(spark.read.parquet(f"{saved}-audit")) == bag(sql_over(logs).sql(quality_sql.QUALITY_REPORT))
+
+
+def test_freshness_follows_the_clock_and_sets_the_exit_status(spark, sample_logs):
+    logs = str(sample_logs / "sf0.001")
+    assert main(["freshness", logs, "--now", "2025-07-01T00:00:00"]) == 0
+    assert main(["freshness", logs]) == 1
 
 
 def test_documents_are_exported_and_landed_again(spark, sample_logs, tmp_path):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from playtrace import schemas
 from playtrace.functions import numbers, times
-from playtrace.functions.documents import is_well_formed
+from playtrace.functions.documents import heartbeat_array, raw_envelope
 from playtrace.functions.geometry import snap_to_grid
 from playtrace.schemas import DOUBLE, FLOAT, LONG, TEXT, TIME
 from tests.awkward_logs import BROKEN_DOCUMENTS
@@ -55,12 +55,11 @@ def test_date_text_must_be_whole_and_possible(spark):
     assert evaluate(spark, TEXT, expected, times.parse_date(F.col("value"))) == expected
 
 
-def test_times_survive_text_and_instants_where_the_clocks_change(spark):
+def test_times_survive_text_where_the_clocks_change(spark):
     skipped_hour, repeated_hour = datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 11, 2, 1, 30)
     moments = [skipped_hour, repeated_hour, datetime(1969, 1, 1, 0, 0, 0, 5)]
     as_text_and_back = times.parse_time(times.format_time(F.col("value")))
-    round_trip = times.from_instant(times.to_instant(as_text_and_back))
-    assert evaluate(spark, TIME, moments, round_trip) == dict(zip(moments, moments))
+    assert evaluate(spark, TIME, moments, as_text_and_back) == dict(zip(moments, moments))
 
 
 def test_seconds_between_counts_boundaries(spark):
@@ -98,4 +97,5 @@ def test_snapping_clips_and_sends_exact_ties_to_even(spark):
 def test_only_one_whole_object_is_well_formed(spark):
     sound = ["{}", ' {"a": [1, {"b": null}]}\n', json.dumps({"heartbeats": 7, "sessionId": {"x": 1}})]
     expected = dict.fromkeys(sound, True) | dict.fromkeys([*BROKEN_DOCUMENTS, "{}{}", '{"a": NaN}'], False)
-    assert evaluate(spark, TEXT, expected, is_well_formed(F.col("value"))) == expected
+    for parse in (raw_envelope, heartbeat_array):
+        assert evaluate(spark, TEXT, expected, parse(F.col("value")).isNotNull()) == expected

@@ -1,3 +1,4 @@
+import json
 from datetime import date, datetime
 from pathlib import Path
 
@@ -5,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrace import schemas
-from playtrace.operators.heartbeats import describe_documents, flatten_heartbeats, nest_heartbeats
+from playtrace.operators.heartbeats import describe_documents, flatten_heartbeats
 from playtrace.plans import ingest
 from playtrace.plans.archive import archive_heartbeats, store_feed
 from playtrace.schemas import SchemaDriftError
 from playtrace.sources import documents
 from playtrace.sources.catalog import CSV_HEADER, write_product_catalog
+from playtrace.sources.deliveries import all_files, new_files
 from playtrace.sources.logs import Logs
 from playtrace.sources.tables import BatchLog, KeyViolationError, Table
 from tests.rows import START, at, bag, beat, deliver, document_text, frame, purchase, stopping_at
@@ -36,6 +38,28 @@ def test_a_load_replaces_its_table_unless_the_log_is_unsound(spark, warehouse, t
     assert bag(warehouse.read("dim_players")) == bag(newer)
 
 
+def test_wire_names_are_matched_by_name_or_refused(spark, warehouse, tmp_path):
+    def delivery(name, **values):
+        path = str(tmp_path / name / "event_signons.parquet")
+        frame(spark, schemas.columns(**dict.fromkeys(values, schemas.TEXT)), [values] * 2).write.parquet(path, "append")
+        return path
+
+    ingest.import_wire_files(warehouse, "event_signons", delivery("sound", date="2025-06-01", playerId=" 007"))
+    delivery("mixed", date="2025-06-02", playerId="a")
+    for path, complaint in [
+        (delivery("narrow", playerId="a"), "date is missing"),
+        (delivery("mixed", day="2025-06-02", playerId="a"), "day is extra"),
+    ]:
+        with pytest.raises(SchemaDriftError, match=complaint):
+            ingest.import_wire_files(warehouse, "event_signons", path)
+    with pytest.raises(KeyViolationError):
+        ingest.import_wire_files(warehouse, "dim_players", delivery("repeated", country="US", playerId="a"))
+    with pytest.raises(SchemaDriftError, match="lacks date"):
+        Logs(spark, str(tmp_path / "narrow")).signons()
+    for rows in (warehouse.read("event_signons"), Logs(spark, str(tmp_path / "sound")).signons()):
+        assert bag(rows) == bag([(" 007", date(2025, 6, 1))] * 2)
+
+
 def test_only_a_table_that_fits_its_declaration_is_admitted(spark, warehouse):
     players = frame(spark, schemas.PLAYERS, [("a", "US")])
     offered = {"fits": players.select("country", "player_id"), "wider": players.withColumn("age", F.lit(1))}
@@ -94,37 +118,65 @@ def test_landing_keeps_one_text_per_session_and_says_why_not(warehouse, tmp_path
         old=old_style,
         # Cut off on purpose, to stand for a failed upload.
         cut=sound[:-9],
+        empty="",
         nameless=document_text(None, []),
         b=document_text("b", []),
         other_b=document_text("b", [beat("t", 0)]),
     )
-    land(other_a=document_text("a", []))
+    assert not new_files(warehouse["event_session"], str(landing)).stamps
+    land(other_a=document_text("a", []), **{"copy [2] of {a}*": sound})
 
     landed, rejected = warehouse.read("event_session"), warehouse.read("rejected_documents")
     assert bag(landed) == bag([("a", sound, START), ("old", old_style, START)])
     assert bag(describe_documents(landed)) == bag([("a", START, at(1800), 2), ("old", None, None, 0)])
     assert bag((Path(row.file_path).stem, row.reason) for row in rejected.collect()) == bag(
-        [("cut", "malformed"), ("nameless", "missing_id")]
+        [("cut", "malformed"), ("empty", "malformed"), ("nameless", "missing_id")]
         + [(name, "conflicting_id") for name in ("b", "other_b", "other_a")]
     )
 
 
-@pytest.mark.parametrize("heartbeats_per_document", [20, 1000])
-def test_exported_documents_flatten_to_the_same_rows(spark, tmp_path, heartbeats_per_document):
+def test_an_upload_that_is_completed_later_lands_then(warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for text in ("", '{"sessionId": "a"', '{"sessionId": "a"}'):
+        (tmp_path / "landing/a.json").write_text(text)
+        ingest.land_session_documents(warehouse, str(tmp_path / "landing"), now=START)
+    assert bag(warehouse.read("event_session")) == bag([("a", text, START)])
+
+
+def test_a_colon_in_a_file_name_is_reported(warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/session_12:00:00.json").write_text("{}")
+    with pytest.raises(ValueError, match="12:00:00.json has a colon"):
+        ingest.land_session_documents(warehouse, str(tmp_path / "landing"))
+    with pytest.raises(ValueError, match="has a colon"):
+        ingest.import_wire_files(warehouse, "dim_players", str(tmp_path / "landing"))
+
+
+def test_a_very_large_session_day_is_one_document_that_lands_again(spark, warehouse, tmp_path):
+    one = frame(spark, schemas.HEARTBEAT_FEED, [beat("t", 0)])
+    feed = one.withColumn("player_id", F.explode(F.sequence(F.lit(1), F.lit(300_000)).cast("array<string>")))
+    path = documents.write_session_documents(feed, str(tmp_path))
+    (file,) = Path(path).glob("*/part-*")
+    assert len(json.loads(file.read_text())["heartbeats"]) == 300_000
+    ingest.land_session_documents(warehouse, path, json_lines=True)
+    assert bag(warehouse.read("event_session").select("session_id")) == bag([("s",)])
+
+
+def test_exported_documents_flatten_to_the_same_rows(spark, tmp_path):
     rows = [beat("t", -second * 30.000001, second / 7, player=f"p{second % 3}") for second in range(40)]
     rows += [beat(None, DAY, None, 1e-30, player=None)] * 200 + [beat("t", None), beat("t", 0, session=None)]
+    rows += [beat("t", 0, session=session) for session in ("", 'a "b"}\n')]
     feed = frame(spark, schemas.HEARTBEAT_FEED, rows)
-    earlier_export = nest_heartbeats(feed.withColumn("session_id", F.lit("x")))
-    documents.write_session_documents(earlier_export, str(tmp_path))
-    path = documents.write_session_documents(nest_heartbeats(feed, heartbeats_per_document), str(tmp_path))
+    documents.write_session_documents(feed.withColumn("session_id", F.lit("x")), str(tmp_path))
+    path = documents.write_session_documents(feed, str(tmp_path))
 
-    flattened = flatten_heartbeats(documents.read_document_files(spark, path, json_lines=True))
+    flattened = flatten_heartbeats(documents.read_document_files(spark, all_files(spark, path), json_lines=True))
     assert bag(flattened) == bag(feed.dropna(subset=["session_id", "event_datetime"]).drop("received_at"))
     written = documents.read_session_documents(spark, path).collect()
-    assert len(written) == (2 if heartbeats_per_document == 1000 else 12)
+    assert len(written) == 4
     for document in written:
         times = [datetime.fromisoformat(heartbeat.timestamp) for heartbeat in document.heartbeats]
-        assert times == sorted(times) and len(times) <= 2 * heartbeats_per_document
+        assert times == sorted(times)
 
 
 @pytest.fixture
@@ -142,7 +194,7 @@ def purchase_logs(spark, tmp_path):
 
 def test_appending_batches_again_after_a_stop_stores_nothing_twice(warehouse, purchase_logs):
     ingest.load_sources(warehouse, purchase_logs, "transactions")
-    with stopping_at(BatchLog, "append", lambda log, _: len(log.batches()) == 2):
+    with stopping_at(BatchLog, "append", lambda log, _: len(log.changes()) == 2):
         ingest.append_transaction_batches(warehouse, purchase_logs.inbox())
     report = ingest.append_transaction_batches(warehouse, purchase_logs.inbox())
     assert [row.accepted for row in report.collect()] == [False, False, True, False]
@@ -166,7 +218,7 @@ def test_archiving_survives_a_stop_and_rows_that_arrive_meanwhile(spark, warehou
         store_feed(warehouse, Logs(spark, str(tmp_path)))
 
     old, recent = [beat("t", -DAY), beat("t", -DAY), beat("t", -40 * DAY)], [beat("t", 0), beat("t", None)]
-    late, june = beat("t", -DAY, delay=9 * DAY), date(2025, 6, 1)
+    late, june = old[0], date(2025, 6, 1)
     receive(*old, *recent)
     with stopping_at(Table, "rewrite"):
         archive_heartbeats(warehouse, june)

@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playtrace.operators.keys import per_key, without_keys
 from playtrace.operators.players import enrich_country
+from playtrace.plans.build import build_warehouse
 from playtrace.queries import engagement, marts, positions, purchases, quality
+from playtrace.sources.logs import Logs
+from playtrace.sources.warehouse import Warehouse
+from tests.rows import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -21,16 +26,13 @@ def large(spark):
     return session
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "query",
     [
         positions.team_pair_proximity,
         positions.encounter_definition_gap,
         positions.player_encounter_exposure,
+        positions.peak_concurrency_daily,
         marts.best_streak_month,
         purchases.active_subscriptions_daily,
         purchases.normalize_billing,
@@ -38,6 +40,7 @@ def plan_of(rows) -> str:
         engagement.rolling_active_players,
         quality.check_heartbeat_cadence,
         quality.check_category_shares,
+        quality.check_match_rules,
     ],
 )
 def test_no_python_cross_join_or_forced_broadcast(large, sample_logs, query):
@@ -53,6 +56,30 @@ def test_encounters_scan_once_and_never_shuffle_by_session_alone(large, sample_l
     assert not re.search(r"SinglePartition|hashpartitioning\(session_id#\d+, \d+\)", plan)
 
 
+@pytest.fixture
+def files_read(spark, monkeypatch):
+    """The files that each Parquet write in the test has read."""
+    read, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        read.extend(writer._df.inputFiles())
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return read
+
+
+def test_a_build_reads_each_log_once(spark, sample_logs, files_read):
+    build_warehouse(Warehouse.scratch(spark), sources=Logs(spark, str(sample_logs / "sf0.001")))
+    for log in ("event_session", "fact_session", "event_transaction"):
+        assert sum(file.endswith(f"/{log}.parquet") for file in files_read) == 1
+
+
+def test_the_report_reads_the_facts_once(spark, sample_logs, files_read):
+    report = marts.analysis_report(spark, str(sample_logs / "sf0.001"))
+    assert sum(file.endswith("/fact_session.parquet") for file in [*files_read, *report.inputFiles()]) == 1
+
+
 @pytest.mark.parametrize(
     ("join", "rows_left"),
     [

@@ -1,15 +1,32 @@
+import shutil
+from pathlib import Path
+
 import pytest
 
-from playtrace.operators.encounters import encounter_windows
-from playtrace.operators.heartbeats import flatten_heartbeats, team_centroids
-from playtrace.operators.marts import player_activity_daily
 from playtrace.plans import build, high_water
-from playtrace.plans.ingest import load_sources
+from playtrace.plans.ingest import load_sources, receive_new_files
 from playtrace.plans.refresh import run_incremental
+from playtrace.plans.scheduled import run_scheduled
+from playtrace.queries.common_sql import BUILT_TABLES
 from playtrace.sources.logs import Logs
 from playtrace.sources.tables import Table
-from tests.rows import at, bag, beat, deliver, document_text, fact, stopping_at, upload
-
+from playtrace.sources.warehouse import Warehouse
+from tests.rows import (
+    at,
+    bag,
+    beat,
+    deliver,
+    document_text,
+    fact,
+    failing_inside_write,
+    purchase,
+    sql_over,
+    stopping_at,
+    upload,
+)
+
+INCREMENTAL_TABLES = (*build.STAGE_TABLES, "player_activity_daily")
+ALL_TABLES = (*build.STAGE_TABLES, *build.MARTS)
 DAY = 86_400
 
 
@@ -22,16 +39,96 @@ def duel(session, ticks):
     ]
 
 
-def assert_equals_full_build(warehouse, logs):
-    heartbeats = flatten_heartbeats(logs.documents())
-    expected = {
-        "event_heartbeat": heartbeats,
-        "stage_centroids": team_centroids(heartbeats),
-        "stage_encounters": encounter_windows(team_centroids(heartbeats)),
-        "player_activity_daily": player_activity_daily(logs.facts()),
-    }
-    for name, rows in expected.items():
-        assert bag(warehouse.read(name).select(*rows.columns)) == bag(rows), name
+def assert_equals_full_build(warehouse, logs, names=INCREMENTAL_TABLES):
+    """The expected tables come from plain SQL over everything that was delivered."""
+    for name in names:
+        stored = warehouse.read(name).drop("created_at", "document_id", "document_date")
+        expected = sql_over(Path(logs.folder)).sql(f"WITH {BUILT_TABLES} SELECT {','.join(stored.columns)} FROM {name}")
+        assert bag(stored) == bag(expected), name
+
+
+def files_in(warehouse):
+    return {path: path.stat().st_mtime_ns for path in Path(warehouse.root.path).rglob("*") if path.is_file()}
+
+
+def deliver_first_days(folder):
+    duels = duel("long", {0: 10, 2 * DAY: 60, 4 * DAY: 10}) + duel("other", {0: 10})
+    deliver(folder, "event_session", [upload("1", document_text("long", duels), 5 * DAY)])
+    deliver(folder, "fact_session", [fact("p", at(day * DAY).isoformat(), 1, 2, loaded=5 * DAY) for day in (0, 2)])
+    deliver(folder, "event_transaction", [purchase("t1", "p", at(4 * DAY).isoformat(), 0.1)])
+    deliver(folder, "dim_players", [("p", "US")])
+
+
+def deliver_held_up_rows(folder):
+    """No stamp is newer than the first days'. The rows remove a window, join two streaks and change a week."""
+    late = document_text("long", [beat("b", 2 * DAY, 0, session="long", player="q")])
+    deliver(folder, "event_session", [upload("2", late, 5 * DAY), upload("3", "made-up garbage", 0)])
+    deliver(folder, "fact_session", [fact("p", at(DAY).isoformat(), 3, None), fact("q", "n/a")])
+    deliver(folder, "event_transaction", [purchase("t2", "p", at(DAY).isoformat(), 0.2), purchase("t3", "q", None)])
+
+
+@pytest.fixture(scope="module")
+def first_run(spark, tmp_path_factory):
+    """A warehouse that was built from the first days, and logs that have got the held-up rows since."""
+    folder = tmp_path_factory.mktemp("first-run")
+    deliver_first_days(folder / "logs")
+    logs = Logs(spark, str(folder / "logs"))
+    run_scheduled(Warehouse(spark, str(folder / "warehouse"), "hour"), logs)
+    deliver_held_up_rows(folder / "logs")
+    return folder / "warehouse", logs
+
+
+@pytest.fixture
+def behind(spark, tmp_path, first_run):
+    return Warehouse(spark, str(shutil.copytree(first_run[0], tmp_path / "behind"))), first_run[1]
+
+
+def test_one_run_leaves_all_ten_tables_current_whatever_the_stamps(spark, warehouse, tmp_path):
+    logs = Logs(spark, str(tmp_path))
+    deliver_first_days(tmp_path)
+    assert run_scheduled(warehouse, logs, at(5 * DAY)) == (at(4 * DAY), DAY, "pass")
+    deliver_held_up_rows(tmp_path)
+    assert run_scheduled(warehouse, logs, at(6 * DAY)).status == "warn"
+    assert_equals_full_build(warehouse, logs, ALL_TABLES)
+    assert warehouse.read("stage_encounters").count() == 2
+    assert warehouse.read("player_consecutive_days_monthly").where("player_id = 'p'").first()[-1] == 3
+
+    before = files_in(warehouse)
+    assert run_scheduled(warehouse, logs).status == "error"
+    assert files_in(warehouse) == before
+
+    deliver(tmp_path, "dim_players", [("q", "FR")])
+    run_scheduled(warehouse, logs)
+    assert_equals_full_build(warehouse, logs, ["country_monthly_playtime", "country_weekly_revenue"])
+
+
+def test_a_run_can_fail_inside_every_write_in_turn(behind):
+    warehouse, logs = behind
+    for name in ("event_session", "malformed_documents", *build.STAGE_TABLES, *build.ENCOUNTER_MARTS):
+        with failing_inside_write(name):
+            run_scheduled(warehouse, logs)
+    run_scheduled(warehouse, logs)
+    assert_equals_full_build(warehouse, logs, ALL_TABLES)
+    assert warehouse.read("malformed_documents").count() == 1
+
+
+@pytest.mark.parametrize("failing", INCREMENTAL_TABLES)
+def test_a_build_that_fails_inside_a_write_loses_no_history(behind, failing):
+    warehouse, logs = behind
+    with failing_inside_write(failing):
+        build.build_warehouse(warehouse, "stage" if failing in build.STAGE_TABLES else "mart")
+    receive_new_files(warehouse, logs)
+    run_incremental(warehouse)
+    assert_equals_full_build(warehouse, logs)
+
+
+def test_a_file_that_changes_after_it_was_taken_in_is_refused(spark, warehouse, tmp_path):
+    deliver_first_days(tmp_path)
+    receive_new_files(warehouse, Logs(spark, str(tmp_path)))
+    (tmp_path / "fact_session.parquet/0000.parquet").touch()
+    with pytest.raises(ValueError, match="0000.parquet has changed"):
+        receive_new_files(warehouse, Logs(spark, str(tmp_path)))
+    assert warehouse.read("fact_session").count() == 2
 
 
 def test_a_run_that_follows_a_build_and_stops_halfway_ends_like_a_full_build(spark, warehouse, tmp_path):
@@ -47,7 +144,9 @@ def test_a_run_that_follows_a_build_and_stops_halfway_ends_like_a_full_build(spa
     late = document_text("long", [beat("b", 2 * DAY, 0, session="long", player="q")])
     deliver(tmp_path, "event_session", [upload("2", late, 9 * DAY), upload("3", "made-up garbage", 9 * DAY)])
     deliver(tmp_path, "fact_session", [fact("p", at(0).isoformat(), 2, 1, loaded=9 * DAY)] * 2)
-    load_sources(warehouse, logs, "sessions")
+    for log in ("dim_players", "event_transaction"):
+        deliver(tmp_path, log, [])
+    receive_new_files(warehouse, logs)
     with stopping_at(Table, "upsert", lambda table, *_: table.spec.name == "stage_encounters"):
         run_incremental(warehouse, now=at(2))
     run_incremental(warehouse, now=at(3))
@@ -57,23 +156,27 @@ def test_a_run_that_follows_a_build_and_stops_halfway_ends_like_a_full_build(spa
     assert warehouse.read("stage_encounters").count() == 2
     assert bag(warehouse.read("malformed_documents").select("session_id")) == bag([("3",)])
     load_times = warehouse.read("stage_centroids").groupBy("created_at").count()
-    assert bag(load_times) == bag([(at(1), 7), (at(3), 1)])
+    # Only the touched centroid was written again, and the restart did not repeat that write.
+    assert bag(load_times) == bag([(at(1), 7), (at(2), 1)])
 
 
 def test_a_first_run_that_stops_after_the_heartbeats_can_be_repeated(spark, warehouse, tmp_path):
     logs = Logs(spark, str(tmp_path))
     deliver(tmp_path, "event_session", [upload("1", document_text("s", duel("s", {0: 90, 30: 10})))])
     deliver(tmp_path, "fact_session", [fact("p", "n/a")])
+    load_sources(warehouse, logs, "sessions")
     with stopping_at(Table, "replace"):
-        run_incremental(warehouse, logs)
-    run_incremental(warehouse, logs)
+        run_incremental(warehouse)
+    run_incremental(warehouse)
     assert_equals_full_build(warehouse, logs)
 
 
-def test_an_unknown_layer_changes_nothing(warehouse):
+def test_an_unknown_layer_or_mart_changes_nothing(warehouse):
     before = warehouse.root.names()
     with pytest.raises(ValueError, match="unknown layer"):
         build.build_warehouse(warehouse, "raw")
+    with pytest.raises(ValueError, match="unknown mart"):
+        build.rebuild_mart(warehouse, "dim_players")
     assert warehouse.root.names() == before
 
 

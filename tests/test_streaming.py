@@ -2,6 +2,7 @@
 
 from itertools import batched
 from math import ceil
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,12 +11,14 @@ import pytest
 from playtrace.plans.build import build_staging
 from playtrace.queries import streams_sql
 from playtrace.queries.common_sql import UPLOADED_HEARTBEATS, mart_windows
+from playtrace.sources import totals
 from playtrace.sources.files import Location
 from playtrace.sources.logs import Logs
+from playtrace.sources.tables import BatchLog
 from playtrace.sources.warehouse import Warehouse
-from playtrace.streaming import documents, marts, positions, settled
+from playtrace.streaming import documents, marts, positions
 from tests.awkward_logs import BROKEN_DOCUMENTS, add_awkward_rows
-from tests.rows import bag, beat, deliver, sql_over, stopping_at
+from tests.rows import START, bag, beat, deliver, purchase, sql_over, stopping_at
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +53,7 @@ def drain_with_a_stop(start, table):
     """Fails the second micro-batch just before its write to the table counts, then restarts."""
 
     def marks_second_batch(_, target):
-        return f"/{table}/_applied/" in target.path and target.path.endswith("00000001")
+        return f"/{table}/" in target.path and "/_applied/" in target.path and target.path.endswith("00000001")
 
     with stopping_at(Location, "move_to", marks_second_batch):
         start().awaitTermination()
@@ -87,7 +90,8 @@ def test_staging_stream_takes_over_from_a_build(spark, logs, tmp_path, awkward_r
     [(1, "live_centroids"), (-1, "live_encounters")],
     ids=["in order", "reversed"],
 )
-def test_live_positions(spark, logs, tmp_path, feed, direction, failing_table):
+def test_live_positions(spark, logs, tmp_path, monkeypatch, feed, direction, failing_table):
+    monkeypatch.setattr(totals, "BATCHES_PER_MERGE", 1)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "hour")
     deliver_in_parts(tmp_path, "player_heartbeats", feed[::direction])
     stream = logs.stream("player_heartbeats", files_per_batch=1)
@@ -99,13 +103,37 @@ def test_live_positions(spark, logs, tmp_path, feed, direction, failing_table):
     assert counted + warehouse.read("late_heartbeats").count() == len(feed)
 
 
-def test_settled_positions_carry_their_state_across_restarts(warehouse, logs, tmp_path, feed):
-    for part in batched(feed, ceil(len(feed) / 3)):
-        deliver(tmp_path, "player_heartbeats", part)
-        settled.settle_available(warehouse, logs.stream("player_heartbeats"))
-    for name in ("settled_centroids", "settled_encounters"):
-        statement = getattr(streams_sql, f"STREAM_{name.upper()}")
-        assert_matches(settled.read_settled(warehouse, name), tmp_path, statement)
+def test_a_one_row_batch_writes_one_row_and_merging_survives_a_stop(warehouse, logs, tmp_path, feed):
+    table = warehouse["live_centroids"]
+
+    def stream_files():
+        positions.stream_centroids(warehouse, logs.stream("player_heartbeats")).awaitTermination()
+        return set(Path(table.folder.path).rglob("*.parquet"))
+
+    deliver(tmp_path, "player_heartbeats", feed)
+    before = stream_files()
+    deliver(tmp_path, "player_heartbeats", [beat("a", 60, 7)])
+    after = stream_files()
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 1
+
+    with stopping_at(BatchLog, "replace"):
+        table.compact()
+    assert_matches(table.read(), tmp_path, streams_sql.STREAM_CENTROIDS)
+    warehouse.compact_live_tables()
+    assert_matches(table.read(), tmp_path, streams_sql.STREAM_CENTROIDS)
+    assert not any("batch=" in file for file in table.read().inputFiles())
+
+
+def test_resent_purchases_are_known_without_reading_the_ledger(warehouse, logs, tmp_path, monkeypatch):
+    time, day = START.isoformat(), START.date()
+    deliver(tmp_path, "dim_players", [("p", "US")])
+    deliver(tmp_path, "event_transaction", [purchase("a", "p", time, 5.0)])
+    with monkeypatch.context() as patched:
+        patched.setattr(BatchLog, "read", None)
+        for inbox in ([], [purchase(key, "p", time, 1.0, batch_date=day) for key in "abb"]):
+            deliver(tmp_path, "transaction_inbox", inbox)
+            marts.stream_weekly_revenue(warehouse, logs.purchase_stream(), logs.players).awaitTermination()
+    assert bag(warehouse.read("live_weekly_revenue").drop("year_week")) == bag([("US", 2, 6.0)])
 
 
 def test_player_activity(warehouse, logs, tmp_path, awkward_rows):

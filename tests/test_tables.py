@@ -1,4 +1,5 @@
-from datetime import datetime
+import re
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from playtrace import schemas
 from playtrace.schemas import INT, TEXT, TIME, SchemaDriftError
-from playtrace.session import materialized, run_together, shared_folder
+from playtrace.session import inline_if_few, materialized, run_together, shared_folder
 from playtrace.sources.files import Location, export_folder
 from playtrace.sources.tables import KeyViolationError, TableSpec
-from playtrace.sources.warehouse import Warehouse
-from tests.rows import bag, frame, stopping_at
+from playtrace.sources.warehouse import InterruptedWriteError, Warehouse
+from tests.rows import bag, failing_inside_write, frame, plan_of, stopping_at
 
 SCHEMA = schemas.columns(key=TEXT, time=TIME, value=INT)
 CHANGING = TableSpec("test", "changing", SCHEMA, "time")
@@ -64,6 +65,54 @@ def test_upsert_replaces_groups_and_rewrites_only_their_partitions(warehouse, ro
     assert not list(Path(table.location.path, "_staged").iterdir())
 
 
+def test_upsert_needs_no_time_partitions_and_keeps_the_primary_key(spark, warehouse):
+    table = warehouse["dim_players"]
+    table.replace(frame(spark, schemas.PLAYERS, [("a", "US"), ("b", "FR")]))
+    table.upsert(frame(spark, schemas.PLAYERS, [("b", "DE"), ("c", "ES")]), ["player_id"])
+    for batch, key in [([("d", "US"), ("d", "BR")], "player_id"), ([("a", "MX")], "country")]:
+        with pytest.raises(KeyViolationError):
+            table.upsert(frame(spark, schemas.PLAYERS, batch), [key])
+    assert bag(table.read()) == bag([("a", "US"), ("b", "DE"), ("c", "ES")])
+
+
+@pytest.mark.parametrize("spec", [CHANGING, GROWING], ids=lambda spec: spec.name)
+def test_readers_keep_the_old_table_until_the_new_one_is_complete(warehouse, rows, spec):
+    old, lost, new = ([(key, MONDAY, 1)] for key in ("old", "lost", "new"))
+    warehouse.table(spec).replace(rows(*old))
+    begun_earlier = warehouse.table(spec).read()
+    with failing_inside_write(spec.name):
+        warehouse.table(spec).replace(rows(*lost))
+    with stopping_at(Location, "move_to", lambda _, target: "/_version-" in target.path):
+        warehouse.table(spec).replace(rows(*lost))
+    assert bag(warehouse.table(spec).read()) == bag(old)
+    warehouse.table(spec).replace(rows(*new))
+    assert (bag(begun_earlier), bag(warehouse.table(spec).read())) == (bag(old), bag(new))
+
+
+def test_a_half_written_table_is_not_read_as_empty(spark, warehouse):
+    players = frame(spark, schemas.PLAYERS, [("a", "US")])
+    assert warehouse.read("dim_players").isEmpty()
+    with failing_inside_write("dim_players"):
+        warehouse["dim_players"].replace(players)
+    with pytest.raises(InterruptedWriteError, match="dim_players"):
+        warehouse.read("dim_players")
+    warehouse["dim_players"].replace(players)
+    assert bag(warehouse.read("dim_players")) == bag(players)
+
+
+def test_date_filters_in_sql_skip_partitions(spark, warehouse):
+    days = [date(2025, 6, 2), date(2025, 12, 31), date(1, 1, 1), None]
+    activity = [("p", day, 1, 1, 0, 0, None) for day in days]
+    warehouse["player_activity_daily"].replace(frame(spark, schemas.PLAYER_ACTIVITY, activity))
+    windows = [("s", "a", "b", time, time) for time in (MONDAY, FRIDAY)]
+    warehouse["stage_encounters"].replace(frame(spark, schemas.ENCOUNTERS, windows))
+    assert bag(warehouse.sql("SELECT * FROM player_activity_daily")) == bag(activity)
+    for table, column in [("player_activity_daily", "calendar_date"), ("stage_encounters", "partition_date")]:
+        later = warehouse.sql(f"SELECT * FROM {table} WHERE {column} > :day", day=date(2025, 6, 2))
+        assert later.count() == 1
+        assert re.search(r"PartitionFilters: \[[^]]*period", plan_of(later))
+
+
 def test_an_update_that_stops_while_publishing_loses_nothing(warehouse, rows):
     table = warehouse.table(CHANGING)
     table.replace(rows(("a", MONDAY, 1), ("b", MONDAY, 2)))
@@ -88,6 +137,18 @@ def test_an_unfinished_batch_is_invisible_and_is_written_over(warehouse, rows):
     assert bag(log.read_since(FRIDAY)) == bag([("b", FRIDAY, 3)])
 
 
+def test_compaction_leaves_one_folder_and_remembers_each_streams_last_batch(warehouse, rows):
+    log = warehouse.table(GROWING)
+    for change in ("x-0", "x-1", "y-0", "x-2"):
+        log.append(rows((change, MONDAY, 1)), change)
+    before = bag(log.read())
+    log.compact()
+    log.append(rows(("replayed", MONDAY, 1)), "x-2")
+    assert (bag(log.read()), log.location.names("batch=*")) == (before, ["batch=0"])
+    log.append(rows(("new", FRIDAY, 1)), "x-3")
+    assert (log.read().count(), log.changes()) == (5, ["x-2", "y-0", "x-3"])
+
+
 @pytest.mark.parametrize("keys", [["new", None], ["new", "new"], ["new", "a"]])
 def test_a_batch_that_breaks_the_key_is_refused_whole(warehouse, rows, keys):
     log = warehouse.table(GROWING)
@@ -122,12 +183,20 @@ def test_scratch_rows_lie_in_the_shared_folder_and_are_cleared(spark, rows):
     assert not Location(spark, file).exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master=master)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_a_few_rows_become_part_of_the_plan(spark):
+    numbers = spark.range(5)
+    assert inline_if_few(numbers, limit=4) is numbers
+    assert bag(inline_if_few(numbers, limit=5)) == bag(numbers)
+    assert "LocalTableScan" in plan_of(inline_if_few(numbers, limit=5))
+
+
 def test_a_failing_job_does_not_stop_its_neighbours(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
