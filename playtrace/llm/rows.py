@@ -1,10 +1,14 @@
 """Identifying, selecting and numbering the rows of a corpus without gathering any group."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The Bloom filter has at most this many 64-bit words, and sets this many bits of one word per key.
+_FILTER_WORDS, _FILTER_BITS = 1 << 22, 3
+
 
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of the rows has it."""
@@ -35,13 +39,14 @@ def row_key() -> Column:
 def pick_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each ``row_key`` in ``keys``, with that table's other columns added.
 
-    ``keys`` must hold each key once. The texts are shuffled once at most.
+    ``keys`` must hold each key once. Other documents are sifted out before the shuffle.
     """
     key, copy = spare_name(documents, "row_key"), spare_name(documents, "copy")
     others = ["`{}`".format(name.replace("`", "``")) for name in documents.columns if name != "text"]
     repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
     return (
-        documents.withColumn(key, row_key())
+        _sift(documents, keys, "left_semi")
+        .withColumn(key, row_key())
         .join(keys.withColumnRenamed("row_key", key), key)
         .withColumn(copy, F.row_number().over(repeats))
         .where(F.col(copy) == 1)
@@ -49,6 +54,33 @@ def pick_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def drop_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not in ``keys``. Only those that may be are shuffled."""
+    key = spare_name(documents, "row_key")
+    suspects = _sift(documents, keys, "left_semi")
+    cleared = suspects.join(keys.select(F.col("row_key").alias(key)), row_key() == F.col(key), "left_anti")
+    return _sift(documents, keys, "left_anti").union(cleared)
+
+
+def _sift(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a Bloom filter of the keys, whose fixed size bounds its broadcast.
+
+    From about a hundred million keys on it lets ever more documents pass, which costs only time.
+    """
+
+    def word_and_bits(key: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+        bits = (F.call_function("shiftleft", one, F.hash(hashed, F.lit(n))) for n in range(_FILTER_BITS))
+        return F.pmod(hashed, F.lit(_FILTER_WORDS)), reduce(Column.bitwiseOR, bits)
+
+    word, filled = spare_name(documents, "word"), spare_name(documents, "filled")
+    key_word, key_bits = word_and_bits(F.col("row_key"))
+    own_word, own_bits = word_and_bits(row_key())
+    bloom = keys.groupBy(key_word.alias(word)).agg(F.bit_or(key_bits).alias(filled))
+    passes = (own_word == F.col(word)) & (F.col(filled).bitwiseAND(own_bits) == own_bits)
+    return documents.join(F.broadcast(bloom), passes, how)
+
+
 def number_within(rows: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:
     """Adds the column ``name``, which counts 0, 1, 2, ... among the rows of each non-null ``key``.
 
