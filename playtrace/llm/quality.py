@@ -12,15 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrace.llm.columns import let, or_empty, total, windows
+from playtrace.llm.columns import let, or_empty, total
 from playtrace.llm.rows import with_fields
 
 # A character counts in the first class that holds it, or else in a last class of all others. The
 # frequent classes come first because each is removed from the text before the next is counted.
 CHARACTER_CLASSES = {
+    "space": " ",
     "small_letter": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
-    "space": r"[\x20\x09\x0B-\x0D]",
-    "line_break": r"\n",
+    "tab_or_break": r"[\x09-\x0D]",
     "capital": r"[\p{Lu}\p{Lt}]",
     "symbol": r"[#*$%&|<>]",
     "exclamation": r"[!?]",
@@ -69,15 +69,22 @@ def fit_profiles(
     junk in a corpus does not become the norm.
     """
     labelled = documents.select("lang", "text").dropna()
-    word_counts = labelled.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    # The null word stands for all words, so it takes first place and gives the language's size.
+    word_counts = (
+        labelled.select("lang", _words(F.col("text")).alias("words"))
+        .select("lang", F.size("words").alias("size"), "words")
+        .select("lang", "size", F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word"))
+        .groupBy("lang", "word")
+        .agg(F.sum(F.when(F.isnull("word"), F.col("size")).otherwise(1)).alias("count"))
+    )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = (
         word_counts.withColumn("place", place)
-        .where(F.col("place") <= common_words)
+        .where(F.col("place") <= common_words + 1)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("common"))
+        .agg(F.max("count").alias("size"), F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
+        .where(F.col("size") >= min_words)
     )
-    sizes = word_counts.groupBy("lang").agg(F.sum("count").alias("size")).where(F.col("size") >= min_words)
     # In whole thousandths, a median keeps at most 1,001 counters however many documents it sees.
     thousandths = [F.round(F.col("classes")[at] / F.col("length") * 1000) for at in range(len(_CLASS_INDEX) + 1)]
     classes = (
@@ -86,12 +93,11 @@ def fit_profiles(
         .groupBy("lang")
         .agg(F.array(*(F.median(share) + _SMOOTHING for share in thousandths)).alias("classes"))
     )
-    largest = sizes.join(commonest, "lang").join(classes, "lang").orderBy(F.desc("size"), "lang").limit(max_languages)
+    largest = commonest.join(classes, "lang").orderBy(F.desc("size"), "lang").limit(max_languages)
+    found = largest.select("lang", "classes", "top.word", "top.count").collect()
     return [
-        LanguageProfile(lang, _shares(characters), words, _shares([*counts, size - sum(counts)]))
-        for lang, size, characters, words, counts in largest.select(
-            "lang", "size", "classes", "common.word", "common.count"
-        ).collect()
+        LanguageProfile(lang, _shares(medians), words, _shares([*counts, size - sum(counts)]))
+        for lang, medians, (_, *words), (size, *counts) in found
     ]
 
 
@@ -116,7 +122,7 @@ def judge_quality(
     text = or_empty("text")
 
     def measure(words: Column, classes: Column) -> Column:
-        blanks = classes[_CLASS_INDEX["space"]] + classes[_CLASS_INDEX["line_break"]]
+        blanks = classes[_CLASS_INDEX["space"]] + classes[_CLASS_INDEX["tab_or_break"]]
         fits = F.transform(candidates, lambda profile: _fit(words, classes, profile, limits))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -195,7 +201,7 @@ def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES
     if not classes:
         return F.array(F.length(text))
     return let(
-        F.regexp_replace(text, f"{classes[0]}+", ""),
+        F.replace(text, F.lit(classes[0])) if len(classes[0]) == 1 else F.regexp_replace(text, f"{classes[0]}+", ""),
         lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
     )
 
@@ -205,6 +211,19 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of every ``width`` consecutive words, a power of two, made from the hashes of its halves."""
+    if width == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - width // 2, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, 1 + width // 2, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width // 2), joined)
+
+
 def _repeated_words(words: Column) -> Column:
     """Windows are compared by 64-bit hash. Only a text in which some window recurs needs the sort."""
 
@@ -223,4 +242,4 @@ def _repeated_words(words: Column) -> Column:
         any_recurs = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(any_recurs, let(let(F.sort_array(placed), recurring), covered)).otherwise(0)
 
-    return let(windows(words, REPEAT_WINDOW, F.xxhash64), count)
+    return let(_window_hashes(words, REPEAT_WINDOW), count)
