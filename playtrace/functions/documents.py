@@ -23,7 +23,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """
     wrapper = columns(parts=ArrayType(columns(schema, _seal=StringType())), unparsed=StringType())
     seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"parts":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    sealing = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"parts":['), sealing, F.lit(","), text, F.lit(","), sealing, F.lit("]}"))
 
     def is_whole(parsed: Column) -> Column:
         first, last = (F.get(parsed["parts"], at)["_seal"] for at in (0, 2))

@@ -98,15 +98,15 @@ def check_match_rules(heartbeats: DataFrame, facts: DataFrame, limits: Mapping[s
     teams = in_team.groupBy("session_id", "team_id").agg(F.nullifzero(F.count("player_id")).alias("size"))
     players = in_team.where(F.isnotnull("player_id")).groupBy(*_STAY).count()
     balance = F.zeroifnull(F.sum("kills")) - F.zeroifnull(F.sum("deaths"))
+    largest, smallest = F.max("size"), F.min("size")
     measures = [
         (facts, {"score_balance": balance}),
-        (teams, {"team_count": F.count("*"), "team_size": F.max("size"), "team_imbalance": F.max("size") - F.min("size")}),
+        (teams, {"team_count": F.count("*"), "team_size": largest, "team_imbalance": largest - smallest}),
         (players, {"team_switchers": F.count_if(F.col("count") > 1)}),
         (stays, {"duration": seconds_between(F.min("first"), F.max("last"))}),
     ]
-    observed = union_all(
-        per_key(rows, ["session_id"], **rules).unpivot("session_id", None, "rule", "observed") for rows, rules in measures
-    )
+    sessions = (per_key(rows, ["session_id"], **rules) for rows, rules in measures)
+    observed = union_all(rows.unpivot("session_id", None, "rule", "observed") for rows in sessions)
     broken = reduce(or_, ((F.col("rule") == rule) & (F.abs("observed") > limit) for rule, limit in limits.items()))
     return observed.where(F.isnotnull("session_id") & broken)
 

@@ -53,7 +53,8 @@ def test_spend_tiers(answer):
 def test_normalize_billing(answer):
     products = [product(1, "A", "Skin"), product(2, "A", "BATTLEPASS", None, "Y"), product(3, "B", "Emote")]
     bought = [purchase(str(item), "p", None, 5.0, purchase_item=item, currency="EUR") for item in ("A", "B", "a", None)]
-    found = answer(purchases.normalize_billing, dim_products=[*products, product(4, None, "Skin")], event_transaction=bought)
+    products.append(product(4, None, "Skin"))
+    found = answer(purchases.normalize_billing, dim_products=products, event_transaction=bought)
     assert bag(found) == bag(
         [
             ("A", "p", "A", 2, 5.0, "USD", None, "Y", "BATTLEPASS"),
@@ -107,7 +108,8 @@ PLAY = [fact("p", when(0), length=100)] * 2 + [fact("q", when(0), length=400), f
         (lambda spark, folder: marts.player_day_playtime(spark, folder, SUNDAY), [("p", SUNDAY, 200)]),
         (
             marts.active_players,
-            [("day", SUNDAY, 2), ("day", MONDAY, 1), ("week", WEEK_BEFORE, 2), ("week", MONDAY, 1), ("month", SUNDAY, 2)],
+            [("day", SUNDAY, 2), ("day", MONDAY, 1)]
+            + [("week", WEEK_BEFORE, 2), ("week", MONDAY, 1), ("month", SUNDAY, 2)],
         ),
     ],
     ids=["average", "one player", "active"],
@@ -177,7 +179,8 @@ def test_session_durations(answer):
 
 
 @pytest.mark.parametrize(
-    ("query", "xs"), [(positions.longest_session_paths, [7, 8, 4, 5, 3, 2, 1]), (positions.team_paths, [7.5, 4, 5, 3, 6])]
+    ("query", "xs"),
+    [(positions.longest_session_paths, [7, 8, 4, 5, 3, 2, 1]), (positions.team_paths, [7.5, 4, 5, 3, 6])],
 )
 def test_paths_come_in_plotting_order_with_nulls_last(answer, query, xs):
     assert [row[3] for row in answer(query, player_heartbeats=PATHS)] == xs
@@ -248,7 +251,10 @@ def test_peak_concurrency(answer):
 
 @pytest.mark.parametrize(
     ("query", "expected"),
-    [(positions.feed_lateness_daily, (SUNDAY, 4, 1, 2, 3, 4)), (positions.feed_volume_monthly, (SUNDAY, 4, 1, 3, 1333334))],
+    [
+        (positions.feed_lateness_daily, (SUNDAY, 4, 1, 2, 3, 4)),
+        (positions.feed_volume_monthly, (SUNDAY, 4, 1, 3, 1_333_334)),
+    ],
 )
 def test_feed_figures(answer, query, expected):
     feed = [beat("t", 0, player=player, delay=delay) for player, delay in zip("ppqr", (60, 60.5, 601, 3601))]
@@ -261,7 +267,10 @@ def test_feed_figures(answer, query, expected):
         (engagement.signon_funnel_daily, [(SUNDAY, 3, 2, 2, 1)]),
         (
             engagement.player_lifecycle,
-            [("p", "US", SUNDAY, SUNDAY, 1, 3, 3, 2, 1.5, 2, 2, 0.3), ("idle", None, None, None, 0, 0, 0, 0, None, 0, 0, 0)],
+            [
+                ("p", "US", SUNDAY, SUNDAY, 1, 3, 3, 2, 1.5, 2, 2, 0.3),
+                ("idle", None, None, None, 0, 0, 0, 0, None, 0, 0, 0),
+            ],
         ),
         (
             engagement.country_engagement_monthly,
@@ -275,11 +284,12 @@ def test_feed_figures(answer, query, expected):
     ids=["funnel", "lifecycle", "countries"],
 )
 def test_the_three_player_logs_together(answer, query, expected):
+    bought = [purchase("1", "p", when(1), 0.1), purchase("2", "p", None, 0.2), purchase("3", "q", when(0))]
     found = answer(
         query,
         dim_players=[("p", "US"), ("idle", None)],
         event_signons=[(player, "2025-06-01") for player in "ppqr"],
         fact_session=[fact("p", when(-DAY), 1, 2), fact("p", when(0), 1), fact("p", "n/a", 1), fact("q", when(0))],
-        event_transaction=[purchase("1", "p", when(1), 0.1), purchase("2", "p", None, 0.2), purchase("3", "q", when(0))],
+        event_transaction=bought,
     )
     assert bag(found) == bag(expected)
