@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtrace.llm.regression import Example, FollowTheRegularisedLeader, fit_temperature, softmax
 from playtrace.llm.rows import with_fields
-from playtrace.llm.workers import share, ship_package
+from playtrace.llm.workers import prepare_workers, share
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -74,7 +74,7 @@ def train_language_model(
     ``sample_size`` distinct whole texts, drawn by hash in equal parts from the ``max_languages``
     most frequent languages. Every fifth of those is held back to set the temperature.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     labelled = documents.select("lang", _if_it_has_a_letter().alias("text")).dropna()
     idf = _inverse_document_frequencies(labelled)
     counted = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))

@@ -22,7 +22,7 @@ import tokenizers
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 5 << 20
 _MEMORY_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _NO_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()

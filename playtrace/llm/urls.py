@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtrace.llm.columns import or_empty
 from playtrace.llm.regression import fit_sigmoid
-from playtrace.llm.workers import share, ship_package
+from playtrace.llm.workers import prepare_workers, share
 
 # The models tell these characters apart, in either case. Two more symbols stand for any other
 # character and for the edge of a URL.
@@ -76,7 +76,7 @@ def train_url_model(judged: DataFrame, min_context_count: int = 2) -> UrlModel:
     gets the probability one half.
     """
     spark = judged.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     labelled = judged.where(F.col("verdict").isin("allow", "block")).select(
         "url",
         (F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0).cast("long").alias("held_back"),

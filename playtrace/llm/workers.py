@@ -11,11 +11,18 @@ from pyspark.sql import SparkSession
 from playtrace.session import scratch_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Lets executors import this package without having it installed, by way of the shared folder."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Lets executors import this package without having it installed, by way of the shared folder.
+
+    Also makes Arrow batches small, unless the session has chosen a size: texts fill any batch, and
+    each running task holds several copies of one outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     archive = BytesIO()
     with ZipFile(archive, "w", ZIP_DEFLATED, strict_timestamps=False) as files:
         for module in sorted(_PACKAGE.rglob("*.py")):
@@ -28,5 +35,5 @@ def ship_package(spark: SparkSession) -> None:
 
 def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
     """Broadcasts a model of bounded size together with the code that it needs."""
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
