@@ -6,6 +6,8 @@ nodes joins form a candidate group, and all links within a group are then verifi
 link is false, and a link is lost only if the forest leaves its two ends in different groups.
 """
 
+from contextlib import ExitStack
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from playtrace.operators.components import connected_components
 from playtrace.operators.keys import per_key
 from playtrace.session import materialize, materialized
 
-# Recall is measured on this many texts of at most this many characters, which bounds their broadcast.
+# Recall is measured on up to this many texts of at most this many characters, which bounds their broadcast.
 PROBES, PROBE_LENGTH = 256, 8000
 BLOCK_SIZE = 512
 
@@ -45,32 +47,37 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest(), block_
 def _classes(documents: DataFrame, forest: Forest, block_size: int) -> DataFrame:
     """For each document: its ``row_key``, ``n_links``, and the least key in its class as ``leader``."""
     documents = documents.select("doc_id", "text")
-    signed = materialize(_signatures(documents, forest))
-    distinct = materialize(per_key(signed, ["digest"], row_key=F.min("row_key"), copies=F.count("*")))
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([forest.shingles(text.as_py()) for text in texts], pa.list_(pa.int64()))
 
-    groups = _candidate_groups(signed, forest)
-    candidates = materialize(distinct.join(groups, F.xxhash64("digest") == F.col("vertex")).drop("vertex"))
-    sets = pick_rows(documents, candidates).select("digest", "group", "copies", shingles("text").alias("shingles"))
-    with materialized(sets) as stored:
-        linked = materialize(verified_links(stored, forest.threshold, block_size).join(distinct, "digest"))
+    with ExitStack() as steps:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return steps.enter_context(materialized(rows))
+
+        signed = stored(_signatures(documents, forest))
+        distinct = stored(per_key(signed, ["digest"], row_key=F.min("row_key"), copies=F.count("*")))
+        groups = _candidate_groups(signed, forest)
+        candidates = stored(distinct.join(groups, F.xxhash64("digest") == F.col("vertex")).drop("vertex"))
+        sets = stored(pick_rows(documents, candidates).withColumn("shingles", shingles("text")).drop("doc_id", "text"))
+        linked = verified_links(sets, forest.threshold, block_size)
 
-    leaders = per_key(linked, ["cluster"], leader=F.min("row_key"))
-    outcomes = distinct.join(linked.join(leaders, "cluster").select("digest", "partners", "leader"), "digest", "left")
-    outcomes = outcomes.select(
-        "digest",
-        F.coalesce("leader", "row_key").alias("leader"),
-        (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
-    )
-    return signed.select("row_key", "digest").join(materialize(outcomes), "digest")
+        leaders = per_key(linked.join(distinct, "digest"), ["cluster"], leader=F.min("row_key"))
+        outcomes = distinct.join(linked.join(leaders, "cluster"), "digest", "left").select(
+            "digest",
+            F.coalesce("leader", "row_key").alias("leader"),
+            (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
+        )
+        return materialize(signed.join(stored(outcomes), "digest").select("row_key", "leader", "n_links"))
 
 
 def _signatures(documents: DataFrame, forest: Forest) -> DataFrame:
-    short = documents.where(F.length("text") <= PROBE_LENGTH)
-    drawn = short.orderBy(F.xxhash64("doc_id", "text")).limit(PROBES).select("text").distinct()
+    lot = F.xxhash64("doc_id", "text")
+    # Thinning first keeps every task from sending its own best draws.
+    thinned = documents.where(lot % max(documents.count() // PROBES, 1) == 0)
+    drawn = thinned.where(F.length("text") <= PROBE_LENGTH).orderBy(lot).limit(PROBES).select("text").distinct()
     probes = share(documents.sparkSession, Probes(forest, [row.text for row in drawn.collect()]))
 
     def signature(text: str | None) -> tuple:

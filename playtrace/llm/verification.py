@@ -1,23 +1,25 @@
 """Exact Jaccard links within groups of candidate sets, without a row for any pair.
 
-Three exact steps keep a crowded group affordable:
+Four exact steps keep a crowded group affordable:
 
 1. A shingle that only one set has cannot be shared, so it is dropped and only counts in the size.
    A set that keeps too little, such as a page that merely quotes a popular passage, has no link.
 2. Sets with the same size and the same remaining shingles have the same links. They become one
    *shape* with a weight, so any number of pages that fill in one template are compared once.
-3. The shapes are compared in tiles of bounded size. A tile reports only each shape's number of
+3. Jaccard distance is a metric, so the shapes within half the allowed distance of one central shape
+   are all linked to each other. This *core* of a large group is counted and never compared.
+4. The other pairs are compared in tiles of bounded size. A tile reports only each shape's number of
    links and enough edges to connect the shapes that it links.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.operators.components import connected_components
 from playtrace.operators.keys import per_key
-from playtrace.session import materialize
+from playtrace.session import inline_if_few, materialize, materialized, shuffle_partitions
 
 _BLOCK_SHINGLES = 1 << 20
 _MATRIX_CELLS = 1 << 22
@@ -30,24 +32,31 @@ def verified_links(sets: DataFrame, threshold: float, block_size: int) -> DataFr
     ``copies`` that it stands for. ``partners`` sums the copies of the sets linked to it, and sets
     have the same ``cluster`` if a chain of links joins them.
     """
-    shaped = materialize(_without_private_shingles(sets, threshold))
 
     def compare(tile: pa.Table) -> pa.Table:
         return compare_tile(tile, threshold)
 
-    tiles = _tiles(shaped, block_size).groupBy("group", "row", "column")
-    found = materialize(tiles.applyInArrow(compare, "shape binary, root binary, reach long"))
+    with (
+        materialized(_without_private_shingles(sets, threshold)) as shaped,
+        materialized(_shapes(shaped, threshold, block_size)) as shapes,
+    ):
+        tiles = _tiles(shaped, shapes, block_size).groupBy("group", "row", "column")
+        compared = tiles.applyInArrow(compare, "shape binary, root binary, reach long")
+        in_core = shapes.where("in_core")
+        counted = in_core.join(per_key(in_core, ["group"], root=F.min("shape"), reach=F.sum("weight")), "group")
+        with materialized(compared.union(counted.select(*compared.columns))) as found:
+            return materialize(_links_of_sets(shaped, found, threshold))
+
+
+def _links_of_sets(shaped: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
     edges = found.where("root < shape").select(F.col("root").alias("low"), F.col("shape").alias("high"))
     clusters = connected_components(edges).withColumnRenamed("node", "shape")
-
     # A shape that reaches itself has counted each of its sets as its own partner.
     reaches_itself = F.col("kept") / (2 * F.col("size") - F.col("kept")) >= threshold
     partners = F.col("reach") - F.when(reaches_itself, F.col("copies")).otherwise(0)
-    return (
-        shaped.join(per_key(found, ["shape"], reach=F.sum("reach")).join(clusters, "shape", "left"), "shape")
-        .select("digest", F.coalesce("component", "shape").alias("cluster"), partners.alias("partners"))
-        .where("partners > 0")
-    )
+    cluster = F.min(F.coalesce("component", "shape"))
+    totals = per_key(found.join(clusters, "shape", "left"), ["shape"], reach=F.sum("reach"), cluster=cluster)
+    return shaped.join(totals, "shape").select("digest", "cluster", partners.alias("partners")).where("partners > 0")
 
 
 def _without_private_shingles(sets: DataFrame, threshold: float) -> DataFrame:
@@ -72,20 +81,41 @@ def _without_private_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _tiles(shaped: DataFrame, block_size: int) -> DataFrame:
-    """Each shape, once in every tile that pairs its ``block`` with a block of the same group."""
-    shapes = per_key(shaped, ["group", "shape", "kept"], weight=F.sum("copies"), digest=F.min("digest"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("kept") / _BLOCK_SHINGLES))
-    partitions = int(shaped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _blocks(counted: Column, block_size: int) -> Column:
+    """How many blocks the counted shapes of a group fill, by their number or by their shingles."""
+    shingles = F.sum(F.when(counted, F.col("kept")))
+    return F.ceil(F.greatest(F.count_if(counted) / block_size, shingles / _BLOCK_SHINGLES))
+
+
+def _shapes(shaped: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Each shape's ``weight``, the ``digest`` of one of its sets, and whether it is ``in_core``."""
+    shapes = per_key(shaped, ["group", "shape", "kept", "size"], weight=F.sum("copies"), digest=F.min("digest"))
+    most_copied = F.max(F.struct("weight", F.col("kept") / F.col("size"), "digest"))["digest"]
+    groups = per_key(shapes, ["group"], blocks=_blocks(F.lit(True), block_size), central=most_copied)
+    in_crowds = shaped.join(inline_if_few(groups.where("blocks > 1")), "group")
+    centres = in_crowds.where("digest = central").select("group", F.col("shared").alias("centre"))
+    overlap = F.size(F.array_intersect("shared", "centre"))
+    is_near = overlap / (F.col("size") + F.size("centre") - overlap) > (1 + threshold) / 2
+    cores = per_key(in_crowds.join(centres, "group"), ["shape"], in_core=F.bool_and(is_near))
+    return shapes.join(cores, "shape", "left").fillna({"in_core": False})
+
+
+def _tiles(shaped: DataFrame, shapes: DataFrame, block_size: int) -> DataFrame:
+    """Each shape, once in every tile that pairs its ``block`` with another of its group.
+
+    The core's blocks come after the outer ones and are paired only with those.
+    """
+    in_core, outer, core, lot = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("shape")
+    sizes = {"outer_blocks": _blocks(~in_core, block_size), "core_blocks": _blocks(in_core, block_size)}
     return (
-        shapes.join(per_key(shapes, ["group"], blocks=blocks), "group")
-        .join(shaped.select("digest", "size", "shared"), "digest")
-        .withColumn("block", F.pmod(F.xxhash64("shape"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        shapes.join(per_key(shapes, ["group"], **sizes).where(outer > 0), "group")
+        .join(shaped.select("digest", "shared"), "digest")
+        .withColumn("block", F.when(in_core, outer + F.pmod(lot, core)).otherwise(F.pmod(lot, outer)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)))
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
         .select("group", "row", "column", "block", "shape", "weight", "size", "shared")
         # With a stated count, adaptive execution does not merge the tiles back into few tasks.
-        .repartition(partitions, "group", "row", "column")
+        .repartition(shuffle_partitions(shaped.sparkSession), "group", "row", "column")
     )
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from playtrace.llm import queries
+from playtrace.llm import queries, verification
 from playtrace.llm.forest import Forest, Probes
 from playtrace.llm.similarity import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import ODD_TEXTS, corpus, prose, with_clashing_columns
@@ -75,6 +75,21 @@ def test_thousands_of_pages_from_one_template_keep_all_their_links(spark):
     assert bag(jaccard_join(corpus(spark, pages)).groupBy("class_id", "n_links").count()) == bag([(0, 29_999, 30_000)])
 
 
+def test_a_tight_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random, tiled, make_tiles = Random(5), [], verification._tiles
+
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(verification, "_tiles", counted_tiles)
+    original = prose(random, 400)
+    pages = enumerate([original] * 9 + [edited(random, original, 3) for _ in range(2991)])
+    assert bag(jaccard_join(corpus(spark, pages)).groupBy("class_id", "n_links").count()) == bag([(0, 2999, 3000)])
+    assert tiled == [0]
+
+
 def test_recall_at_the_threshold_is_as_expected_at_every_depth():
     forest, random, depths = Forest(), Random(4), []
     for _ in range(1500):
