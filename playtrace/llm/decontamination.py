@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playtrace.llm.columns import let, or_empty, windows
-from playtrace.llm.rows import pick_rows, row_key, spare_name
+from playtrace.llm.rows import drop_rows, pick_rows, row_key
 from playtrace.operators.keys import per_key
 from playtrace.session import materialize
 
@@ -53,7 +53,9 @@ class ContainmentSearch:
                 return size
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
+) -> DataFrame:
     """``doc_id``, ``item_id`` and the exact ``containment`` of every leak, once for repeated rows.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case,
@@ -81,9 +83,7 @@ def remove_contaminated(
     documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
     """The documents without a leak, unchanged."""
-    key = spare_name(documents, "row_key")
-    leaking = materialize(_leaks(documents, benchmark, search).select(F.col("row_key").alias(key)).distinct())
-    return documents.join(leaking, row_key() == F.col(key), "left_anti")
+    return drop_rows(documents, per_key(_leaks(documents, benchmark, search), ["row_key"]))
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
