@@ -78,11 +78,12 @@ def fit_profiles(
         .agg(F.sum(F.when(F.isnull("word"), F.col("size")).otherwise(1)).alias("count"))
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word", "count")))
     commonest = (
         word_counts.withColumn("place", place)
         .where(F.col("place") <= common_words + 1)
         .groupBy("lang")
-        .agg(F.max("count").alias("size"), F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
+        .agg(F.max("count").alias("size"), ranked.alias("top"))
         .where(F.col("size") >= min_words)
     )
     # In whole thousandths, a median keeps at most 1,001 counters however many documents it sees.
@@ -164,6 +165,7 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
 
 def _fit(words: Column, classes: Column, profile: Column, limits: QualityLimits) -> Column:
     """How a document compares with one profile, as a struct that sorts the best fit first."""
+    word_shares, class_shares = profile["word_shares"], profile["class_shares"]
 
     def too_far(distance: Column, limit: float, size: Column, guard: int, shares: Column) -> Column:
         by_chance = (F.size(shares) - 1) / (8 * log(2) * size)
@@ -171,8 +173,8 @@ def _fit(words: Column, classes: Column, profile: Column, limits: QualityLimits)
 
     def verdict(distances: Column) -> Column:
         of_words, of_chars = distances[0], distances[1]
-        odd_words = too_far(of_words, limits.max_word_distance, F.size(words), limits.word_guard, profile["word_shares"])
-        odd_chars = too_far(of_chars, limits.max_char_distance, total(classes), limits.char_guard, profile["class_shares"])
+        odd_words = too_far(of_words, limits.max_word_distance, F.size(words), limits.word_guard, word_shares)
+        odd_chars = too_far(of_chars, limits.max_char_distance, total(classes), limits.char_guard, class_shares)
         return F.struct(
             (odd_words | odd_chars).alias("too_far"),
             of_words.alias("word_distance"),
@@ -182,11 +184,8 @@ def _fit(words: Column, classes: Column, profile: Column, limits: QualityLimits)
 
     common = F.transform(profile["words"], lambda word: F.size(words) - F.size(F.array_remove(words, word)))
     word_counts = let(common, lambda counts: F.concat(counts, F.array(F.size(words) - total(counts, "int"))))
-    distances = F.array(
-        jensen_shannon_distance(word_counts, profile["word_shares"]),
-        jensen_shannon_distance(classes, profile["class_shares"]),
-    )
-    return let(distances, verdict)
+    distances = jensen_shannon_distance(word_counts, word_shares), jensen_shannon_distance(classes, class_shares)
+    return let(F.array(*distances), verdict)
 
 
 def _shares(counts: Sequence[float]) -> list[float]:

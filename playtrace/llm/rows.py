@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtrace.session import shuffle_partitions
+
 # The Bloom filter has at most this many 64-bit words, and sets this many bits of one word per key.
 _FILTER_WORDS, _FILTER_BITS = 1 << 22, 3
 
@@ -88,7 +90,7 @@ def number_within(rows: DataFrame, key: str, identity: Sequence[str], name: str)
     partitioning nor on retries. Each key is cut into ranges of that hash, which are numbered
     separately and shifted by the sizes of the ranges before them. The rows are read twice.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     part, before = spare_name(rows, "part"), spare_name(rows, "before")
     scattered = F.xxhash64(*identity)
     rows = rows.withColumn(part, F.shiftright(scattered, 62 - partitions.bit_length()))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playtrace.llm import balanced_tree
 from playtrace.llm.columns import or_empty
-from playtrace.llm.rows import number_within
+from playtrace.llm.rows import number_within, pick_rows, row_key, spare_name
 from playtrace.operators.keys import per_key
 from playtrace.session import materialize
 
@@ -84,9 +84,9 @@ def shard_by_capacity(documents: DataFrame, capacity: int, group: Column | None
     """A manifest that packs the documents into few shards of at most ``capacity`` bytes.
 
     Each document gets ``doc_id``, ``size`` (UTF-8 bytes and the record overhead), ``text_crc32``,
-    ``shard`` and ``slot``, which counts from 0 within the shard. Documents with the same value of
-    ``group``, by default the same text, share a shard; a null text equals an empty one, and null
-    is a group like any other. Only a shard that holds a single oversized group exceeds the capacity.
+    ``shard``, ``slot``, which counts from 0 within the shard, and its ``row_key``. Documents with the
+    same value of ``group``, by default the same text, share a shard; a null text equals an empty one,
+    and null is a group like any other. Only a shard with a single oversized group exceeds the capacity.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -103,12 +103,24 @@ def shard_evenly(documents: DataFrame, shards: int, group: Column | None = None)
     return _manifest(documents, group, lambda histogram: tightest_capacity(histogram, shards))
 
 
+def write_shards(documents: DataFrame, manifest: DataFrame, folder: str) -> None:
+    """Writes the documents with their ``slot`` to ``<folder>/shard=<n>``. The folder must be new.
+
+    A large shard is written by several tasks; its files, taken by name, hold the slots in order.
+    """
+    key = spare_name(documents, "row_key")
+    places = manifest.select(F.col("row_key").alias(key), "shard", "slot")
+    once_each = pick_rows(documents.drop("shard", "slot"), per_key(manifest, ["row_key"]))
+    placed = once_each.join(places, row_key() == F.col(key)).drop(key)
+    placed.orderBy("shard", "slot").write.parquet(folder, partitionBy="shard")
+
+
 def _manifest(documents: DataFrame, group: Column | None, capacity_for: Callable[[Histogram], int]) -> DataFrame:
     text = or_empty("text")
     label = text if group is None else F.to_json(F.array(group))
     records = materialize(
         documents.select(
-            "doc_id",
+            row_key().alias("row_key"),
             (F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.unhex(F.sha2(label, 256)).alias("group"),
@@ -118,8 +130,8 @@ def _manifest(documents: DataFrame, group: Column | None, capacity_for: Callable
     histogram = sorted(map(tuple, groups.groupBy("group_size").count().collect()), reverse=True)
     shards = _shards_of_groups(groups, best_fit_decreasing(histogram, capacity_for(histogram)))
     placed = materialize(records.join(shards, "group").drop("group"))
-    slotted = number_within(placed, "shard", ["doc_id", "text_crc32", "size"], "slot")
-    return slotted.select("doc_id", "size", "text_crc32", "shard", "slot")
+    slotted = number_within(placed, "shard", ["row_key"], "slot")
+    return slotted.select("row_key.doc_id", "size", "text_crc32", "shard", "slot", "row_key")
 
 
 def _rounded_up(size: Column) -> Column:

@@ -13,8 +13,10 @@ DOCUMENTS = columns(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG
 SYLLABLES = {"aa": "ka lo mi ne tu sa ri", "bb": "sch ung ei ber lo tü ach", "cc": "é eau oi que ri ç ment"}
 ODD_TEXTS = [None, "", " \t\r\n", "123 !?", "x", "\ufeff𝔘 é\x00\u2028中", "<|endoftext|> <s>  two  spaces \n\n"]
 # Names that the operators use for their own results and steps.
-CLASHING_NAMES = """record row_key copy part before count word filled group size score kept spans digest hash item items
-    shard slot bucket start length node above position branch turns host verdict label lot blocked Record dotted.name""".split()
+CLASHING_NAMES = """
+    Record row_key copy part before count word filled group size score kept spans digest hash item items shard slot
+    bucket start length node above position branch turns host verdict label lot blocked dotted.name
+""".split()
 
 
 def prose(random: Random, words: int, lang: str = "aa") -> str:
@@ -30,8 +32,7 @@ def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    names = {name.lower(): name for name in CLASHING_NAMES if name not in rows.columns}
-    return rows.withColumns(dict.fromkeys(names.values(), F.lit("clash")))
+    return rows.withColumns({name: F.lit("clash") for name in CLASHING_NAMES if name not in rows.columns})
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -26,7 +26,8 @@ def plain_paths(conv_id, tree, branches):
     paths = map(path_to, tree.keys() - {parent for parent, _ in tree.values()})
     scored = [(sum(tree[node][1] or 0 for node in path) / len(path), path) for path in paths]
     ranked = sorted(scored, key=lambda entry: (-entry[0], -len(entry[1]), entry[1][-1]))[:branches]
-    return [(conv_id, rank, score, node, at) for rank, (score, path) in enumerate(ranked, 1) for at, node in enumerate(path)]
+    for rank, (score, path) in enumerate(ranked, 1):
+        yield from ((conv_id, rank, score, node, at) for at, node in enumerate(path))
 
 
 @pytest.mark.parametrize("branches", [2, None])
@@ -39,7 +40,10 @@ def test_paths_equal_a_walk_up_from_every_leaf(spark, branches):
         4: [None],
         None: [99, 0, None, 2, 2],
     }
-    trees = {key: {node: (up, random.choice([0, 1, 2, None])) for node, up in enumerate(ups)} for key, ups in shapes.items()}
+    trees = {
+        key: {node: (parent, random.choice([0, 1, 2, None])) for node, parent in enumerate(parents)}
+        for key, parents in shapes.items()
+    }
     rows = [(key, node, *link) for key, tree in trees.items() for node, link in tree.items()]
     circle = [(4, 10, 11, 9), (4, 11, 12, 9), (4, 12, 10, 9), (4, 13, 12, 9)]
     found = best_paths(with_clashing_columns(frame(spark, MESSAGES, rows * 2 + circle)), branches)
@@ -59,7 +63,8 @@ def test_the_best_branch_is_written_with_its_loss_mask(spark):
 
 
 def test_any_role_and_text_is_read_back_and_cannot_pose_as_a_turn(spark):
-    random, parts = Random(2), ["\\", "#", "###", "</turn>", "</turn", ": ", ":", " ", "\n", "\r", "$1", "assistant", "𝔘"]
+    random = Random(2)
+    parts = ["\\", "#", "###", "</turn>", "</turn", ": ", ":", " ", "\n", "\r", "$1", "assistant", "𝔘"]
 
     def noise():
         return "".join(random.choices(parts, k=random.randint(0, 7)))
@@ -74,7 +79,8 @@ def test_any_role_and_text_is_read_back_and_cannot_pose_as_a_turn(spark):
 def test_digests_equal_those_of_the_rows_in_turn_order(spark, sample_logs):
     rows = list(bag(pq.read_table(sample_logs / "sf0.01/conversations.parquet")))
     rows += [(-1, at * 7, "assistant", text) for at, text in enumerate([*ODD_TEXTS, "\\#" * 200_000])]
-    rows += [(None, None, "user", "last"), (None, 2, None, "b"), (None, 2, None, "a"), *[(None, 1, "assistant", "x")] * 2]
+    rows += [(None, None, "user", "last"), (None, 2, None, "b"), (None, 2, None, "a")]
+    rows += [(None, 1, "assistant", "x")] * 2
     conversations = defaultdict(list)
     for key, turn, role, text in rows:
         conversations[key].append((turn is None, turn, role or "", text or ""))
@@ -86,5 +92,6 @@ def test_digests_equal_those_of_the_rows_in_turn_order(spark, sample_logs):
 
     found = queries.chat_digests(with_clashing_columns(frame(spark, TURNS, rows)))
     assert not re.search("Python|Arrow", plan_of(found))
-    assert bag(found.drop("formatted_chars")) == bag((key, *digests(sorted(turns))) for key, turns in conversations.items())
+    expected = [(key, *digests(sorted(turns))) for key, turns in conversations.items()]
+    assert bag(found.drop("formatted_chars")) == bag(expected)
     assert queries.chat_digests(frame(spark, TURNS, [])).isEmpty()

@@ -26,7 +26,9 @@ def plain_leaks(documents, items, threshold=0.8):
 
 
 @pytest.mark.parametrize(
-    "search", [ContainmentSearch(), ContainmentSearch(threshold=0.5, broadcast_shingles=0)], ids=["broadcast", "shuffle"]
+    "search",
+    [ContainmentSearch(), ContainmentSearch(threshold=0.5, broadcast_shingles=0)],
+    ids=["broadcast", "shuffle"],
 )
 def test_leaks_equal_brute_force_for_items_of_every_size(spark, search):
     random = Random(1)
@@ -59,7 +61,7 @@ def test_empty_tables(spark):
 
 
 def test_sketches_grow_with_the_partition_until_a_miss_is_unlikely():
-    assert [ContainmentSearch().sketch_size(size) for size in (1, 7, 15, 31, 63, 127, 10**9)] == [2, 3, 5, 8, 14, 16, 16]
+    assert list(map(ContainmentSearch().sketch_size, (1, 7, 15, 31, 63, 127, 10**9))) == [2, 3, 5, 8, 14, 16, 16]
 
 
 def test_the_query_equals_brute_force(spark, sample_logs):

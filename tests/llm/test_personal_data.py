@@ -88,7 +88,12 @@ def test_masking_merges_overlaps_and_leaves_the_rest(spark):
 
 @pytest.mark.parametrize(
     ("text", "masked"),
-    [("a" * 10**6 + " @", None), ("1" * 10**6, None), ("x@" + "a." * 10**5, "[EMAIL]."), ("é 1.2.3.4;" * 20_000, "é [IP];" * 20_000)],
+    [
+        ("a" * 10**6 + " @", None),
+        ("1" * 10**6, None),
+        ("x@" + "a." * 10**5, "[EMAIL]."),
+        ("é 1.2.3.4;" * 20_000, "é [IP];" * 20_000),
+    ],
     ids=["letters", "digits", "labels", "spans"],
 )
 def test_very_long_runs_neither_stall_nor_overflow_the_stack(spark, text, masked):

@@ -3,6 +3,7 @@ from math import log2
 from random import Random
 from zlib import crc32
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ def test_a_hot_group_stays_whole_and_the_other_shards_are_even(spark, monkeypatc
     rows += [(None, text) for text in ODD_TEXTS * 2] + [(number, "copy " * 80) for number in range(2000, 3000)]
     manifest = records(sharding.shard_evenly(with_clashing_columns(corpus(spark, rows)), 10))
     encoded = [(key, (text or "").encode()) for key, text in rows]
-    assert bag(tuple(row.values())[:3] for row in manifest) == bag((key, len(data) + 16, crc32(data)) for key, data in encoded)
+    described = bag((row["doc_id"], row["size"], row["text_crc32"]) for row in manifest)
+    assert described == bag((key, len(data) + 16, crc32(data)) for key, data in encoded)
     assert len({(row["text_crc32"], row["shard"]) for row in manifest}) == len({data for _, data in encoded})
     hot, *others = shard_sizes(manifest)
     assert (hot, len(others)) == (416_000, 9) and max(others) < 1.01 * min(others)
@@ -65,7 +67,17 @@ def test_a_capacity_gives_the_fewest_shards_here(spark):
 
 def test_too_few_groups_leave_shards_empty(spark):
     assert sharding.shard_evenly(corpus(spark, []), 40).isEmpty()
-    assert shard_sizes(records(sharding.shard_evenly(corpus(spark, [(1, "a"), (2, "bb"), (3, "c")]), 40))) == [18, 17, 17]
+    three = corpus(spark, [(1, "a"), (2, "bb"), (3, "c")])
+    assert shard_sizes(records(sharding.shard_evenly(three, 40))) == [18, 17, 17]
+
+
+def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
+    rows = [*((number, "x" * number) for number in range(200)), (None, None), (7, "x" * 7)]
+    documents = with_clashing_columns(corpus(spark, rows))
+    sharding.write_shards(documents, sharding.shard_evenly(documents, 3), str(tmp_path / "shards"))
+    shards = [pq.read_table(folder).to_pylist() for folder in (tmp_path / "shards").glob("shard=*")]
+    assert len(shards) == 3 and all([row["slot"] for row in shard] == list(range(len(shard))) for shard in shards)
+    assert bag((row["doc_id"], row["text"]) for shard in shards for row in shard) == bag(rows)
 
 
 def test_the_query_fills_forty_shards_alike(spark, sample_logs):

@@ -21,7 +21,8 @@ from tests.llm.corpus import ODD_TEXTS, corpus, prose, records, with_clashing_co
 from tests.rows import bag, plan_of
 
 BYTES, PIECES, WORDS = "byte_bpe_50k.json", "piece_bpe_32k.model", "word_bpe_49k.json"
-TRICKY = ["a", "the", " ", "  ", "\n", "\r", "\t", ".", ",", "...", "'s", "é", "中", "▁", "\xa0", "\u3000", "<|endoftext|>", "<s>"]
+TRICKY = ["a", "the", " ", "  ", "\n", "\r", "\t", ".", ",", "...", "'s", "é", "中", "▁", "\xa0", "\u3000"]
+TRICKY += ["<|endoftext|>", "<s>"]
 
 ours = cache(Tokenizer.named)
 
@@ -118,4 +119,5 @@ def test_the_queries_equal_the_libraries(spark, sample_logs):
     ids = {key: np.array([*library(BYTES)(text), 0], "<u4") for key, text in texts.items()}
     pieces = records(queries.sequence_packing(spark, str(folder)))
     assert sum(piece["length"] for piece in pieces) == sum(map(len, ids.values()))
-    assert all(piece["ids_crc32"] == crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]]) for piece in pieces)
+    for piece in pieces:
+        assert piece["ids_crc32"] == crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
