@@ -5,13 +5,16 @@ tables. All but the last return the columns that they were given. A stage withou
 no rows; what happens to nulls and repeats is said at each stage.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace.llm import decontamination, language, packing, personal_data, similarity
 from playtrace.llm.queries import PACKING_TOKENIZER, PIECE_COLUMNS, read_table
 from playtrace.llm.tokenizer import Tokenizer
-from playtrace.session import materialize, scratch_folder
+from playtrace.session import materialize, scratch_folder, start_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Cleans a corpus and writes its training sequences, one folder per length.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    run(start_session("corpus pipeline"), args.tables).write.parquet(args.output, partitionBy="bucket")
+
+
+if __name__ == "__main__":
+    main()
