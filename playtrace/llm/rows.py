@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtrace.session import shuffle_partitions
 
 # The Bloom filter has at most this many 64-bit words, and sets this many bits of one word per key.
-_FILTER_WORDS, _FILTER_BITS = 1 << 22, 3
+_FILTER_WORDS, _FILTER_BITS = 1 << 20, 3
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -44,11 +44,13 @@ def pick_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     ``keys`` must hold each key once. Other documents are sifted out before the shuffle.
     """
     key, copy = spare_name(documents, "row_key"), spare_name(documents, "copy")
+    # With one type on both sides the join needs no cast, and the window can keep its partitions.
+    own_key = row_key().cast(keys.schema["row_key"].dataType)
     others = ["`{}`".format(name.replace("`", "``")) for name in documents.columns if name != "text"]
     repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
     return (
         _sift(documents, keys, "left_semi")
-        .withColumn(key, row_key())
+        .withColumn(key, own_key)
         .join(keys.withColumnRenamed("row_key", key), key)
         .withColumn(copy, F.row_number().over(repeats))
         .where(F.col(copy) == 1)
@@ -67,7 +69,7 @@ def drop_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
 def _sift(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join with a Bloom filter of the keys, whose fixed size bounds its broadcast.
 
-    From about a hundred million keys on it lets ever more documents pass, which costs only time.
+    From about ten million keys on it lets ever more documents pass, which costs only time.
     """
 
     def word_and_bits(key: Column) -> tuple[Column, Column]:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from playtrace.llm import columns, rows
 from playtrace.llm.rows import drop_rows, number_within, pick_rows, row_key
+from playtrace.session import materialize
 from tests.llm.corpus import corpus, with_clashing_columns
-from tests.rows import bag
+from tests.rows import bag, plan_of
 
 
 def test_offsets_are_the_sums_so_far(spark):
@@ -20,11 +21,11 @@ def test_offsets_are_the_sums_so_far(spark):
 
 def test_excerpts_count_code_points_and_keep_a_byte_order_mark(spark):
     text, spans = "\ufeffa𝔘\ufeffé", [(0, 2), (2, 3), (3, 5), (5, 5)]
-    parts = columns.with_excerpts(F.col("text"), lambda excerpt: F.array(*(excerpt(*map(F.lit, span)) for span in spans)))
+    parts = columns.with_excerpts(F.col("text"), lambda part: F.array(*(part(*map(F.lit, span)) for span in spans)))
     assert corpus(spark, [(1, text)]).select(parts).first()[0] == [text[start:end] for start, end in spans]
 
 
-@pytest.mark.parametrize("filter_words", [1, 1 << 22], ids=["saturated filter", "sparse filter"])
+@pytest.mark.parametrize("filter_words", [1, 1 << 20], ids=["saturated filter", "sparse filter"])
 def test_picking_and_dropping_are_exact(spark, monkeypatch, filter_words):
     monkeypatch.setattr(rows, "_FILTER_WORDS", filter_words)
     wanted = [(None, "a"), (1, None), *((number, "a") for number in range(300))]
@@ -36,11 +37,20 @@ def test_picking_and_dropping_are_exact(spark, monkeypatch, filter_words):
         assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
+def test_picked_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents = materialize(corpus(session, [(1, "a")]))
+    picked = pick_rows(documents, materialize(documents.select(row_key().alias("row_key"))))
+    # The other two exchanges are those of the keys and of their Bloom filter.
+    assert plan_of(picked).count("Exchange hashpartitioning") == 3
+
+
 def test_numbers_are_gapless_and_ignore_the_partitioning(spark):
     def numbered(partitions):
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", partitions)
-        skewed = session.range(3000, numPartitions=partitions).select(F.least(F.col("id") % 10, F.lit(2)).alias("key"), "id")
+        skewed = session.range(3000, numPartitions=partitions).selectExpr("least(id % 10, 2) AS key", "id")
         return bag(number_within(skewed, "key", ["id"], "number"))
 
     found = numbered(3)
