@@ -21,7 +21,8 @@ LONGEST_CONTEXT = 3
 
 _OTHER, _EDGE, _SYMBOLS = range(len(ALPHABET), len(ALPHABET) + 3)
 _GRAMS = _SYMBOLS ** (LONGEST_CONTEXT + 1)
-_ASCII_SYMBOLS = np.array([(ALPHABET + chr(point).lower()).index(chr(point).lower()) for point in range(128)])
+_NUMBERED = {character: number for number, character in enumerate(ALPHABET)}
+_ASCII_SYMBOLS = np.array([_NUMBERED.get(chr(point).lower(), _OTHER) for point in range(128)])
 _CALIBRATION_FOLDS = 5
 _CALIBRATION_DECIMALS = 3
 
