@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from playtrace import schemas
 from playtrace.functions.times import day_of, parse_date, parse_time, time_literal
 from playtrace.operators.heartbeats import flatten_heartbeats
+from playtrace.sources.files import Location
 
 LOG_SCHEMAS = {
     "dim_countries": schemas.COUNTRIES,
@@ -103,8 +104,8 @@ class Logs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A log as a stream of its files, oldest first, with its times parsed."""
-        declared = LOG_SCHEMAS[name]
-        has_files = self.spark.read.schema(declared).parquet(self.path(name)).inputFiles()
+        declared, path = LOG_SCHEMAS[name], self.path(name)
+        has_files = Location(self.spark, path).exists() and self.spark.read.schema(declared).parquet(path).inputFiles()
         schema = self._spelling(name) if has_files else declared
         reader = self.spark.readStream.schema(schema).option("maxFileAge", _OLDEST_FILE)
         if files_per_batch is not None:

@@ -12,9 +12,10 @@ A table takes one writer at a time.
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,12 +166,12 @@ class StoredTable(ABC):
         """
         self._require_schema(rows)
         self._require_key(rows)
-        self._replace(rows, [change or FULL_LOAD])
+        self._switch_copies(partial(self._write_all, self._laid_out(rows)), [change or FULL_LOAD])
 
-    def _replace(self, rows: DataFrame, changes: Sequence[str]) -> None:
+    def _switch_copies(self, write: Callable[[Location], None], changes: Sequence[str]) -> None:
         old = self._version()
         spare = self._copy(old + 1)
-        self._write_all(self._laid_out(rows), spare)
+        write(spare)
         for change in changes:
             self._next_marker(spare, change).write_text("")
         if old:
@@ -299,10 +300,17 @@ class BatchLog(StoredTable):
         return audit
 
     def compact(self) -> None:
-        """Rewrites all batches as one. Each stream's last batch stays known, since it may be replayed."""
-        last_of_writer = {change.rpartition("-")[0]: change for change in self.changes()}
-        if len(last_of_writer) < len(self.changes()):
-            self._replace(self.read(), list(last_of_writer.values()))
+        """Rewrites all batches as one, except each stream's last, which may yet be replayed."""
+        changes = self.changes()
+        kept = sorted({change.rpartition("-")[0]: number for number, change in enumerate(changes)}.values())
+
+        def write(copy: Location) -> None:
+            self._write_all(self._laid_out(self._scan(None).where(~F.col("batch").isin(kept))), copy)
+            for new, old in enumerate(kept, start=1):
+                _overwrite(self._laid_out(self._scan_batches([old], None)), copy / f"batch={new}", ["period"])
+
+        if len(changes) > len(kept) + 1:
+            self._switch_copies(write, [FULL_LOAD, *(changes[number] for number in kept)])
 
     def _write_all(self, rows: DataFrame, copy: Location) -> None:
         _overwrite(rows.withColumn("batch", F.lit(0)), copy, ["batch", "period"])

@@ -137,16 +137,17 @@ def test_an_unfinished_batch_is_invisible_and_is_written_over(warehouse, rows):
     assert bag(log.read_since(FRIDAY)) == bag([("b", FRIDAY, 3)])
 
 
-def test_compaction_leaves_one_folder_and_remembers_each_streams_last_batch(warehouse, rows):
+def test_compaction_merges_all_but_each_streams_last_batch(warehouse, rows):
     log = warehouse.table(GROWING)
-    for change in ("x-0", "x-1", "y-0", "x-2"):
+    for change in ("x-0", "x-1", "y-0", "y-1", "x-2"):
         log.append(rows((change, MONDAY, 1)), change)
     before = bag(log.read())
     log.compact()
     log.append(rows(("replayed", MONDAY, 1)), "x-2")
-    assert (bag(log.read()), log.location.names("batch=*")) == (before, ["batch=0"])
+    assert (bag(log.read()), len(log.location.names("batch=*"))) == (before, 3)
+    assert bag(log.read_batch("x-2")) == bag([("x-2", MONDAY, 1)])
     log.append(rows(("new", FRIDAY, 1)), "x-3")
-    assert (log.read().count(), log.changes()) == (5, ["x-2", "y-0", "x-3"])
+    assert (log.read().count(), log.changes()) == (6, ["full", "y-1", "x-2", "x-3"])
 
 
 @pytest.mark.parametrize("keys", [["new", None], ["new", "new"], ["new", "a"]])
