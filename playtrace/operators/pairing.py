@@ -27,7 +27,7 @@ def pairs_within(members: DataFrame, group: Sequence[str], member_id: str, block
     """Each two members of a group as structs ``a`` and ``b``, the smaller id in ``a``.
 
     This is for results that are defined on every pair; ``pairs_near`` avoids most of them. A group
-    of up to ``block_size`` members is paired inside one row. A crowd is hashed into blocks of that
+    of up to ``block_size`` members is a single tile. A crowd is hashed into blocks of that
     size, and each two blocks form a tile that is paired on its own, anywhere on the cluster.
     """
     packed = _packed(members, group).withColumn("is_visitor", F.lit(False))
@@ -90,7 +90,10 @@ def _crowds(members: DataFrame, group: Sequence[str], block_size: int) -> DataFr
 
 
 def _tiled_pairs(packed: DataFrame, group: Sequence[str], crowds: DataFrame, member_id: str) -> DataFrame:
-    """All pairs of each group's ``member`` structs with different ids, except those of two visitors."""
+    """All pairs of each group's ``member`` structs with different ids, except those of two visitors.
+
+    A tile joins its lower block, ``side`` -1, with its higher one, ``side`` 1; or one block with itself.
+    """
     blocks, block, other = F.coalesce("blocks", F.lit(1)), F.col("block"), F.col("other")
     copies = packed.join(crowds, list(group), "left").select(
         *group,
@@ -99,28 +102,27 @@ def _tiled_pairs(packed: DataFrame, group: Sequence[str], crowds: DataFrame, mem
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
     tile = [*group, "low_block", "high_block"]
-    tiles = (
-        copies.withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})
-        # Tiles are small and their pairs many. With a stated count, adaptive execution does not merge them.
-        .repartition(shuffle_partitions(packed.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(
-            F.collect_list(F.when(block <= other, F.col("member"))).alias("low"),
-            F.collect_list(F.when(block > other, F.col("member"))).alias("high"),
-        )
+    tiles = copies.select(
+        *group,
+        F.least(block, other).alias("low_block"),
+        F.greatest(block, other).alias("high_block"),
+        F.col("member").withField("side", F.signum(block - other).cast("int")).alias("member"),
     )
+    # Tiles are small and their pairs many. With a stated count, adaptive execution does not merge them.
+    tiles = tiles.repartition(shuffle_partitions(packed.sparkSession), *tile)
+    # A filter on one side, even an implied null test, would be pushed below the shuffle that both share.
+    resident = F.explode(F.when(~F.col("member.is_visitor"), F.array("member")))
 
     host, guest = F.col("host"), F.col("guest")
-    faces_high = (F.col("low_block") < F.col("high_block")) & (F.col("at") < F.size("low"))
     host_first, guest_first = host[member_id] < guest[member_id], guest[member_id] < host[member_id]
     return (
-        tiles.select("*", F.posexplode(F.concat("low", "high")).alias("at", "host"))
-        .where(~host["is_visitor"])
-        .withColumn("guest", F.explode(F.when(faces_high, F.col("high")).otherwise(F.col("low"))))
+        tiles.select(*tile, resident.alias("host"))
+        .join(tiles.withColumnRenamed("member", "guest").hint("merge"), tile)
+        .where((host["side"] + guest["side"]).eqNullSafe(0))
         .where(host_first | (guest["is_visitor"] & guest_first))
         .select(
             *group,
-            F.when(host_first, host).otherwise(guest).dropFields("is_visitor").alias("a"),
-            F.when(host_first, guest).otherwise(host).dropFields("is_visitor").alias("b"),
+            F.when(host_first, host).otherwise(guest).dropFields("is_visitor", "side").alias("a"),
+            F.when(host_first, guest).otherwise(host).dropFields("is_visitor", "side").alias("b"),
         )
     )

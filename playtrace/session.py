@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build compiles several hundred classes; the default cache of 100 would never be hit.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Few bytes can still mean many files to write, so small shuffles keep all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The revenue stream remembers every purchase id, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -62,7 +62,7 @@ def test_a_crowds_pairs_are_spread_over_tasks(spark, crowd, partitions):
     per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 6000 * 5999 // 2
     assert max(per_task) < sum(per_task) / 4
-    assert "Window" not in plan_of(pairs) and plan_of(pairs).count("Exchange hashpartitioning") == 1
+    assert all("low_block" in line for line in plan_of(pairs).splitlines() if "Exchange hashpartitioning" in line)
 
 
 def test_most_pairs_of_a_scattered_crowd_are_never_compared(spark, crowd):

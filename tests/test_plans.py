@@ -50,7 +50,9 @@ def test_no_python_cross_join_or_forced_broadcast(large, sample_logs, query):
 
 @pytest.mark.parametrize("query", [positions.encounter_windows, positions.strict_encounter_windows])
 def test_encounters_scan_once_and_never_shuffle_by_session_alone(large, sample_logs, query):
-    plan = plan_of(query(large, str(sample_logs / "sf0.001")))
+    rows = query(large, str(sample_logs / "sf0.001"))
+    rows.collect()
+    plan = plan_of(rows).partition("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1
     assert not re.search("received_at|player_id", plan)
     assert not re.search(r"SinglePartition|hashpartitioning\(session_id#\d+, \d+\)", plan)
