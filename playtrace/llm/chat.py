@@ -7,14 +7,17 @@ pose as another turn. Dropping the backslash before any character undoes both.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.llm.columns import let, offsets, or_empty, with_excerpts
 from playtrace.llm.reply_trees import best_paths, chain_turns, node_of
+from playtrace.operators.keys import per_key, with_keys, without_keys
+from playtrace.session import inline_if_few
 
 TURN_START, ROLE_END, TURN_END = "###", ": ", "</turn>"
 LOSS_ROLES = ("assistant",)
+TREE_ROWS = 1024
 
 _OPENING, _CLOSING = f"{TURN_START} ", f"{TURN_END}\n"
 
@@ -35,23 +38,25 @@ def format_transcripts(turns: DataFrame, loss_roles: Sequence[str] = LOSS_ROLES)
     return format_paths(best_paths(chain_turns(turns)), messages, loss_roles)
 
 
-def format_paths(paths: DataFrame, messages: DataFrame, loss_roles: Sequence[str] = LOSS_ROLES) -> DataFrame:
+def format_paths(
+    paths: DataFrame, messages: DataFrame, loss_roles: Sequence[str] = LOSS_ROLES, tree_rows: int = TREE_ROWS
+) -> DataFrame:
     """``conv_id``, ``branch``, ``path_score``, the ``formatted`` text and its ``loss_spans``.
 
     The spans (``start`` and exclusive ``end``, in code points) cover the texts of the ``loss_roles``.
     A null role or text is written as an empty one. Rows that share a message id are all written,
-    by role and then text. Only the messages of one path are ever gathered, never a whole tree; a
-    path must fit into one string.
+    by role and then text. A path must fit into one string.
+
+    A tree of up to ``tree_rows`` rows meets its paths in one task, so its texts move once. A larger
+    tree is spread by message, and only the messages of one path are then gathered.
     """
-    said = messages.select(
-        node_of(F.col("message_id")).alias("node"), or_empty("role").alias("role"), or_empty("text").alias("text")
-    )
-    gathered = (
-        paths.withColumn("node", node_of(F.col("message_id")))
-        .join(said, "node")
-        .groupBy("conv_id", "branch", "path_score")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"))
-    )
+    said = messages.select("conv_id", "message_id", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    places = paths.select("conv_id", "message_id", F.struct("branch", "path_score", "position").alias("place"))
+    sizes = per_key(said, ["conv_id"], size=F.count("*"))
+    large = inline_if_few(sizes.where(F.col("size") > tree_rows).select("conv_id"))
+    by_tree = _placed_by_tree(without_keys(said, large), without_keys(places, large))
+    by_message = _placed_by_message(with_keys(said, large), with_keys(places, large))
+    gathered = _turns_of_paths(by_tree).unionByName(_turns_of_paths(by_message))
 
     def written(turn: Column) -> Column:
         role = _escaped(turn["role"], TURN_START, TURN_END, ROLE_END)
@@ -93,6 +98,25 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return _unescaped(F.array_join(parts, ""))
 
 
+def _placed_by_tree(said: DataFrame, places: DataFrame) -> DataFrame:
+    """A window stands in for the join, which would shuffle again by both of its keys."""
+    of_message = F.collect_list("place").over(Window.partitionBy("conv_id", "message_id"))
+    both = said.unionByName(places, allowMissingColumns=True).repartition("conv_id")
+    placed = both.withColumn("places", of_message).where("place IS NULL")
+    return placed.select("conv_id", F.inline("places"), "role", "text")
+
+
+def _placed_by_message(said: DataFrame, places: DataFrame) -> DataFrame:
+    node = node_of(F.col("message_id")).alias("node")
+    placed = said.select(node, "role", "text").join(places.select(node, "place"), "node")
+    return placed.select("node.conv_id", "place.*", "role", "text")
+
+
+def _turns_of_paths(placed: DataFrame) -> DataFrame:
+    turns = F.sort_array(F.collect_list(F.struct("position", "role", "text")))
+    return placed.groupBy("conv_id", "branch", "path_score").agg(turns.alias("turns"))
+
+
 def _quoted(literal: str) -> str:
     return rf"\Q{literal}\E"
 

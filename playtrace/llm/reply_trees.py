@@ -1,7 +1,8 @@
 """The best root-to-leaf paths of reply trees, by self-joins that double their reach on each pass.
 
 A tree of any depth takes a logarithmic number of passes. Each pass is written to the shared folder
-and holds only ids and sums, and only for the messages that have not reached their root yet.
+and holds only ids and sums, and only for the messages that have not reached their root yet, so one
+deep tree does not make the shallow ones move again.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,19 +26,12 @@ def best_paths(links: DataFrame, branches: int | None = 1) -> DataFrame:
     parents = passes[0].select(F.col("above").alias("node")).distinct()
     paths = _rooted(passes).join(parents, "node", "left_anti").withColumn("path_score", F.expr("score / length"))
     ranking = Window.partitionBy("node.conv_id").orderBy(F.desc("path_score"), F.desc("length"), "node")
-    steps = paths.select(
+    leaves = paths.select(
         F.row_number().over(ranking).alias("branch"), "path_score", "node", (F.col("length") - 1).alias("position")
     )
     if branches is not None:
-        steps = steps.where(F.col("branch") <= branches)
-
-    # Every distance from a leaf is one sum of distinct powers of two, so each ancestor is met once.
-    for level in reversed(range(len(passes) - 1)):
-        jumps = passes[level].where("above IS NOT NULL").select("node", "above")
-        itself = F.struct("node", "position")
-        ancestor = F.struct(F.col("above").alias("node"), (F.col("position") - 2**level).alias("position"))
-        reached = F.when(F.isnull("above"), F.array(itself)).otherwise(F.array(itself, ancestor))
-        steps = steps.join(jumps, "node", "left").select("branch", "path_score", F.inline(reached))
+        leaves = leaves.where(F.col("branch") <= branches)
+    steps = _with_ancestors(materialize(leaves), passes)
     return steps.select("node.conv_id", "branch", "path_score", "node.message_id", "position")
 
 
@@ -71,21 +65,47 @@ def _first_steps(links: DataFrame) -> DataFrame:
 
 
 def _climb(steps: DataFrame) -> list[DataFrame]:
-    """In pass ``k``, a row sums up to ``2 ** k`` messages from its node upwards and names the next."""
+    """In pass ``k``, a row sums up to ``2 ** k`` messages from its node upwards and names the next.
+
+    A jump can land on a node only if one of half its length did. So a node that has reached its root
+    stays in the join, as an ``anchor``, only for as long as each pass lands on it.
+    """
     passes, still_open = [materialize(steps)], None
+    targets = passes[0]
     while True:
         climbing = passes[-1].where("above IS NOT NULL")
         were_open, still_open = still_open, climbing.count()
         if still_open in (0, were_open):
             return passes
-        upper = _rooted(passes).unionByName(climbing).select(F.struct("*").alias("upper"))
-        doubled = climbing.join(upper, F.col("above") == F.col("upper.node")).select(
-            "node",
-            "upper.above",
-            (F.col("length") + F.col("upper.length")).alias("length"),
-            (F.col("score") + F.col("upper.score")).alias("score"),
+        upper = targets.select(F.struct("*").alias("upper"))
+        doubled = materialize(
+            climbing.join(upper, F.col("above") == F.col("upper.node")).select(
+                "node",
+                "upper.above",
+                (F.col("length") + F.col("upper.length")).alias("length"),
+                (F.col("score") + F.col("upper.score")).alias("score"),
+                F.when(F.isnull("upper.above"), F.col("upper")).alias("anchor"),
+            )
         )
-        passes.append(materialize(doubled))
+        passes.append(doubled.drop("anchor"))
+        targets = passes[-1].unionByName(doubled.select("anchor").dropna().distinct().select("anchor.*"))
+
+
+def _with_ancestors(leaves: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    """Adds a row for each node above a leaf, by the passes' jumps from the longest to the shortest.
+
+    Every distance is one sum of distinct powers of two, so each ancestor is met once. A leaf takes
+    part from the first jump that fits under its root.
+    """
+    position, steps = F.col("position"), leaves.limit(0)
+    for level in reversed(range(len(passes) - 1)):
+        jumps = passes[level].where("above IS NOT NULL").select("node", "above")
+        itself = F.struct("node", "position")
+        ancestor = F.struct(F.col("above").alias("node"), (position - 2**level).alias("position"))
+        reached = F.when(F.isnull("above"), F.array(itself)).otherwise(F.array(itself, ancestor))
+        steps = steps.unionByName(leaves.where(F.shiftright(position, level) == 1))
+        steps = steps.join(jumps, "node", "left").select("branch", "path_score", F.inline(reached))
+    return steps.unionByName(leaves.where(position == 0))
 
 
 def _rooted(passes: list[DataFrame]) -> DataFrame:

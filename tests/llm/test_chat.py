@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playtrace.llm import chat, queries
 from playtrace.llm.reply_trees import best_paths
 from playtrace.schemas import DOUBLE, LONG, TEXT, columns
+from playtrace.session import materialize
 from tests.llm.corpus import ODD_TEXTS, records, with_clashing_columns
 from tests.rows import bag, frame, plan_of
 
@@ -62,6 +63,27 @@ def test_the_best_branch_is_written_with_its_loss_mask(spark):
     }
 
 
+def test_large_and_small_trees_are_written_alike(spark):
+    random = Random(3)
+    rows = [
+        (key, node, random.randint(-1, node - 1), random.randint(0, 3), "assistant", f"{key} {node}")
+        for key, size in {1: 40, 2: 6, 3: 1, None: 25}.items()
+        for node in range(size)
+    ]
+    messages = frame(spark, MESSAGES, [*rows, *rows[::7], (2, None, 5, 9, None, None), (None, None, 3, 9, "user", "")])
+    paths = materialize(best_paths(messages, None))
+    spread, mixed, whole = (chat.format_paths(paths, messages, tree_rows=limit) for limit in (0, 10, 100))
+    texts = [bag(written.drop("loss_spans")) for written in (spread, mixed, whole)]
+    assert texts[0] == texts[1] == texts[2]
+    assert whole.count() == paths.where("position = 0").count()
+
+
+def test_the_texts_of_small_trees_are_shuffled_once(spark):
+    messages = frame(spark, MESSAGES, [(1, 1, None, 0, "user", "Hi"), (1, 2, 1, 0, "assistant", "Hello")])
+    written = chat.format_paths(materialize(best_paths(messages)), messages)
+    assert plan_of(written).count("hashpartitioning(") == 1
+
+
 def test_any_role_and_text_is_read_back_and_cannot_pose_as_a_turn(spark):
     random = Random(2)
     parts = ["\\", "#", "###", "</turn>", "</turn", ": ", ":", " ", "\n", "\r", "$1", "assistant", "𝔘"]
