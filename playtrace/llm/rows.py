@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrace.session import shuffle_partitions
+from playtrace.session import materialize, shuffle_partitions
 
 # The Bloom filter has at most this many 64-bit words, and sets this many bits of one word per key.
 _FILTER_WORDS, _FILTER_BITS = 1 << 20, 3
@@ -58,6 +58,18 @@ def pick_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def keep_rows(documents: DataFrame, keys: DataFrame, every_key: DataFrame) -> DataFrame:
+    """One document for each ``row_key`` in ``keys``, for the case that most documents stay.
+
+    ``keys`` must hold each key once, and ``every_key`` has the ``row_key`` of each of the documents.
+    A document that is surely none of the surplus ones stays where it is, and one that is surely not
+    wanted goes. Only the few that may be either are shuffled. The documents are read twice.
+    """
+    keys = keys.select("row_key")
+    surplus = materialize(every_key.select("row_key").exceptAll(keys))
+    return _sift(documents, surplus, "left_anti").union(pick_rows(_sift(documents, surplus, "left_semi"), keys))
+
+
 def drop_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not in ``keys``. Only those that may be are shuffled."""
     key = spare_name(documents, "row_key")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from playtrace.llm.columns import or_empty
-from playtrace.llm.rows import pick_rows, row_key
+from playtrace.llm.rows import keep_rows, row_key
 from playtrace.llm.tokenizer import ID_TYPE, Tokenizer
 from playtrace.llm.workers import share
 from playtrace.operators.keys import per_key
@@ -30,22 +30,17 @@ def count_tokens(
     stores a count twice does no harm.
 
     The default ``normalize`` only makes a null text empty, with no tokens, as anything more would
-    change some tokenizer's counts. Copies are found by digest. Texts move only to meet the list of
-    misses, and only the missing ones move once that list is small enough for Spark to broadcast.
+    change some tokenizer's counts. Copies are found by digest, and a missing text is encoded where it
+    is read; see ``keep_rows`` for the texts that still have to move.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", or_empty(normalize(F.col("text"))).alias("text"))
-    digests = materialize(
-        texts.select(
-            row_key().alias("row_key"),
-            F.unhex(F.sha2("text", 256)).alias("digest"),
-            F.octet_length("text").cast("long").alias("n_bytes"),
-        )
-    )
+    digest, n_bytes = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").cast("long")
+    digests = materialize(texts.select(row_key().alias("row_key"), digest, n_bytes.alias("n_bytes")))
     distinct = digests.groupBy("digest").agg(F.min("row_key").alias("row_key"))
     with materialized(distinct.join(stored_counts(spark, cache, tokenizer), "digest", "left_anti")) as misses:
-        counts = pick_rows(texts, misses).select(
-            "digest",
+        counts = keep_rows(texts, misses, digests).select(
+            digest,
             _token_count(spark, tokenizer)("text").alias("n_tokens"),
             F.lit(tokenizer.version).alias("tokenizer"),
         )

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrace.llm import columns, rows
-from playtrace.llm.rows import drop_rows, number_within, pick_rows, row_key
+from playtrace.llm.rows import drop_rows, keep_rows, number_within, pick_rows, row_key
 from playtrace.session import materialize
 from tests.llm.corpus import corpus, with_clashing_columns
 from tests.rows import bag, plan_of
@@ -26,13 +26,18 @@ def test_excerpts_count_code_points_and_keep_a_byte_order_mark(spark):
 
 
 @pytest.mark.parametrize("filter_words", [1, 1 << 20], ids=["saturated filter", "sparse filter"])
-def test_picking_and_dropping_are_exact(spark, monkeypatch, filter_words):
+def test_picking_keeping_and_dropping_are_exact(spark, monkeypatch, filter_words):
     monkeypatch.setattr(rows, "_FILTER_WORDS", filter_words)
     wanted = [(None, "a"), (1, None), *((number, "a") for number in range(300))]
     others = [(None, "b"), (1, "b"), *((number, "a") for number in range(300, 600))]
     documents = with_clashing_columns(corpus(spark, (wanted + others) * 2))
     keys = corpus(spark, wanted).select(row_key().alias("row_key"))
-    for kept, expected in [(pick_rows(documents, keys), wanted), (drop_rows(documents, keys), others * 2)]:
+    mostly_single = with_clashing_columns(corpus(spark, wanted + others + wanted[:9] + others[:9]))
+    for kept, expected in [
+        (pick_rows(documents, keys), wanted),
+        (keep_rows(mostly_single, keys, mostly_single.select(row_key().alias("row_key"))), wanted),
+        (drop_rows(documents, keys), others * 2),
+    ]:
         assert kept.columns == documents.columns
         assert bag(kept.select("doc_id", "text")) == bag(expected)
 
