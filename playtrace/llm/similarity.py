@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from playtrace.llm.forest import Forest, Probes, shared_nodes
-from playtrace.llm.rows import pick_rows, row_key
+from playtrace.llm.rows import keep_rows, pick_rows, row_key
 from playtrace.llm.verification import verified_links
 from playtrace.llm.workers import share
 from playtrace.operators.components import connected_components
@@ -40,8 +40,9 @@ def jaccard_join(documents: DataFrame, forest: Forest = Forest(), block_size: in
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest(), block_size: int = BLOCK_SIZE) -> DataFrame:
     """One unchanged row for each class of ``jaccard_join``: the one with the smallest ``doc_id``."""
-    leaders = _classes(documents, forest, block_size).where("row_key = leader").select("row_key").distinct()
-    return pick_rows(documents, materialize(leaders))
+    classed = _classes(documents, forest, block_size)
+    leaders = classed.where("row_key = leader").select("row_key").distinct()
+    return keep_rows(documents, materialize(leaders), classed)
 
 
 def _classes(documents: DataFrame, forest: Forest, block_size: int) -> DataFrame:
