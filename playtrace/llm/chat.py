@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playtrace.llm.columns import let, offsets, or_empty, with_excerpts
 from playtrace.llm.reply_trees import best_paths, chain_turns, node_of
 from playtrace.operators.keys import per_key, with_keys, without_keys
-from playtrace.session import inline_if_few
+from playtrace.session import materialize
 
 TURN_START, ROLE_END, TURN_END = "###", ": ", "</turn>"
 LOSS_ROLES = ("assistant",)
@@ -52,8 +52,7 @@ def format_paths(
     """
     said = messages.select("conv_id", "message_id", or_empty("role").alias("role"), or_empty("text").alias("text"))
     places = paths.select("conv_id", "message_id", F.struct("branch", "path_score", "position").alias("place"))
-    sizes = per_key(said, ["conv_id"], size=F.count("*"))
-    large = inline_if_few(sizes.where(F.col("size") > tree_rows).select("conv_id"))
+    large = _large_trees(said, tree_rows)
     by_tree = _placed_by_tree(without_keys(said, large), without_keys(places, large))
     by_message = _placed_by_message(with_keys(said, large), with_keys(places, large))
     gathered = _turns_of_paths(by_tree).unionByName(_turns_of_paths(by_message))
@@ -98,6 +97,12 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return _unescaped(F.array_join(parts, ""))
 
 
+def _large_trees(said: DataFrame, tree_rows: int) -> DataFrame:
+    """Their ``conv_id``. If there is none the plan says so, and the optimizer drops the joins with them."""
+    large = materialize(said.groupBy("conv_id").count().where(F.col("count") > tree_rows).select("conv_id"))
+    return large.limit(0) if large.isEmpty() else large
+
+
 def _placed_by_tree(said: DataFrame, places: DataFrame) -> DataFrame:
     """A window stands in for the join, which would shuffle again by both of its keys."""
     of_message = F.collect_list("place").over(Window.partitionBy("conv_id", "message_id"))
