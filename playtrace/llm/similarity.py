@@ -6,7 +6,8 @@ nodes joins form a candidate group, and all links within a group are then verifi
 link is false, and a link is lost only if the forest leaves its two ends in different groups.
 """
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,19 +35,23 @@ def jaccard_join(documents: DataFrame, forest: Forest = Forest(), block_size: in
     texts without words are copies of each other. A task compares about ``block_size`` sets with as
     many others at a time.
     """
-    classed = _classes(documents, forest, block_size)
-    return classed.select("row_key.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
+    with _classes(documents, forest, block_size) as (signed, classes), materialized(classes) as stored:
+        classed = signed.join(stored.drop("row_key"), "digest")
+        return materialize(classed.select("row_key.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest(), block_size: int = BLOCK_SIZE) -> DataFrame:
     """One unchanged row for each class of ``jaccard_join``: the one with the smallest ``doc_id``."""
-    classed = _classes(documents, forest, block_size)
-    leaders = classed.where("row_key = leader").select("row_key").distinct()
-    return keep_rows(documents, materialize(leaders), classed)
+    with _classes(documents, forest, block_size) as (signed, classes):
+        return keep_rows(documents, materialize(classes.where("row_key = leader").select("row_key")), signed)
 
 
-def _classes(documents: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """For each document: its ``row_key``, ``n_links``, and the least key in its class as ``leader``."""
+@contextmanager
+def _classes(documents: DataFrame, forest: Forest, block_size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each document's ``row_key`` and ``digest``, and each digest's class, for the length of a block.
+
+    A digest has its own least ``row_key``, the least one in its class as ``leader``, and ``n_links``.
+    """
     documents = documents.select("doc_id", "text")
 
     @F.arrow_udf("array<long>")
@@ -66,12 +71,13 @@ def _classes(documents: DataFrame, forest: Forest, block_size: int) -> DataFrame
         linked = verified_links(sets, forest.threshold, block_size)
 
         leaders = per_key(linked.join(distinct, "digest"), ["cluster"], leader=F.min("row_key"))
-        outcomes = distinct.join(linked.join(leaders, "cluster"), "digest", "left").select(
+        classes = distinct.join(linked.join(leaders, "cluster"), "digest", "left").select(
             "digest",
+            "row_key",
             F.coalesce("leader", "row_key").alias("leader"),
             (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
         )
-        return materialize(signed.join(stored(outcomes), "digest").select("row_key", "leader", "n_links"))
+        yield signed.select("row_key", "digest"), classes
 
 
 def _signatures(documents: DataFrame, forest: Forest) -> DataFrame:
