@@ -53,6 +53,11 @@ class Tokenizer:
         self._content = path.read_bytes()
         self._known = _NO_WORDS
 
+    def __del__(self) -> None:
+        """A Python worker outlives its job, and Arrow would keep the freed pages through later ones."""
+        self._known = _NO_WORDS
+        pa.default_memory_pool().release_unused()
+
     @classmethod
     def named(cls, name: str, folder: str | None = None) -> "Tokenizer":
         """The file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""

@@ -2,6 +2,7 @@ import os
 from functools import cache
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
@@ -58,6 +59,16 @@ def test_small_chunks_and_a_full_memory_change_nothing(monkeypatch, name):
     assert encoded(Tokenizer.named(name), texts) == list(map(library(name), texts))
 
 
+def test_a_dropped_tokenizer_frees_its_words_and_then_hands_the_pages_back(monkeypatch):
+    used, texts, held_at_release = Tokenizer.named(BYTES), pa.array([prose(Random(1), 5000)]), []
+    assert sum(map(len, used.encode(texts))) == 1
+    held = pa.total_allocated_bytes()
+    pool = SimpleNamespace(release_unused=lambda: held_at_release.append(pa.total_allocated_bytes()))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    del used
+    assert held_at_release and held_at_release[-1] < held
+
+
 def test_pieces_by_hand():
     assert packing.piece_lengths(2 * 1024 + 11, 1024) == [1024, 1024, 8, 2, 1]
     assert (packing.piece_lengths(1024, 1024), packing.piece_lengths(1, 1024)) == ([1024], [1])
