@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache, reduce
 from tempfile import TemporaryDirectory
 
@@ -85,6 +85,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def intermediate_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables are all removed at the end of the block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
+
+
 def inline_if_few(rows: DataFrame, limit: int = 100_000) -> DataFrame:
     """The same rows, as part of the plan if there are at most ``limit``.
 
