@@ -5,6 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A word is what ASCII white space separates.
+WHITE_SPACE = " \t\n\v\f\r"
+WORD = r"[^\x20\x09-\x0D]+"
+
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 

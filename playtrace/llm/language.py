@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from playtrace.llm.regression import Example, FollowTheRegularisedLeader, fit_temperature, softmax
 from playtrace.llm.rows import with_fields
-from playtrace.llm.workers import prepare_workers, share
+from playtrace.llm.workers import share
+from playtrace.workers import prepare_workers
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3

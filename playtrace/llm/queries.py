@@ -1,5 +1,8 @@
 """Ready-made corpus queries. Each takes a session and a folder that holds ``<table>.parquet``."""
 
+from collections.abc import Iterator
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,21 +10,27 @@ from playtrace.llm import (
     chat,
     decontamination,
     language,
+    neighbours,
     packing,
     personal_data,
     quality,
+    repair,
     sharding,
     similarity,
     urls,
 )
+from playtrace.llm.prefix_trie import prefix_trie
 from playtrace.llm.token_counts import count_tokens
 from playtrace.llm.tokenizer import Tokenizer
+from playtrace.llm.workers import fold_groups
+from playtrace.schemas import LONG, TEXT, columns
 from playtrace.session import materialize, scratch_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 SHARDS = 40
+NEIGHBOURS, QUERY_STRIDE = 20, 20
 URL_RULES = (
     urls.UrlRule("allow", "org", "/"),
     urls.UrlRule("block", "example.org", "/es/"),
@@ -128,3 +137,29 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on each page's URL: the rules', or that of models learned from what the rules decide."""
     judged = urls.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")
+
+
+def prefix_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the transcripts' trie, each with a digest of the ids that end there, comma-joined."""
+    trie, node = prefix_trie(turns, conversations), ["conv_id", "depth"]
+
+    def digest_ids(parts: Iterator[tuple]) -> Iterator[tuple]:
+        digest, separator = sha256(), ""
+        for part in parts:
+            digest.update((separator + ",".join(map(str, part.members))).encode())
+            separator = ","
+        yield part.conv_id, part.depth, digest.hexdigest()
+
+    digests = fold_groups(trie.ends, node, ["members"], digest_ids, columns(conv_id=LONG, depth=LONG, ends_sha256=TEXT))
+    return trie.nodes.join(digests, node, "left").fillna({"ends_sha256": sha256().hexdigest()})
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Repairs transcripts, and describes each by its faults, its edits and a digest of what is left."""
+    return repair.repair_report(repair.repair_log(turns), conversations)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 20, the 20 others with the largest inner products."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)

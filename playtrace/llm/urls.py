@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from playtrace.llm.columns import or_empty
 from playtrace.llm.regression import fit_sigmoid
-from playtrace.llm.workers import prepare_workers, share
+from playtrace.llm.workers import share
+from playtrace.workers import prepare_workers
 
 # The models tell these characters apart, in either case. Two more symbols stand for any other
 # character and for the edge of a URL.

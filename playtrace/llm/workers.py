@@ -1,39 +1,53 @@
-"""Getting this package's code and its models to the executors' Python workers."""
+"""Running this package's code and models on the executors' Python workers."""
 
-from functools import cache
-from io import BytesIO
-from pathlib import Path
-from zipfile import ZIP_DEFLATED, ZipFile
+from collections import namedtuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import attrgetter
 
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from playtrace.session import scratch_folder
+from playtrace.session import shuffle_partitions
+from playtrace.workers import prepare_workers
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
+    """Broadcasts a model of bounded size together with the code that it needs."""
+    prepare_workers(spark)
+    return spark.sparkContext.broadcast(model)
 
 
-@cache
-def prepare_workers(spark: SparkSession) -> None:
-    """Lets executors import this package without having it installed, by way of the shared folder.
+def fold_groups(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    fold: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: StructType,
+) -> DataFrame:
+    """All that ``fold`` yields for each group, whose rows it gets in order, one by one, as named tuples.
 
-    Also makes Arrow batches small, unless the session has chosen a size: texts fill any batch, and
-    each running task holds several copies of one outside the heap.
+    Unlike ``applyInArrow`` this never holds a group: Spark sorts it, on disk if need be, and results
+    are handed back whenever the next batch is read.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    archive = BytesIO()
-    with ZipFile(archive, "w", ZIP_DEFLATED, strict_timestamps=False) as files:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            files.write(module, module.relative_to(_PACKAGE.parent))
-    folder = scratch_folder(spark, "code")
-    target = folder / f"{folder.name}.zip"
-    target.write_bytes(archive.getvalue())
-    spark.sparkContext.addPyFile(target.path)
+    prepare_workers(rows.sparkSession)
+    names, layout = rows.columns, to_arrow_schema(schema)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        record, batches_read = namedtuple("Record", names), 0
 
-def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
-    """Broadcasts a model of bounded size together with the code that it needs."""
-    prepare_workers(spark)
-    return spark.sparkContext.broadcast(model)
+        def records() -> Iterator[tuple]:
+            nonlocal batches_read
+            for batch in batches:
+                batches_read += 1
+                yield from map(record, *(column.to_pylist() for column in batch.columns))
+
+        results = (result for _, group in groupby(records(), attrgetter(*key)) for result in fold(group))
+        for _, ready in groupby(results, lambda _: batches_read):
+            yield pa.record_batch([list(column) for column in zip(*ready)], schema=layout)
+
+    grouped = rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+    return grouped.sortWithinPartitions(*key, *order).mapInArrow(run, schema)
