@@ -1,7 +1,7 @@
 """Times and dates.
 
-Every time in the library is a ``timestamp_ntz`` that holds UTC. Nothing here casts it to Spark's
-zoned timestamp type, so results do not depend on the session's time zone.
+Every time in the library is a ``timestamp_ntz`` that holds UTC. Nothing here converts it by way
+of a zone, so results do not depend on the session's time zone.
 """
 
 from datetime import datetime, timezone
@@ -56,6 +56,16 @@ def whole_seconds(time: Column) -> Column:
     return (time - time_literal(datetime.min)).cast("long")
 
 
+def exact_seconds(interval: Column) -> Column:
+    """The difference of two times as a decimal number of seconds, with its microseconds."""
+    return interval.cast("decimal(18,6)")
+
+
+def as_instant(time: Column) -> Column:
+    """A time as Spark's zoned timestamp, which watermarks need, whatever the session's zone."""
+    return F.timestamp_seconds(exact_seconds(time - time_literal(datetime(1970, 1, 1))))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The number of second boundaries crossed, so 0.9 s to 1.1 s gives 1."""
     return whole_seconds(end) - whole_seconds(start)

@@ -22,6 +22,7 @@ from playtrace.operators.heartbeats import TEAM_TICK, team_centroids
 from playtrace.operators.keys import per_key
 from playtrace.operators.pairing import pairs_near, pairs_within
 from playtrace.operators.players import session_scores
+from playtrace.session import materialize
 
 CLOSE_DISTANCE = 50.0
 COOLDOWN_SECONDS = 180
@@ -255,7 +256,7 @@ def player_encounter_exposure(
     it. That tick is in the time's own cooldown-wide slice or the one before, so an equality join
     to one row per team and slice stands in for a range join.
     """
-    sides = close_team_pairs(team_centroids(heartbeats), threshold).withColumn(
+    sides = close_team_pairs(materialize(team_centroids(heartbeats)), threshold).withColumn(
         "team_id", F.explode(F.array("team_1_id", "team_2_id"))
     )
     team = ["session_id", "team_id"]
