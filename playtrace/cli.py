@@ -12,7 +12,10 @@ from playtrace.operators.analysis import analysis_report
 from playtrace.plans import ingest
 from playtrace.plans.archive import archive_heartbeats, store_feed
 from playtrace.plans.audit import audit_warehouse
+from playtrace.plans.backup import restore_session_files, save_session_files
 from playtrace.plans.build import LAYERS, MARTS, build_warehouse, rebuild_mart
+from playtrace.plans.countries import apply_player_snapshot
+from playtrace.plans.intake import APPENDABLE_LOGS, intake_files
 from playtrace.plans.refresh import run_incremental
 from playtrace.plans.scheduled import run_scheduled
 from playtrace.quality.rules import table_verdicts
@@ -24,13 +27,15 @@ from playtrace.sources.tables import PERIOD_DIGITS
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.documents import stream_heartbeats, stream_staging
 from playtrace.streaming.marts import stream_player_activity, stream_weekly_revenue
-from playtrace.streaming.positions import stream_centroids, stream_encounters
+from playtrace.streaming.positions import stream_centroids, stream_encounters, stream_settled_centroids
+from playtrace.streaming.stays import stream_player_stays
 
 # Each stream that follows a single log, and that log.
 _STREAMS = {
     "heartbeats": (stream_heartbeats, "event_session"),
     "staging": (stream_staging, "event_session"),
     "centroids": (stream_centroids, "player_heartbeats"),
+    "settled-centroids": (stream_settled_centroids, "player_heartbeats"),
     "encounters": (stream_encounters, "player_heartbeats"),
     "activity": (stream_player_activity, "fact_session"),
 }
@@ -65,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         if reads_logs:
             sub.add_argument("logs", help="folder with one <name>.parquet per log")
         sub.add_argument("--period", choices=PERIOD_DIGITS, help="partition size of a new warehouse")
+        sub.add_argument("--buckets", type=int, help="buckets per partition of a new warehouse's keyed tables")
         return sub
 
     load = command("load", "replace raw and dimension tables with the logs", reads_logs=True)
@@ -74,6 +80,16 @@ def _parser() -> argparse.ArgumentParser:
     wire.add_argument("table", choices=ingest.WIRE_TABLES)
     wire.add_argument("folder")
 
+    intake = command("intake", "append a folder's new and sound files to a log; status 1 if any stands refused")
+    intake.add_argument("table", choices=APPENDABLE_LOGS)
+    intake.add_argument("folder")
+
+    players = command("players", "apply a snapshot of the players and correct the country marts", reads_logs=True)
+    backup = command("backup", "save the raw session table as one JSON file per session")
+    restore = command("restore", "add the sessions in a backup folder to the raw session table")
+    for with_folder in (backup, restore):
+        with_folder.add_argument("folder")
+
     land = command("land", "add a folder of session documents to the raw session table")
     land.add_argument("folder")
     land.add_argument("--json-lines", action="store_true", help="one document per line, not per file")
@@ -85,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--layer", choices=LAYERS, default="all")
     command("rebuild", "replace one mart, all at once or not at all").add_argument("mart", choices=MARTS)
     command("refresh", "fold new stored documents and facts into the staging tables and daily activity")
-    run = command("run", "take in new files and update all tables; status 1 if purchases are stale", reads_logs=True)
+    run = command("run", "take in new files and update all tables; status 1 if stale or refused", reads_logs=True)
     audit = command("audit", "run every quality rule; the exit status is 1 if any fails", reads_logs=True)
 
     report = command("report", "answer the standing business questions from the marts")
@@ -103,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("first_kept_month", type=date.fromisoformat)
 
     stream = command("stream", "keep a table current from a log", reads_logs=True)
-    stream.add_argument("name", choices=[*_STREAMS, "revenue"])
+    stream.add_argument("name", choices=[*_STREAMS, "revenue", "stays"])
     stream.add_argument("--every", help="run for good at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
 
@@ -118,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", type=_ready_made_query, help="such as engagement.retention_cohorts")
     query.add_argument("logs")
 
-    for reporting in (append, audit, report, sql, query, freshness):
+    for reporting in (append, audit, report, sql, query, freshness, players, backup, restore):
         _add_output_options(reporting)
     return parser
 
@@ -127,6 +143,8 @@ def _start_stream(warehouse: Warehouse, logs: Logs, args: argparse.Namespace) ->
     if args.name == "revenue":
         purchases = logs.purchase_stream(args.files_per_batch)
         return stream_weekly_revenue(warehouse, purchases, logs.players, args.every)
+    if args.name == "stays":
+        return stream_player_stays(warehouse, logs.live_stream(args.files_per_batch), every=args.every)
     start, log = _STREAMS[args.name]
     return start(warehouse, logs.stream(log, args.files_per_batch), every=args.every)
 
@@ -142,6 +160,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         else:
             result.show(args.show, truncate=False)
 
+    def show_faults(faults: DataFrame) -> int:
+        show(faults)
+        return 0 if faults.isEmpty() else 1
+
     if args.command == "query":
         show(args.name(spark, args.logs))
         return 0
@@ -150,13 +172,23 @@ def main(argv: Sequence[str] | None = None) -> int:
         show(ages)
         return 0 if ages.where("status = 'error'").isEmpty() else 1
 
-    warehouse = Warehouse(spark, args.warehouse, args.period)
+    warehouse = Warehouse(spark, args.warehouse, args.period, args.buckets)
     logs = Logs(spark, args.logs) if "logs" in args else None
     match args.command:
         case "load":
             ingest.load_sources(warehouse, logs, args.step)
         case "import":
             ingest.import_wire_files(warehouse, args.table, args.folder)
+        case "intake":
+            files = intake_files(warehouse, args.table, args.folder)
+            print(f"{files.accepted} files accepted; {files.refused} stand refused")
+            return 1 if files.refused else 0
+        case "players":
+            show(apply_player_snapshot(warehouse, logs.players()))
+        case "backup":
+            return show_faults(save_session_files(warehouse.read("event_session"), args.folder))
+        case "restore":
+            return show_faults(restore_session_files(warehouse, args.folder))
         case "land":
             ingest.land_session_documents(warehouse, args.folder, json_lines=args.json_lines)
         case "catalog":
@@ -168,9 +200,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         case "rebuild":
             rebuild_mart(warehouse, args.mart)
         case "run":
-            purchases = run_scheduled(warehouse, logs, args.now)
-            print(f"purchase freshness: {purchases.status} (newest at {purchases.newest_time})")
-            return 1 if purchases.status == "error" else 0
+            run = run_scheduled(warehouse, logs, args.now)
+            print(f"purchase freshness: {run.status} (newest at {run.newest_time}); {run.refused} files stand refused")
+            return 1 if run.status == "error" or run.refused else 0
         case "refresh":
             run_incremental(warehouse)
         case "audit":
@@ -184,8 +216,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         case "export":
             write_session_documents(logs.heartbeats(), args.folder)
         case "archive":
-            store_feed(warehouse, logs)
+            files = store_feed(warehouse, logs)
             archive_heartbeats(warehouse, args.first_kept_month)
+            return 1 if files.refused else 0
         case "stream":
             _start_stream(warehouse, logs, args).awaitTermination()
         case "compact":

@@ -82,3 +82,36 @@ def player_days(events: DataFrame) -> DataFrame:
         F.max(F.when(is_purchase, time)).alias("last_purchase"),
         F.sum("cents").alias("cents"),
     )
+
+
+def player_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The players who were ``added``, ``removed`` or ``moved`` between two snapshots, with both countries.
+
+    Text is compared exactly, and a null country equals only a null one.
+    """
+    old = before.select("player_id", F.col("country").alias("old_country"), F.lit(True).alias("was_there"))
+    new = after.select("player_id", F.col("country").alias("new_country"), F.lit(True).alias("is_there"))
+    change = (
+        F.when(F.isnull("was_there"), "added")
+        .when(F.isnull("is_there"), "removed")
+        .when(~F.equal_null("old_country", "new_country"), "moved")
+    )
+    both = old.join(new, "player_id", "full")
+    return both.select("player_id", change.alias("change"), "old_country", "new_country").dropna(subset="change")
+
+
+def with_changes(players: DataFrame, changes: DataFrame) -> DataFrame:
+    """The snapshot that one run's ``player_changes`` lead to."""
+    changed = changes.where("change != 'removed'").select("player_id", F.col("new_country").alias("country"))
+    return players.join(changes, "player_id", "left_anti").unionByName(changed)
+
+
+def country_moves(changes: DataFrame) -> DataFrame:
+    """A ``weight`` of -1 for the country that a player has left and 1 for the one they joined.
+
+    The changes may be those of several snapshots in a row; the countries in between cancel out.
+    """
+    left = changes.where("change != 'added'").select("player_id", "old_country", F.lit(-1))
+    joined = changes.where("change != 'removed'").select("player_id", "new_country", F.lit(1))
+    steps = left.union(joined).toDF("player_id", "country", "weight")
+    return steps.groupBy("player_id", "country").agg(F.sum("weight").alias("weight")).where("weight != 0")

@@ -2,25 +2,19 @@
 
 from datetime import date
 
+from playtrace.plans.intake import Intake, intake_files
 from playtrace.session import empty_frame
-from playtrace.sources.deliveries import new_log_files
-from playtrace.sources.logs import Logs, read_log_files
+from playtrace.sources.logs import Logs
 from playtrace.sources.tables import UNDATED
 from playtrace.sources.warehouse import Warehouse
 
 
-def store_feed(warehouse: Warehouse, logs: Logs) -> None:
-    """Adds the live feed's new files to ``player_heartbeats``, whatever their rows' stamps.
+def store_feed(warehouse: Warehouse, logs: Logs) -> Intake:
+    """Adds the live feed's new and sound files to ``player_heartbeats``, whatever their rows' stamps.
 
     Files that were stored before are not taken again, so archived rows do not come back.
     """
-    current = warehouse["player_heartbeats"]
-    current.recover()
-    delivery = new_log_files(current, logs.path("player_heartbeats"))
-    if delivery.paths():
-        received = read_log_files(warehouse.spark, "player_heartbeats", delivery.paths())
-        periods = current.periods_of(received) if current.exists() else []
-        current.rewrite(periods, current.read(periods).unionByName(received), delivery.receipt(current))
+    return intake_files(warehouse, "player_heartbeats", logs.path("player_heartbeats"))
 
 
 def archive_heartbeats(warehouse: Warehouse, first_kept_month: date) -> None:
@@ -30,7 +24,6 @@ def archive_heartbeats(warehouse: Warehouse, first_kept_month: date) -> None:
     and emptied second, both under one batch name, so a restart can tell that a move is half done.
     """
     current, archive = warehouse["player_heartbeats"], warehouse["archived_heartbeats"]
-    current.recover()
     for batch in archive.changes()[-1:]:
         if not current.has_applied(batch):
             copied = archive.read_batch(batch)

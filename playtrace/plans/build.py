@@ -10,7 +10,8 @@
 
 A table keeps its old rows until its new ones are complete, so a stopped build is simply run again.
 Each write is named after the state of its stored inputs, and the incremental run carries on from
-there. Every source is read once.
+there. Every source is read once for these tables. A build from stored sources also writes the
+players' shares of the two country marts, which later runs need.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,8 @@ from playtrace import schemas
 from playtrace.functions.times import day_of, load_time
 from playtrace.operators import marts
 from playtrace.operators.encounters import encounter_windows
-from playtrace.operators.heartbeats import team_centroids, unpack_documents
+from playtrace.operators.heartbeats import TEAM_TICK, team_centroids, unpack_documents
+from playtrace.operators.shares import COUNTRY_MARTS
 from playtrace.session import materialized, run_together
 from playtrace.sources.logs import Logs
 from playtrace.sources.warehouse import Warehouse
@@ -78,10 +80,24 @@ def build_centroids(warehouse: Warehouse, now: datetime | None = None) -> None:
     warehouse["stage_centroids"].replace(centroids, warehouse.position("event_heartbeat"))
 
 
-def build_encounters(warehouse: Warehouse) -> None:
+def team_periods(warehouse: Warehouse, centroids: DataFrame) -> DataFrame:
+    """The rows of the index that says where a team's ticks are stored: one of them for each partition."""
+    period = warehouse["stage_centroids"].period()
+    teams = centroids.dropna(subset=TEAM_TICK).groupBy("session_id", "team_id", period)
+    return teams.agg(F.min("event_datetime").alias("event_datetime")).drop("period")
+
+
+def build_encounters(warehouse: Warehouse, change: str | None = None) -> None:
     """Needs current centroids. Its progress is counted in heartbeats, since those say what a refresh must redo."""
-    windows = encounter_windows(warehouse.read("stage_centroids"))
-    warehouse["stage_encounters"].replace(windows, warehouse.position("event_heartbeat"))
+    centroids = warehouse.read("stage_centroids")
+    warehouse["team_periods"].replace(team_periods(warehouse, centroids))
+    warehouse["stage_encounters"].replace(encounter_windows(centroids), change or warehouse.position("event_heartbeat"))
+
+
+def build_shares(warehouse: Warehouse, name: str) -> None:
+    """Writes what each player adds to a country mart, from all of its stored log."""
+    mart = COUNTRY_MARTS[name]
+    warehouse[mart.shares].replace(mart.shares_of(warehouse.read(mart.log)), warehouse.position(mart.log))
 
 
 def build_staging(warehouse: Warehouse, documents: DataFrame | None = None, now: datetime | None = None) -> None:
@@ -134,5 +150,6 @@ def build_warehouse(
     def build_revenue() -> None:
         replace_mart("country_weekly_revenue", {name: read(name) for name in ("event_transaction", "dim_players")})
 
-    other_marts = [] if layer == "stage" else [build_fact_marts, build_revenue]
+    shares = [] if sources else [partial(build_shares, warehouse, name) for name in COUNTRY_MARTS]
+    other_marts = [] if layer == "stage" else [build_fact_marts, build_revenue, *shares]
     run_together(warehouse.spark, build_encounter_chain, *other_marts)

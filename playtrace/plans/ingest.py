@@ -1,5 +1,6 @@
 """Getting source data into the warehouse's raw and dimension tables."""
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple
 from datetime import date, datetime
@@ -12,13 +13,17 @@ from pyspark.sql.types import StructType
 from playtrace import schemas
 from playtrace.functions.documents import envelope_id, raw_envelope
 from playtrace.functions.times import load_time, parse_time
-from playtrace.operators.keys import per_key, with_keys
-from playtrace.schemas import DATE, FLAG, LONG, TEXT
-from playtrace.session import literal_frame, materialized, run_together
+from playtrace.operators.keys import per_key
+from playtrace.plans.intake import in_batches, intake_files, read_log_files
+from playtrace.plans.players import store_snapshot
+from playtrace.schemas import DATE, FLAG, LONG, TEXT, SchemaDriftError
+from playtrace.session import intermediate_tables, literal_frame, materialized, run_together, union_all
 from playtrace.sources.catalog import read_product_catalog
-from playtrace.sources.deliveries import Delivery, all_files, new_files, new_log_files
+from playtrace.sources.deliveries import has_same_files, ledger_entries, new_files
 from playtrace.sources.documents import read_document_files
-from playtrace.sources.logs import Logs, read_log_files
+from playtrace.sources.folders import list_files
+from playtrace.sources.inspection import UnreadableFileError, inspect_files, require_sound
+from playtrace.sources.logs import LOG_SCHEMAS, Logs
 from playtrace.sources.tables import BatchLog, KeyViolationError, TableSpec
 from playtrace.sources.warehouse import Warehouse
 
@@ -33,6 +38,7 @@ SOURCE_TABLES = tuple(name for names in LOAD_STEPS.values() for name in names)
 WIRE_TABLES = ("dim_players", "event_signons", "fact_session", "event_transaction")
 GROWING_LOGS = ("event_session", "fact_session", "event_transaction")
 
+_LOG = logging.getLogger(__name__)
 _SEEN_BEFORE = "seen_before"
 _COLUMN_REPORT = schemas.columns(table_name=TEXT, column_name=TEXT, status=TEXT)
 _BATCH_REPORT = schemas.columns(
@@ -49,56 +55,63 @@ _BATCH_REPORT = schemas.columns(
 def load_sources(warehouse: Warehouse, logs: Logs, step: str = "all") -> None:
     """Replaces the tables of one step, or of all, with the logs of the same names.
 
-    Times are parsed and all else is kept as delivered. A log with other columns than declared, or
-    with a null or repeated primary key, is refused and leaves its table as it was. Steps do not
-    depend on each other, so a stopped load can be taken up at any of them.
+    Times are parsed and all else is kept as delivered. A log is refused, and leaves its table as it
+    was, if any one file is unreadable or has other columns than declared, or if a primary key is null
+    or repeated. Steps do not depend on each other, so a stopped load can be taken up at any of them.
     """
     if step != "all" and step not in LOAD_STEPS:
         raise ValueError(f"unknown step {step!r}; choose from all, {', '.join(LOAD_STEPS)}")
-
-    def load(name: str) -> None:
-        _replace_with_files(warehouse, name, all_files(warehouse.spark, logs.path(name)))
-
     names = LOAD_STEPS.get(step, SOURCE_TABLES)
-    run_together(warehouse.spark, *(partial(load, name) for name in names))
+    run_together(warehouse.spark, *(partial(_replace_with_files, warehouse, name, logs.path(name)) for name in names))
 
 
 def import_wire_files(warehouse: Warehouse, name: str, folder: str) -> None:
     """Replaces one source table with a folder of Parquet files that have the game servers' column names.
 
     Columns are matched by name, times are parsed, and every row stays. A delivery is refused, and
-    changes nothing, if it has no file, a missing or unknown column, or a null or repeated key.
+    changes nothing, if it has no file or a null or repeated key, or if any one file is unreadable or
+    has a missing, unknown or retyped column. The error names the file and the column.
     """
     if name not in WIRE_TABLES:
         raise ValueError(f"unknown table {name!r}; choose from {', '.join(WIRE_TABLES)}")
-    _replace_with_files(warehouse, name, all_files(warehouse.spark, folder))
+    _replace_with_files(warehouse, name, folder)
 
 
-def _replace_with_files(warehouse: Warehouse, name: str, files: Delivery) -> None:
-    if not files.paths():
-        raise FileNotFoundError(f"no file was delivered for {name}")
-    table = warehouse[name]
-    table.replace(read_log_files(warehouse.spark, name, files.paths()), files.receipt(table))
+def _replace_with_files(warehouse: Warehouse, name: str, folder: str) -> None:
+    spark = warehouse.spark
+    with materialized(inspect_files(list_files(spark, folder), LOG_SCHEMAS[name])) as files:
+        require_sound(files)
+        batches = in_batches(files.select("file_path"))
+        parts = [read_log_files(spark, name, [file.file_path for file in batch]) for batch in batches]
+        if not parts:
+            raise FileNotFoundError(f"no file was delivered for {name}")
+        if name == "dim_players":
+            store_snapshot(warehouse, union_all(parts), ledger_entries(files))
+        else:
+            warehouse[name].replace(union_all(parts), files=ledger_entries(files))
 
 
-def receive_new_files(warehouse: Warehouse, logs: Logs) -> None:
-    """Appends the files of documents, facts and purchases that no load or earlier call has taken in.
+def receive_new_files(warehouse: Warehouse, logs: Logs) -> int:
+    """Takes in the files of documents, facts and purchases that no load or earlier call has.
 
     The players are delivered whole, and replace their table if any of their files has changed.
+    Returns the number of files that stand refused, in which a faulty snapshot counts as one.
     """
 
-    def append(name: str) -> None:
-        table = warehouse[name]
-        files = new_log_files(table, logs.path(name))
-        if files.paths():
-            table.append(read_log_files(warehouse.spark, name, files.paths()), files.receipt(table))
+    def append(name: str) -> int:
+        return intake_files(warehouse, name, logs.path(name)).refused
 
-    def reload_players() -> None:
-        table, files = warehouse["dim_players"], all_files(warehouse.spark, logs.path("dim_players"))
-        if not table.has_applied(files.receipt(table)):
-            _replace_with_files(warehouse, "dim_players", files)
+    def reload_players() -> int:
+        folder = logs.path("dim_players")
+        try:
+            if not has_same_files(list_files(warehouse.spark, folder), warehouse["dim_players"].files()):
+                _replace_with_files(warehouse, "dim_players", folder)
+        except (KeyViolationError, SchemaDriftError, UnreadableFileError) as fault:
+            _LOG.warning("the stored players are kept, because the delivered ones are faulty: %s", fault)
+            return 1
+        return 0
 
-    run_together(warehouse.spark, reload_players, *(partial(append, name) for name in GROWING_LOGS))
+    return sum(run_together(warehouse.spark, reload_players, *(partial(append, name) for name in GROWING_LOGS)))
 
 
 def receive_rows(warehouse: Warehouse, delivery: str, rows: Mapping[str, DataFrame]) -> None:
@@ -137,28 +150,29 @@ def land_session_documents(
     Identical texts count once, also across runs. The rest goes to ``rejected_documents`` with a
     reason: ``malformed``, ``missing_id``, or ``conflicting_id`` when another text has the same id.
     A document that has landed stays, even if a conflicting one follows later. Only files that are
-    new or have changed are read, and they are compared by digest.
+    new or have changed are read, and they are compared by digest. The folder is listed, set against
+    the table's ledger and read on the executors, so no file's name reaches the driver, and a name may
+    have any character, a colon included.
     """
     landed, rejected = warehouse["event_session"], warehouse["rejected_documents"]
-    files = new_files(landed, folder)
-    if not files.stamps:
-        return
-    envelope = F.col("envelope")
-    described = (
-        read_document_files(warehouse.spark, files, json_lines=json_lines)
-        .withColumn("envelope", raw_envelope(F.col("raw_response")))
-        .withColumns({"session_id": envelope_id(envelope), "is_malformed": envelope.isNull()})
-        .withColumns({"digest": _digest(), "created_at": load_time(now), "arrival": F.monotonically_increasing_id()})
-        .drop("envelope")
-    )
-    with (
-        materialized(described) as arrivals,
-        materialized(_objections(arrivals, landed, rejected.read())) as objections,
-    ):
+    envelope, number = F.col("envelope"), F.monotonically_increasing_id()
+    with intermediate_tables() as stored:
+        files = stored(new_files(list_files(warehouse.spark, folder), landed.files()))
+        if not files.count():
+            return
+        arrivals = stored(
+            read_document_files(files, json_lines=json_lines)
+            .withColumn("envelope", raw_envelope(F.col("raw_response")))
+            .withColumns({"session_id": envelope_id(envelope), "is_malformed": envelope.isNull()})
+            .withColumns({"digest": _digest(), "created_at": load_time(now), "arrival": number})
+            .drop("envelope")
+        )
+        objections = stored(_objections(arrivals, landed, rejected.read()))
         refused = arrivals.join(objections.where(F.col("reason") != _SEEN_BEFORE), "arrival")
         rejected.append(refused.select(*rejected.spec.schema.names))
         accepted = arrivals.join(objections, "arrival", "left_anti").select(*landed.spec.schema.names)
-        landed.append(accepted, files.receipt(landed), taken=landed.read([]))
+        entries = ledger_entries(files.withColumn("status", F.lit("read")), now)
+        landed.append(accepted, taken=landed.read([]), files=entries)
 
 
 def _digest() -> Column:
@@ -167,10 +181,7 @@ def _digest() -> Column:
 
 def _objections(arrivals: DataFrame, landed: BatchLog, rejected: DataFrame) -> DataFrame:
     """The number and ``reason`` of each arrival that must not land, which includes all whose id has landed."""
-    ids = arrivals.select("session_id")
-    # Stored texts are read only in the partitions where one of these ids has landed.
-    periods = landed.periods_of(with_keys(landed.read(), ids, nulls_match=False))
-    stored = with_keys(landed.read(periods).withColumn("digest", _digest()), ids, nulls_match=False)
+    stored = landed.lookup(arrivals.select("session_id"), nulls_match=False).withColumn("digest", _digest())
     version = ["session_id", "digest"]
     known = stored.select(*version).unionByName(rejected.select(*version))
     versions = known.unionByName(arrivals.select(*version))
@@ -231,19 +242,19 @@ def correct_transactions(
 
     Both inputs are as delivered, with times as text. The table starts as ``transactions``. Each
     ``batch_date`` of the inbox, oldest first, then replaces the rows that share its keys; a null
-    key replaces nothing. Batches applied by an earlier run are skipped. The stored keys are scanned
-    once for the whole inbox, and a batch rewrites only the partitions that can hold its keys.
+    key replaces nothing. Batches applied by an earlier run are skipped. The table is bucketed by
+    purchase id within each period. The stored keys are looked up once for the whole inbox, and a
+    batch rewrites only the buckets that gain or lose a row.
     """
     table = warehouse["corrected_transactions"]
     purchase_date = parse_time(F.col("event_datetime")).cast("date")
     if not table.exists():
         no_batch = F.lit(None).cast("date")
         table.replace(transactions.withColumns({"batch_date": no_batch, "purchase_date": purchase_date}))
-    inbox = inbox.withColumn("purchase_date", purchase_date)
-    place = [*dict.fromkeys([*key, "purchase_date", "batch_date"])]
-    stored = with_keys(table.read(), inbox.select(*key), nulls_match=False)
-    with materialized(stored.select(*place)) as stored_places:
+    place = [*dict.fromkeys([*key, "transaction_id", "purchase_date"])]
+    with intermediate_tables() as stored:
+        inbox = stored(inbox.withColumn("purchase_date", purchase_date))
+        first_places = stored(table.lookup(inbox.select(*key), nulls_match=False).select(*place))
         for day, batch in _daily_batches(inbox):
-            places = stored_places.unionByName(inbox.where(F.col("batch_date") < day).select(*place))
-            periods = table.periods_of(with_keys(places, batch.select(*key), nulls_match=False))
-            table.upsert(batch, key, nulls_match=False, change=f"inbox-{day}", found_in=periods)
+            places = first_places.unionByName(inbox.where(F.col("batch_date") < day).select(*place))
+            table.upsert(batch, key, nulls_match=False, change=f"inbox-{day}", among=places)

@@ -20,7 +20,7 @@ from playtrace.operators.encounters import TEAM_PAIR, TICK, encounter_windows
 from playtrace.operators.keys import with_keys, without_keys
 from playtrace.operators.marts import player_activity_daily
 from playtrace.plans import build
-from playtrace.session import materialized, run_together
+from playtrace.session import intermediate_tables, run_together
 from playtrace.sources.warehouse import Warehouse
 
 _TEAM = ("session_id", "team_id")
@@ -64,24 +64,29 @@ def refresh_encounters(warehouse: Warehouse, arrivals: DataFrame, change: str |
 
     Only teams present at a tick with an arrival can have a changed timeline. All windows between
     such teams are replaced, which also drops windows that no longer exist. The other teams of a
-    long-running session are left alone. A session can be continued at any time, so one pass over
-    the stored windows finds its earlier ones; all else reads only the partitions that those name.
+    long-running session are left alone. A session can be continued at any time, so the index
+    ``team_periods`` is asked where those teams have ticks, and no other partition is opened.
     """
-    centroids, encounters = warehouse["stage_centroids"], warehouse["stage_encounters"]
-    if not encounters.exists():
-        encounters.replace(encounter_windows(centroids.read()), change)
+    centroids, encounters, index = (warehouse[name] for name in ("stage_centroids", "stage_encounters", "team_periods"))
+    if not encounters.exists() or not index.exists():
+        build.build_encounters(warehouse, change)
         return
 
-    encounters.recover()
     ticks = arrivals.select(*TICK).dropna()
     new_periods = centroids.periods_of(ticks)
     present = with_keys(centroids.read(new_periods), ticks, nulls_match=False)
-    with materialized(present.select(*_TEAM).distinct()) as teams:
-        # Stored windows cover every tick that their pair shared so far, so they say where to look.
-        stored = with_keys(encounters.read(), teams.withColumnRenamed("team_id", "team_1_id"), nulls_match=False)
-        old_periods = centroids.periods_between(stored, "encounter_start", "encounter_end") if new_periods else []
-        history = with_keys(centroids.read({*new_periods, *old_periods}), teams, nulls_match=False)
-        encounters.upsert(encounter_windows(history), TEAM_PAIR, nulls_match=False, change=change, found_in=old_periods)
+    with intermediate_tables() as stored:
+        entries = stored(build.team_periods(warehouse, present))
+        teams = entries.select(*_TEAM)
+        known = stored(index.lookup(teams, nulls_match=False))
+        unknown = without_keys(entries.select("*", index.period()), known.select(*_TEAM, index.period()))
+        index.append(stored(unknown.drop("period")))
+
+        # A window starts at a tick of its teams, so it is stored in the same partition as that.
+        periods = {*new_periods, *index.periods_of(known)}
+        history = stored(with_keys(centroids.read(periods), teams, nulls_match=False))
+        windows = encounter_windows(history)
+        encounters.upsert(windows, TEAM_PAIR, nulls_match=False, change=change, among=encounters.read(periods))
 
 
 def refresh_player_activity(

@@ -4,39 +4,40 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import functions as F
-
-from playtrace.functions.numbers import sum_money
 from playtrace.functions.times import month_of
 from playtrace.operators import marts
 from playtrace.operators.keys import with_keys
 from playtrace.plans.build import ENCOUNTER_MARTS, MARTS, rebuild_mart
+from playtrace.plans.countries import refresh_country_marts
 from playtrace.plans.ingest import receive_new_files
 from playtrace.plans.refresh import catch_up, refresh_daily_activity, refresh_staging
 from playtrace.quality.reconciliation import check_freshness
-from playtrace.session import run_together
+from playtrace.session import materialized, run_together
 from playtrace.sources.logs import Logs
 from playtrace.sources.warehouse import Warehouse
 
 
-class Freshness(NamedTuple):
-    """The newest purchase, its age, and ``pass``, ``warn`` after 25 hours or ``error`` after two days."""
+class RunReport(NamedTuple):
+    """The newest purchase, its age, and ``pass``, ``warn`` after 25 hours or ``error`` after two days.
+
+    ``refused`` counts the delivered files that stand refused; the tables' ledgers say why.
+    """
 
     newest_time: datetime | None
     age_seconds: int | None
     status: str
+    refused: int
 
 
-def run_scheduled(warehouse: Warehouse, logs: Logs | None = None, now: datetime | None = None) -> Freshness:
+def run_scheduled(warehouse: Warehouse, logs: Logs | None = None, now: datetime | None = None) -> RunReport:
     """Takes in the logs' new files, if logs are given, and makes every table equal to a full build.
 
     A run that finds nothing new writes nothing, and one that stops anywhere is simply run again.
-    Returns how fresh the purchases are at ``now``, by default the real time; stale ones do not
-    keep the tables from being updated.
+    Reports how fresh the purchases are at ``now``, by default the real time. Neither stale
+    purchases nor refused files keep the tables from being updated.
     """
     now = now or datetime.now(UTC)
-    if logs is not None:
-        receive_new_files(warehouse, logs)
+    refused = 0 if logs is None else receive_new_files(warehouse, logs)
 
     def refresh_mart(name: str) -> None:
         rebuild, fold = partial(rebuild_mart, warehouse, name), partial(_FOLDS[name], warehouse, name)
@@ -47,9 +48,11 @@ def run_scheduled(warehouse: Warehouse, logs: Logs | None = None, now: datetime
         for name in ENCOUNTER_MARTS:
             refresh_mart(name)
 
-    others = (partial(refresh_mart, name) for name in _FOLDS if name not in ENCOUNTER_MARTS)
-    run_together(warehouse.spark, refresh_encounter_chain, partial(refresh_daily_activity, warehouse), *others)
-    return Freshness(*check_freshness(warehouse["event_transaction"].read_newest(), "event_datetime", now).first())
+    others = [partial(refresh_mart, name) for name in _FOLDS if name not in ENCOUNTER_MARTS]
+    others += [partial(refresh_daily_activity, warehouse), partial(refresh_country_marts, warehouse)]
+    run_together(warehouse.spark, refresh_encounter_chain, *others)
+    freshness = check_freshness(warehouse["event_transaction"].read_newest(), "event_datetime", now).first()
+    return RunReport(*freshness, refused)
 
 
 def _redo_changed_days(warehouse: Warehouse, name: str, done: int, change: str) -> None:
@@ -57,9 +60,8 @@ def _redo_changed_days(warehouse: Warehouse, name: str, done: int, change: str)
     operator, source_name = MARTS[name]
     mart, source = warehouse[name], warehouse[source_name]
     changed = source.periods_changed_after(done)
-    mart.recover()
     rows = operator(source.read(source.periods_around(changed, "day")))
-    mart.rewrite(mart.periods_around(changed, "day"), rows, change)
+    mart.rewrite(mart.first_periods(changed, "day"), rows, change)
 
 
 def _redo_player_months(warehouse: Warehouse, name: str, done: int, change: str) -> None:
@@ -72,17 +74,11 @@ def _redo_player_months(warehouse: Warehouse, name: str, done: int, change: str)
 
 
 def _add_to_lifetimes(warehouse: Warehouse, name: str, done: int, change: str) -> None:
-    new_days = marts.play_days(warehouse["fact_session"].read_after(done))
-    both = new_days.unionByName(warehouse.read(name), allowMissingColumns=True)
-    warehouse[name].replace(marts.player_stats_lifetime(both), change)
-
-
-def _add_to_country_totals(warehouse: Warehouse, name: str, done: int, change: str) -> None:
-    operator, log, players = MARTS[name]
-    added = operator(warehouse[log].read_after(done), warehouse.read(players))
-    *key, amount = added.columns
-    total = sum_money(amount) if amount == "total_revenue" else F.sum(amount)
-    warehouse[name].replace(added.unionByName(warehouse.read(name)).groupBy(*key).agg(total.alias(amount)), change)
+    """Reads and rewrites only the buckets of the players who have played."""
+    mart, key = warehouse[name], ["country", "player_id"]
+    with materialized(marts.play_days(warehouse["fact_session"].read_after(done))) as new_days:
+        both = new_days.unionByName(mart.lookup(new_days.select(*key)), allowMissingColumns=True)
+        mart.upsert(marts.player_stats_lifetime(both), key, change=change)
 
 
 _FOLDS = {
@@ -90,6 +86,4 @@ _FOLDS = {
     "session_close_encounters_daily": _redo_changed_days,
     "player_consecutive_days_monthly": _redo_player_months,
     "player_stats_lifetime": _add_to_lifetimes,
-    "country_monthly_playtime": _add_to_country_totals,
-    "country_weekly_revenue": _add_to_country_totals,
 }

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace.functions.numbers import to_cents
-from playtrace.functions.times import day_of, month_of, parse_time
+from playtrace.functions.times import day_of, month_of
 from playtrace.plans import archive, ingest
+from playtrace.plans.backup import session_of
 from playtrace.schemas import wire_name
 from playtrace.session import scratch_folder, union_all
 from playtrace.sources import documents
 from playtrace.sources.catalog import write_product_catalog
+from playtrace.sources.inspection import ACCEPTED
 from playtrace.sources.logs import Logs
 from playtrace.sources.warehouse import Warehouse
 
@@ -67,14 +69,19 @@ def profile_imported_columns(warehouse: Warehouse) -> DataFrame:
 def write_session_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Exports the live feed as session documents, and describes each document read back."""
     export = documents.write_session_documents(Logs(spark, folder).heartbeats(), scratch_folder(spark, "export").path)
-    return documents.read_session_documents(spark, export).select(
-        F.col("sessionId").alias("session_id"),
-        "session_date",
-        parse_time(F.col("startTime")).alias("start_time"),
-        parse_time(F.col("endTime")).alias("end_time"),
-        F.size("heartbeats").cast("long").alias("heartbeat_count"),
-        F.size(F.array_compact(F.array_distinct("heartbeats.playerId"))).cast("long").alias("player_count"),
+    return documents.describe_export(spark, export)
+
+
+def describe_restored_files(warehouse: Warehouse) -> DataFrame:
+    """For each session that was restored: its file, and the length and digest of the stored text."""
+    files = warehouse["event_session"].files().where(F.col("status") == ACCEPTED)
+    named = files.select(session_of(F.col("file_name")).alias("session_id"), "file_name")
+    texts = warehouse["event_session"].read().select(
+        "session_id",
+        F.octet_length("raw_response").cast("long").alias("byte_count"),
+        F.sha2("raw_response", 256).alias("text_sha256"),
     )
+    return named.join(texts, "session_id")
 
 
 def load_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +101,7 @@ def append_transaction_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The stored purchases after each inbox batch has replaced the rows that share its ids."""
-    warehouse, logs = Warehouse.scratch(spark, "day"), Logs(spark, folder)
+    warehouse, logs = Warehouse.scratch(spark), Logs(spark, folder)
     ingest.correct_transactions(
         warehouse, logs.as_delivered("event_transaction"), logs.as_delivered("transaction_inbox")
     )

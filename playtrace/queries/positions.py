@@ -5,7 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrace.functions.times import day_of
-from playtrace.operators import analysis, battles, capacity, encounters, heartbeats, marts, paths, teammates
+from playtrace.operators import (
+    analysis,
+    battles,
+    capacity,
+    encounters,
+    heartbeats,
+    hotspots,
+    marts,
+    movement,
+    paths,
+    teammates,
+)
 from playtrace.operators.encounters import CLOSE_DISTANCE, COOLDOWN_SECONDS
 from playtrace.session import materialize
 from playtrace.sources.logs import Logs
@@ -126,3 +137,13 @@ def feed_lateness_daily(spark: SparkSession, folder: str) -> DataFrame:
 def peak_concurrency_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's highest number of players in play at once, and when it was reached."""
     return capacity.peak_concurrency_daily(Logs(spark, folder).all_heartbeats())
+
+
+def map_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cube of the grid with its heartbeats, players and those near an opponent, over all position logs."""
+    return hotspots.map_hotspots(Logs(spark, folder).every_position())
+
+
+def player_movement_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How far and how fast each player has moved, over all position logs."""
+    return movement.player_movement_profiles(Logs(spark, folder).every_position())

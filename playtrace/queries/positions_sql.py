@@ -2,6 +2,7 @@
 
 from playtrace.queries.common_sql import (
     ALL_HEARTBEATS,
+    HEARTBEAT_COLUMNS,
     PAIR,
     WINDOW_SECONDS,
     centroids,
@@ -192,3 +193,42 @@ SELECT calendar_date, count(DISTINCT player_id) AS online_players, max(players)
 FROM (SELECT *, count(*) OVER (PARTITION BY instant) AS players FROM online)
 GROUP BY ALL
 """
+
+_EVERY_POINT = f"""(
+    SELECT session_id, player_id, team_id, event_datetime, CAST(COLUMNS('position_(.)') AS DOUBLE) AS '\\1'
+    FROM (FROM {ALL_HEARTBEATS} UNION ALL SELECT {HEARTBEAT_COLUMNS} FROM festival_heartbeats))"""
+
+
+def _length(gap: str) -> str:
+    return f"sqrt({' + '.join(f'({gap}) * ({gap})'.format(axis=axis) for axis in 'xyz')})"
+
+
+MAP_HOTSPOTS = f"""
+WITH points AS MATERIALIZED (SELECT DISTINCT * FROM {_EVERY_POINT} WHERE COLUMNS(*) IS NOT NULL)
+SELECT CAST(least(greatest(floor(COLUMNS('^([xyz])$') / 10), -10), 9) * 10 AS INTEGER) AS 'cell_\\1',
+       count(*) AS heartbeat_count, count(DISTINCT player_id) AS player_count,
+       count(*) FILTER (is_contested) AS contested_count
+FROM (SELECT *, EXISTS (
+          FROM points other
+          WHERE other.session_id = own.session_id AND other.event_datetime = own.event_datetime
+            AND other.player_id != own.player_id AND other.team_id != own.team_id
+            AND {_length("own.{axis} - other.{axis}")} <= 50) AS is_contested
+      FROM points own)
+GROUP BY ALL
+"""
+
+PLAYER_MOVEMENT_PROFILES = f"""
+WITH points AS (
+    SELECT DISTINCT ON (session_id, player_id, event_datetime) * FROM {_EVERY_POINT}
+    WHERE COLUMNS(* EXCLUDE (team_id)) IS NOT NULL ORDER BY x, y, z),
+steps AS (
+    SELECT *, (epoch_us(event_datetime) - epoch_us(lag(event_datetime) OVER path)) / 1e6 AS seconds,
+           {_length("{axis} - lag({axis}) OVER path")} AS distance
+    FROM points WINDOW path AS (PARTITION BY session_id, player_id ORDER BY event_datetime))
+SELECT player_id, count(DISTINCT session_id) AS session_count, count(*) FILTER (seconds <= 180) AS step_count,
+       coalesce(sum(distance) FILTER (seconds <= 180), 0) AS total_distance,
+       coalesce(sum(seconds) FILTER (seconds <= 180), 0) AS total_seconds,
+       total_distance / nullif(total_seconds, 0) AS mean_speed,
+       max(distance / seconds) FILTER (seconds <= 180) AS top_speed
+FROM steps GROUP BY player_id
+"""

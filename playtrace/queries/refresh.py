@@ -7,9 +7,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrace.functions.numbers import to_cents
 from playtrace.functions.times import day_of, time_literal
 from playtrace.operators.encounters import TEAM_PAIR
 from playtrace.operators.heartbeats import TEAM_TICK
+from playtrace.operators.shares import COUNTRY_MARTS
 from playtrace.plans import high_water, refresh
 from playtrace.plans.ingest import load_sources, receive_rows
 from playtrace.plans.scheduled import run_scheduled
@@ -81,6 +83,22 @@ def scheduled_warehouse_run(
     return union_all(map(run, (1, 2, 3)))
 
 
+def country_totals_after(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Each row of both country marts, in seconds or cents, and how many players behind it the changes brought there."""
+    arrived = changes.where("change != 'removed'").select("player_id", F.col("new_country").alias("country"))
+
+    def totals(name: str) -> DataFrame:
+        mart = warehouse.read(name).toDF("country", "period_start", "total")
+        if name == "country_weekly_revenue":
+            mart = mart.withColumn("total", to_cents("total"))
+        shares = warehouse[COUNTRY_MARTS[name].shares].lookup(arrived.select("player_id"))
+        key = ["country", "period_start"]
+        changed = shares.join(arrived, "player_id").groupBy(*key).agg(F.count("*").alias("changed_players"))
+        return _side_by_side(mart, changed, key).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map(totals, COUNTRY_MARTS)).fillna({"changed_players": 0})
+
+
 def refresh_heartbeats(spark: SparkSession, folder: str, cut: datetime = SECOND_DELIVERY) -> DataFrame:
     """Heartbeats per session and player after one delivery, and after a second one offered twice."""
     warehouse, key = Warehouse.scratch(spark), ["session_id", "player_id"]

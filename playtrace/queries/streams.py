@@ -1,11 +1,13 @@
 """The streaming jobs, each drained into a scratch warehouse and read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtrace import schemas
+from playtrace.session import union_all
 from playtrace.sources.logs import Logs
 from playtrace.sources.warehouse import Warehouse
-from playtrace.streaming import documents, marts, positions
+from playtrace.streaming import documents, marts, positions, stays
 
 
 def stream_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +31,32 @@ def stream_encounters(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     feed = Logs(spark, folder).stream("player_heartbeats")
     positions.stream_encounters(warehouse, feed).awaitTermination()
-    return warehouse.read("live_encounters")
+    return positions.current_encounters(warehouse)
+
+
+def stream_settled_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """The centroids of both live feeds: those that were ``settled`` and written once, and those still open."""
+    warehouse = Warehouse.scratch(spark)
+    positions.stream_settled_centroids(warehouse, Logs(spark, folder).live_stream()).awaitTermination()
+    parts = {True: warehouse.read("settled_centroids"), False: positions.open_centroids(warehouse)}
+    return union_all(
+        rows.select(*schemas.CENTROIDS.names, "heartbeat_count", F.lit(settled).alias("settled"))
+        for settled, rows in parts.items()
+    )
+
+
+def stream_festival_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """``stream_encounters`` for the festival feed, with its crowds and its clocks that run years ahead."""
+    warehouse = Warehouse.scratch(spark)
+    positions.stream_encounters(warehouse, Logs(spark, folder).stream("festival_heartbeats")).awaitTermination()
+    return positions.current_encounters(warehouse)
+
+
+def stream_player_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stay of a player in a session on both live feeds, unfinished ones included."""
+    warehouse = Warehouse.scratch(spark)
+    stays.stream_player_stays(warehouse, Logs(spark, folder).live_stream()).awaitTermination()
+    return stays.current_stays(warehouse)
 
 
 def stream_player_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,6 +104,10 @@ DOCUMENT = columns(
     sessionId=TEXT, startTime=TEXT, endTime=TEXT, heartbeats=ArrayType(DOCUMENT_HEARTBEAT)
 )
 
+# Files in a folder, and what became of those that a table was offered.
+FILE_LISTING = columns(file_path=TEXT, file_name=TEXT, size=LONG, modified=TIME)
+FILE_LEDGER = columns(FILE_LISTING, status=TEXT, column_name=TEXT, reason=TEXT, checked_at=TIME)
+
 # Staging.
 CENTROIDS = columns(
     session_id=TEXT,
@@ -113,6 +117,14 @@ CENTROIDS = columns(
     centroid_y=FLOAT,
     centroid_z=FLOAT,
 )
+CENTROID_SUMS = columns(
+    heartbeat_count=LONG, sum_x=DOUBLE, sum_y=DOUBLE, sum_z=DOUBLE, count_x=LONG, count_y=LONG, count_z=LONG
+)
+SUMMED_CENTROIDS = StructType([*CENTROIDS, *CENTROID_SUMS])
+STAYS = columns(
+    session_id=TEXT, player_id=TEXT, first_tick=TIME, last_tick=TIME, heartbeat_count=LONG, event_length_seconds=LONG
+)
+PLAYER_CHANGES = columns(snapshot=LONG, player_id=TEXT, change=TEXT, old_country=TEXT, new_country=TEXT)
 _TEAM_PAIR = columns(session_id=TEXT, team_1_id=TEXT, team_2_id=TEXT)
 ENCOUNTERS = columns(_TEAM_PAIR, encounter_start=TIME, encounter_end=TIME)
 
@@ -163,6 +175,11 @@ def on_the_wire(schema: StructType) -> StructType:
     return columns(**{wire_name(field.name): field.dataType for field in schema})
 
 
+def spelling_of(declared: StructType, found: StructType) -> StructType:
+    """A declared schema under our column names or the game servers', whichever fits better."""
+    return max(declared, on_the_wire(declared), key=lambda schema: len(set(schema.names).intersection(found.names)))
+
+
 class SchemaDriftError(ValueError):
     """A table's columns differ from its declaration."""
 

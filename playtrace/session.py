@@ -22,10 +22,6 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Few bytes can still mean many files to write, so small shuffles keep all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # The revenue stream remembers every purchase id, which is more than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -110,15 +106,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+def run_together[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Runs independent jobs side by side, so that one's last tasks do not idle the cluster.
 
     All of them run to their end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+    return [job.result() for job in running]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,82 +1,39 @@
 """Telling which files of a folder a table has not taken in yet.
 
-The files of a delivery are listed on a receipt, and the write that stores their rows is named after
-that receipt. So files count as taken in exactly when their rows do, whatever the rows' stamps say.
+A table keeps a ledger of the files that it was offered, and each write stores its entries together
+with its rows. So files count as taken in exactly when their rows do, whatever the rows' stamps say.
+The ledger and the listing are both DataFrames, and what is new is an anti join of the two.
 """
 
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-from hashlib import sha256
-from urllib.parse import unquote, urlsplit
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playtrace.sources.tables import StoredTable
+from playtrace.functions.times import load_time
+from playtrace.schemas import FILE_LEDGER
 
-_RECEIPT = "files-"
+# A file that differs in any of these is another delivery.
+STAMP = ["file_path", "size", "modified"]
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Files by URI, each with its size and modification time; ``changed`` ones were taken in before."""
+def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The listed files that the ledger does not have, or that have changed since."""
+    return listing.join(ledger, STAMP, "left_anti")
 
-    stamps: dict[str, str]
-    changed: tuple[str, ...] = ()
 
-    def paths(self) -> list[str]:
-        """The files that are not empty, as Spark's readers take them."""
-        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri, stamp in self.stamps.items() if stamp]
+def has_same_files(listing: DataFrame, ledger: DataFrame) -> bool:
+    """Whether no file was added, changed or taken away."""
+    return listing.select(STAMP).union(ledger.select(STAMP)).groupBy(STAMP).count().where("count = 1").isEmpty()
 
-    def empty_files(self) -> list[str]:
-        """Spark's readers pass over these without a word."""
-        return [uri for uri, stamp in self.stamps.items() if not stamp]
 
-    def receipt(self, table: StoredTable) -> str:
-        """Files the receipt with a table, and returns the name to give to the write."""
-        lines = "".join(f"{uri} {stamp}\n" for uri, stamp in sorted(self.stamps.items()))
-        name = _RECEIPT + sha256(lines.encode()).hexdigest()[:32]
-        receipt = table.folder / f"_receipts/{name}"
-        if not receipt.exists():
-            receipt.write_text(lines)
-        return name
+def ledger_entries(files: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Listed files that have a ``status``, and perhaps a ``column_name`` and ``reason``, as rows of a ledger."""
+    unset = {field.name: F.lit(None).cast(field.dataType) for field in FILE_LEDGER if field.name not in files.columns}
+    return files.withColumns(unset | {"checked_at": load_time(now)}).select(*FILE_LEDGER.names)
 
 
-def all_files(spark: SparkSession, folder: str) -> Delivery:
-    """Every file under a folder, but for hidden ones. None of them is opened."""
-    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    uris = {urlsplit(uri).path: uri for uri in listing.inputFiles()}
-    for path, uri in uris.items():
-        if ":" in unquote(path).rpartition("/")[2]:
-            raise ValueError(f"{unquote(uri)} has a colon in its name, which Hadoop cannot open; rename the file")
-    stamps = dict.fromkeys(uris.values(), "")
-    found = listing.selectExpr("_metadata.file_path", "concat(length, '@', unix_millis(modificationTime))")
-    for uri, stamp in found.where("length > 0").collect():
-        stamps[uris[urlsplit(uri).path]] = stamp
-    return Delivery(stamps)
-
-
-def new_files(table: StoredTable, folder: str) -> Delivery:
-    """The files under a folder that are on no receipt of the table, or have changed since."""
-    stamps, known = dict(all_files(table.spark, folder).stamps), set()
-    for uri, stamp in _taken_in(table):
-        if stamps.get(uri) == stamp:
-            del stamps[uri]
-        elif stamp and uri in stamps:
-            known.add(uri)
-    return Delivery(stamps, tuple(sorted(known.intersection(stamps))))
-
-
-def new_log_files(table: StoredTable, folder: str) -> Delivery:
-    """``new_files`` of a log. A changed file is an error, since its old rows would be stored twice."""
-    delivery = new_files(table, folder)
-    if delivery.changed:
-        raise ValueError(f"{delivery.changed[0]} has changed since it was taken in; deliver new rows in new files")
-    return delivery
-
-
-def _taken_in(table: StoredTable) -> Iterator[list[str]]:
-    receipts = [f"{table.folder.path}/_receipts/{name}" for name in table.changes() if name.startswith(_RECEIPT)]
-    if receipts:
-        for (line,) in table.spark.read.text(receipts).toLocalIterator():
-            yield line.split(" ")
+def latest_entries(ledger: DataFrame) -> DataFrame:
+    """Each file's last entry: where it stands now."""
+    latest = F.max_by(F.struct(*ledger.columns), F.struct("checked_at", "modified"))
+    return ledger.groupBy("file_path").agg(latest.alias("entry")).select("entry.*")

@@ -1,65 +1,176 @@
-"""Session documents as files: the landing folder that servers fill, and JSON exports."""
+"""Session documents as JSON exports, which are written and read back without holding a whole document.
+
+An export is JSON Lines by date, because a file per session would be millions of files a year. A tab
+follows every heartbeat. Any JSON reader takes that for white space, and since no JSON string holds a
+bare tab, the reader here can cut a file there and spread even one document over many tasks.
+"""
+
+from collections.abc import Iterator
+from itertools import chain
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrace import schemas
 from playtrace.functions.geometry import POSITION
-from playtrace.functions.times import day_of, format_time
-from playtrace.sources.deliveries import Delivery
-from playtrace.sources.files import export_folder
+from playtrace.functions.times import day_of, format_time, parse_time, time_slice
+from playtrace.session import materialized
+from playtrace.sources.files import Location, ScratchFolder, export_folder
+from playtrace.sources.folders import for_each_file, list_files, move_file, read_blocks, read_texts, write_file
+
+FRAGMENT_ROWS = 1_000_000
 
+_DOCUMENT = ["session_date", "session_id"]
+_SLICE_SECONDS = 60
+_SEPARATOR, _CLOSING = "\t", "]}\n"
 
-def read_document_files(spark: SparkSession, files: Delivery, *, json_lines: bool = False) -> DataFrame:
-    """The ``file_path`` and verbatim ``raw_response`` of each document in the files.
+
+def read_document_files(files: DataFrame, *, json_lines: bool = False) -> DataFrame:
+    """The ``file_path`` and verbatim ``raw_response`` of each document in the listed files.
 
     Each file is one document, or with ``json_lines`` each line that is not blank. An empty file
     stands for a failed upload and gives an empty text.
     """
-    empty = spark.createDataFrame(pa.table({"file_path": pa.array(files.empty_files(), pa.string())}))
-    documents = empty.withColumn("raw_response", F.lit(""))
-    if not files.paths():
-        return documents
-    texts = spark.read.text(files.paths(), wholetext=not json_lines).select("_metadata.file_path", "value")
-    return documents.union(texts.where(F.trim("value") != "") if json_lines else texts)
+    texts = read_texts(files.where("size > 0").select("file_path"), by_line=json_lines)
+    return texts.union(files.where("size = 0").select("file_path", F.lit(""))).toDF("file_path", "raw_response")
 
 
-def write_session_documents(heartbeats: DataFrame, folder: str) -> str:
+def write_session_documents(heartbeats: DataFrame, folder: str, fragment_rows: int = FRAGMENT_ROWS) -> str:
     """Exports one document per session and day to ``<folder>/session_documents``, over any earlier export.
 
-    Rows without a session or a time belong to no document. The documents are JSON Lines by date,
-    because a file per session would be millions of files a year. Each is written one heartbeat at a
-    time and never held in memory, so a session-day can have any size. Returns the export's path.
+    Rows without a session or a time belong to no document. One of over ``fragment_rows`` heartbeats
+    is cut at whole minutes into fragments of about that size, which are sorted and written side by
+    side and then joined, block by block, into a file of its own. A file is given its name ending in
+    ``.json`` only once it is complete. Returns the export's path.
     """
-    path = export_folder(heartbeats.sparkSession, folder, "session_documents", "session_date=")
-    key, time = ["session_date", "session_id"], F.col("event_datetime")
-    in_order = Window.partitionBy(*key).orderBy(time, "player_id", "team_id", *POSITION)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = (
-        heartbeats.dropna(subset=["session_id", "event_datetime"])
-        .withColumn("session_date", day_of("event_datetime"))
-        .withColumns(
-            {"place": F.row_number().over(in_order), "size": F.count("*").over(whole), "end": F.max(time).over(whole)}
+    spark = heartbeats.sparkSession
+    path = export_folder(spark, folder, "session_documents", ("session_date=", "draft="))
+    export = Location(spark, path).created().resolved()
+    rows = heartbeats.dropna(subset=["session_id", "event_datetime"]).withColumns(
+        {"session_date": day_of("event_datetime"), "slice": time_slice(F.col("event_datetime"), _SLICE_SECONDS)}
+    )
+    # The drafts are the one partition of the write that replaces the earlier export.
+    drafts = ScratchFolder(export, "draft=files")
+    with materialized(_cuts(rows, fragment_rows)) as cuts:
+        pieces = _pieces(rows.join(cuts, [*_DOCUMENT, "slice"], "left"), drafts.name.partition("=")[2])
+        writer = pieces.write.mode("overwrite").partitionBy(*pieces.columns[1:])
+        writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path, lineSep=_SEPARATOR)
+    _publish(drafts.created(), export)
+    drafts.remove()
+    return path
+
+
+def read_session_documents(spark: SparkSession, path: str) -> DataFrame:
+    """An export as a row per document, with its ``session_date``. Each document must fit into a task."""
+    schema = schemas.columns(schemas.DOCUMENT, session_date=schemas.DATE)
+    return spark.read.schema(schema).json(path, mode="FAILFAST")
+
+
+def read_document_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """An export under the declared document schema, as a row per heartbeat, for documents of any size.
+
+    A row has its ``session_date`` and an array of that one heartbeat. The envelope's fields are
+    filled in a document's first row, and its last row ``is_last``.
+    """
+    schema = schemas.columns(value=schemas.TEXT, session_date=schemas.DATE)
+    piece = F.col("value")
+    is_first, is_last = piece.startswith('{"sessionId"'), piece.endswith(_CLOSING)
+    head = F.when(is_first, "").otherwise('{"heartbeats":[')
+    body = F.when(is_last, piece).otherwise(F.regexp_replace(piece, r",\z", "]}"))
+    parsed = F.from_json(F.concat(head, body), schemas.DOCUMENT, {"mode": "FAILFAST"})
+    pieces = spark.read.schema(schema).text(path, lineSep=_SEPARATOR)
+    return pieces.select(F.inline(F.array(parsed)), "session_date", is_last.alias("is_last"))
+
+
+def describe_export(spark: SparkSession, path: str) -> DataFrame:
+    """Each exported document's envelope, heartbeats and players. A document that is not whole is an error."""
+    pieces = read_document_pieces(spark, path).withColumn("heartbeat", F.col("heartbeats")[0])
+    documents = pieces.groupBy(F.col("heartbeat.sessionId").alias("session_id"), "session_date").agg(
+        parse_time(F.min("startTime")).alias("start_time"),
+        parse_time(F.min("endTime")).alias("end_time"),
+        F.count("*").alias("heartbeat_count"),
+        F.count_distinct("heartbeat.playerId").alias("player_count"),
+        ((F.count("sessionId") == 1) & (F.count_if("is_last") == 1)).alias("is_whole"),
+    )
+    complaint = F.concat_ws(" ", F.lit("this document is not whole:"), "session_id", "session_date")
+    return documents.where(F.assert_true("is_whole", complaint).isNull()).drop("is_whole")
+
+
+def _cuts(rows: DataFrame, fragment_rows: int) -> DataFrame:
+    """For each ``slice`` of a large document: its ``fragment``, and the document's ``start`` and ``end``."""
+    whole, size = Window.partitionBy(*_DOCUMENT), F.col("size")
+    slices = rows.groupBy(*_DOCUMENT, "slice").agg(
+        F.count("*").alias("size"), F.min("event_datetime").alias("start"), F.max("event_datetime").alias("end")
+    )
+    return (
+        slices.withColumns(
+            {
+                "fragment": F.floor((F.sum(size).over(whole.orderBy("slice")) - size) / fragment_rows),
+                "size": F.sum(size).over(whole),
+                "start": F.min("start").over(whole),
+                "end": F.max("end").over(whole),
+            }
         )
+        .where(size > fragment_rows)
+        .drop("size")
     )
 
+
+def _pieces(rows: DataFrame, draft: str) -> DataFrame:
+    """Each heartbeat's text, with the envelope around a document's first and last, and then its folders."""
+    time = F.col("event_datetime")
+    in_order = Window.partitionBy(*_DOCUMENT, "fragment").orderBy(time, "player_id", "team_id", *POSITION)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = rows.withColumns(
+        {
+            "place": F.row_number().over(in_order),
+            "size": F.count("*").over(whole),
+            "start": F.coalesce("start", F.min(time).over(whole)),
+            "end": F.coalesce("end", F.max(time).over(whole)),
+        }
+    )
     envelope = _json(sessionId=F.col("session_id"), startTime=format_time(time), endTime=format_time(F.col("end")))
-    opening = F.when(F.col("place") == 1, F.regexp_replace(envelope, r"\}\z", ',"heartbeats":[')).otherwise("")
+    is_first = (F.col("place") == 1) & (time == F.col("start"))
+    is_last = (F.col("place") == F.col("size")) & (time == F.col("end"))
     values = format_time(time), *map(F.col, ["player_id", "session_id", "team_id", *POSITION])
-    element = _json(**dict(zip(schemas.DOCUMENT_HEARTBEAT.names, values)))
-    closing = F.when(F.col("place") == F.col("size"), "]}\n").otherwise(",")
-    parts = numbered.sortWithinPartitions(*key, "place").select(F.concat(opening, element, closing), "session_date")
+    text = F.concat(
+        F.when(is_first, F.regexp_replace(envelope, r"\}\z", ',"heartbeats":[')).otherwise(""),
+        _json(**dict(zip(schemas.DOCUMENT_HEARTBEAT.names, values))),
+        F.when(is_last, _CLOSING).otherwise(","),
+    )
+    folders = {
+        # The optimizer drops a constant from a sort, and the writer would then sort again by its folders alone.
+        "draft": F.when(F.col("place") > 0, draft),
+        "session_date": F.col("session_date"),
+        "document": F.nvl2("fragment", F.sha2("session_id", 256), F.lit("small")),
+        "fragment": F.zeroifnull("fragment"),
+    }
+    return numbered.withColumns(folders).sortWithinPartitions(*folders, "session_id", "place").select(text, *folders)
 
-    writer = parts.write.mode("overwrite").partitionBy("session_date")
-    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path, lineSep=" ")
-    return path
 
+def _publish(drafts: Location, export: Location) -> None:
+    """Moves the files of small documents into place, and joins the fragments of each large one."""
 
-def read_session_documents(spark: SparkSession, path: str) -> DataFrame:
-    """An export under the declared document schema, with each document's ``session_date``."""
-    schema = schemas.columns(schemas.DOCUMENT, session_date=schemas.DATE)
-    return spark.read.schema(schema).json(path, mode="FAILFAST")
+    def folder(name: str) -> Column:
+        return F.regexp_extract("file_path", f".*/{name}=([^/]*)/", 1)
+
+    def publish(file: dict) -> Iterator[dict]:
+        if len(file["fragments"]) > 1:
+            write_file(file["file_path"], chain.from_iterable(map(read_blocks, file["fragments"])))
+        else:
+            move_file(*file["fragments"], file["file_path"])
+        yield file
+
+    stem = F.nvl(F.nullif(folder("document"), F.lit("small")), F.regexp_extract("file_name", "part-([^.]*)", 1))
+    target = F.format_string("%s/session_date=%s/part-%s.json", F.lit(export.path), folder("session_date"), stem)
+    fragment = F.struct(folder("fragment").cast("long"), "file_path")
+    files = (
+        list_files(drafts.spark, drafts.path)
+        .select(target.alias("file_path"), fragment.alias("fragment"))
+        .groupBy("file_path")
+        .agg(F.sort_array(F.collect_list("fragment"))["file_path"].alias("fragments"))
+    )
+    for_each_file(files, publish, schemas.columns(file_path=schemas.TEXT)).count()
 
 
 def _json(**fields: Column) -> Column:

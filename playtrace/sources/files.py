@@ -30,17 +30,38 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop)
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted last parts of the paths under this folder that match, without hidden ones."""
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._hadoop)
+
+    def resolved(self) -> "Location":
+        """This path in full on the storage that really holds it, past any default or mount table."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return Location(self.spark, self._files.resolvePath(self._hadoop).toString())
+
+    def paths(self, pattern: str = "*") -> list[str]:
+        """The paths under this folder that match."""
         found = self._files.globStatus((self / pattern)._hadoop)
         if not found:
             return []
         # Joined in the JVM, since fetching the entries one by one would take several calls each.
         paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in joined.split("\n"))
+        return self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted last parts of the paths under this folder that match, without hidden ones."""
+        names = (path.rpartition("/")[2] for path in self.paths(pattern))
         return sorted(name for name in names if not name.startswith("."))
 
+    def depth(self, hidden: tuple[str, ...]) -> int:
+        """The number of sub-folders on the way to the first file. No folder is read to its end."""
+        entries = self._files.listStatusIterator(self._hadoop)
+        while entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(hidden):
+                return 1 + Location(self.spark, entry.getPath().toString()).depth(hidden) if entry.isDirectory() else 0
+        return 0
+
     def created(self) -> "Location":
         """This folder, made if it is missing."""
         if not self.exists():
@@ -74,11 +95,11 @@ class Location:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
 
-def export_folder(spark: SparkSession, parent: str, name: str, part_prefix: str) -> str:
+def export_folder(spark: SparkSession, parent: str, name: str, part_prefix: str | tuple[str, ...]) -> str:
     """The path ``<parent>/<name>``, provided that an export may be written over what it holds."""
     folder = Location(spark, parent) / name
     for entry in folder.names():
-        if not entry.startswith((part_prefix, "_SUCCESS", "_temporary")):
+        if not entry.startswith(part_prefix) and not entry.startswith(("_SUCCESS", "_temporary")):
             raise FileExistsError(f"{folder.path} holds {entry}, which is no part of an earlier export")
     return folder.path
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,8 @@ from playtrace import schemas
 from playtrace.functions.times import day_of, parse_date, parse_time, time_literal
 from playtrace.operators.heartbeats import flatten_heartbeats
 from playtrace.sources.files import Location
+from playtrace.sources.folders import is_reachable, list_files
+from playtrace.sources.inspection import UNREADABLE, UnreadableFileError, inspect_files
 
 LOG_SCHEMAS = {
     "dim_countries": schemas.COUNTRIES,
@@ -20,6 +22,7 @@ LOG_SCHEMAS = {
     "event_signons": schemas.SIGNON_LOG,
     "event_transaction": schemas.TRANSACTION_LOG,
     "fact_session": schemas.FACT_LOG,
+    "festival_heartbeats": schemas.HEARTBEAT_FEED,
     "player_heartbeats": schemas.HEARTBEAT_FEED,
     "transaction_inbox": schemas.TRANSACTION_INBOX,
 }
@@ -28,8 +31,10 @@ LOG_SCHEMAS = {
 ARRIVAL_COLUMNS = {
     "event_session": "created_at",
     "fact_session": "loaded_at",
+    "festival_heartbeats": "received_at",
     "player_heartbeats": "received_at",
 }
+LIVE_FEEDS = ("player_heartbeats", "festival_heartbeats")
 
 # A file stream ignores files that are this much older than its newest; by default a week.
 _OLDEST_FILE = "36500d"
@@ -44,22 +49,15 @@ def with_parsed_times(rows: DataFrame) -> DataFrame:
     )
 
 
-def spelling_of(name: str, found: StructType) -> StructType:
-    """A log's declared schema under our column names or the game servers', whichever fits better."""
-    spellings = LOG_SCHEMAS[name], schemas.on_the_wire(LOG_SCHEMAS[name])
-    return max(spellings, key=lambda schema: len(set(schema.names).intersection(found.names)))
-
+def both_spellings(name: str) -> StructType:
+    """The schema that reads a log's files whether they have our column names or the game servers'."""
+    declared = LOG_SCHEMAS[name]
+    return schemas.columns(declared, **{field.name: field.dataType for field in schemas.on_the_wire(declared)})
 
-def read_log_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
-    """Parquet files of a log, with times parsed. Columns are matched by name, in either spelling.
 
-    Raises ``SchemaDriftError`` if any file has an unknown or retyped column, or all lack one.
-    """
-    declared = LOG_SCHEMAS[name]
-    found = spark.read.parquet(*paths, mergeSchema=True).schema
-    spelling = spelling_of(name, found)
-    schemas.require_schema(name, found, spelling, any_zone=True)
-    return with_parsed_times(spark.read.schema(spelling).parquet(*paths).toDF(*declared.names))
+def in_own_spelling(name: str) -> list[Column]:
+    """A log's declared columns, from rows that were read under ``both_spellings``."""
+    return [F.coalesce(column, schemas.wire_name(column)).alias(column) for column in LOG_SCHEMAS[name].names]
 
 
 class Logs:
@@ -82,8 +80,18 @@ class Logs:
         return self.spark.read.parquet(self.path(name))
 
     def as_delivered(self, name: str) -> DataFrame:
-        """A log under its declared schema, with times still as text. A missing column is an error."""
-        rows = self.spark.read.schema(self._spelling(name)).parquet(self.path(name)).toDF(*LOG_SCHEMAS[name].names)
+        """A log under its declared schema, with times still as text.
+
+        Each file may have our column names or the game servers'. One that lacks a column or cannot
+        be read is an error.
+        """
+        declared, on_wire = LOG_SCHEMAS[name], self._checked_spellings(name)
+        if len(on_wire) > 1:
+            rows = self.spark.read.schema(both_spellings(name)).parquet(self.path(name)).select(*in_own_spelling(name))
+        else:
+            # Only filters on plain columns reach the files.
+            spelling = schemas.on_the_wire(declared) if any(on_wire) else declared
+            rows = self.spark.read.schema(spelling).parquet(self.path(name)).toDF(*declared.names)
         if self.arrived_before is None or name not in ARRIVAL_COLUMNS:
             return rows
         return rows.where(F.col(ARRIVAL_COLUMNS[name]) < time_literal(self.arrived_before))
@@ -104,14 +112,11 @@ class Logs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A log as a stream of its files, oldest first, with its times parsed."""
-        declared, path = LOG_SCHEMAS[name], self.path(name)
-        has_files = Location(self.spark, path).exists() and self.spark.read.schema(declared).parquet(path).inputFiles()
-        schema = self._spelling(name) if has_files else declared
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", _OLDEST_FILE)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a single file only when it is named by a pattern.
-        return with_parsed_times(reader.parquet(f"{self.folder}/{{{name}.parquet}}").toDF(*declared.names))
+        return self._stream([name], files_per_batch)
+
+    def live_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Both live position feeds as one stream, oldest file first."""
+        return self._stream(LIVE_FEEDS, files_per_batch)
 
     def purchase_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The stored purchases, with a null ``batch_date``, and the inbox as one stream."""
@@ -119,12 +124,39 @@ class Logs:
         inbox = self.stream("transaction_inbox", files_per_batch)
         return stored.unionByName(inbox, allowMissingColumns=True)
 
-    def _spelling(self, name: str) -> StructType:
-        found = self.as_found(name).schema
-        spelling = spelling_of(name, found)
-        if missing := [column for column in spelling.names if column not in found.names]:
-            raise schemas.SchemaDriftError(f"{self.path(name)} lacks {', '.join(missing)}")
-        return spelling
+    def _stream(self, names: Sequence[str], files_per_batch: int | None) -> DataFrame:
+        for name in names:
+            if Location(self.spark, self.path(name)).exists():
+                self._checked_spellings(name)
+        reader = self.spark.readStream.schema(both_spellings(names[0])).option("maxFileAge", _OLDEST_FILE)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A file stream takes a single file only when it is named by a pattern.
+        rows = reader.parquet(f"{self.folder}/{{{','.join(names)}}}.parquet")
+        return with_parsed_times(rows.select(*in_own_spelling(names[0])))
+
+    def _checked_spellings(self, name: str) -> set[bool]:
+        """Whether the log's files have the game servers' names: yes, no or both."""
+        declared, log = LOG_SCHEMAS[name], Location(self.spark, self.path(name))
+        if not (log.is_folder() and is_reachable(log)):
+            found = self.spark.read.parquet(log.path, mergeSchema=True).schema
+            lacks = [column for column in schemas.spelling_of(declared, found).names if column not in found.names]
+            spellings = {False: declared, True: schemas.on_the_wire(declared)}
+            on_wire = [flag for flag, spelling in spellings.items() if set(spelling.names) <= set(found.names)]
+            unreadable, narrow = None, (log.path, lacks) if lacks else None
+        else:
+            # A column may also be in the name of a file's folder.
+            lacks = F.filter("lacks", lambda column: ~F.contains("file_path", F.format_string("/%s=", column)))
+            unreadable, narrow, on_wire = inspect_files(list_files(self.spark, log.path), declared).agg(
+                F.min(F.when(F.col("status") == UNREADABLE, F.concat_ws(": ", "file_path", "reason"))),
+                F.min(F.when(F.size(lacks) > 0, F.struct("file_path", lacks))),
+                F.collect_set("on_wire"),
+            ).first()
+        if unreadable:
+            raise UnreadableFileError(unreadable)
+        if narrow:
+            raise schemas.SchemaDriftError(f"{narrow[0]} lacks {', '.join(narrow[1])}")
+        return set(on_wire)
 
     def documents(self) -> DataFrame:
         return self.read("event_session")
@@ -136,6 +168,10 @@ class Logs:
         """A server either streams its heartbeats or uploads them, so both logs are needed."""
         return self.heartbeats().drop("received_at").unionByName(flatten_heartbeats(self.documents()))
 
+    def every_position(self) -> DataFrame:
+        """``all_heartbeats``, and those of the festival servers."""
+        return self.all_heartbeats().unionByName(self.read("festival_heartbeats").drop("received_at"))
+
     def facts(self) -> DataFrame:
         return self.read("fact_session")
 

@@ -5,17 +5,21 @@ let a restarted job see what is done:
 
 * A table has two folders, ``copy-0`` and ``copy-1``, and the name of a ``_version`` file says which
   is current. A replacement is written over the other one and published by renaming that file.
-* Each finished write, a *change*, leaves a numbered marker with its name in ``_applied``.
+* Each finished write, a *change*, leaves a numbered marker with its name in ``_applied``. What it
+  wrote, and the ledger entries of the files that it took in, count only once that marker exists.
 
 A table takes one writer at a time.
 """
 
 import json
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +28,7 @@ from pyspark.sql.types import StructType
 from playtrace import schemas
 from playtrace.functions.times import time_literal
 from playtrace.operators.keys import KeyAudit, audit_key, with_keys, without_keys
-from playtrace.session import empty_frame
+from playtrace.session import empty_frame, materialized
 from playtrace.sources.files import Location, ScratchFolder
 
 # A partition is named by its digits of YYYYMMDDHH. Rows without a time lie in partition 0.
@@ -32,7 +36,6 @@ PERIOD_DIGITS = {"month": 6, "day": 8, "hour": 10}
 UNDATED = 0
 
 FULL_LOAD = "full"
-_PENDING = "_pending.json"
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,8 @@ class TableSpec:
     """The declaration of a stored table.
 
     With ``arrives_in_order``, rows come grouped by partition already and are written without a shuffle.
+    With a ``bucket_key``, each period of a table whose rows can change is divided further by the hash
+    of those columns, so that finding or replacing one key touches one bucket.
     """
 
     layer: str
@@ -49,6 +54,7 @@ class TableSpec:
     primary_key: str | None = None
     append_only: bool = False
     arrives_in_order: bool = False
+    bucket_key: tuple[str, ...] = ()
 
 
 class KeyViolationError(ValueError):
@@ -70,20 +76,25 @@ def _folders(partition: str, values: Iterable[int] | None) -> str:
 
 
 class StoredTable(ABC):
-    """What both kinds of table share: a declared schema, time partitions and a list of changes."""
+    """What both kinds of table share: a declared schema, time partitions, a list of changes and a ledger."""
 
-    _PERIOD_FOLDERS = "period=*"
+    _FOLDER_LEVELS: tuple[str, ...]
 
-    def __init__(self, spec: TableSpec, folder: Location, period: str):
+    def __init__(self, spec: TableSpec, folder: Location, period: str, buckets: int = 1):
         self.spec = spec
         self.folder = folder
         self.spark = folder.spark
         self._digits = PERIOD_DIGITS[period]
+        self._buckets = buckets
 
     @property
     def location(self) -> Location:
         """The folder of the current copy."""
-        return self._copy(self._version())
+        return self._copy(self.version())
+
+    def version(self) -> int:
+        """How many times the table was replaced."""
+        return max((int(name.partition("-")[2]) for name in self.folder.names("_version-*")), default=0)
 
     def changes(self) -> list[str]:
         """The names of the last replacement and of the finished writes since, oldest first."""
@@ -91,7 +102,10 @@ class StoredTable(ABC):
 
     def position(self) -> str:
         """A name for the table's present state, which ends in its number of changes."""
-        return f"{self.spec.name}.{self._version()}.{len(self.changes())}"
+        return f"{self.spec.name}.{self.version()}.{len(self.changes())}"
+
+    def position_if_replaced(self) -> str:
+        return f"{self.spec.name}.{self.version() + 1}.1"
 
     def changes_followed(self, position: str) -> int | None:
         """How many changes of the source at that ``position`` this table was last written from.
@@ -116,6 +130,14 @@ class StoredTable(ABC):
         """The rows of the given partitions, or of all; a missing table has none."""
         return self._scan(periods).select(*self._declared_columns())
 
+    def files(self) -> DataFrame:
+        """The ledger of the files that were offered since the last replacement, which includes its own."""
+        current = self.location
+        finished = set((current / "_files").names()).intersection((current / "_applied").names())
+        if not finished:
+            return empty_frame(self.spark, schemas.FILE_LEDGER)
+        return self.spark.read.schema(schemas.FILE_LEDGER).parquet(f"{current.path}/_files/{{{','.join(finished)}}}")
+
     def view(self) -> DataFrame:
         """All rows, for callers that select by a filter and not by partition numbers.
 
@@ -140,40 +162,95 @@ class StoredTable(ABC):
         """The latest stored time."""
         return self.read_newest().agg(F.max(self.spec.partition_time)).first()[0]
 
+    @abstractmethod
     def periods(self) -> list[int]:
         """The stored partitions."""
-        return self._periods_in(self.location)
 
     def period_of(self, moment: date | datetime) -> int:
         """The partition that holds a date or time."""
         return int(f"{moment.year:04}{moment:%m%d%H}"[: self._digits])
 
+    def period(self, column: str | None = None) -> Column:
+        """The partition of each row, by the partition time or another column."""
+        if self.spec.partition_time is None:
+            return F.lit(UNDATED).alias("period")
+        time = F.col(column or self.spec.partition_time).cast("timestamp_ntz")
+        day = F.year(time).cast("long") * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
+        period = F.floor((day * 100 + F.hour(time)) / 10 ** (PERIOD_DIGITS["hour"] - self._digits))
+        return F.coalesce(period, F.lit(UNDATED)).alias("period")
+
     def periods_of(self, rows: DataFrame, column: str | None = None) -> list[int]:
         """The partitions that the rows belong to; the calendar bounds how many there are."""
-        return sorted(row.period for row in rows.select(self._period(column)).distinct().collect())
+        return sorted(row.period for row in rows.select(self.period(column)).distinct().collect())
+
+    def first_periods(self, periods: Iterable[int], span: str) -> set[int]:
+        """Each partition number with its digits beyond the ``day`` or ``month`` set to zero."""
+        finer = 10 ** max(self._digits - PERIOD_DIGITS[span], 0)
+        return {period - period % finer for period in periods}
 
     def periods_around(self, periods: Iterable[int], span: str) -> list[int]:
         """The stored partitions in the same ``day`` or ``month`` as any of the given ones."""
-        finer = 10 ** max(self._digits - PERIOD_DIGITS[span], 0)
-        spans = {period // finer for period in periods}
-        return [period for period in self.periods() if period // finer in spans]
+        spans = self.first_periods(periods, span)
+        return [period for period in self.periods() if self.first_periods([period], span) <= spans]
+
+    def require_fit(self, rows: DataFrame) -> None:
+        """Raises unless the rows could be the whole table, by its schema and its primary key."""
+        self._require_schema(rows)
+        self._require_key(rows)
+
+    def taken_keys(self, rows: DataFrame) -> DataFrame:
+        """Those primary keys of the rows that are already stored."""
+        key = self.spec.primary_key
+        return with_keys(self.read().select(key), rows.select(key), nulls_match=False)
 
-    def replace(self, rows: DataFrame, change: str | None = None) -> None:
+    def replace(self, rows: DataFrame, change: str | None = None, *, files: DataFrame | None = None) -> None:
         """Creates the table or replaces all its rows, which may be computed from the old ones.
 
         Readers get the old rows until the new ones are complete, and a read that has begun can
         finish as long as no second replacement starts. A failed attempt leaves nothing to repair.
+        The ledger starts afresh with the entries in ``files``.
+        """
+        self.require_fit(rows)
+        self._switch_copies(partial(self._write_all, self._laid_out(rows)), [change or FULL_LOAD], files)
+
+    def append(
+        self,
+        rows: DataFrame,
+        change: str | None = None,
+        *,
+        taken: DataFrame | None = None,
+        files: DataFrame | None = None,
+    ) -> KeyAudit | None:
+        """Adds a batch, and ``files`` to the ledger, whole or not at all; nothing if its name is already stored.
+
+        In a table with a primary key the batch is audited first. The audit is returned, or raised
+        inside a ``KeyViolationError``. A caller that knows the ``taken`` keys saves a scan of the table.
         """
         self._require_schema(rows)
-        self._require_key(rows)
-        self._switch_copies(partial(self._write_all, self._laid_out(rows)), [change or FULL_LOAD])
+        self._require_stored_schema()
+        if change in self.changes():
+            return None
+        audit = None
+        if self.spec.primary_key is not None:
+            audit = self._require_key(rows, self.taken_keys(rows) if taken is None else taken)
+        # Only a batch with files can have the name of an unfinished one with files, and writes over its entries.
+        self._add(rows, change or ("" if files is None else "files-") + self.next_batch(), files)
+        return audit
 
-    def _switch_copies(self, write: Callable[[Location], None], changes: Sequence[str]) -> None:
-        old = self._version()
+    def next_batch(self) -> str:
+        """A name for the next batch, which stays the same until that is complete."""
+        return f"{len(self.changes()):08}"
+
+    @abstractmethod
+    def _add(self, rows: DataFrame, change: str, files: DataFrame | None) -> None:
+        """Stores a batch that was found fit."""
+
+    def _switch_copies(self, write: Callable[[Location], None], changes: list[str], files: DataFrame | None) -> None:
+        old = self.version()
         spare = self._copy(old + 1)
         write(spare)
-        for change in changes:
-            self._next_marker(spare, change).write_text("")
+        for number, change in enumerate(changes):
+            self._finish(spare, change, None if number else files)
         if old:
             (self.folder / f"_version-{old}").move_to(self.folder / f"_version-{old + 1}")
         else:
@@ -187,28 +264,21 @@ class StoredTable(ABC):
     def _scan(self, periods: Collection[int] | None) -> DataFrame:
         """The rows of all finished writes in the given partitions, or in all."""
 
-    def _version(self) -> int:
-        return max((int(name.partition("-")[2]) for name in self.folder.names("_version-*")), default=0)
-
     def _copy(self, version: int) -> Location:
         return self.folder / f"copy-{version % 2}"
 
-    def _next_marker(self, copy: Location, change: str) -> Location:
+    def _finish(self, copy: Location, change: str, files: DataFrame | None, note: str = "") -> None:
         recorded, markers = copy / "_schema.json", copy / "_applied"
+        name = f"{len(markers.names()):08}-{change}"
+        if files is not None:
+            _overwrite(files.hint("rebalance"), copy / f"_files/{name}", [])
         if not recorded.exists():
             recorded.write_text(self.spec.schema.json())
-        return markers.created() / f"{len(markers.names()):08}-{change}"
-
-    def _periods_in(self, folder: Location) -> list[int]:
-        return sorted({int(name.partition("=")[2]) for name in folder.names(self._PERIOD_FOLDERS)})
+        (markers.created() / name).write_text(note)
 
-    def _period(self, column: str | None = None) -> Column:
-        if self.spec.partition_time is None:
-            return F.lit(UNDATED).alias("period")
-        time = F.col(column or self.spec.partition_time).cast("timestamp_ntz")
-        day = F.year(time).cast("long") * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
-        period = F.floor((day * 100 + F.hour(time)) / 10 ** (PERIOD_DIGITS["hour"] - self._digits))
-        return F.coalesce(period, F.lit(UNDATED)).alias("period")
+    def _bucket(self) -> Column:
+        key = self.spec.bucket_key
+        return (F.pmod(F.xxhash64(*key), F.lit(self._buckets)) if key else F.lit(0)).alias("bucket")
 
     def _first_day(self) -> Column:
         hour = F.nullif(F.col("period"), F.lit(UNDATED)) * 10 ** (PERIOD_DIGITS["hour"] - self._digits)
@@ -243,18 +313,19 @@ class StoredTable(ABC):
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gathers each partition's rows into full-sized files; a large one is split over tasks."""
-        rows = rows.select(*self.spec.schema.names, self._period())
+        rows = rows.select(*self.spec.schema.names, self.period(), self._bucket())
         if self.spec.arrives_in_order:
             return rows
-        return rows.hint("rebalance", "period") if self.spec.partition_time else rows.hint("rebalance")
+        varying = {"period": self.spec.partition_time, "bucket": self.spec.bucket_key}
+        return rows.hint("rebalance", *(name for name, source in varying.items() if source))
 
-    def _read_folder(self, folder: Location, pattern: str | None = None) -> DataFrame:
-        """Rows with their partition columns. Folders that do not fit the pattern are not even listed."""
-        schema = schemas.columns(self.spec.schema, batch=schemas.LONG, period=schemas.LONG)
-        if not folder.names(pattern or "*=*"):
+    def _read_folders(self, folder: Location, patterns: Sequence[str]) -> DataFrame:
+        """Rows with their partition columns. Folders that fit no pattern are not even listed."""
+        schema = schemas.columns(self.spec.schema, **dict.fromkeys(self._FOLDER_LEVELS, schemas.LONG))
+        if not patterns:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", folder.path)
-        return reader.parquet(f"{folder.path}/{pattern}" if pattern else folder.path)
+        return reader.parquet(*(f"{folder.path}/{pattern}" for pattern in patterns))
 
 
 class BatchLog(StoredTable):
@@ -264,11 +335,10 @@ class BatchLog(StoredTable):
     Appending never rewrites stored rows.
     """
 
-    _PERIOD_FOLDERS = "batch=*/period=*"
+    _FOLDER_LEVELS = ("batch", "period")
 
-    def next_batch(self) -> str:
-        """A name for the next batch, which stays the same until that is complete."""
-        return f"{len(self.changes()):08}"
+    def periods(self) -> list[int]:
+        return sorted({int(name.partition("=")[2]) for name in self.location.names("batch=*/period=*")})
 
     def read_batch(self, change: str) -> DataFrame:
         return self._scan_batches([self.changes().index(change)], None).select(*self._declared_columns())
@@ -277,79 +347,80 @@ class BatchLog(StoredTable):
         """The rows that were added after that many changes."""
         return self._scan_batches(range(changes, len(self.changes())), periods).select(*self._declared_columns())
 
-    def taken_keys(self, rows: DataFrame) -> DataFrame:
-        """Those primary keys of the rows that are already stored."""
-        key = self.spec.primary_key
-        return with_keys(self.read().select(key), rows.select(key), nulls_match=False)
+    def read_before(self, change: str) -> DataFrame:
+        """The rows that were added before the change of that name; all, if there is none yet."""
+        earlier = [*self.changes(), change].index(change)
+        return self._scan(None).where(F.col("batch") < earlier).select(*self._declared_columns())
 
-    def append(self, rows: DataFrame, change: str | None = None, *, taken: DataFrame | None = None) -> KeyAudit | None:
-        """Adds a batch whole or not at all, and does nothing if its name is already stored.
-
-        In a table with a primary key the batch is audited first. The audit is returned, or raised
-        inside a ``KeyViolationError``. A caller that knows the ``taken`` keys saves a scan of the table.
-        """
-        self._require_schema(rows)
-        self._require_stored_schema()
-        changes, audit = self.changes(), None
-        if change in changes:
-            return None
-        if self.spec.primary_key is not None:
-            audit = self._require_key(rows, self.taken_keys(rows) if taken is None else taken)
-        _overwrite(self._laid_out(rows), self.location / f"batch={len(changes)}", ["period"])
-        self._next_marker(self.location, change or self.next_batch()).write_text("")
-        return audit
+    def lookup(self, keys: DataFrame, *, nulls_match: bool = True) -> DataFrame:
+        """The rows that equal some row of ``keys``. Other columns are read only in partitions that hold one."""
+        periods = self.periods_of(with_keys(self.read(), keys, nulls_match=nulls_match))
+        return with_keys(self.read(periods), keys, nulls_match=nulls_match)
 
     def compact(self) -> None:
-        """Rewrites all batches as one, except each stream's last, which may yet be replayed."""
+        """Rewrites all batches as one, except each stream's last, which may yet be replayed; and so the ledger."""
         changes = self.changes()
         kept = sorted({change.rpartition("-")[0]: number for number, change in enumerate(changes)}.values())
 
         def write(copy: Location) -> None:
             self._write_all(self._laid_out(self._scan(None).where(~F.col("batch").isin(kept))), copy)
             for new, old in enumerate(kept, start=1):
-                _overwrite(self._laid_out(self._scan_batches([old], None)), copy / f"batch={new}", ["period"])
+                self._write_batch(self._scan_batches([old], None), copy, new)
 
         if len(changes) > len(kept) + 1:
-            self._switch_copies(write, [FULL_LOAD, *(changes[number] for number in kept)])
+            ledger = self.files() if (self.location / "_files").exists() else None
+            self._switch_copies(write, [FULL_LOAD, *(changes[number] for number in kept)], ledger)
+
+    def _add(self, rows: DataFrame, change: str, files: DataFrame | None) -> None:
+        self._write_batch(rows, self.location, len(self.changes()))
+        self._finish(self.location, change, files)
+
+    def _write_batch(self, rows: DataFrame, copy: Location, number: int) -> None:
+        _overwrite(self._laid_out(rows).drop("bucket"), copy / f"batch={number}", ["period"])
 
     def _write_all(self, rows: DataFrame, copy: Location) -> None:
-        _overwrite(rows.withColumn("batch", F.lit(0)), copy, ["batch", "period"])
+        _overwrite(rows.drop("bucket").withColumn("batch", F.lit(0)), copy, self._FOLDER_LEVELS)
 
     def _scan(self, periods: Collection[int] | None) -> DataFrame:
-        rows = self._read_folder(self.location) if periods is None else self._scan_batches(None, periods)
-        return rows.where(F.col("batch") < len(self.changes()))
+        return self._scan_batches(None, periods).where(F.col("batch") < len(self.changes()))
 
     def _scan_batches(self, batches: Iterable[int] | None, periods: Collection[int] | None) -> DataFrame:
-        return self._read_folder(self.location, f"{_folders('batch', batches)}/{_folders('period', periods)}")
+        current, pattern = self.location, _folders("batch", batches)
+        if periods is not None:
+            pattern += f"/{_folders('period', periods)}"
+        return self._read_folders(current, [pattern] if current.names(pattern) else [])
+
+
+class _Part(NamedTuple):
+    """The least that an update rewrites."""
+
+    period: int
+    bucket: int
 
 
 class Table(StoredTable):
-    """A table whose rows can change. An update rewrites only the partitions it touches.
+    """A table whose rows can change. An update rewrites only the buckets of the periods that it touches.
 
-    The new partitions are written aside in full before any old one is overwritten, so a job that
-    stops in between loses nothing: reads see the update, and the next write finishes it.
+    Like the table as a whole, each such part has two folders, its *sides*. An update writes each of
+    its parts once, over the side that is not in use, and its marker says which sides are current
+    from then on. Readers see all of an update or none, and a failed one leaves nothing to repair.
     """
 
-    def changes(self) -> list[str]:
-        pending = self._pending()
-        return super().changes() + ([pending["change"]] if pending else [])
+    _FOLDER_LEVELS = ("side", "bucket", "period")
 
     def periods(self) -> list[int]:
-        pending = self._pending()
-        return sorted({*super().periods(), *(pending["periods"] if pending else [])})
-
-    def periods_between(self, rows: DataFrame, start: str, end: str) -> list[int]:
-        """The stored partitions that overlap some row's span from ``start`` to ``end``."""
-        spans = rows.groupBy(self._period(start)).agg(F.max(self._period(end))).collect()
-        return [p for p in self.periods() if any(first <= p <= last for first, last in spans)]
+        return sorted({part.period for part in self._sides()})
 
     def periods_changed_after(self, changes: int) -> set[int]:
         """The partitions that were rewritten after that many changes."""
-        self.recover()
         markers = self.location / "_applied"
         updates = (json.loads((markers / name).read_text()) for name in markers.names()[changes:])
         return {period for update in updates for period in update["periods"]}
 
+    def lookup(self, keys: DataFrame, *, nulls_match: bool = True) -> DataFrame:
+        """The rows that equal some row of ``keys``, read from only the periods and buckets that those imply."""
+        return with_keys(self._read_where_keys_can_be(keys), keys, nulls_match=nulls_match)
+
     def upsert(
         self,
         rows: DataFrame,
@@ -357,82 +428,121 @@ class Table(StoredTable):
         *,
         nulls_match: bool = True,
         change: str | None = None,
-        found_in: Collection[int] | None = None,
+        among: DataFrame | None = None,
     ) -> None:
         """Drops the stored rows whose key is among the rows, then adds all the rows.
 
-        An update that is given a ``change`` name is applied at most once. Unless the key includes
-        the partition time, all stored keys are scanned, or only the partitions ``found_in``.
+        An update that is given a ``change`` name is applied at most once. Unless the key says where
+        a row is stored, the old ones have to be searched for. A caller that knows rows ``among``
+        which they must be, with their keys and times, saves that search.
         """
         self._require_schema(rows)
-        self.recover()
         if change is not None and self.has_applied(change):
             return
         if not self.exists():
             self.replace(rows, change)
             return
         self._require_stored_schema()
-        if self.spec.primary_key is not None:
-            self._require_key(rows, without_keys(self.read(), rows.select(*key), nulls_match=nulls_match))
-        staged = self._stage(rows)
-        keys = self._read_folder(staged).select(*key)
-        periods = {*self._periods_in(staged), *(found_in or ())}
-        if found_in is None and self.spec.partition_time not in key:
-            periods.update(self.periods_of(with_keys(self.read(), keys, nulls_match=nulls_match)))
-        if not periods.isdisjoint(self.periods()):
-            self._stage(without_keys(self.read(periods), keys, nulls_match=nulls_match), staged)
-        self._publish(staged, periods, change)
+        place = [name for name in self.spec.schema.names if name in (self.spec.partition_time, *self.spec.bucket_key)]
+        with materialized(rows) as batch:
+            keys, touched = batch.select(*key), batch.select(*place)
+            if self.spec.primary_key is not None:
+                self._require_key(batch, without_keys(self.read(), keys, nulls_match=nulls_match))
+            if not set(place) <= set(key):
+                stored = self._read_where_keys_can_be(keys) if among is None else among
+                touched = touched.union(with_keys(stored, keys, nulls_match=nulls_match).select(*place))
+            parts = self._parts_of(touched)
+            kept = without_keys(self._read_parts(parts.__contains__), keys, nulls_match=nulls_match)
+            self._update(parts, kept.unionByName(batch), change)
 
     def rewrite(self, periods: Collection[int], rows: DataFrame, change: str | None = None) -> None:
-        """Makes the rows the whole content of the given partitions; ``recover`` before reading them.
-
-        Each row must belong to one of those, or to a partition that is not stored yet.
-        """
+        """Makes the rows the whole content of the given partitions, to which each of them must belong."""
         self._require_schema(rows)
         if not self.exists():
             self.replace(rows, change)
             return
         self._require_stored_schema()
-        self._publish(self._stage(rows), periods, change)
+        buckets = range(self._buckets if self.spec.bucket_key else 1)
+        self._update({_Part(period, bucket) for period in periods for bucket in buckets}, rows, change)
 
-    def recover(self) -> None:
-        """Publishes the update that is staged, if there is one. Safe to repeat."""
-        if (pending := self._pending()) is None:
+    def _add(self, rows: DataFrame, change: str, files: DataFrame | None) -> None:
+        if not self.exists():
+            self.replace(rows, change, files=files)
             return
+        parts = self._parts_of(rows)
+        self._update(parts, self._read_parts(parts.__contains__).unionByName(rows), change, files)
+
+    def _update(self, parts: set[_Part], rows: DataFrame, change: str | None, files: DataFrame | None = None) -> None:
+        current, sides = self.location, self._sides()
+        # A part that is new goes to side 1, so side 0 of a table that was never updated holds just its rows.
+        spare = {part: 1 - sides.get(part, 0) for part in parts}
+
+        def spare_files() -> set[str]:
+            return {path for pattern in _patterns(spare) for path in current.paths(f"{pattern}/part-*")}
+
+        stale = spare_files()
+        if spare:
+            placed = self._laid_out(rows).withColumn("side", self._side(spare))
+            _overwrite(placed, current, self._FOLDER_LEVELS, "dynamic")
+        # The write passes over the parts that have no rows left.
+        filled = {_part_at(path) for path in spare_files() - stale}
+        sides = {part: side for part, side in (sides | spare).items() if part in filled or part not in parts}
+        note = {"periods": sorted({part.period for part in parts}), "sides": sorted(sides.items())}
+        self._finish(current, change or self.next_batch(), files, json.dumps(note))
+
+    def _side(self, sides: Mapping[_Part, int]) -> Column:
+        numbers = defaultdict(list)
+        for part, side in sides.items():
+            numbers[side].append(f"{part.period * self._buckets + part.bucket}L")
+        number = f"period * {self._buckets} + bucket"
+        cases = (f"WHEN {number} IN ({','.join(found)}) THEN {side}" for side, found in numbers.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE raise_error('a row lies outside the partitions to rewrite') END")
+
+    def _sides(self) -> dict[_Part, int]:
+        """The current side of each part that has rows."""
         current = self.location
-        staged = current / pending["staged"]
-        _overwrite(self._read_folder(staged).drop("batch"), current, ["period"], "dynamic")
-        # A dynamic overwrite passes over the partitions that have no rows left.
-        for period in set(pending["periods"]) - set(self._periods_in(staged)):
-            _overwrite(empty_frame(self.spark, self.spec.schema), current / f"period={period}", [])
-        (current / _PENDING).move_to(self._next_marker(current, pending["change"]))
+        markers = (current / "_applied").names()
+        if not markers:
+            return {}
+        if len(markers) == 1:
+            return {_part_at(path): 0 for path in current.paths("side=0/bucket=*/period=*")}
+        note = json.loads((current / f"_applied/{markers[-1]}").read_text())
+        return {_Part(*part): side for part, side in note["sides"]}
+
+    def _parts_of(self, rows: DataFrame) -> set[_Part]:
+        return {_Part(*row) for row in rows.select(self.period(), self._bucket()).distinct().collect()}
+
+    def _read_where_keys_can_be(self, keys: DataFrame) -> DataFrame:
+        known = {}
+        if self.spec.partition_time in keys.columns:
+            known["period"] = self.period()
+        if self.spec.bucket_key and set(self.spec.bucket_key) <= set(keys.columns):
+            known["bucket"] = self._bucket()
+        wanted = set(keys.select(*known.values()).distinct().collect()) if known else {()}
+        return self._read_parts(lambda part: tuple(getattr(part, name) for name in known) in wanted)
+
+    def _read_parts(self, is_wanted: Callable[[_Part], bool]) -> DataFrame:
+        return self._scan_parts(is_wanted).select(*self._declared_columns())
+
+    def _scan_parts(self, is_wanted: Callable[[_Part], bool]) -> DataFrame:
+        sides = {part: side for part, side in self._sides().items() if is_wanted(part)}
+        return self._read_folders(self.location, _patterns(sides))
+
+    def _scan(self, periods: Collection[int] | None) -> DataFrame:
+        wanted = None if periods is None else set(periods)
+        return self._scan_parts(lambda part: wanted is None or part.period in wanted)
 
     def _write_all(self, rows: DataFrame, copy: Location) -> None:
-        _overwrite(rows, copy, ["period"])
-
-    def _stage(self, rows: DataFrame, staged: ScratchFolder | None = None) -> ScratchFolder:
-        staged = staged or ScratchFolder(self.location / "_staged", "update")
-        self._laid_out(rows).write.parquet(staged.path, "append", "period")
-        return staged
-
-    def _publish(self, staged: ScratchFolder, periods: Collection[int], change: str | None) -> None:
-        pending = {
-            "change": change or staged.name,
-            "staged": f"_staged/{staged.name}",
-            "periods": sorted({*set(periods).intersection(self.periods()), *self._periods_in(staged)}),
-        }
-        (self.location / _PENDING).write_text(json.dumps(pending))
-        self.recover()
-        staged.remove()
-
-    def _pending(self) -> dict | None:
-        note = self.location / _PENDING
-        return json.loads(note.read_text()) if note.exists() else None
+        _overwrite(rows.withColumn("side", F.lit(0)), copy, self._FOLDER_LEVELS)
 
-    def _scan(self, periods: Collection[int] | None) -> DataFrame:
-        current, pattern = self.location, None if periods is None else _folders("period", periods)
-        rows = self._read_folder(current, pattern)
-        if (pending := self._pending()) is None:
-            return rows
-        untouched = rows.where(~F.col("period").isin(pending["periods"]))
-        return untouched.unionByName(self._read_folder(current / pending["staged"], pattern))
+
+def _part_at(path: str) -> _Part:
+    bucket, period = re.findall(r"/bucket=(\d+)/period=(-?\d+)", path)[-1]
+    return _Part(int(period), int(bucket))
+
+
+def _patterns(sides: Mapping[_Part, int]) -> list[str]:
+    periods = defaultdict(list)
+    for part, side in sorted(sides.items()):
+        periods[side, part.bucket].append(part.period)
+    return [f"side={side}/bucket={bucket}/{_folders('period', found)}" for (side, bucket), found in periods.items()]

@@ -2,13 +2,11 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrace.functions.times import time_literal
 from playtrace.sources.files import Location
 from playtrace.sources.tables import BatchLog, Table, TableSpec
 
@@ -61,7 +59,6 @@ class RunningTotals:
 
     def compact(self) -> None:
         """Merges the recent batches. The merge is named after them, so readers never count one twice."""
-        self._merged.recover()
         if self._batches_merged() < len(self._recent.changes()):
             periods = self._recent.periods()
             self._merged.rewrite(periods, self._summed(periods), self._recent.position())
@@ -77,12 +74,6 @@ class RunningTotals:
     def view(self) -> DataFrame:
         return self.read()
 
-    def read_since(self, moment: datetime) -> DataFrame:
-        """The totals whose partition time is at or after a moment."""
-        stored = {*self._merged.periods(), *self._recent.periods()}
-        rows = self.read([period for period in stored if period >= self._merged.period_of(moment)])
-        return rows.where(F.col(self.spec.partition_time) >= time_literal(moment))
-
     def _batches_merged(self) -> int:
         return self._merged.changes_followed(self._recent.position()) or 0
 

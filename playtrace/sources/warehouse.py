@@ -1,5 +1,6 @@
 """The warehouse: every declared table, stored under ``<root>/<layer>/<table>``."""
 
+import json
 import logging
 from collections.abc import Iterable
 from functools import partial
@@ -11,6 +12,7 @@ from playtrace import schemas
 from playtrace.functions.numbers import from_cents
 from playtrace.operators.heartbeats import TEAM_TICK, with_centroid_means
 from playtrace.operators.marts import with_daily_ratio
+from playtrace.operators.shares import COUNTRY_MARTS
 from playtrace.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, TIME, columns
 from playtrace.session import scratch_folder, union_all
 from playtrace.sources.files import Location
@@ -19,13 +21,19 @@ from playtrace.sources.totals import RunningTotals, TotalsSpec
 
 _LOG = logging.getLogger(__name__)
 
+BUCKETS = 32
+
 _append_only = partial(TableSpec, append_only=True)
 
 _STAMPED_HEARTBEATS = columns(schemas.HEARTBEATS, created_at=TIME)
 _TRACED_HEARTBEATS = columns(_STAMPED_HEARTBEATS, document_id=TEXT, document_date=DATE)
+_PLAYER = ("player_id",)
+_SHARE_SUMS = {"period_start": DATE, "row_count": LONG, "amount_count": LONG, "amount": LONG}
+_SET_ASIDE_HEARTBEATS = columns(schemas.HEARTBEAT_FEED, reason=TEXT)
 
 _SOURCE_TABLES = (
     TableSpec("dim", "dim_players", schemas.PLAYERS, primary_key="player_id"),
+    _append_only("dim", "player_changes", schemas.PLAYER_CHANGES),
     TableSpec("dim", "dim_products", schemas.PRODUCTS),
     _append_only("raw", "event_session", schemas.DOCUMENTS, "created_at", "session_id", arrives_in_order=True),
     _append_only("raw", "event_signons", schemas.SIGNONS, "signon_date"),
@@ -38,6 +46,7 @@ _SOURCE_TABLES = (
         "corrected_transactions",
         columns(schemas.TRANSACTION_INBOX, purchase_date=DATE),
         "purchase_date",
+        bucket_key=("transaction_id",),
     ),
 )
 
@@ -50,11 +59,27 @@ _STAGE_TABLES = (
     TableSpec("stage", "stage_encounters", schemas.ENCOUNTERS, "encounter_start"),
 )
 
+# What lets a refresh cost as much as its batch, and not as much as the history.
+_INDEX_TABLES = (
+    TableSpec(
+        "index",
+        "team_periods",
+        columns(session_id=TEXT, team_id=TEXT, event_datetime=TIME),
+        "event_datetime",
+        bucket_key=("session_id", "team_id"),
+    ),
+    *(
+        TableSpec("index", mart.shares, columns(player_id=TEXT, **_SHARE_SUMS), "period_start", bucket_key=_PLAYER)
+        for mart in COUNTRY_MARTS.values()
+    ),
+    *(TableSpec("index", mart.totals, columns(country=TEXT, **_SHARE_SUMS)) for mart in COUNTRY_MARTS.values()),
+)
+
 _MARTS = (
     TableSpec("mart", "encounter_summary_daily", schemas.ENCOUNTER_SUMMARY, "calendar_day"),
     TableSpec("mart", "session_close_encounters_daily", schemas.SESSION_ENCOUNTERS, "calendar_day"),
     TableSpec("mart", "player_activity_daily", schemas.PLAYER_ACTIVITY, "calendar_date"),
-    TableSpec("mart", "player_stats_lifetime", schemas.PLAYER_STATS),
+    TableSpec("mart", "player_stats_lifetime", schemas.PLAYER_STATS, bucket_key=_PLAYER),
     TableSpec("mart", "player_consecutive_days_monthly", schemas.PLAYER_STREAKS, "year_month"),
     TableSpec("mart", "country_monthly_playtime", schemas.COUNTRY_PLAYTIME),
     TableSpec("mart", "country_weekly_revenue", schemas.COUNTRY_REVENUE),
@@ -68,19 +93,13 @@ _LIVE_TABLES = (
         columns(schemas.CENTROIDS, heartbeat_count=LONG),
         "event_datetime",
         key=TEAM_TICK,
-        sums=columns(
-            heartbeat_count=LONG, sum_x=DOUBLE, sum_y=DOUBLE, sum_z=DOUBLE, count_x=LONG, count_y=LONG, count_z=LONG
-        ),
+        sums=schemas.CENTROID_SUMS,
         derive=with_centroid_means,
     ),
-    TotalsSpec(
-        "live",
-        "live_encounters",
-        schemas.ENCOUNTERS,
-        "encounter_end",
-        key=tuple(schemas.ENCOUNTERS.names),
-        sums=columns(weight=LONG),
-    ),
+    _append_only("live", "settled_centroids", schemas.SUMMED_CENTROIDS, "event_datetime"),
+    _append_only("live", "closed_encounters", schemas.ENCOUNTERS, "encounter_start"),
+    TableSpec("live", "open_encounters", columns(schemas.ENCOUNTERS, micro_batch=LONG)),
+    _append_only("live", "closed_stays", schemas.STAYS, "last_tick"),
     TotalsSpec(
         "live",
         "live_player_activity",
@@ -123,6 +142,8 @@ _AUDIT_TABLES = (
     ),
     _append_only("audit", "malformed_documents", schemas.DOCUMENTS),
     _append_only("audit", "late_heartbeats", schemas.HEARTBEAT_FEED),
+    _append_only("audit", "unsettled_heartbeats", _SET_ASIDE_HEARTBEATS),
+    _append_only("audit", "stayless_heartbeats", _SET_ASIDE_HEARTBEATS),
     TableSpec(
         "audit",
         "rule_results",
@@ -132,7 +153,7 @@ _AUDIT_TABLES = (
 
 TABLES = {
     spec.name: spec
-    for spec in (*_SOURCE_TABLES, *_STAGE_TABLES, *_MARTS, *_LIVE_TABLES, *_AUDIT_TABLES)
+    for spec in (*_SOURCE_TABLES, *_STAGE_TABLES, *_INDEX_TABLES, *_MARTS, *_LIVE_TABLES, *_AUDIT_TABLES)
 }
 
 
@@ -143,37 +164,42 @@ class InterruptedWriteError(RuntimeError):
 class Warehouse:
     """The tables under one root folder.
 
-    ``period`` is the span of time that one partition holds, and so the least that an update
-    rewrites: ``month``, ``day`` (the default) or ``hour``. It is fixed when the root is first used.
+    ``period`` is the span of time that one partition holds: ``month``, ``day`` (the default) or
+    ``hour``. Tables that are changed by key divide it further into ``buckets``, and one of those is
+    the least that an update rewrites. Both are fixed when the root is first used.
     A new root must be empty, so that no table is ever written over someone else's files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, period: str | None = None, buckets: int | None = None):
         if period is not None and period not in PERIOD_DIGITS:
             raise ValueError(f"unknown period {period!r}; choose from {', '.join(PERIOD_DIGITS)}")
+        if buckets is not None and buckets < 1:
+            raise ValueError("a warehouse needs at least one bucket")
         self.spark = spark
         self.root = Location(spark, root)
-        setting = self.root / "_period"
+        setting = self.root / "_layout"
         if not setting.exists():
             if self.root.names():
                 raise FileExistsError(f"{root} is neither a warehouse nor empty")
-            setting.write_text(period or "day")
-        self.period = setting.read_text()
-        if period not in (None, self.period):
-            raise ValueError(f"{root} is partitioned by {self.period}, not by {period}")
+            setting.write_text(json.dumps([period or "day", buckets or BUCKETS]))
+        self.period, self.buckets = json.loads(setting.read_text())
+        if period not in (None, self.period) or buckets not in (None, self.buckets):
+            raise ValueError(f"{root} is partitioned by {self.period} and into {self.buckets} buckets")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, period: str = "month") -> "Warehouse":
+    def scratch(cls, spark: SparkSession, period: str = "month", buckets: int = 4) -> "Warehouse":
         """An empty warehouse in the shared folder, by default for runs that take months of logs at a time."""
-        return cls(spark, scratch_folder(spark, "warehouse").path, period)
+        return cls(spark, scratch_folder(spark, "warehouse").path, period, buckets)
 
     def __getitem__(self, name: str) -> Table | BatchLog | RunningTotals:
         return self.table(TABLES[name])
 
     def table(self, spec: TableSpec) -> Table | BatchLog | RunningTotals:
         """The table of any declaration, also one of the caller's own."""
-        kind = RunningTotals if isinstance(spec, TotalsSpec) else BatchLog if spec.append_only else Table
-        return kind(spec, self.root / f"{spec.layer}/{spec.name}", self.period)
+        folder = self.root / f"{spec.layer}/{spec.name}"
+        if isinstance(spec, TotalsSpec):
+            return RunningTotals(spec, folder, self.period)
+        return (BatchLog if spec.append_only else Table)(spec, folder, self.period, self.buckets)
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. One that was never written has none, and one that was left half written is an error."""
@@ -190,9 +216,9 @@ class Warehouse:
 
     def compact_live_tables(self) -> None:
         """Merges the folders that the streams have appended. Run it while they are stopped."""
-        for name in [*(spec.name for spec in _LIVE_TABLES), "late_heartbeats", "malformed_documents"]:
-            if self[name].exists():
-                self[name].compact()
+        for table in map(self.table, (*_LIVE_TABLES, *_AUDIT_TABLES)):
+            if not isinstance(table, Table) and table.exists():
+                table.compact()
 
     def read_around(self, name: str, rows: DataFrame) -> DataFrame:
         """The partitions of a table that the given rows belong to."""
@@ -206,8 +232,15 @@ class Warehouse:
             for name in names
         )
 
+    def delivered_files(self) -> DataFrame:
+        """The ledgers of all source tables, each entry with its ``table_name``."""
+        return union_all(
+            self.table(spec).files().select(F.lit(spec.name).alias("table_name"), "*") for spec in _SOURCE_TABLES
+        )
+
     def register_views(self) -> list[str]:
-        """Makes every written table available to SQL under its own name, and returns the names."""
+        """Makes ``delivered_files`` and every written table available to SQL, and returns the tables' names."""
+        self.delivered_files().createOrReplaceTempView("delivered_files")
         written = [table for table in map(self.__getitem__, TABLES) if table.exists()]
         for table in written:
             table.view().createOrReplaceTempView(table.spec.name)

@@ -1,15 +1,19 @@
-"""Centroids and encounters that are always current with the live heartbeat feed.
+"""Centroids and encounters from the live heartbeat feed.
 
-The newest ticks appear at once and are corrected while their delay lasts. A micro-batch appends
-only its own sums and corrections. Every row is either counted or kept in ``late_heartbeats``.
+``stream_centroids`` shows the newest ticks at once and corrects them while their delay lasts. The
+other two streams hold a tick in the state store until it is settled, and then write it once.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from playtrace import schemas
 from playtrace.functions.times import seconds, time_literal
 from playtrace.operators.encounters import (
     CLOSE_DISTANCE,
@@ -19,13 +23,18 @@ from playtrace.operators.encounters import (
     close_spans,
     close_team_pairs,
 )
-from playtrace.operators.heartbeats import centroid_sums
-from playtrace.session import materialized
+from playtrace.operators.heartbeats import TEAM_TICK, centroid_sums, with_centroid_means
+from playtrace.operators.keys import per_key, with_keys, without_keys
+from playtrace.session import materialize, materialized
 from playtrace.sources.warehouse import Warehouse
-from playtrace.streaming.sinks import for_each_batch
+from playtrace.streaming.settling import GROUPING, OVERTAKEN, SettlingStream, StreamSnapshot
+from playtrace.streaming.sinks import batch_number, for_each_batch
 
 ALLOWED_DELAY_SECONDS = 600
 
+_TEAM_TICK = StructType([schemas.CENTROIDS[name] for name in TEAM_TICK])
+_SUMS = (*TEAM_TICK, *schemas.CENTROID_SUMS.names)
+
 
 def is_on_time(delay_seconds: int) -> Column:
     """Whether a heartbeat has a time and was received within the delay.
@@ -42,14 +51,33 @@ def stream_centroids(
     delay_seconds: int = ALLOWED_DELAY_SECONDS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keeps ``live_centroids`` current, and sets rows that are not on time aside."""
+    """Keeps ``live_centroids`` current by appending each micro-batch's sums; other rows go to ``late_heartbeats``."""
+    on_time = is_on_time(delay_seconds)
 
     def write(batch: DataFrame, change: str) -> None:
-        _update_centroids(warehouse, batch, delay_seconds, change)
+        warehouse["late_heartbeats"].append(batch.where(~on_time), change)
+        warehouse["live_centroids"].add(centroid_sums(batch.where(on_time)), change)
 
     return for_each_batch(warehouse, "positions", feed, write, every)
 
 
+def stream_settled_centroids(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    delay_seconds: int = ALLOWED_DELAY_SECONDS,
+    every: str | None = None,
+    disorder_seconds: int = 0,
+) -> StreamingQuery:
+    """Appends each tick's centroids to ``settled_centroids`` once, when its delay is over.
+
+    Every row is behind a settled centroid, behind one of the ``open_centroids``, or in
+    ``unsettled_heartbeats`` as ``missing_time``, ``too_late`` or ``overtaken``. None is overtaken if
+    files come in order of ``received_at``, or at most ``disorder_seconds`` out of it.
+    """
+    write = warehouse["settled_centroids"].append
+    return _settle_ticks(warehouse, feed, delay_seconds, disorder_seconds, write, every)
+
+
 def stream_encounters(
     warehouse: Warehouse,
     feed: DataFrame,
@@ -57,47 +85,89 @@ def stream_encounters(
     threshold: float = CLOSE_DISTANCE,
     cooldown_seconds: int = COOLDOWN_SECONDS,
     every: str | None = None,
+    disorder_seconds: int = 0,
 ) -> StreamingQuery:
-    """Does all that ``stream_centroids`` does, and keeps strict windows in ``live_encounters``.
+    """Does all that ``stream_settled_centroids`` does, and appends each strict window to ``closed_encounters``.
 
-    The two share their progress, so this one can take over from the other but not run beside it.
+    All teams of a tick settle in one micro-batch, which pairs them and reads no stored centroid.
+    Windows that a later tick may still extend wait in ``open_encounters``; ``current_encounters``
+    has the newest too. The two streams share their progress, so run only one of them.
     """
+    write = partial(_extend_windows, warehouse, threshold, cooldown_seconds)
+    return _settle_ticks(warehouse, feed, delay_seconds, disorder_seconds, write, every)
 
-    def write(batch: DataFrame, change: str) -> None:
-        _update_centroids(warehouse, batch, delay_seconds, change)
-        horizon = batch.where(is_on_time(delay_seconds)).agg(F.min("event_datetime")).first()[0]
-        if horizon is not None:
-            _update_encounters(warehouse, horizon, threshold, cooldown_seconds, change)
 
-    return for_each_batch(warehouse, "positions", feed, write, every)
+def open_centroids(warehouse: Warehouse) -> DataFrame:
+    """The centroids so far of the ticks that are not settled: the newest, and those dated in the future."""
+    return with_centroid_means(_open_sums(StreamSnapshot(_ticks(warehouse)))).select(*schemas.SUMMED_CENTROIDS.names)
 
 
-def _update_centroids(warehouse: Warehouse, batch: DataFrame, delay_seconds: int, change: str) -> None:
-    on_time = is_on_time(delay_seconds)
-    warehouse["late_heartbeats"].append(batch.where(~on_time), change)
-    warehouse["live_centroids"].add(centroid_sums(batch.where(on_time)), change)
+def current_encounters(
+    warehouse: Warehouse, threshold: float = CLOSE_DISTANCE, cooldown_seconds: int = COOLDOWN_SECONDS
+) -> DataFrame:
+    """The strict windows of all punctual heartbeats that ``stream_encounters``, with these limits, has read.
 
+    These are the closed windows, and the open ones as the open ticks extend them. A session with
+    overtaken rows is worked out again from its sums, so the order of the files makes no difference.
+    """
+    stream = _ticks(warehouse)
+    snapshot = StreamSnapshot(stream)
+    overtaken = snapshot.log(stream.set_aside).where(F.col("reason") == OVERTAKEN)
+    redone = materialize(per_key(overtaken, ["session_id"]))
+    settled = with_keys(snapshot.log("settled_centroids"), redone).select(*_SUMS)
+    parts = _open_sums(snapshot).unionByName(settled).unionByName(centroid_sums(overtaken))
+    sums = parts.groupBy(*TEAM_TICK).agg(*(F.sum(name).alias(name) for name in schemas.CENTROID_SUMS.names))
+    unfinished = without_keys(_open_windows(warehouse, snapshot.number), redone)
+    with materialized(with_centroid_means(sums)) as centroids:
+        newest = materialize(_extended(unfinished, centroids, threshold, cooldown_seconds))
+    return without_keys(snapshot.log("closed_encounters"), redone).unionByName(newest)
 
-def _update_encounters(
-    warehouse: Warehouse, horizon: datetime, threshold: float, cooldown_seconds: int, change: str
-) -> None:
-    """Recomputes the windows that reach the horizon, before which no centroid has changed.
 
-    Such a window has a close tick in the last cooldown before the horizon or later, so only those
-    centroids are read. What lies further back is summed up by the stored window's start. A window
-    that comes out differently is taken back with weight -1, and its successor added with weight 1.
-    """
-    table = warehouse["live_encounters"]
-    if table.has_applied(change):
-        return
-    reread_from = horizon - timedelta(seconds=cooldown_seconds)
-    stored = table.read_since(horizon)
-    beginnings = stored.where(F.col("encounter_start") < time_literal(reread_from)).select(
-        *TEAM_PAIR, F.col("encounter_start").alias("first_tick"), time_literal(reread_from).alias("last_tick")
-    )
-    with materialized(warehouse["live_centroids"].read_since(reread_from)) as centroids:
-        spans = close_spans(close_team_pairs(centroids, threshold), cooldown_seconds).drop("slice")
-        windows = bridge_spans(spans.unionByName(beginnings), cooldown_seconds)
-        both = windows.withColumn("weight", F.lit(1)).unionByName(stored.withColumn("weight", F.lit(-1)))
-        corrections = both.groupBy(*windows.columns).agg(F.sum("weight").alias("weight"))
-        table.add(corrections.where("weight != 0"), change)
+def _ticks(warehouse: Warehouse) -> SettlingStream:
+    return SettlingStream(warehouse, "settled_positions", "unsettled_heartbeats")
+
+
+def _settle_ticks(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    delay_seconds: int,
+    disorder_seconds: int,
+    write: Callable[[DataFrame, str], object],
+    every: str | None,
+) -> StreamingQuery:
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return with_centroid_means(centroid_sums(rows, "tick")).drop("tick")
+
+    objection = F.when(F.isnull("event_datetime"), "missing_time").when(~is_on_time(delay_seconds), "too_late")
+    return _ticks(warehouse).start(feed, objection, delay_seconds + disorder_seconds, aggregate, write, every)
+
+
+def _open_sums(snapshot: StreamSnapshot) -> DataFrame:
+    return snapshot.state(GROUPING, _TEAM_TICK, schemas.CENTROID_SUMS)
+
+
+def _open_windows(warehouse: Warehouse, micro_batch: int) -> DataFrame:
+    return warehouse["open_encounters"].read().where(F.col("micro_batch") == micro_batch)
+
+
+def _extended(windows: DataFrame, centroids: DataFrame, threshold: float, cooldown_seconds: int) -> DataFrame:
+    """The windows together with those of later centroids, joined where they meet."""
+    last_tick = F.col("encounter_end") - seconds(cooldown_seconds)
+    earlier = windows.select(*TEAM_PAIR, F.col("encounter_start").alias("first_tick"), last_tick.alias("last_tick"))
+    later = close_spans(close_team_pairs(centroids, threshold), cooldown_seconds).drop("slice")
+    return bridge_spans(earlier.unionByName(later), cooldown_seconds)
+
+
+def _extend_windows(
+    warehouse: Warehouse, threshold: float, cooldown_seconds: int, centroids: DataFrame, change: str
+) -> None:
+    """The windows that were open before are stored too, because a replay of this batch starts from them."""
+    warehouse["settled_centroids"].append(centroids, change)
+    number = batch_number(change)
+    before = _open_windows(warehouse, number - 1)
+    settled_until = centroids.agg(F.max("event_datetime")).first()[0] or datetime.min
+    is_closed = F.col("encounter_end") <= time_literal(settled_until)
+    with materialized(_extended(before, centroids, threshold, cooldown_seconds)) as windows:
+        warehouse["closed_encounters"].append(windows.where(is_closed), change)
+        still_open = windows.where(~is_closed).withColumn("micro_batch", F.lit(number).cast("long"))
+        warehouse["open_encounters"].replace(before.unionByName(still_open), change)

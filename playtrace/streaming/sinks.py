@@ -4,23 +4,68 @@ After a failure Spark replays the last micro-batch with the same rows and number
 named after that number, so a replay either finishes the write or finds it done.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playtrace.sources.files import Location
 from playtrace.sources.warehouse import Warehouse
 
+# State, such as every purchase id ever seen, is kept off the heap unless the session has chosen otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
+
+def progress_folder(warehouse: Warehouse, name: str) -> Location:
+    """Where a stream keeps its progress and state, next to the tables that it fills."""
+    return warehouse.root / f"streams/{name}"
+
+
+def batch_name(stream: str, number: int) -> str:
+    return f"{stream}-{number:08}"
+
+
+def batch_number(name: str) -> int:
+    return int(name.rpartition("-")[2])
+
 
 def for_each_batch(
-    warehouse: Warehouse, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None], every: str | None
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    write: Callable[[DataFrame, str], None],
+    every: str | None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    """Starts a stream that hands each micro-batch's new or updated rows, and a name for it, to ``write``.
+    """Starts a stream that hands each micro-batch's rows, and a name for it, to ``write``.
 
     It runs a micro-batch ``every`` interval, such as ``"1 minute"``; without one it takes what is
-    there and stops. Its progress is kept in the warehouse, next to the tables that it fills.
+    there and stops.
     """
-    progress = warehouse.root / f"streams/{name}"
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress.path)
+    progress = progress_folder(warehouse, name)
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, number: write(batch, f"{name}-{number:08}")).start()
+    with _state_settings(rows.sparkSession):
+        return writer.foreachBatch(lambda batch, number: write(batch, batch_name(name, number))).start()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the caller's session can be left as it was."""
+    with _starting:
+        unset = _STATE_SETTINGS.keys() - spark.conf.getAll.keys()
+        for setting in unset:
+            spark.conf.set(setting, _STATE_SETTINGS[setting])
+        try:
+            yield
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)

@@ -162,3 +162,4 @@ def add_awkward_rows(folder: Path) -> None:
     deliver(folder, "dim_players", REGISTERED.items())
     deliver(folder, "dim_products", products)
     deliver(folder, "dim_countries", [("ZZ",)])
+    deliver(folder, "festival_heartbeats", _session(random, "festival", CUT) + _session(random, "arena", -3 * DAY))

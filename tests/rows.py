@@ -13,13 +13,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtrace.sources.logs import LOG_SCHEMAS
 from playtrace.sources.tables import StoredTable
+from playtrace.sources.warehouse import Warehouse
 
 START = datetime(2025, 6, 1, 12)
 
@@ -118,7 +119,7 @@ def sql_over(folder: Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for log in LOG_SCHEMAS:
         path = folder / f"{log}.parquet"
-        if path.exists():
+        if path.is_file() or any(path.glob("*.parquet")):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(log)
     return connection
 
@@ -165,5 +166,29 @@ def failing_inside_write(name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recording_reads() -> Iterator[list[str]]:
+    """The paths and patterns that Spark's Parquet reader is given in the block."""
+    read, real = [], DataFrameReader.parquet
+
+    def recording(reader, *paths, **options):
+        read.extend(paths)
+        return real(reader, *paths, **options)
+
+    with patch.object(DataFrameReader, "parquet", recording):
+        yield read
+
+
+def files_in(warehouse: Warehouse) -> dict[Path, int]:
+    """Every file with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(warehouse.root.path).rglob("*") if path.is_file()}
+
+
+def rows_written(warehouse: Warehouse, before: dict[Path, int], table: str) -> list[int]:
+    """The size of each of a table's files that is newer than that call of ``files_in``."""
+    new = [path for path in files_in(warehouse).keys() - before.keys() if table in path.parts]
+    return [pq.read_metadata(path).num_rows for path in new if path.suffix == ".parquet"]
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -3,7 +3,7 @@ import pytest
 from playtrace.cli import main
 from playtrace.queries import marts_sql, quality_sql
 from playtrace.sources.warehouse import Warehouse
-from tests.rows import START, bag, beat, deliver, purchase, sql_over
+from tests.rows import START, bag, beat, deliver, purchase, sql_over, upload
 
 
 def test_from_logs_to_answers(spark, sample_logs, tmp_path, capsys):
@@ -60,7 +60,21 @@ def test_feed_and_purchase_commands_fill_their_tables(spark, tmp_path):
         (["append"], "event_transaction", 1),
         (["archive", "2025-06-01"], "archived_heartbeats", 1),
         (["stream", "centroids"], "live_centroids", 2),
+        (["stream", "stays"], "closed_stays", 1),
         (["stream", "revenue"], "purchase_ledger", 2),
     ]:
         assert main([command[0], root, str(logs), *command[1:]]) == 0
         assert Warehouse(spark, root).read(table).count() == rows
+
+
+def test_file_commands_report_faults_by_their_exit_status(spark, tmp_path):
+    root, restored, logs = str(tmp_path / "warehouse"), str(tmp_path / "restored"), tmp_path / "logs"
+    uploads, backup = logs / "event_session.parquet", str(tmp_path / "backup")
+    deliver(logs, "event_session", [upload("a", "{}")])
+    deliver(logs, "dim_players", [("p", "FR")])
+    assert main(["intake", root, "event_session", str(uploads), "--buckets", "2"]) == 0
+    (uploads / "empty.parquet").touch()
+    assert main(["intake", root, "event_session", str(uploads)]) == 1
+    assert main(["backup", root, backup]) == main(["restore", restored, backup]) == 0
+    assert main(["players", restored, str(logs)]) == 0
+    assert [Warehouse(spark, restored).read(name).count() for name in ("event_session", "player_changes")] == [1, 1]

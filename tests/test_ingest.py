@@ -12,7 +12,8 @@ from playtrace.plans.archive import archive_heartbeats, store_feed
 from playtrace.schemas import SchemaDriftError
 from playtrace.sources import documents
 from playtrace.sources.catalog import CSV_HEADER, write_product_catalog
-from playtrace.sources.deliveries import all_files, new_files
+from playtrace.sources.deliveries import new_files
+from playtrace.sources.folders import list_files
 from playtrace.sources.logs import Logs
 from playtrace.sources.tables import BatchLog, KeyViolationError, Table
 from tests.rows import START, at, bag, beat, deliver, document_text, frame, purchase, stopping_at
@@ -123,7 +124,7 @@ def test_landing_keeps_one_text_per_session_and_says_why_not(warehouse, tmp_path
         b=document_text("b", []),
         other_b=document_text("b", [beat("t", 0)]),
     )
-    assert not new_files(warehouse["event_session"], str(landing)).stamps
+    assert new_files(list_files(warehouse.spark, str(landing)), warehouse["event_session"].files()).isEmpty()
     land(other_a=document_text("a", []), **{"copy [2] of {a}*": sound})
 
     landed, rejected = warehouse.read("event_session"), warehouse.read("rejected_documents")
@@ -143,11 +144,11 @@ def test_an_upload_that_is_completed_later_lands_then(warehouse, tmp_path):
     assert bag(warehouse.read("event_session")) == bag([("a", text, START)])
 
 
-def test_a_colon_in_a_file_name_is_reported(warehouse, tmp_path):
+def test_a_colon_in_a_file_name_is_read_or_reported(warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing/session_12:00:00.json").write_text("{}")
-    with pytest.raises(ValueError, match="12:00:00.json has a colon"):
-        ingest.land_session_documents(warehouse, str(tmp_path / "landing"))
+    (tmp_path / "landing/session_12:00:00.json").write_text('{"sessionId": "a"}')
+    ingest.land_session_documents(warehouse, str(tmp_path / "landing"))
+    assert warehouse.read("event_session").first().session_id == "a"
     with pytest.raises(ValueError, match="has a colon"):
         ingest.import_wire_files(warehouse, "dim_players", str(tmp_path / "landing"))
 
@@ -156,24 +157,46 @@ def test_a_very_large_session_day_is_one_document_that_lands_again(spark, wareho
     one = frame(spark, schemas.HEARTBEAT_FEED, [beat("t", 0)])
     feed = one.withColumn("player_id", F.explode(F.sequence(F.lit(1), F.lit(300_000)).cast("array<string>")))
     path = documents.write_session_documents(feed, str(tmp_path))
-    (file,) = Path(path).glob("*/part-*")
+    (file,) = Path(path).glob("*/*.json")
     assert len(json.loads(file.read_text())["heartbeats"]) == 300_000
     ingest.land_session_documents(warehouse, path, json_lines=True)
     assert bag(warehouse.read("event_session").select("session_id")) == bag([("s",)])
 
 
-def test_exported_documents_flatten_to_the_same_rows(spark, tmp_path):
+def test_a_large_document_is_written_and_read_by_many_tasks_and_is_still_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    ticks = F.explode(F.expr("transform(sequence(0, 59999), n -> event_datetime + n * interval 1 second)"))
+    arena = frame(session, schemas.HEARTBEAT_FEED, [beat("t", -DAY / 2)]).withColumn("event_datetime", ticks)
+    path = documents.write_session_documents(arena, str(tmp_path), fragment_rows=4000)
+
+    (file,) = (file for file in Path(path).rglob("*") if file.is_file() and "_SUCCESS" not in file.name)
+    times = [heartbeat["timestamp"] for heartbeat in json.loads(file.read_text())["heartbeats"]]
+    assert file.suffix == ".json" and times == [at(second - DAY / 2).isoformat() for second in range(60_000)]
+    assert max(bag(documents.read_document_pieces(session, path).select(F.spark_partition_id())).values()) < 10_000
+    described = ("s", START.date(), at(-DAY / 2), at(59_999 - DAY / 2), 60_000, 1)
+    assert bag(documents.describe_export(session, path)) == bag([described])
+
+    # Cut off on purpose, between two heartbeats.
+    file.write_text(file.read_text().rsplit("\t", 2)[0])
+    with pytest.raises(Exception, match="not whole"):
+        documents.describe_export(session, path).collect()
+
+
+@pytest.mark.parametrize("fragment_rows", [documents.FRAGMENT_ROWS, 3])
+def test_exported_documents_flatten_to_the_same_rows(spark, tmp_path, fragment_rows):
     rows = [beat("t", -second * 30.000001, second / 7, player=f"p{second % 3}") for second in range(40)]
     rows += [beat(None, DAY, None, 1e-30, player=None)] * 200 + [beat("t", None), beat("t", 0, session=None)]
-    rows += [beat("t", 0, session=session) for session in ("", 'a "b"}\n')]
+    rows += [beat("t", 0, session=session) for session in ("", 'a "b"}\n', "\t]}")]
     feed = frame(spark, schemas.HEARTBEAT_FEED, rows)
     documents.write_session_documents(feed.withColumn("session_id", F.lit("x")), str(tmp_path))
-    path = documents.write_session_documents(feed, str(tmp_path))
+    path = documents.write_session_documents(feed, str(tmp_path), fragment_rows)
 
-    flattened = flatten_heartbeats(documents.read_document_files(spark, all_files(spark, path), json_lines=True))
+    flattened = flatten_heartbeats(documents.read_document_files(list_files(spark, path), json_lines=True))
     assert bag(flattened) == bag(feed.dropna(subset=["session_id", "event_datetime"]).drop("received_at"))
     written = documents.read_session_documents(spark, path).collect()
-    assert len(written) == 4
+    assert len(written) == 5
     for document in written:
         times = [datetime.fromisoformat(heartbeat.timestamp) for heartbeat in document.heartbeats]
         assert times == sorted(times)

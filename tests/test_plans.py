@@ -33,6 +33,8 @@ def large(spark):
         positions.encounter_definition_gap,
         positions.player_encounter_exposure,
         positions.peak_concurrency_daily,
+        positions.map_hotspots,
+        positions.player_movement_profiles,
         marts.best_streak_month,
         purchases.active_subscriptions_daily,
         purchases.normalize_billing,

@@ -29,6 +29,8 @@ def _stated_queries() -> dict[str, tuple]:
 
 
 QUERIES = _stated_queries()
+# The last digits of a sum of square roots depend on the order of its terms.
+SUMS_OF_ROOTS = {"player_movement_profiles"}
 
 
 @pytest.fixture(scope="module")
@@ -62,4 +64,7 @@ def test_query_matches_sql(name, logs, folders, results):
     actual = results[name, logs].result()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert bag(actual) == bag(expected)
+    if name in SUMS_OF_ROOTS:
+        assert sorted(bag(actual).elements()) == [pytest.approx(row, rel=1e-12) for row in sorted(bag(expected))]
+    else:
+        assert bag(actual) == bag(expected)

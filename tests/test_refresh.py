@@ -1,8 +1,10 @@
+import re
 import shutil
 from pathlib import Path
 
 import pytest
 
+from playtrace import schemas
 from playtrace.plans import build, high_water
 from playtrace.plans.ingest import load_sources, receive_new_files
 from playtrace.plans.refresh import run_incremental
@@ -19,7 +21,11 @@ from tests.rows import (
     document_text,
     fact,
     failing_inside_write,
+    files_in,
+    frame,
     purchase,
+    recording_reads,
+    rows_written,
     sql_over,
     stopping_at,
     upload,
@@ -47,10 +53,6 @@ def assert_equals_full_build(warehouse, logs, names=INCREMENTAL_TABLES):
         assert bag(stored) == bag(expected), name
 
 
-def files_in(warehouse):
-    return {path: path.stat().st_mtime_ns for path in Path(warehouse.root.path).rglob("*") if path.is_file()}
-
-
 def deliver_first_days(folder):
     duels = duel("long", {0: 10, 2 * DAY: 60, 4 * DAY: 10}) + duel("other", {0: 10})
     deliver(folder, "event_session", [upload("1", document_text("long", duels), 5 * DAY)])
@@ -86,7 +88,7 @@ def behind(spark, tmp_path, first_run):
 def test_one_run_leaves_all_ten_tables_current_whatever_the_stamps(spark, warehouse, tmp_path):
     logs = Logs(spark, str(tmp_path))
     deliver_first_days(tmp_path)
-    assert run_scheduled(warehouse, logs, at(5 * DAY)) == (at(4 * DAY), DAY, "pass")
+    assert run_scheduled(warehouse, logs, at(5 * DAY)) == (at(4 * DAY), DAY, "pass", 0)
     deliver_held_up_rows(tmp_path)
     assert run_scheduled(warehouse, logs, at(6 * DAY)).status == "warn"
     assert_equals_full_build(warehouse, logs, ALL_TABLES)
@@ -126,11 +128,56 @@ def test_a_file_that_changes_after_it_was_taken_in_is_refused(spark, warehouse,
     deliver_first_days(tmp_path)
     receive_new_files(warehouse, Logs(spark, str(tmp_path)))
     (tmp_path / "fact_session.parquet/0000.parquet").touch()
-    with pytest.raises(ValueError, match="0000.parquet has changed"):
-        receive_new_files(warehouse, Logs(spark, str(tmp_path)))
+    assert receive_new_files(warehouse, Logs(spark, str(tmp_path))) == 1
+    assert warehouse["fact_session"].files().where("status = 'changed'").first().file_name == "0000.parquet"
     assert warehouse.read("fact_session").count() == 2
 
 
+def test_a_resent_purchase_and_a_faulty_snapshot_are_reported_and_stop_nothing(spark, warehouse, tmp_path):
+    deliver_first_days(tmp_path / "sound")
+    logs = Logs(spark, str(shutil.copytree(tmp_path / "sound", tmp_path / "faulty")))
+    receive_new_files(warehouse, logs)
+    deliver(tmp_path / "faulty", "event_transaction", [purchase(key, "p", at(0).isoformat()) for key in ("t1", "t9")])
+    deliver(tmp_path / "faulty", "dim_players", [("p", "FR")])
+    for folder in ("sound", "faulty"):
+        deliver_held_up_rows(tmp_path / folder)
+    assert [run_scheduled(warehouse, logs).refused for _ in range(2)] == [2, 2]
+    assert_equals_full_build(warehouse, Logs(spark, str(tmp_path / "sound")), ALL_TABLES)
+
+
+def test_refreshing_one_session_opens_no_other_month(spark, tmp_path):
+    warehouse, logs = Warehouse(spark, str(tmp_path / "warehouse"), "month"), Logs(spark, str(tmp_path))
+    others = [row for month in range(6) for row in duel(f"other-{month}", {month * 31 * DAY: 10})]
+    deliver(tmp_path, "event_session", [upload("1", document_text("s", duel("s", {0: 90, 93 * DAY: 90}) + others))])
+    deliver(tmp_path, "fact_session", [])
+    load_sources(warehouse, logs, "sessions")
+    build.build_staging(warehouse)
+
+    # The session has ticks in June and September. The late one in July makes its two windows three.
+    late = [upload("2", document_text("s", duel("s", {31 * DAY: 90})))]
+    deliver(tmp_path, "event_session", late)
+    warehouse["event_session"].append(frame(spark, schemas.DOCUMENTS, late))
+    with recording_reads() as read:
+        run_incremental(warehouse)
+    for table in ("stage_encounters", "stage_centroids"):
+        opened = " ".join(path.rpartition("=")[2] for path in read if f"/{table}/" in path)
+        assert set(re.findall(r"[\d*]+", opened)) == {"202506", "202507", "202509"}
+    assert_equals_full_build(warehouse, logs)
+
+
+def test_a_new_fact_rewrites_only_its_players_bucket_of_the_lifetime_mart(spark, warehouse):
+    def play(players):
+        warehouse["fact_session"].append(frame(spark, schemas.FACTS, [fact(player, at(0), 2) for player in players]))
+        run_scheduled(warehouse)
+
+    play(map(str, range(640)))
+    before = files_in(warehouse)
+    play(["7"])
+    (written,) = rows_written(warehouse, before, "player_stats_lifetime")
+    assert written < 2 * 640 / warehouse.buckets
+    assert bag(warehouse.read("player_stats_lifetime").select("total_kills")) == bag([(2,)] * 639 + [(4,)])
+
+
 def test_a_run_that_follows_a_build_and_stops_halfway_ends_like_a_full_build(spark, warehouse, tmp_path):
     logs = Logs(spark, str(tmp_path))
     duels = duel("long", {0: 10, 2 * DAY: 60, 4 * DAY: 10}) + duel("other", {0: 10})

@@ -1,9 +1,7 @@
 """Streams that are cut into several batches, stopped and restarted still equal the batch SQL."""
 
 from itertools import batched
-from math import ceil
 from pathlib import Path
-from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,13 +10,13 @@ from playtrace.plans.build import build_staging
 from playtrace.queries import streams_sql
 from playtrace.queries.common_sql import UPLOADED_HEARTBEATS, mart_windows
 from playtrace.sources import totals
-from playtrace.sources.files import Location
 from playtrace.sources.logs import Logs
 from playtrace.sources.tables import BatchLog
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming import documents, marts, positions
 from tests.awkward_logs import BROKEN_DOCUMENTS, add_awkward_rows
-from tests.rows import START, bag, beat, deliver, purchase, sql_over, stopping_at
+from tests.rows import START, bag, beat, deliver, purchase, stopping_at
+from tests.streams import assert_matches, deliver_in_parts, drain_with_a_stop, three_teams
 
 
 @pytest.fixture(scope="module")
@@ -35,35 +33,7 @@ def logs(spark, tmp_path):
 
 @pytest.fixture
 def feed():
-    """Three teams over two hours, with delays on both sides of the limit, in order of arrival."""
-    random, rows = Random(9), [beat("a", None), beat("a", 9000, delay=-8000)]
-    for second in range(0, 7200, 60):
-        for team in "aabbc":
-            x = 0 if team == "a" else random.choice([0, 0, 40, 90] if team == "b" else [0, 99, 99, 99])
-            rows.append(beat(team, second, x, delay=random.choice([0, 1, 300, 600, 601])))
-    return sorted(rows, key=lambda row: row["received_at"])
-
-
-def deliver_in_parts(folder, log, rows, parts=3):
-    for part in batched(rows, ceil(len(rows) / parts)):
-        deliver(folder, log, part)
-
-
-def drain_with_a_stop(start, table):
-    """Fails the second micro-batch just before its write to the table counts, then restarts."""
-
-    def marks_second_batch(_, target):
-        return f"/{table}/" in target.path and "/_applied/" in target.path and target.path.endswith("00000001")
-
-    with stopping_at(Location, "move_to", marks_second_batch):
-        start().awaitTermination()
-    start().awaitTermination()
-
-
-def assert_matches(rows, folder, statement):
-    expected = sql_over(folder).sql(statement).to_arrow_table()
-    assert expected.num_rows > 0
-    assert bag(rows.select(*expected.column_names)) == bag(expected)
+    return three_teams()
 
 
 def test_documents(warehouse, logs, tmp_path, awkward_rows):
@@ -85,20 +55,15 @@ def test_staging_stream_takes_over_from_a_build(spark, logs, tmp_path, awkward_r
     assert_matches(warehouse.read("stage_encounters"), tmp_path, windows)
 
 
-@pytest.mark.parametrize(
-    ("direction", "failing_table"),
-    [(1, "live_centroids"), (-1, "live_encounters")],
-    ids=["in order", "reversed"],
-)
-def test_live_positions(spark, logs, tmp_path, monkeypatch, feed, direction, failing_table):
+@pytest.mark.parametrize("direction", [1, -1], ids=["in order", "reversed"])
+def test_live_centroids(spark, logs, tmp_path, monkeypatch, feed, direction):
     monkeypatch.setattr(totals, "BATCHES_PER_MERGE", 1)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "hour")
     deliver_in_parts(tmp_path, "player_heartbeats", feed[::direction])
     stream = logs.stream("player_heartbeats", files_per_batch=1)
-    drain_with_a_stop(lambda: positions.stream_encounters(warehouse, stream), failing_table)
+    drain_with_a_stop(lambda: positions.stream_centroids(warehouse, stream), "live_centroids")
     centroids = warehouse.read("live_centroids")
     assert_matches(centroids, tmp_path, streams_sql.STREAM_CENTROIDS)
-    assert_matches(warehouse.read("live_encounters"), tmp_path, streams_sql.STREAM_ENCOUNTERS)
     counted = centroids.groupBy().sum("heartbeat_count").first()[0]
     assert counted + warehouse.read("late_heartbeats").count() == len(feed)
 

@@ -12,10 +12,11 @@ from playtrace.session import inline_if_few, materialized, run_together, shared_
 from playtrace.sources.files import Location, export_folder
 from playtrace.sources.tables import KeyViolationError, TableSpec
 from playtrace.sources.warehouse import InterruptedWriteError, Warehouse
-from tests.rows import bag, failing_inside_write, frame, plan_of, stopping_at
+from tests.rows import bag, failing_inside_write, files_in, frame, plan_of, recording_reads, rows_written, stopping_at
 
 SCHEMA = schemas.columns(key=TEXT, time=TIME, value=INT)
 CHANGING = TableSpec("test", "changing", SCHEMA, "time")
+BUCKETED = TableSpec("test", "bucketed", SCHEMA, "time", bucket_key=("key",))
 GROWING = TableSpec("test", "growing", SCHEMA, "time", primary_key="key", append_only=True)
 MONDAY, TUESDAY, FRIDAY = (datetime(2025, 6, day, 9) for day in (2, 3, 6))
 
@@ -26,7 +27,7 @@ def rows(spark):
 
 
 def files_of(table, period):
-    return sorted(Path(table.location.path, f"period={period}").glob("*.parquet"))
+    return sorted(Path(table.location.path).glob(f"*/*/period={period}/*.parquet"))
 
 
 def is_marking(_, target):
@@ -61,8 +62,31 @@ def test_upsert_replaces_groups_and_rewrites_only_their_partitions(warehouse, ro
     for _ in range(2):
         table.upsert(rows(*batch), ["key"], nulls_match=False, change="once")
     assert bag(table.read()) == bag([*batch, ("b", FRIDAY, 3), (None, None, 4)])
-    assert files_of(table, 20250606) == untouched
-    assert not list(Path(table.location.path, "_staged").iterdir())
+    assert files_of(table, 20250606) == untouched != []
+    assert table.periods() == [0, 20250603, 20250606]
+
+
+def test_one_corrected_key_is_found_in_one_bucket_and_rewrites_that_once(warehouse, rows):
+    table = warehouse.table(BUCKETED)
+    stored = [(f"k{number}", (MONDAY, FRIDAY)[number % 2], 0) for number in range(2000)]
+    table.replace(rows(*stored))
+    before = files_in(warehouse)
+    with recording_reads() as read:
+        table.upsert(rows(("k0", MONDAY, 1)), ["key"])
+    assert len({path.split("/")[-2] for path in read if "/bucketed/" in path}) == 1
+    (written,) = rows_written(warehouse, before, "bucketed")
+    assert written < 2 * 1000 / warehouse.buckets
+    assert bag(table.read()) == bag([("k0", MONDAY, 1), *stored[1:]])
+
+
+def test_rows_on_a_side_that_is_not_in_use_never_come_back(warehouse, rows):
+    table = warehouse.table(BUCKETED)
+    for value, time in enumerate([MONDAY, MONDAY, FRIDAY, MONDAY, FRIDAY]):
+        begun_earlier, old = table.read(), bag(table.read())
+        table.upsert(rows(("a", time, value)), ["key"])
+        assert (bag(begun_earlier), bag(table.read())) == (old, bag([("a", time, value)]))
+    with pytest.raises(Exception, match="outside the partitions"):
+        table.rewrite([20250602], rows(("b", FRIDAY, 0)))
 
 
 def test_upsert_needs_no_time_partitions_and_keeps_the_primary_key(spark, warehouse):
@@ -118,10 +142,10 @@ def test_an_update_that_stops_while_publishing_loses_nothing(warehouse, rows):
     table.replace(rows(("a", MONDAY, 1), ("b", MONDAY, 2)))
     with stopping_at(Location, "move_to", is_marking):
         table.upsert(rows(("a", MONDAY, 3)), ["key"], change="first")
-    # The worst moment to stop: the old files are gone and the new ones are not in place.
-    rows().write.parquet(f"{table.location.path}/period=20250602", "overwrite")
-    assert bag(table.read()) == bag([("a", MONDAY, 3), ("b", MONDAY, 2)])
+    # The worst moment to stop: all the new files are in place and the marker is not.
+    assert bag(table.read()) == bag([("a", MONDAY, 1), ("b", MONDAY, 2)])
     table.upsert(rows(("c", FRIDAY, 4)), ["key"])
+    table.upsert(rows(("a", MONDAY, 3)), ["key"], change="first")
     assert bag(table.read()) == bag([("a", MONDAY, 3), ("b", MONDAY, 2), ("c", FRIDAY, 4)])
     assert table.has_applied("first")
 
