@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache, reduce
 from tempfile import TemporaryDirectory
 
@@ -24,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
+_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch scope", default=None)
+
 
 def start_session(app_name: str = "playtrace") -> SparkSession:
     """A session for the command line. Master, memory and folders come from ``spark-submit``."""
@@ -51,7 +54,23 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """A new, empty folder in the shared folder."""
-    return ScratchFolder(shared_folder(spark), purpose)
+    return ScratchFolder(_scope.get() or shared_folder(spark), purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes at its end every scratch folder that this thread makes in the block.
+
+    An operator's result may be read from tables that the operator stored. Write it out inside such
+    a block, and nothing is left behind.
+    """
+    folder = scratch_folder(spark, "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

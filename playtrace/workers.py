@@ -8,7 +8,8 @@ from zipfile import ZIP_DEFLATED, ZipFile
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from playtrace.session import scratch_folder
+from playtrace.session import shared_folder
+from playtrace.sources.files import ScratchFolder
 
 _PACKAGE = Path(__file__).resolve().parent
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
@@ -24,7 +25,7 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if spark.sparkContext not in _supplied:
-        folder = scratch_folder(spark, "code")
+        folder = ScratchFolder(shared_folder(spark), "code")
         target = folder / f"{folder.name}.zip"
         target.write_bytes(_archive())
         spark.sparkContext.addPyFile(target.path)

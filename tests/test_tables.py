@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtrace import schemas
 from playtrace.schemas import INT, TEXT, TIME, SchemaDriftError
-from playtrace.session import inline_if_few, materialized, run_together, shared_folder
+from playtrace.session import inline_if_few, materialize, materialized, run_together, scratch_scope, shared_folder
 from playtrace.sources.files import Location, export_folder
 from playtrace.sources.tables import KeyViolationError, TableSpec
 from playtrace.sources.warehouse import InterruptedWriteError, Warehouse
@@ -205,7 +205,9 @@ def test_scratch_rows_lie_in_the_shared_folder_and_are_cleared(spark, rows):
     with materialized(rows(("a", MONDAY, 1))) as kept:
         file = kept.inputFiles()[0]
         assert spark.conf.get("spark.checkpoint.dir") in file
-    assert not Location(spark, file).exists()
+    with scratch_scope(spark):
+        scoped = materialize(rows(("a", MONDAY, 1))).inputFiles()[0]
+    assert not Location(spark, file).exists() and not Location(spark, scoped).exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
