@@ -1,14 +1,14 @@
 """Language identification by logistic regression on TF-IDF weighted character n-grams."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrace.llm.regression import Example, FollowTheRegularisedLeader, fit_temperature, softmax
+from playtrace.llm.regression import Example, FollowTheRegularisedLeader, SparseWeights, fit_temperature, softmax
 from playtrace.llm.rows import with_fields
 from playtrace.llm.workers import share
 from playtrace.workers import prepare_workers
@@ -41,56 +41,44 @@ def tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Its size is bounded by the number of hashed features and of languages.
-
-    ``slots`` gives each feature's row in ``weights``. Features without any weight share row 0.
-    """
+    """Its size is bounded by the number of hashed features and by the sample that it learned from."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
-    slots: np.ndarray
-    weights: np.ndarray
+    weights: SparseWeights
     temperature: float = 1.0
 
-    def logits(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return (values @ self.weights.take(self.slots[features], axis=0)).astype(float)
-
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language and its calibrated probability."""
+        """The most likely language, or of several the first by name, and its calibrated probability."""
         if text is None or not self.languages:
             return UNDETERMINED, 0.0
-        chances = softmax(self.logits(*tf_idf(text, self.idf)) / self.temperature)
+        chances = softmax(self.weights.logits(*tf_idf(text, self.idf)) / self.temperature)
         return self.languages[chances.argmax()], float(chances.max())
 
 
 def train_language_model(
-    documents: DataFrame,
-    sample_size: int = 8000,
-    max_languages: int = 256,
-    learner: FollowTheRegularisedLeader = FollowTheRegularisedLeader(),
+    documents: DataFrame, sample_size: int = 8000, learner: FollowTheRegularisedLeader = FollowTheRegularisedLeader()
 ) -> LanguageModel:
-    """Learns from the ``text`` and ``lang`` of the documents that have a language and a letter.
+    """Learns every ``lang`` from the ``text`` of the documents that have a language and a letter.
 
     Document frequencies are counted over all of them. The weights are fitted to a sample of at most
-    ``sample_size`` distinct whole texts, drawn by hash in equal parts from the ``max_languages``
-    most frequent languages. Every fifth of those is held back to set the temperature.
+    ``sample_size`` distinct whole texts, drawn by hash in equal parts from all languages. Every
+    fifth text of a language is held back to set the temperature. If there are more languages than
+    the sample has room for, that is an error.
     """
     prepare_workers(documents.sparkSession)
     labelled = documents.select("lang", _if_it_has_a_letter().alias("text")).dropna()
-    idf = _inverse_document_frequencies(labelled)
     counted = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
-    texts_by_language = dict(sorted(counted.orderBy(F.desc("texts"), "lang").limit(max_languages).collect()))
-    examples = _sample(labelled, texts_by_language, sample_size, idf) if texts_by_language else []
+    texts_by_language = dict(sorted(counted.orderBy("lang").take(sample_size + 1)))
+    if len(texts_by_language) > sample_size:
+        raise ValueError(f"there are over {sample_size} languages; raise sample_size, so that each has an example")
+    idf = _inverse_document_frequencies(labelled)
+    examples, held_back = _sample(labelled, texts_by_language, sample_size, idf) if texts_by_language else ([], [])
 
-    every_fifth = slice(_CALIBRATION_STRIDE - 1, None, _CALIBRATION_STRIDE)
-    held_back = examples[every_fifth]
-    del examples[every_fifth]
-    weights = learner.fit(examples, len(idf), len(texts_by_language)).astype(np.float32)
-    in_use = weights.any(axis=1)
-    slots = (np.cumsum(in_use) * in_use).astype(np.int32)
-    model = LanguageModel(tuple(texts_by_language), idf, slots, np.insert(weights[in_use], 0, 0, axis=0))
-    logits = np.array([model.logits(example.features, example.values) for example in held_back])
-    return replace(model, temperature=fit_temperature(logits, np.array([example.label for example in held_back])))
+    weights = learner.fit(examples, len(idf), len(texts_by_language))
+    logits = np.array([weights.logits(example.features, example.values) for example in held_back])
+    temperature = fit_temperature(logits, np.array([example.label for example in held_back]))
+    return LanguageModel(tuple(texts_by_language), idf, weights, temperature)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,9 +132,13 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + holders.max()) / (1 + holders))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, texts_by_language: dict[str, int], size: int, idf: np.ndarray) -> list[Example]:
-    languages = list(texts_by_language)
-    rates = F.lit([size / len(languages) / count for count in texts_by_language.values()])
+def _sample(
+    labelled: DataFrame, texts_by_language: dict[str, int], size: int, idf: np.ndarray
+) -> tuple[list[Example], list[Example]]:
+    """The examples to learn from, with the languages taking turns, and those to hold back."""
+    languages, quota = list(texts_by_language), size // len(texts_by_language)
+    # Thinning to a little over the quota first keeps every task from sending its own best draws.
+    rates = F.lit([(1.1 * quota + 30) / count for count in texts_by_language.values()])
     drawn = (
         labelled.select(
             "text",
@@ -155,8 +147,8 @@ def _sample(labelled: DataFrame, texts_by_language: dict[str, int], size: int, i
         )
         .where(F.col("lot") <= F.get(rates, F.col("label")))
         .distinct()
-        .orderBy("lot", "label")
-        .limit(size)
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("lot", "text")))
+        .where(F.col("place") <= quota)
     )
 
     @F.arrow_udf("features binary, values binary")
@@ -164,7 +156,8 @@ def _sample(labelled: DataFrame, texts_by_language: dict[str, int], size: int, i
         vectors = [tuple(part.tobytes() for part in tf_idf(text.as_py(), idf)) for text in texts]
         return pa.array(vectors, pa.struct({"features": pa.binary(), "values": pa.binary()}))
 
-    return [
-        Example(np.frombuffer(features, np.uint32), np.frombuffer(values, np.float32), label)
-        for _, label, (features, values) in sorted(drawn.select("lot", "label", vectorize("text")).collect())
-    ]
+    examples, held_back = [], []
+    for place, label, (features, values) in sorted(drawn.select("place", "label", vectorize("text")).collect()):
+        example = Example(np.frombuffer(features, np.uint32), np.frombuffer(values, np.float32), label)
+        (examples if place % _CALIBRATION_STRIDE else held_back).append(example)
+    return examples, held_back

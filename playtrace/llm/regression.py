@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,27 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class SparseWeights:
+    """Feature ``f`` has the entries from ``starts[f]`` to before ``starts[f + 1]``, each for one of the ``classes``."""
+
+    starts: np.ndarray
+    labels: np.ndarray
+    values: np.ndarray
+    classes: int
+
+    def entries(self, features: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries that a sparse vector meets, and its value at each."""
+        firsts = self.starts[features]
+        counts = self.starts[features + 1] - firsts
+        ends = np.cumsum(counts)
+        return np.repeat(firsts - ends + counts, counts) + np.arange(ends[-1]), np.repeat(values, counts)
+
+    def logits(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        entries, inputs = self.entries(features, values)
+        return np.bincount(self.labels[entries], self.values[entries] * inputs, self.classes)
+
+
 @dataclass(frozen=True)
 class FollowTheRegularisedLeader:
     """FTRL-Proximal of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013).
@@ -34,25 +57,44 @@ class FollowTheRegularisedLeader:
     l2: float = 0.01
     epochs: int = 2
 
-    def fit(self, examples: Sequence[Example], features: int, classes: int) -> np.ndarray:
-        """The weights, with a row for each feature and a column for each class."""
-        pull, squared_gradients = np.zeros((2, features, classes))
+    def fit(self, examples: Sequence[Example], features: int, classes: int) -> SparseWeights:
+        """The weights that are not zero.
+
+        A feature has a weight only for the classes in whose examples it occurs, so the state is never
+        larger than the examples, however many classes there are.
+        """
+        model = _observed_pairs(examples, features, classes)
+        pull, squared_gradients = np.zeros((2, len(model.labels)))
         for _ in range(self.epochs):
-            for active, values, label in examples:
-                pulled, squares = pull[active], squared_gradients[active]
+            for example in examples:
+                active, inputs = model.entries(example.features, example.values)
+                pulled, squares, labels = pull[active], squared_gradients[active], model.labels[active]
                 weights = self._weights(pulled, squares)
-                error = softmax(values @ weights)
-                error[label] -= 1
-                gradient = np.outer(values, error)
+                error = softmax(np.bincount(labels, weights * inputs, classes))
+                error[example.label] -= 1
+                gradient = inputs * error[labels]
                 squared_gradients[active] = grown = squares + gradient**2
                 pull[active] = pulled + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
-        return self._weights(pull, squared_gradients)
+        weights = self._weights(pull, squared_gradients).astype(np.float32)
+        kept = np.flatnonzero(weights)
+        return SparseWeights(kept.searchsorted(model.starts), model.labels[kept], weights[kept], classes)
 
     def _weights(self, pull: np.ndarray, squared_gradients: np.ndarray) -> np.ndarray:
         stiffness = (self.beta + np.sqrt(squared_gradients)) / self.alpha + self.l2
         return (pull.clip(-self.l1, self.l1) - pull) / stiffness
 
 
+def _observed_pairs(examples: Sequence[Example], features: int, classes: int) -> SparseWeights:
+    pairs = [np.zeros(0, np.int64)]
+    for label, own in groupby(sorted(examples, key=attrgetter("label")), attrgetter("label")):
+        occurs = np.zeros(features, bool)
+        for example in own:
+            occurs[example.features] = True
+        pairs.append(np.flatnonzero(occurs) * classes + label)
+    owners, labels = np.divmod(np.sort(np.concatenate(pairs)), max(classes, 1))
+    return SparseWeights(owners.searchsorted(np.arange(features + 1)), labels, np.zeros(len(labels)), classes)
+
+
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least cross-entropy on held-back examples; 1 without any.
 
@@ -61,7 +103,8 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     if not len(labels):
         return 1.0
     count, classes = logits.shape
-    targets = (np.eye(classes)[labels] * count + 1) / (count + classes)
+    targets = np.full(logits.shape, 1 / (count + 2) / max(classes - 1, 1))
+    targets[np.arange(count), labels] = (count + 1) / (count + 2)
 
     def cross_entropy(temperature: float) -> float:
         return -(targets * np.log(softmax(logits / temperature) + 1e-300)).sum()

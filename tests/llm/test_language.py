@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import product
+from math import copysign, log, sqrt
 from random import Random
 from zlib import crc32
 
@@ -53,12 +56,70 @@ def test_little_or_nothing_to_learn_from(spark, rows, expected):
     assert language.keep_identified(documents, model).count() == len(rows)
 
 
+def dense(weights):
+    return np.array([weights.logits(np.array([feature]), np.ones(1)) for feature in range(len(weights.starts) - 1)])
+
+
+def test_three_hundred_languages_are_all_learned_by_a_small_model(spark):
+    random = Random(5)
+    alphabets = {f"l{number}": [chr(0x4E00 + random.randrange(3000)) for _ in range(12)] for number in range(300)}
+
+    def texts(each):
+        return [(1, "".join(random.choices(letters, k=80)), lang) for lang, letters in [*alphabets.items()] * each]
+
+    model = language.train_language_model(corpus(spark, [*texts(6), (2, "a single text", "rare")]))
+    unseen = corpus(spark, [*texts(1), (3, "a single text", "rare")])
+    assert len(model.weights.values) < 300_000
+    assert language.identify_languages(unseen, model).where("lang = lang_pred AND score > 0.5").count() == 301
+    with pytest.raises(ValueError, match="over 299 languages"):
+        language.train_language_model(unseen, sample_size=299)
+
+
+def test_equally_likely_languages_give_the_first_by_name(spark):
+    documents = corpus(spark, [(1, "word", "bb"), (2, "word", "aa")])
+    model = language.train_language_model(documents, learner=FollowTheRegularisedLeader(l1=99))
+    assert model.predict("word") == ("aa", 0.5)
+
+
+def test_features_equal_plain_tf_idf_over_all_documents(spark):
+    def grams(text):
+        padded = f" {text.lower()} "
+        return Counter(padded[at : at + size] for size in (1, 2, 3) for at in range(len(padded) - size + 1))
+
+    texts = ["Abba", "abc abc", "é𝔘b", "Abba"]
+    model = language.train_language_model(corpus(spark, [(1, text, "aa") for text in texts]), sample_size=1)
+    holders = Counter(gram for text in texts for gram in grams(text))
+    plain = [(1 + log(count)) * (1 + log(5 / (1 + holders[gram]))) for gram, count in grams("abc bab").items()]
+    assert np.allclose(sorted(language.tf_idf("abc bab", model.idf)[1]), sorted(plain) / np.linalg.norm(plain))
+
+
+def test_the_learner_equals_the_published_update_weight_by_weight():
+    random, learner = np.random.default_rng(6), FollowTheRegularisedLeader()
+    examples = [Example(random.permutation(30)[:4], random.random(4), random.integers(3)) for _ in range(40)]
+    pairs = {(feature, example.label) for example in examples for feature in example.features}
+    z, n = Counter(), Counter()
+
+    def weight(pair):
+        rate = (learner.beta + sqrt(n[pair])) / learner.alpha + learner.l2
+        return 0 if abs(z[pair]) <= learner.l1 else -(z[pair] - copysign(learner.l1, z[pair])) / rate
+
+    for features, values, label in examples * learner.epochs:
+        chances = softmax(np.array([values @ [weight((feature, k)) for feature in features] for k in range(3)]))
+        for (feature, value), k in product(zip(features, values), range(3)):
+            if (pair := (feature, k)) in pairs:
+                gradient = (chances[k] - (k == label)) * value
+                z[pair] += gradient - (sqrt(n[pair] + gradient**2) - sqrt(n[pair])) / learner.alpha * weight(pair)
+                n[pair] += gradient**2
+    expected = [[weight((feature, k)) for k in range(3)] for feature in range(30)]
+    assert np.allclose(dense(learner.fit(examples, 30, 3)), expected, atol=1e-6)
+
+
 def test_the_l1_penalty_zeroes_features_that_tell_nothing():
     examples = [Example(np.array([n % 2, 2 + n]), np.array([1, 0.01]), n % 2) for n in range(200)]
-    weights = FollowTheRegularisedLeader().fit(examples, 202, 2)
-    assert weights[0, 0] > 0 > weights[0, 1] and weights[1, 1] > 0 > weights[1, 0]
+    weights = dense(FollowTheRegularisedLeader().fit(examples, 202, 2))
+    assert weights[0, 0] > 0 == weights[0, 1] and weights[1, 1] > 0 == weights[1, 0]
     assert not weights[2:].any()
-    assert FollowTheRegularisedLeader(l1=0).fit(examples, 202, 2)[2:].all()
+    assert dense(FollowTheRegularisedLeader(l1=0).fit(examples, 202, 2))[2:].any(axis=1).all()
 
 
 def test_the_temperature_undoes_overconfidence():
