@@ -4,6 +4,7 @@ Lists, markup, shouting and keyword spam all differ from prose in their mix of c
 in their use of the language's commonest words. Everything here is a built-in Spark expression.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
@@ -12,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrace.llm.columns import let, or_empty, total
+from playtrace.llm.columns import WORD, let, or_empty, total
 from playtrace.llm.rows import with_fields
 
 # A character counts in the first class that holds it, or else in a last class of all others. The
@@ -27,18 +28,20 @@ CHARACTER_CLASSES = {
     "punctuation": r"\p{P}",
     "digit": r"\p{N}",
 }
-WHITE_SPACE = r"\x20\x09-\x0D"
 REPEAT_WINDOW = 8
+# More values than the world has languages mean that a column holds something else.
+MOST_LANGUAGES = 10_000
 
 _SMOOTHING = 0.5
 _CLASS_INDEX = {name: at for at, name in enumerate(CHARACTER_CLASSES)}
-_PROFILES = "array<struct<lang:string,class_shares:array<double>,words:array<string>,word_shares:array<double>>>"
+_PROFILE = "struct<lang:string,size:long,class_shares:array<double>,words:array<string>,word_shares:array<double>>"
 
 
 class LanguageProfile(NamedTuple):
-    """A language's share of each character class, and of each common word and then all other words."""
+    """A language's ``size`` in words, its share of each character class, and of each common word and all others."""
 
     lang: str
+    size: int
     class_shares: list[float]
     words: list[str]
     word_shares: list[float]
@@ -48,7 +51,8 @@ class LanguageProfile(NamedTuple):
 class QualityLimits:
     """Distances are Jensen-Shannon distances in base 2, from 0 (alike) to 1 (nothing in common).
 
-    A histogram of fewer characters or words than its guard says too little and is not judged.
+    A histogram of fewer characters or words than its guard says too little and is not judged, and
+    nothing is judged by a profile of fewer words than the word guard.
     """
 
     min_words: int = 20
@@ -59,14 +63,12 @@ class QualityLimits:
     word_guard: int = 50
 
 
-def fit_profiles(
-    documents: DataFrame, common_words: int = 20, min_words: int = 1000, max_languages: int = 256
-) -> list[LanguageProfile]:
-    """Profiles from all documents of each ``lang``.
+def fit_profiles(documents: DataFrame, common_words: int = 20) -> list[LanguageProfile]:
+    """A profile for every ``lang`` that has a word, from all of its documents.
 
-    The ``max_languages`` largest languages get one if they have ``min_words`` words. Words are
-    counted exactly. A character class gets the median of its shares in the documents, so that the
-    junk in a corpus does not become the norm.
+    Words are counted exactly, and equally frequent ones are taken in the order of their code points.
+    A character class gets the median of its shares in the documents, so that the junk in a corpus
+    does not become the norm. Over ``MOST_LANGUAGES`` languages are an error.
     """
     labelled = documents.select("lang", "text").dropna()
     # The null word stands for all words, so it takes first place and gives the language's size.
@@ -84,7 +86,6 @@ def fit_profiles(
         .where(F.col("place") <= common_words + 1)
         .groupBy("lang")
         .agg(F.max("count").alias("size"), ranked.alias("top"))
-        .where(F.col("size") >= min_words)
     )
     # In whole thousandths, a median keeps at most 1,001 counters however many documents it sees.
     thousandths = [F.round(F.col("classes")[at] / F.col("length") * 1000) for at in range(len(_CLASS_INDEX) + 1)]
@@ -94,10 +95,12 @@ def fit_profiles(
         .groupBy("lang")
         .agg(F.array(*(F.median(share) + _SMOOTHING for share in thousandths)).alias("classes"))
     )
-    largest = commonest.join(classes, "lang").orderBy(F.desc("size"), "lang").limit(max_languages)
-    found = largest.select("lang", "classes", "top.word", "top.count").collect()
+    described = commonest.join(classes, "lang").select("lang", "classes", "top.word", "top.count")
+    found = described.orderBy("lang").take(MOST_LANGUAGES + 1)
+    if len(found) > MOST_LANGUAGES:
+        raise ValueError(f"lang has over {MOST_LANGUAGES} values, so it cannot be a column of languages")
     return [
-        LanguageProfile(lang, _shares(medians), words, _shares([*counts, size - sum(counts)]))
+        LanguageProfile(lang, size, _shares(medians), words, _shares([*counts, size - sum(counts)]))
         for lang, medians, (_, *words), (size, *counts) in found
     ]
 
@@ -112,12 +115,13 @@ def judge_quality(
     - ``n_repeat_words``: words inside any eight-word window that occurs twice or more.
     - ``base_failed``: too few words, as in a null text, or too many repeated ones.
     - ``profile``, ``char_distance``, ``word_distance``: the language compared with, and how far it
-      is. A document whose ``lang`` is null or has no profile is compared with the nearest one.
-      All three are null without words or without any profile, and then do not count.
+      is. A document whose ``lang`` is null or has no profile is compared with the nearest one, or
+      the first by name of equally near ones. All three are null without words or without any
+      profile, and then do not count.
     - ``kept``: not ``base_failed``, and neither distance is too large. Each limit is widened by
-      what chance alone adds to the distance of a histogram of that size.
+      what chance alone adds to the distance, given the sizes of the document and of the profile.
     """
-    known = F.array(*(F.struct(*map(F.lit, profile)) for profile in profiles)).cast(_PROFILES)
+    known = F.from_json(F.lit(json.dumps([profile._asdict() for profile in profiles])), f"array<{_PROFILE}>")
     own = F.filter(known, lambda profile: profile["lang"] == F.col("lang"))
     candidates = F.when(F.size(own) > 0, own).otherwise(known)
     text = or_empty("text")
@@ -168,8 +172,8 @@ def _fit(words: Column, classes: Column, profile: Column, limits: QualityLimits)
     word_shares, class_shares = profile["word_shares"], profile["class_shares"]
 
     def too_far(distance: Column, limit: float, size: Column, guard: int, shares: Column) -> Column:
-        by_chance = (F.size(shares) - 1) / (8 * log(2) * size)
-        return (size >= guard) & (distance * distance > limit**2 + by_chance)
+        by_chance = (F.size(shares) - 1) / (8 * log(2)) * (1 / size + 1 / profile["size"])
+        return (size >= guard) & (profile["size"] >= limits.word_guard) & (distance * distance > limit**2 + by_chance)
 
     def verdict(distances: Column) -> Column:
         of_words, of_chars = distances[0], distances[1]
@@ -193,7 +197,7 @@ def _shares(counts: Sequence[float]) -> list[float]:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
 def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
@@ -206,7 +210,7 @@ def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 

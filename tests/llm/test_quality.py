@@ -1,7 +1,9 @@
 import re
 from collections import Counter
-from math import log2, sqrt
+from math import floor, log, log2, sqrt
 from random import Random
+from statistics import median
+from unicodedata import category
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,7 +50,7 @@ def test_junk_is_far_from_its_language_and_prose_is_not(spark, profiles):
     cases = [
         (text, "aa", True, "aa"),
         (prose(random, 300, "bb"), None, True, "bb"),
-        (text, "cc", True, "aa"),
+        (text, "cc", True, "cc"),
         (text, "bb", False, "bb"),
         (text.upper(), "aa", False, "aa"),
         (text + " " + "$" * 3000, "aa", False, "aa"),
@@ -61,6 +63,66 @@ def test_junk_is_far_from_its_language_and_prose_is_not(spark, profiles):
     assert [(row["kept"], row["profile"]) for row in records(judged)] == [case[2:] for case in cases]
 
 
+def test_every_language_is_judged_by_its_own_profile_however_small_or_many(spark):
+    random = Random(5)
+    rows = [(0, prose(random, 400), "aa") for _ in range(20)] + [(1, prose(random, 115, "bb"), "bb") for _ in range(6)]
+    rows += [(2, prose(random, 60, "cc"), f"l{number}") for number in range(300)]
+    profiles = quality.fit_profiles(corpus(spark, rows))
+    unseen = [(3, prose(random, 300, "bb"), "bb") for _ in range(6)]
+    judged = quality.judge_quality(corpus(spark, rows + unseen), profiles)
+    assert judged.where("kept AND profile = lang").count() == 332
+
+
+def test_ties_go_to_the_first_word_and_the_first_language(spark):
+    profiles = quality.fit_profiles(corpus(spark, [(1, "c b a", "yy"), (2, "c b a", "xx")]), common_words=2)
+    assert [profile.words for profile in profiles] == [["a", "b"]] * 2
+    assert quality.judge_quality(corpus(spark, [(3, "a b")]), profiles).first().profile == "xx"
+
+
+def plain_classes(text):
+    def number(character):
+        kind = category(character)
+        tests = [character == " ", kind in ("Ll", "Lo", "Lm") or kind[0] == "M", "\t" <= character <= "\r"]
+        tests += [kind in ("Lu", "Lt"), character in "#*$%&|<>", character in "!?", kind[0] == "P", kind[0] == "N"]
+        return [*tests, True].index(True)
+
+    counts = [0] * 9
+    for character, count in Counter(text).items():
+        counts[number(character)] += count
+    return counts
+
+
+def plain_distance(one, other):
+    pairs = [(p / sum(one), q / sum(other)) for p, q in zip(one, other)]
+    return sqrt(sum(share * log2(2 * share / sum(pair)) for pair in pairs for share in pair if share) / 2)
+
+
+def test_the_query_equals_a_plain_version(spark, sample_logs):
+    rows = pq.read_table(sample_logs / "sf0.01/documents.parquet").to_pylist()
+    found = {row["doc_id"]: row for row in records(queries.quality_rules(spark, str(sample_logs / "sf0.01")))}
+    for lang in {row["lang"] for row in rows}:
+        texts = {row["doc_id"]: row["text"] for row in rows if row["lang"] == lang}
+        classes = {key: plain_classes(text) for key, text in texts.items()}
+        usual = [median(floor(own[at] / sum(own) * 1000 + 0.5) for own in classes.values()) + 0.5 for at in range(9)]
+        every_word = Counter(word for text in texts.values() for word in text.encode().split())
+        common = sorted(every_word, key=lambda word: (-every_word[word], word))[:20]
+
+        def histogram(words, common=common):
+            return [*(words[word] for word in common), words.total() - sum(words[word] for word in common)]
+
+        for key, text in texts.items():
+            words = Counter(text.encode().split())
+            distances = plain_distance(classes[key], usual), plain_distance(histogram(words), histogram(every_word))
+            too_far = any(
+                size >= guard and distance**2 > limit**2 + bins / (8 * log(2)) * (1 / size + 1 / every_word.total())
+                for distance, (size, guard, limit, bins) in zip(
+                    distances, [(len(text), 100, 0.35, 8), (words.total(), 50, 0.25, 20)]
+                )
+            )
+            assert (found[key]["char_distance"], found[key]["word_distance"]) == pytest.approx(distances)
+            assert found[key]["kept"] == (not too_far and not plain_counts(text)[-1])
+
+
 def test_distance_by_hand(spark):
     half_shared = sqrt((log2(4 / 3) + 0.5 * log2(2 / 3) + 0.5) / 2)
     cases = [([3, 1], [0.75, 0.25], 0), ([5, 0], [0.0, 1.0], 1), ([9, 0], [0.5, 0.5], half_shared)]
