@@ -17,7 +17,29 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 SUPPORT, DOUBT = 0.3, 0.2
 # Words that suggest that a number names a thing and not a person.
 DOUBTFUL_WORDS = ("version", "build", "order", "invoice", "serial", "isbn", "sku", "tracking")
-
+# The length of an account number in each country of the ISO 13616 registry.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+_CARD_WORDS = ("card", "visa", "mastercard", "carte", "karte", "tarjeta")
 _SPANS = "array<struct<start:long,rank:int,end:long,kind:string,score:double>>"
 
 
@@ -77,6 +99,24 @@ def _is_account(match: Column) -> Column:
     return F.length(account).between(15, 34) & passes_mod_97(account)
 
 
+def _account_pattern() -> str:
+    """An account of its country's length, so that a word after it is not swallowed; else of any length."""
+    known = "|".join(
+        f"(?:{codes.replace(' ', '|')})(?: ?[A-Z0-9]){{{length - 2}}}" for length, codes in ACCOUNT_LENGTHS.items()
+    )
+    other = r"[A-Z0-9]{4}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{known}|{other})(?![A-Za-z0-9])"
+
+
+def _beside_a_number(pattern: str) -> str:
+    return rf"(?=[0-9])(?<![A-Za-z0-9])(?:(?<=[0-9][ -]){pattern}(?![A-Za-z0-9])|{pattern}(?=[ -][0-9]))"
+
+
+def _looks_random(match: Column) -> Column:
+    """Words joined by hyphens have neither a digit beside a letter nor several capitals in a row among small ones."""
+    return match.rlike("[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]{2}")
+
+
 def _is_social_security_number(match: Column) -> Column:
     return ~match.rlike("^(?:000|666|9)|-00-|0000$")
 
@@ -92,29 +132,29 @@ CERTAIN = (
         needs="@",
     ),
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address, 0.7, ("ip", "address", "host", "client")),
-    Recognizer(
-        "card", r"[0-9](?:[ -]?[0-9]){13,}+", _is_card, 0.8, ("card", "visa", "mastercard", "carte", "karte", "tarjeta")
-    ),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9]){13,}+", _is_card, 0.8, _CARD_WORDS),
     Recognizer(
         "phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, ("phone", "tel", "call", "mobile", "fax"), needs="+"
     ),
 )
 # Bank accounts; card numbers that stand beside other numbers; and, only with supporting words,
-# US social security numbers and telephone numbers without a country code.
+# such card numbers in groups, US social security numbers, telephone numbers without a country code,
+# and keys or passwords that are assigned to a name.
 LIKELY = (
     Recognizer(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _account_pattern(),
         _is_account,
         0.65,
         ("iban", "account", "bank", "compte", "konto", "cuenta"),
     ),
+    Recognizer("pan", _beside_a_number("[0-9]{14,19}+"), _is_card, 0.55, _CARD_WORDS),
     Recognizer(
         "pan",
-        r"(?<![A-Za-z0-9])(?:(?<=[0-9][ -])[0-9]{14,19}+(?![A-Za-z0-9])|[0-9]{14,19}+(?=[ -][0-9]))",
+        _beside_a_number("[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}+)"),
         _is_card,
-        0.55,
-        ("card", "visa", "mastercard", "carte", "karte", "tarjeta"),
+        0.35,
+        (*_CARD_WORDS, "amex", "cvc", "cvv", "exp"),
     ),
     Recognizer(
         "ssn",
@@ -130,6 +170,14 @@ LIKELY = (
         0.35,
         ("phone", "tel", "call", "mobile", "fax"),
     ),
+    Recognizer(
+        "secret",
+        r"""(?<=[=:] ?["']?|: Bearer )[A-Za-z0-9_+-][A-Za-z0-9_/+-]{15,}+(?:\.[A-Za-z0-9_-]{16,}+)*+={0,2}""",
+        _looks_random,
+        0.35,
+        ("token", "key", "apikey", "secret", "password", "passwd", "authorization"),
+        needs="=:",
+    ),
 )
 RECOGNIZERS = CERTAIN + LIKELY
 

@@ -6,13 +6,15 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from playtrace.llm import queries
-from playtrace.llm.personal_data import find_personal_data, mask_personal_data
+from playtrace.llm.personal_data import DOUBTFUL_WORDS, LIKELY, find_personal_data, mask_personal_data
 from tests.llm.corpus import ODD_TEXTS, corpus, records, with_clashing_columns
 from tests.rows import bag, plan_of
 
 CARD, ACCOUNT = "4111111111111111", "GB82 WEST 1234 5698 7654 32"
+GROUPED_CARD, SECRET = "4111 1111 1111 1111", "madeUP4theTESTS0/notAkey+1"
 
 
 def digits(match):
@@ -32,6 +34,30 @@ PLAIN_RULES = {
 }
 
 
+def is_account(match):
+    account = match.replace(" ", "")
+    return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+PLAIN_CHECKS = {
+    "iban": is_account,
+    "pan": is_card,
+    "ssn": lambda match: match[0] != "9" and match[:3] != "666" and all(map(int, match.split("-"))),
+    "tel": PLAIN_RULES["phone"][1],
+    "secret": lambda match: re.search(r"[A-Za-z]\d|\d[A-Za-z]|[a-z][A-Z][A-Z]", match),
+}
+
+
+def plain_likely_spans(text):
+    for rank, recognizer in enumerate(LIKELY, start=4):
+        gaps = regex.split(recognizer.pattern, text)
+        for at, match in enumerate(regex.finditer(recognizer.pattern, text)):
+            words = set(regex.findall(r"\p{L}+", f"{gaps[at][-40:]} {gaps[at + 1][:20]}".lower()))
+            support, doubt = (not words.isdisjoint(known) for known in (recognizer.context, DOUBTFUL_WORDS))
+            if PLAIN_CHECKS[recognizer.kind](match[0]) and recognizer.score + 0.3 * support - 0.2 * doubt > 0.499:
+                yield match.start(), rank, f"{recognizer.kind}:{match.start()}:{match.end()}"
+
+
 def plain_summary(text):
     spans = sorted(
         (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
@@ -40,19 +66,23 @@ def plain_summary(text):
         if is_valid(match[0])
     )
     counts = (sum(span[1] == rank for span in spans) for rank in range(4))
-    return *counts, sha256(",".join(span[2] for span in spans).encode()).hexdigest()
+    every_span = ",".join(span[2] for span in sorted([*spans, *plain_likely_spans(text or "")]))
+    return *counts, sha256(",".join(span[2] for span in spans).encode()).hexdigest(), every_span
 
 
-def test_certain_spans_equal_the_plain_patterns(spark, sample_logs, tmp_path):
+def test_spans_equal_the_plain_patterns(spark, sample_logs, tmp_path):
     random = Random(1)
-    parts = ["a@b.c", "_d", "@", ".", "-", " ", "𝔘", "1.2.3.4", "256", "0" * 11, CARD, "+1 (555) 010-", "7", " order "]
+    parts = ["a@b.c", "_d", "@", ".", "-", " ", "𝔘", "1.2.3.4", "256", "0" * 11, CARD, "+1 (555) 010-", "7"]
+    parts += [" order "]
     texts = [*ODD_TEXTS, *("".join(random.choices(parts, k=random.randint(1, 14))) for _ in range(3000))]
+    parts += [ACCOUNT, GROUPED_CARD, " card ", " SSN ", "078-05-1120", " call ", "555-010-4477", " key=", SECRET]
+    texts += ["".join(random.choices([*parts, *" " * 9], k=random.randint(1, 14))) for _ in range(3000)]
     texts += pq.read_table(sample_logs / "sf0.01/documents.parquet")["text"].to_pylist()
     rows = [*enumerate(texts), (None, CARD), (None, CARD)]
     with_clashing_columns(corpus(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.personal_data_spans(spark, str(tmp_path))
     assert not re.search("Python|Arrow|Exchange", plan_of(found))
-    assert bag(found.drop("spans")) == bag((key, *plain_summary(text)) for key, text in rows)
+    assert bag(found) == bag((key, *plain_summary(text)) for key, text in rows)
 
 
 def test_checksums_confirm_and_context_adjusts(spark):
@@ -80,6 +110,13 @@ def test_masking_merges_overlaps_and_leaves_the_rest(spark):
         f"{CARD}.1.2.3.4x@example.com and {CARD}": "[EMAIL] and [CARD]",
         "+1 555 010.1.2.3@example.com!": "[PHONE]!",
         f"{CARD}+1 555 010 4477": "[CARD][PHONE]",
+        "IBAN BE68 5390 0754 7034 BIC GEBABEBB": "IBAN [IBAN] BIC GEBABEBB",
+        "IBAN ES9121000418450200051332 EUR": "IBAN [IBAN] EUR",
+        f"card {GROUPED_CARD} 12/27": "card [PAN] 12/27",
+        f"card {GROUPED_CARD.replace(' ', '-')} 123": "card [PAN] 123",
+        f'API_TOKEN = "{SECRET}".': 'API_TOKEN = "[SECRET]".',
+        f"Authorization: Bearer {SECRET}": "Authorization: Bearer [SECRET]",
+        **{text: text for text in ("the key: one-step-after-another", f"digest={SECRET}")},
     }
     masked = mask_personal_data(with_clashing_columns(corpus(spark, enumerate(cases))))
     assert bag(masked) == bag(with_clashing_columns(corpus(spark, enumerate(cases.values()))))
