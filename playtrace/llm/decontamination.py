@@ -9,7 +9,7 @@ each partition: how long the sketches are, which documents are long enough to ho
 how far up a document's own smallest hashes must be looked up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playtrace.llm.columns import let, or_empty, windows
 from playtrace.llm.rows import drop_rows, pick_rows, row_key
 from playtrace.operators.keys import per_key
-from playtrace.session import materialize
+from playtrace.session import intermediate_tables, materialize
 
 _HITS_NEEDED = 2
 _PARTITIONS = 32
@@ -31,13 +31,16 @@ class ContainmentSearch:
 
     ``miss_chance`` bounds the chance that the sketch of a long item hides a leak; with the defaults,
     an item of under 64 shingles is never missed. The benchmark is broadcast if it has at most
-    ``broadcast_shingles`` shingles, and joined by shuffle otherwise.
+    ``broadcast_shingles`` shingles, and joined by shuffle otherwise. An item of fewer words than a
+    shingle, such as "The", can be in any text by chance: it is reported, but makes no document
+    contaminated unless ``short_items_count``.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_chance: float = 1e-9
     broadcast_shingles: int = 5_000_000
+    short_items_count: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -70,25 +73,31 @@ def flag_contaminated(
 ) -> DataFrame:
     """For each document: ``doc_id``, ``contaminated``, ``n_leaks`` and their highest ``containment`` or 0."""
     leaks = _leaks(documents, benchmark, search)
-    totals = per_key(leaks, ["row_key"], n_leaks=F.count("*"), containment=F.max("containment"))
+    summary = {"contaminated": F.bool_or("counts"), "n_leaks": F.count("*"), "containment": F.max("containment")}
     return (
         documents.select(row_key().alias("row_key"))
-        .join(totals, "row_key", "left")
-        .select("row_key.doc_id", F.isnotnull("n_leaks").alias("contaminated"), "n_leaks", "containment")
-        .fillna(0, ["n_leaks", "containment"])
+        .join(per_key(leaks, ["row_key"], **summary), "row_key", "left")
+        .select("row_key.doc_id", *summary)
+        .fillna({"contaminated": False, "n_leaks": 0, "containment": 0})
     )
 
 
 def remove_contaminated(
     documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """The documents without a leak, unchanged."""
-    return drop_rows(documents, per_key(_leaks(documents, benchmark, search), ["row_key"]))
+    """The documents that are not contaminated, unchanged."""
+    return drop_rows(documents, per_key(_leaks(documents, benchmark, search).where("counts"), ["row_key"]))
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
-    documents = documents.select("doc_id", "text")
-    items = materialize(_sketched_items(benchmark, search))
+    with intermediate_tables() as stored:
+        items = stored(_sketched_items(benchmark, search))
+        return materialize(_search(documents.select("doc_id", "text"), items, search, stored))
+
+
+def _search(
+    documents: DataFrame, items: DataFrame, search: ContainmentSearch, stored: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     partitions = (
         items.groupBy("width", "partition")
         .agg(
@@ -98,16 +107,14 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch
         )
         .collect()
     )
-    if sum(partition.shingles for partition in partitions) <= search.broadcast_shingles:
-        as_lookup = F.broadcast
-    else:
-        as_lookup = materialize
+    is_small = sum(partition.shingles for partition in partitions) <= search.broadcast_shingles
+    as_lookup = F.broadcast if is_small else stored
     widths = sorted({search.shingle_words, *(partition.width for partition in partitions)})
 
     needed = F.least(F.lit(_HITS_NEEDED), F.ceil(F.col("size") * search.threshold - 1e-9))
     index = items.select("item", needed.alias("needed"), F.explode("sketch").alias("hash"))
     sketch = let(_words(), lambda words: F.concat(*(_sketch(words, width, partitions, search) for width in widths)))
-    candidates = materialize(
+    candidates = stored(
         documents.select(row_key().alias("row_key"), sketch.alias("sketch"))
         # The optimizer would guard a plain explode with a filter that computes the sketch again.
         .select("row_key", F.explode_outer("sketch").alias("hash"))
@@ -115,20 +122,26 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch
         .groupBy("row_key", "item", "needed")
         .agg(F.size(F.collect_set("hash")).alias("hits"))
         .where("hits >= needed")
-        .groupBy("row_key")
-        .agg(F.collect_list("item").alias("items"))
+        .select("row_key", "item")
     )
 
     phrases = let(_words(), lambda words: F.concat(*(windows(words, width, _phrase) for width in widths)))
-    containment = F.size(F.array_intersect("phrases", "shingles")) / F.col("size")
-    verified = materialize(
-        pick_rows(documents, candidates)
-        .select(row_key().alias("row_key"), phrases.alias("phrases"), "items")
-        .select("row_key", "phrases", F.explode("items").alias("item"))
-        .join(as_lookup(items.select("item", "item_id", "shingles", "size")), "item")
-        .select("row_key", "item_id", containment.alias("containment"))
+    shingles = items.select("item", F.explode("shingles").alias("phrase"))
+    present = (
+        pick_rows(documents, stored(per_key(candidates, ["row_key"])))
+        .select(row_key().alias("row_key"), phrases.alias("phrases"))
+        .select("row_key", F.explode_outer("phrases").alias("phrase"))
+        .join(as_lookup(shingles.select("phrase")), "phrase", "left_semi")
+    )
+    # Each side is gone through once, however many items one document holds.
+    sought = candidates.join(as_lookup(shingles), "item")
+    found = sought.join(present, ["row_key", "phrase"], "left_semi").groupBy("row_key", "item").count()
+    counts = (F.col("width") == search.shingle_words) | search.short_items_count
+    return (
+        found.join(as_lookup(items.select("item", "item_id", "size", "width")), "item")
+        .select("row_key", "item_id", (F.col("count") / F.col("size")).alias("containment"), counts.alias("counts"))
+        .where(F.col("containment") >= search.threshold)
     )
-    return verified.where(F.col("containment") >= search.threshold)
 
 
 def _words() -> Column:

@@ -7,6 +7,7 @@ import pytest
 from playtrace.llm import queries
 from playtrace.llm.decontamination import ContainmentSearch, find_leaks, flag_contaminated, remove_contaminated
 from playtrace.schemas import LONG, TEXT, columns
+from playtrace.session import shared_folder
 from tests.llm.corpus import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.rows import bag, frame
 
@@ -55,6 +56,22 @@ def test_every_row_is_flagged_and_only_leaking_rows_go(spark):
     assert bag(remove_contaminated(documents, benchmark)) == bag(with_clashing_columns(corpus(spark, clean)))
 
 
+def test_a_tiny_item_is_reported_but_removes_nothing_unless_that_is_asked_for(spark):
+    documents, benchmark = corpus(spark, [(1, "The end."), (2, "An end.")]), frame(spark, BENCHMARK, [(1, "The")])
+    assert bag(flag_contaminated(documents, benchmark)) == bag([(1, False, 1, 1.0), (2, False, 0, 0.0)])
+    assert remove_contaminated(documents, benchmark).count() == 2
+    assert remove_contaminated(documents, benchmark, ContainmentSearch(short_items_count=True)).first().doc_id == 2
+
+
+def test_a_page_that_holds_the_whole_benchmark_is_gone_through_once_and_leaves_one_table(spark):
+    """Once per item, this would be over a billion comparisons."""
+    random, tables = Random(3), shared_folder(spark).names()
+    items = [(number, prose(random, 30)) for number in range(8000)]
+    page = corpus(spark, [(1, " ".join(text for _, text in items))])
+    assert flag_contaminated(page, frame(spark, BENCHMARK, items)).first() == (1, True, 8000, 1.0)
+    assert len(set(shared_folder(spark).names()) - set(tables)) == 1
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(corpus(spark, []), frame(spark, BENCHMARK, [(1, "a b c d e")])).isEmpty()
     assert remove_contaminated(corpus(spark, [(1, "a b c d e")]), frame(spark, BENCHMARK, [])).count() == 1
