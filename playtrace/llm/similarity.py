@@ -2,12 +2,13 @@
 
 Documents with the same shingles are merged first, by digest. The distinct sets go into an LSH
 forest, whose prefixes are shortened until the target recall is reached. Sets that a chain of shared
-nodes joins form a candidate group, and all links within a group are then verified exactly. So no
-link is false, and a link is lost only if the forest leaves its two ends in different groups.
+nodes joins form a candidate group, and every two that share a node are then verified exactly. So no
+link is false, and a link can be lost only if its two ends share no node in any tree.
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,55 +21,72 @@ from playtrace.llm.verification import verified_links
 from playtrace.llm.workers import share
 from playtrace.operators.components import connected_components
 from playtrace.operators.keys import per_key
-from playtrace.session import materialize, materialized
+from playtrace.session import intermediate_tables, materialize, materialized, scratch_folder, scratch_scope
 
 # Recall is measured on up to this many texts of at most this many characters, which bounds their broadcast.
 PROBES, PROBE_LENGTH = 256, 8000
 BLOCK_SIZE = 512
 
 
+class _Classes(NamedTuple):
+    """Each document's ``row_key`` and ``digest``; each digest's class; and what the probes have measured.
+
+    A digest has its own least ``row_key``, the least one in its class as ``leader``, and ``n_links``.
+    """
+
+    documents: DataFrame
+    digests: DataFrame
+    probe_links: int
+    probe_recall: float | None
+
+
 def jaccard_join(documents: DataFrame, forest: Forest = Forest(), block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each document: ``doc_id``, ``class_id`` and ``n_links``.
 
     ``n_links`` counts the other rows that are similar enough, copies and repeated rows included. A
     class is what chains of links connect, and its id is its smallest ``doc_id``. Null texts and
     texts without words are copies of each other. A task compares about ``block_size`` sets with as
-    many others at a time.
+    many others at a time. Every row also has ``probe_links``, the links that brute force found from
+    a few texts to unequal ones, and ``probe_recall``, the forest's share of those or null.
     """
-    with _classes(documents, forest, block_size) as (signed, classes), materialized(classes) as stored:
-        classed = signed.join(stored.drop("row_key"), "digest")
-        return materialize(classed.select("row_key.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links"))
+    with _classes(documents, forest, block_size) as found, materialized(found.digests) as stored:
+        classed = found.documents.join(stored.drop("row_key"), "digest").select(
+            "row_key.doc_id",
+            F.col("leader.doc_id").alias("class_id"),
+            "n_links",
+            F.lit(found.probe_links).cast("long").alias("probe_links"),
+            F.lit(found.probe_recall).cast("double").alias("probe_recall"),
+        )
+        return materialize(classed)
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest(), block_size: int = BLOCK_SIZE) -> DataFrame:
     """One unchanged row for each class of ``jaccard_join``: the one with the smallest ``doc_id``."""
-    with _classes(documents, forest, block_size) as (signed, classes):
-        return keep_rows(documents, materialize(classes.where("row_key = leader").select("row_key")), signed)
+    with _classes(documents, forest, block_size) as found:
+        leaders = materialize(found.digests.where("row_key = leader").select("row_key"))
+        return keep_rows(documents, leaders, found.documents)
 
 
 @contextmanager
-def _classes(documents: DataFrame, forest: Forest, block_size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Each document's ``row_key`` and ``digest``, and each digest's class, for the length of a block.
-
-    A digest has its own least ``row_key``, the least one in its class as ``leader``, and ``n_links``.
-    """
+def _classes(documents: DataFrame, forest: Forest, block_size: int) -> Iterator[_Classes]:
     documents = documents.select("doc_id", "text")
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([forest.shingles(text.as_py()) for text in texts], pa.list_(pa.int64()))
 
-    with ExitStack() as steps:
-
-        def stored(rows: DataFrame) -> DataFrame:
-            return steps.enter_context(materialized(rows))
-
+    links = scratch_folder(documents.sparkSession, "links")
+    with intermediate_tables() as stored:
         signed = stored(_signatures(documents, forest))
         distinct = stored(per_key(signed, ["digest"], row_key=F.min("row_key"), copies=F.count("*")))
-        groups = _candidate_groups(signed, forest)
-        candidates = stored(distinct.join(groups, F.xxhash64("digest") == F.col("vertex")).drop("vertex"))
-        sets = stored(pick_rows(documents, candidates).withColumn("shingles", shingles("text")).drop("doc_id", "text"))
-        linked = verified_links(sets, forest.threshold, block_size)
+        probed = dict(signed.select(F.explode("matched_depths").alias("depth")).groupBy("depth").count().collect())
+        depth = forest.search_depth(probed)
+        with scratch_scope(documents.sparkSession):
+            members = _node_members(signed, depth)
+            candidates = materialize(distinct.join(_groups(members), F.xxhash64("digest") == F.col("vertex")))
+            texts = pick_rows(documents, candidates.drop("vertex"))
+            sets = materialize(texts.withColumn("shingles", shingles("text")).drop("doc_id", "text"))
+            linked = materialize(verified_links(sets, members, forest.threshold, block_size), links)
 
         leaders = per_key(linked.join(distinct, "digest"), ["cluster"], leader=F.min("row_key"))
         classes = distinct.join(linked.join(leaders, "cluster"), "digest", "left").select(
@@ -77,7 +95,9 @@ def _classes(documents: DataFrame, forest: Forest, block_size: int) -> Iterator[
             F.coalesce("leader", "row_key").alias("leader"),
             (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
         )
-        yield signed.select("row_key", "digest"), classes
+        total, found = sum(probed.values()), sum(count for matched, count in probed.items() if matched >= depth)
+        yield _Classes(signed.select("row_key", "digest"), classes, total, found / total if total else None)
+    links.remove()
 
 
 def _signatures(documents: DataFrame, forest: Forest) -> DataFrame:
@@ -100,12 +120,14 @@ def _signatures(documents: DataFrame, forest: Forest) -> DataFrame:
     return documents.select(row_key().alias("row_key"), sign("text").alias("signed")).select("row_key", "signed.*")
 
 
-def _candidate_groups(signed: DataFrame, forest: Forest) -> DataFrame:
-    """The ``group`` of each ``vertex``, a hash of a digest, that shares a node with another one."""
-    measured = signed.select(F.explode("matched_depths").alias("depth")).groupBy("depth").count()
-    depth = forest.search_depth(dict(measured.collect()))
+def _node_members(signed: DataFrame, depth: int) -> DataFrame:
+    """Each ``node`` at that depth that is shared, with each ``vertex``, a hash of a digest, under it."""
     labelled = signed.select(F.xxhash64("digest").alias("vertex"), "labels").distinct()
-    with materialized(shared_nodes(labelled, depth)) as members:
-        stars = members.join(per_key(members, ["tree", "prefix"], low=F.min("vertex")), ["tree", "prefix"])
-        edges = materialize(stars.where("low < vertex").select("low", F.col("vertex").alias("high")).distinct())
+    return materialize(shared_nodes(labelled, depth).select(F.xxhash64("tree", "prefix").alias("node"), "vertex"))
+
+
+def _groups(members: DataFrame) -> DataFrame:
+    """The ``group`` of each ``vertex`` that shares a node with another one."""
+    stars = members.join(per_key(members, ["node"], low=F.min("vertex")), "node")
+    edges = materialize(stars.where("low < vertex").select("low", F.col("vertex").alias("high")).distinct())
     return connected_components(edges).withColumnsRenamed({"node": "vertex", "component": "group"})

@@ -8,8 +8,10 @@ Four exact steps keep a crowded group affordable:
    *shape* with a weight, so any number of pages that fill in one template are compared once.
 3. Jaccard distance is a metric, so the shapes within half the allowed distance of one central shape
    are all linked to each other. This *core* of a large group is counted and never compared.
-4. The other pairs are compared in tiles of bounded size. A tile reports only each shape's number of
-   links and enough edges to connect the shapes that it links.
+4. The other shapes are hashed into blocks and compared in tiles of two blocks. A shape goes only to
+   the tiles in which it meets one that shares a node of the forest with it, so a long chain of
+   overlapping texts costs as much as its links. A tile reports only each shape's number of links
+   and enough edges to connect the shapes that it links.
 """
 
 import numpy as np
@@ -25,12 +27,13 @@ _BLOCK_SHINGLES = 1 << 20
 _MATRIX_CELLS = 1 << 22
 
 
-def verified_links(sets: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def verified_links(sets: DataFrame, members: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """``digest``, ``cluster`` and ``partners`` for each set that is linked to another one.
 
     ``sets`` has a unique ``digest``, its candidate ``group``, its ``shingles`` and the number of
-    ``copies`` that it stands for. ``partners`` sums the copies of the sets linked to it, and sets
-    have the same ``cluster`` if a chain of links joins them.
+    ``copies`` that it stands for. ``members`` has each shared ``node`` with the hash of a digest, its
+    ``vertex``. ``partners`` sums the copies of the sets linked to a set, and sets have the same
+    ``cluster`` if a chain of links joins them.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -40,7 +43,7 @@ def verified_links(sets: DataFrame, threshold: float, block_size: int) -> DataFr
         materialized(_without_private_shingles(sets, threshold)) as shaped,
         materialized(_shapes(shaped, threshold, block_size)) as shapes,
     ):
-        tiles = _tiles(shaped, shapes, block_size).groupBy("group", "row", "column")
+        tiles = _tiles(shaped, shapes, members, block_size).groupBy("group", "row", "column")
         compared = tiles.applyInArrow(compare, "shape binary, root binary, reach long")
         in_core = shapes.where("in_core")
         counted = in_core.join(per_key(in_core, ["group"], root=F.min("shape"), reach=F.sum("weight")), "group")
@@ -100,18 +103,25 @@ def _shapes(shaped: DataFrame, threshold: float, block_size: int) -> DataFrame:
     return shapes.join(cores, "shape", "left").fillna({"in_core": False})
 
 
-def _tiles(shaped: DataFrame, shapes: DataFrame, block_size: int) -> DataFrame:
-    """Each shape, once in every tile that pairs its ``block`` with another of its group.
+def _tiles(shaped: DataFrame, shapes: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+    """Each shape, in the tile of its own ``block`` and once in each that pairs it with a candidate's.
 
     The core's blocks come after the outer ones and are paired only with those.
     """
     in_core, outer, core, lot = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("shape")
     sizes = {"outer_blocks": _blocks(~in_core, block_size), "core_blocks": _blocks(in_core, block_size)}
+    block = F.when(in_core, outer + F.pmod(lot, core)).otherwise(F.pmod(lot, outer))
+    sized = shapes.join(per_key(shapes, ["group"], **sizes).where(outer > 0), "group")
+    placed = materialize(sized.withColumn("block", block))
+
+    # Sets of one shape are equally similar to any other set, so the nodes of one of them serve for all.
+    under = placed.where(outer + core > 1).join(members, F.xxhash64("digest") == F.col("vertex"))
+    present = per_key(under, ["node", F.col("block").alias("other")])
+    met = under.join(present, "node").where((F.col("block") != F.col("other")) & (F.least("block", "other") < outer))
+    visits = met.select("shape", "other").distinct().union(placed.where(~in_core).select("shape", "block"))
     return (
-        shapes.join(per_key(shapes, ["group"], **sizes).where(outer > 0), "group")
+        placed.join(visits, "shape")
         .join(shaped.select("digest", "shared"), "digest")
-        .withColumn("block", F.when(in_core, outer + F.pmod(lot, core)).otherwise(F.pmod(lot, outer)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)))
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
         .select("group", "row", "column", "block", "shape", "weight", "size", "shared")
         # With a stated count, adaptive execution does not merge the tiles back into few tasks.

@@ -12,6 +12,8 @@ from playtrace.llm.similarity import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.rows import bag
 
+CLASS_COLUMNS = ("doc_id", "class_id", "n_links")
+
 
 def plain_join(rows):
     """Counts the shared shingles of every two rows."""
@@ -56,7 +58,8 @@ def rows():
 @pytest.mark.parametrize("block_size", [7, 512])
 def test_classes_and_links_equal_brute_force(spark, rows, block_size):
     found = jaccard_join(with_clashing_columns(corpus(spark, rows)), block_size=block_size)
-    assert bag(found) == bag(plain_join(rows))
+    assert bag(found.select(*CLASS_COLUMNS)) == bag(plain_join(rows))
+    assert found.first().probe_links > 1000 and found.first().probe_recall == 1
 
 
 def test_one_row_of_each_class_stays(spark):
@@ -75,15 +78,30 @@ def test_thousands_of_pages_from_one_template_keep_all_their_links(spark):
     assert bag(jaccard_join(corpus(spark, pages)).groupBy("class_id", "n_links").count()) == bag([(0, 29_999, 30_000)])
 
 
-def test_a_tight_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    random, tiled, make_tiles = Random(5), [], verification._tiles
+@pytest.fixture
+def tiled(monkeypatch):
+    """The number of rows in all tiles of each join in the test."""
+    counts, make_tiles = [], verification._tiles
 
     def counted_tiles(*arguments):
         tiles = make_tiles(*arguments)
-        tiled.append(tiles.count())
+        counts.append(tiles.count())
         return tiles
 
     monkeypatch.setattr(verification, "_tiles", counted_tiles)
+    return counts
+
+
+def test_a_chain_four_times_as_long_is_about_four_times_the_work(spark, tiled):
+    for length in (500, 2000):
+        chain = [(number, " ".join(map(str, range(8 * number, 8 * number + 100)))) for number in range(length)]
+        found = jaccard_join(corpus(spark, chain), block_size=16).groupBy("class_id", "n_links").count()
+        assert bag(found) == bag([(0, 1, 2), (0, 2, length - 2)])
+    assert tiled[1] < 4.6 * tiled[0]
+
+
+def test_a_tight_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, tiled):
+    random = Random(5)
     original = prose(random, 400)
     pages = enumerate([original] * 9 + [edited(random, original, 3) for _ in range(2991)])
     assert bag(jaccard_join(corpus(spark, pages)).groupBy("class_id", "n_links").count()) == bag([(0, 2999, 3000)])
@@ -111,4 +129,5 @@ def test_the_prefix_is_shortened_until_recall_is_expected_and_measured():
 
 def test_the_query_equals_brute_force(spark, sample_logs):
     table = pq.read_table(sample_logs / "sf0.01/documents.parquet", columns=["doc_id", "text"])
-    assert bag(queries.jaccard_join(spark, str(sample_logs / "sf0.01"))) == bag(plain_join(list(bag(table))))
+    found = queries.jaccard_join(spark, str(sample_logs / "sf0.01"))
+    assert bag(found.select(*CLASS_COLUMNS)) == bag(plain_join(list(bag(table))))
