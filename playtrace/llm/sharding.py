@@ -17,7 +17,7 @@ from playtrace.llm import balanced_tree
 from playtrace.llm.columns import or_empty
 from playtrace.llm.rows import number_within, pick_rows, row_key, spare_name
 from playtrace.operators.keys import per_key
-from playtrace.session import materialize
+from playtrace.session import intermediate_tables, materialize
 
 RECORD_OVERHEAD_BYTES = 16
 SIZE_BITS = 10
@@ -87,6 +87,7 @@ def shard_by_capacity(documents: DataFrame, capacity: int, group: Column | None
     ``shard``, ``slot``, which counts from 0 within the shard, and its ``row_key``. Documents with the
     same value of ``group``, by default the same text, share a shard; a null text equals an empty one,
     and null is a group like any other. Only a shard with a single oversized group exceeds the capacity.
+    Groups of one size are placed in the order of a hash, and of equally tight shards the first is taken.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -118,18 +119,18 @@ def write_shards(documents: DataFrame, manifest: DataFrame, folder: str) -> None
 def _manifest(documents: DataFrame, group: Column | None, capacity_for: Callable[[Histogram], int]) -> DataFrame:
     text = or_empty("text")
     label = text if group is None else F.to_json(F.array(group))
-    records = materialize(
-        documents.select(
-            row_key().alias("row_key"),
-            (F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            F.unhex(F.sha2(label, 256)).alias("group"),
-        )
+    described = documents.select(
+        row_key().alias("row_key"),
+        (F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.unhex(F.sha2(label, 256)).alias("group"),
     )
-    groups = materialize(per_key(records, ["group"], group_size=_rounded_up(F.sum("size"))))
-    histogram = sorted(map(tuple, groups.groupBy("group_size").count().collect()), reverse=True)
-    shards = _shards_of_groups(groups, best_fit_decreasing(histogram, capacity_for(histogram)))
-    placed = materialize(records.join(shards, "group").drop("group"))
+    with intermediate_tables() as stored:
+        records = stored(described)
+        groups = stored(per_key(records, ["group"], group_size=_rounded_up(F.sum("size"))))
+        histogram = sorted(map(tuple, groups.groupBy("group_size").count().collect()), reverse=True)
+        shards = _shards_of_groups(groups, best_fit_decreasing(histogram, capacity_for(histogram)))
+        placed = materialize(records.join(shards, "group").drop("group"))
     slotted = number_within(placed, "shard", ["row_key"], "slot")
     return slotted.select("row_key.doc_id", "size", "text_crc32", "shard", "slot", "row_key")
 

@@ -32,15 +32,21 @@ def test_the_tree_stays_ordered_and_balanced():
         assert tree.height <= 1.45 * log2(len(keys) + 2)
 
 
-@settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.integers(1, 12), max_size=60), st.integers(1, 30))
-def test_packing_the_histogram_equals_packing_one_group_at_a_time(sizes, capacity):
-    rooms, expected = [], []
+def plain_packing(sizes, capacity):
+    """Each size with its shard, largest first."""
+    rooms, placed = [], []
     for size in sorted(sizes, reverse=True):
         _, shard = min(((room, at) for at, room in enumerate(rooms) if room >= size), default=(0, len(rooms)))
         rooms += [capacity] * (shard == len(rooms))
         rooms[shard] -= size
-        expected.append((size, shard))
+        placed.append((size, shard))
+    return placed
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(1, 12), max_size=60), st.integers(1, 30))
+def test_packing_the_histogram_equals_packing_one_group_at_a_time(sizes, capacity):
+    expected = plain_packing(sizes, capacity)
     runs = sharding.best_fit_decreasing(sorted(Counter(sizes).items(), reverse=True), capacity)
     assert [(run.group_size, run.shard) for run in runs for _ in range(run.first, run.last + 1)] == expected
 
@@ -83,3 +89,14 @@ def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
 def test_the_query_fills_forty_shards_alike(spark, sample_logs):
     sizes = shard_sizes(records(queries.shard_manifest(spark, str(sample_logs / "sf0.1"))))
     assert len(sizes) == 40 and max(sizes) < 1.01 * min(sizes)
+
+
+def test_the_query_equals_packing_one_group_at_a_time(spark, sample_logs):
+    manifest = {row["doc_id"]: row for row in records(queries.shard_manifest(spark, str(sample_logs / "sf0.01")))}
+    groups = Counter()
+    for row in pq.read_table(sample_logs / "sf0.01/documents.parquet").to_pylist():
+        groups[row["text"], manifest[row["doc_id"]]["shard"]] += len(row["text"].encode()) + 16
+    found = [(size + -size % 2 ** max(size.bit_length() - 10, 0), shard) for (_, shard), size in groups.items()]
+    sizes = Counter(size for size, _ in found)
+    capacity = sharding.tightest_capacity(sorted(sizes.items(), reverse=True), 40)
+    assert bag(found) == bag(plain_packing(sizes.elements(), capacity))
