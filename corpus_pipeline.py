@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given. A stage without documents returns
-no rows; what happens to nulls and repeats is said at each stage.
+no rows. Every stage reads texts of any length to their end, and extra columns, whatever their
+names, have no effect. What happens to nulls, ties and repeats is said at each stage.
 """
 
 from argparse import ArgumentParser
@@ -14,34 +15,47 @@ from pyspark.sql import functions as F
 from playtrace.llm import decontamination, language, packing, personal_data, similarity
 from playtrace.llm.queries import PACKING_TOKENIZER, PIECE_COLUMNS, read_table
 from playtrace.llm.tokenizer import Tokenizer
-from playtrace.session import materialize, scratch_folder, start_session
+from playtrace.session import materialize, scratch_folder, scratch_scope, start_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are null or have no letter, and those whose likeliest language is under even odds.
 
     The model learns from the documents that have a ``lang``; the others are judged all the same.
+    Repeated rows stay or go together.
     """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of repeated rows, copies and near copies."""
+    """Keeps the document with the smallest id of each group of repeated rows, copies and near copies.
+
+    A null id counts as the largest. Null texts and texts without words are copies of each other.
+    """
     return similarity.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops every row that holds an item of the benchmark. Null and empty texts hold none."""
+    """Drops every row, repeated ones included, that holds a benchmark item of at least five words.
+
+    Null and empty texts hold none, and stay.
+    """
     return decontamination.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps every row, with personal data replaced by its kind and ``n_chars`` counted again."""
+    """Keeps every row, repeats included, with personal data replaced by its kind and ``n_chars`` counted again.
+
+    A null text stays null and gets a null ``n_chars``.
+    """
     return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts every row into sequences whose lengths are powers of two, with their ``token_ids``."""
+    """Cuts every row into sequences whose lengths are powers of two, with their ``token_ids``.
+
+    A null or empty text is one sequence of the end id, and a repeated row gets sequences of its own.
+    """
     sequences = packing.pack_documents(docs, Tokenizer.named(PACKING_TOKENIZER))
     checked = sequences.withColumn("ids_crc32", F.crc32("token_ids"))
     return checked.select(*PIECE_COLUMNS, "bucket", "bucket_index", "token_ids")
@@ -60,12 +74,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to ``documents``.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor costs
-    at most part of one stage. A result is removed once the next one is complete.
+    at most part of one stage. A stage's own tables are removed once its result is complete, and
+    that result once the next one is.
     """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
-        docs = materialize(stage(spark, docs, sf_dir), folder)
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), folder)
         if previous is not None:
             previous.remove()
         previous = folder

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playtrace.llm.rows import number_within
 from playtrace.llm.tokenizer import ID_TYPE, Tokenizer
 from playtrace.llm.workers import share
+from playtrace.session import materialize
 
 _BUCKETS = 32
 
@@ -85,6 +86,6 @@ def bucket_pieces(pieces: DataFrame) -> DataFrame:
 def pack_documents(documents: DataFrame, tokenizer: Tokenizer, max_length: int = 1024, end_id: int = 0) -> DataFrame:
     """``decompose``, then ``bucket_pieces``. Write the result partitioned by ``bucket`` for a loader.
 
-    The texts are encoded twice, once only to size the buckets, which costs less than storing the ids.
+    The pieces are stored in between, because sizing the buckets reads them a second time.
     """
-    return bucket_pieces(decompose(documents, tokenizer, max_length, end_id))
+    return bucket_pieces(materialize(decompose(documents, tokenizer, max_length, end_id)))

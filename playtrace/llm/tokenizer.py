@@ -22,8 +22,8 @@ import tokenizers
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 5 << 20
-_MEMORY_BYTES = 64 << 20
+_CHUNK_BYTES = 3 << 20
+_MEMORY_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _NO_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
 # Fits every token that could reach across one of the cuts of ``_cut_into_words``.
@@ -76,6 +76,7 @@ class Tokenizer:
         for start, count in zip(*np.unique(chunk_of_text, return_index=True, return_counts=True)[1:]):
             chunk = texts.slice(start, count).fill_null("")
             yield self._encode_by_word(chunk) if self._library.by_word else self._encode_each(chunk)
+            pa.default_memory_pool().release_unused()
 
     @cached_property
     def _library(self) -> _Library:

@@ -3,7 +3,7 @@ from random import Random
 import numpy as np
 
 import corpus_pipeline
-from playtrace.session import materialize
+from playtrace.session import materialize, shared_folder
 from tests.llm.corpus import SYLLABLES, corpus, prose, records, with_clashing_columns
 from tests.llm.test_decontamination import BENCHMARK
 from tests.llm.test_tokens import BYTES, library
@@ -42,8 +42,23 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         assert ids.tolist() == [*library(BYTES)(text), 0]
 
 
-def test_a_run_over_empty_tables_gives_no_sequences(spark, tmp_path):
+def test_the_later_stages_take_the_nulls_and_repeats_that_the_earlier_ones_would_drop(spark, tmp_path):
+    frame(spark, BENCHMARK, [(1, "one two three four five")]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    odd = [(1, None), (None, ""), (2, "a"), (2, "a")]
+    docs, stages = corpus(spark, odd + [(3, "One, two, three, four, five!")] * 2), dict(corpus_pipeline.STAGES)
+    for name in ("decontamination", "pii"):
+        docs = materialize(stages[name](spark, docs, str(tmp_path)))
+        assert bag(docs.select("doc_id", "text")) == bag(odd)
+    sequences = stages["packing"](spark, docs, str(tmp_path))
+    assert bag(sequences.select("doc_id", "length")) == bag([(1, 1), (None, 1), (2, 2), (2, 2)])
+    assert len(bag(sequences.select("sequence_id"))) == 4
+
+
+def test_a_run_over_empty_tables_gives_no_sequences_and_leaves_only_its_result(spark, tmp_path):
     for name, rows in {"documents": corpus(spark, []), "benchmark": frame(spark, BENCHMARK, [])}.items():
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = shared_folder(spark).names()
     sequences = corpus_pipeline.run(spark, str(tmp_path))
+    left = {name.partition("-")[0] for name in shared_folder(spark).names() if name not in before}
+    assert left - {"code"} == {"packing"}
     assert sequences.isEmpty() and {"doc_id", "sequence_id", "token_ids"} <= set(sequences.columns)
