@@ -1,10 +1,11 @@
 """All URLs here are made up for the tests."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from playtrace.llm import queries, urls
@@ -33,19 +34,37 @@ def test_the_longest_fitting_rule_decides(spark):
     assert {url: tuple(rest) for url, *rest in bag(ruled.select("url", "host", "path", "rule", "verdict"))} == cases
 
 
-def test_probabilities_equal_a_plain_witten_bell_model():
-    seen, unseen = ["abab", "abc", "", "bca.b", "abab"], "abcaz"
+def test_of_equally_long_rules_the_first_listed_decides(spark):
+    rules = [urls.UrlRule("block", "a.org", "/"), urls.UrlRule("allow", "org", "/x/")]
+    page = frame(spark, PAGES, [(1, "http://a.org/x/")])
+    assert [urls.apply_rules(page, listed).first().verdict for listed in (rules, rules[::-1])] == ["block", "allow"]
+
+
+def plain_model(seen):
+    """The log-probability of each character of a URL and of its end, by Witten-Bell interpolation."""
+
+    def steps(url):
+        padded = "^^^{}^".format("".join(symbol if symbol in urls.ALPHABET else "~" for symbol in url.lower()))
+        return [(padded[at - 3 : at], padded[at]) for at in range(3, len(padded))]
+
+    after = defaultdict(Counter)
+    for context, symbol in (step for url in seen for step in steps(url)):
+        for dropped in range(4):
+            after[context[dropped:]][symbol] += 1
 
     def chance(context, symbol):
-        shorter = chance(context[1:], symbol) if context else 1 / SYMBOLS
-        padded = [f"^^^{url}^" for url in seen]
-        followers = Counter(url[at] for url in padded for at in range(3, len(url)) if url[:at].endswith(context))
+        shorter, followers = chance(context[1:], symbol) if context else 1 / SYMBOLS, after[context]
         if followers.total() < 2:
             return shorter
         return (followers[symbol] + len(followers) * shorter) / (followers.total() + len(followers))
 
+    return lambda url: [log(chance(*step)) for step in steps(url)]
+
+
+def test_probabilities_equal_a_plain_witten_bell_model():
+    seen, unseen = ["abab", "abc", "", "bca.b", "abab"], "abcaz"
     model = urls.log_probabilities(np.bincount(urls.url_grams(seen)[0], minlength=SYMBOLS**4), 2)
-    expected = [log(chance(f"^^^{unseen}"[at : at + 3], symbol)) for at, symbol in enumerate(f"{unseen}^")]
+    expected = plain_model(seen)(unseen)
     assert model[urls.url_grams([unseen.upper()])[0]] == pytest.approx(expected, abs=1e-5)
     assert np.allclose(np.exp(model).reshape(-1, SYMBOLS).sum(axis=1), 1, atol=1e-5)
 
@@ -86,3 +105,15 @@ def test_with_nothing_to_compare_only_rules_block(spark, verdicts):
 def test_the_querys_models_agree_with_the_rules(spark, sample_logs):
     ruled = records(queries.url_filter(spark, str(sample_logs / "sf0.1")).where("rule IS NOT NULL"))
     assert np.mean([(row["block_probability"] > 0.5) == (row["verdict"] == "block") for row in ruled]) >= 0.98
+
+
+def test_the_query_scores_the_urls_that_it_never_learned_from_as_plain_models_do(spark, sample_logs):
+    url_of = dict(list(bag(pq.read_table(sample_logs / "sf0.01/pages.parquet", columns=["page_id", "url"]))))
+    judged = records(queries.url_filter(spark, str(sample_logs / "sf0.01")))
+    rejected, accepted = (
+        plain_model(url_of[row["page_id"]] for row in judged if row["rule"] and row["verdict"] == verdict)
+        for verdict in ("block", "allow")
+    )
+    unseen = {url_of[row["page_id"]]: row["log_ratio"] for row in judged if not row["rule"]}
+    expected = {url: np.mean(rejected(url)) - np.mean(accepted(url)) for url in unseen}
+    assert unseen and unseen == pytest.approx(expected, abs=1e-4)
