@@ -1,6 +1,7 @@
 """Language identification by logistic regression on TF-IDF weighted character n-grams."""
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,13 +73,18 @@ def train_language_model(
     texts_by_language = dict(sorted(counted.orderBy("lang").take(sample_size + 1)))
     if len(texts_by_language) > sample_size:
         raise ValueError(f"there are over {sample_size} languages; raise sample_size, so that each has an example")
-    idf = _inverse_document_frequencies(labelled)
-    examples, held_back = _sample(labelled, texts_by_language, sample_size, idf) if texts_by_language else ([], [])
+    languages, idf = tuple(texts_by_language), _inverse_document_frequencies(labelled)
+    if not languages:
+        return _fit([], languages, idf, learner)
 
-    weights = learner.fit(examples, len(idf), len(texts_by_language))
-    logits = np.array([weights.logits(example.features, example.values) for example in held_back])
-    temperature = fit_temperature(logits, np.array([example.label for example in held_back]))
-    return LanguageModel(tuple(texts_by_language), idf, weights, temperature)
+    # The sample is many times the size of the model, so it is fitted in a task and only the model is fetched.
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _fit((row for batch in batches for row in batch.to_pylist()), languages, idf, learner)
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    in_turns = _sample(labelled, texts_by_language, sample_size).repartition(1).sortWithinPartitions("place", "label")
+    (fitted,) = in_turns.mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted.model)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -132,14 +138,12 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + holders.max()) / (1 + holders))).astype(np.float32)
 
 
-def _sample(
-    labelled: DataFrame, texts_by_language: dict[str, int], size: int, idf: np.ndarray
-) -> tuple[list[Example], list[Example]]:
-    """The examples to learn from, with the languages taking turns, and those to hold back."""
+def _sample(labelled: DataFrame, texts_by_language: dict[str, int], size: int) -> DataFrame:
+    """Each drawn ``text`` with the number of its language, ``label``, and its ``place`` among that one's, from 1."""
     languages, quota = list(texts_by_language), size // len(texts_by_language)
     # Thinning to a little over the quota first keeps every task from sending its own best draws.
     rates = F.lit([(1.1 * quota + 30) / count for count in texts_by_language.values()])
-    drawn = (
+    return (
         labelled.select(
             "text",
             (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int").alias("label"),
@@ -151,13 +155,15 @@ def _sample(
         .where(F.col("place") <= quota)
     )
 
-    @F.arrow_udf("features binary, values binary")
-    def vectorize(texts: pa.Array) -> pa.Array:
-        vectors = [tuple(part.tobytes() for part in tf_idf(text.as_py(), idf)) for text in texts]
-        return pa.array(vectors, pa.struct({"features": pa.binary(), "values": pa.binary()}))
 
+def _fit(
+    sample: Iterable[dict], languages: tuple[str, ...], idf: np.ndarray, learner: FollowTheRegularisedLeader
+) -> LanguageModel:
     examples, held_back = [], []
-    for place, label, (features, values) in sorted(drawn.select("place", "label", vectorize("text")).collect()):
-        example = Example(np.frombuffer(features, np.uint32), np.frombuffer(values, np.float32), label)
-        (examples if place % _CALIBRATION_STRIDE else held_back).append(example)
-    return examples, held_back
+    for row in sample:
+        example = Example(*tf_idf(row["text"], idf), row["label"])
+        (examples if row["place"] % _CALIBRATION_STRIDE else held_back).append(example)
+    weights = learner.fit(examples, len(idf), len(languages))
+    logits = np.array([weights.logits(example.features, example.values) for example in held_back])
+    temperature = fit_temperature(logits, np.array([example.label for example in held_back]))
+    return LanguageModel(languages, idf, weights, temperature)
