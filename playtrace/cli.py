@@ -27,8 +27,14 @@ from playtrace.sources.tables import PERIOD_DIGITS
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.documents import stream_heartbeats, stream_staging
 from playtrace.streaming.marts import stream_player_activity, stream_weekly_revenue
-from playtrace.streaming.positions import stream_centroids, stream_encounters, stream_settled_centroids
-from playtrace.streaming.stays import stream_player_stays
+from playtrace.streaming.positions import (
+    current_encounters,
+    open_centroids,
+    stream_centroids,
+    stream_encounters,
+    stream_settled_centroids,
+)
+from playtrace.streaming.stays import current_stays, stream_player_stays
 
 # Each stream that follows a single log, and that log.
 _STREAMS = {
@@ -39,6 +45,7 @@ _STREAMS = {
     "encounters": (stream_encounters, "player_heartbeats"),
     "activity": (stream_player_activity, "fact_session"),
 }
+_CURRENT = {"encounters": current_encounters, "open-centroids": open_centroids, "stays": current_stays}
 _REPORT_MARTS = (
     "player_activity_daily",
     "player_consecutive_days_monthly",
@@ -123,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="run for good at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
 
+    current = command("current", "show a stream's result together with what it still holds open")
+    current.add_argument("name", choices=_CURRENT)
     command("compact", "merge the folders that the streams have appended")
 
     freshness = commands.add_parser("freshness", help="say how old each log is; status 1 if any is over two days")
@@ -134,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", type=_ready_made_query, help="such as engagement.retention_cohorts")
     query.add_argument("logs")
 
-    for reporting in (append, audit, report, sql, query, freshness, players, backup, restore):
+    for reporting in (append, audit, report, sql, query, freshness, players, backup, restore, current):
         _add_output_options(reporting)
     return parser
 
@@ -221,6 +230,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             return 1 if files.refused else 0
         case "stream":
             _start_stream(warehouse, logs, args).awaitTermination()
+        case "current":
+            show(_CURRENT[args.name](warehouse))
         case "compact":
             warehouse.compact_live_tables()
     return 0

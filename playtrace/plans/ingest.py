@@ -22,7 +22,7 @@ from playtrace.sources.catalog import read_product_catalog
 from playtrace.sources.deliveries import has_same_files, ledger_entries, new_files
 from playtrace.sources.documents import read_document_files
 from playtrace.sources.folders import list_files
-from playtrace.sources.inspection import UnreadableFileError, inspect_files, require_sound
+from playtrace.sources.inspection import UnreadableFileError, inspect_columns, inspect_files, require_sound
 from playtrace.sources.logs import LOG_SCHEMAS, Logs
 from playtrace.sources.tables import BatchLog, KeyViolationError, TableSpec
 from playtrace.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ GROWING_LOGS = ("event_session", "fact_session", "event_transaction")
 
 _LOG = logging.getLogger(__name__)
 _SEEN_BEFORE = "seen_before"
-_COLUMN_REPORT = schemas.columns(table_name=TEXT, column_name=TEXT, status=TEXT)
+_COLUMN_REPORT = schemas.columns(table_name=TEXT, column_name=TEXT, status=TEXT, file_path=TEXT)
 _BATCH_REPORT = schemas.columns(
     batch_date=DATE,
     batch_rows=LONG,
@@ -119,21 +119,25 @@ def receive_rows(warehouse: Warehouse, delivery: str, rows: Mapping[str, DataFra
     run_together(warehouse.spark, *(partial(warehouse[name].append, batch, delivery) for name, batch in rows.items()))
 
 
-def admit_tables(
-    warehouse: Warehouse, offered: Mapping[str, DataFrame], declared: Mapping[str, StructType]
-) -> DataFrame:
-    """Writes to the ``admitted`` layer each table whose columns are exactly the declared ones.
+def admit_tables(warehouse: Warehouse, logs: Logs, declared: Mapping[str, StructType]) -> DataFrame:
+    """Writes to the ``admitted`` layer each log in which every file has exactly the declared columns.
 
-    No column is ever dropped, added or converted to make a table fit. Returns the ``status`` of
-    every declared or present column.
+    No column is ever dropped, added or converted to make a file fit. Returns the ``status`` of every
+    declared or present column: ``ok``, or its fault in the first file that has one, ``file_path``.
     """
-    report = []
-    for name, rows in offered.items():
-        statuses = schemas.column_statuses(rows.schema, declared[name], any_zone=True)
-        report += [(name, column, status) for column, status in statuses.items()]
-        if set(statuses.values()) == {"ok"}:
+
+    def admit(name: str) -> list[tuple]:
+        found = inspect_columns(list_files(warehouse.spark, logs.path(name)), declared[name])
+        fault = F.min(F.when(F.col("status") != "ok", F.struct("file_path", "status")))
+        faults = dict(found.groupBy("column_name").agg(fault).collect())
+        faults = faults or dict.fromkeys(declared[name].names, (None, "missing"))
+        if not any(faults.values()):
+            rows = logs.as_found(name)
             warehouse.table(TableSpec("admitted", name, rows.schema)).replace(rows)
-    return literal_frame(warehouse.spark, report, _COLUMN_REPORT)
+        return [(name, column, *reversed(first or (None, "ok"))) for column, first in faults.items()]
+
+    reports = run_together(warehouse.spark, *(partial(admit, name) for name in declared))
+    return literal_frame(warehouse.spark, [row for report in reports for row in report], _COLUMN_REPORT)
 
 
 def load_product_catalog(warehouse: Warehouse, csv_path: str) -> None:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.operators.players import player_changes, with_changes
-from playtrace.session import materialized
+from playtrace.session import intermediate_tables
+from playtrace.sources.tables import Table
 from playtrace.sources.warehouse import Warehouse
 
 _LEADS_TO = "~"
@@ -25,22 +26,23 @@ def store_snapshot(warehouse: Warehouse, snapshot: DataFrame, files: DataFrame |
     """
     players, log = warehouse["dim_players"], warehouse["player_changes"]
     players.require_fit(snapshot)
-    finish_snapshot(warehouse)
-    number = F.lit(players.version() + 1).cast("long").alias("snapshot")
-    name = players.position() + _LEADS_TO + players.position_if_replaced()
-    with materialized(player_changes(players.read(), snapshot).select(number, "*")) as changes:
+    with intermediate_tables() as stored:
+        # The changes and the table must come from the same rows, even if their source moves on.
+        snapshot = stored(snapshot)
+        finish_snapshot(warehouse)
+        number, name = F.lit(players.version() + 1).cast("long").alias("snapshot"), _next_step(players)
+        changes = stored(player_changes(players.read(), snapshot).select(number, "*"))
         if players.exists() and files is None and changes.isEmpty():
             return log.read([])
         log.append(changes, name)
-    players.replace(snapshot, files=files)
+        players.replace(snapshot, files=files)
     return log.read_batch(name)
 
 
 def finish_snapshot(warehouse: Warehouse) -> None:
     """Completes a snapshot whose changes were recorded but whose table was not published."""
     players, log = warehouse["dim_players"], warehouse["player_changes"]
-    name = players.position() + _LEADS_TO + players.position_if_replaced()
-    if log.has_applied(name):
+    if log.has_applied(name := _next_step(players)):
         players.replace(with_changes(players.read(), log.read_batch(name)))
 
 
@@ -54,3 +56,7 @@ def changes_since(warehouse: Warehouse, position: str) -> DataFrame | None:
     done = next((number for number, step in enumerate(steps) if step[0] == position), len(steps))
     chain = [[position], *steps[done:], [warehouse["dim_players"].position()]]
     return log.read_after(done) if all(one[-1] == other[0] for one, other in pairwise(chain)) else None
+
+
+def _next_step(players: Table) -> str:
+    return players.position() + _LEADS_TO + players.position_if_replaced()

@@ -191,9 +191,7 @@ def check_freshness(spark: SparkSession, folder: str, now: datetime = CHECK_TIME
 
 def check_contract(spark: SparkSession, folder: str) -> DataFrame:
     """How each column of three logs compares with its promise; only a log that keeps it is stored."""
-    logs = Logs(spark, folder)
-    offered = {name: logs.as_found(name) for name in PROMISED_SCHEMAS}
-    return admit_tables(Warehouse.scratch(spark), offered, PROMISED_SCHEMAS)
+    return admit_tables(Warehouse.scratch(spark), Logs(spark, folder), PROMISED_SCHEMAS).drop("file_path")
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,13 +87,16 @@ def materialize(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFra
     """
     folder = folder or scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder.path, "append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that recurring jobs leave nothing behind."""
-    folder = scratch_folder(rows.sparkSession, "rows")
+def materialized(rows: DataFrame, read_by: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that recurring jobs leave nothing behind.
+
+    The session of a stream with state has no adaptive execution, so have its batches ``read_by`` another.
+    """
+    folder = scratch_folder(read_by or rows.sparkSession, "rows")
     try:
         yield materialize(rows, folder)
     finally:

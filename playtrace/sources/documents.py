@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playtrace import schemas
 from playtrace.functions.geometry import POSITION
 from playtrace.functions.times import day_of, format_time, parse_time, time_slice
-from playtrace.session import materialized
+from playtrace.session import empty_frame, materialized
 from playtrace.sources.files import Location, ScratchFolder, export_folder
 from playtrace.sources.folders import for_each_file, list_files, move_file, read_blocks, read_texts, write_file
 
@@ -78,7 +78,8 @@ def read_document_pieces(spark: SparkSession, path: str) -> DataFrame:
     head = F.when(is_first, "").otherwise('{"heartbeats":[')
     body = F.when(is_last, piece).otherwise(F.regexp_replace(piece, r",\z", "]}"))
     parsed = F.from_json(F.concat(head, body), schemas.DOCUMENT, {"mode": "FAILFAST"})
-    pieces = spark.read.schema(schema).text(path, lineSep=_SEPARATOR)
+    has_files = Location(spark, path).resolved().names("session_date=*")
+    pieces = spark.read.schema(schema).text(path, lineSep=_SEPARATOR) if has_files else empty_frame(spark, schema)
     return pieces.select(F.inline(F.array(parsed)), "session_date", is_last.alias("is_last"))
 
 

@@ -54,7 +54,7 @@ class Location:
         return sorted(name for name in names if not name.startswith("."))
 
     def depth(self, hidden: tuple[str, ...]) -> int:
-        """The number of sub-folders on the way to the first file. No folder is read to its end."""
+        """The number of sub-folders on the way to the first file that is not hidden."""
         entries = self._files.listStatusIterator(self._hadoop)
         while entries.hasNext():
             entry = entries.next()

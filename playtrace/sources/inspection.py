@@ -64,22 +64,47 @@ def require_sound(inspected: DataFrame) -> None:
         raise error("; ".join(f"{fault.file_path}: {fault.reason}" for fault in faults))
 
 
-def _verdict(path: str, declared: StructType, decode: bool) -> dict:
+def inspect_columns(files: DataFrame, declared: StructType) -> DataFrame:
+    """The ``status`` of each declared or present ``column_name`` in each ``file_path``, by exact names.
+
+    An unreadable file has no columns.
+    """
+
+    def inspect(file: dict) -> Iterator[dict]:
+        try:
+            found = _schema_of(file["file_path"], decode=False)
+        except UnreadableFileError:
+            found = StructType()
+        yield from (file | {"column_name": name, "status": state} for name, state in _statuses(found, declared).items())
+
+    return for_each_file(files, inspect, schemas.columns(file_path=TEXT, column_name=TEXT, status=TEXT))
+
+
+def _schema_of(path: str, decode: bool) -> StructType:
     if ":" in path.rpartition("/")[2]:
-        return {"status": UNREADABLE, "reason": "it has a colon in its name, which Hadoop cannot open; rename it"}
+        raise UnreadableFileError("it has a colon in its name, which Hadoop cannot open; rename it")
     with open_file(path) as source:
         try:
             parquet = pq.ParquetFile(source, buffer_size=1 << 20)
-            found = StructType([StructField(column.path.partition(".")[0], _type(column)) for column in parquet.schema])
             for _ in parquet.iter_batches(1024, use_threads=False) if decode else ():
                 pass
         except (pa.ArrowInvalid, OSError) as error:
-            return {"status": UNREADABLE, "reason": str(error).strip()}
+            raise UnreadableFileError(str(error).strip()) from error
+        return StructType([StructField(column.path.partition(".")[0], _type(column)) for column in parquet.schema])
+
 
+def _statuses(found: StructType, declared: StructType) -> dict[str, str]:
+    repeated = {name: "extra" for name in found.names if found.names.count(name) > 1}
+    return schemas.column_statuses(found, declared) | repeated
+
+
+def _verdict(path: str, declared: StructType, decode: bool) -> dict:
+    try:
+        found = _schema_of(path, decode)
+    except UnreadableFileError as error:
+        return {"status": UNREADABLE, "reason": str(error)}
     spelling = schemas.spelling_of(declared, found)
-    statuses = schemas.column_statuses(found, spelling)
-    statuses |= {name: "extra" for name in found.names if statuses[name] == "ok" and found.names.count(name) > 1}
-    faults = {name: status for name, status in statuses.items() if status != "ok"}
+    faults = {name: status for name, status in _statuses(found, spelling).items() if status != "ok"}
     column_name, status = next(iter(faults.items()), (None, ACCEPTED))
     return {
         "status": status,

@@ -60,6 +60,31 @@ def in_own_spelling(name: str) -> list[Column]:
     return [F.coalesce(column, schemas.wire_name(column)).alias(column) for column in LOG_SCHEMAS[name].names]
 
 
+def _check_each_file(log: Location, declared: StructType) -> set[bool]:
+    # A column may also be in the name of a file's folder.
+    lacks = F.filter("lacks", lambda column: ~F.contains("file_path", F.format_string("/%s=", column)))
+    summary = inspect_files(list_files(log.spark, log.path), declared).agg(
+        F.min(F.when(F.col("status") == UNREADABLE, F.concat_ws(": ", "file_path", "reason"))),
+        F.min(F.when(F.size(lacks) > 0, F.concat_ws(" lacks ", "file_path", F.array_join(lacks, ", ")))),
+        F.collect_set("on_wire"),
+    )
+    unreadable, narrow, on_wire = summary.first()
+    if unreadable:
+        raise UnreadableFileError(unreadable)
+    if narrow:
+        raise schemas.SchemaDriftError(narrow)
+    return set(on_wire)
+
+
+def _check_merged_schema(log: Location, declared: StructType) -> set[bool]:
+    """Enough for a single file, and all that can be done on storage that only Spark's readers open."""
+    found = log.spark.read.parquet(log.path, mergeSchema=True).schema
+    if lacks := [column for column in schemas.spelling_of(declared, found).names if column not in found.names]:
+        raise schemas.SchemaDriftError(f"{log.path} lacks {', '.join(lacks)}")
+    spellings = {False: declared, True: schemas.on_the_wire(declared)}
+    return {on_wire for on_wire, spelling in spellings.items() if set(spelling.names) <= set(found.names)}
+
+
 class Logs:
     """The logs in one folder, each a Parquet file or a folder of them.
 
@@ -77,7 +102,7 @@ class Logs:
 
     def as_found(self, name: str) -> DataFrame:
         """A log with whatever columns its files have."""
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name), recursiveFileLookup=True)
 
     def as_delivered(self, name: str) -> DataFrame:
         """A log under its declared schema, with times still as text.
@@ -137,26 +162,9 @@ class Logs:
 
     def _checked_spellings(self, name: str) -> set[bool]:
         """Whether the log's files have the game servers' names: yes, no or both."""
-        declared, log = LOG_SCHEMAS[name], Location(self.spark, self.path(name))
-        if not (log.is_folder() and is_reachable(log)):
-            found = self.spark.read.parquet(log.path, mergeSchema=True).schema
-            lacks = [column for column in schemas.spelling_of(declared, found).names if column not in found.names]
-            spellings = {False: declared, True: schemas.on_the_wire(declared)}
-            on_wire = [flag for flag, spelling in spellings.items() if set(spelling.names) <= set(found.names)]
-            unreadable, narrow = None, (log.path, lacks) if lacks else None
-        else:
-            # A column may also be in the name of a file's folder.
-            lacks = F.filter("lacks", lambda column: ~F.contains("file_path", F.format_string("/%s=", column)))
-            unreadable, narrow, on_wire = inspect_files(list_files(self.spark, log.path), declared).agg(
-                F.min(F.when(F.col("status") == UNREADABLE, F.concat_ws(": ", "file_path", "reason"))),
-                F.min(F.when(F.size(lacks) > 0, F.struct("file_path", lacks))),
-                F.collect_set("on_wire"),
-            ).first()
-        if unreadable:
-            raise UnreadableFileError(unreadable)
-        if narrow:
-            raise schemas.SchemaDriftError(f"{narrow[0]} lacks {', '.join(narrow[1])}")
-        return set(on_wire)
+        log = Location(self.spark, self.path(name))
+        check = _check_each_file if log.is_folder() and is_reachable(log) else _check_merged_schema
+        return check(log, LOG_SCHEMAS[name])
 
     def documents(self) -> DataFrame:
         return self.read("event_session")

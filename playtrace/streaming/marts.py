@@ -40,7 +40,7 @@ def stream_weekly_revenue(
 
     def write(batch: DataFrame, change: str) -> None:
         # Reading the batch is what updates the state, so it is read exactly once, also in a replay.
-        with materialized(batch) as firsts:
+        with materialized(batch, warehouse.spark) as firsts:
             ledger.append(_ledger_entries(firsts, read_players(), ledger), change)
         increments = (
             ledger.read_batch(change)

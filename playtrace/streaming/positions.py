@@ -25,7 +25,7 @@ from playtrace.operators.encounters import (
 )
 from playtrace.operators.heartbeats import TEAM_TICK, centroid_sums, with_centroid_means
 from playtrace.operators.keys import per_key, with_keys, without_keys
-from playtrace.session import materialize, materialized
+from playtrace.session import materialize, materialized, run_together
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.settling import GROUPING, OVERTAKEN, SettlingStream, StreamSnapshot
 from playtrace.streaming.sinks import batch_number, for_each_batch
@@ -93,7 +93,11 @@ def stream_encounters(
     Windows that a later tick may still extend wait in ``open_encounters``; ``current_encounters``
     has the newest too. The two streams share their progress, so run only one of them.
     """
-    write = partial(_extend_windows, warehouse, threshold, cooldown_seconds)
+
+    def write(centroids: DataFrame, change: str) -> None:
+        extend = partial(_extend_windows, warehouse, centroids, change, threshold, cooldown_seconds)
+        run_together(warehouse.spark, partial(warehouse["settled_centroids"].append, centroids, change), extend)
+
     return _settle_ticks(warehouse, feed, delay_seconds, disorder_seconds, write, every)
 
 
@@ -159,15 +163,17 @@ def _extended(windows: DataFrame, centroids: DataFrame, threshold: float, cooldo
 
 
 def _extend_windows(
-    warehouse: Warehouse, threshold: float, cooldown_seconds: int, centroids: DataFrame, change: str
+    warehouse: Warehouse, centroids: DataFrame, change: str, threshold: float, cooldown_seconds: int
 ) -> None:
     """The windows that were open before are stored too, because a replay of this batch starts from them."""
-    warehouse["settled_centroids"].append(centroids, change)
     number = batch_number(change)
     before = _open_windows(warehouse, number - 1)
     settled_until = centroids.agg(F.max("event_datetime")).first()[0] or datetime.min
     is_closed = F.col("encounter_end") <= time_literal(settled_until)
     with materialized(_extended(before, centroids, threshold, cooldown_seconds)) as windows:
-        warehouse["closed_encounters"].append(windows.where(is_closed), change)
         still_open = windows.where(~is_closed).withColumn("micro_batch", F.lit(number).cast("long"))
-        warehouse["open_encounters"].replace(before.unionByName(still_open), change)
+        run_together(
+            warehouse.spark,
+            partial(warehouse["closed_encounters"].append, windows.where(is_closed), change),
+            partial(warehouse["open_encounters"].replace, before.unionByName(still_open), change),
+        )

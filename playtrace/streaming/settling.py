@@ -9,7 +9,7 @@ settled only when the arrival clock is past its delay, and then leaves the state
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from playtrace.functions.times import as_instant
 from playtrace.schemas import HEARTBEAT_FEED, columns
-from playtrace.session import empty_frame, materialized
+from playtrace.session import empty_frame, materialized, run_together
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.sinks import batch_name, batch_number, for_each_batch, progress_folder
 
@@ -74,9 +74,13 @@ class SettlingStream:
             final_reason = F.coalesce(reason, F.when(as_instant(F.col("event_datetime")) <= passed, OVERTAKEN))
             worth_keeping = batch.withColumn("reason", final_reason).where(reason.isNotNull() | F.isnotnull("settled"))
             # Reading the batch is what updates the state, so it is read exactly once.
-            with materialized(worth_keeping) as rows:
-                self.warehouse[self.set_aside].append(rows.where(reason.isNotNull()).drop("settled"), change)
-                write(rows.where(reason.isNull()).select("settled.*"), change)
+            with materialized(worth_keeping, self.warehouse.spark) as rows:
+                set_aside, results = rows.where(reason.isNotNull()), rows.where(reason.isNull())
+                run_together(
+                    self.warehouse.spark,
+                    partial(self.warehouse[self.set_aside].append, set_aside.drop("settled"), change),
+                    partial(write, results.select("settled.*"), change),
+                )
 
         return for_each_batch(self.warehouse, self.name, both, write_batch, every, "append")
 

@@ -65,6 +65,8 @@ def test_feed_and_purchase_commands_fill_their_tables(spark, tmp_path):
     ]:
         assert main([command[0], root, str(logs), *command[1:]]) == 0
         assert Warehouse(spark, root).read(table).count() == rows
+    assert main(["compact", root]) == main(["current", root, "stays", "--save", str(tmp_path / "stays")]) == 0
+    assert bag(spark.read.parquet(str(tmp_path / "stays")).select("closed")) == bag([(True,), (False,)])
 
 
 def test_file_commands_report_faults_by_their_exit_status(spark, tmp_path):

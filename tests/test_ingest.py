@@ -2,6 +2,7 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,11 +62,23 @@ def test_wire_names_are_matched_by_name_or_refused(spark, warehouse, tmp_path):
         assert bag(rows) == bag([(" 007", date(2025, 6, 1))] * 2)
 
 
-def test_only_a_table_that_fits_its_declaration_is_admitted(spark, warehouse):
-    players = frame(spark, schemas.PLAYERS, [("a", "US")])
-    offered = {"fits": players.select("country", "player_id"), "wider": players.withColumn("age", F.lit(1))}
-    report = ingest.admit_tables(warehouse, offered, dict.fromkeys(offered, schemas.PLAYERS))
-    assert bag(report.where("status != 'ok'")) == bag([("wider", "age", "extra")])
+def test_only_a_table_whose_every_file_fits_its_declaration_is_admitted(spark, warehouse, tmp_path):
+    players = frame(spark, schemas.PLAYERS, [("a", "US")]).toArrow()
+    last_files = {
+        "fits": players.select(["country", "player_id"]),
+        "wider": players.append_column("age", [[1]]),
+        "narrow": players.drop("country"),
+        "empty": players,
+    }
+    for name, rows in last_files.items():
+        (tmp_path / f"{name}.parquet").mkdir()
+        pq.write_table(players, tmp_path / f"{name}.parquet/1")
+        pq.write_table(rows, tmp_path / f"{name}.parquet/2")
+    (tmp_path / "empty.parquet/2").write_bytes(b"")
+    report = ingest.admit_tables(warehouse, Logs(spark, str(tmp_path)), dict.fromkeys(last_files, schemas.PLAYERS))
+    faults = [("wider", "age", "extra"), ("narrow", "country", "missing")]
+    faults += [("empty", column, "missing") for column in schemas.PLAYERS.names]
+    assert bag(report.where("status != 'ok'")) == bag((*row, f"file:{tmp_path}/{row[0]}.parquet/2") for row in faults)
     assert (warehouse.root / "admitted").names() == ["fits"]
 
 
