@@ -65,6 +65,10 @@ def test_query_matches_sql(name, logs, folders, results):
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     if name in SUMS_OF_ROOTS:
-        assert sorted(bag(actual).elements()) == [pytest.approx(row, rel=1e-12) for row in sorted(bag(expected))]
+        close = [
+            tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in row)
+            for row in sorted(bag(expected).elements())
+        ]
+        assert sorted(bag(actual).elements()) == close
     else:
         assert bag(actual) == bag(expected)
