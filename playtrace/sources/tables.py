@@ -136,7 +136,8 @@ class StoredTable(ABC):
         finished = set((current / "_files").names()).intersection((current / "_applied").names())
         if not finished:
             return empty_frame(self.spark, schemas.FILE_LEDGER)
-        return self.spark.read.schema(schemas.FILE_LEDGER).parquet(f"{current.path}/_files/{{{','.join(finished)}}}")
+        paths = (f"{current.path}/_files/{name}" for name in finished)
+        return self.spark.read.schema(schemas.FILE_LEDGER).parquet(*paths)
 
     def view(self) -> DataFrame:
         """All rows, for callers that select by a filter and not by partition numbers.
@@ -322,10 +323,11 @@ class StoredTable(ABC):
     def _read_folders(self, folder: Location, patterns: Sequence[str]) -> DataFrame:
         """Rows with their partition columns. Folders that fit no pattern are not even listed."""
         schema = schemas.columns(self.spec.schema, **dict.fromkeys(self._FOLDER_LEVELS, schemas.LONG))
-        if not patterns:
+        # Spark takes a pattern too, but logs a stack trace for it.
+        paths = [path for pattern in patterns for path in folder.paths(pattern)]
+        if not paths:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", folder.path)
-        return reader.parquet(*(f"{folder.path}/{pattern}" for pattern in patterns))
+        return self.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
 
 
 class BatchLog(StoredTable):
@@ -385,10 +387,10 @@ class BatchLog(StoredTable):
         return self._scan_batches(None, periods).where(F.col("batch") < len(self.changes()))
 
     def _scan_batches(self, batches: Iterable[int] | None, periods: Collection[int] | None) -> DataFrame:
-        current, pattern = self.location, _folders("batch", batches)
+        pattern = _folders("batch", batches)
         if periods is not None:
             pattern += f"/{_folders('period', periods)}"
-        return self._read_folders(current, [pattern] if current.names(pattern) else [])
+        return self._read_folders(self.location, [pattern])
 
 
 class _Part(NamedTuple):
