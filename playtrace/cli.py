@@ -21,7 +21,7 @@ from playtrace.plans.scheduled import run_scheduled
 from playtrace.quality.rules import table_verdicts
 from playtrace.queries.quality import check_freshness
 from playtrace.session import inline_if_few, start_session
-from playtrace.sources.documents import write_session_documents
+from playtrace.sources.documents import LARGEST_DOCUMENT, write_session_documents
 from playtrace.sources.logs import Logs
 from playtrace.sources.tables import PERIOD_DIGITS
 from playtrace.sources.warehouse import Warehouse
@@ -100,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     land = command("land", "add a folder of session documents to the raw session table")
     land.add_argument("folder")
     land.add_argument("--json-lines", action="store_true", help="one document per line, not per file")
+    land.add_argument("--largest", type=int, default=LARGEST_DOCUMENT, metavar="BYTES", help="cut larger documents")
 
     command("catalog", "load the product catalogue from CSV").add_argument("csv")
     append = command("append", "append the inbox's purchase batches, rejecting bad ones", reads_logs=True)
@@ -199,7 +200,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         case "restore":
             return show_faults(restore_session_files(warehouse, args.folder))
         case "land":
-            ingest.land_session_documents(warehouse, args.folder, json_lines=args.json_lines)
+            ingest.land_session_documents(warehouse, args.folder, json_lines=args.json_lines, largest=args.largest)
         case "catalog":
             ingest.load_product_catalog(warehouse, args.csv)
         case "append":

@@ -20,7 +20,7 @@ from playtrace.schemas import DATE, FLAG, LONG, TEXT, SchemaDriftError
 from playtrace.session import intermediate_tables, literal_frame, materialized, run_together, union_all
 from playtrace.sources.catalog import read_product_catalog
 from playtrace.sources.deliveries import has_same_files, ledger_entries, new_files
-from playtrace.sources.documents import read_document_files
+from playtrace.sources.documents import LARGEST_DOCUMENT, read_document_files
 from playtrace.sources.folders import list_files
 from playtrace.sources.inspection import UnreadableFileError, inspect_columns, inspect_files, require_sound
 from playtrace.sources.logs import LOG_SCHEMAS, Logs
@@ -147,7 +147,12 @@ def load_product_catalog(warehouse: Warehouse, csv_path: str) -> None:
 
 
 def land_session_documents(
-    warehouse: Warehouse, folder: str, *, json_lines: bool = False, now: datetime | None = None
+    warehouse: Warehouse,
+    folder: str,
+    *,
+    json_lines: bool = False,
+    now: datetime | None = None,
+    largest: int = LARGEST_DOCUMENT,
 ) -> None:
     """Adds the documents in a landing folder to ``event_session``, one per session id.
 
@@ -157,28 +162,50 @@ def land_session_documents(
     new or have changed are read, and they are compared by digest. The folder is listed, set against
     the table's ledger and read on the executors, so no file's name reaches the driver, and a name may
     have any character, a colon included.
+
+    A document of over ``largest`` bytes lands as several smaller ones, all or none, which hold each
+    of its heartbeats once. The last has the session id as its key and the others a suffix too, like
+    uploads that continue each other. One that cannot be cut that small is rejected as ``too_large``.
+    A copy of such a document is known as one only under the same limit.
     """
     landed, rejected = warehouse["event_session"], warehouse["rejected_documents"]
-    envelope, number = F.col("envelope"), F.monotonically_increasing_id()
+    envelope = F.col("envelope")
     with intermediate_tables() as stored:
         files = stored(new_files(list_files(warehouse.spark, folder), landed.files()))
         if not files.count():
             return
-        arrivals = stored(
-            read_document_files(files, json_lines=json_lines)
+        texts = stored(
+            read_document_files(files, json_lines=json_lines, largest=largest)
             .withColumn("envelope", raw_envelope(F.col("raw_response")))
             .withColumns({"session_id": envelope_id(envelope), "is_malformed": envelope.isNull()})
-            .withColumns({"digest": _digest(), "created_at": load_time(now), "arrival": number})
+            .withColumns({"digest": _digest(), "created_at": load_time(now)})
             .drop("envelope")
         )
+        parts = _judged_together(texts, stored(_cut_documents(texts)))
+        arrivals = parts.where("is_last")
         objections = stored(_objections(arrivals, landed, rejected.read()))
         refused = arrivals.join(objections.where(F.col("reason") != _SEEN_BEFORE), "arrival")
         rejected.append(refused.select(*rejected.spec.schema.names))
-        accepted = arrivals.join(objections, "arrival", "left_anti").select(*landed.spec.schema.names)
+        accepted = parts.join(objections, "arrival", "left_anti").select(*landed.spec.schema.names)
         entries = ledger_entries(files.withColumn("status", F.lit("read")), now)
         landed.append(accepted, taken=landed.read([]), files=entries)
 
 
+def _cut_documents(texts: DataFrame) -> DataFrame:
+    """For each ``arrival`` in several parts: whether one of them ``is_spoilt``, and the ``stem`` of their keys."""
+    stem = F.when(F.col("is_last"), F.concat_ws("#", "session_id", F.left("digest", F.lit(16))))
+    cut = texts.where("part > 0 OR NOT is_last")
+    return per_key(cut, ["arrival"], is_spoilt=F.bool_or("is_malformed"), stem=F.max(stem))
+
+
+def _judged_together(texts: DataFrame, cut: DataFrame) -> DataFrame:
+    """Gives each part its key. One malformed part makes the whole document malformed, and so without an id."""
+    is_malformed = F.coalesce("is_spoilt", "is_malformed")
+    key = F.when(F.col("is_last"), F.col("session_id")).otherwise(F.format_string("%s-%06d", "stem", "part"))
+    judged = {"is_malformed": is_malformed, "session_id": F.when(~is_malformed, key)}
+    return texts.join(cut, "arrival", "left").withColumns(judged)
+
+
 def _digest() -> Column:
     return F.sha2("raw_response", 256)
 
@@ -194,6 +221,7 @@ def _objections(arrivals: DataFrame, landed: BatchLog, rejected: DataFrame) -> D
     sightings = arrivals.select("digest", "arrival").union(known.select("digest", F.lit(-1)))
     reason = (
         F.when(F.col("arrival") > F.col("first_sighting"), _SEEN_BEFORE)
+        .when(F.col("is_too_large"), "too_large")
         .when(F.col("is_malformed"), "malformed")
         .when(F.col("session_id").isNull(), "missing_id")
         .when(F.col("is_contested"), "conflicting_id")

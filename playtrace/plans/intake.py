@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playtrace.operators.keys import per_key
 from playtrace.session import empty_frame, intermediate_tables, materialized
 from playtrace.sources.deliveries import STAMP, latest_entries, ledger_entries, new_files
-from playtrace.sources.folders import list_files
+from playtrace.sources.folders import list_files, listed_path
 from playtrace.sources.inspection import ACCEPTED, UNREADABLE, inspect_files
 from playtrace.sources.logs import LOG_SCHEMAS, both_spellings, in_own_spelling, with_parsed_times
 from playtrace.sources.tables import StoredTable
@@ -118,16 +118,10 @@ def _as_frame(spark: SparkSession, faults: Mapping[str, str]) -> DataFrame:
     return spark.createDataFrame(pa.table({name: pa.array(values, pa.string()) for name, values in texts.items()}))
 
 
-def _listed_path() -> Column:
-    """A row's file as the listing names it. Spark gives it as a URI, in which a plus sign is no space."""
-    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("file_path")
-
-
 def _key_faults(table: StoredTable, paths: Sequence[str]) -> dict[str, str]:
     """The files that would break the primary key if they were offered one after the other, and how."""
     key = table.spec.primary_key
-    keys = read_log_files(table.spark, table.spec.name, paths, _listed_path())
+    keys = read_log_files(table.spark, table.spec.name, paths, listed_path("_metadata.file_path").alias("file_path"))
     with materialized(per_key(keys, ["file_path", key], copies=F.count("*"))) as held:
         taken = table.taken_keys(held).withColumn("is_stored", F.lit(True))
         fault = F.when(F.isnull(key), "null_key").when(F.col("copies") > 1, "repeated_key")

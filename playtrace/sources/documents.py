@@ -10,29 +10,53 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from playtrace import schemas
 from playtrace.functions.geometry import POSITION
 from playtrace.functions.times import day_of, format_time, parse_time, time_slice
 from playtrace.session import empty_frame, materialized
 from playtrace.sources.files import Location, ScratchFolder, export_folder
-from playtrace.sources.folders import for_each_file, list_files, move_file, read_blocks, read_texts, write_file
+from playtrace.sources.folders import for_each_file, list_files, move_file, read_blocks, texts_in_blocks, write_file
+from playtrace.sources.splitting import split_document
 
 FRAGMENT_ROWS = 1_000_000
-
+LARGEST_DOCUMENT = 64 << 20
+
+# Parquet is written and read so many rows at a time, whatever their size, so a part is like an ordinary document.
+_PART_BYTES = 16 << 10
+_FEWEST_PARTS = 16
+_PARTS = schemas.columns(
+    file_path=schemas.TEXT, part=schemas.LONG, text=BinaryType(), is_last=schemas.FLAG, is_too_large=schemas.FLAG
+)
 _DOCUMENT = ["session_date", "session_id"]
 _SLICE_SECONDS = 60
 _SEPARATOR, _CLOSING = "\t", "]}\n"
 
 
-def read_document_files(files: DataFrame, *, json_lines: bool = False) -> DataFrame:
-    """The ``file_path`` and verbatim ``raw_response`` of each document in the listed files.
+def read_document_files(files: DataFrame, *, json_lines: bool = False, largest: int = LARGEST_DOCUMENT) -> DataFrame:
+    """The ``file_path``, verbatim ``raw_response`` and an ``arrival`` number of each document in the listed files.
 
     Each file is one document, or with ``json_lines`` each line that is not blank. An empty file
-    stands for a failed upload and gives an empty text.
+    stands for a failed upload and gives an empty text. A document of over ``largest`` bytes is never
+    held whole: it gives a row for each ``part`` of ``split_document``, all with one arrival number.
+    Store the rows before reading them twice, since the numbers may differ from read to read.
     """
-    texts = read_texts(files.where("size > 0").select("file_path"), by_line=json_lines)
-    return texts.union(files.where("size = 0").select("file_path", F.lit(""))).toDF("file_path", "raw_response")
+    block_bytes = max(min(largest // _FEWEST_PARTS, _PART_BYTES), 1)
+
+    def read(file: dict) -> Iterator[dict]:
+        by_line = json_lines and file["size"] > 0
+        for blocks in texts_in_blocks(file["file_path"], block_bytes, by_line=by_line) if file["size"] else [()]:
+            for part in split_document(blocks, largest):
+                if not by_line:
+                    yield file | part._asdict()
+                elif not part.text.isspace():
+                    yield file | part._asdict() | {"text": part.text.rstrip(b"\r\n")}
+
+    # A document's parts follow each other in one task.
+    arrival = F.monotonically_increasing_id() - F.col("part")
+    parts = for_each_file(files.select("file_path", "size"), read, _PARTS)
+    return parts.withColumns({"raw_response": F.col("text").cast(schemas.TEXT), "arrival": arrival}).drop("text")
 
 
 def write_session_documents(heartbeats: DataFrame, folder: str, fragment_rows: int = FRAGMENT_ROWS) -> str:

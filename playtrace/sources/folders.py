@@ -13,7 +13,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
@@ -58,6 +58,23 @@ def read_blocks(path: str) -> Iterator[bytes]:
         yield from iter(partial(file.read, _BLOCK_BYTES), b"")
 
 
+def texts_in_blocks(path: str, block_bytes: int, *, by_line: bool = False) -> Iterator[Iterator[bytes]]:
+    """The blocks of a file's text, or of each line in turn. A name such as ``.gz`` says that it is compressed."""
+
+    def line() -> Iterator[bytes]:
+        while block := reader.readline(block_bytes):
+            yield block
+            if block.endswith(b"\n"):
+                return
+
+    files, name = locate(path)
+    with BufferedReader(files.open_input_stream(name), _BLOCK_BYTES) as reader:
+        if not by_line:
+            yield iter(partial(reader.read, block_bytes), b"")
+        while by_line and reader.peek(1):
+            yield line()
+
+
 def move_file(path: str, target: str) -> None:
     """Renames a file, unless an earlier attempt has done so."""
     (files, name), (_, new_name) = locate(path), locate(target)
@@ -104,19 +121,17 @@ def list_files(spark: SparkSession, folder: str, hidden: tuple[str, ...] = HIDDE
     return entries
 
 
-def read_texts(files: DataFrame, *, by_line: bool = False) -> DataFrame:
-    """Adds to each row with a ``file_path`` that file's ``text``, byte for byte, or each line that is not blank.
+def listed_path(uri: Column | str) -> Column:
+    """A file as the listing names it. Spark gives it as a URI, in which a plus sign is no space."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
 
-    A name such as ``.gz`` says that the file is compressed.
-    """
+
+def read_texts(files: DataFrame) -> DataFrame:
+    """Adds to each row with a ``file_path`` that file's ``text``, byte for byte."""
 
     def read(file: dict) -> Iterator[dict]:
-        storage, name = locate(file["file_path"])
-        with storage.open_input_stream(name) as stream:
-            if by_line:
-                yield from (file | {"text": line.rstrip(b"\r\n")} for line in BufferedReader(stream) if line.strip())
-            else:
-                yield file | {"text": stream.read()}
+        yield file | {"text": b"".join(read_blocks(file["file_path"]))}
 
     texts = for_each_file(files, read, columns(files.schema, text=BinaryType()))
     return texts.withColumn("text", F.col("text").cast(TEXT))

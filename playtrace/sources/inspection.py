@@ -18,6 +18,7 @@ from playtrace.schemas import DATE, DOUBLE, FLAG, FLOAT, INT, LONG, TEXT, TIME,
 from playtrace.sources.folders import for_each_file, open_file
 
 ACCEPTED, UNREADABLE = "accepted", "unreadable"
+GONE = "it was taken away after it was listed"
 
 # Parquet's physical and logical types that Spark reads as each declared type.
 _TYPES = {
@@ -103,6 +104,8 @@ def _verdict(path: str, declared: StructType, decode: bool) -> dict:
         found = _schema_of(path, decode)
     except UnreadableFileError as error:
         return {"status": UNREADABLE, "reason": str(error)}
+    except FileNotFoundError:
+        return {"status": UNREADABLE, "reason": GONE}
     spelling = schemas.spelling_of(declared, found)
     faults = {name: status for name, status in _statuses(found, spelling).items() if status != "ok"}
     column_name, status = next(iter(faults.items()), (None, ACCEPTED))

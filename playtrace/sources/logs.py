@@ -60,10 +60,11 @@ def in_own_spelling(name: str) -> list[Column]:
     return [F.coalesce(column, schemas.wire_name(column)).alias(column) for column in LOG_SCHEMAS[name].names]
 
 
-def _check_each_file(log: Location, declared: StructType) -> set[bool]:
+def require_complete(inspected: DataFrame) -> set[bool]:
+    """Raises if an inspected file is unreadable or lacks a column. Returns the values of ``on_wire``."""
     # A column may also be in the name of a file's folder.
     lacks = F.filter("lacks", lambda column: ~F.contains("file_path", F.format_string("/%s=", column)))
-    summary = inspect_files(list_files(log.spark, log.path), declared).agg(
+    summary = inspected.agg(
         F.min(F.when(F.col("status") == UNREADABLE, F.concat_ws(": ", "file_path", "reason"))),
         F.min(F.when(F.size(lacks) > 0, F.concat_ws(" lacks ", "file_path", F.array_join(lacks, ", ")))),
         F.collect_set("on_wire"),
@@ -76,6 +77,10 @@ def _check_each_file(log: Location, declared: StructType) -> set[bool]:
     return set(on_wire)
 
 
+def _check_each_file(log: Location, declared: StructType) -> set[bool]:
+    return require_complete(inspect_files(list_files(log.spark, log.path), declared))
+
+
 def _check_merged_schema(log: Location, declared: StructType) -> set[bool]:
     """Enough for a single file, and all that can be done on storage that only Spark's readers open."""
     found = log.spark.read.parquet(log.path, mergeSchema=True).schema

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtrace.sources.files import Location
 from playtrace.sources.warehouse import Warehouse
+from playtrace.streaming.arrivals import require_sound_batch
 
 # State, such as every purchase id ever seen, is kept off the heap unless the session has chosen otherwise.
 _STATE_SETTINGS = {
@@ -48,13 +49,19 @@ def for_each_batch(
     """Starts a stream that hands each micro-batch's rows, and a name for it, to ``write``.
 
     It runs a micro-batch ``every`` interval, such as ``"1 minute"``; without one it takes what is
-    there and stops.
+    there and stops. A log's file that is unreadable or lacks a column stops it too, with nothing of
+    that micro-batch written.
     """
     progress = progress_folder(warehouse, name)
+
+    def check_and_write(batch: DataFrame, number: int) -> None:
+        require_sound_batch(progress, number)
+        write(batch, batch_name(name, number))
+
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_settings(rows.sparkSession):
-        return writer.foreachBatch(lambda batch, number: write(batch, batch_name(name, number))).start()
+        return writer.foreachBatch(check_and_write).start()
 
 
 @contextmanager
