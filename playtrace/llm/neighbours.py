@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from playtrace.llm.permutations import PIVOT_NUMBER, InvertedFiles, Pivots, as_matrix, best, inner_products, pack
+from playtrace.llm.permutations import PIVOT_NUMBER, InvertedFiles, Pivots, as_matrix, best, footrule, pack, rerank
 from playtrace.llm.workers import fold_groups, share
 from playtrace.operators.keys import per_key
 from playtrace.schemas import DOUBLE, LONG, columns
@@ -144,10 +144,11 @@ def search(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
-    is_zero = F.forall("embedding", lambda component: component == 0)
-    usable = vectors.where(F.isnotnull("vec_id") & is_finite & ~is_zero)
-    return usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """Without a function per component, which Spark would interpret. The search for NaN gives null at a null."""
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    has_only_numbers = ~F.array_contains("embedding", float("nan"))
+    magnitude = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    return typed.where(F.isnotnull("vec_id") & has_only_numbers & (magnitude > 0) & (magnitude < float("inf")))
 
 
 def _sample(usable: DataFrame, size: int) -> DataFrame:
@@ -167,7 +168,7 @@ def _encoded(vectors: DataFrame, shared: Broadcast[Pivots]) -> DataFrame:
             yield pa.record_batch(
                 {
                     "vec_id": batch["vec_id"],
-                    "vector": [pack(vector) for vector in matrix],
+                    "vector": pack(matrix),
                     "permutation": [permutation.tobytes() for permutation in permutations],
                     "cell": permutations[:, 0].astype(np.int32),
                 }
@@ -186,16 +187,16 @@ def _true_neighbours(index: PermutationIndex, queries: DataFrame, k: int, probes
     """For each true neighbour of a sampled query: the ``cells`` and footrule ``distance`` that reach it."""
     sample, shared_pivots = _sample(_usable(queries), probes).toArrow(), index.pivots
     matrix = as_matrix(sample["embedding"].combine_chunks(), shared_pivots.value.dimension)
-    orders = shared_pivots.value.nearest(matrix, len(shared_pivots.value))
-    shared_probes = share(queries.sparkSession, (sample["vec_id"].to_numpy(), matrix, orders))
+    pivot_places = np.argsort(shared_pivots.value.nearest(matrix, len(shared_pivots.value))).astype(PIVOT_NUMBER)
+    shared_probes = share(queries.sparkSession, (sample["vec_id"].to_numpy(), matrix, pivot_places))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots = shared_pivots.value
         for batch in batches:
             ids, cells = batch["vec_id"].to_numpy(), batch["cell"].to_numpy()
             vectors = pivots.read_vectors(batch["vector"].to_pylist())
-            files = InvertedFiles(pivots.read_permutations(batch["permutation"].to_pylist()), len(pivots))
-            for probe, (own_id, vector, order) in enumerate(zip(*shared_probes.value)):
+            permutations = pivots.read_permutations(batch["permutation"].to_pylist())
+            for probe, (own_id, vector, places) in enumerate(zip(*shared_probes.value)):
                 scores = vectors @ vector
                 nearest = best(scores, ids, k + 1)
                 nearest = nearest[ids[nearest] != own_id]
@@ -204,8 +205,8 @@ def _true_neighbours(index: PermutationIndex, queries: DataFrame, k: int, probes
                         "probe": np.full(len(nearest), probe),
                         "vec_id": ids[nearest],
                         "score": scores[nearest],
-                        "cells": np.argsort(order)[cells[nearest]] + 1,
-                        "distance": files.footrule(order[: pivots.length])[nearest].astype(np.int64),
+                        "cells": places[cells[nearest]].astype(np.int64) + 1,
+                        "distance": footrule(permutations[nearest], places),
                     }
                 )
 
@@ -260,12 +261,12 @@ def _visit_shards(
             elif held:
                 ids, vectors = np.array([row.vec_id for row in held]), pivots.read_vectors([row.vector for row in held])
                 files = InvertedFiles(pivots.read_permutations([row.permutation for row in held]), len(pivots))
+                magnitude = np.abs(vectors).max()
                 for query in side:
                     distances = files.footrule(*pivots.read_permutations([query.permutation]))
                     near = np.flatnonzero(distances <= reach.radius)
-                    scores = inner_products(vectors[near], *pivots.read_vectors([query.vector]))
-                    nearest = best(scores, ids[near], count)
-                    yield query.digest, ids[near[nearest]], scores[nearest]
+                    (vector,) = pivots.read_vectors([query.vector])
+                    yield query.digest, *rerank(vectors[near], ids[near], vector, count, magnitude)
 
     starts = F.expr(f"array({','.join(f'{bound}L' for bound in bounds)})")
     start, end = F.get(starts, F.col("cell")), F.get(starts, F.col("cell") + 1)

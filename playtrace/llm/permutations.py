@@ -7,6 +7,7 @@ similarity search" (2014).
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,11 @@ def as_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     return matrix[:, :dimension]
 
 
-def pack(vector: np.ndarray) -> bytes:
-    """A vector of doubles as bytes, in single precision if that loses nothing."""
+def pack(vectors: np.ndarray) -> list[bytes]:
+    """Each row of doubles as bytes, in single precision if that loses nothing."""
     with np.errstate(over="ignore"):
-        narrow = vector.astype("<f4")
-    return (narrow if np.array_equal(narrow, vector) else vector.astype("<f8")).tobytes()
+        narrow, wide = vectors.astype("<f4"), vectors.astype("<f8")
+    return [(narrow if fits else wide)[row].tobytes() for row, fits in enumerate((narrow == wide).all(axis=1))]
 
 
 def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -42,6 +43,31 @@ def best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:count]]
 
 
+def rerank(
+    vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, count: int, magnitude: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and ``inner_products`` of the ``best`` vectors, whose components are at most ``magnitude`` in size.
+
+    A matrix product is much faster but sums in any order. It only rules out the vectors that lie
+    further behind than rounding can explain.
+    """
+    if count < len(ids):
+        rough, double = vectors @ query, np.finfo(np.float64)
+        rounding = len(query) * (double.eps * (magnitude * np.abs(query).sum()) + double.tiny)
+        ruled_out = rough < np.partition(rough, -count)[-count] - 4 * rounding
+        vectors, ids = vectors[~ruled_out], ids[~ruled_out]
+    scores = inner_products(vectors, query)
+    nearest = best(scores, ids, count)
+    return ids[nearest], scores[nearest]
+
+
+def footrule(permutations: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``InvertedFiles.footrule`` for a few rows, from the place that the query gives to every pivot."""
+    length = permutations.shape[1]
+    later_places = np.clip(places[permutations], np.arange(length), length)
+    return length * (length + 1) - 2 * (length - later_places).sum(axis=1)
+
+
 @dataclass(frozen=True)
 class Pivots:
     """Unit vectors, one per row. A vector's *permutation* numbers its ``length`` nearest, nearest first."""
@@ -82,8 +108,12 @@ class InvertedFiles:
         self._count, self._length = permutations.shape
         rows, places = np.divmod(np.argsort(permutations, axis=None, kind="stable"), self._length)
         self._sizes = np.bincount(permutations.ravel(), minlength=pivots)
-        bounds = np.cumsum(self._sizes)[:-1]
-        self._rows, self._places = np.split(rows, bounds), np.split(places.astype(PIVOT_NUMBER), bounds)
+        self._rows, self._places = self._per_pivot(rows.astype(np.int32)), self._per_pivot(places.astype(PIVOT_NUMBER))
+
+    def _per_pivot(self, postings: np.ndarray) -> np.ndarray:
+        """As bytes, which are joined much faster than small arrays."""
+        bounds = pairwise(accumulate(self._sizes.tolist(), initial=0))
+        return np.array([postings[start:end].tobytes() for start, end in bounds], object)
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """Each row's Spearman footrule distance from a permutation, read from that one's files alone.
@@ -92,8 +122,9 @@ class InvertedFiles:
         stands just behind the last. Two permutations without a common pivot are the farthest apart,
         and each common one takes off twice the distance from its later place to the end.
         """
-        files = permutation.tolist()
+        rows = np.frombuffer(b"".join(self._rows[permutation]), np.int32)
+        places = np.frombuffer(b"".join(self._places[permutation]), PIVOT_NUMBER)
         own_places = np.repeat(np.arange(self._length, dtype=PIVOT_NUMBER), self._sizes[permutation])
-        later_places = np.maximum(np.concatenate([self._places[pivot] for pivot in files]), own_places)
-        rows = np.concatenate([self._rows[pivot] for pivot in files])
-        return self._length * (self._length + 1) - 2 * np.bincount(rows, self._length - later_places, self._count)
+        common = np.zeros(self._count, np.int32)
+        np.add.at(common, rows, (self._length - np.maximum(places, own_places)).astype(np.int32))
+        return self._length * (self._length + 1) - 2 * common.astype(np.int64)

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from playtrace.llm import queries
 from playtrace.llm.neighbours import Reach, build_index, calibrate, draw_pivots, nearest_neighbours, search
-from playtrace.llm.permutations import InvertedFiles
+from playtrace.llm.permutations import InvertedFiles, footrule, rerank
 from playtrace.schemas import DOUBLE, LONG, columns
 from tests.llm.corpus import with_clashing_columns
 from tests.rows import bag, frame
@@ -51,6 +51,18 @@ def test_inverted_files_give_the_footrule_distance():
 
     distances = InvertedFiles(np.array([query, *rows]), 12).footrule(query)
     assert distances.tolist() == [0, *(np.abs(places(row) - places(query)).sum() for row in rows)]
+    assert footrule(np.array([query, *rows]), places(query)).tolist() == distances.tolist()
+
+
+@pytest.mark.parametrize("scale", [1e-160, 1.0, 1e150])
+def test_reranking_is_exact_where_only_the_order_of_summing_tells_scores_apart(scale):
+    random = np.random.default_rng(4)
+    components, query = random.normal(size=64) * scale, np.full(64, scale)
+    vectors = np.array([random.permutation(components) * factor for factor in [1, 1, 0.5] * 100])
+    ids, scores = rerank(vectors, np.arange(300), query, 10, np.abs(vectors).max())
+    asked = (-1, query.tolist())
+    expected = brute_force([asked, *enumerate(vectors.tolist())], [asked], 10)
+    assert list(zip(ids, scores)) == [row[2:] for row in expected]
 
 
 def test_the_query_finds_the_true_neighbours_of_the_sample(spark, sample_logs):
