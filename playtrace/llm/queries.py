@@ -156,7 +156,7 @@ def prefix_digests(turns: DataFrame, conversations: DataFrame | None = None) ->
 
 def repair_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """Repairs transcripts, and describes each by its faults, its edits and a digest of what is left."""
-    return repair.repair_report(repair.repair_log(turns), conversations)
+    return repair.audit_repairs(turns, conversations)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

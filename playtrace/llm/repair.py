@@ -6,6 +6,7 @@ left to one task: each block is decoded from every state, the same decoder then
 crossings at one step per block, and each block is edited on its own between the states chosen.
 """
 
+from collections import namedtuple
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from functools import cache, partial
@@ -56,6 +57,7 @@ _LOG = columns(
     fault=TEXT,
     illegal=FLAG,
 )
+_LogEntry = namedtuple("_LogEntry", _LOG.names)
 _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _REPORT = columns(conv_id=LONG, **dict.fromkeys(_COUNTS, LONG), audit=TEXT, repaired_sha256=TEXT)
 
@@ -85,6 +87,16 @@ class _Edit(NamedTuple):
     role: str | None = None
 
 
+class _Route(NamedTuple):
+    """How a repair passes through a block. The defaults are those of a block that is a whole conversation."""
+
+    entry: int = _START
+    exit: int | None = None
+    edits_before: int = 0
+    turns_before: int = 0
+    role_before: str | None = None
+
+
 def repair_log(turns: DataFrame, costs: EditCosts = EditCosts(), block_turns: int = BLOCK_TURNS) -> DataFrame:
     """The edits that repair each transcript: one for each row and one for each inserted turn.
 
@@ -101,15 +113,8 @@ def repair_log(turns: DataFrame, costs: EditCosts = EditCosts(), block_turns: in
     Neither other columns nor ``block_turns`` have any effect on the result.
     """
     rows = in_blocks(turns, block_turns)
-    spans = per_key(rows, ["conv_id"], is_long=F.min("block") < F.max("block"))
-    with materialized(spans.where("is_long").select("conv_id")) as long_ones:
-        long_rows = rows.join(long_ones, "conv_id", "left_semi")
-        repeats = materialize(_repeats_of_earlier_blocks(long_rows))
-        crossings = fold_groups(_diagnosed(long_rows, repeats), BLOCK, _ROW_ORDER, partial(_cross, costs), _CROSSINGS)
-        routes = materialize(fold_groups(crossings, ["conv_id"], ["block"], partial(_route, costs), _ROUTES))
-    routed = _diagnosed(rows, repeats).join(routes, list(BLOCK), "left")
-    started = routed.fillna({"entry": _START, "edits_before": 0, "turns_before": 0})
-    return fold_groups(started, BLOCK, _ROW_ORDER, partial(_edit_block, costs), _LOG)
+    with materialized(_long_conversations(rows)) as long_ones:
+        return _log_of(rows, rows.join(long_ones, "conv_id", "left_semi"), costs)
 
 
 def repaired_turns(log: DataFrame) -> DataFrame:
@@ -125,7 +130,48 @@ def repair_report(log: DataFrame, conversations: DataFrame | None = None) -> Dat
     the ``cost``. ``audit`` has the edits' initials, and ``repaired_sha256`` is the digest of the
     repaired turns as lines of ``role:text``. A conversation without rows has zeros and no lines.
     """
-    report = fold_groups(log, ["conv_id"], ["step"], _summarise, _REPORT)
+    return _with_untouched(fold_groups(log, ["conv_id"], ["step"], _summarise, _REPORT), conversations)
+
+
+def audit_repairs(
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    costs: EditCosts = EditCosts(),
+    block_turns: int = BLOCK_TURNS,
+) -> DataFrame:
+    """The ``repair_report`` of the transcripts' ``repair_log``, for a caller that does not keep the log.
+
+    A conversation of one block is summarised by the task that repairs it, so its texts are shuffled once.
+    """
+
+    def edit_and_summarise(block: Iterator[tuple]) -> Iterator[tuple]:
+        return _summarise(map(_LogEntry._make, _edit_block(costs, block, _Route())))
+
+    rows = in_blocks(turns, block_turns)
+    long_ones = materialize(_long_conversations(rows))
+    short_rows, long_rows = (rows.join(long_ones, "conv_id", how) for how in ("left_anti", "left_semi"))
+    report = fold_groups(_diagnosed(short_rows), BLOCK, _ROW_ORDER, edit_and_summarise, _REPORT)
+    if not long_ones.isEmpty():
+        report = report.union(repair_report(_log_of(long_rows, long_rows, costs)))
+    return _with_untouched(report, conversations)
+
+
+def _long_conversations(rows: DataFrame) -> DataFrame:
+    """The ``conv_id`` of each conversation that has several blocks."""
+    return per_key(rows, ["conv_id"], is_long=F.min("block") < F.max("block")).where("is_long").select("conv_id")
+
+
+def _log_of(rows: DataFrame, long_rows: DataFrame, costs: EditCosts) -> DataFrame:
+    """``long_rows`` are those of the rows whose conversations need a route through their blocks first."""
+    repeats = materialize(_repeats_of_earlier_blocks(long_rows))
+    crossings = fold_groups(_diagnosed(long_rows, repeats), BLOCK, _ROW_ORDER, partial(_cross, costs), _CROSSINGS)
+    routes = materialize(fold_groups(crossings, ["conv_id"], ["block"], partial(_route, costs), _ROUTES))
+    routed = _diagnosed(rows, repeats).join(routes, list(BLOCK), "left")
+    started = routed.fillna({"entry": _START, "edits_before": 0, "turns_before": 0})
+    return fold_groups(started, BLOCK, _ROW_ORDER, partial(_edit_block, costs), _LOG)
+
+
+def _with_untouched(report: DataFrame, conversations: DataFrame | None) -> DataFrame:
     if conversations is None:
         return report
     untouched = dict.fromkeys(_COUNTS, 0) | {"audit": "", "repaired_sha256": sha256().hexdigest()}
@@ -142,18 +188,20 @@ def _repeats_of_earlier_blocks(rows: DataFrame) -> DataFrame:
     return held.withColumn("is_repeat", F.col("block") > first_block).where("is_repeat")
 
 
-def _diagnosed(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+def _diagnosed(rows: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
     """The rows with their ``fault``, partitioned by block. ``copy`` orders those that are alike."""
+    is_duplicate = F.col("copy") > 1
+    if repeats is not None:
+        rows = rows.select("*", _content()).join(repeats, [*BLOCK, "content"], "left")
+        is_duplicate |= F.col("is_repeat")
     last_character = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
     fault = (
         F.when(last_character == "", "blank")
-        .when((F.col("copy") > 1) | F.col("is_repeat"), "duplicate")
+        .when(is_duplicate, "duplicate")
         .when(~last_character.isin(*SENTENCE_ENDS), "truncated")
     )
     return (
-        rows.select("*", _content())
-        .join(repeats, [*BLOCK, "content"], "left")
-        .repartition(shuffle_partitions(rows.sparkSession), *BLOCK)
+        rows.repartition(shuffle_partitions(rows.sparkSession), *BLOCK)
         .withColumn("copy", F.row_number().over(Window.partitionBy(*BLOCK, "role", "text").orderBy("turn")))
         .select(*BLOCK, *_ROW_ORDER, fault.alias("fault"))
     )
@@ -240,12 +288,14 @@ def _route(costs: EditCosts, blocks: Iterator[tuple]) -> Iterator[tuple]:
         edits, turns, role = edits + crossing["edits"], turns + crossing["turns"], block.last_role
 
 
-def _edit_block(costs: EditCosts, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _edit_block(costs: EditCosts, rows: Iterator[tuple], route: _Route | None = None) -> Iterator[tuple]:
+    """A block's entries of the log. Unless a ``route`` is given, the rows have its fields."""
     first = next(rows)
-    ending = _closing_moves(costs) if first.exit is None else {first.exit: [Move((), 0, _END)]}
+    route = route or first
+    ending = _closing_moves(costs) if route.exit is None else {route.exit: [Move((), 0, _END)]}
     inputs = ((row, _row_moves(row.role[:1], row.fault, costs)) for row in chain([first], rows))
-    step, new_turn, role_before = first.edits_before, first.turns_before, first.role_before
-    for row, edits in decode(chain(inputs, [(None, ending)]), first.entry, costs.slack):
+    step, new_turn, role_before = route.edits_before, route.turns_before, route.role_before
+    for row, edits in decode(chain(inputs, [(None, ending)]), route.entry, costs.slack):
         for edit in edits:
             if edit.name == "insert":
                 origin = None, None, "", None, False

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtrace.llm import repair
 from playtrace.llm.queries import repair_digests
-from playtrace.llm.repair import EditCosts, repair_log, repair_report, repaired_turns
+from playtrace.llm.repair import EditCosts, audit_repairs, repair_log, repair_report, repaired_turns
 from playtrace.llm.viterbi import Move, decode
 from playtrace.session import materialize
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
@@ -84,6 +84,20 @@ def test_repairs_equal_an_exhaustive_search_however_the_blocks_are_cut(spark, co
     )
 
 
+def test_the_audit_of_short_and_long_conversations_equals_an_exhaustive_search(spark):
+    rows, costs = faulty_rows(8, 300), EditCosts(rerole=2, delete=3, insert=1, truncated=1)
+    conversations = by_conversation(rows)
+    # A null turn has a block of its own.
+    assert 50 < len({conv_id for conv_id, turn, _, _ in rows if turn is None}) < len(conversations) - 50
+    expected = (plain_report(*each, **asdict(costs)) for each in conversations.items())
+    assert bag(audit_repairs(transcripts(spark, rows), costs=costs)) == bag(expected)
+
+
+def test_the_audit_shuffles_short_conversations_once(spark):
+    turns = materialize(transcripts(spark, [(1, 0, "user", "Hi."), (1, 1, "assistant", "Hello.")]))
+    assert plan_of(audit_repairs(turns)).count("Exchange hashpartitioning") == 1
+
+
 def test_odd_rows_and_conversations_without_rows(spark):
     long_text = "word " * 200_000
     rows = [(conv_id, at, role, text) for conv_id, text in enumerate(ODD_TEXTS) for at, role in enumerate("ua")]
