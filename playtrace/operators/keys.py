@@ -2,10 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most this many 64-bit words, and sets this many bits of one word per key.
+_FILTER_WORDS, _FILTER_BITS = 1 << 20, 3
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of the rows has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
 
 def per_key(rows: DataFrame, key: Sequence[Column | str], **aggregates: Column) -> DataFrame:
     """One row per key with the named aggregates, in a form that can be joined back to a hot key.
@@ -36,6 +48,35 @@ def without_keys(rows: DataFrame, keys: DataFrame, *, nulls_match: bool = True)
     return _filter_by_keys(rows, keys, "left_anti", nulls_match)
 
 
+def sift(rows: DataFrame, own_key: Column, keys: DataFrame, key: Column, how: str = "left_semi") -> DataFrame:
+    """A semi or anti join with a Bloom filter of the keys, whose fixed size bounds its broadcast.
+
+    ``own_key`` on the rows and ``key`` on the keys must have one type. The semi join has every row
+    that matches. From about ten million keys on it has ever more of the others too, which costs only time.
+    """
+
+    def word_and_bits(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value), F.lit(1).cast("long")
+        bits = (F.call_function("shiftleft", one, F.hash(hashed, F.lit(n))) for n in range(_FILTER_BITS))
+        return F.pmod(hashed, F.lit(_FILTER_WORDS)), reduce(Column.bitwiseOR, bits)
+
+    (own_word, own_bits), (key_word, key_bits) = word_and_bits(own_key), word_and_bits(key)
+    word, filled = spare_name(rows, "word"), spare_name(rows, "filled")
+    bloom = keys.groupBy(key_word.alias(word)).agg(F.bit_or(key_bits).alias(filled))
+    passes = (own_word == F.col(word)) & (F.col(filled).bitwiseAND(own_bits) == own_bits)
+    return rows.join(F.broadcast(bloom), passes, how)
+
+
+def find_keys(history: DataFrame, keys: DataFrame, *, nulls_match: bool = True) -> DataFrame:
+    """``with_keys`` for rows that far outnumber the keys, which are read twice.
+
+    Keys that are too many to broadcast would have the whole history shuffled. It is sifted where it
+    is read instead, so the shuffle grows with the keys.
+    """
+    typed = [F.col(name).try_cast(history.schema[name].dataType) for name in keys.columns]
+    return with_keys(sift(history, F.struct(*keys.columns), keys, F.struct(*typed)), keys, nulls_match=nulls_match)
+
+
 @dataclass(frozen=True)
 class KeyAudit:
     """What stands between a batch and a table with a primary key."""

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from playtrace import schemas
 from playtrace.functions.times import time_literal
-from playtrace.operators.keys import KeyAudit, audit_key, with_keys, without_keys
+from playtrace.operators.keys import KeyAudit, audit_key, find_keys, with_keys, without_keys
 from playtrace.session import empty_frame, materialized
 from playtrace.sources.files import Location, ScratchFolder
 
@@ -202,7 +202,7 @@ class StoredTable(ABC):
     def taken_keys(self, rows: DataFrame) -> DataFrame:
         """Those primary keys of the rows that are already stored."""
         key = self.spec.primary_key
-        return with_keys(self.read().select(key), rows.select(key), nulls_match=False)
+        return find_keys(self.read().select(key), rows.select(key), nulls_match=False)
 
     def replace(self, rows: DataFrame, change: str | None = None, *, files: DataFrame | None = None) -> None:
         """Creates the table or replaces all its rows, which may be computed from the old ones.
@@ -356,8 +356,8 @@ class BatchLog(StoredTable):
 
     def lookup(self, keys: DataFrame, *, nulls_match: bool = True) -> DataFrame:
         """The rows that equal some row of ``keys``. Other columns are read only in partitions that hold one."""
-        periods = self.periods_of(with_keys(self.read(), keys, nulls_match=nulls_match))
-        return with_keys(self.read(periods), keys, nulls_match=nulls_match)
+        periods = self.periods_of(find_keys(self.read(), keys, nulls_match=nulls_match))
+        return find_keys(self.read(periods), keys, nulls_match=nulls_match)
 
     def compact(self) -> None:
         """Rewrites all batches as one, except each stream's last, which may yet be replayed; and so the ledger."""
@@ -421,7 +421,7 @@ class Table(StoredTable):
 
     def lookup(self, keys: DataFrame, *, nulls_match: bool = True) -> DataFrame:
         """The rows that equal some row of ``keys``, read from only the periods and buckets that those imply."""
-        return with_keys(self._read_where_keys_can_be(keys), keys, nulls_match=nulls_match)
+        return find_keys(self._read_where_keys_can_be(keys), keys, nulls_match=nulls_match)
 
     def upsert(
         self,
