@@ -1,24 +1,13 @@
 """Identifying, selecting and numbering the rows of a corpus without gathering any group."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtrace.operators.keys import sift, spare_name
 from playtrace.session import materialize, shuffle_partitions
 
-# The Bloom filter has at most this many 64-bit words, and sets this many bits of one word per key.
-_FILTER_WORDS, _FILTER_BITS = 1 << 20, 3
-
-
-def spare_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of the rows has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """The rows with a column for each field of a struct, in place of any column of that name."""
@@ -79,22 +68,7 @@ def drop_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _sift(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with a Bloom filter of the keys, whose fixed size bounds its broadcast.
-
-    From about ten million keys on it lets ever more documents pass, which costs only time.
-    """
-
-    def word_and_bits(key: Column) -> tuple[Column, Column]:
-        hashed, one = F.xxhash64(key), F.lit(1).cast("long")
-        bits = (F.call_function("shiftleft", one, F.hash(hashed, F.lit(n))) for n in range(_FILTER_BITS))
-        return F.pmod(hashed, F.lit(_FILTER_WORDS)), reduce(Column.bitwiseOR, bits)
-
-    word, filled = spare_name(documents, "word"), spare_name(documents, "filled")
-    key_word, key_bits = word_and_bits(F.col("row_key"))
-    own_word, own_bits = word_and_bits(row_key())
-    bloom = keys.groupBy(key_word.alias(word)).agg(F.bit_or(key_bits).alias(filled))
-    passes = (own_word == F.col(word)) & (F.col(filled).bitwiseAND(own_bits) == own_bits)
-    return documents.join(F.broadcast(bloom), passes, how)
+    return sift(documents, row_key(), keys, F.col("row_key"), how)
 
 
 def number_within(rows: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:

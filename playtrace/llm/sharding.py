@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from playtrace.llm import balanced_tree
 from playtrace.llm.columns import or_empty
-from playtrace.llm.rows import number_within, pick_rows, row_key, spare_name
-from playtrace.operators.keys import per_key
+from playtrace.llm.rows import number_within, pick_rows, row_key
+from playtrace.operators.keys import per_key, spare_name
 from playtrace.session import intermediate_tables, materialize
 
 RECORD_OVERHEAD_BYTES = 16

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from playtrace.llm import columns, rows
+from playtrace.llm import columns
 from playtrace.llm.rows import drop_rows, keep_rows, number_within, pick_rows, row_key
 from playtrace.session import materialize
 from tests.llm.corpus import corpus, with_clashing_columns
@@ -27,7 +27,7 @@ def test_excerpts_count_code_points_and_keep_a_byte_order_mark(spark):
 
 @pytest.mark.parametrize("filter_words", [1, 1 << 20], ids=["saturated filter", "sparse filter"])
 def test_picking_keeping_and_dropping_are_exact(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(rows, "_FILTER_WORDS", filter_words)
+    monkeypatch.setattr("playtrace.operators.keys._FILTER_WORDS", filter_words)
     wanted = [(None, "a"), (1, None), *((number, "a") for number in range(300))]
     others = [(None, "b"), (1, "b"), *((number, "a") for number in range(300, 600))]
     documents = with_clashing_columns(corpus(spark, (wanted + others) * 2))
