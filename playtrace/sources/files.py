@@ -3,6 +3,8 @@
 They go through Hadoop's file system, so a path may be anything that Spark can read.
 """
 
+import os
+from collections.abc import Iterator
 from functools import cached_property
 from uuid import uuid4
 
@@ -53,14 +55,17 @@ class Location:
         names = (path.rpartition("/")[2] for path in self.paths(pattern))
         return sorted(name for name in names if not name.startswith("."))
 
-    def depth(self, hidden: tuple[str, ...]) -> int:
-        """The number of sub-folders on the way to the first file that is not hidden."""
-        entries = self._files.listStatusIterator(self._hadoop)
-        while entries.hasNext():
-            entry = entries.next()
-            if not entry.getPath().getName().startswith(hidden):
-                return 1 + Location(self.spark, entry.getPath().toString()).depth(hidden) if entry.isDirectory() else 0
-        return 0
+    def entries(self) -> Iterator[str | None]:
+        """The name of each sub-folder and ``None`` for each file, fetched only as far as they are read."""
+        if self.path.startswith("file:"):
+            # Hadoop would look up every file of a local folder before it gave the first.
+            with os.scandir(self._hadoop.toUri().getPath()) as found:
+                yield from (entry.name if entry.is_dir() else None for entry in found)
+            return
+        found = self._files.listStatusIterator(self._hadoop)
+        while found.hasNext():
+            entry = found.next()
+            yield entry.getPath().getName() if entry.isDirectory() else None
 
     def created(self) -> "Location":
         """This folder, made if it is missing."""

@@ -5,14 +5,16 @@ schemas of all files; its writers choose their own names. These tasks use Arrow'
 instead: local or mounted disks, HDFS, S3, Google Cloud Storage and Azure.
 """
 
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 from io import BufferedReader
+from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,6 +31,8 @@ HIDDEN = ("_", ".")
 _SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
 _PATH = re.compile(r"([^:/]+):((?://[^/]*)?)(.*)", re.DOTALL)
 _BLOCK_BYTES = 1 << 22
+# A folder's shape is judged by this many of its entries.
+_GLIMPSE = 256
 
 
 def is_reachable(location: Location) -> bool:
@@ -107,14 +111,15 @@ def list_files(spark: SparkSession, folder: str, hidden: tuple[str, ...] = HIDDE
     """The ``file_path``, ``file_name``, ``size`` and time ``modified`` of every file under a folder.
 
     Files and folders whose names begin like a ``hidden`` one are passed over. Each level of
-    sub-folders is dealt out to the executors, and one folder is listed by one task, so spread
+    sub-folders is dealt out to the executors, and so are the names in a large folder on a disk,
+    which is never held whole. On other storage one task holds one folder's listing, so spread
     millions of files over folders, by day for instance. The listing is made each time it is read.
     """
-    root = Location(spark, folder)
+    root = Location(spark, folder).resolved()
     if not is_reachable(root):
         raise ValueError(f"{folder} is not on one of these kinds of storage: {', '.join(_SCHEMES)}")
-    levels = root.depth(hidden)
-    start = literal_frame(spark, [(root.resolved().path, None, None, None)], FILE_LISTING)
+    levels = _levels(root, hidden) if root.is_folder() else 0
+    start = literal_frame(spark, [(root.path, None, None, None)], FILE_LISTING)
     entries = _flat_map(start, partial(_expand, hidden, levels == 0), FILE_LISTING)
     for level in range(1, levels + 1):
         entries = for_each_file(entries, partial(_expand, hidden, level == levels), FILE_LISTING)
@@ -137,19 +142,41 @@ def read_texts(files: DataFrame) -> DataFrame:
     return texts.withColumn("text", F.col("text").cast(TEXT))
 
 
+def _levels(folder: Location, hidden: tuple[str, ...]) -> int:
+    """How often it pays to deal the entries out: for each level of sub-folders, and for a large last one."""
+    glimpse = list(islice(folder.entries(), _GLIMPSE))
+    below = next((name for name in glimpse if name and not name.startswith(hidden)), None)
+    return int(len(glimpse) == _GLIMPSE) if below is None else 1 + _levels(folder / below, hidden)
+
+
 def _expand(hidden: tuple[str, ...], to_the_bottom: bool, entry: dict) -> Iterator[dict]:
-    """A listed file as it is, and for a folder, which has no size, what it holds."""
+    """A listed file as it is. An entry without a size is looked up, and if it is a folder gives what it holds."""
     if entry["size"] is not None:
         yield entry
         return
     files, name = locate(entry["file_path"])
     if (itself := files.get_file_info(name)).is_file:
         yield _entry(entry["file_path"], itself)
-        return
-    for info in files.get_file_info(FileSelector(name)):
-        if not info.base_name.startswith(hidden):
-            child = _entry(f"{entry['file_path']}/{info.base_name}", info)
-            yield from _expand(hidden, True, child) if to_the_bottom else [child]
+    elif entry["file_name"] is None or not _was_taken_away(files, itself):
+        for info in _children(files, name):
+            if not info.base_name.startswith(hidden):
+                child = _entry(f"{entry['file_path']}/{info.base_name}", info)
+                yield from _expand(hidden, True, child) if to_the_bottom else [child]
+
+
+def _was_taken_away(files: FileSystem, info: FileInfo) -> bool:
+    """Not if its folder is missing too: an executor that lacks the mount has to fail."""
+    folder = info.path.rpartition("/")[0]
+    return info.type == FileType.NotFound and files.get_file_info(folder).type == FileType.Directory
+
+
+def _children(files: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """On a disk only their names, one by one, since each size takes a call that any other task can make."""
+    if isinstance(files, LocalFileSystem):
+        with os.scandir(folder) as found:
+            yield from (FileInfo(child.path) for child in found)
+    else:
+        yield from files.get_file_info(FileSelector(folder))
 
 
 def _entry(path: str, info: FileInfo) -> dict:

@@ -6,12 +6,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from playtrace import schemas
 from playtrace.plans import ingest
 from playtrace.plans.intake import intake_files
 from playtrace.schemas import SchemaDriftError, wire_name
+from playtrace.sources import folders
 from playtrace.sources.deliveries import latest_entries
 from playtrace.sources.files import Location
 from playtrace.sources.folders import list_files
@@ -66,6 +68,26 @@ def test_a_listing_has_every_file_at_any_depth_but_the_hidden_ones(spark, tmp_pa
         list_files(spark, f"{folder}/absent")
 
 
+@pytest.mark.parametrize("pattern", ["{0}:00.json", "{1}/{0}.json"], ids=["flat", "folders beside stray files"])
+def test_many_tasks_list_a_large_folder_whatever_its_shape(spark, tmp_path, pattern):
+    sizes = {pattern.format(number, number % 40): number % 7 for number in range(600)}
+    sizes |= {f"note-{number}": 1 for number in range(120)}
+    folder = put(tmp_path, {name: b"x" * size for name, size in sizes.items()})
+    listed = list_files(spark, folder).select("file_path", "size", F.spark_partition_id().alias("task")).collect()
+    assert bag(row[:2] for row in listed) == bag((f"file:{folder}/{name}", size) for name, size in sizes.items())
+    assert len({row.task for row in listed}) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
+def test_a_file_may_go_while_it_is_listed_but_a_missing_mount_is_an_error(tmp_path):
+    def look_up(path, name):
+        return list(folders._expand((), True, {"file_path": f"file:{path}", "file_name": name, "size": None}))
+
+    assert look_up(tmp_path / "gone", "gone") == []
+    for path, name in [(tmp_path / "unmounted/file", "file"), (tmp_path / "unmounted", None)]:
+        with pytest.raises(FileNotFoundError):
+            look_up(path, name)
+
+
 def test_a_folder_behind_a_mount_table_is_read_from_its_real_storage(spark, warehouse, tmp_path):
     put(tmp_path / "mounted/fact_session.parquet", {"1": facts_of("a"), "2": on_the_wire(facts_of("b"))})
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.games.link./logs", f"file://{tmp_path}/mounted")
