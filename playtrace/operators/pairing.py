@@ -30,8 +30,7 @@ def pairs_within(members: DataFrame, group: Sequence[str], member_id: str, block
     of up to ``block_size`` members is a single tile. A crowd is hashed into blocks of that
     size, and each two blocks form a tile that is paired on its own, anywhere on the cluster.
     """
-    packed = _packed(members, group).withColumn("is_visitor", F.lit(False))
-    return _tiled_pairs(packed, group, _crowds(members, group, block_size), member_id)
+    return _tiled_pairs(_residents(members, group), group, _crowds(members, group, block_size), member_id)
 
 
 def pairs_near(
@@ -59,10 +58,13 @@ def neighbouring_pairs(
     # The margin covers differences that 32-bit subtraction shrinks to exactly the radius.
     width = radius * (1 + 1e-6)
     points = points.dropna(subset=list(AXES))
+    crowds = _crowds(points, group, block_size)
+    if crowds.isEmpty():
+        return _tiled_pairs(_residents(points, group), group, crowds, member_id)
     in_crowd, step = F.isnotnull("blocks"), F.col("step")
     stepping = (
         _packed(points, group)
-        .join(_crowds(points, group, block_size), list(group), "left")
+        .join(crowds, list(group), "left")
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.when(in_crowd, len(_STEPS) - 1).otherwise(0))))
     )
     cells, squared_gaps = {}, []
@@ -84,6 +86,10 @@ def _packed(members: DataFrame, group: Sequence[str]) -> DataFrame:
     return members.select(*group, F.struct(*(name for name in members.columns if name not in group)).alias("member"))
 
 
+def _residents(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    return _packed(members, group).withColumn("is_visitor", F.lit(False))
+
+
 def _crowds(members: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
     """The number of ``blocks`` of each group that needs several. Tasks count first, so none gathers a group."""
     return inline_if_few(per_key(members, group, blocks=F.ceil(F.count("*") / block_size)).where("blocks > 1"))
