@@ -14,6 +14,7 @@ from playtrace.plans.archive import archive_heartbeats, store_feed
 from playtrace.plans.audit import audit_warehouse
 from playtrace.plans.backup import restore_session_files, save_session_files
 from playtrace.plans.build import LAYERS, MARTS, build_warehouse, rebuild_mart
+from playtrace.plans.compaction import compact_logs
 from playtrace.plans.countries import apply_player_snapshot
 from playtrace.plans.intake import APPENDABLE_LOGS, intake_files
 from playtrace.plans.refresh import run_incremental
@@ -133,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
 
     current = command("current", "show a stream's result together with what it still holds open")
     current.add_argument("name", choices=_CURRENT)
-    command("compact", "merge the folders that the streams have appended")
+    compact = command("compact", "merge the folders that the streams have appended")
+    compact.add_argument("--raw", action="store_true", help="also rewrite the raw logs and their ledgers")
 
     freshness = commands.add_parser("freshness", help="say how old each log is; status 1 if any is over two days")
     freshness.add_argument("logs")
@@ -235,4 +237,6 @@ def main(argv: Sequence[str] | None = None) -> int:
             show(_CURRENT[args.name](warehouse))
         case "compact":
             warehouse.compact_live_tables()
+            if args.raw:
+                compact_logs(warehouse)
     return 0

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from playtrace import schemas
+from playtrace.cli import main
 from playtrace.plans import build, high_water
+from playtrace.plans.compaction import compact_logs
 from playtrace.plans.ingest import load_sources, receive_new_files
 from playtrace.plans.refresh import run_incremental
 from playtrace.plans.scheduled import run_scheduled
@@ -145,6 +147,52 @@ def test_a_resent_purchase_and_a_faulty_snapshot_are_reported_and_stop_nothing(s
     assert_equals_full_build(warehouse, Logs(spark, str(tmp_path / "sound")), ALL_TABLES)
 
 
+def test_compacted_logs_keep_their_ledgers_and_nothing_is_built_again(spark, warehouse, tmp_path):
+    logs = Logs(spark, str(tmp_path))
+    deliver_first_days(tmp_path)
+    run_scheduled(warehouse, logs)
+    for key in "xy":
+        deliver(tmp_path, "event_session", [upload(key, document_text(key, duel(key, {DAY: 10})))])
+        deliver(tmp_path, "fact_session", [fact("p", at(9 * DAY).isoformat(), 4, 1)])
+        deliver(tmp_path, "event_transaction", [purchase(key, "p", at(9 * DAY).isoformat(), 5.0)])
+        receive_new_files(warehouse, logs)
+    run_scheduled(warehouse)
+
+    assert main(["compact", warehouse.root.path, "--raw"]) == 0
+    merged = ("event_session", "event_heartbeat", "fact_session", "event_transaction")
+    assert [len(warehouse[name].location.names("batch=*")) for name in merged] == [2] * 4
+    before = files_in(warehouse)
+    run_scheduled(warehouse, logs)
+    compact_logs(warehouse)
+    assert files_in(warehouse) == before
+
+    versions = {name: warehouse[name].version() for name in ALL_TABLES if not name.startswith("country")}
+    deliver_held_up_rows(tmp_path)
+    run_scheduled(warehouse, logs)
+    assert {name: warehouse[name].version() for name in versions} == versions
+    assert_equals_full_build(warehouse, logs, ALL_TABLES)
+
+
+def test_tables_that_are_behind_or_that_a_compaction_did_not_reach_lose_nothing(spark, warehouse):
+    def play_three_times():
+        for _ in range(3):
+            warehouse["fact_session"].append(frame(spark, schemas.FACTS, [fact("p", at(0), 1)]))
+
+    def kills():
+        run_scheduled(warehouse)
+        return [warehouse.read(name).first().total_kills for name in ("player_activity_daily", "player_stats_lifetime")]
+
+    play_three_times()
+    assert kills() == [3, 3]
+    with stopping_at(Table, "_add", lambda table, *_: table.spec.name == "player_stats_lifetime"):
+        compact_logs(warehouse)
+    play_three_times()
+    assert kills() == [6, 6]
+    play_three_times()
+    compact_logs(warehouse)
+    assert kills() == [9, 9]
+
+
 def test_refreshing_one_session_opens_no_other_month(spark, tmp_path):
     warehouse, logs = Warehouse(spark, str(tmp_path / "warehouse"), "month"), Logs(spark, str(tmp_path))
     others = [row for month in range(6) for row in duel(f"other-{month}", {month * 31 * DAY: 10})]
