@@ -7,9 +7,13 @@ and all within a radius are reranked by their exact scores.
 
 How many cells and how wide a radius are needed depends on the data, so neither is fixed. Both are
 widened until a sample of the queries reaches the target recall against brute force over all rows.
+
+A permutation tells only a vector's direction, but a long vector has a large inner product from far
+away too, which widens the reach. Rows of unequal norms are therefore searched in *tiers*, longest
+first. No score exceeds the product of two norms, so a query stops once no later tier can change its answer.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -33,6 +37,10 @@ SHARD_SIZE = 4096
 
 # Matrices of scores have this many rows at a time.
 _ROWS_AT_ONCE = 1024
+# Each tier multiplies the rows so far by at least this, so a trillion rows make at most fifteen.
+_TIER_GROWTH = 4
+# More than rounding adds to a score, in proportion to it and where products underflow.
+_ROUNDING, _UNDERFLOW = 1e-9, 1e-300
 _FOUND = columns(digest=BinaryType(), vec_id=ArrayType(LONG), score=ArrayType(DOUBLE))
 
 
@@ -47,9 +55,16 @@ class Reach(NamedTuple):
     recall: float
 
 
+class _Tier(NamedTuple):
+    """The rows whose norms lie in this range, both ends included."""
+
+    shortest: float
+    longest: float
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``rows`` is a stored table with the ``vec_id``, ``vector``, ``permutation`` and ``cell`` of every vector."""
+    """``rows`` is a stored table with every row's ``vec_id``, ``vector``, ``norm``, ``permutation`` and ``cell``."""
 
     pivots: Broadcast[Pivots]
     rows: DataFrame
@@ -123,15 +138,19 @@ def search(
         raise ValueError("k must be at least 1")
     with intermediate_tables() as stored:
         asked = stored(_encoded(queries, index.pivots).withColumn("digest", F.unhex(F.sha1("vector"))))
-        distinct = asked.groupBy("digest").agg(*(F.min(name).alias(name) for name in ("vector", "permutation")))
+        distinct = asked.groupBy("digest").agg(*(F.min(name).alias(name) for name in ("vector", "norm", "permutation")))
         copies = per_key(index.rows, [_vector_hash()], copies=F.count("*"))
         rows = _without_surplus_copies(index.rows, stored(copies.where(F.col("copies") > k + 1).select("hash")), k + 1)
-        visit = partial(_visit_shards, index.pivots, rows, _cell_bounds(index), shard_size, k + 1)
+        tiers = _tiers(index, shard_size)
 
-        found = stored(visit(distinct, reach)).where(F.size("nearest") > k)
+        def within(reach: Reach, askers: DataFrame) -> DataFrame:
+            visit = partial(_visit_shards, index, rows, shard_size, k + 1, reach)
+            return _longest_first(visit, tiers, askers, k + 1, stored)
+
+        found = within(reach, distinct).where(F.size("nearest") > k)
         unanswered = stored(distinct.join(found, "digest", "left_anti"))
         if not unanswered.isEmpty():
-            found = found.unionByName(stored(visit(unanswered, index.everything)))
+            found = found.unionByName(within(index.everything, unanswered))
 
         others = F.filter("nearest", lambda _, at: at + 1 != F.col("own_place"))
         return materialize(
@@ -169,12 +188,13 @@ def _encoded(vectors: DataFrame, shared: Broadcast[Pivots]) -> DataFrame:
                 {
                     "vec_id": batch["vec_id"],
                     "vector": pack(matrix),
+                    "norm": np.hypot.reduce(matrix, axis=1, initial=_UNDERFLOW),
                     "permutation": [permutation.tobytes() for permutation in permutations],
                     "cell": permutations[:, 0].astype(np.int32),
                 }
             )
 
-    return _usable(vectors).mapInArrow(encode, "vec_id long, vector binary, permutation binary, cell int")
+    return _usable(vectors).mapInArrow(encode, "vec_id long, vector binary, norm double, permutation binary, cell int")
 
 
 def _best_per(rows: DataFrame, key: str, count: int) -> DataFrame:
@@ -225,24 +245,58 @@ def _without_surplus_copies(rows: DataFrame, frequent: DataFrame, count: int) ->
     return hashed.join(frequent, "hash", "left_anti").unionByName(first_copies.drop("score", "place"))
 
 
-def _cell_bounds(index: PermutationIndex) -> np.ndarray:
-    """Where each cell begins, and the last ends, if their distinct vectors are laid end to end."""
+def _tiers(index: PermutationIndex, shard_size: int) -> list[_Tier]:
+    """Longest first, joined from bands of half an octave; doubles have under 4,200 of those."""
+    bands = index.rows.groupBy(F.rint(2 * F.log2("norm"))).agg(F.min("norm"), F.max("norm"), F.count("*"))
+    tiers, taken, enough = [], 0, 0
+    for _, shortest, longest, size in sorted(bands.collect(), reverse=True):
+        if taken < enough:
+            longest = tiers.pop().longest
+        else:
+            enough = max(shard_size, _TIER_GROWTH * taken)
+        tiers.append(_Tier(shortest, longest))
+        taken += size
+    return tiers or [_Tier(0.0, 0.0)]
+
+
+def _longest_first(
+    visit: Callable[[_Tier, DataFrame], DataFrame],
+    tiers: Sequence[_Tier],
+    queries: DataFrame,
+    count: int,
+    stored: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """For each query's ``digest``, the ``nearest`` ``count`` rows that visiting every tier would find."""
+
+    def nearest(scored: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("place", "vec_id", "score")))
+        return stored(_best_per(scored, "digest", count).groupBy("digest").agg(in_order.alias("nearest")))
+
+    found = nearest(visit(tiers[0], queries))
+    for tier in tiers[1:]:
+        best_possible = F.col("norm") * tier.longest * (1 + _ROUNDING) + _UNDERFLOW
+        is_settled = F.coalesce(F.get("nearest", count - 1)["score"] > best_possible, F.lit(False))
+        queries = stored(queries.join(found, "digest", "left").where(~is_settled).drop("nearest"))
+        if queries.isEmpty():
+            break
+        found = nearest(visit(tier, queries).unionByName(found.select("digest", F.inline("nearest")).drop("place")))
+    return found
+
+
+def _cell_bounds(index: PermutationIndex, chosen: Column) -> np.ndarray:
+    """Where each cell begins, and the last ends, if the chosen rows' distinct vectors are laid end to end."""
     sizes = np.zeros(len(index.pivots.value) + 1, np.int64)
-    for cell, size in index.rows.groupBy("cell").agg(F.approx_count_distinct("vector")).collect():
+    for cell, size in index.rows.where(chosen).groupBy("cell").agg(F.approx_count_distinct("vector")).collect():
         sizes[cell + 1] = size
     return np.cumsum(sizes)
 
 
 def _visit_shards(
-    shared: Broadcast[Pivots],
-    rows: DataFrame,
-    bounds: np.ndarray,
-    shard_size: int,
-    count: int,
-    queries: DataFrame,
-    reach: Reach,
+    index: PermutationIndex, rows: DataFrame, shard_size: int, count: int, reach: Reach, tier: _Tier, queries: DataFrame
 ) -> DataFrame:
-    """The ``nearest`` ``count`` rows within the reach of each query's ``digest``."""
+    """The ``vec_id`` and ``score`` of each shard's ``count`` best rows within the reach of each query's ``digest``."""
+    in_tier = F.col("norm").between(*tier)
+    shared, bounds = index.pivots, _cell_bounds(index, in_tier)
 
     @F.arrow_udf("array<long>")
     def shards_near(vectors: pa.Array) -> pa.Array:
@@ -271,10 +325,8 @@ def _visit_shards(
     starts = F.expr(f"array({','.join(f'{bound}L' for bound in bounds)})")
     start, end = F.get(starts, F.col("cell")), F.get(starts, F.col("cell") + 1)
     own_shard = F.call_function("div", start + F.pmod("hash", end - start), F.lit(shard_size))
-    residents = rows.select(own_shard.alias("shard"), "vec_id", "vector", "permutation")
-    visitors = queries.withColumn("shard", F.explode(shards_near("vector")))
+    residents = rows.where(in_tier).select(own_shard.alias("shard"), "vec_id", "vector", "permutation")
+    visitors = queries.drop("norm").withColumn("shard", F.explode(shards_near("vector")))
     members = residents.unionByName(visitors, allowMissingColumns=True).withColumn("is_query", F.isnull("vec_id"))
     found = fold_groups(members, ["shard"], ["is_query"], search_shard, _FOUND)
-    ranked = _best_per(found.select("digest", F.inline(F.arrays_zip("vec_id", "score"))), "digest", count)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "vec_id", "score")))
-    return ranked.groupBy("digest").agg(in_order.alias("nearest"))
+    return found.select("digest", F.inline(F.arrays_zip("vec_id", "score")))

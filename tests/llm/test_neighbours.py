@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import ArrayType
 
-from playtrace.llm import queries
+from playtrace.llm import neighbours, queries
 from playtrace.llm.neighbours import Reach, build_index, calibrate, draw_pivots, nearest_neighbours, search
 from playtrace.llm.permutations import InvertedFiles, footrule, rerank
 from playtrace.schemas import DOUBLE, LONG, columns
@@ -99,6 +99,41 @@ def test_a_query_that_finds_too_few_is_searched_exactly(spark, clustered):
     assert bag(found) == bag(brute_force(rows, rows[:20], 10))
 
 
+def test_queries_leave_out_the_tiers_that_are_too_short_and_find_the_same(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    points = random.normal(size=(3000, 16)) * random.lognormal(0, 1, (3000, 1))
+    rows, norms, visitors = list(enumerate(points.tolist())), np.hypot.reduce(points, axis=1), {}
+    vectors, asked = frame(spark, VECTORS, rows), frame(spark, VECTORS, rows[:100])
+    index, visit = build_index(vectors, draw_pivots(vectors, 64, 8)), neighbours._visit_shards
+
+    def counting(*arguments):
+        *_, tier, askers = arguments
+        visitors[tier] = askers.count()
+        return visit(*arguments)
+
+    def undecided(tier):
+        scores = np.where(norms > tier.longest, points[:100] @ points.T, -inf)
+        return np.sum(np.sort(scores)[:, -11] <= norms[:100] * tier.longest)
+
+    monkeypatch.setattr(neighbours, "_visit_shards", counting)
+    assert bag(search(index, asked, 10, index.everything, shard_size=40)) == bag(brute_force(rows, rows[:100], 10))
+    assert len(visitors) > 1 and min(visitors).shortest > np.median(norms)
+    assert visitors == {tier: undecided(tier) for tier in neighbours._tiers(index, 40) if undecided(tier)}
+
+    in_tiers = bag(search(index, asked, 10, Reach(64, 66, 0.0), shard_size=40))
+    monkeypatch.setattr(neighbours, "_tiers", lambda *_: [neighbours._Tier(0.0, inf)])
+    at_once = bag(search(index, asked, 10, Reach(64, 66, 0.0), shard_size=40))
+    assert in_tiers == at_once
+
+
+def test_a_short_vector_that_ties_with_long_ones_wins_by_its_id(spark):
+    rows = [(0, [1.0, 0.0]), (1, [3.0, 0.0]), *((vec_id, [3.0, 50.0 * vec_id]) for vec_id in range(2, 6))]
+    vectors = frame(spark, VECTORS, rows)
+    index = build_index(vectors, draw_pivots(vectors))
+    found = search(index, frame(spark, VECTORS, rows[:1]), 2, index.everything, shard_size=4)
+    assert bag(found) == bag([(0, 1, 1, 3.0), (0, 2, 2, 3.0)])
+
+
 def test_a_vector_that_a_third_of_the_rows_share(spark):
     points = np.random.default_rng(3).normal(size=(900, 8))
     points[::3] = points[0] * 3
