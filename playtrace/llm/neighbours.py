@@ -171,7 +171,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(usable: DataFrame, size: int) -> DataFrame:
-    return usable.orderBy(F.xxhash64("vec_id", "embedding", F.lit(size))).limit(size)
+    """The lot is a column, because Spark works a sort expression out anew at every comparison."""
+    return usable.withColumn("lot", F.xxhash64("vec_id", "embedding", F.lit(size))).orderBy("lot").limit(size)
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
