@@ -100,6 +100,7 @@ _LIVE_TABLES = (
     _append_only("live", "closed_encounters", schemas.ENCOUNTERS, "encounter_start"),
     TableSpec("live", "open_encounters", columns(schemas.ENCOUNTERS, micro_batch=LONG)),
     _append_only("live", "closed_stays", schemas.STAYS, "last_tick"),
+    TableSpec("live", "open_stays", columns(schemas.STAYS, micro_batch=LONG)),
     TotalsSpec(
         "live",
         "live_player_activity",

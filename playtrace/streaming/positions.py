@@ -1,7 +1,7 @@
 """Centroids and encounters from the live heartbeat feed.
 
 ``stream_centroids`` shows the newest ticks at once and corrects them while their delay lasts. The
-other two streams hold a tick in the state store until it is settled, and then write it once.
+other two streams hold a tick back until it is settled, and then write it once.
 """
 
 from collections.abc import Callable
@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from playtrace import schemas
+from playtrace.functions.geometry import POSITION
 from playtrace.functions.times import seconds, time_literal
 from playtrace.operators.encounters import (
     CLOSE_DISTANCE,
@@ -27,12 +27,11 @@ from playtrace.operators.heartbeats import TEAM_TICK, centroid_sums, with_centro
 from playtrace.operators.keys import per_key, with_keys, without_keys
 from playtrace.session import materialize, materialized, run_together
 from playtrace.sources.warehouse import Warehouse
-from playtrace.streaming.settling import GROUPING, OVERTAKEN, SettlingStream, StreamSnapshot
+from playtrace.streaming.settling import OVERTAKEN, SettlingStream, StreamSnapshot
 from playtrace.streaming.sinks import batch_number, for_each_batch
 
 ALLOWED_DELAY_SECONDS = 600
 
-_TEAM_TICK = StructType([schemas.CENTROIDS[name] for name in TEAM_TICK])
 _SUMS = (*TEAM_TICK, *schemas.CENTROID_SUMS.names)
 
 
@@ -94,16 +93,17 @@ def stream_encounters(
     has the newest too. The two streams share their progress, so run only one of them.
     """
 
-    def write(centroids: DataFrame, change: str) -> None:
-        extend = partial(_extend_windows, warehouse, centroids, change, threshold, cooldown_seconds)
-        run_together(warehouse.spark, partial(warehouse["settled_centroids"].append, centroids, change), extend)
+    def write(settled: DataFrame, change: str) -> None:
+        with materialized(settled) as centroids:
+            extend = partial(_extend_windows, warehouse, centroids, change, threshold, cooldown_seconds)
+            run_together(warehouse.spark, partial(warehouse["settled_centroids"].append, centroids, change), extend)
 
     return _settle_ticks(warehouse, feed, delay_seconds, disorder_seconds, write, every)
 
 
 def open_centroids(warehouse: Warehouse) -> DataFrame:
     """The centroids so far of the ticks that are not settled: the newest, and those dated in the future."""
-    return with_centroid_means(_open_sums(StreamSnapshot(_ticks(warehouse)))).select(*schemas.SUMMED_CENTROIDS.names)
+    return materialize(_summed_centroids(StreamSnapshot(_ticks(warehouse)).waiting))
 
 
 def current_encounters(
@@ -119,7 +119,7 @@ def current_encounters(
     overtaken = snapshot.log(stream.set_aside).where(F.col("reason") == OVERTAKEN)
     redone = materialize(per_key(overtaken, ["session_id"]))
     settled = with_keys(snapshot.log("settled_centroids"), redone).select(*_SUMS)
-    parts = _open_sums(snapshot).unionByName(settled).unionByName(centroid_sums(overtaken))
+    parts = centroid_sums(snapshot.waiting).unionByName(settled).unionByName(centroid_sums(overtaken))
     sums = parts.groupBy(*TEAM_TICK).agg(*(F.sum(name).alias(name) for name in schemas.CENTROID_SUMS.names))
     unfinished = without_keys(_open_windows(warehouse, snapshot.number), redone)
     with materialized(with_centroid_means(sums)) as centroids:
@@ -139,15 +139,16 @@ def _settle_ticks(
     write: Callable[[DataFrame, str], object],
     every: str | None,
 ) -> StreamingQuery:
-    def aggregate(rows: DataFrame) -> DataFrame:
-        return with_centroid_means(centroid_sums(rows, "tick")).drop("tick")
+    def write_centroids(settled: DataFrame, change: str) -> None:
+        write(_summed_centroids(settled), change)
 
     objection = F.when(F.isnull("event_datetime"), "missing_time").when(~is_on_time(delay_seconds), "too_late")
-    return _ticks(warehouse).start(feed, objection, delay_seconds + disorder_seconds, aggregate, write, every)
+    needed = (*TEAM_TICK, *POSITION)
+    return _ticks(warehouse).start(feed, objection, delay_seconds + disorder_seconds, needed, write_centroids, every)
 
 
-def _open_sums(snapshot: StreamSnapshot) -> DataFrame:
-    return snapshot.state(GROUPING, _TEAM_TICK, schemas.CENTROID_SUMS)
+def _summed_centroids(heartbeats: DataFrame) -> DataFrame:
+    return with_centroid_means(centroid_sums(heartbeats)).select(*schemas.SUMMED_CENTROIDS.names)
 
 
 def _open_windows(warehouse: Warehouse, micro_batch: int) -> DataFrame:

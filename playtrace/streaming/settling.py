@@ -1,33 +1,36 @@
-"""Aggregates of the heartbeat feed that are emitted once, when no punctual row can change them any more.
+"""Rows of the heartbeat feed, handed on once, when no punctual row can join their tick any more.
 
 Spark's usual watermark follows the latest event time, so one heartbeat from a wrong clock would
 close everything and make all later rows late. Here the feed carries a second watermark, on
 ``received_at``, which our own servers stamp. Spark goes by the smaller of the two, so a tick is
-settled only when the arrival clock is past its delay, and then leaves the state store.
+settled only when the arrival clock is past its delay.
+
+A watermark moves only between micro-batches, so all of a backlog has to wait for one. Rows therefore
+wait in a table, written once and in bulk; a state store would put, log and remove each tick by
+itself. The state store keeps the arrival clock.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from playtrace.functions.times import as_instant
-from playtrace.schemas import HEARTBEAT_FEED, columns
-from playtrace.session import empty_frame, materialized, run_together
+from playtrace.schemas import HEARTBEAT_FEED, TEXT, TIME, columns
+from playtrace.session import empty_frame, run_together
+from playtrace.sources.tables import Table, TableSpec
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.sinks import batch_name, batch_number, for_each_batch, progress_folder
 
 # A punctual row that is read only after its tick was settled, because its file came out of turn.
 OVERTAKEN = "overtaken"
-# Spark's names for the state of a grouping and of a session window.
-GROUPING, SESSIONS = "stateStoreSave", "sessionWindowStateStoreSaveExec"
 
 _WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+_JUDGED = columns(HEARTBEAT_FEED, reason=TEXT)
 
 
 @dataclass(frozen=True)
@@ -43,49 +46,68 @@ class SettlingStream:
         feed: DataFrame,
         objection: Column,
         wait_seconds: int,
-        aggregate: Callable[[DataFrame], DataFrame],
+        needed: Collection[str],
         write: Callable[[DataFrame, str], None],
         every: str | None,
     ) -> StreamingQuery:
-        """Aggregates the rows whose ``objection`` is null, and hands each result to ``write`` once it is settled.
+        """Hands the ``needed`` columns of the rows whose ``objection`` is null to ``write``, once they are settled.
 
-        ``aggregate`` must group by ``tick``, a row's time as the watermark sees it. A tick is settled
-        once a row has arrived over ``wait_seconds`` after it. All other rows are set aside, with
-        the objection as their ``reason``.
+        A tick is settled once a row has arrived over ``wait_seconds`` after it, and all its rows come
+        in one call. All other rows are set aside, with the objection as their ``reason``.
         """
         if feed.sparkSession.conf.get(_WATERMARK_POLICY).lower() != "min":
             raise ValueError(f"{_WATERMARK_POLICY} must be min, or a row from the future would move the watermark")
-        judged, reason = feed.select(*HEARTBEAT_FEED.names, objection.alias("reason")), F.col("reason")
-        # Rows that do not count still tell the time. Naming the tick keeps the filter behind the watermark.
-        counted = (
-            judged.withColumn("tick", as_instant(F.nvl2(reason, "received_at", "event_datetime")))
+        reason, time = F.col("reason"), F.col("event_datetime")
+        # Rows that do not count still tell the time.
+        judged = (
+            feed.select(*HEARTBEAT_FEED.names, objection.alias("reason"))
+            .withColumn("tick", as_instant(F.nvl2(reason, "received_at", time)))
             .withWatermark("tick", "0 seconds")
-            .where(F.coalesce(reason, F.when(F.isnull("tick"), "")).isNull())
         )
         # A watermark counts whole milliseconds and settles its own time too, so it stays one further behind.
-        arrivals = judged.withColumn("clock", as_instant(F.col("received_at"))).withWatermark(
+        arrivals = feed.select("received_at", as_instant(F.col("received_at")).alias("clock")).withWatermark(
             "clock", f"{wait_seconds * 1000 + 1} milliseconds"
         )
-        settled = aggregate(counted).select(F.struct("*").alias("settled"))
-        both = arrivals.drop("clock").unionByName(settled, allowMissingColumns=True)
+        # For state that expires, Spark runs a micro-batch whenever the watermark has moved, even without new rows.
+        clock = arrivals.groupBy(F.window("clock", "1 day")).agg(F.max("received_at").alias("last_arrival"))
+        both = judged.drop("tick").unionByName(clock.drop("window"), allowMissingColumns=True)
+        unneeded = set(HEARTBEAT_FEED.names) - {*needed, "event_datetime"}
 
         def write_batch(batch: DataFrame, change: str) -> None:
-            passed = F.timestamp_millis(F.lit(self._watermark(batch_number(change) - 1)))
-            final_reason = F.coalesce(reason, F.when(as_instant(F.col("event_datetime")) <= passed, OVERTAKEN))
-            worth_keeping = batch.withColumn("reason", final_reason).where(reason.isNotNull() | F.isnotnull("settled"))
+            number = batch_number(change)
+            waiting, is_settled = self.waiting(number - 1), self.is_settled(time, number)
+            arrived = (
+                batch.where(F.isnull("last_arrival"))
+                .withColumn("reason", F.coalesce(reason, F.when(self.is_settled(time, number - 1), OVERTAKEN)))
+                .withColumns({name: F.when(reason.isNotNull(), F.col(name)) for name in unneeded})
+            )
             # Reading the batch is what updates the state, so it is read exactly once.
-            with materialized(worth_keeping, self.warehouse.spark) as rows:
-                set_aside, results = rows.where(reason.isNotNull()), rows.where(reason.isNull())
-                run_together(
-                    self.warehouse.spark,
-                    partial(self.warehouse[self.set_aside].append, set_aside.drop("settled"), change),
-                    partial(write, results.select("settled.*"), change),
-                )
+            self._held(number).replace(arrived.select(*_JUDGED.names).union(waiting.where(~is_settled)), change)
+            held = self._held(number).read()
+            settled = waiting.union(held.where(reason.isNull())).where(is_settled)
+            run_together(
+                self.warehouse.spark,
+                partial(self.warehouse[self.set_aside].append, held.where(reason.isNotNull()), change),
+                partial(write, settled.select(*needed), change),
+            )
 
         return for_each_batch(self.warehouse, self.name, both, write_batch, every, "append")
 
+    def is_settled(self, time: Column, number: int) -> Column:
+        """Whether that micro-batch, or one before it, has settled a time."""
+        return as_instant(time) <= F.timestamp_millis(F.lit(self._watermark(number)))
+
+    def waiting(self, number: int) -> DataFrame:
+        """The rows that count, and that are not settled after that micro-batch."""
+        if number < 0:
+            return empty_frame(self.warehouse.spark, _JUDGED)
+        return self._held(number).read().where(F.isnull("reason") & ~self.is_settled(F.col("event_datetime"), number))
+
+    def _held(self, number: int) -> Table:
+        """A micro-batch's rows and those that wait on. Two tables take turns, so a replay finds the one before."""
+        return self.warehouse.table(TableSpec("live", f"{self.name}_held_{number % 2}", _JUDGED, arrives_in_order=True))
+
     def _watermark(self, number: int) -> int:
-        """Up to when that micro-batch settled ticks. Spark leaves such rows out of all later ones."""
         if number < 0:
             return 0
         offsets = (progress_folder(self.warehouse, self.name) / f"offsets/{number}").read_text()
@@ -93,31 +115,20 @@ class SettlingStream:
 
 
 class StreamSnapshot:
-    """A stream's state and logs as of its last finished micro-batch, even while it runs or after it failed."""
+    """A stream's ``waiting`` rows and logs as of its last finished micro-batch, even while it runs or has failed."""
 
     def __init__(self, stream: SettlingStream):
         self._stream = stream
         self._progress = progress_folder(stream.warehouse, stream.name)
         self.number = max(map(int, (self._progress / "commits").names("[0-9]*")), default=-1)
+        self.waiting = stream.waiting(self.number)
 
     def log(self, table: str) -> DataFrame:
         return self._stream.warehouse[table].read_before(batch_name(self._stream.name, self.number + 1))
 
-    def state(self, operator: str, key: StructType, aggregates: StructType) -> DataFrame:
-        """The groups that are still open: columns of their ``key`` by name, and all their aggregates in order."""
-        spark = self._stream.warehouse.spark
+    def last_arrival(self) -> Column:
+        """The latest ``received_at`` of any row, set aside or not."""
         if self.number < 0:
-            return empty_frame(spark, StructType([*key, *aggregates]))
-        options = {"operatorId": self._operators[operator], "batchId": self.number}
-        state = spark.read.load(self._progress.path, "statestore", **options)
-        # Stored aggregates are named after their functions, so several may have one name.
-        stored = [field.dataType for field in state.schema["value"].dataType]
-        names = [*(f"_{at}" for at in range(len(stored) - len(aggregates))), *aggregates.names]
-        value = F.col("value").cast(columns(**dict(zip(names, stored))))
-        values = (value[name].alias(name) for name in aggregates.names)
-        return state.select(*(f"key.{name}" for name in key.names), *values)
-
-    @cached_property
-    def _operators(self) -> dict[str, int]:
-        described = self._stream.warehouse.spark.read.load(self._progress.path, "state-metadata")
-        return dict(described.select("operatorName", "operatorId").collect())
+            return F.lit(None).cast(TIME)
+        state = self._stream.warehouse.spark.read.load(self._progress.path, "statestore", batchId=self.number)
+        return state.select("value.*").toDF("received_at").agg(F.max("received_at")).scalar()

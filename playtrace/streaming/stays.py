@@ -1,11 +1,13 @@
 """A log of players' stays in sessions, each written once when it is over.
 
-A player's successive times in a session are one *stay* while they are at most a gap apart. Repeats
-of a time are counted together until that tick is settled, and only then does it enter a session
-window. So the state of a stay has a fixed size, however long it lasts and however often a busy
-account reports.
+A player's successive times in a session are one *stay* while they are at most a gap apart. Rows wait
+until their tick is settled, so all repeats of a time are counted together, and only then do they
+join a stay. So an open stay is one row of ``open_stays``, however long it lasts and however often a
+busy account reports.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,17 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 from playtrace import schemas
 from playtrace.functions.times import seconds
 from playtrace.operators.heartbeats import HEARTBEAT_INTERVAL_SECONDS
-from playtrace.schemas import LONG, TEXT, TIME, columns
-from playtrace.session import materialize, materialized
+from playtrace.operators.runs import in_runs, slices_of
+from playtrace.session import materialize, materialized, run_together
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.positions import ALLOWED_DELAY_SECONDS, is_on_time
-from playtrace.streaming.settling import GROUPING, SESSIONS, SettlingStream, StreamSnapshot
+from playtrace.streaming.settling import SettlingStream, StreamSnapshot
+from playtrace.streaming.sinks import batch_number
 
 GAP_SECONDS = 180
 
-_PLAYER = columns(session_id=TEXT, player_id=TEXT)
-_TICK_SUMS = columns(heartbeat_count=LONG, received_at=TIME)
-_STAY_SUMS = columns(first_tick=TIME, last_tick=TIME, heartbeat_count=LONG, event_length_seconds=LONG)
+_PLAYER = ("session_id", "player_id")
+_PLAYER_TICK = (*_PLAYER, "event_datetime")
+_STAY_SUMS = {"first_tick": F.min, "last_tick": F.max, "heartbeat_count": F.sum, "event_length_seconds": F.sum}
 
 
 def stream_player_stays(
@@ -41,23 +44,27 @@ def stream_player_stays(
     a ``missing_key``, or are ``too_late`` or ``future_dated`` by more than the delay. So do rows
     that are ``overtaken`` because files came more than ``disorder_seconds`` out of arrival order.
     """
+    stream = _stays(warehouse)
 
-    def aggregate(rows: DataFrame) -> DataFrame:
-        ticks = rows.groupBy(*_PLAYER.names, "event_datetime", "tick").agg(
-            F.count("*").alias("heartbeat_count"), F.max("received_at").alias("received_at")
-        )
-        stays = _as_stays(ticks).groupBy(*_PLAYER.names, F.session_window("tick", f"{gap_seconds} seconds"))
-        return stays.agg(*_stay_sums(), F.max("received_at").alias("received_at")).drop("session_window")
-
-    def write(stays: DataFrame, change: str) -> None:
-        warehouse["closed_stays"].append(stays.drop("received_at"), change)
+    def write(settled: DataFrame, change: str) -> None:
+        """The stays that were open before are stored too, because a replay of this batch starts from them."""
+        number = batch_number(change)
+        before = _open_stays(warehouse, number - 1)
+        is_over = stream.is_settled(F.col("last_tick") + seconds(gap_seconds), number)
+        with materialized(_extended(before, settled, gap_seconds)) as stays:
+            still_open = stays.where(~is_over).withColumn("micro_batch", F.lit(number).cast("long"))
+            run_together(
+                warehouse.spark,
+                partial(warehouse["closed_stays"].append, stays.where(is_over), change),
+                partial(warehouse["open_stays"].replace, before.unionByName(still_open), change),
+            )
 
     objection = (
         F.when(F.isnull("session_id") | F.isnull("player_id") | F.isnull("event_datetime"), "missing_key")
         .when(~is_on_time(delay_seconds), "too_late")
         .when(F.col("event_datetime") > F.col("received_at") + seconds(delay_seconds), "future_dated")
     )
-    return _stays(warehouse).start(feed, objection, delay_seconds + disorder_seconds, aggregate, write, every)
+    return stream.start(feed, objection, delay_seconds + disorder_seconds, _PLAYER_TICK, write, every)
 
 
 def current_stays(
@@ -67,23 +74,10 @@ def current_stays(
 
     A stay is ``closed`` if no punctual row can extend it any more.
     """
-    stream = _stays(warehouse)
-    snapshot, in_order = StreamSnapshot(stream), Window.partitionBy(*_PLAYER.names).orderBy("first_tick")
-    ticks = snapshot.state(GROUPING, columns(_PLAYER, event_datetime=TIME), _TICK_SUMS)
-    begun = snapshot.state(SESSIONS, _PLAYER, columns(_STAY_SUMS, received_at=TIME))
-    after_gap = F.col("first_tick") > F.lag("last_tick").over(in_order) + seconds(gap_seconds)
-    with materialized(begun.unionByName(_as_stays(ticks).drop("event_datetime"))) as held:
-        # The row that arrived last is either set aside or in a tick that is still open.
-        arrivals = held.select("received_at").union(snapshot.log(stream.set_aside).select("received_at"))
-        clock = arrivals.agg(F.max("received_at")).scalar()
-        unlogged = materialize(
-            held.withColumn("after_gap", after_gap)
-            .withColumn("number", F.count_if("after_gap").over(in_order))
-            .groupBy(*_PLAYER.names, "number")
-            .agg(*_stay_sums())
-            .select(*schemas.STAYS.names)
-            .withColumn("closed", clock > F.col("last_tick") + seconds(delay_seconds + gap_seconds))
-        )
+    snapshot = StreamSnapshot(_stays(warehouse))
+    held = _extended(_open_stays(warehouse, snapshot.number), snapshot.waiting, gap_seconds)
+    is_closed = snapshot.last_arrival() > F.col("last_tick") + seconds(delay_seconds + gap_seconds)
+    unlogged = materialize(held.withColumn("closed", is_closed))
     return snapshot.log("closed_stays").withColumn("closed", F.lit(True)).unionByName(unlogged)
 
 
@@ -91,10 +85,36 @@ def _stays(warehouse: Warehouse) -> SettlingStream:
     return SettlingStream(warehouse, "stays", "stayless_heartbeats")
 
 
-def _as_stays(ticks: DataFrame) -> DataFrame:
-    time, length = F.col("event_datetime"), F.lit(HEARTBEAT_INTERVAL_SECONDS).cast("long")
-    return ticks.withColumns({"first_tick": time, "last_tick": time, "event_length_seconds": length})
+def _open_stays(warehouse: Warehouse, micro_batch: int) -> DataFrame:
+    return warehouse["open_stays"].read().where(F.col("micro_batch") == micro_batch)
 
 
-def _stay_sums() -> list[Column]:
-    return [combine(name).alias(name) for name, combine in zip(_STAY_SUMS.names, (F.min, F.max, F.sum, F.sum))]
+def _extended(stays: DataFrame, heartbeats: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stays together with those of later heartbeats, fused within each slice of the clock and then across."""
+    ticks = (
+        in_runs(heartbeats.select(*_PLAYER_TICK), _PLAYER_TICK)
+        .withColumnRenamed("event_datetime", "first_tick")
+        .withColumns(
+            {
+                "last_tick": F.col("first_tick"),
+                "heartbeat_count": F.lit(1),
+                "event_length_seconds": F.lit(HEARTBEAT_INTERVAL_SECONDS),
+            }
+        )
+    )
+    pieces = _fused(ticks, gap_seconds, *slices_of(ticks, ["first_tick"]))
+    return _fused(stays.select(*schemas.STAYS.names).unionByName(pieces), gap_seconds)
+
+
+def _fused(pieces: DataFrame, gap_seconds: int, *scope: Column) -> DataFrame:
+    """Joins a player's pieces of stays while they are at most the gap apart. Only repeats of one time may overlap."""
+    in_order = Window.partitionBy(*scope, *_PLAYER).orderBy("first_tick")
+    start, previous_end = F.col("first_tick"), F.lag("last_tick").over(in_order)
+    length = F.when(start == previous_end, 0).otherwise(F.col("event_length_seconds"))
+    return (
+        pieces.withColumns({"after_gap": start > previous_end + seconds(gap_seconds), "event_length_seconds": length})
+        .withColumn("number", F.count_if("after_gap").over(in_order))
+        .groupBy(*scope, *_PLAYER, "number")
+        .agg(*(combine(name).alias(name) for name, combine in _STAY_SUMS.items()))
+        .select(*schemas.STAYS.names)
+    )
