@@ -6,7 +6,6 @@ most points need none at all.
 """
 
 from functools import reduce
-from itertools import product
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,13 +14,15 @@ from pyspark.sql import functions as F
 from playtrace.functions.geometry import AXES, GRID_MAX, GRID_MIN, POSITION, as_axes, distance
 from playtrace.operators.encounters import CLOSE_DISTANCE, TICK
 from playtrace.operators.keys import per_key
-from playtrace.operators.pairing import BLOCK_SIZE
+from playtrace.operators.pairing import BLOCK_SIZE, find_crowds, with_blocks
+from playtrace.operators.runs import in_runs, slices_of
 from playtrace.session import intermediate_tables, materialize
 
 CUBE_SIDE = 10
 
 _CELL = [f"cell_{axis}" for axis in AXES]
 _OUTERMOST_CELL = 2.0**30
+_REGION_CELLS = 4
 
 
 def map_hotspots(heartbeats: DataFrame, radius: float = CLOSE_DISTANCE, side: int = CUBE_SIDE) -> DataFrame:
@@ -50,16 +51,27 @@ def flag_contested(heartbeats: DataFrame, radius: float = CLOSE_DISTANCE, block_
     """
     if radius <= 0:
         raise ValueError("the radius must be positive")
-    own = F.col("point")
-    distinct = heartbeats.select(*TICK, "team_id", "player_id", *POSITION).dropna().distinct()
+    complete = materialize(heartbeats.select(*TICK, "team_id", "player_id", *POSITION).dropna())
+    crowds = find_crowds(complete, TICK, block_size)
     point = F.struct("team_id", "player_id", *as_axes(POSITION, "double"))
-    points = materialize(distinct.select(*TICK, point.alias("point")))
-    crowds = materialize(per_key(points, TICK, size=F.count("*")).where(F.col("size") > block_size).drop("size"))
+    points = with_blocks(complete, TICK, crowds).select(*TICK, point.alias("point"), "blocks")
+    few = _flag_few(points.where(F.isnull("blocks")).drop("blocks"), radius)
+    if crowds.isEmpty():
+        return few
+    return few.unionByName(_flag_crowds(points.where(F.isnotnull("blocks")).drop("blocks"), radius, block_size))
+
 
-    others = F.collect_list(own).over(Window.partitionBy(*TICK))
-    few = points.join(crowds, list(TICK), "left_anti").withColumn("others", others)
-    few = few.select(*TICK, own, F.exists("others", lambda other: _contests(own, other, radius)).alias("is_contested"))
-    return few.unionByName(_flag_crowds(points.join(crowds, list(TICK), "left_semi"), radius, block_size))
+def _flag_few(points: DataFrame, radius: float) -> DataFrame:
+    """One shuffle and one sort both drop a tick's repeats and show each point the others."""
+    own = F.col("point")
+    in_order = Window.partitionBy(*slices_of(points, TICK), *TICK).orderBy(own)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        in_runs(points, TICK)
+        .withColumns({"previous": F.lag(own).over(in_order), "others": F.collect_list(own).over(whole)})
+        .where(~own.eqNullSafe(F.col("previous")))
+        .select(*TICK, own, F.exists("others", lambda other: _contests(own, other, radius)).alias("is_contested"))
+    )
 
 
 def _contests(one: Column, other: Column, radius: float) -> Column:
@@ -80,7 +92,7 @@ def _flag_crowds(points: DataFrame, radius: float, block_size: int) -> DataFrame
     """All points of a cell half a radius wide are within reach, so its first and last team decide most of them."""
     cell, own = [*TICK, *_CELL], F.col("point")
     with intermediate_tables() as stored:
-        placed = _in_cells(stored(points), radius / 2)
+        placed = _in_cells(stored(points.distinct()), radius / 2)
         witnessed = placed.join(per_key(placed, cell, first=F.min(own), last=F.max(own)), cell)
         is_contested = _contests(own, F.col("first"), radius) | _contests(own, F.col("last"), radius)
         flagged = stored(witnessed.select(*TICK, own, is_contested.alias("is_contested")))
@@ -106,19 +118,24 @@ def _search_camps(seekers: DataFrame, members: DataFrame, radius: float, block_s
     """The seekers with an opponent in reach, perhaps repeated.
 
     Each asks the camps in and around its cell whose bounding boxes it can reach. A large camp is
-    hashed into blocks that are searched side by side, anywhere on the cluster.
+    hashed into blocks that are searched side by side, anywhere on the cluster. Camps are looked up
+    by regions of cells, so that a seeker is copied three or four times and not once for each neighbour.
     """
     cell, own, other = [*TICK, *_CELL], F.col("point"), F.col("other")
     bounds = {f"{end}_{axis}": pick(other[axis]) for axis in AXES for end, pick in (("low", F.min), ("high", F.max))}
     camps = per_key(members, [*cell, "camp"], blocks=F.ceil(F.count("*") / block_size), **bounds)
     blocks = members.join(camps, [*cell, "camp"]).withColumn("block", F.pmod(F.xxhash64(other), "blocks"))
 
-    steps = F.expr(f"array({','.join(f'array{step}' for step in product((-1, 0, 1), repeat=3))})")
+    def region(name: str, step: int = 0) -> Column:
+        return F.floor((F.col(name) + step) / _REGION_CELLS)
+
+    regions = {f"region_{name}": name for name in _CELL}
+    for name, of_cell in regions.items():
+        seekers = seekers.withColumn(name, F.explode(F.sequence(region(of_cell, -1), region(of_cell, 1))))
     gaps = [F.greatest(F.col(f"low_{axis}") - own[axis], own[axis] - F.col(f"high_{axis}"), F.lit(0)) for axis in AXES]
     visits = (
-        seekers.withColumn("step", F.explode(steps))
-        .withColumns({name: F.col(name) + F.col("step")[at] for at, name in enumerate(_CELL)})
-        .join(camps, cell)
+        seekers.drop(*_CELL)
+        .join(camps.withColumns({name: region(of_cell) for name, of_cell in regions.items()}), [*TICK, *regions])
         .where(~F.array_contains("camp", own["team_id"]) & (F.sqrt(reduce(add, (gap * gap for gap in gaps))) <= radius))
         .select(*cell, "camp", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     )

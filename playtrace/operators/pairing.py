@@ -30,7 +30,7 @@ def pairs_within(members: DataFrame, group: Sequence[str], member_id: str, block
     of up to ``block_size`` members is a single tile. A crowd is hashed into blocks of that
     size, and each two blocks form a tile that is paired on its own, anywhere on the cluster.
     """
-    return _tiled_pairs(_residents(members, group), group, _crowds(members, group, block_size), member_id)
+    return _tiled_pairs(_residents(members, group), group, find_crowds(members, group, block_size), member_id)
 
 
 def pairs_near(
@@ -58,14 +58,12 @@ def neighbouring_pairs(
     # The margin covers differences that 32-bit subtraction shrinks to exactly the radius.
     width = radius * (1 + 1e-6)
     points = points.dropna(subset=list(AXES))
-    crowds = _crowds(points, group, block_size)
+    crowds = find_crowds(points, group, block_size)
     if crowds.isEmpty():
         return _tiled_pairs(_residents(points, group), group, crowds, member_id)
     in_crowd, step = F.isnotnull("blocks"), F.col("step")
-    stepping = (
-        _packed(points, group)
-        .join(crowds, list(group), "left")
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.when(in_crowd, len(_STEPS) - 1).otherwise(0))))
+    stepping = with_blocks(_packed(points, group), group, crowds).withColumn(
+        "step", F.explode(F.sequence(F.lit(0), F.when(in_crowd, len(_STEPS) - 1).otherwise(0)))
     )
     cells, squared_gaps = {}, []
     for axis, shifts in zip(AXES, zip(*_STEPS)):
@@ -77,11 +75,25 @@ def neighbouring_pairs(
     placed = stepping.where((step == 0) | (reduce(add, squared_gaps) <= 1)).withColumns(cells)
 
     scope = [*group, *cells]
-    crowded_cells = _crowds(placed.where(in_crowd), scope, block_size)
+    crowded_cells = find_crowds(placed.where(in_crowd), scope, block_size)
     packed = placed.select(*scope, "member", (step > 0).alias("is_visitor"))
     return _tiled_pairs(packed, scope, crowded_cells, member_id).drop(*cells)
 
 
+def find_crowds(members: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
+    """The number of ``blocks`` of each group that needs several. Tasks count first, so none gathers a group.
+
+    Only a hash of each group is shuffled. Two groups with one hash merely get more blocks than they need.
+    """
+    sizes = per_key(members, [F.xxhash64(*group).alias("group_hash")], blocks=F.ceil(F.count("*") / block_size))
+    return inline_if_few(sizes.where("blocks > 1"))
+
+
+def with_blocks(members: DataFrame, group: Sequence[str], crowds: DataFrame) -> DataFrame:
+    """Adds the ``blocks`` from ``find_crowds``, which are null outside a crowd."""
+    return members.join(crowds, F.xxhash64(*group) == F.col("group_hash"), "left").drop("group_hash")
+
+
 def _packed(members: DataFrame, group: Sequence[str]) -> DataFrame:
     return members.select(*group, F.struct(*(name for name in members.columns if name not in group)).alias("member"))
 
@@ -90,18 +102,13 @@ def _residents(members: DataFrame, group: Sequence[str]) -> DataFrame:
     return _packed(members, group).withColumn("is_visitor", F.lit(False))
 
 
-def _crowds(members: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
-    """The number of ``blocks`` of each group that needs several. Tasks count first, so none gathers a group."""
-    return inline_if_few(per_key(members, group, blocks=F.ceil(F.count("*") / block_size)).where("blocks > 1"))
-
-
 def _tiled_pairs(packed: DataFrame, group: Sequence[str], crowds: DataFrame, member_id: str) -> DataFrame:
     """All pairs of each group's ``member`` structs with different ids, except those of two visitors.
 
     A tile joins its lower block, ``side`` -1, with its higher one, ``side`` 1; or one block with itself.
     """
     blocks, block, other = F.coalesce("blocks", F.lit(1)), F.col("block"), F.col("other")
-    copies = packed.join(crowds, list(group), "left").select(
+    copies = with_blocks(packed, group, crowds).select(
         *group,
         F.col("member").withField("is_visitor", F.col("is_visitor")).alias("member"),
         F.when(blocks > 1, F.pmod(F.xxhash64("member"), blocks)).otherwise(0).alias("block"),

@@ -23,11 +23,15 @@ def slices_of(rows: DataFrame, key: Sequence[str]) -> list[Column]:
     return [time_slice(F.col(name), RUN_SECONDS) for name in key if rows.schema[name].dataType == TIME]
 
 
+def run_key(rows: DataFrame, key: Sequence[str]) -> list[Column | str]:
+    """What the rows of one run have in common: the key with slices for its times."""
+    return [*slices_of(rows, key), *(name for name in key if rows.schema[name].dataType != TIME)]
+
+
 def in_runs(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shuffles the rows so that grouping them by the key and its ``slices_of`` takes no further shuffle."""
-    ids = [name for name in key if rows.schema[name].dataType != TIME]
     # Runs are far smaller in transit than in memory. With a stated count, adaptive execution does not merge them.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *slices_of(rows, key), *ids)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *run_key(rows, key))
 
 
 def aggregate_in_runs(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:

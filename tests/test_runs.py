@@ -48,3 +48,9 @@ def test_a_backlog_of_ticks_stays_out_of_the_state_store(spark, warehouse, tmp_p
     query.awaitTermination()
     assert sum(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) == 1
     assert bag(stays.current_stays(warehouse).select("player_id", "heartbeat_count")) == bag([("a", 20), ("b", 20)])
+
+
+def test_a_short_match_is_searched_for_opponents_in_one_task(unmerged):
+    flagged = hotspots.flag_contested(feed(unmerged, MATCH + MATCH))
+    assert tasks_of(flagged) == 1
+    assert bag(flagged.select("is_contested")) == bag([(True,)] * len(MATCH))
