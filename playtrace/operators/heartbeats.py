@@ -9,6 +9,7 @@ from playtrace.functions.numbers import parse_float, ratio
 from playtrace.functions.times import parse_time
 from playtrace.operators.keys import per_key
 from playtrace.operators.players import enrich_country, session_scores
+from playtrace.operators.runs import aggregate_in_runs
 from playtrace.session import checkpoint
 
 HEARTBEAT_INTERVAL_SECONDS = 30
@@ -71,7 +72,7 @@ def team_centroids(heartbeats: DataFrame) -> DataFrame:
     positions they come from.
     """
     means = [F.avg(axis).cast("float").alias(mean) for axis, mean in zip(POSITION, CENTROID)]
-    return heartbeats.groupBy(*TEAM_TICK).agg(*means)
+    return aggregate_in_runs(heartbeats, TEAM_TICK, *means)
 
 
 def centroid_sums(heartbeats: DataFrame, *more_keys: str) -> DataFrame:

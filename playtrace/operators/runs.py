@@ -8,14 +8,16 @@ session is still spread over the cluster, because each of its slices is a run of
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.functions.times import time_slice
+from playtrace.operators.keys import spare_name, with_keys, without_keys
 from playtrace.schemas import TIME
 from playtrace.session import shuffle_partitions
 
 RUN_SECONDS = 900
+FEW_KEYS = 100_000
 
 
 def slices_of(rows: DataFrame, key: Sequence[str]) -> list[Column]:
@@ -39,3 +41,33 @@ def aggregate_in_runs(rows: DataFrame, key: Sequence[str], *aggregates: Column)
     slices = slices_of(rows, key)
     groups = (in_runs(rows, key) if slices else rows).groupBy(*slices, *key).agg(*aggregates)
     return groups.select(groups.columns[len(slices) :])
+
+
+def with_ticks(rows: DataFrame, keys: DataFrame, *, nulls_match: bool = True, few: int = FEW_KEYS) -> DataFrame:
+    """``with_keys`` for keys that may hold a time, which are counted first.
+
+    A ``few`` of them are broadcast. More meet the rows in runs, where a join would scatter both.
+    """
+    return _filter_by_ticks(rows, keys, True, nulls_match, few)
+
+
+def without_ticks(rows: DataFrame, keys: DataFrame, *, nulls_match: bool = True, few: int = FEW_KEYS) -> DataFrame:
+    """The rows that ``with_ticks`` leaves out."""
+    return _filter_by_ticks(rows, keys, False, nulls_match, few)
+
+
+def _filter_by_ticks(rows: DataFrame, keys: DataFrame, matching: bool, nulls_match: bool, few: int) -> DataFrame:
+    key, join = keys.columns, with_keys if matching else without_keys
+    if not slices_of(keys, key):
+        return join(rows, keys, nulls_match=nulls_match)
+    if keys.limit(few + 1).count() <= few:
+        return join(rows, F.broadcast(keys), nulls_match=nulls_match)
+    for name in [] if nulls_match else key:
+        keys = keys.where(F.isnotnull(name))
+    is_key, matches = spare_name(rows, "is_key"), spare_name(rows, "matches")
+    stacked = rows.withColumn(is_key, F.lit(False)).unionByName(
+        keys.withColumn(is_key, F.lit(True)), allowMissingColumns=True
+    )
+    same_key = Window.partitionBy(*slices_of(stacked, key), *key)
+    marked = in_runs(stacked, key).withColumn(matches, F.bool_or(is_key).over(same_key))
+    return marked.where(~F.col(is_key) & (F.col(matches) == matching)).select(rows.columns)

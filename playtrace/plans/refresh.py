@@ -19,6 +19,7 @@ from playtrace.functions.times import day_of
 from playtrace.operators.encounters import TEAM_PAIR, TICK, encounter_windows
 from playtrace.operators.keys import with_keys, without_keys
 from playtrace.operators.marts import player_activity_daily
+from playtrace.operators.runs import with_ticks
 from playtrace.plans import build
 from playtrace.session import intermediate_tables, run_together
 from playtrace.sources.warehouse import Warehouse
@@ -55,7 +56,7 @@ def refresh_centroids(
     """Recomputes the centroids that the arrivals belong to. ``heartbeats`` includes the arrivals."""
     table, key = warehouse["stage_centroids"], [*TICK, "team_id"]
     if table.exists():
-        heartbeats = with_keys(heartbeats, arrivals.select(*key))
+        heartbeats = with_ticks(heartbeats, arrivals.select(*key))
     table.upsert(build.centroid_rows(heartbeats, now), key, change=change)
 
 
@@ -74,7 +75,7 @@ def refresh_encounters(warehouse: Warehouse, arrivals: DataFrame, change: str |
 
     ticks = arrivals.select(*TICK).dropna()
     new_periods = centroids.periods_of(ticks)
-    present = with_keys(centroids.read(new_periods), ticks, nulls_match=False)
+    present = with_ticks(centroids.read(new_periods), ticks, nulls_match=False)
     with intermediate_tables() as stored:
         entries = stored(build.team_periods(warehouse, present))
         teams = entries.select(*_TEAM)

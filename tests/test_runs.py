@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrace import schemas
 from playtrace.functions.times import time_literal
-from playtrace.operators import encounters, heartbeats, hotspots
+from playtrace.operators import encounters, heartbeats, hotspots, keys, runs
 from playtrace.queries import refresh
 from playtrace.sources import documents
 from playtrace.sources.logs import Logs
@@ -54,3 +54,20 @@ def test_a_short_match_is_searched_for_opponents_in_one_task(unmerged):
     flagged = hotspots.flag_contested(feed(unmerged, MATCH + MATCH))
     assert tasks_of(flagged) == 1
     assert bag(flagged.select("is_contested")) == bag([(True,)] * len(MATCH))
+
+
+def test_a_teams_centroids_stay_together_but_a_long_session_is_spread(unmerged):
+    assert tasks_of(heartbeats.team_centroids(feed(unmerged).where("team_id = 'a'"))) == 1
+    arena = feed(unmerged, [beat("a", second) for second in range(0, 86_400, 300)])
+    assert tasks_of(heartbeats.team_centroids(arena)) > 4
+
+
+@pytest.mark.parametrize("nulls_match", [True, False])
+def test_many_ticks_select_the_same_rows_as_a_join(spark, nulls_match):
+    random = Random(1)
+    drawn = [beat(random.choice(["a", "b", None]), random.choice([None, 0, 1e-6, 899, 900])) for _ in range(60)]
+    rows, wanted = feed(spark, drawn), feed(spark, drawn[:12]).select(*heartbeats.TEAM_TICK)
+    for in_runs, joined in [(runs.with_ticks, keys.with_keys), (runs.without_ticks, keys.without_keys)]:
+        selected = in_runs(rows, wanted, nulls_match=nulls_match, few=0)
+        assert not shuffles_by_exact_time(selected)
+        assert bag(selected) == bag(joined(rows, wanted, nulls_match=nulls_match))
