@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from playtrace import schemas
 from playtrace.functions.times import time_literal
 from playtrace.operators.keys import KeyAudit, audit_key, find_keys, with_keys, without_keys
+from playtrace.operators.runs import without_ticks
 from playtrace.session import empty_frame, materialized
 from playtrace.sources.files import Location, ScratchFolder
 
@@ -454,7 +455,7 @@ class Table(StoredTable):
                 stored = self._read_where_keys_can_be(keys) if among is None else among
                 touched = touched.union(with_keys(stored, keys, nulls_match=nulls_match).select(*place))
             parts = self._parts_of(touched)
-            kept = without_keys(self._read_parts(parts.__contains__), keys, nulls_match=nulls_match)
+            kept = without_ticks(self._read_parts(parts.__contains__), keys, nulls_match=nulls_match)
             self._update(parts, kept.unionByName(batch), change)
 
     def rewrite(self, periods: Collection[int], rows: DataFrame, change: str | None = None) -> None:

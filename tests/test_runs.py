@@ -71,3 +71,13 @@ def test_many_ticks_select_the_same_rows_as_a_join(spark, nulls_match):
         selected = in_runs(rows, wanted, nulls_match=nulls_match, few=0)
         assert not shuffles_by_exact_time(selected)
         assert bag(selected) == bag(joined(rows, wanted, nulls_match=nulls_match))
+
+
+def test_a_large_upsert_does_not_scatter_the_stored_ticks(spark, warehouse):
+    table = warehouse.table(TableSpec("stage", "ticks", schemas.columns(id=schemas.LONG, event_datetime=schemas.TIME)))
+    ticks = spark.range(runs.FEW_KEYS + 10).withColumn("event_datetime", time_literal(at(0)))
+    table.replace(ticks.where("id < 20"))
+    with patch.object(Table, "_update", autospec=True, side_effect=Table._update) as update:
+        table.upsert(ticks.where("id >= 5"), ["id", "event_datetime"])
+    assert not shuffles_by_exact_time(update.call_args.args[2])
+    assert table.read().count() == table.read().distinct().count() == runs.FEW_KEYS + 10
