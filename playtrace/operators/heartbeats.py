@@ -77,7 +77,9 @@ def team_centroids(heartbeats: DataFrame) -> DataFrame:
 
 def centroid_sums(heartbeats: DataFrame, *more_keys: str) -> DataFrame:
     """The counts and sums behind ``team_centroids``, which can be added up across batches."""
-    return heartbeats.groupBy(*TEAM_TICK, *more_keys).agg(
+    return aggregate_in_runs(
+        heartbeats,
+        [*TEAM_TICK, *more_keys],
         F.count("*").alias("heartbeat_count"),
         *(F.sum(position).alias(f"sum_{axis}") for axis, position in zip(AXES, POSITION)),
         *(F.count(position).alias(f"count_{axis}") for axis, position in zip(AXES, POSITION)),

@@ -25,6 +25,7 @@ from playtrace.operators.encounters import (
 )
 from playtrace.operators.heartbeats import TEAM_TICK, centroid_sums, with_centroid_means
 from playtrace.operators.keys import per_key, with_keys, without_keys
+from playtrace.operators.runs import aggregate_in_runs
 from playtrace.session import materialize, materialized, run_together
 from playtrace.sources.warehouse import Warehouse
 from playtrace.streaming.settling import OVERTAKEN, SettlingStream, StreamSnapshot
@@ -120,7 +121,7 @@ def current_encounters(
     redone = materialize(per_key(overtaken, ["session_id"]))
     settled = with_keys(snapshot.log("settled_centroids"), redone).select(*_SUMS)
     parts = centroid_sums(snapshot.waiting).unionByName(settled).unionByName(centroid_sums(overtaken))
-    sums = parts.groupBy(*TEAM_TICK).agg(*(F.sum(name).alias(name) for name in schemas.CENTROID_SUMS.names))
+    sums = aggregate_in_runs(parts, TEAM_TICK, *(F.sum(name).alias(name) for name in schemas.CENTROID_SUMS.names))
     unfinished = without_keys(_open_windows(warehouse, snapshot.number), redone)
     with materialized(with_centroid_means(sums)) as centroids:
         newest = materialize(_extended(unfinished, centroids, threshold, cooldown_seconds))

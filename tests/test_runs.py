@@ -81,3 +81,7 @@ def test_a_large_upsert_does_not_scatter_the_stored_ticks(spark, warehouse):
         table.upsert(ticks.where("id >= 5"), ["id", "event_datetime"])
     assert not shuffles_by_exact_time(update.call_args.args[2])
     assert table.read().count() == table.read().distinct().count() == runs.FEW_KEYS + 10
+
+
+def test_a_teams_sums_stay_together(unmerged):
+    assert tasks_of(heartbeats.centroid_sums(feed(unmerged).where("team_id = 'a'"))) == 1
