@@ -11,12 +11,13 @@ from playtrace.functions.numbers import to_cents
 from playtrace.functions.times import day_of, time_literal
 from playtrace.operators.encounters import TEAM_PAIR
 from playtrace.operators.heartbeats import TEAM_TICK
+from playtrace.operators.runs import aggregate_in_runs
 from playtrace.operators.shares import COUNTRY_MARTS
 from playtrace.plans import high_water, refresh
 from playtrace.plans.ingest import load_sources, receive_rows
 from playtrace.plans.scheduled import run_scheduled
 from playtrace.queries.warehouse import SECOND_DELIVERY, control_totals
-from playtrace.session import checkpoint, union_all
+from playtrace.session import checkpoint, materialize, union_all
 from playtrace.sources.logs import Logs
 from playtrace.sources.warehouse import Warehouse
 
@@ -38,7 +39,7 @@ def _side_by_side(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     """One row per key of either side with the columns of both; null is a key like any other."""
     stacked = left.unionByName(right, allowMissingColumns=True)
     values = [F.max(name).alias(name) for name in stacked.columns if name not in key]
-    return stacked.groupBy(*key).agg(*values)
+    return aggregate_in_runs(stacked, key, *values)
 
 
 def incremental_warehouse_run(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
@@ -125,9 +126,7 @@ def refresh_centroids(spark: SparkSession, folder: str, cut: datetime = SECOND_D
     warehouse, logs = Warehouse.scratch(spark), Logs(spark, folder)
     early = Logs(spark, folder, cut).heartbeats()
     refresh.refresh_centroids(warehouse, early, early)
-    first = checkpoint(
-        warehouse.read("stage_centroids").select(*TEAM_TICK, F.lit(True).alias("in_first_run"))
-    )
+    first = materialize(warehouse.read("stage_centroids").select(*TEAM_TICK, F.lit(True).alias("in_first_run")))
     late = logs.arrived_since("player_heartbeats", cut)
     refresh.refresh_centroids(warehouse, logs.read_around("player_heartbeats", late), late)
     final = warehouse.read("stage_centroids").drop("created_at")
@@ -144,7 +143,7 @@ def refresh_encounters(spark: SparkSession, folder: str, cut: datetime = SECOND_
         return warehouse.read("stage_encounters")
 
     early = Logs(spark, folder, cut).heartbeats()
-    first = checkpoint(deliver(early, early).withColumnRenamed("encounter_end", "previous_end"))
+    first = materialize(deliver(early, early).withColumnRenamed("encounter_end", "previous_end"))
     late = logs.arrived_since("player_heartbeats", cut)
     final = deliver(logs.read_around("player_heartbeats", late), late)
     return _side_by_side(first, final, [*TEAM_PAIR, "encounter_start"])

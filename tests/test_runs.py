@@ -85,3 +85,10 @@ def test_a_large_upsert_does_not_scatter_the_stored_ticks(spark, warehouse):
 
 def test_a_teams_sums_stay_together(unmerged):
     assert tasks_of(heartbeats.centroid_sums(feed(unmerged).where("team_id = 'a'"))) == 1
+
+
+def test_centroids_of_two_deliveries_are_compared_in_runs(spark, tmp_path):
+    deliver(tmp_path, "player_heartbeats", MATCH)
+    compared = refresh.refresh_centroids(spark, str(tmp_path), at(300))
+    assert not shuffles_by_exact_time(compared)
+    assert bag(compared.select("in_first_run")) == bag([(True,), (False,)] * 20)
