@@ -22,6 +22,7 @@ from playtrace.operators.heartbeats import TEAM_TICK, team_centroids
 from playtrace.operators.keys import per_key
 from playtrace.operators.pairing import pairs_near, pairs_within
 from playtrace.operators.players import session_scores
+from playtrace.operators.runs import aggregate_in_runs
 from playtrace.session import materialize
 
 CLOSE_DISTANCE = 50.0
@@ -32,6 +33,7 @@ TEAM_PAIR = ("session_id", "team_1_id", "team_2_id")
 TICK = ("event_datetime", "session_id")
 
 _SLICE_SECONDS = 3600
+_SLICES_PER_RUN = 16
 
 
 def _team_points(centroids: DataFrame) -> DataFrame:
@@ -254,29 +256,30 @@ def player_encounter_exposure(
 
     A time lies in such a window exactly if the team had a close tick less than one cooldown before
     it. That tick is in the time's own cooldown-wide slice or the one before, so an equality join
-    to one row per team and slice stands in for a range join.
+    to one row per team and run of slices stands in for a range join.
     """
     sides = close_team_pairs(materialize(team_centroids(heartbeats)), threshold).withColumn(
         "team_id", F.explode(F.array("team_1_id", "team_2_id"))
     )
     team = ["session_id", "team_id"]
-    spills_over = F.col("spills_over")
-    spans = close_spans(sides, cooldown_seconds, team)
+    this_slice, tick = F.col("slice"), F.col("event_datetime")
+    runs = F.array_distinct(F.array(*(F.floor((this_slice + step) / _SLICES_PER_RUN) for step in (0, 1))))
     cover = per_key(
-        spans.withColumn("spills_over", F.explode(F.lit([False, True]))),
-        [*team, (F.col("slice") + spills_over.cast("long")).alias("slice")],
-        covered_from=F.min(F.when(~spills_over, F.col("first_tick"))),
-        covered_until=F.max(F.when(spills_over, F.col("last_tick") + seconds(cooldown_seconds))),
+        close_spans(sides, cooldown_seconds, team).withColumn("run", F.explode(runs)),
+        ["run", *team],
+        spans=F.collect_list(F.struct("first_tick", (F.col("last_tick") + seconds(cooldown_seconds)).alias("until"))),
     )
 
-    stay, tick = ["session_id", "player_id"], F.col("event_datetime")
-    is_exposed = (tick >= F.col("covered_from")) | (tick < F.col("covered_until"))
-    exposure = (
+    stay = ["session_id", "player_id"]
+    is_exposed = F.exists("spans", lambda span: (tick >= span["first_tick"]) & (tick < span["until"]))
+    flagged = (
         heartbeats.dropna(subset=[*stay, "event_datetime"])
-        .withColumn("slice", time_slice(tick, cooldown_seconds))
-        .join(cover, ["slice", *team], "left")
-        .groupBy(*stay, tick)
-        .agg(F.bool_or(is_exposed).alias("is_exposed"))
+        .withColumn("run", F.floor(time_slice(tick, cooldown_seconds) / _SLICES_PER_RUN))
+        .join(cover, ["run", *team], "left")
+        .select(*stay, tick, is_exposed.alias("is_exposed"))
+    )
+    exposure = (
+        aggregate_in_runs(flagged, [*stay, "event_datetime"], F.bool_or("is_exposed").alias("is_exposed"))
         .groupBy(*stay)
         .agg(F.count("*").alias("ticks"), F.count_if("is_exposed").alias("exposed_ticks"))
     )

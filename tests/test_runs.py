@@ -92,3 +92,11 @@ def test_centroids_of_two_deliveries_are_compared_in_runs(spark, tmp_path):
     compared = refresh.refresh_centroids(spark, str(tmp_path), at(300))
     assert not shuffles_by_exact_time(compared)
     assert bag(compared.select("in_first_run")) == bag([(True,), (False,)] * 20)
+
+
+def test_exposure_is_counted_in_runs_and_carries_over_their_edges(spark):
+    spots = {"a": lambda second: 0, "b": lambda second: 10 if second % 330 == 0 else 99}
+    rows = [beat(team, second, x(second), player=team) for second in range(0, 33_000, 30) for team, x in spots.items()]
+    exposure = encounters.player_encounter_exposure(feed(spark, rows), frame(spark, schemas.FACTS, []))
+    assert not shuffles_by_exact_time(exposure)
+    assert bag(exposure.select("ticks", "exposed_ticks")) == bag([(1100, 600)] * 2)
