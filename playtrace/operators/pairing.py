@@ -9,11 +9,12 @@ from functools import reduce
 from itertools import product
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.functions.geometry import AXES, distance
 from playtrace.operators.keys import per_key
+from playtrace.operators.runs import run_key
 from playtrace.session import inline_if_few, shuffle_partitions
 
 BLOCK_SIZE = 128
@@ -110,27 +111,29 @@ def _tiled_pairs(packed: DataFrame, group: Sequence[str], crowds: DataFrame, mem
     blocks, block, other = F.coalesce("blocks", F.lit(1)), F.col("block"), F.col("other")
     copies = with_blocks(packed, group, crowds).select(
         *group,
+        # Small groups travel in runs. Each tile of a crowd is work enough to travel alone.
+        F.when(blocks > 1, F.xxhash64(*group)).otherwise(F.xxhash64(*run_key(packed, group))).alias("run"),
         F.col("member").withField("is_visitor", F.col("is_visitor")).alias("member"),
         F.when(blocks > 1, F.pmod(F.xxhash64("member"), blocks)).otherwise(0).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
-    tile = [*group, "low_block", "high_block"]
     tiles = copies.select(
+        "run",
         *group,
         F.least(block, other).alias("low_block"),
         F.greatest(block, other).alias("high_block"),
         F.col("member").withField("side", F.signum(block - other).cast("int")).alias("member"),
     )
     # Tiles are small and their pairs many. With a stated count, adaptive execution does not merge them.
-    tiles = tiles.repartition(shuffle_partitions(packed.sparkSession), *tile)
-    # A filter on one side, even an implied null test, would be pushed below the shuffle that both share.
-    resident = F.explode(F.when(~F.col("member.is_visitor"), F.array("member")))
+    tiles = tiles.repartition(shuffle_partitions(packed.sparkSession), "run", "low_block", "high_block")
+    tile = Window.partitionBy("run", *group, "low_block", "high_block")
 
     host, guest = F.col("host"), F.col("guest")
     host_first, guest_first = host[member_id] < guest[member_id], guest[member_id] < host[member_id]
     return (
-        tiles.select(*tile, resident.alias("host"))
-        .join(tiles.withColumnRenamed("member", "guest").hint("merge"), tile)
+        tiles.withColumn("guests", F.collect_list("member").over(tile))
+        .where(~F.col("member.is_visitor"))
+        .select(*group, F.col("member").alias("host"), F.explode("guests").alias("guest"))
         .where((host["side"] + guest["side"]).eqNullSafe(0))
         .where(host_first | (guest["is_visitor"] & guest_first))
         .select(

@@ -100,3 +100,9 @@ def test_exposure_is_counted_in_runs_and_carries_over_their_edges(spark):
     exposure = encounters.player_encounter_exposure(feed(spark, rows), frame(spark, schemas.FACTS, []))
     assert not shuffles_by_exact_time(exposure)
     assert bag(exposure.select("ticks", "exposed_ticks")) == bag([(1100, 600)] * 2)
+
+
+def test_a_short_matchs_pairs_stay_together(unmerged):
+    pairs = encounters.team_pair_distances(heartbeats.team_centroids(feed(unmerged)))
+    assert tasks_of(pairs) == 1
+    assert bag(pairs.select("distance")) == bag([(10.0,)] * 20)
