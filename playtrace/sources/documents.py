@@ -7,6 +7,7 @@ bare tab, the reader here can cut a file there and spread even one document over
 
 from collections.abc import Iterator
 from itertools import chain
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from playtrace.sources.folders import for_each_file, list_files, move_file, read
 from playtrace.sources.splitting import split_document
 
 FRAGMENT_ROWS = 1_000_000
+TASK_ROWS = 250_000
 LARGEST_DOCUMENT = 64 << 20
 
 # Parquet is written and read so many rows at a time, whatever their size, so a part is like an ordinary document.
@@ -59,13 +61,16 @@ def read_document_files(files: DataFrame, *, json_lines: bool = False, largest:
     return parts.withColumns({"raw_response": F.col("text").cast(schemas.TEXT), "arrival": arrival}).drop("text")
 
 
-def write_session_documents(heartbeats: DataFrame, folder: str, fragment_rows: int = FRAGMENT_ROWS) -> str:
+def write_session_documents(
+    heartbeats: DataFrame, folder: str, fragment_rows: int = FRAGMENT_ROWS, task_rows: int = TASK_ROWS
+) -> str:
     """Exports one document per session and day to ``<folder>/session_documents``, over any earlier export.
 
     Rows without a session or a time belong to no document. One of over ``fragment_rows`` heartbeats
     is cut at whole minutes into fragments of about that size, which are sorted and written side by
     side and then joined, block by block, into a file of its own. A file is given its name ending in
-    ``.json`` only once it is complete. Returns the export's path.
+    ``.json`` only once it is complete. A task sorts about ``task_rows`` heartbeats, or one larger
+    document or fragment, however many there are in all. Returns the export's path.
     """
     spark = heartbeats.sparkSession
     path = export_folder(spark, folder, "session_documents", ("session_date=", "draft="))
@@ -76,7 +81,10 @@ def write_session_documents(heartbeats: DataFrame, folder: str, fragment_rows: i
     # The drafts are the one partition of the write that replaces the earlier export.
     drafts = ScratchFolder(export, "draft=files")
     with materialized(_cuts(rows, fragment_rows)) as cuts:
-        pieces = _pieces(rows.join(cuts, [*_DOCUMENT, "slice"], "left"), drafts.name.partition("=")[2])
+        # A heartbeat's text is many times its shuffled size, so tasks are sized by rows. Ranges keep the files few.
+        tasks = max(ceil(rows.count() / task_rows), spark.sparkContext.defaultParallelism)
+        dealt = rows.join(cuts, [*_DOCUMENT, "slice"], "left").repartitionByRange(tasks, *_DOCUMENT, "fragment")
+        pieces = _pieces(dealt, drafts.name.partition("=")[2])
         writer = pieces.write.mode("overwrite").partitionBy(*pieces.columns[1:])
         writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path, lineSep=_SEPARATOR)
     _publish(drafts.created(), export)

@@ -106,3 +106,10 @@ def test_a_short_matchs_pairs_stay_together(unmerged):
     pairs = encounters.team_pair_distances(heartbeats.team_centroids(feed(unmerged)))
     assert tasks_of(pairs) == 1
     assert bag(pairs.select("distance")) == bag([(10.0,)] * 20)
+
+
+def test_an_export_has_more_tasks_for_more_heartbeats(spark, tmp_path):
+    rows = [beat("a", second, session=f"s{number:02}") for number in range(80) for second in range(5)]
+    export = documents.write_session_documents(feed(spark, rows), str(tmp_path), task_rows=10)
+    per_file = [path.read_text().count("\n") for path in Path(export).rglob("*.json")]
+    assert sum(per_file) == 80 and max(per_file) <= 4
