@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtrace.operators.runs import aggregate_in_runs
 from playtrace.sources.files import Location
 from playtrace.sources.tables import BatchLog, Table, TableSpec
 
@@ -79,5 +80,5 @@ class RunningTotals:
 
     def _summed(self, periods: Collection[int]) -> DataFrame:
         rows = self._merged.read(periods).unionByName(self._recent.read_after(self._batches_merged(), periods))
-        totals = rows.groupBy(*self.spec.key).agg(*(F.sum(name).alias(name) for name in self.spec.sums.names))
+        totals = aggregate_in_runs(rows, self.spec.key, *(F.sum(name).alias(name) for name in self.spec.sums.names))
         return totals.where(F.col(self.spec.sums.names[0]) != 0)

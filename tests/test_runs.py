@@ -113,3 +113,11 @@ def test_an_export_has_more_tasks_for_more_heartbeats(spark, tmp_path):
     export = documents.write_session_documents(feed(spark, rows), str(tmp_path), task_rows=10)
     per_file = [path.read_text().count("\n") for path in Path(export).rglob("*.json")]
     assert sum(per_file) == 80 and max(per_file) <= 4
+
+
+def test_live_centroids_are_added_up_in_runs(unmerged, tmp_path):
+    totals = Warehouse(unmerged, str(tmp_path / "warehouse"))["live_centroids"]
+    for change in ("first", "second"):
+        totals.add(heartbeats.centroid_sums(feed(unmerged)), change)
+    assert not shuffles_by_exact_time(totals.read())
+    assert bag(totals.read().select("heartbeat_count")) == bag([(2,)] * len(MATCH))
