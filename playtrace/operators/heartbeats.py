@@ -1,20 +1,24 @@
 """From session documents to heartbeats, team centroids and session facts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.functions.documents import envelope_end, envelope_start, heartbeat_array, raw_envelope
 from playtrace.functions.geometry import AXES, CENTROID, GRID_MAX, GRID_MIN, POSITION, off_grid, snap_to_grid
 from playtrace.functions.numbers import parse_float, ratio
-from playtrace.functions.times import parse_time
+from playtrace.functions.times import parse_time, time_slice
 from playtrace.operators.keys import per_key
 from playtrace.operators.players import enrich_country, session_scores
-from playtrace.operators.runs import aggregate_in_runs
+from playtrace.operators.runs import aggregate_for_storage, aggregate_in_runs
 from playtrace.session import checkpoint
 
 HEARTBEAT_INTERVAL_SECONDS = 30
 TEAM_TICK = ("session_id", "team_id", "event_datetime")
 
+_STORED_RUN_SECONDS = 3600
+
 
 def flatten_heartbeats(documents: DataFrame, *carried: Column | str) -> DataFrame:
     """One typed row per heartbeat in the documents' ``raw_response``, repeats included.
@@ -75,17 +79,29 @@ def team_centroids(heartbeats: DataFrame) -> DataFrame:
     return aggregate_in_runs(heartbeats, TEAM_TICK, *means)
 
 
-def centroid_sums(heartbeats: DataFrame, *more_keys: str) -> DataFrame:
+def centroid_sums(heartbeats: DataFrame, *more_keys: str, stored_by: Sequence[Column] | None = None) -> DataFrame:
     """The counts and sums behind ``team_centroids``, which can be added up across batches."""
-    return aggregate_in_runs(
+    return _per_tick(
         heartbeats,
         [*TEAM_TICK, *more_keys],
+        stored_by,
         F.count("*").alias("heartbeat_count"),
         *(F.sum(position).alias(f"sum_{axis}") for axis, position in zip(AXES, POSITION)),
         *(F.count(position).alias(f"count_{axis}") for axis, position in zip(AXES, POSITION)),
     )
 
 
+def _per_tick(
+    heartbeats: DataFrame, key: Sequence[str], stored_by: Sequence[Column] | None, *aggregates: Column
+) -> DataFrame:
+    """For a result that is ``stored_by`` some partitions or none, a session's teams stay together: they share times."""
+    if stored_by is None:
+        return aggregate_in_runs(heartbeats, key, *aggregates)
+    time = F.col("event_datetime")
+    run = [time_slice(time, _STORED_RUN_SECONDS), "session_id", F.when(time.isNull(), F.col("team_id"))]
+    return aggregate_for_storage(heartbeats, key, run, stored_by, *aggregates)
+
+
 def with_centroid_means(sums: DataFrame) -> DataFrame:
     """Adds the centroid to rows of ``centroid_sums``."""
     return sums.withColumns(

@@ -7,6 +7,7 @@ session is still spread over the cluster, because each of its slices is a run of
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from playtrace.session import shuffle_partitions
 
 RUN_SECONDS = 900
 FEW_KEYS = 100_000
+TASK_ROWS = 500_000
+
+_LEAST_TASK_ROWS = 50_000
 
 
 def slices_of(rows: DataFrame, key: Sequence[str]) -> list[Column]:
@@ -43,6 +47,27 @@ def aggregate_in_runs(rows: DataFrame, key: Sequence[str], *aggregates: Column)
     return groups.select(groups.columns[len(slices) :])
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Counts the rows, and gives enough tasks to hold them in memory. Few rows get few tasks."""
+    count = rows.count()
+    worthwhile = min(shuffle_partitions(rows.sparkSession), count // _LEAST_TASK_ROWS)
+    return max(ceil(count / TASK_ROWS), worthwhile, 1)
+
+
+def aggregate_for_storage(
+    rows: DataFrame, key: Sequence[str], run: Sequence[Column | str], partitions: Sequence[Column], *aggregates: Column
+) -> DataFrame:
+    """One row per key with the aggregates, dealt out so that it can be written without another shuffle.
+
+    The ``run`` and the stored table's ``partitions`` must follow from the key. Tasks are sized by rows, and
+    each gets as few partitions as possible. That reads the rows up to three times; they should be cheap to read.
+    """
+    scope = [*partitions, F.xxhash64(*run)]
+    deal = rows.repartitionByRange if partitions else rows.repartition
+    groups = deal(tasks_for(rows), *scope).groupBy(*scope, *key).agg(*aggregates)
+    return groups.select(groups.columns[len(scope) :])
+
+
 def with_ticks(rows: DataFrame, keys: DataFrame, *, nulls_match: bool = True, few: int = FEW_KEYS) -> DataFrame:
     """``with_keys`` for keys that may hold a time, which are counted first.
 

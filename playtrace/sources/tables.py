@@ -16,10 +16,11 @@ import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from copy import copy as shallow_copy
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +94,12 @@ class StoredTable(ABC):
         """The folder of the current copy."""
         return self._copy(self.version())
 
+    def for_ordered_rows(self) -> Self:
+        """The same table for a writer whose rows are grouped by partition already, and need no shuffle."""
+        table = shallow_copy(self)
+        table.spec = replace(self.spec, arrives_in_order=True)
+        return table
+
     def version(self) -> int:
         """How many times the table was replaced."""
         return max((int(name.partition("-")[2]) for name in self.folder.names("_version-*")), default=0)

@@ -4,7 +4,7 @@
 other two streams hold a tick back until it is settled, and then write it once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -74,7 +74,7 @@ def stream_settled_centroids(
     ``unsettled_heartbeats`` as ``missing_time``, ``too_late`` or ``overtaken``. None is overtaken if
     files come in order of ``received_at``, or at most ``disorder_seconds`` out of it.
     """
-    write = warehouse["settled_centroids"].append
+    write = warehouse["settled_centroids"].for_ordered_rows().append
     return _settle_ticks(warehouse, feed, delay_seconds, disorder_seconds, write, every)
 
 
@@ -141,15 +141,15 @@ def _settle_ticks(
     every: str | None,
 ) -> StreamingQuery:
     def write_centroids(settled: DataFrame, change: str) -> None:
-        write(_summed_centroids(settled), change)
+        write(_summed_centroids(settled, [warehouse["settled_centroids"].period()]), change)
 
     objection = F.when(F.isnull("event_datetime"), "missing_time").when(~is_on_time(delay_seconds), "too_late")
     needed = (*TEAM_TICK, *POSITION)
     return _ticks(warehouse).start(feed, objection, delay_seconds + disorder_seconds, needed, write_centroids, every)
 
 
-def _summed_centroids(heartbeats: DataFrame) -> DataFrame:
-    return with_centroid_means(centroid_sums(heartbeats)).select(*schemas.SUMMED_CENTROIDS.names)
+def _summed_centroids(heartbeats: DataFrame, stored_by: Sequence[Column] | None = None) -> DataFrame:
+    return with_centroid_means(centroid_sums(heartbeats, stored_by=stored_by)).select(*schemas.SUMMED_CENTROIDS.names)
 
 
 def _open_windows(warehouse: Warehouse, micro_batch: int) -> DataFrame:
