@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.functions.times import time_slice
-from playtrace.operators.keys import spare_name, with_keys, without_keys
+from playtrace.operators.keys import sift, spare_name, with_keys, without_keys
 from playtrace.schemas import TIME
 from playtrace.session import shuffle_partitions
 
@@ -72,6 +72,7 @@ def with_ticks(rows: DataFrame, keys: DataFrame, *, nulls_match: bool = True, fe
     """``with_keys`` for keys that may hold a time, which are counted first.
 
     A ``few`` of them are broadcast. More meet the rows in runs, where a join would scatter both.
+    Rows of a run that has no key are told apart where they are read, so the shuffle grows with the keys.
     """
     return _filter_by_ticks(rows, keys, True, nulls_match, few)
 
@@ -89,10 +90,12 @@ def _filter_by_ticks(rows: DataFrame, keys: DataFrame, matching: bool, nulls_mat
         return join(rows, F.broadcast(keys), nulls_match=nulls_match)
     for name in [] if nulls_match else key:
         keys = keys.where(F.isnotnull(name))
+    typed = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in key))
+    run = F.struct(*run_key(rows, key))
     is_key, matches = spare_name(rows, "is_key"), spare_name(rows, "matches")
-    stacked = rows.withColumn(is_key, F.lit(False)).unionByName(
-        keys.withColumn(is_key, F.lit(True)), allowMissingColumns=True
-    )
+    stacked = sift(rows, run, typed, run).withColumn(is_key, F.lit(False))
+    stacked = stacked.unionByName(keys.withColumn(is_key, F.lit(True)), allowMissingColumns=True)
     same_key = Window.partitionBy(*slices_of(stacked, key), *key)
     marked = in_runs(stacked, key).withColumn(matches, F.bool_or(is_key).over(same_key))
-    return marked.where(~F.col(is_key) & (F.col(matches) == matching)).select(rows.columns)
+    selected = marked.where(~F.col(is_key) & (F.col(matches) == matching)).select(rows.columns)
+    return selected if matching else selected.union(sift(rows, run, typed, run, "left_anti"))

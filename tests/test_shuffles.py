@@ -3,17 +3,23 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
+import pytest
+
 from playtrace import schemas
-from playtrace.operators import heartbeats
+from playtrace.operators import heartbeats, runs
 from playtrace.sources import tables
 from playtrace.sources.logs import Logs
 from playtrace.streaming import positions
-from tests.rows import bag, beat, deliver, plan_of
+from tests.rows import bag, beat, deliver, frame, plan_of
 
 SPOTS = {"a": 0, "b": 10}
 MATCH = [beat(team, second, x, player=team) for second in range(0, 1800, 30) for team, x in SPOTS.items()]
 
 
+def feed(spark, rows=MATCH):
+    return frame(spark, schemas.HEARTBEAT_FEED, rows)
+
+
 def shuffles(rows):
     return [line for line in plan_of(rows).splitlines() if "- Exchange " in line]
 
@@ -41,3 +47,12 @@ def test_settled_centroids_are_summed_and_laid_out_in_one_shuffle(spark, warehou
     assert len(table.read().inputFiles()) == 1
     centroids = table.read().unionByName(positions.open_centroids(warehouse)).select(*schemas.CENTROIDS.names)
     assert bag(centroids) == bag(heartbeats.team_centroids(Logs(spark, str(tmp_path)).heartbeats()))
+
+
+@pytest.mark.parametrize(("select", "expected"), [(runs.with_ticks, 10), (runs.without_ticks, 990)])
+def test_only_the_runs_that_a_delivery_touches_are_shuffled(spark, select, expected):
+    stored = [beat("a", second, session=f"s{number}") for number in range(100) for second in range(10)]
+    delivered = feed(spark, stored[:10]).select(*heartbeats.TEAM_TICK)
+    with patch.object(runs, "in_runs", side_effect=runs.in_runs) as in_runs:
+        assert select(feed(spark, stored), delivered, few=0).count() == expected
+    assert in_runs.call_args.args[0].count() == 20
