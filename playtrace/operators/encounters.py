@@ -20,7 +20,7 @@ from playtrace.functions.geometry import CENTROID, as_axes, distance
 from playtrace.functions.times import day_of, seconds, seconds_between, time_slice
 from playtrace.operators.heartbeats import TEAM_TICK, team_centroids
 from playtrace.operators.keys import per_key
-from playtrace.operators.pairing import pairs_near, pairs_within
+from playtrace.operators.pairing import TILE, pairs_near, pairs_within
 from playtrace.operators.players import session_scores
 from playtrace.operators.runs import aggregate_in_runs
 from playtrace.session import materialize
@@ -34,19 +34,22 @@ TICK = ("event_datetime", "session_id")
 
 _SLICE_SECONDS = 3600
 _SLICES_PER_RUN = 16
+# A pair's ticks in one slice of the clock, which lie in the task that paired them.
+_PAIR_IN_TILE = (*TILE, "tile_slice", *TEAM_PAIR)
 
 
 def _team_points(centroids: DataFrame) -> DataFrame:
     return centroids.dropna(subset=TEAM_TICK).select(*TICK, "team_id", *as_axes(CENTROID))
 
 
-def _as_team_pairs(pairs: DataFrame) -> DataFrame:
+def _as_team_pairs(pairs: DataFrame, *kept: str) -> DataFrame:
     return pairs.select(
         "session_id",
         F.col("a.team_id").alias("team_1_id"),
         F.col("b.team_id").alias("team_2_id"),
         "event_datetime",
         "distance",
+        *kept,
     )
 
 
@@ -54,10 +57,15 @@ def _is_close(threshold: float) -> Column:
     return F.coalesce(F.col("distance") <= threshold, F.lit(False))
 
 
-def team_pair_distances(centroids: DataFrame) -> DataFrame:
-    """The distance between each two teams at each tick they share; null if an axis is."""
-    pairs = pairs_within(_team_points(centroids), TICK, "team_id")
-    return _as_team_pairs(pairs.withColumn("distance", distance(F.col("a"), F.col("b"))))
+def team_pair_distances(centroids: DataFrame, *, with_tiles: bool = False) -> DataFrame:
+    """The distance between each two teams at each tick they share; null if an axis is.
+
+    ``with_tiles`` adds the columns by which a pair's ticks in one slice are grouped without a shuffle.
+    """
+    tile_slice = time_slice(F.col("event_datetime"), _SLICE_SECONDS)
+    pairs = pairs_within(_team_points(centroids), TICK, "team_id", run=[tile_slice, "session_id"])
+    measured = pairs.withColumns({"distance": distance(F.col("a"), F.col("b")), "tile_slice": tile_slice})
+    return _as_team_pairs(measured, *TILE, "tile_slice") if with_tiles else _as_team_pairs(measured)
 
 
 def close_team_pairs(centroids: DataFrame, threshold: float = CLOSE_DISTANCE) -> DataFrame:
@@ -113,28 +121,27 @@ def encounter_windows(
     than the cooldown later. A window ends one cooldown after its last tick, close or not. Teams
     that never meet therefore still have a window, and a pair's windows can overlap.
     """
-    return _mart_windows(team_pair_distances(centroids), threshold, cooldown_seconds).drop("any_close")
+    distances = team_pair_distances(centroids, with_tiles=True)
+    return _mart_windows(distances, threshold, cooldown_seconds).drop("any_close")
 
 
 def _mart_windows(distances: DataFrame, threshold: float, cooldown_seconds: int) -> DataFrame:
-    """Fuses ticks into stretches within each slice of the clock, then across slices."""
+    """Fuses ticks into stretches within each slice of the clock, where they were paired, then across slices."""
     if cooldown_seconds < 0:
         raise ValueError("the cooldown must not be negative")
     tick, is_close = F.col("event_datetime"), _is_close(threshold)
     single_ticks = distances.select(
-        *TEAM_PAIR,
-        time_slice(tick, _SLICE_SECONDS).alias("slice"),
+        *_PAIR_IN_TILE,
         tick.alias("first_tick"),
         tick.alias("last_tick"),
         is_close.alias("any_close"),
         is_close.alias("all_close"),
     )
-    in_slice = ["slice", *TEAM_PAIR]
-    stretches = _fuse_stretches(single_ticks, in_slice, cooldown_seconds)
+    stretches = _fuse_stretches(single_ticks, _PAIR_IN_TILE, cooldown_seconds)
 
     # Only the first and last stretch of a slice can meet another slice. Each of the others gets a
     # scope of its own, which leaves a pair at most two rows per slice to be put in order.
-    count = F.max("number").over(Window.partitionBy(*in_slice))
+    count = F.max("number").over(Window.partitionBy(*_PAIR_IN_TILE))
     own_scope = F.when(F.col("number").between(2, count - 1), F.col("first_tick"))
     windows = _fuse_stretches(
         stretches.withColumn("own_scope", own_scope), [*TEAM_PAIR, "own_scope"], cooldown_seconds
@@ -210,14 +217,17 @@ def close_spans(
 
 def bridge_spans(spans: DataFrame, cooldown_seconds: int) -> DataFrame:
     """Joins a pair's disjoint spans into one window while they are at most the cooldown apart."""
-    in_order = Window.partitionBy(*TEAM_PAIR).orderBy("first_tick")
+    return _as_windows(_bridged(spans, TEAM_PAIR, cooldown_seconds), cooldown_seconds)
+
+
+def _bridged(spans: DataFrame, scope: Sequence[str], cooldown_seconds: int) -> DataFrame:
+    in_order = Window.partitionBy(*scope).orderBy("first_tick")
     after_break = F.col("first_tick") > F.lag("last_tick").over(in_order) + seconds(cooldown_seconds)
-    windows = (
+    return (
         _number_runs(spans, in_order, after_break)
-        .groupBy(*TEAM_PAIR, "number")
+        .groupBy(*scope, "number")
         .agg(F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick"))
     )
-    return _as_windows(windows, cooldown_seconds)
 
 
 def window_seconds() -> Column:
@@ -229,9 +239,10 @@ def encounter_definition_gap(
     centroids: DataFrame, threshold: float = CLOSE_DISTANCE, cooldown_seconds: int = COOLDOWN_SECONDS
 ) -> DataFrame:
     """Per day, how far the marts' windows overstate the strict ones in number and in seconds."""
-    distances = team_pair_distances(centroids)
+    distances = team_pair_distances(centroids, with_tiles=True)
     mart = _mart_windows(distances, threshold, cooldown_seconds)
-    spans = close_spans(distances.where(_is_close(threshold)), cooldown_seconds)
+    spans = close_spans(distances.where(_is_close(threshold)), cooldown_seconds, _PAIR_IN_TILE)
+    spans = _bridged(spans, _PAIR_IN_TILE, cooldown_seconds)
     strict = bridge_spans(spans, cooldown_seconds).withColumn("any_close", F.lit(True))
     windows = mart.withColumn("in_mart", F.lit(True)).unionByName(
         strict.withColumn("in_mart", F.lit(False))

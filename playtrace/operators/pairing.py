@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import product
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.functions.geometry import AXES, distance
@@ -18,20 +18,36 @@ from playtrace.operators.runs import run_key
 from playtrace.session import inline_if_few, shuffle_partitions
 
 BLOCK_SIZE = 128
+TILE = ("run", "low_block", "high_block")
 
 _OUTERMOST_CELL = 2.0**30
 # A point's own cell, and one of each two opposite neighbours: of two adjacent cells, one visits the other.
 _STEPS = [step for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
 
 
-def pairs_within(members: DataFrame, group: Sequence[str], member_id: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def pairs_within(
+    members: DataFrame,
+    group: Sequence[str],
+    member_id: str,
+    block_size: int = BLOCK_SIZE,
+    run: Sequence[Column | str] | None = None,
+) -> DataFrame:
     """Each two members of a group as structs ``a`` and ``b``, the smaller id in ``a``.
 
     This is for results that are defined on every pair; ``pairs_near`` avoids most of them. A group
     of up to ``block_size`` members is a single tile. A crowd is hashed into blocks of that
     size, and each two blocks form a tile that is paired on its own, anywhere on the cluster.
+
+    The groups of one ``run``, which must follow from the group, share their blocks. Two ids then meet in
+    one tile throughout the run, and the result has that ``TILE``: grouping by it takes no further shuffle.
     """
-    return _tiled_pairs(_residents(members, group), group, find_crowds(members, group, block_size), member_id)
+    residents = _residents(members, group)
+    if run is None:
+        return _tiled_pairs(residents, group, find_crowds(members, group, block_size), member_id)
+    ids = members.select(F.xxhash64(*run).alias("run"), F.xxhash64(member_id)).distinct()
+    placed = with_blocks(residents.withColumn("run", F.xxhash64(*run)), ["run"], find_crowds(ids, ["run"], block_size))
+    tasks = shuffle_partitions(members.sparkSession)
+    return _pairs_of_tiles(placed, group, F.col("member")[member_id], member_id, tasks)
 
 
 def pairs_near(
@@ -104,17 +120,25 @@ def _residents(members: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _tiled_pairs(packed: DataFrame, group: Sequence[str], crowds: DataFrame, member_id: str) -> DataFrame:
-    """All pairs of each group's ``member`` structs with different ids, except those of two visitors.
+    """All pairs of each group's ``member`` structs with different ids, except those of two visitors."""
+    # Small groups travel in runs. Each tile of a crowd is work enough to travel alone.
+    run = F.when(F.col("blocks") > 1, F.xxhash64(*group)).otherwise(F.xxhash64(*run_key(packed, group)))
+    placed = with_blocks(packed, group, crowds).withColumn("run", run)
+    tasks = shuffle_partitions(packed.sparkSession)
+    return _pairs_of_tiles(placed, group, F.col("member"), member_id, tasks).drop(*TILE)
+
+
+def _pairs_of_tiles(placed: DataFrame, group: Sequence[str], dealt_by: Column, member_id: str, tasks: int) -> DataFrame:
+    """The pairs, with their ``TILE``, of members that have a ``run`` and its number of ``blocks``.
 
     A tile joins its lower block, ``side`` -1, with its higher one, ``side`` 1; or one block with itself.
     """
     blocks, block, other = F.coalesce("blocks", F.lit(1)), F.col("block"), F.col("other")
-    copies = with_blocks(packed, group, crowds).select(
+    copies = placed.select(
         *group,
-        # Small groups travel in runs. Each tile of a crowd is work enough to travel alone.
-        F.when(blocks > 1, F.xxhash64(*group)).otherwise(F.xxhash64(*run_key(packed, group))).alias("run"),
+        "run",
         F.col("member").withField("is_visitor", F.col("is_visitor")).alias("member"),
-        F.when(blocks > 1, F.pmod(F.xxhash64("member"), blocks)).otherwise(0).alias("block"),
+        F.when(blocks > 1, F.pmod(F.xxhash64(dealt_by), blocks)).otherwise(0).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
     tiles = copies.select(
@@ -125,7 +149,7 @@ def _tiled_pairs(packed: DataFrame, group: Sequence[str], crowds: DataFrame, mem
         F.col("member").withField("side", F.signum(block - other).cast("int")).alias("member"),
     )
     # Tiles are small and their pairs many. With a stated count, adaptive execution does not merge them.
-    tiles = tiles.repartition(shuffle_partitions(packed.sparkSession), "run", "low_block", "high_block")
+    tiles = tiles.repartition(tasks, *TILE)
     tile = Window.partitionBy("run", *group, "low_block", "high_block")
 
     host, guest = F.col("host"), F.col("guest")
@@ -133,10 +157,11 @@ def _tiled_pairs(packed: DataFrame, group: Sequence[str], crowds: DataFrame, mem
     return (
         tiles.withColumn("guests", F.collect_list("member").over(tile))
         .where(~F.col("member.is_visitor"))
-        .select(*group, F.col("member").alias("host"), F.explode("guests").alias("guest"))
+        .select(*TILE, *group, F.col("member").alias("host"), F.explode("guests").alias("guest"))
         .where((host["side"] + guest["side"]).eqNullSafe(0))
         .where(host_first | (guest["is_visitor"] & guest_first))
         .select(
+            *TILE,
             *group,
             F.when(host_first, host).otherwise(guest).dropFields("is_visitor", "side").alias("a"),
             F.when(host_first, guest).otherwise(host).dropFields("is_visitor", "side").alias("b"),

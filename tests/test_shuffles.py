@@ -1,12 +1,15 @@
 """Ticks cross the network as seldom as possible, and tasks do not grow with the input."""
 
 from contextlib import contextmanager
+from itertools import combinations
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtrace import schemas
-from playtrace.operators import heartbeats, runs
+from playtrace.operators import encounters, heartbeats, pairing, runs
+from playtrace.session import materialize
 from playtrace.sources import tables
 from playtrace.sources.logs import Logs
 from playtrace.streaming import positions
@@ -20,6 +23,10 @@ def feed(spark, rows=MATCH):
     return frame(spark, schemas.HEARTBEAT_FEED, rows)
 
 
+def stored_centroids(spark, rows=MATCH):
+    return materialize(heartbeats.team_centroids(feed(spark, rows)))
+
+
 def shuffles(rows):
     return [line for line in plan_of(rows).splitlines() if "- Exchange " in line]
 
@@ -56,3 +63,21 @@ def test_only_the_runs_that_a_delivery_touches_are_shuffled(spark, select, expec
     with patch.object(runs, "in_runs", side_effect=runs.in_runs) as in_runs:
         assert select(feed(spark, stored), delivered, few=0).count() == expected
     assert in_runs.call_args.args[0].count() == 20
+
+
+def test_both_kinds_of_window_are_cut_where_their_ticks_were_paired(spark):
+    rows = [beat(team, second, x) for second in range(0, 7200, 30) for team, x in SPOTS.items()]
+    gap = encounters.encounter_definition_gap(stored_centroids(spark, rows))
+    assert not [line for line in shuffles(gap) if "slice" in line]
+    assert bag(gap.drop("calendar_day")) == bag([(1, 1, 7350, 7350, 0)])
+
+
+def test_two_members_keep_their_tile_while_a_crowd_comes_and_goes(spark):
+    present = {0: range(3), 1: range(40), 2: range(1, 5)}
+    rows = [(7, tick, member) for tick, members in present.items() for member in members]
+    members = frame(spark, schemas.columns(room=schemas.LONG, tick=schemas.LONG, id=schemas.LONG), rows)
+    pairs = pairing.pairs_within(members, ["room", "tick"], "id", block_size=8, run=["room"])
+    expected = [(tick, *pair) for tick, members in present.items() for pair in combinations(members, 2)]
+    assert bag(pairs.select("tick", "a.id", "b.id")) == bag(expected)
+    assert pairs.select(*pairing.TILE).distinct().count() == 15
+    assert pairs.groupBy("a", "b").agg(F.count_distinct(*pairing.TILE).alias("tiles")).where("tiles > 1").isEmpty()
