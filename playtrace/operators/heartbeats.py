@@ -69,14 +69,15 @@ def describe_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def team_centroids(heartbeats: DataFrame) -> DataFrame:
+def team_centroids(heartbeats: DataFrame, stored_by: Sequence[Column] | None = None) -> DataFrame:
     """Each team's mean position at each exact time, over the players who reported then.
 
     Every row counts and each axis skips its own nulls. Means are narrowed to 32 bits, like the
-    positions they come from.
+    positions they come from. Centroids that are to be ``stored_by`` some partitions, or none, come
+    ready to be written; the heartbeats are then read more than once.
     """
     means = [F.avg(axis).cast("float").alias(mean) for axis, mean in zip(POSITION, CENTROID)]
-    return aggregate_in_runs(heartbeats, TEAM_TICK, *means)
+    return _per_tick(heartbeats, TEAM_TICK, stored_by, *means)
 
 
 def centroid_sums(heartbeats: DataFrame, *more_keys: str, stored_by: Sequence[Column] | None = None) -> DataFrame:

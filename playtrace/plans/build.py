@@ -14,12 +14,12 @@ there. Every source is read once for these tables. A build from stored sources a
 players' shares of the two country marts, which later runs need.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrace import schemas
@@ -60,9 +60,19 @@ def unpacked(documents: DataFrame, now: datetime | None = None) -> Iterator[tupl
         yield heartbeats, malformed.toDF(*schemas.DOCUMENTS.names)
 
 
-def centroid_rows(heartbeats: DataFrame, now: datetime | None = None) -> DataFrame:
+def centroid_rows(
+    heartbeats: DataFrame, now: datetime | None = None, stored_by: Sequence[Column] | None = None
+) -> DataFrame:
     """The rows of ``stage_centroids`` for some heartbeats."""
-    return team_centroids(heartbeats).withColumn("created_at", load_time(now))
+    return team_centroids(heartbeats, stored_by).withColumn("created_at", load_time(now))
+
+
+def replace_centroids(
+    warehouse: Warehouse, heartbeats: DataFrame, now: datetime | None = None, change: str | None = None
+) -> None:
+    """Makes ``stage_centroids`` those of the heartbeats. One shuffle both averages them and lays them out."""
+    table = warehouse["stage_centroids"].for_ordered_rows()
+    table.replace(centroid_rows(heartbeats, now, [table.period()]), change)
 
 
 def build_heartbeats(warehouse: Warehouse, documents: DataFrame | None = None, now: datetime | None = None) -> None:
@@ -76,8 +86,7 @@ def build_heartbeats(warehouse: Warehouse, documents: DataFrame | None = None, n
 
 
 def build_centroids(warehouse: Warehouse, now: datetime | None = None) -> None:
-    centroids = centroid_rows(warehouse.read("event_heartbeat"), now)
-    warehouse["stage_centroids"].replace(centroids, warehouse.position("event_heartbeat"))
+    replace_centroids(warehouse, warehouse.read("event_heartbeat"), now, warehouse.position("event_heartbeat"))
 
 
 def team_periods(warehouse: Warehouse, centroids: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrace import schemas
 from playtrace.operators import encounters, heartbeats, pairing, runs
+from playtrace.plans import build
 from playtrace.session import materialize
 from playtrace.sources import tables
 from playtrace.sources.logs import Logs
@@ -81,3 +82,13 @@ def test_two_members_keep_their_tile_while_a_crowd_comes_and_goes(spark):
     assert bag(pairs.select("tick", "a.id", "b.id")) == bag(expected)
     assert pairs.select(*pairing.TILE).distinct().count() == 15
     assert pairs.groupBy("a", "b").agg(F.count_distinct(*pairing.TILE).alias("tiles")).where("tiles > 1").isEmpty()
+
+
+def test_rebuilt_centroids_take_one_shuffle_and_few_files(spark, warehouse):
+    rows = [beat(team, second, x) for second in range(0, 3 * 86_400, 300) for team, x in SPOTS.items()]
+    table, uploaded = warehouse["stage_centroids"], feed(spark, rows)
+    with shuffles_of_writes(table) as counts, patch.object(runs, "TASK_ROWS", len(rows) // 6):
+        build.replace_centroids(warehouse, uploaded)
+    assert counts == [1]
+    assert 6 <= len(table.read().inputFiles()) < 6 + len(table.periods())
+    assert bag(table.read().drop("created_at")) == bag(heartbeats.team_centroids(uploaded))
