@@ -139,10 +139,10 @@ def _mart_windows(distances: DataFrame, threshold: float, cooldown_seconds: int)
     )
     stretches = _fuse_stretches(single_ticks, _PAIR_IN_TILE, cooldown_seconds)
 
-    # Only the first and last stretch of a slice can meet another slice. Each of the others gets a
-    # scope of its own, which leaves a pair at most two rows per slice to be put in order.
+    # Only the first and last stretch of a slice can meet another slice. The others stay together in
+    # a scope of their own, which leaves a pair at most two rows per slice to be put in order.
     count = F.max("number").over(Window.partitionBy(*_PAIR_IN_TILE))
-    own_scope = F.when(F.col("number").between(2, count - 1), F.col("first_tick"))
+    own_scope = F.when(F.col("number").between(2, count - 1), F.col("tile_slice"))
     windows = _fuse_stretches(
         stretches.withColumn("own_scope", own_scope), [*TEAM_PAIR, "own_scope"], cooldown_seconds
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrace import schemas
-from playtrace.operators import encounters, heartbeats, pairing, runs
+from playtrace.operators import encounters, heartbeats, marts, pairing, runs
 from playtrace.plans import build
 from playtrace.session import materialize
 from playtrace.sources import tables
@@ -92,3 +92,12 @@ def test_rebuilt_centroids_take_one_shuffle_and_few_files(spark, warehouse):
     assert counts == [1]
     assert 6 <= len(table.read().inputFiles()) < 6 + len(table.periods())
     assert bag(table.read().drop("created_at")) == bag(heartbeats.team_centroids(uploaded))
+
+
+def test_a_pairs_windows_inside_an_hour_stay_together(spark):
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [beat(team, second, x * (second % 60)) for second in range(0, 1800, 30) for team, x in SPOTS.items()]
+    windows = encounters.encounter_windows(stored_centroids(unmerged, rows))
+    assert len({row.task for row in windows.withColumn("task", F.spark_partition_id()).collect()}) <= 2
+    assert bag(marts.encounter_summary_daily(windows).select("daily_encounter_count")) == bag([(30,)])
