@@ -33,8 +33,8 @@ def team_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_centroids(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairing reads the centroids twice, and the feed should be read once."""
-    return materialize(team_centroids(spark, folder))
+    """Pairing reads the centroids more than once, and the feed should be shuffled once."""
+    return materialize(heartbeats.team_centroids(Logs(spark, folder).heartbeats(), stored_by=[]))
 
 
 def team_pair_distances(spark: SparkSession, folder: str) -> DataFrame:

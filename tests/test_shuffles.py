@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtrace import schemas
 from playtrace.operators import encounters, heartbeats, marts, pairing, runs
 from playtrace.plans import build
+from playtrace.queries import positions as queries
 from playtrace.session import materialize
 from playtrace.sources import tables
 from playtrace.sources.logs import Logs
@@ -101,3 +102,12 @@ def test_a_pairs_windows_inside_an_hour_stay_together(spark):
     windows = encounters.encounter_windows(stored_centroids(unmerged, rows))
     assert len({row.task for row in windows.withColumn("task", F.spark_partition_id()).collect()}) <= 2
     assert bag(marts.encounter_summary_daily(windows).select("daily_encounter_count")) == bag([(30,)])
+
+
+def test_a_matchs_centroids_are_stored_together_and_cut_in_two_shuffles(spark, tmp_path):
+    deliver(tmp_path, "player_heartbeats", MATCH)
+    with patch.object(runs, "TASK_ROWS", len(MATCH) // 8):
+        windows = queries.encounter_windows(spark, str(tmp_path))
+    assert len(shuffles(windows)) == 2
+    assert spark.read.parquet(*windows.inputFiles()).select(F.input_file_name()).distinct().count() == 1
+    assert bag(windows.select(encounters.window_seconds())) == bag([(1950,)])
