@@ -14,7 +14,7 @@ from playtrace.functions.documents import raw_envelope
 from playtrace.functions.times import day_of, load_time, parse_time, time_literal
 from playtrace.operators.heartbeats import TEAM_TICK, flatten_heartbeats
 from playtrace.operators.marts import player_activity_daily
-from playtrace.plans.build import centroid_rows
+from playtrace.plans.build import centroid_rows, replace_centroids
 from playtrace.sources.warehouse import Warehouse
 
 
@@ -44,7 +44,7 @@ def refresh_centroids(warehouse: Warehouse, heartbeats: DataFrame, now: datetime
     table = warehouse["stage_centroids"]
     newest = table.newest()
     if newest is None:
-        table.replace(centroid_rows(heartbeats, now))
+        replace_centroids(warehouse, heartbeats, now)
         return
     later = heartbeats.where(F.col("event_datetime") > time_literal(newest))
     table.upsert(centroid_rows(later, now), TEAM_TICK)

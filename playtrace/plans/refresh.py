@@ -55,9 +55,11 @@ def refresh_centroids(
 ) -> None:
     """Recomputes the centroids that the arrivals belong to. ``heartbeats`` includes the arrivals."""
     table, key = warehouse["stage_centroids"], [*TICK, "team_id"]
-    if table.exists():
-        heartbeats = with_ticks(heartbeats, arrivals.select(*key))
-    table.upsert(build.centroid_rows(heartbeats, now), key, change=change)
+    if not table.exists():
+        build.replace_centroids(warehouse, heartbeats, now, change)
+        return
+    touched = with_ticks(heartbeats, arrivals.select(*key))
+    table.upsert(build.centroid_rows(touched, now), key, change=change)
 
 
 def refresh_encounters(warehouse: Warehouse, arrivals: DataFrame, change: str | None = None) -> None:

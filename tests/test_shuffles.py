@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrace import schemas
 from playtrace.operators import encounters, heartbeats, marts, pairing, runs
-from playtrace.plans import build
+from playtrace.plans import build, high_water, refresh
 from playtrace.queries import positions as queries
 from playtrace.session import materialize
 from playtrace.sources import tables
@@ -111,3 +111,17 @@ def test_a_matchs_centroids_are_stored_together_and_cut_in_two_shuffles(spark, t
     assert len(shuffles(windows)) == 2
     assert spark.read.parquet(*windows.inputFiles()).select(F.input_file_name()).distinct().count() == 1
     assert bag(windows.select(encounters.window_seconds())) == bag([(1950,)])
+
+
+def test_a_first_high_water_run_takes_one_shuffle(spark, warehouse):
+    with shuffles_of_writes(warehouse["stage_centroids"]) as counts:
+        high_water.refresh_centroids(warehouse, feed(spark))
+    assert counts == [1]
+    assert warehouse.read("stage_centroids").count() == len(MATCH)
+
+
+def test_a_first_refresh_takes_one_shuffle(spark, warehouse):
+    with shuffles_of_writes(warehouse["stage_centroids"]) as counts:
+        refresh.refresh_centroids(warehouse, feed(spark), feed(spark), change="first")
+    assert counts == [1]
+    assert warehouse["stage_centroids"].changes() == ["first"]
