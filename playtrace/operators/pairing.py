@@ -1,7 +1,7 @@
 """Pairing the members of a group without letting a large group become one task's work.
 
 Both operators first count the groups, when they are called, to find the crowds. They therefore
-read their input twice; store it first if it is costly to compute. Group keys must not be null.
+read their input more than once; store it first if it is costly to compute. Group keys must not be null.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playtrace.functions.geometry import AXES, distance
 from playtrace.operators.keys import per_key
-from playtrace.operators.runs import run_key
+from playtrace.operators.runs import run_key, tasks_for
 from playtrace.session import inline_if_few, shuffle_partitions
 
 BLOCK_SIZE = 128
@@ -46,7 +46,7 @@ def pairs_within(
         return _tiled_pairs(residents, group, find_crowds(members, group, block_size), member_id)
     ids = members.select(F.xxhash64(*run).alias("run"), F.xxhash64(member_id)).distinct()
     placed = with_blocks(residents.withColumn("run", F.xxhash64(*run)), ["run"], find_crowds(ids, ["run"], block_size))
-    tasks = shuffle_partitions(members.sparkSession)
+    tasks = max(shuffle_partitions(members.sparkSession), tasks_for(members))
     return _pairs_of_tiles(placed, group, F.col("member")[member_id], member_id, tasks)
 
 

@@ -125,3 +125,10 @@ def test_a_first_refresh_takes_one_shuffle(spark, warehouse):
         refresh.refresh_centroids(warehouse, feed(spark), feed(spark), change="first")
     assert counts == [1]
     assert warehouse["stage_centroids"].changes() == ["first"]
+
+
+def test_more_centroids_are_paired_in_more_tasks(spark):
+    with patch.object(runs, "TASK_ROWS", len(MATCH) // 20):
+        distances = encounters.team_pair_distances(stored_centroids(spark))
+    assert distances.rdd.getNumPartitions() == 20
+    assert bag(distances.select("distance")) == bag([(10.0,)] * 60)
